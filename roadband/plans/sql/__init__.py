@@ -1,7 +1,8 @@
 """The runs' results restated in DuckDB SQL, independently of the Spark code, for the tests to compare with.
 
-``NAME.sql`` states the run of that name over views named after the data folder's tables. Steps that several
-statements share are in ``views/``; a file lists those it needs in a first line ``-- uses: a, b``.
+``NAME.sql`` states the run of that name over views named after the data folder's tables. Steps that several statements
+share are in ``views/``; a file lists those it needs in a first line such as ``-- uses: a, b AS c``. A call in braces,
+such as ``{band(p[1])}``, stands for one of the expressions below.
 """
 
 import re
@@ -9,6 +10,27 @@ from pathlib import Path
 
 FOLDER = Path(__file__).parent
 USES = re.compile(r"\A-- uses: (.*)\n")
+CALL = re.compile(r"\{(\w+)\((.*?)\)\}")
+
+EXPRESSIONS = {
+    "band": "CASE WHEN $1 < 0.3 THEN 'LOW' WHEN $1 < 0.7 THEN 'MEDIUM' WHEN $1 >= 0.7 THEN 'HIGH' ELSE 'ERROR' END",
+    "number": (
+        r"CASE WHEN regexp_full_match($1, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
+        " AND isfinite(TRY_CAST(trim($1) AS DOUBLE)) THEN TRY_CAST(trim($1) AS DOUBLE) END"
+    ),
+    "time": (
+        r"CASE WHEN regexp_full_match($1, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?')"
+        " AND $1 >= '0001' THEN TRY_CAST(left($1, 26) AS TIMESTAMP) END"
+    ),
+    "uuid": (
+        "[h[1:8] || '-' || h[9:12] || '-5' || h[14:16] || '-' || '89ab'[('0x' || h[17])::INT % 4 + 1] || h[18:20]"
+        " || '-' || h[21:32] FOR h IN [sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode($1))]][1]"
+    ),
+    "metres": (
+        "2 * 6371000 * asin(least(1, sqrt(sin(radians($3 - $1) / 2) ** 2"
+        " + cos(radians($1)) * cos(radians($3)) * sin(radians($4 - $2) / 2) ** 2)))"
+    ),
+}
 
 
 def names() -> list[str]:
@@ -16,17 +38,27 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement."""
+    """The named run as one self-contained statement."""
+    return assemble((FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def assemble(text: str) -> str:
+    """A statement with the views that it uses put in front of it, and its calls written out."""
     views: dict[str, str] = {}
-    body = _resolve(FOLDER / f"{name}.sql", views)
-    shared = ",\n".join(f"{view} AS MATERIALIZED (\n{text})" for view, text in views.items())
-    return f"WITH {shared}\nSELECT * FROM (\n{body})" if views else body
+    body = _collect_views(text, views)
+    shared = ",\n".join(f"{name} AS MATERIALIZED (\n{view})" for name, view in views.items())
+    return CALL.sub(_written_out, f"WITH {shared}\nSELECT * FROM (\n{body})" if views else body)
 
 
-def _resolve(path: Path, views: dict[str, str]) -> str:
-    text = path.read_text(encoding="utf-8")
+def _collect_views(text: str, views: dict[str, str]) -> str:
     uses = USES.match(text)
-    for view in uses[1].split(", ") if uses else ():
-        if view not in views:
-            views[view] = _resolve(FOLDER / "views" / f"{view}.sql", views)
+    for use in uses[1].split(", ") if uses else ():
+        file, _, alias = use.partition(" AS ")
+        view = _collect_views((FOLDER / "views" / f"{file}.sql").read_text(encoding="utf-8"), views)
+        views.setdefault(alias or file, view)
     return USES.sub("", text)
+
+
+def _written_out(call: re.Match) -> str:
+    arguments = call[2].split(", ")
+    return re.sub(r"\$(\d)", lambda number: f"({arguments[int(number[1]) - 1]})", EXPRESSIONS[call[1]])
