@@ -78,7 +78,7 @@ def merge_into_history(checked: DataFrame, history: DataFrame, folder: str) -> D
     with cached(checked.withColumn("reason", F.when(no_id, "id").otherwise(F.col("reason")))) as judged:
         store(records.rejects(judged), f"{folder}/rejects")
         delivered = judged.where(F.col("valid") & ~no_id).withColumn("start_time", parse_time(F.col("start_time_text")))
-        winners = latest_per_key(delivered, ["accident_id"], F.struct(*records.RECORD_KEY))
+        winners = latest_per_key(delivered, ["accident_id"], f"struct({', '.join(records.RECORD_KEY)})")
         winners = materialize(winners.select(values), "corrections").rows
 
     old = reports(history).select(values)

@@ -5,6 +5,7 @@ output. The forget gate and the recurrent weights have no effect on a single tim
 that a release can go back into such a network.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import UTC, datetime
 from math import prod
@@ -73,6 +74,16 @@ class SeverityModel:
             layers.append((rng.normal(0, gain / np.sqrt(shape[0]), shape), np.zeros(shape[1])))
         return blank.with_layers(layers)
 
+    @classmethod
+    def from_arrays(cls, arrays: Sequence[np.ndarray], scaler: Scaler) -> "SeverityModel":
+        """A model from the list that a Keras network's ``get_weights()`` returns. The widths follow from the arrays."""
+        recurrent, dense_bias = arrays[1:-4:3], arrays[-3]
+        widths = (*map(len, recurrent), len(dense_bias))
+        shapes = _shapes(widths)
+        if [np.shape(array) for array in arrays] != list(shapes.values()):
+            raise ModelError(f"a network of widths {widths} has arrays of shapes {list(shapes.values())}")
+        return cls(scaler, widths, {name: np.asarray(array, np.float32) for name, array in zip(shapes, arrays)})
+
     @property
     def layers(self) -> Layers:
         """The weights that have an effect, in double precision."""

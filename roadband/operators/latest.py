@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 ALL = "ALL"
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: str | Column) -> DataFrame:
-    """Each key's row with the highest version. Rows with equal key and version are taken to be copies.
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Each key's row with the highest ``version``, a SQL expression. Rows that tie are taken to be copies.
 
     This is an aggregation rather than a window: every task reduces a hot key to one row before the shuffle, and
     columns that are not used later are never read.
     """
-    others = [column for column in rows.columns if column not in key]
-    return rows.groupBy(*key).agg(*(F.max_by(column, version).alias(column) for column in others))
+    latest = (F.expr(f"max_by(`{name}`, {version}) AS `{name}`") for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*latest)
 
 
 def first_rows(rows: DataFrame, count: int, *order: str | Column) -> DataFrame:
-    """The first ``count`` rows, with ``row_no`` from 1. Each task keeps only its own first rows; nothing is sorted whole."""
+    """The first ``count`` rows, with ``row_no`` from 1. Each task keeps only its own first; nothing is sorted whole."""
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 

@@ -66,7 +66,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the messages that cannot be stored to a dead-letter table, payloads included."""
-    letters = messages.dead_letters(messages.decode(Dataset(spark, data_dir).messages))
+    letters = messages.dead_letters(messages.judge(messages.decode(Dataset(spark, data_dir).messages)))
     return store(letters, new_folder(spark, "dead-letters")).rows.drop("payload")
 
 

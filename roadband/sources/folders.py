@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,13 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -36,9 +39,8 @@ class Location:
 
     def names(self) -> list[str]:
         """The names in this folder. They cross from the JVM as one string, which keeps long listings quick."""
-        apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        listed = apache.commons.lang3.ArrayUtils.toString(paths)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         # The string reads "{folder/one,folder/two}".
         return sorted(entry[:-1] for entry in listed.split(f"{self._files.makeQualified(self._path)}/")[1:])
 
@@ -74,6 +76,9 @@ class Location:
         elif not self._files.rename(draft._path, target._path):
             raise OSError(f"could not rename {draft.path} to {target.path}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
 
 class Part(NamedTuple):
     number: int

@@ -1,6 +1,7 @@
 """Tables with a primary key on plain Parquet: the write with the highest version wins."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,14 +21,13 @@ class Layout:
     key: tuple[str, ...]
     version: str
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
     def current_rows(self, writes: DataFrame) -> DataFrame:
         """The table that these writes leave behind. A write replaces the whole row, nulls included."""
-        columns = self.columns
-        return latest_per_key(writes.select(columns), self.key, self.version).select(columns)
+        return latest_per_key(writes.select(self.columns), self.key, self.version).select(self.columns)
 
 
 class KeyedTable(PartFolder):

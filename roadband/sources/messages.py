@@ -1,8 +1,5 @@
 """Reading accident messages, and telling the storable ones from the rest."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +27,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def is_storable() -> Column:
-    return reduce(operator.and_, (F.col(column).isNotNull() for column in REQUIRED))
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in REQUIRED))
 
 
 def storable(messages: DataFrame) -> DataFrame:
@@ -43,17 +40,21 @@ def latest_per_accident(decoded: DataFrame) -> DataFrame:
     return latest_per_key(decoded, ["accident_id"], "seq")
 
 
-def dead_letters(decoded: DataFrame) -> DataFrame:
-    """The messages that cannot be stored, with the reason and their unchanged payload."""
-    unreadable = reduce(operator.and_, (F.col(column).isNull() for column in MESSAGE_COLUMNS))
-    reason = F.coalesce(
-        F.when(unreadable, "unreadable"), *(F.when(F.col(column).isNull(), name) for column, name in REQUIRED.items())
+def judge(decoded: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a message cannot be stored, which is null if it can. Only rejects keep their payload."""
+    unreadable = F.expr(" AND ".join(f"{column} IS NULL" for column in MESSAGE_COLUMNS))
+    missing = (F.when(F.isnull(column), name) for column, name in REQUIRED.items())
+    return decoded.withColumns(
+        {
+            "reason": F.coalesce(F.when(unreadable, "unreadable"), *missing),
+            "payload_size": F.octet_length("payload").cast("bigint"),
+            "payload": F.when(~is_storable(), F.col("payload")),
+        }
     )
-    return decoded.where(~is_storable()).select(
-        "seq",
-        "received_at",
-        reason.alias("reason"),
-        "accident_id",
-        F.octet_length("payload").cast("bigint").alias("payload_size"),
-        "payload",
+
+
+def dead_letters(judged: DataFrame) -> DataFrame:
+    """The messages that cannot be stored, with the reason and their unchanged payload."""
+    return judged.where("reason IS NOT NULL").select(
+        "seq", "received_at", "reason", "accident_id", "payload_size", "payload"
     )

@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadband.functions.keys import accident_uuid
 from roadband.operators.latest import latest_per_key
-from roadband.sources.keyed_table import Layout
+from roadband.sources.folders import Location
+from roadband.sources.keyed_table import KeyedTable, Layout
 
 REPORT_SCHEMA = "accident_time timestamp, latitude double, longitude double, actual_severity int, event_time timestamp"
 REPORT_COLUMNS = ["accident_time", "latitude", "longitude", "actual_severity", "event_time"]
@@ -37,6 +38,14 @@ LAYOUTS = {layout.name: layout for layout in (BAND_KEYED, ID_KEYED)}
 BEFORE_ALL_WRITES = -(2**63)
 
 
+def open_table(spark: SparkSession, path: str) -> KeyedTable:
+    """An existing predictions table, in the layout that it was created with."""
+    name = Location(spark, path).require("table").setting("layout")
+    if name not in LAYOUTS:
+        raise ValueError(f"{path} is not a predictions table")
+    return KeyedTable(spark, path, LAYOUTS[name])
+
+
 def with_uuid(writes: DataFrame) -> DataFrame:
     """Writes that fit either layout."""
     return writes.withColumn("accident_uuid", accident_uuid(F.col("accident_id")))

@@ -57,13 +57,12 @@ class Scorer(StreamJob):
             decoded = decoded.fillna(self.options.null_id_text, "accident_id")
         if self.options.clock_times:
             decoded = decoded.withColumns(dict.fromkeys(("accident_time", "event_time"), F.current_timestamp()))
-        # Only rejects need their payload, so the cached batch stays small.
-        return decoded.withColumn("payload", F.when(~messages.is_storable(), F.col("payload")))
+        return messages.judge(decoded)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             self.rejects.write(messages.dead_letters(batch), batch_no)
-            self.store(self.score(batch.where(messages.is_storable())), batch_no)
+            self.store(self.score(batch.where("reason IS NULL")), batch_no)
 
     def score(self, storable: DataFrame) -> DataFrame:
         versioned = storable.withColumn("model_version", F.lit(self.model.version).cast("bigint"))
@@ -88,9 +87,12 @@ class TableScorer(Scorer):
         super().__init__(spark, folder, model_path, options)
         self.table = table.create()
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        judged = super().transform(stream)
+        return with_uuid(judged) if "accident_uuid" in self.table.layout.columns else judged
+
     def store(self, predictions: DataFrame, batch_no: int) -> None:
-        writes = predictions.withColumnsRenamed({"seq": "write_seq", "severity": "actual_severity"})
-        self.table.upsert(with_uuid(writes))
+        self.table.upsert(predictions.withColumnsRenamed({"seq": "write_seq", "severity": "actual_severity"}))
 
     def read(self) -> DataFrame:
         return self.table.read()
