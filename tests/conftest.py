@@ -7,7 +7,9 @@ from pyspark.sql import SparkSession
 from roadband.model.bundle import load_current
 from tests import made_up
 
-pytest.register_assert_rewrite("tests.compare")
+
+def pytest_addoption(parser):
+    parser.addoption("--exhaustive", action="store_true", help="compare every run with its SQL on every data set")
 
 
 @pytest.fixture(scope="session")
