@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadband.functions.numbers import within
+
 SEVERITIES = (1, 2, 3, 4)
 
 LOW, MEDIUM, HIGH, ERROR = "LOW", "MEDIUM", "HIGH", "ERROR"
@@ -51,7 +53,7 @@ class RiskPolicy:
 
 def is_severity(severity: str = "severity") -> Column:
     """Whether the value is one of the four classes. Never null."""
-    return F.coalesce(F.col(severity).between(SEVERITIES[0], SEVERITIES[-1]), F.lit(False))
+    return within(severity, SEVERITIES[0], SEVERITIES[-1])
 
 
 def likeliest_severity(probabilities: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Strict casts from untrusted text. They give null where Spark's own would fail or be too forgiving."""
+"""Range checks, and strict casts that give null where Spark's own would fail or be too forgiving."""
 
 import sys
 
@@ -9,6 +9,11 @@ DECIMAL_TEXT = r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 INTEGER_TEXT = r"\A *+[+-]?\d++ *+\z"
 
 
+def within(column: str, low: float, high: float) -> Column:
+    """Like ``between``, but false for null, so that it can be negated. As a filter it still reaches the scan."""
+    return F.col(column).isNotNull() & F.col(column).between(low, high)
+
+
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above every number."""
     return F.coalesce(F.abs(value) <= sys.float_info.max, F.lit(False))

@@ -5,15 +5,17 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadband.functions.numbers import within
+
 EARTH_RADIUS_METRES = 6_371_000.0
 
 PLACE = ["latitude", "longitude"]
 CELL = ["cell_y", "cell_x"]
 
 
-def on_globe(latitude: str = "latitude", longitude: str = "longitude") -> Column:
-    """Whether both coordinates are in range. Never null, and false for NaN."""
-    return F.coalesce(F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180), F.lit(False))
+def on_globe() -> Column:
+    """Whether the row's ``latitude`` and ``longitude`` are in range. Never null, and false for NaN."""
+    return within("latitude", -90, 90) & within("longitude", -180, 180)
 
 
 def grid_cell(cells_per_degree: float | Column) -> list[Column]:

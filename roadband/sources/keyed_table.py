@@ -40,6 +40,7 @@ class KeyedTable(PartFolder):
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         super().__init__(spark, path, layout.schema)
         self.layout = layout
+        self._catalog_name = None
 
     def create(self) -> "KeyedTable":
         """Make the table if it is absent. Existing rows stay, and a table of another layout is an error."""
@@ -48,6 +49,7 @@ class KeyedTable(PartFolder):
 
     def upsert(self, writes: DataFrame) -> None:
         self.write_part(self.next_part(CHANGES), self.layout.current_rows(writes))
+        self._refresh_catalog()
 
     def read(self) -> DataFrame:
         """One row per key, as of now."""
@@ -63,8 +65,8 @@ class KeyedTable(PartFolder):
     def register(self, name: str) -> None:
         """Offer the table to SQL users, unless it is registered already.
 
-        ``name`` becomes a view of the current rows over ``name_parts``. Like any file table, that one
-        needs a ``REFRESH TABLE`` to see later upserts.
+        ``name`` becomes a view of the current rows over ``name_parts``. Like any file table, that one needs
+        a ``REFRESH TABLE`` to see what other sessions have written since.
         """
         key, version = ", ".join(self.layout.key), self.layout.version
         columns = ", ".join(
@@ -80,6 +82,12 @@ class KeyedTable(PartFolder):
                 recursiveFileLookup="true",
             )
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM {name}_parts GROUP BY {key}")
+        self._catalog_name = f"{name}_parts"
+        self._refresh_catalog()
+
+    def _refresh_catalog(self) -> None:
+        if self._catalog_name:
+            self.spark.catalog.refreshTable(self._catalog_name)
 
     def _live_parts(self) -> list[Part]:
         parts = self.parts()
