@@ -79,12 +79,12 @@ def merge_into_history(checked: DataFrame, history: DataFrame, folder: str) -> D
         store(records.rejects(judged), f"{folder}/rejects")
         delivered = judged.where(F.col("valid") & ~no_id).withColumn("start_time", parse_time(F.col("start_time_text")))
         winners = latest_per_key(delivered, ["accident_id"], f"struct({', '.join(records.RECORD_KEY)})")
-        winners = materialize(winners.select(values), "corrections").rows
+        winners = materialize(winners.select(values), "corrections")
 
     old = reports(history).select(values)
-    kept = lookup_join(old, winners.select("accident_id"), ["accident_id"], "left_anti")
+    kept = lookup_join(old, winners.rows.select("accident_id"), ["accident_id"], "left_anti", winners.size)
     known = old.select("accident_id", F.lit("updated").alias("origin")).distinct()
-    new = winners.join(known, "accident_id", "left").fillna("inserted", "origin")
+    new = winners.rows.join(known, "accident_id", "left").fillna("inserted", "origin")
     merged = kept.withColumn("origin", F.lit("kept")).unionByName(new)
     return store(with_history_names(merged), f"{folder}/history").rows
 

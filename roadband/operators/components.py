@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadband.operators.skew import lookup_join
-from roadband.session import materialize
+from roadband.session import Stored, materialize
 
 # Once the graph has shrunk to this many edges, one task finishes it.
 FINISHING_EDGES = 200_000
@@ -27,17 +27,14 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     while graph.size > finishing_edges:
         leaders = materialize(_leaders(graph.rows, seed=len(steps)), "leaders")
         steps.append(leaders)
-        merged = graph.rows
-        for end in ("a", "b"):
-            moved = lookup_join(merged, leaders.rows.withColumnRenamed("node", end), [end], row_count=graph.size)
-            merged = materialize(moved.withColumn(end, F.col("leader")).drop("leader").distinct(), "edges").rows
-        graph = materialize(_simple(merged), "edges")
+        half_moved = materialize(_moved(graph.rows, "a", leaders), "edges").rows
+        graph = materialize(_simple(_moved(half_moved, "b", leaders)), "edges")
 
     node_type = graph.rows.schema["a"].dataType.simpleString()
     components = graph.rows.coalesce(1).mapInArrow(_finish, f"node {node_type}, component {node_type}")
     for leaders in reversed(steps):
-        known = materialize(components.withColumnRenamed("node", "leader"), "components").rows
-        joined = lookup_join(leaders.rows, known, ["leader"], "left", leaders.size)
+        known = materialize(components.withColumnRenamed("node", "leader"), "components")
+        joined = lookup_join(leaders.rows, known.rows, ["leader"], "left", known.size)
         components = joined.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
@@ -52,6 +49,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("first")["id"].alias("leader"))
 
 
+def _moved(edges: DataFrame, end: str, leaders: Stored) -> DataFrame:
+    joined = lookup_join(edges, leaders.rows.withColumnRenamed("node", end), [end], lookup_size=leaders.size)
+    return joined.withColumn(end, F.col("leader")).drop("leader")
+
+
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hook roots under lower roots and shorten the paths, until both ends of every edge share a root."""
     ends = [(batch["a"], batch["b"]) for batch in batches]

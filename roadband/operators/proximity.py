@@ -7,7 +7,7 @@ one into smaller cells, any other into its few points. So the work follows the e
 
 import math
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from itertools import count
 
@@ -30,6 +30,8 @@ MAX_HALVINGS = 36
 COARSE_CELLS = 6
 
 Merge = Callable[[str], Column]
+Span = tuple[Column, Column]
+Box = Mapping[str, Span]
 
 
 def totals_within(
@@ -43,27 +45,27 @@ def totals_within(
     sides = dict.fromkeys(SPACE, 2 * radius)
     merged = [merge(name).alias(name) for name, merge in measures.items()]
     members = materialize(points.groupBy(*SPACE).agg(*merged).withColumn("node", _cell(sides)), "points")
+    reach = {axis: (F.col(axis) - radius, F.col(axis) + radius) for axis in SPACE}
+    pending = _covering(centres.select(*SPACE).distinct(), reach, sides).withColumnRenamed("node", "parent")
 
-    centres = materialize(centres.select(*SPACE).distinct(), "centres")
-    pending = _covering(centres.rows, {axis: (F.col(axis) - radius, F.col(axis) + radius) for axis in SPACE}, sides)
-    pending_count = centres.size * 2 ** len(SPACE)
-
-    centre, box = {axis: (F.col(axis), F.col(axis)) for axis in SPACE}, _corners(SPACE)
+    centre, box = _point(SPACE), _corners(SPACE)
     found = []
     for halvings in count(2, 2):
-        members = _open(members, sides, halvings, crowded)
-        boxes = _boxes(members.rows, SPACE, *merged)
-        met = lookup_join(pending.withColumnRenamed("node", "parent"), boxes, ["parent"], row_count=pending_count)
-        on_edge = F.when(~_within(_farthest, centre, box, radius), F.col("node")).alias("node")
-        reached = met.where(_within(_nearest, centre, box, radius)).groupBy(*SPACE, on_edge).agg(*merged)
-        reached = materialize(reached, "reached", on_edge=F.count("node"))
-
-        found.append(reached.rows.where(F.col("node").isNull()))
-        pending = reached.rows.where(F.col("node").isNotNull()).select(*SPACE, "node")
-        pending_count = reached.measures["on_edge"]
-        if not pending_count:
+        opened = _open(members, sides, halvings, crowded)
+        members = Stored(opened.rows.where("node.level > 0"), {"row_count": opened.measures["in_cells"]})
+
+        singles = opened.rows.where("node.level < 0").withColumnsRenamed({axis: f"at_{axis}" for axis in SPACE})
+        met = lookup_join(pending, singles.drop("node"), ["parent"], lookup_size=opened.size - members.size)
+        found.append(met.where(_within(_nearest, centre, _point(SPACE, "at_"), radius)).groupBy(*SPACE).agg(*merged))
+        if not members.size:
             return reduce(DataFrame.unionByName, found).groupBy(*SPACE).agg(*merged)
-        members = Stored(members.rows.where(F.col("node.level") > 0), members.measures)
+
+        boxes = materialize(_boxes(members.rows, SPACE, *merged), "boxes")
+        met = lookup_join(pending, boxes.rows, ["parent"], lookup_size=boxes.size)
+        inside = _within(_farthest, centre, box, radius)
+        found.append(met.where(inside).groupBy(*SPACE).agg(*merged))
+        on_edge = met.where(_within(_nearest, centre, box, radius) & ~inside)
+        pending = materialize(on_edge.select(*SPACE, F.col("node").alias("parent")), "pending").rows
 
 
 def linking_edges(points: DataFrame, radius: float, period: float, crowded: int = CROWDED) -> DataFrame:
@@ -77,15 +79,16 @@ def linking_edges(points: DataFrame, radius: float, period: float, crowded: int
     axes = list(sides)
     placed = materialize(points.select("id", *axes).distinct().withColumn("node", _cell(sides)), "points")
     cells = placed.rows.groupBy("node").agg(F.min("id").alias("first"), F.max("id").alias("last"), *_extent(axes))
-    cells = materialize(cells, "cells").rows
+    is_shared = F.col("first") != F.col("last")
+    cells = materialize(cells, "cells", shared=F.count_if(is_shared))
 
-    shared = cells.where("first != last").select("node", "first")
-    inside = lookup_join(placed.rows, shared, ["node"], row_count=placed.size)
+    shared = cells.rows.where(is_shared).select("node", "first")
+    inside = lookup_join(placed.rows, shared, ["node"], lookup_size=cells.measures["shared"])
     edges = [inside.select(F.col("id").alias("a"), F.col("first").alias("b"))]
 
     box_a, box_b = _corners(axes, "a_"), _corners(axes, "b_")
-    pairs = _neighbours(cells.drop("last"), sides, {TIME: period} | dict.fromkeys(SPACE, radius))
-    members = Stored(placed.rows.drop("id").distinct(), placed.measures)
+    pairs = _neighbours(cells.rows.drop("last"), sides, {TIME: period} | dict.fromkeys(SPACE, radius))
+    members = placed
     for halvings in count(1):
         linked = _within(_farthest, box_a, box_b, radius, period)
         undecided = [F.when(~linked, F.col(node)).alias(node) for node in ("a_node", "b_node")]
@@ -99,8 +102,8 @@ def linking_edges(points: DataFrame, radius: float, period: float, crowded: int
 
         pending = pairs.rows.where(F.col("a_node").isNotNull()).join(settled, ["a", "b"], "left_anti")
         wanted = pending.select(F.explode(F.array("a_node", "b_node")).alias("node")).distinct()
-        members = materialize(lookup_join(members.rows, wanted, ["node"], row_count=members.size), "points")
-        members = _open(members, sides, halvings, crowded)
+        needed = lookup_join(members.rows, wanted, ["node"], lookup_size=2 * pairs.measures["undecided"])
+        members = _open(materialize(needed.select(*axes, "node").distinct(), "points"), sides, halvings, crowded)
         boxes = _boxes(members.rows, axes)
         pairs = pending.withColumnsRenamed({"a_node": "a_parent", "b_node": "b_parent"})
         pairs = pairs.join(_prefixed(boxes, "a_"), "a_parent").join(_prefixed(boxes, "b_"), "b_parent")
@@ -120,18 +123,18 @@ def _open(members: Stored, sides: Mapping[str, float], halvings: int, crowded: i
     """Move every point one level down: its node becomes ``parent``, and its new node is a smaller cell or itself."""
     points = members.rows.drop("parent")
     full = points.groupBy("node").count().where((F.col("count") > crowded) & F.lit(halvings <= MAX_HALVINGS))
-    marked = lookup_join(points, full, ["node"], "left", members.size)
+    marked = lookup_join(points, full, ["node"], "left", members.size // crowded)
     smaller = _cell({axis: side / 2**halvings for axis, side in sides.items()}, level=halvings)
     itself = _node(-1, {axis: F.col(axis) for axis in sides})
     moved = {"parent": F.col("node"), "node": F.when(F.col("count").isNull(), itself).otherwise(smaller)}
-    return materialize(marked.withColumns(moved).drop("count"), "points")
+    return materialize(marked.withColumns(moved).drop("count"), "points", in_cells=F.count_if(F.col("node.level") > 0))
 
 
-def _boxes(members: DataFrame, axes, *measures: Column) -> DataFrame:
+def _boxes(members: DataFrame, axes: Iterable[str], *measures: Column) -> DataFrame:
     return members.groupBy("parent", "node").agg(*_extent(axes), *measures)
 
 
-def _covering(rows: DataFrame, ranges: Mapping[str, tuple[Column, Column]], sides: Mapping[str, float]) -> DataFrame:
+def _covering(rows: DataFrame, ranges: Box, sides: Mapping[str, float]) -> DataFrame:
     """Repeat each row for every top-level cell, as ``node``, that its ranges overlap."""
     covered = rows
     for axis, (low, high) in ranges.items():
@@ -148,11 +151,15 @@ def _node(level: int, indexes: Mapping[str, Column]) -> Column:
     return F.struct(F.lit(level).alias("level"), *(index.cast("double").alias(axis) for axis, index in indexes.items()))
 
 
-def _extent(axes) -> list[Column]:
+def _extent(axes: Iterable[str]) -> list[Column]:
     return [bound(axis).alias(f"{name}_{axis}") for axis in axes for name, bound in (("low", F.min), ("high", F.max))]
 
 
-def _corners(axes, prefix: str = "") -> dict[str, tuple[Column, Column]]:
+def _point(axes: Iterable[str], prefix: str = "") -> Box:
+    return {axis: (F.col(prefix + axis),) * 2 for axis in axes}
+
+
+def _corners(axes: Iterable[str], prefix: str = "") -> Box:
     return {axis: (F.col(f"{prefix}low_{axis}"), F.col(f"{prefix}high_{axis}")) for axis in axes}
 
 
@@ -160,15 +167,15 @@ def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.toDF(*(prefix + column for column in rows.columns))
 
 
-def _nearest(one: tuple[Column, Column], other: tuple[Column, Column]) -> Column:
+def _nearest(one: Span, other: Span) -> Column:
     return F.greatest(other[0] - one[1], one[0] - other[1], F.lit(0.0))
 
 
-def _farthest(one: tuple[Column, Column], other: tuple[Column, Column]) -> Column:
+def _farthest(one: Span, other: Span) -> Column:
     return F.greatest(other[1] - one[0], one[1] - other[0])
 
 
-def _within(apart: Callable, one: Mapping, other: Mapping, radius: float, period: float | None = None) -> Column:
+def _within(apart: Callable, one: Box, other: Box, radius: float, period: float | None = None) -> Column:
     """Whether two boxes are in range, measured between their nearest or their farthest corners."""
     gaps = [apart(one[axis], other[axis]) for axis in SPACE]
     near = reduce(operator.add, (gap * gap for gap in gaps)) <= radius * radius

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 # A key is hot if it holds this share of the rows, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
 
-# A table this small is harmless even if all of it lands in one task.
-HARMLESS_ROWS = 200_000
+# Some 50 MB of ids or coordinates.
+BROADCAST_ROWS = 500_000
 
 
 def is_frequent(rows: DataFrame, key: Sequence[str], share: float) -> Column:
@@ -26,17 +26,17 @@ def is_frequent(rows: DataFrame, key: Sequence[str], share: float) -> Column:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", row_count: int | None = None
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", lookup_size: int | None = None
 ) -> DataFrame:
-    """Join rows whose keys may be very uneven with a lookup that has a small, fixed number of rows per key.
+    """Join rows whose keys may be very uneven with a narrow lookup that has a small, fixed number of rows per key.
 
-    Rows of hot keys stay where they are and meet their part of the lookup by broadcast; that part is bounded by the
-    number of hot keys. All other rows are joined as usual. Both inputs are read more than once, so they should be
-    tables. ``row_count``, if known, spares small inputs the search for hot keys.
+    ``lookup_size`` is a measured upper bound on the lookup's rows. A lookup known to be small is broadcast.
+    Otherwise only its part for the hot keys is, which their number bounds, so that their rows can stay where they
+    are; the other rows are joined as usual. That reads both inputs more than once, so they should be tables.
     """
     key = list(key)
-    if row_count is not None and row_count <= HARMLESS_ROWS:
-        return rows.join(lookup, key, how)
+    if lookup_size is not None and lookup_size <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
     hot = is_frequent(rows, key, HOT_SHARE)
     in_place = rows.where(hot).join(F.broadcast(lookup.where(hot)), key, how)
     return in_place.unionByName(rows.where(~hot).join(lookup, key, how))

@@ -94,7 +94,8 @@ def local_record(rows: DataFrame, located: DataFrame, metres: float = 100) -> Da
     placed = materialize(rows.withColumns(in_space), "places")
     measures = {"past_reports": F.sum, "severity_sum": F.sum, "max_severity": F.max}
     totals = totals_within(placed.rows.dropna(subset=list(SPACE)), points, chord_metres(metres), measures)
-    return lookup_join(placed.rows, totals, SPACE, "left", placed.size).select(
+    totals = materialize(totals, "totals")
+    return lookup_join(placed.rows, totals.rows, SPACE, "left", totals.size).select(
         *rows.columns,
         F.coalesce("past_reports", F.lit(0)).alias("past_reports"),
         (F.col("severity_sum") / F.col("past_reports")).alias("mean_severity"),
@@ -110,6 +111,6 @@ def linked_groups(located: DataFrame, metres: float = 200, seconds: float = 600)
     edges = linking_edges(points, chord_metres(metres), seconds * MICROS_PER_SECOND)
     members = materialize(connected_components(edges), "members")
     groups = members.rows.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup_join(members.rows, groups, ["component"], row_count=members.size).select(
+    return lookup_join(members.rows, groups, ["component"], lookup_size=members.size // 2).select(
         F.col("node").alias("accident_id"), "group_id", "group_size"
     )

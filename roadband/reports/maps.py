@@ -59,5 +59,7 @@ def risk_surface(located: DataFrame, model: SeverityModel, cells_per_degree: int
         .agg(F.sum(F.when(is_own, F.col("count")).otherwise(0)).alias("past_reports"))
         .toDF(*CELL, "past_reports")
     )
+    # A cell is a few bytes but costly to score, so Spark's merging of partitions by size would leave too few tasks.
+    cells = cells.repartition(located.sparkSession.sparkContext.defaultParallelism)
     centres = cells.withColumns({name: (F.col(index) + 0.5) / cells_per_degree for name, index in zip(PLACE, CELL)})
     return predict(centres, probabilities(model)).select(*CELL, "past_reports", "risk_value", "predicted_risk")

@@ -29,30 +29,32 @@ def check(records: DataFrame) -> DataFrame:
     ``reason`` is set on what has to be set aside: the invalid records of a complete file, and row 0 of an incomplete
     one, which stands for all its records.
     """
-    positions = {column: F.array_position("header", name) - 1 for name, column in REQUIRED_COLUMNS.items()}
-    missing = F.concat_ws(",", *(F.when(positions[column] < 0, name) for name, column in REQUIRED_COLUMNS.items()))
-    found = F.struct(
+    positions = {column: F.array_position("header", name).cast("int") - 1 for name, column in REQUIRED_COLUMNS.items()}
+    placed = records.withColumns(positions)
+    missing = F.concat_ws(",", *(F.when(F.col(column) < 0, name) for name, column in REQUIRED_COLUMNS.items()))
+    texts = placed.select(
+        *RECORD_KEY,
+        "encoding",
         missing.alias("missing_columns"),
-        *(field(position.cast("int")).alias(column) for column, position in positions.items()),
+        *(field(F.col(column)).alias(column) for column in REQUIRED_COLUMNS.values()),
     )
-    numbers = F.struct(
-        parse_number(F.col("latitude_text")).alias("latitude"),
-        parse_number(F.col("longitude_text")).alias("longitude"),
-        cut_to_int(parse_number(F.col("severity_text"))).alias("severity"),
-    )
-    typed = records.select(*RECORD_KEY, "encoding", expand_once(found)).select("*", expand_once(numbers))
+    numbers = {
+        "latitude": parse_number(F.col("latitude_text")),
+        "longitude": parse_number(F.col("longitude_text")),
+        "severity": cut_to_int(parse_number(F.col("severity_text"))),
+    }
+    typed = texts.withColumns(numbers).select(expand_once(F.struct("*")))
 
-    checked = ("latitude", "longitude", "severity")
     readable = is_complete() & is_record()
-    fault = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in checked))
+    fault = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in numbers))
     return typed.withColumns(
         {
             "accident_id": F.when(readable, F.col("accident_id")),
             "valid": readable & fault.isNull(),
             "reason": F.when(readable, fault).when(~is_complete() & ~is_record(), MISSING_COLUMN),
-            "bad_text": F.coalesce(*(F.when(readable & (fault == name), F.col(f"{name}_text")) for name in checked)),
+            "bad_text": F.coalesce(*(F.when(readable & (fault == name), F.col(f"{name}_text")) for name in numbers)),
         }
-    ).drop(*(f"{name}_text" for name in checked))
+    ).drop(*(f"{name}_text" for name in numbers))
 
 
 def is_complete() -> Column:
