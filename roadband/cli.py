@@ -26,7 +26,7 @@ from roadband.session import build_session, store
 from roadband.sources.csv_files import open_deliveries
 from roadband.sources.dataset import HISTORY_SCHEMA, STORED_SCHEMA, WRITE_SCHEMA
 from roadband.sources.keyed_table import KeyedTable
-from roadband.sources.logs import DEFAULT_BATCH_LIMIT, MESSAGE_SCHEMA, KafkaTopic, SegmentLog, import_log
+from roadband.sources.logs import DEFAULT_BATCH_LIMIT, MESSAGE_SCHEMA, KafkaTopic, SegmentLog, StreamSource, import_log
 from roadband.sources.predictions import BAND_KEYED, LAYOUTS, open_table
 from roadband.streaming import dashboard, events, monitors
 from roadband.streaming.job import StreamJob, StreamSettings
@@ -99,7 +99,7 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
 
 def _import_log(spark: SparkSession, arguments: Arguments) -> None:
     """Lay an archived table of messages or writes out as a log that streams can read."""
-    import_log(spark.read.parquet(arguments.table), arguments.order, arguments.log, arguments.batch_limit)
+    import_log(spark.read.parquet(arguments.table), arguments.log, arguments.batch_limit, arguments.order)
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> dict:
@@ -181,7 +181,7 @@ def _run_plan(spark: SparkSession, arguments: Arguments) -> list[dict] | dict:
     return _as_json(result.limit(SHOWN_ROWS))
 
 
-def _run(job: StreamJob, source, arguments: Arguments) -> None:
+def _run(job: StreamJob, source: StreamSource, arguments: Arguments) -> None:
     settings = StreamSettings(arguments.batch_limit, None if arguments.once else arguments.trigger)
     job.start(source, settings).awaitTermination()
 

@@ -39,7 +39,10 @@ class RiskPolicy:
         return F.coalesce(self._chance(probabilities), F.lit(0.0))
 
     def band(self, probabilities: Column) -> Column:
-        chance = self._chance(probabilities)
+        return self.band_of(self._chance(probabilities))
+
+    def band_of(self, chance: Column) -> Column:
+        """The band of a risk value that is finite, or null for a row that could not be scored."""
         return (
             F.when(chance < self.medium_from, LOW)
             .when(chance < self.high_from, MEDIUM)

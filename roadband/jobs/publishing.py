@@ -16,7 +16,7 @@ from roadband.session import cached, materialize, store
 from roadband.sources import records
 from roadband.sources.csv_files import open_deliveries
 from roadband.sources.history import reports, with_history_names
-from roadband.sources.logs import MESSAGE_SCHEMA, KafkaTopic, SegmentLog
+from roadband.sources.logs import MESSAGE_SCHEMA, MessageSink
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ class PublishReport:
     messages: int
 
 
-def publish_files(spark: SparkSession, source: str, destination: SegmentLog | KafkaTopic, audit: str) -> PublishReport:
+def publish_files(spark: SparkSession, source: str, destination: MessageSink, audit: str) -> PublishReport:
     """Send one JSON message per valid record of the CSV files at ``source``, later deliveries last.
 
     The new folder ``audit`` gets the tables ``manifest``, with a row per file, and ``rejects``.
@@ -51,20 +51,20 @@ def publish_files(spark: SparkSession, source: str, destination: SegmentLog | Ka
     return report
 
 
-def send_records(checked: DataFrame, destination: SegmentLog | KafkaTopic, once_as: str | None = None) -> None:
+def send_records(checked: DataFrame, destination: MessageSink, once_as: str | None = None) -> None:
     """Send the valid records, stamped with the present time."""
     messages = _with_payload(checked.where("valid"), iso_text(F.current_timestamp()))
     destination.send(messages.select(*records.RECORD_KEY, "accident_id", "payload"), records.RECORD_KEY, once_as)
 
 
-def backfill_history(history: DataFrame, destination: SegmentLog | KafkaTopic, sent_at: str | None = None) -> None:
-    """Send every report that has a finite place and a severity, oldest first. ``sent_at`` is a time text, or now."""
+def backfill_history(history: DataFrame, destination: MessageSink, sent_at: str | None = None) -> None:
+    """Send every row of a history table that has a finite place and a severity. ``sent_at`` is a time text, or now."""
     sendable = reports(history).where(
         is_finite(F.col("latitude")) & is_finite(F.col("longitude")) & F.col("severity").isNotNull()
     )
     stamp = iso_text(F.current_timestamp()) if sent_at is None else F.lit(sent_at)
     messages = _with_payload(sendable.withColumn("start_time_text", second_text(F.col("start_time"))), stamp)
-    destination.send(messages.select("start_time", "accident_id", "payload"), ["start_time", "payload"])
+    destination.send(messages.select("accident_id", "payload"))
 
 
 def merge_into_history(checked: DataFrame, history: DataFrame, folder: str) -> DataFrame:

@@ -1,18 +1,24 @@
 """Setting up and maintaining the predictions tables. Every job writes to a new place and leaves its input alone."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadband.model.bundle import SeverityModel
 from roadband.model.scoring import predict, probabilities
+from roadband.operators.latest import latest_per_key
+from roadband.operators.skew import lookup_join
 from roadband.session import materialize, store
 from roadband.sources.keyed_table import KeyedTable
+from roadband.sources.messages import storable
 from roadband.sources.predictions import (
     BAND_KEYED,
     BEFORE_ALL_WRITES,
     ID_KEYED,
     LAYOUTS,
     REPORT_COLUMNS,
+    as_writes,
     newest_row,
     with_uuid,
 )
@@ -45,9 +51,9 @@ def compare_layouts(writes: DataFrame, band_keyed: DataFrame, id_keyed: DataFram
         "band_keyed_rows": band_keyed,
         "id_keyed_rows": id_keyed,
     }
-    first, second, third = (rows.select("predicted_risk", F.lit(name).alias("input")) for name, rows in inputs.items())
+    tagged = (rows.select("predicted_risk", F.lit(name).alias("input")) for name, rows in inputs.items())
     counts = (F.count_if(F.col("input") == name).alias(name) for name in inputs)
-    return first.union(second).union(third).groupBy("predicted_risk").agg(*counts)
+    return reduce(DataFrame.union, tagged).groupBy("predicted_risk").agg(*counts)
 
 
 def compact_log(writes: DataFrame, path: str) -> DataFrame:
@@ -79,6 +85,18 @@ def adopt(stored: DataFrame, table: KeyedTable) -> None:
     table.upsert(_unversioned(stored))
 
 
+def replay_lost(messages: DataFrame, lost: DataFrame, model: SeverityModel, table: KeyedTable) -> None:
+    """Score the messages of the ``lost`` accidents once more, into a table of either layout.
+
+    The rows get the positions that their messages had, so they never replace what the scorer has stored since.
+    """
+    # Resends of a place score alike, so each accident is scored once per place, by its last message from there.
+    resent = latest_per_key(storable(messages), ["accident_id", "latitude", "longitude"], "seq")
+    ids = materialize(lost.select("accident_id"), "lost")
+    wanted = lookup_join(resent, ids.rows, ["accident_id"], "left_semi", ids.size)
+    table.upsert(with_uuid(as_writes(predict(wanted, probabilities(model)))))
+
+
 def rescore(stored: DataFrame, model: SeverityModel, path: str) -> DataFrame:
     """Write a band-keyed table with one row per accident: its newest, in the band that ``model`` gives it.
 

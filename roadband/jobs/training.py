@@ -28,10 +28,14 @@ from roadband.model.training import Recipe, train, train_together
 from roadband.session import materialize, small_table, store
 from roadband.sources import records
 from roadband.sources.csv_files import open_deliveries
+from roadband.sources.folders import Location
 from roadband.sources.history import held_out_column, is_usable
 
 log = logging.getLogger(__name__)
 
+# Spark passes over files whose names begin with an underscore, so this can lie among Parquet files.
+REPORT_FILE = "_report.json"
+
 CANDIDATE_WIDTHS = ((16,), (32, 16), (64, 32, 16))
 
 CHOICE_SCHEMA = (
@@ -58,13 +62,17 @@ def train_from_files(spark: SparkSession, source: str, models: str, recipe: Reci
     checked = records.check(open_deliveries(spark, source).records()).where(records.is_complete() & records.is_record())
     columns = [*records.RECORD_KEY, "latitude", "longitude", "severity", held_out_column(), is_usable().alias("usable")]
     parsed = materialize(checked.select(columns), "records", unusable=F.count_if(~F.col("usable")))
-    log.info("left out %d of %d records as unusable", parsed.measures["unusable"], parsed.size)
-    release = train_and_release(parsed.rows.where("usable"), models, recipe)
-    return replace(release, report=release.report | {"unusable_records": parsed.measures["unusable"]})
+    counts = {"records": parsed.size, "unusable_records": parsed.measures["unusable"]}
+    return train_and_release(parsed.rows.where("usable"), models, recipe, notes=counts)
+
 
+def train_and_release(
+    examples: DataFrame, models: str, recipe: Recipe = Recipe(), after_version: int = 0, notes: dict | None = None
+) -> Release:
+    """Train on the rows that are not held out, save the model with its scaler, and test it on the others.
 
-def train_and_release(examples: DataFrame, models: str, recipe: Recipe = Recipe(), after_version: int = 0) -> Release:
-    """Train on the rows that are not held out, save the model with its scaler, and test it on the others."""
+    The figures, with any ``notes``, are logged and kept in the release's folder.
+    """
     spark = examples.sparkSession
     training = train(examples.where("NOT held_out"), recipe)
     path = save_next_release(spark, training.model, models, after_version)
@@ -73,8 +81,8 @@ def train_and_release(examples: DataFrame, models: str, recipe: Recipe = Recipe(
     scored = predict(examples.where("held_out"), probabilities(model))
     tested = materialize(scored, "held-out", **metrics.quality(), **metrics.recalls())
     figures = dict(tested.measures)
-    report = {"train_rows": training.rows, "test_rows": figures.pop("row_count"), **figures}
-    log.info("saved release %d at %s: %s", model.version, path, report)
+    report = {**(notes or {}), "train_rows": training.rows, "test_rows": figures.pop("row_count"), **figures}
+    _report(spark, path, report)
     return Release(model, path, tested.rows, report)
 
 
@@ -107,18 +115,17 @@ def epoch_history(examples: DataFrame, models: str, recipe: Recipe = Recipe()) -
     return epochs.join(measured, "epoch", "left").fillna(0, ["train_rows", "test_rows"])
 
 
-def cross_validate(examples: DataFrame, folds: int = 5, recipe: Recipe = Recipe()) -> tuple[DataFrame, list[dict]]:
-    """Predict every row with a model trained on the other folds. Also returns each fold's loss and accuracy."""
+def cross_validate(examples: DataFrame, path: str, folds: int = 5, recipe: Recipe = Recipe()) -> DataFrame:
+    """Write a prediction for every row from a model trained on the other folds, and report each fold's quality."""
     assigned = examples.withColumn("fold", (split_number(F.col("accident_id")) % folds).cast("int"))
     other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
     trainings = train_together(assigned, [recipe] * folds, other_folds)
     by_fold = probabilities_by({fold: training.model for fold, training in enumerate(trainings)}, F.col("fold"))
-    predictions = materialize(predict(assigned, by_fold), "folds").rows
+    predictions = store(predict(assigned, by_fold), path).rows
 
     per_fold = predictions.groupBy("fold").agg(F.count("*").alias("rows"), *metrics.named(metrics.quality()))
-    report = [row.asDict() for row in sorted(per_fold.collect())]
-    log.info("cross-validation: %s", report)
-    return predictions, report
+    _report(examples.sparkSession, path, [row.asDict() for row in sorted(per_fold.collect())])
+    return predictions
 
 
 def choose_widths(
@@ -190,3 +197,8 @@ def copy_releases(releases: Sequence[SeverityModel], models: str, located: DataF
         f"model_version bigint, {SCALER_SCHEMA}, weight_count bigint",
     )
     return described.join(means, "model_version", "left").fillna(0, "scored_rows")
+
+
+def _report(spark: SparkSession, folder: str, figures: dict | list) -> None:
+    log.info("%s: %s", folder, figures)
+    (Location(spark, folder) / REPORT_FILE).write_json(figures)

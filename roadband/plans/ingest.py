@@ -40,6 +40,11 @@ def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(rejects, new_folder(spark, "quarantine")).rows.drop("file_name")
 
 
+def csv_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat an earlier delivery byte for byte, and would put all its records on the log again."""
+    return deliveries.redelivered(Dataset(spark, data_dir).files.files())
+
+
 def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every file, as a load without a schema would."""
     return deliveries.inferred_types(Dataset(spark, data_dir).files.records()).drop("file_name")
@@ -91,6 +96,11 @@ def log_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_log.sequence_gaps(Dataset(spark, data_dir).messages)
 
 
+def log_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of half an hour or more without any message, during which the dashboard stood still."""
+    return message_log.outages(Dataset(spark, data_dir).messages)
+
+
 def unstored_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accidents that were sent but never stored, so that lost batches can be replayed."""
     data = Dataset(spark, data_dir)

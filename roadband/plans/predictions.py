@@ -36,6 +36,11 @@ def band_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_log.band_spells(Dataset(spark, data_dir).writes)
 
 
+def write_band_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The writes whose band contradicts their own risk value, such as a NaN that was stored as ``HIGH``."""
+    return write_log.band_mismatches(Dataset(spark, data_dir).writes)
+
+
 def approx_distinct_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many accidents were written per day and band, without keeping their ids."""
     return write_log.distinct_accidents(Dataset(spark, data_dir).writes)

@@ -1,6 +1,6 @@
 -- uses: csv_rows
 WITH columns AS (
-    SELECT file_id, coalesce(unnest(header), '') AS column_name, generate_subscripts(header, 1)::INT AS column_no,
+    SELECT file_id, unnest(header) AS column_name, generate_subscripts(header, 1)::INT AS column_no,
            len(records) AS records
     FROM csv_rows
 ), fields AS (
@@ -9,7 +9,8 @@ WITH columns AS (
 )
 SELECT file_id, column_no, column_name,
        CASE WHEN count(text) = 0 THEN 'empty'
-            WHEN count(text) = count_if(regexp_full_match(text, ' *[+-]?\d+ *') AND TRY_CAST(text AS BIGINT) IS NOT NULL)
+            WHEN count(text) = count_if(regexp_full_match(text, ' *[+-]?\d+ *')
+                AND TRY_CAST(text AS BIGINT) IS NOT NULL)
                 THEN 'integer'
             WHEN count(text) = count({number(text)}) THEN 'double'
             ELSE 'text' END AS inferred_type,

@@ -9,6 +9,7 @@ WITH RECURSIVE dense AS (
     FROM reached r CROSS JOIN generate_series(-1, 1) AS y(dy) CROSS JOIN generate_series(-1, 1) AS x(dx)
     JOIN dense d ON d.cell_y = r.cell_y + dy AND d.cell_x = r.cell_x + dx
 )
-SELECT d.*, min(r.cell_y) AS region_y, first(r.cell_x ORDER BY r.cell_y, r.cell_x) AS region_x, count(*) AS region_cells,
+SELECT d.*, min(r.cell_y) AS region_y, first(r.cell_x ORDER BY r.cell_y, r.cell_x) AS region_x,
+       count(*) AS region_cells,
        sum(r.reports)::BIGINT AS region_reports
 FROM dense d JOIN reached r ON d.cell_y = from_y AND d.cell_x = from_x GROUP BY d.cell_y, d.cell_x, d.reports

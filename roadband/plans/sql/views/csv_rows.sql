@@ -1,7 +1,8 @@
 WITH texts AS (
     SELECT file_id, try(decode(file_bytes)) AS utf8,
            coalesce(regexp_replace(utf8, '^\x{FEFF}', ''),
-                    array_to_string([chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(file_bytes), '..')], ''))
+                    array_to_string([chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(file_bytes), '..')],
+                        ''))
                AS text
     FROM accident_files
 ), split AS (

@@ -4,7 +4,8 @@ WITH inputs AS (
     SELECT row_number() OVER () AS place, model_version, scaled, latitude, longitude,
            CASE WHEN scaled THEN (latitude - lat_min) / lat_span ELSE latitude END AS x,
            CASE WHEN scaled THEN (longitude - lng_min) / lng_span ELSE longitude END AS y
-    FROM (SELECT DISTINCT * FROM places WHERE isfinite(latitude) AND isfinite(longitude)) JOIN networks USING (model_version)
+    FROM (SELECT DISTINCT * FROM places
+        WHERE isfinite(latitude) AND isfinite(longitude)) JOIN networks USING (model_version)
 ), units1 AS (
     SELECT model_version, u, k1[u] AS ix, k1[256 + u] AS iy, b1[u] AS ib, k1[128 + u] AS cx, k1[384 + u] AS cy,
            b1[128 + u] AS cb, k1[192 + u] AS ox, k1[448 + u] AS oy, b1[192 + u] AS ob
@@ -15,9 +16,11 @@ WITH inputs AS (
            [k2[r * 128 + 96 + u] FOR r IN range(64)] AS o, b2[96 + u] AS ob
     FROM networks, generate_series(1, 32) AS t(u)
 ), units3 AS (
-    SELECT model_version, u, [k3[r * 16 + u] FOR r IN range(32)] AS w, b3[u] AS b FROM networks, generate_series(1, 16) AS t(u)
+    SELECT model_version, u, [k3[r * 16 + u] FOR r IN range(32)] AS w, b3[u] AS b
+    FROM networks, generate_series(1, 16) AS t(u)
 ), units4 AS (
-    SELECT model_version, u, [k4[r * 4 + u] FOR r IN range(16)] AS w, b4[u] AS b FROM networks, generate_series(1, 4) AS t(u)
+    SELECT model_version, u, [k4[r * 4 + u] FOR r IN range(16)] AS w, b4[u] AS b
+    FROM networks, generate_series(1, 4) AS t(u)
 ), layer1 AS (
     SELECT place, model_version,
            list(tanh(tanh(x * cx + y * cy + cb) / (1 + exp(-(x * ix + y * iy + ib)))) / (1 + exp(-(x * ox + y * oy + ob)))

@@ -1,8 +1,5 @@
 """The streaming jobs, each replayed over an archived log in several batches."""
 
-from math import ceil
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,33 +11,15 @@ from roadband.session import new_folder
 from roadband.sources.dataset import Dataset
 from roadband.sources.history import located
 from roadband.sources.keyed_table import KeyedTable, Layout
-from roadband.sources.logs import BULK_SEGMENT_ROWS, DEFAULT_BATCH_LIMIT, SegmentLog, import_log
+from roadband.sources.logs import BULK_SEGMENT_ROWS, SegmentLog
 from roadband.sources.predictions import BAND_KEYED, GRADED, ID_KEYED
 from roadband.sources.records import is_complete
 from roadband.streaming import dashboard, events, monitors
-from roadband.streaming.job import StreamJob, bulk_limit
 from roadband.streaming.learning import OnlineLearner
 from roadband.streaming.publisher import FilePublisher
+from roadband.streaming.replay import Replay
 from roadband.streaming.scorer import LEGACY, JournalScorer, RolloverScorer, ScorerOptions, TableScorer
 
-# A replay takes this share of its log per batch, as long as that is no more than a bulk batch.
-BATCH_SHARE = 0.4
-
-ROWS_PER_STATE_BUCKET = 4000
-
-
-class Replay(NamedTuple):
-    log: SegmentLog
-    batch_limit: int
-    rows: int
-
-    def through(self, job: StreamJob) -> DataFrame:
-        return job.catch_up(self.log, self.batch_limit)
-
-    @property
-    def state_buckets(self) -> int:
-        return max(4 * self.log.spark.sparkContext.defaultParallelism, self.rows // ROWS_PER_STATE_BUCKET)
-
 
 def stream_score_band_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the messages into an empty table keyed by band and accident."""
@@ -65,24 +44,16 @@ def retrain_and_stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a fresh model on the whole history, save it, and score the messages with the saved copy."""
     data, models = Dataset(spark, data_dir), new_folder(spark, "models")
     save_next_release(spark, train(located(data.history).where(is_severity())).model, models)
-    return _score_into_table(data, models, GRADED).select(
-        "accident_id",
-        "seq",
-        "latitude",
-        "longitude",
-        "actual_severity",
-        "risk_value",
-        "predicted_risk",
-        "predicted_severity",
-    )
+    message = ["accident_id", "seq", "latitude", "longitude", "actual_severity"]
+    prediction = ["risk_value", "predicted_risk", "predicted_severity"]
+    return _score_into_table(data, models, GRADED).select(*message, *prediction)
 
 
 def stream_bounded_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill for the scorer: crash before a written batch is confirmed, restart, and list every message."""
     data = Dataset(spark, data_dir)
     scorer = JournalScorer(spark, new_folder(spark, "scorer"), data.models_path)
-    replay = _replay(data.messages, "seq", share=0.25)
-    scorer.rehearse_crash(replay.log, replay.batch_limit, at_batch=int(replay.rows > replay.batch_limit))
+    _messages(data, order="seq", share=0.25).through_a_crash(scorer)
     return scorer.outcomes()
 
 
@@ -90,22 +61,22 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each message with the release that was in service when it arrived."""
     data = Dataset(spark, data_dir)
     scorer = RolloverScorer(spark, new_folder(spark, "scorer"), data.models_path)
-    return _replay(data.messages, "seq").through(scorer).drop("batch_no")
+    return _messages(data).through(scorer).drop("batch_no")
 
 
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and learn batch by batch; gives each batch's loss and accuracy against those of the frozen release."""
     data = Dataset(spark, data_dir)
     learner = OnlineLearner(spark, new_folder(spark, "learner"), data.models_path)
-    return _replay(data.messages, "seq").through(learner)
+    return _messages(data, order="seq").through(learner)
 
 
 def stream_publish_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the files as they arrive, through a crash and restart; gives each file's fate according to the log."""
+    deliveries = Dataset(spark, data_dir).files
     log = SegmentLog(spark, new_folder(spark, "messages"), TRACED_MESSAGE_SCHEMA).create(BULK_SEGMENT_ROWS)
     publisher = FilePublisher(spark, new_folder(spark, "publisher"), log)
-    arrivals = _replay(Dataset(spark, data_dir).files.files(), "file_id", share=0.6, at_least=1)
-    manifest = publisher.rehearse_crash(arrivals.log, arrivals.batch_limit)
+    manifest = Replay.of(deliveries.files(), deliveries.path, share=0.6, at_least=1).through_a_crash(publisher)
     published = log.read().groupBy("file_id").agg(F.count("*").alias("messages"))
     return manifest.join(published, "file_id", "left").select(
         "file_id",
@@ -118,26 +89,25 @@ def stream_publish_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message stream without its redeliveries."""
     job = events.FirstDeliveries(spark, new_folder(spark, "first-deliveries"))
-    return _replay(Dataset(spark, data_dir).messages, "seq").through(job)
+    return _messages(Dataset(spark, data_dir), order="seq").through(job)
 
 
 def stream_band_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every write that moves an accident into a higher band."""
-    replay = _replay(Dataset(spark, data_dir).writes, "write_seq")
+    replay = _writes(Dataset(spark, data_dir), order="write_seq")
     return replay.through(events.BandEscalations(spark, new_folder(spark, "escalations"), replay.state_buckets))
 
 
 def stream_live_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band-keyed table's counts and shares, kept current as writes arrive on top of the stored rows."""
     data = Dataset(spark, data_dir)
-    job = dashboard.LiveBandCounts(spark, new_folder(spark, "band-counts"), data.stored)
-    return _replay(data.writes, "write_seq").through(job)
+    return _writes(data).through(dashboard.LiveBandCounts(spark, new_folder(spark, "band-counts"), data.stored))
 
 
 def stream_live_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per band, kept current as messages add and revise them."""
     data = Dataset(spark, data_dir)
-    replay = _replay(data.messages, "seq")
+    replay = _messages(data)
     job = dashboard.LiveAccidentCounts(spark, new_folder(spark, "id-counts"), data.models_path, replay.state_buckets)
     return replay.through(job)
 
@@ -146,41 +116,42 @@ def stream_latest_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's 50 latest predictions, kept current straight from the messages."""
     data = Dataset(spark, data_dir)
     job = dashboard.LatestPoints(spark, new_folder(spark, "map-points"), data.models_path)
-    return _replay(data.messages, "seq").through(job).drop("accident_id")
+    return _messages(data).through(job).drop("accident_id")
 
 
 def stream_hourly_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per hour of occurrence and band, late and repeated writes taken in."""
-    job = monitors.HourlyBandCounts(spark, new_folder(spark, "hourly-counts"))
-    return _replay(Dataset(spark, data_dir).writes, "write_seq").through(job)
+    return _writes(Dataset(spark, data_dir)).through(monitors.HourlyBandCounts(spark, new_folder(spark, "hourly")))
 
 
 def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert wherever several HIGH accidents happen in one area within an hour."""
-    job = monitors.HighRiskAlerts(spark, new_folder(spark, "alerts"))
-    return _replay(Dataset(spark, data_dir).writes, "write_seq").through(job)
+    return _writes(Dataset(spark, data_dir)).through(monitors.HighRiskAlerts(spark, new_folder(spark, "alerts")))
 
 
 def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's daily loss and accuracy on the severities that the messages carry."""
     data = Dataset(spark, data_dir)
     job = monitors.ModelAccuracy(spark, new_folder(spark, "accuracy"), data.models_path)
-    return _replay(data.messages, "seq").through(job)
+    return _messages(data, order="seq").through(job)
 
 
 def stream_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message stream's volume, rejects and delays, hour by hour."""
-    job = monitors.LogHealth(spark, new_folder(spark, "log-health"))
-    return _replay(Dataset(spark, data_dir).messages, "seq").through(job)
+    return _messages(Dataset(spark, data_dir)).through(monitors.LogHealth(spark, new_folder(spark, "log-health")))
 
 
-def _score_into_table(data: Dataset, models: str, layout: Layout, options: ScorerOptions = ScorerOptions()) -> DataFrame:
+def _score_into_table(
+    data: Dataset, models: str, layout: Layout, options: ScorerOptions = ScorerOptions()
+) -> DataFrame:
     folder = new_folder(data.spark, "scorer")
     scorer = TableScorer(data.spark, folder, models, KeyedTable(data.spark, f"{folder}/table", layout), options)
-    return _replay(data.messages, "seq").through(scorer).withColumnRenamed("write_seq", "seq")
+    return _messages(data).through(scorer).withColumnRenamed("write_seq", "seq")
+
+
+def _messages(data: Dataset, **options) -> Replay:
+    return Replay.of(data.messages, data.path("accident_messages"), **options)
 
 
-def _replay(table: DataFrame, order: str, share: float = BATCH_SHARE, at_least: int = DEFAULT_BATCH_LIMIT) -> Replay:
-    spark, rows = table.sparkSession, table.count()
-    batch_limit = min(max(at_least, ceil(rows * share)), bulk_limit(spark))
-    return Replay(import_log(table, order, new_folder(spark, "replay"), batch_limit), batch_limit, rows)
+def _writes(data: Dataset, **options) -> Replay:
+    return Replay.of(data.writes, data.path("prediction_writes"), **options)

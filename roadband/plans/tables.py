@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from roadband.jobs import tables
+from roadband.reports.message_log import unstored
 from roadband.session import new_folder
 from roadband.sources.dataset import Dataset
 from roadband.sources.keyed_table import KeyedTable
@@ -45,6 +46,14 @@ def rescore_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.rescore(data.stored, data.current_model(), new_folder(spark, "rescored"))
 
 
+def replay_unstored_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make up for lost batches: the band-keyed rows of the accidents that were sent but never stored."""
+    data = Dataset(spark, data_dir)
+    table = KeyedTable(spark, new_folder(spark, "replayed"), BAND_KEYED).create()
+    tables.replay_lost(data.messages, unstored(data.messages, data.writes, data.stored), data.current_model(), table)
+    return table.read()
+
+
 def clustered_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored table in key order, so that readers can skip to a band and a range of UUIDs."""
     return tables.export_snapshot(Dataset(spark, data_dir).stored, new_folder(spark, "snapshot"))

@@ -53,7 +53,7 @@ def training_epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every usable history row, from a model that never saw its fold."""
-    predictions, _ = training.cross_validate(_examples(spark, data_dir))
+    predictions = training.cross_validate(_examples(spark, data_dir), new_folder(spark, "folds"))
     return _predictions(history.with_history_names(predictions), *EXAMPLE_COLUMNS, "fold")
 
 
@@ -74,8 +74,8 @@ def fine_tune_current_model(spark: SparkSession, data_dir: str) -> DataFrame:
     recent = messages.latest_per_accident(messages.decode(data.messages).where(history.is_usable()))
     examples = materialize(history.as_examples(recent), "recent").rows
     release = training.fine_tune(examples, data.current_model(), new_folder(spark, "models"))
-    old_probability = metrics.true_probability("old_probabilities").alias("old_probability")
-    return release.held_out.select("accident_id", "severity", old_probability, *probability_columns(F.col("probabilities")))
+    old = metrics.true_probability("old_probabilities").alias("old_probability")
+    return release.held_out.select("accident_id", "severity", old, *probability_columns(F.col("probabilities")))
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:

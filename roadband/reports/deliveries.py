@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadband.functions.numbers import parse_integer, parse_number
+from roadband.operators.skew import lookup_join
+from roadband.session import materialize
 from roadband.sources.csv_files import FILE_KEY, field
 from roadband.sources.records import is_record
 
@@ -22,6 +24,24 @@ def manifest(checked: DataFrame) -> DataFrame:
     )
 
 
+def redelivered(files: DataFrame) -> DataFrame:
+    """The files whose bytes were delivered before under another name. Empty files are not copies of each other.
+
+    Only a digest of each file is shuffled.
+    """
+    described = files.select(
+        *FILE_KEY, F.sha2("file_bytes", 256).alias("digest"), F.octet_length("file_bytes").cast("bigint").alias("size")
+    )
+    digests = materialize(described.where("size > 0"), "digests")
+    originals = (
+        digests.rows.groupBy("digest")
+        .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("deliveries"))
+        .where("deliveries > 1")
+    )
+    copies = lookup_join(digests.rows, originals, ["digest"], lookup_size=digests.size // 2)
+    return copies.where("file_id > first_file_id").select(*FILE_KEY, "size", "first_file_id", "deliveries")
+
+
 def inferred_types(records: DataFrame) -> DataFrame:
     """One row per file and column, with the narrowest type that holds all its fields. Each file is judged alone."""
     columns = records.select(*FILE_KEY, "record_no", "fields", F.posexplode("header").alias("index", "column_name"))
@@ -33,7 +53,8 @@ def inferred_types(records: DataFrame) -> DataFrame:
         .when(parse_number(text).isNotNull(), WIDENING_TYPES.index("double"))
         .otherwise(WIDENING_TYPES.index("text"))
     )
-    return cells.groupBy(*FILE_KEY, (F.col("index") + 1).alias("column_no"), "column_name").agg(
+    column = (F.col("index") + 1).alias("column_no"), F.nullif("column_name", F.lit("")).alias("column_name")
+    return cells.groupBy(*FILE_KEY, *column).agg(
         F.lit(WIDENING_TYPES)[F.max(needs)].alias("inferred_type"),
         F.count(text).alias("filled_fields"),
         (F.count_if(is_record()) - F.count(text)).alias("null_fields"),

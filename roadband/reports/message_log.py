@@ -1,8 +1,9 @@
 """Audits of the message log: what is missing from it, what it repeats, and what never left it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadband.functions.times import MICROS_PER_SECOND
 from roadband.operators.ordered import scan, with_blocks
 from roadband.session import materialize
 from roadband.sources.messages import storable
@@ -22,6 +23,23 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
     ).where("missing > 0")
 
 
+def outages(messages: DataFrame, minutes: int = 30) -> DataFrame:
+    """The stretches of at least ``minutes`` in which no message arrived, with the arrivals on either side.
+
+    Such a stretch cannot lie inside a slot of that length, so each slot's first and last arrival are all it takes.
+    The slots are few, however many messages there are.
+    """
+    length = minutes * 60 * MICROS_PER_SECOND
+    arrival = F.unix_micros("received_at")
+    slots = messages.groupBy(arrival - F.pmod(arrival, F.lit(length))).agg(
+        F.min("received_at").alias("silent_until"), F.max("received_at").alias("last_arrival")
+    )
+    before = F.lag("last_arrival").over(Window.orderBy("silent_until"))
+    paired = slots.select(before.alias("silent_from"), "silent_until")
+    silence = F.unix_micros("silent_until") - F.unix_micros("silent_from")
+    return paired.where(silence >= length).withColumn("silent_seconds", silence / MICROS_PER_SECOND)
+
+
 def redeliveries(messages: DataFrame) -> DataFrame:
     """The accidents that were sent more than once: how often, in how many versions, and how often it changed."""
     content = F.struct("latitude", "longitude", "severity").alias("content")

@@ -45,7 +45,7 @@ def auc_by_day(id_keyed: DataFrame) -> DataFrame:
 
     # Products of two counts outgrow 64 bits long before the counts do.
     half_wins = F.col("positives").cast("decimal(19)") * (2 * F.col("negatives_so_far") - F.col("negatives"))
-    always_all = small_table(id_keyed.sparkSession, [(ALL, 0, 0)], "accident_day string, positives long, negatives long")
+    always_all = small_table(id_keyed.sparkSession, [(ALL, 0, 0)], "accident_day string, positives int, negatives int")
     positives, negatives = F.sum("positives"), F.sum("negatives")
     return (
         ranked.unionByName(always_all, allowMissingColumns=True)

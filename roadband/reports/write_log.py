@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadband.functions.bands import ERROR
+from roadband.functions.bands import ERROR, RiskPolicy
 from roadband.functions.numbers import is_finite
 from roadband.functions.times import utc_date
 from roadband.operators.latest import ALL
@@ -52,6 +52,26 @@ def band_spells(writes: DataFrame) -> DataFrame:
     )
 
 
+def band_mismatches(writes: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
+    """The writes whose band is not the one that their own risk value has under ``policy``, by pair of bands.
+
+    A value that is missing or not a probability belongs in ``ERROR``, and so does the 0.0 of an ``ERROR`` write.
+    """
+    value, written = F.col("risk_value"), F.col("predicted_risk")
+    is_marker = (written == ERROR) & (value == 0)
+    expected = policy.band_of(F.when(value.between(0, 1) & ~is_marker, value))
+    return (
+        writes.withColumn("expected_risk", expected)
+        .where(written != F.col("expected_risk"))
+        .groupBy("predicted_risk", "expected_risk")
+        .agg(
+            F.count_distinct("write_seq").alias("writes"),
+            F.min("write_seq").alias("first_seq"),
+            F.max("write_seq").alias("last_seq"),
+        )
+    )
+
+
 def distinct_accidents(writes: DataFrame) -> DataFrame:
     """Estimated numbers of accidents per day sent and band, with totals over either and both.
 

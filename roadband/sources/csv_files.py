@@ -11,8 +11,6 @@ Every reader returns the same columns:
 - ``fields``, still quoted; :func:`field` reads one.
 """
 
-import re
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from roadband.functions.structs import expand_once
 from roadband.operators.ordered import scan
 from roadband.session import materialize
-from roadband.sources.folders import Location
+from roadband.sources.folders import Location, as_literal, as_pattern
 from roadband.sources.logs import file_stream
 
 DELIVERY_SCHEMA = "file_id bigint, file_name string, file_bytes binary"
@@ -35,8 +33,11 @@ FIELD = rf'(?:{OPEN_QUOTE}"?)?+[^,\r\n]*+'
 RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
 ENDS_INSIDE_QUOTES = rf"\A(?:{FIELD},)*+{OPEN_QUOTE}\z"
 
-# Up to this size one task parses a whole file. The records of larger ones are shared out.
-WHOLE_FILE_BYTES = 8 << 20
+# Up to this size a file is read in one piece. Larger ones are read in blocks of lines.
+WHOLE_FILE_BYTES = 64 << 20
+
+# Up to this size the task that read a file also parses it. The records of larger ones are shared out.
+ONE_TASK_BYTES = 8 << 20
 RECORDS_PER_SHARE = 4096
 
 
@@ -55,9 +56,7 @@ class DeliveryTable:
 
     def stream(self, batch_limit: int | None) -> DataFrame:
         """New rows of the table. The limit counts the table's Parquet files."""
-        # A file stream wants a folder or a pattern, and the table may be a single file.
-        parent, slash, name = _literal_path(self.path).rpartition("/")
-        return file_stream(self.spark, batch_limit).schema(DELIVERY_SCHEMA).parquet(f"{parent}{slash}{{{name}}}")
+        return file_stream(self.spark, batch_limit).schema(DELIVERY_SCHEMA).parquet(as_pattern(self.path))
 
 
 class DropFolder:
@@ -73,7 +72,7 @@ class DropFolder:
     def stream(self, batch_limit: int | None) -> DataFrame:
         """The ``path`` of each new file. Spark's file stream passes over files of zero bytes."""
         reader = file_stream(self.spark, batch_limit).format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        return reader.load(_literal_path(self.path)).select("path")
+        return reader.load(as_literal(self.path)).select("path")
 
 
 def open_deliveries(spark: SparkSession, path: str) -> DropFolder | DeliveryTable:
@@ -94,9 +93,9 @@ def records_of_arrivals(batch: DataFrame) -> DataFrame:
     return records_of_paths(batch.sparkSession, [row.path for row in batch.collect()])
 
 
-def records_of_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def records_of_files(files: DataFrame, one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
     """Split files that are held whole in a ``file_bytes`` column."""
-    is_large = F.octet_length("file_bytes") > whole_file_bytes
+    is_large = F.octet_length("file_bytes") > one_task_bytes
     share = F.floor(F.col("record_no") / RECORDS_PER_SHARE)
     shared_out = _record_texts(files.where(is_large)).repartition(*FILE_KEY, share)
     return _with_fields(_record_texts(files.where(~is_large)).unionByName(shared_out))
@@ -105,11 +104,11 @@ def records_of_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES)
 def records_of_paths(spark: SparkSession, paths: list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Split the files at or below these paths."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    listing = reader.load([_literal_path(path) for path in paths])
+    listing = reader.load([as_literal(path) for path in paths])
     is_large = F.col("length") > whole_file_bytes
     small = listing.where(~is_large).select(*_file_key(), F.col("content").alias("file_bytes"))
     texts = _record_texts(small.unionByName(_empty_files(listing)))
-    large = [_literal_path(row.path) for row in listing.where(is_large).select("path").collect()]
+    large = [as_literal(row.path) for row in listing.where(is_large).select("path").collect()]
     if large:
         texts = texts.unionByName(_record_texts_by_line(spark.read.text(large, lineSep="\n")))
     return _with_fields(texts)
@@ -212,7 +211,3 @@ def _file_key() -> list[Column]:
 def _file_name(uri: Column) -> Column:
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(path, r"\A\w+:/*", "/").alias("file_name")
-
-
-def _literal_path(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

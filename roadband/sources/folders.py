@@ -1,8 +1,10 @@
 """Output folders that grow by whole parts, on any Hadoop file system with an atomic rename."""
 
+import json
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from copy import copy
 from typing import NamedTuple
 
@@ -12,6 +14,17 @@ from pyspark.sql import functions as F
 PART_NAME = re.compile(r"(\d+)-(.+)")
 
 
+def as_literal(path: str) -> str:
+    """The path with its wildcard characters escaped, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def as_pattern(path: str) -> str:
+    """A pattern that matches just this path. A file stream accepts a single file only in that form."""
+    parent, slash, name = as_literal(path).rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -50,6 +63,11 @@ class Location:
     def set_modified_millis(self, millis: int) -> None:
         self._files.setTimes(self._path, millis, -1)
 
+    def write_json(self, value: object) -> None:
+        """Create a small file. Fails if it exists."""
+        with closing(self._files.create(self._path, False)) as file:
+            file.write(json.dumps(value, indent=2).encode())
+
     def setting(self, name: str, proposed: str | None = None) -> str | None:
         """A property fixed when the folder was made, kept as a hidden entry ``_name=value``.
 

@@ -1,6 +1,7 @@
 """Ordered logs that can be read in bounded batches: folders of Parquet segments, and Kafka topics."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from roadband.operators.ordered import numbered
-from roadband.sources.folders import Location, Part, PartFolder
+from roadband.sources.folders import Location, Part, PartFolder, as_pattern
 
 MESSAGE_SCHEMA = "seq bigint, received_at timestamp, payload binary"
 
@@ -18,6 +19,9 @@ DEFAULT_BATCH_LIMIT = 100
 # For logs that are filled and drained in bulk, where files of a hundred rows would be far too many.
 BULK_SEGMENT_ROWS = 500_000
 
+# A segment of fewer rows is not worth a task of its own.
+USEFUL_SEGMENT_ROWS = 2000
+
 # Spark forgets, and so ignores, files that are much older than the newest one. No input here is ever too old.
 NO_FILE_AGE_LIMIT = "36500d"
 
@@ -29,18 +33,35 @@ class StreamSource(Protocol):
         """The source from its beginning, at most ``batch_limit`` rows per micro-batch."""
 
 
+class MessageSink(Protocol):
+    def send(self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None) -> None:
+        """Add rows of ``accident_id`` and ``payload``, so that each accident's arrive in the given order."""
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every file below a path exactly once, oldest first."""
     limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge=NO_FILE_AGE_LIMIT, **limit)
 
 
-class SegmentLog(PartFolder):
-    """A log kept as Parquet files of bounded length, which a stream takes in order.
+@dataclass(frozen=True)
+class Segments:
+    """Parquet files of at most ``segment_rows`` rows each. Spark counts files, so that bound makes it count rows."""
 
-    Spark's file source counts files, not rows, and takes them by modification time. So each segment holds at most
-    ``segment_rows`` rows, and the segments' times are set to rise with their position.
-    """
+    spark: SparkSession
+    path: str
+    schema: str
+    segment_rows: int
+
+    def stream(self, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
+        if batch_limit is not None and batch_limit < self.segment_rows:
+            raise ValueError(f"a batch of {batch_limit} cannot hold one of this log's segments of {self.segment_rows}")
+        files = None if batch_limit is None else batch_limit // self.segment_rows
+        return file_stream(self.spark, files).schema(self.schema).parquet(as_pattern(self.path))
+
+
+class SegmentLog(PartFolder):
+    """A log kept as segments. A stream takes files by modification time, so the times are set to rise in order."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA) -> None:
         super().__init__(spark, path, schema)
@@ -67,8 +88,8 @@ class SegmentLog(PartFolder):
 
         self.location.publish(self.next_part(label).name, write)
 
-    def send(self, messages: DataFrame, order: list[str], once_as: str | None = None) -> None:
-        """Give messages the next positions, in the given order, and add them.
+    def send(self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None) -> None:
+        """Give messages the next positions and add them.
 
         Columns besides ``payload`` are kept for tracing. A repeated call with the same ``once_as`` adds nothing.
         """
@@ -82,30 +103,24 @@ class SegmentLog(PartFolder):
         return self.read_parts(self.parts())
 
     def stream(self, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
-        segment_rows = self.segment_rows
-        if batch_limit is not None and batch_limit < segment_rows:
-            raise ValueError(f"a batch of {batch_limit} cannot hold one of this log's segments of {segment_rows}")
-        segments = None if batch_limit is None else batch_limit // segment_rows
-        return file_stream(self.spark, segments).schema(self.schema).parquet(self.location.path)
+        return Segments(self.spark, self.location.path, self.schema, self.segment_rows).stream(batch_limit)
 
     def _last_seq(self, parts: list[Part]) -> int:
         highest = (self.read_parts([part]).agg(F.max("seq")).first()[0] for part in reversed(parts))
         return next((seq for seq in highest if seq is not None), 0)
 
 
-def import_log(table: DataFrame, order: str, path: str, batch_limit: int) -> SegmentLog:
-    """Lay an archived table out as a log, so that it can be replayed in order and in bounded batches.
+def import_log(table: DataFrame, path: str, batch_limit: int, order: str | None = None) -> SegmentLog:
+    """Copy an archived table into a log, cut so that a batch of this limit keeps every task slot busy.
 
-    ``table`` must come straight from Parquet. A batch gets about one segment per task slot. A log that is already
-    filled is left as it is, so that an interrupted replay resumes on the same segments.
+    With ``order``, the table must come straight from Parquet. A log that is already filled is left as it is, so that
+    an interrupted replay resumes on the same segments.
     """
     spark = table.sparkSession
-    segment_rows = max(1, batch_limit // spark.sparkContext.defaultParallelism)
-    log = SegmentLog(spark, path, table.schema.toDDL()).create(segment_rows)
+    segments = max(1, min(batch_limit // USEFUL_SEGMENT_ROWS, spark.sparkContext.defaultParallelism))
+    log = SegmentLog(spark, path, table.schema.toDDL()).create(batch_limit // segments)
     if not log.parts():
-        # The place in the file tells copies of a row apart, so that a flood of them can span several partitions.
-        spread = table.withColumn("_copy", F.col("_metadata.row_index")).repartitionByRange(order, "_copy")
-        log.append(spread.drop("_copy").sortWithinPartitions(order))
+        log.append(_sorted(table, order) if order else table)
     return log
 
 
@@ -124,9 +139,9 @@ class KafkaTopic:
     def stream(self, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
         return self.as_messages(self.spark.readStream.format("kafka").options(**self.read_options(batch_limit)).load())
 
-    def send(self, messages: DataFrame, order: list[str], once_as: str | None = None) -> None:
-        """Send messages, each accident's in the given order. Kafka delivers at least once, whatever ``once_as`` is."""
-        ordered = messages.repartition("accident_id").sortWithinPartitions(*order)
+    def send(self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None) -> None:
+        """Send the messages. Kafka delivers at least once, whatever ``once_as`` is; upserts absorb the repeats."""
+        ordered = messages.repartition("accident_id").sortWithinPartitions(*order) if order else messages
         records = ordered.select(F.col("accident_id").alias("key"), F.col("payload").alias("value"))
         records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.topic).save()
 
@@ -152,13 +167,17 @@ class KafkaTopic:
         )
 
 
+def _sorted(table: DataFrame, order: str) -> DataFrame:
+    # The place in the file tells copies of a row apart, so that a flood of them can span several partitions.
+    spread = table.withColumn("_copy", F.col("_metadata.row_index")).repartitionByRange(order, "_copy")
+    return spread.drop("_copy").sortWithinPartitions(order)
+
+
 def _date_in_order(folder: Location) -> None:
-    numbered_names = [
-        (int(match[1]), int(match[2]), match[0]) for match in map(SEGMENT_NAME.fullmatch, folder.names()) if match
-    ]
+    matches = filter(None, map(SEGMENT_NAME.fullmatch, folder.names()))
     start = folder.modified_millis()
-    for step, (_, _, name) in enumerate(sorted(numbered_names)):
-        segment = folder / name
+    for step, match in enumerate(sorted(matches, key=lambda match: (int(match[1]), int(match[2])))):
+        segment = folder / match[0]
         segment.set_modified_millis(start + step)
         if step == 1 and segment.modified_millis() != start + step:
             raise OSError(f"{folder.path} is on a file system that cannot keep segments in order by time")

@@ -46,6 +46,11 @@ def open_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, LAYOUTS[name])
 
 
+def as_writes(scored: DataFrame) -> DataFrame:
+    """Scored messages as writes: a message's position in the log is its write's version."""
+    return scored.withColumnsRenamed({"seq": "write_seq", "severity": "actual_severity"})
+
+
 def with_uuid(writes: DataFrame) -> DataFrame:
     """Writes that fit either layout."""
     return writes.withColumn("accident_uuid", accident_uuid(F.col("accident_id")))

@@ -94,7 +94,8 @@ class LatestPoints(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         shown = self.points.read_last(before=batch_no).drop("row_no")
-        current = latest_per_key(shown.unionByName(batch.select(shown.columns)), ["predicted_risk", "accident_id"], "seq")
+        candidates = shown.unionByName(batch.select(shown.columns))
+        current = latest_per_key(candidates, ["predicted_risk", "accident_id"], "seq")
         self.points.write(first_rows(current, self.count, F.desc("seq")), batch_no)
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from roadband.session import cached
 from roadband.sources import records
 from roadband.sources.csv_files import records_of_arrivals
 from roadband.sources.folders import BatchOutput
-from roadband.sources.logs import KafkaTopic, SegmentLog
+from roadband.sources.logs import MessageSink
 from roadband.streaming.job import StreamJob
 
 
@@ -20,7 +20,7 @@ class FilePublisher(StreamJob):
     The source is a drop folder or a table of files, and the batch limit counts files. The result is a manifest.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, destination: SegmentLog | KafkaTopic) -> None:
+    def __init__(self, spark: SparkSession, folder: str, destination: MessageSink) -> None:
         super().__init__(spark, folder)
         self.destination = destination
         self.rejects = BatchOutput(spark, f"{folder}/rejects", records.REJECT_SCHEMA)

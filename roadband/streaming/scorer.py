@@ -13,7 +13,7 @@ from roadband.session import cached
 from roadband.sources import messages
 from roadband.sources.folders import BatchOutput, Location
 from roadband.sources.keyed_table import KeyedTable
-from roadband.sources.predictions import with_uuid
+from roadband.sources.predictions import as_writes, with_uuid
 from roadband.streaming.job import StreamJob
 
 REJECTED = "REJECTED"
@@ -92,7 +92,7 @@ class TableScorer(Scorer):
         return with_uuid(judged) if "accident_uuid" in self.table.layout.columns else judged
 
     def store(self, predictions: DataFrame, batch_no: int) -> None:
-        self.table.upsert(predictions.withColumnsRenamed({"seq": "write_seq", "severity": "actual_severity"}))
+        self.table.upsert(as_writes(predictions))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -38,7 +38,8 @@ SCHEMAS = {
         "description": TEXT,
     },
     "accident_messages": {"seq": LONG, "received_at": TIME, "payload": pa.binary()},
-    "prediction_writes": {"write_seq": LONG, "accident_id": TEXT, "predicted_risk": TEXT, "risk_value": DOUBLE} | REPORT,
+    "prediction_writes": {"write_seq": LONG, "accident_id": TEXT, "predicted_risk": TEXT, "risk_value": DOUBLE}
+    | REPORT,
     "stored_predictions": {"accident_uuid": TEXT, "predicted_risk": TEXT} | REPORT,
     "model_bundles": {"model_version": LONG, "released_at": TIME}
     | dict.fromkeys(("lat_min", "lat_max", "lng_min", "lng_max"), DOUBLE)
@@ -209,7 +210,7 @@ def _files(random: Random) -> list[tuple]:
         csv_bytes([HEADER, *records(90)]),
         csv_bytes([HEADER, *records(10), *odd_values], "utf-8-sig", lineterminator="\r\n"),
         csv_bytes([HEADER, *records(5, ["É-1", "Ã©"]), ["é", "", 1, 1, 1]], "latin-1", quoting=csv.QUOTE_ALL),
-        csv_bytes([["Severity", "Note", "ID", "Start_Lng", "Blank", "Start_Lat", "Big", "Start_Time"], *wide]),
+        csv_bytes([["Severity", "Note", "ID", "Start_Lng", "", "Start_Lat", "Big", "Start_Time"], *wide]),
         b"\n\r\n" + csv_bytes([HEADER, [], *records(2), [], [""]]) + b"A-2,,30,-90,3",
         csv_bytes([["id", *HEADER[1:4]], *records(3)]),
         csv_bytes([HEADER]),
@@ -229,10 +230,11 @@ def _history(random: Random) -> list[tuple]:
 
 
 def _messages(random: Random) -> list[tuple]:
-    payloads = [
-        payload(_id(random), *_place(random), _severity(random), timestamp=_time_text(random), event_time=_time_text(random))
-        for _ in range(200)
-    ]
+    def times() -> dict[str, str | None]:
+        return {"timestamp": _time_text(random), "event_time": _time_text(random)}
+
+    payloads = [payload(_id(random), *_place(random), _severity(random), **times()) for _ in range(200)]
+    payloads += [payload("lost", *place, 2, **times()) for place in [*ODD_PLACES, (40.0, -100.0), (28.0, -75.0)]]
     payloads += [*ODD_PAYLOADS, *payloads[:15]]
     random.shuffle(payloads)
     positions = sorted(random.sample(range(300), len(payloads) - 1)) + [2**59]

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -27,6 +28,7 @@ def test_from_files_to_answers(run, tmp_path):
 
     trained = run("train", drop, models, "--epochs", 2, "--widths", 8, 4)
     assert trained["train_rows"] + trained["test_rows"] == 40 and trained["model_version"] == 1
+    assert json.loads(Path(trained["path"], "_report.json").read_text()).items() <= trained.items()
     assert run("publish", drop, log, tmp_path / "audit")["messages"] == 40
     run("score", log, models, table, tmp_path / "scorer", "--once")
     run("compact", table)

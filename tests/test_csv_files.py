@@ -66,10 +66,10 @@ def folder(contents, tmp_path_factory):
     return str(path)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [csv_files.WHOLE_FILE_BYTES, 100])
-def test_files_in_a_table(spark, contents, whole_file_bytes):
+@pytest.mark.parametrize("one_task_bytes", [csv_files.ONE_TASK_BYTES, 100])
+def test_files_in_a_table(spark, contents, one_task_bytes):
     files = spark.createDataFrame(as_arrow("accident_files", [(n, *file) for n, file in enumerate(contents.items())]))
-    assert_same(actual_rows(records_of_files(files, whole_file_bytes)), expected_rows(contents))
+    assert_same(actual_rows(records_of_files(files, one_task_bytes)), expected_rows(contents))
 
 
 def test_files_in_a_folder(spark, contents, folder):

@@ -1,6 +1,7 @@
 """Runs whose results are approximate or iterative, against exact or brute-force answers."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -18,7 +19,8 @@ def data_dir(request, dataset):
 
 
 def located(data_dir: str) -> list[tuple]:
-    return rows(query(data_dir, sql.assemble("-- uses: history\nSELECT start_lat, start_lng FROM history WHERE located")))
+    places = "-- uses: history\nSELECT start_lat, start_lng FROM history WHERE located"
+    return rows(query(data_dir, sql.assemble(places)))
 
 
 def test_zones_equal_plain_k_means(spark, data_dir):
@@ -38,7 +40,8 @@ def test_distinct_accidents_are_within_five_percent(spark, data_dir):
         FROM (SELECT *, coalesce(event_time::DATE::VARCHAR, 'unknown') AS day FROM writes)
         GROUP BY CUBE (day, predicted_risk)"""
     estimates = rows(predictions.approx_distinct_accidents(spark, data_dir))
-    for (*group, estimate), (*same_group, truth) in zip(estimates, rows(query(data_dir, sql.assemble(exact))), strict=True):
+    truths = rows(query(data_dir, sql.assemble(exact)))
+    for (*group, estimate), (*same_group, truth) in zip(estimates, truths, strict=True):
         assert group == same_group and abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
@@ -48,7 +51,7 @@ def test_quantiles_are_real_values_of_about_the_right_rank(spark, data_dir):
         WHERE predicted_risk <> 'ERROR' AND isfinite(risk_value) AND event_time IS NOT NULL GROUP BY 1"""
     values = {day: np.array(listed) for day, listed in rows(query(data_dir, sql.assemble(by_day)))}
     quantiles = sorted(rows(predictions.approx_risk_quantiles(spark, data_dir)))
-    assert [row[:2] for row in quantiles] == [(day, percent) for day in sorted(values) for percent in (10, 50, 75, 90, 99)]
+    assert [row[:2] for row in quantiles] == list(product(sorted(values), (10, 50, 75, 90, 99)))
     for day, percent, writes, value in quantiles:
         assert writes == len(values[day]) and value in values[day]
         assert (values[day] < value).sum() <= (percent + 1) / 100 * writes + 1

@@ -43,7 +43,8 @@ def test_a_null_id_has_no_key(spark):
 
 
 def test_only_time_text_is_a_time(spark):
-    wrong = ["", "2024-03-10", "2023-02-29 00:00:00", "2024-03-10 24:00:00", "2024-03-10 02:30:60", "0000-01-01 00:00:00"]
+    wrong = ["", "2024-03-10", "0000-01-01 00:00:00"]
+    wrong += ["2023-02-29 00:00:00", "2024-03-10 24:00:00", "2024-03-10 02:30:60"]
     wrong += ["2024-03-10 02:30:00Z", "2024-03-10 02:30:00\n", " 2024-03-10 02:30:00", "2024-03-10 02:30:00.1234567890"]
     right = {
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30, tzinfo=UTC),
@@ -70,7 +71,8 @@ def test_times_are_written_and_bucketed_in_utc(spark, moments):
 
 
 def test_numbers_are_plain_finite_decimals(spark):
-    wrong = [None, "", " ", "NaN", "-inf", "Infinity", "41,5", "38.2N", "1d", "0x1p3", "1e999", "1\t", "1\n", "٣", ".", "1e"]
+    wrong = [None, "", " ", ".", "NaN", "-inf", "Infinity", "1e999"]
+    wrong += ["41,5", "38.2N", "1d", "1e", "0x1p3", "1\t", "1\n", "٣"]
     right = {"1": 1.0, " -2.5 ": -2.5, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0, "1e-999": 0.0}
     assert_maps(spark, numbers.parse_number, right | dict.fromkeys(wrong))
     integers = {" +7 ": 7, str(-(2**63)): -(2**63), str(2**63): None, "7.0": None, "1e2": None, "7L": None}
@@ -102,11 +104,13 @@ def test_a_senseless_policy_is_refused(settings):
         RiskPolicy(**settings)
 
 
-texts, coordinates = st.none() | st.text(), st.floats(allow_nan=False, allow_infinity=False)
+texts = st.none() | st.text()
+coordinates = st.floats(allow_nan=False, allow_infinity=False)
+severities = st.integers(-(2**31), 2**31 - 1)
 
 
 @few_examples
-@given(st.lists(st.tuples(texts, texts, coordinates, coordinates, st.integers(-(2**31), 2**31 - 1), texts), min_size=20))
+@given(st.lists(st.tuples(texts, texts, coordinates, coordinates, severities, texts), min_size=20))
 def test_a_message_survives_encoding(spark, messages):
     kinds = ["string", "string", "double", "double", "int", "string"]
     rows = small_table(spark, messages, ", ".join(map(" ".join, zip(MESSAGE_COLUMNS, kinds))))

@@ -53,7 +53,8 @@ def test_a_row_that_cannot_be_scored_is_marked_and_stops_nothing(spark, model):
     places = [(None, 1.0), (nan, 1.0), (1.0, -inf), (1.7e308, -1.7e308), (999.0, 999.0)]
     scored = predict(small_table(spark, places, PLACE_SCHEMA), probabilities(model, raw_degrees=True)).collect()
     for row in scored[:3]:
-        assert (row.probabilities, row.predicted_severity, row.risk_value, row.predicted_risk) == (None, None, 0, "ERROR")
+        assert (row.probabilities, row.predicted_severity) == (None, None)
+        assert (row.risk_value, row.predicted_risk) == (0.0, "ERROR")
     assert (scored[3].predicted_risk == "ERROR") == (scored[3].probabilities is None)
     assert sum(scored[4].probabilities) == pytest.approx(1)
 
@@ -130,7 +131,8 @@ def test_without_rows_a_model_keeps_its_start(examples, model):
 def test_the_linear_model_reaches_the_lowest_objective(spark, severities):
     rng = np.random.default_rng(3)
     x = np.vstack([rng.random((300, 2)), [[0, 0], [1, 1]]])
-    y = np.array(severities)[((x[:, 0] + rng.normal(0, 0.4, len(x))) * len(severities)).astype(int).clip(0, len(severities) - 1)]
+    noisy_latitude = x[:, 0] + rng.normal(0, 0.4, len(x))
+    y = np.take(severities, (noisy_latitude * len(severities)).astype(int), mode="clip")
     data = small_table(spark, zip(20 + 10 * x[:, 0], x[:, 1], y), f"{PLACE_SCHEMA}, severity int")
     fitted = np.array(rows(fit_linear(data)))
     design, truth, penalised = np.column_stack([np.ones(len(x)), x]), np.eye(4)[y - 1], np.array([0, 1e-4, 1e-4])

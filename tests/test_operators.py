@@ -27,7 +27,8 @@ def test_a_scan_equals_one_pass_per_key(spark):
         expected.append((key, order, total[key], last.get(key)))
         last[key] = last.get(key) if mark is None else mark
 
-    blocked = with_blocks(small_table(spark, data, "key string, at bigint, amount int, mark bigint").repartition(5), "at")
+    table = small_table(spark, data, "key string, at bigint, amount int, mark bigint")
+    blocked = with_blocks(table.repartition(5), "at")
     scanned = scan(blocked, ["key"], "at", totals={"sum": F.col("amount")}, previous={"last": F.col("mark")})
     assert_same(scanned.select("key", "at", "sum", "last"), expected)
     assert blocked.groupBy("block").count().agg(F.max("count")).first()[0] < len(data) / 10
@@ -50,7 +51,7 @@ def test_a_lookup_join_equals_a_plain_one(spark, how):
 
 
 def test_frequent_keys_are_found_and_few_others(spark):
-    many = spark.range(20_000, numPartitions=7).select(F.when(F.col("id") % 50 > 0, F.col("id")).otherwise(-1).alias("key"))
+    many = spark.range(20_000, numPartitions=7).selectExpr("if(id % 50 = 0, -1, id) AS key")
     found = {row.key for row in many.where(skew.is_frequent(many, ["key"], 0.02)).distinct().collect()}
     assert -1 in found and len(found) <= 50
 
@@ -96,7 +97,8 @@ def test_totals_within_a_radius_of_crowded_places(spark):
 
     schema = "latitude double, longitude double, value bigint"
     asked = small_table(spark, zip(*centres.T, range(len(centres))), schema).withColumns(position())
-    given = small_table(spark, zip(*points.T, values), schema).withColumns(position() | {"n": F.lit(1), "top": F.col("value")})
+    measures = {"n": F.lit(1), "top": F.col("value")}
+    given = small_table(spark, zip(*points.T, values), schema).withColumns(position() | measures)
     totals = totals_within(asked, given, chord_metres(100), {"n": F.sum, "top": F.max}, crowded=4)
     assert_same(asked.join(totals, list(SPACE)).select("value", "n", "top"), expected)
 

@@ -28,7 +28,8 @@ def test_every_valid_record_becomes_one_message(spark, odd_dir):
 def test_a_folder_is_published_in_order_and_accounted_for(spark, tmp_path):
     drop = tmp_path / "drop"
     drop.mkdir()
-    (drop / "a.csv").write_bytes(csv_bytes([HEADER, *([f"A-{n}", "", 30, -90, 2] for n in range(5)), ["B", "", "x", 1, 1]]))
+    valid = [[f"A-{n}", "", 30, -90, 2] for n in range(5)]
+    (drop / "a.csv").write_bytes(csv_bytes([HEADER, *valid, ["B", "", "x", 1, 1]]))
     (drop / "b.csv").write_bytes(csv_bytes([HEADER[:4], ["C", "", 1, 1]]))
     log = SegmentLog(spark, tmp_path / "log").create(segment_rows=2)
 
@@ -44,7 +45,8 @@ def test_a_folder_is_published_in_order_and_accounted_for(spark, tmp_path):
 def test_the_history_survives_its_way_through_the_log(spark, odd_dir):
     sent = ingest.history_to_messages(spark, odd_dir)
     sendable = """-- uses: history
-        SELECT accident_id, strftime(start_time, '%Y-%m-%d %H:%M:%S'), start_lat, start_lng, severity, '2024-04-01T00:00:00'
+        SELECT accident_id, strftime(start_time, '%Y-%m-%d %H:%M:%S'), start_lat, start_lng, severity,
+               '2024-04-01T00:00:00'
         FROM history WHERE isfinite(start_lat) AND isfinite(start_lng) AND severity IS NOT NULL"""
     assert_same(sent.drop("payload"), query(odd_dir, sql.assemble(sendable)))
     assert all(json.loads(row.payload) == dict(zip([*FIELDS, "event_time"], row)) for row in sent.collect())

@@ -18,9 +18,12 @@ from roadband.sources.dataset import Dataset
 from roadband.sources.keyed_table import KeyedTable
 from roadband.sources.logs import SegmentLog, import_log
 from roadband.sources.predictions import ID_KEYED
-from roadband.streaming import dashboard, events, monitors
+from roadband.streaming.dashboard import LatestPoints, LiveAccidentCounts, LiveBandCounts
+from roadband.streaming.events import BandEscalations, FirstDeliveries
 from roadband.streaming.job import StreamSettings
 from roadband.streaming.learning import OnlineLearner
+from roadband.streaming.monitors import HighRiskAlerts, ModelAccuracy
+from roadband.streaming.replay import Replay
 from roadband.streaming.scorer import JournalScorer, RolloverScorer, TableScorer
 from tests.compare import assert_same, query, rows
 from tests.made_up import HEADER, csv_bytes, payload
@@ -47,7 +50,7 @@ def logs(data, tmp_path_factory):
         "shuffled writes": (*shuffled(data.writes, "write_seq"), WRITE_LIMIT),
     }
     return {
-        name: (import_log(table, order, tmp_path_factory.mktemp("log"), limit), limit)
+        name: (import_log(table, tmp_path_factory.mktemp("log"), limit, order), limit)
         for name, (table, order, limit) in tables.items()
     }
 
@@ -56,15 +59,16 @@ def id_table_scorer(spark, folder, models):
     return TableScorer(spark, folder, models, KeyedTable(spark, f"{folder}/table", ID_KEYED))
 
 
+# For each statement: the log to read, and how to make the job from its session and folder and the data set.
 JOBS = {
     "stream_score_id_table": ("shuffled messages", lambda at, data: id_table_scorer(*at, data.models_path)),
-    "stream_live_id_counts": ("shuffled messages", lambda at, data: dashboard.LiveAccidentCounts(*at, data.models_path, 3)),
-    "stream_latest_map_points": ("shuffled messages", lambda at, data: dashboard.LatestPoints(*at, data.models_path)),
-    "stream_live_band_counts": ("shuffled writes", lambda at, data: dashboard.LiveBandCounts(*at, data.stored)),
-    "stream_high_risk_alerts": ("shuffled writes", lambda at, data: monitors.HighRiskAlerts(*at)),
-    "stream_first_deliveries": ("messages", lambda at, data: events.FirstDeliveries(*at)),
-    "stream_model_accuracy": ("messages", lambda at, data: monitors.ModelAccuracy(*at, data.models_path)),
-    "stream_band_escalations": ("writes", lambda at, data: events.BandEscalations(*at, 3)),
+    "stream_live_id_counts": ("shuffled messages", lambda at, data: LiveAccidentCounts(*at, data.models_path, 3)),
+    "stream_latest_map_points": ("shuffled messages", lambda at, data: LatestPoints(*at, data.models_path)),
+    "stream_live_band_counts": ("shuffled writes", lambda at, data: LiveBandCounts(*at, data.stored)),
+    "stream_high_risk_alerts": ("shuffled writes", lambda at, data: HighRiskAlerts(*at)),
+    "stream_first_deliveries": ("messages", lambda at, data: FirstDeliveries(*at)),
+    "stream_model_accuracy": ("messages", lambda at, data: ModelAccuracy(*at, data.models_path)),
+    "stream_band_escalations": ("writes", lambda at, data: BandEscalations(*at, 3)),
 }
 
 
@@ -74,17 +78,30 @@ def test_a_new_process_resumes_after_a_crash(spark, data, logs, tmp_path, name):
     log, limit = logs[log_name]
 
     def crash(batch_no):
-        raise OSError("power cut")
+        if batch_no == 1:
+            raise OSError("power cut")
 
     with pytest.raises(StreamingQueryException, match="power cut"):
         make((spark, str(tmp_path)), data).start(log, StreamSettings(limit, None), crash).awaitTermination()
-    result = make((spark, str(tmp_path)), data).catch_up(log, limit).withColumnsRenamed(
-        {"write_seq": "seq"} if name == "stream_score_id_table" else {}
-    )
+    result = make((spark, str(tmp_path)), data).catch_up(log, limit)
+    if name == "stream_score_id_table":
+        result = result.withColumnRenamed("write_seq", "seq")
     expected = query(data.folder, sql.statement(name))
     assert_same(result.select(expected.column_names), expected)
 
 
+def test_a_table_of_small_files_is_replayed_where_it_lies(spark, data, tmp_path):
+    path = f"{tmp_path}/messages"
+    data.messages.write.option("maxRecordsPerFile", 60).parquet(path)
+    replay = Replay.of(spark.read.parquet(path), path, share=0.5)
+    assert replay.source.path == path
+
+    scorer = JournalScorer(spark, f"{tmp_path}/scorer", data.models_path)
+    replay.through(scorer)
+    sizes = [size for _, size in rows(scorer.outcomes().groupBy("batch_no").count())]
+    assert sum(sizes) == replay.rows == data.messages.count() and max(sizes) <= replay.batch_limit
+
+
 def test_bounded_batches_hold_every_message_once_and_in_order(spark, odd_dir):
     outcomes = streams.stream_bounded_restart(spark, odd_dir)
     expected = "-- uses: scored_messages\nSELECT seq, if(storable, predicted_risk, 'REJECTED') FROM scored_messages"
@@ -146,7 +163,8 @@ def test_a_running_scorer_takes_new_messages_and_new_releases(spark, model, tmp_
 def test_the_chain_takes_only_new_files(spark, models, tmp_path):
     drop = tmp_path / "drop"
     drop.mkdir()
-    content = csv_bytes([HEADER, ["A-1", "", 30, -90, 2], ["A-2", "", 30, -90, 2], ["", "", 1, 1, 1], ["B", "", "x", 1, 1]])
+    records = [["A-1", "", 30, -90, 2], ["A-2", "", 30, -90, 2], ["", "", 1, 1, 1], ["B", "", "x", 1, 1]]
+    content = csv_bytes([HEADER, *records])
     (drop / "first.csv").write_bytes(content)
     counts = [rows(count_bands_of_files(spark, drop, models, f"{tmp_path}/work").drop("predicted_risk"))]
 

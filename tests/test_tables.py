@@ -99,7 +99,7 @@ def test_the_layouts_count_an_accident_that_changes_band_differently(spark, data
 def test_a_failed_write_leaves_nothing_to_read_and_a_repeated_one_nothing_extra(spark, tmp_path):
     output = BatchOutput(spark, tmp_path, "id bigint")
     with pytest.raises(Exception, match="disk full"):
-        output.write(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("disk full"))), 0)
+        output.write(spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS id"), 0)
     assert rows(output.read()) == []
     for _ in range(2):
         output.write(spark.range(2), 0)
