@@ -25,6 +25,7 @@ from roadband.reports import serving
 from roadband.session import build_session, store
 from roadband.sources.csv_files import open_deliveries
 from roadband.sources.dataset import HISTORY_SCHEMA, STORED_SCHEMA, WRITE_SCHEMA
+from roadband.sources.folders import Location
 from roadband.sources.keyed_table import KeyedTable
 from roadband.sources.logs import DEFAULT_BATCH_LIMIT, MESSAGE_SCHEMA, KafkaTopic, SegmentLog, StreamSource, import_log
 from roadband.sources.predictions import BAND_KEYED, LAYOUTS, open_table
@@ -175,10 +176,11 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
 
 def _run_plan(spark: SparkSession, arguments: Arguments) -> list[dict] | dict:
     """Do a ready-made run over a data folder, and write its result or show the first rows."""
-    result = plans()[arguments.name](spark, arguments.data_dir)
-    if arguments.output:
-        return {"path": arguments.output, "rows": store(result, arguments.output).size}
-    return _as_json(result.limit(SHOWN_ROWS))
+    plan, data_dir = plans()[arguments.name], Location(spark, arguments.data_dir).require("data folder").path
+    if arguments.output is None:
+        return _as_json(plan(spark, data_dir).limit(SHOWN_ROWS))
+    output = Location(spark, arguments.output).require_new("the result").path
+    return {"path": output, "rows": store(plan(spark, data_dir), output).size}
 
 
 def _run(job: StreamJob, source: StreamSource, arguments: Arguments) -> None:

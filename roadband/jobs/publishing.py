@@ -15,6 +15,7 @@ from roadband.reports.deliveries import manifest
 from roadband.session import cached, materialize, store
 from roadband.sources import records
 from roadband.sources.csv_files import open_deliveries
+from roadband.sources.folders import Location
 from roadband.sources.history import reports, with_history_names
 from roadband.sources.logs import MESSAGE_SCHEMA, MessageSink
 
@@ -37,6 +38,7 @@ def publish_files(spark: SparkSession, source: str, destination: MessageSink, au
 
     The new folder ``audit`` gets the tables ``manifest``, with a row per file, and ``rejects``.
     """
+    audit = Location(spark, audit).require_new("the audit").path
     sums = {
         "incomplete_files": F.count_if(~records.is_complete()),
         "records": F.sum("records"),

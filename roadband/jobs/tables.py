@@ -10,6 +10,7 @@ from roadband.model.scoring import predict, probabilities
 from roadband.operators.latest import latest_per_key
 from roadband.operators.skew import lookup_join
 from roadband.session import materialize, store
+from roadband.sources.folders import Location
 from roadband.sources.keyed_table import KeyedTable
 from roadband.sources.messages import storable
 from roadband.sources.predictions import (
@@ -31,6 +32,7 @@ def set_up(spark: SparkSession, namespace: str, folder: str) -> dict[str, KeyedT
 
     SQL users find them as ``predictions_by_band`` and ``predictions_by_id``.
     """
+    folder = Location(spark, folder).uri()
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", {"name": namespace, "folder": folder})
     tables = {name: KeyedTable(spark, f"{folder}/{name}", layout).create() for name, layout in LAYOUTS.items()}
     for name, table in tables.items():

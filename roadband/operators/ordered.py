@@ -77,15 +77,14 @@ def scan(
 
 
 @contextmanager
-def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> Iterator[DataFrame]:
-    """The rows numbered without gaps, to be written inside the ``with`` block. One count per partition is collected.
+def numbered(rows: DataFrame, name: str, first: int = 1) -> Iterator[DataFrame]:
+    """The rows numbered as they stand, without gaps or a shuffle, to be written inside the ``with`` block.
 
-    So that a lost partition comes back with the same numbers, ``order`` must not tie. It may be empty for rows that
-    come straight from files, which are then numbered as they stand, without a shuffle.
+    They must come straight from files or be sorted without ties, so that a lost partition comes back with the same
+    numbers. One count per partition is collected.
     """
-    ordered = rows.orderBy(*order) if order else rows
     partition = F.shiftright(name, ROW_BITS).cast("int")
-    with cached(ordered.withColumn(name, F.monotonically_increasing_id())) as placed:
+    with cached(rows.withColumn(name, F.monotonically_increasing_id())) as placed:
         sizes = dict(placed.groupBy(partition).count().collect())
         starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
         start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[partition]

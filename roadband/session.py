@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 class Stored(NamedTuple):
@@ -28,8 +29,8 @@ class Stored(NamedTuple):
 
 
 def build_session(name: str = "roadband") -> SparkSession:
-    """A session that shows times in UTC. Master, memory and partition counts are left to ``spark-submit``."""
-    return (
+    """A session that shows times in UTC. Master, memory and a cluster's partition counts are left to its submitter."""
+    spark = (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
@@ -37,6 +38,9 @@ def build_session(name: str = "roadband") -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
+    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -81,11 +85,15 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return f"file://{_local_folder().name}"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="roadband-")

@@ -47,6 +47,15 @@ class Location:
             raise FileNotFoundError(f"no {what} at {self.path}")
         return self
 
+    def require_new(self, what: str) -> "Location":
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already, and {what} needs a new folder")
+        return self
+
+    def uri(self) -> str:
+        """The absolute path with its file system. The catalog would take a relative one to lie in its warehouse."""
+        return self._files.makeQualified(self._path).toString()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -55,7 +64,7 @@ class Location:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
         listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         # The string reads "{folder/one,folder/two}".
-        return sorted(entry[:-1] for entry in listed.split(f"{self._files.makeQualified(self._path)}/")[1:])
+        return sorted(entry[:-1] for entry in listed.split(f"{self.uri()}/")[1:])
 
     def modified_millis(self) -> int:
         return self._files.getFileStatus(self._path).getModificationTime()

@@ -76,7 +76,7 @@ class KeyedTable(PartFolder):
         if not self.spark.catalog.tableExists(f"{name}_parts"):
             self.spark.catalog.createTable(
                 f"{name}_parts",
-                path=self.location.path,
+                path=self.location.uri(),
                 source="parquet",
                 schema=StructType.fromDDL(self.schema),
                 recursiveFileLookup="true",

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,7 @@ class Segments:
 
     def stream(self, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
         if batch_limit is not None and batch_limit < self.segment_rows:
-            raise ValueError(f"a batch of {batch_limit} cannot hold one of this log's segments of {self.segment_rows}")
+            raise ValueError(f"these segments need a batch limit of {self.segment_rows} or more, not {batch_limit}")
         files = None if batch_limit is None else batch_limit // self.segment_rows
         return file_stream(self.spark, files).schema(self.schema).parquet(as_pattern(self.path))
 
@@ -96,7 +97,10 @@ class SegmentLog(PartFolder):
         parts = self.parts()
         if any(part.label == once_as for part in parts):
             return
-        with numbered(messages, order, "seq", first=self._last_seq(parts) + 1) as positioned:
+        if order:
+            messages = messages.repartitionByRange(self._partitions(messages.count()), *order)
+            messages = messages.sortWithinPartitions(*order)
+        with numbered(messages, "seq", first=self._last_seq(parts) + 1) as positioned:
             self.append(positioned.withColumn("received_at", F.current_timestamp()), once_as or "messages")
 
     def read(self) -> DataFrame:
@@ -105,6 +109,11 @@ class SegmentLog(PartFolder):
     def stream(self, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
         return Segments(self.spark, self.location.path, self.schema, self.segment_rows).stream(batch_limit)
 
+    def _partitions(self, rows: int) -> int:
+        """Every partition ends in a short segment, which wastes room in a reader's batch. So there should be few."""
+        keeps_slots_busy = min(rows // USEFUL_SEGMENT_ROWS, self.spark.sparkContext.defaultParallelism)
+        return max(1, keeps_slots_busy, ceil(rows / BULK_SEGMENT_ROWS))
+
     def _last_seq(self, parts: list[Part]) -> int:
         highest = (self.read_parts([part]).agg(F.max("seq")).first()[0] for part in reversed(parts))
         return next((seq for seq in highest if seq is not None), 0)

@@ -35,11 +35,9 @@ def test_a_scan_equals_one_pass_per_key(spark):
 
 
 def test_numbers_have_no_gaps_between_partitions(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    with numbered(session.range(500).select((-F.col("id")).alias("value")), ["value"], "number", first=7) as result:
-        assert result.rdd.getNumPartitions() > 1
-        assert_same(result, [(value, value + 506) for value in range(-499, 1)])
+    with_empty_partitions = spark.range(1000, numPartitions=9).where("id BETWEEN 200 AND 299 OR id >= 700")
+    with numbered(with_empty_partitions, "number", first=7) as result:
+        assert_same(result, list(zip([*range(200, 300), *range(700, 1000)], range(7, 407))))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])

@@ -38,6 +38,8 @@ def test_a_folder_is_published_in_order_and_accounted_for(spark, tmp_path):
     assert_same(messages.decode(log.read()).select("seq", "accident_id"), [(n + 1, f"A-{n % 5}") for n in range(10)])
     rejects = spark.read.parquet(f"{tmp_path}/audit-0/rejects").select("record_no", "accident_id", "reason", "bad_text")
     assert_same(rejects, [(6, "B", "latitude", "x"), (0, None, "missing_column", None)])
+    with pytest.raises(FileExistsError):
+        publishing.publish_files(spark, drop, log, f"{tmp_path}/audit-0")
     with pytest.raises(ValueError, match="segments"):
         log.stream(batch_limit=1)
 

@@ -1,4 +1,5 @@
 import json
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -55,6 +56,11 @@ def test_setting_up_again_keeps_the_rows_and_sql_sees_them(spark, data, tmp_path
     assert_same(spark.table("kept.predictions_by_band").drop("write_seq"), merged.drop("outcome"))
 
 
+def test_a_relative_folder_is_registered_where_it_lies(spark, data, tmp_path):
+    tables.load_writes(data.writes, tables.set_up(spark, "relative", os.path.relpath(tmp_path))["by_id"])
+    assert_same(spark.table("relative.predictions_by_id"), id_keyed(data.writes))
+
+
 def test_merging_the_same_writes_again_changes_nothing(data, tmp_path):
     once = tables.merge_writes(data.stored, data.writes, f"{tmp_path}/once").drop("outcome")
     assert_same(tables.merge_writes(once, data.writes, f"{tmp_path}/twice").drop("outcome"), once)
