@@ -22,7 +22,7 @@ from roadband.plans import serving as serving_plans
 from roadband.plans import tables as table_plans
 from roadband.plans import training as training_plans
 from roadband.reports import serving
-from roadband.session import build_session, store
+from roadband.session import build_session
 from roadband.sources.csv_files import open_deliveries
 from roadband.sources.dataset import HISTORY_SCHEMA, STORED_SCHEMA, WRITE_SCHEMA
 from roadband.sources.folders import Location
@@ -34,6 +34,7 @@ from roadband.streaming.job import StreamJob, StreamSettings
 from roadband.streaming.learning import OnlineLearner
 from roadband.streaming.publisher import FilePublisher
 from roadband.streaming.scorer import LEGACY, RolloverScorer, ScorerOptions, TableScorer
+from roadband.workspace import store
 
 Arguments = argparse.Namespace
 

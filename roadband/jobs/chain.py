@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadband.reports.serving import band_counts
-from roadband.session import cached
 from roadband.sources.csv_files import open_deliveries
 from roadband.sources.folders import BatchOutput
 from roadband.sources.keyed_table import KeyedTable
@@ -13,6 +12,7 @@ from roadband.sources.predictions import BAND_KEYED
 from roadband.streaming.job import bulk_limit
 from roadband.streaming.publisher import FilePublisher
 from roadband.streaming.scorer import TableScorer
+from roadband.workspace import cached
 
 FILES_PER_BATCH = 10_000
 

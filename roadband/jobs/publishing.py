@@ -12,12 +12,12 @@ from roadband.functions.times import iso_text, parse_time, second_text
 from roadband.operators.latest import latest_per_key
 from roadband.operators.skew import lookup_join
 from roadband.reports.deliveries import manifest
-from roadband.session import cached, materialize, store
 from roadband.sources import records
 from roadband.sources.csv_files import open_deliveries
 from roadband.sources.folders import Location
 from roadband.sources.history import reports, with_history_names
 from roadband.sources.logs import MESSAGE_SCHEMA, MessageSink
+from roadband.workspace import cached, materialize, store
 
 log = logging.getLogger(__name__)
 

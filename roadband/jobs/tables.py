@@ -9,7 +9,6 @@ from roadband.model.bundle import SeverityModel
 from roadband.model.scoring import predict, probabilities
 from roadband.operators.latest import latest_per_key
 from roadband.operators.skew import lookup_join
-from roadband.session import materialize, store
 from roadband.sources.folders import Location
 from roadband.sources.keyed_table import KeyedTable
 from roadband.sources.messages import storable
@@ -23,6 +22,7 @@ from roadband.sources.predictions import (
     newest_row,
     with_uuid,
 )
+from roadband.workspace import materialize, store
 
 EXPORT_FILE_ROWS = 4_000_000
 

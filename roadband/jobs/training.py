@@ -25,11 +25,11 @@ from roadband.model.bundle import (
 from roadband.model.scaler import Scaler
 from roadband.model.scoring import predict, probabilities, probabilities_by, score_with_each
 from roadband.model.training import Recipe, train, train_together
-from roadband.session import materialize, small_table, store
 from roadband.sources import records
 from roadband.sources.csv_files import open_deliveries
 from roadband.sources.folders import Location
 from roadband.sources.history import held_out_column, is_usable
+from roadband.workspace import materialize, small_table, store
 
 log = logging.getLogger(__name__)
 
@@ -80,8 +80,7 @@ def train_and_release(
 
     scored = predict(examples.where("held_out"), probabilities(model))
     tested = materialize(scored, "held-out", **metrics.quality(), **metrics.recalls())
-    figures = dict(tested.measures)
-    report = {**(notes or {}), "train_rows": training.rows, "test_rows": figures.pop("row_count"), **figures}
+    report = {**(notes or {}), "train_rows": training.rows, "test_rows": tested.size, **tested.measures}
     _report(spark, path, report)
     return Release(model, path, tested.rows, report)
 

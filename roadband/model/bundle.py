@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from roadband.functions.bands import SEVERITIES
 from roadband.model.network import Layers
 from roadband.model.scaler import Scaler
-from roadband.session import small_table
 from roadband.sources.folders import Location, Part, PartFolder
+from roadband.workspace import small_table
 
 # Two recurrent layers and a dense one. Smaller networks leave out recurrent layers.
 STANDARD_WIDTHS = (64, 32, 16)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadband.functions.bands import SEVERITIES
 from roadband.model.scaler import Scaler
-from roadband.session import cached, small_table
+from roadband.workspace import cached, small_table
 
 COEFFICIENT_SCHEMA = (
     "severity int, train_rows bigint, intercept double, lat_weight double, lng_weight double, objective double"

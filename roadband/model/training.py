@@ -23,7 +23,7 @@ from roadband.functions.bands import SEVERITIES
 from roadband.model import network
 from roadband.model.bundle import SCALER_COLUMNS, STANDARD_WIDTHS, SeverityModel
 from roadband.model.scaler import Scaler, bound_columns
-from roadband.session import cached
+from roadband.workspace import cached
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadband.operators.skew import lookup_join
-from roadband.session import Stored, materialize
+from roadband.workspace import Stored, materialize
 
 # Once the graph has shrunk to this many edges, one task finishes it.
 FINISHING_EDGES = 200_000

@@ -9,7 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadband.session import cached
+from roadband.workspace import cached
 
 BLOCKS_PER_SLOT = 4
 MIN_BLOCKS, MAX_BLOCKS = 32, 10_000

@@ -1,70 +1,61 @@
 """Exact distance joins that never list all pairs of a crowded area.
 
-Points are grouped into grid cells, and each cell is summarised by the box around its points. Two boxes that are
-wholly in or out of range settle all their pairs at once. Only boxes on the edge of the range are opened: a crowded
-one into smaller cells, any other into its few points. So the work follows the edge, not the number of pairs.
+Two boxes of points that are wholly in or wholly out of range settle all their pairs at once. Only boxes on the edge of
+the range are opened and looked at again, so the work follows that edge and not the number of pairs.
 """
 
 import math
-import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadband.operators.boxes import CROWDED, SPACE, TIME, Box, Grid, Range, extent
 from roadband.operators.skew import lookup_join
-from roadband.session import Stored, materialize
-
-SPACE = ("x", "y", "z")
-TIME = "t"
-
-# A cell with more distinct points than this is opened into smaller cells instead of into its points.
-CROWDED = 32
-
-# Cells this many halvings deep are finer than the coordinates, and always open into their points.
-MAX_HALVINGS = 36
+from roadband.workspace import Stored, materialize
 
 # Cells look for neighbours through a coarser grid, which is this many cells wide.
 COARSE_CELLS = 6
 
-Merge = Callable[[str], Column]
-Span = tuple[Column, Column]
-Box = Mapping[str, Span]
-
 
 def totals_within(
-    centres: DataFrame, points: DataFrame, radius: float, measures: Mapping[str, Merge], crowded: int = CROWDED
+    centres: DataFrame,
+    points: DataFrame,
+    radius: float,
+    measures: Mapping[str, Callable[[str], Column]],
+    crowded: int = CROWDED,
 ) -> DataFrame:
     """For each centre, the ``measures`` of all points at most ``radius`` away. Centres without any are left out.
 
     Both inputs have ``x``, ``y`` and ``z``. Each measure is a column of ``points`` with the function that merges it,
     such as ``F.sum`` or ``F.max``. Repeated centres and points are merged before anything is joined.
     """
-    sides = dict.fromkeys(SPACE, 2 * radius)
+    reach, grid = Range(radius), Grid(dict.fromkeys(SPACE, 2 * radius))
+    centre, point, box = Box.of_point(SPACE), Box.of_point(SPACE, "point_"), Box.of_node(SPACE)
     merged = [merge(name).alias(name) for name, merge in measures.items()]
-    members = materialize(points.groupBy(*SPACE).agg(*merged).withColumn("node", _cell(sides)), "points")
-    reach = {axis: (F.col(axis) - radius, F.col(axis) + radius) for axis in SPACE}
-    pending = _covering(centres.select(*SPACE).distinct(), reach, sides).withColumnRenamed("node", "parent")
 
-    centre, box = _point(SPACE), _corners(SPACE)
+    def per_centre(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SPACE).agg(*merged)
+
+    in_cells = materialize(per_centre(points).withColumn("node", grid.cell()), "points")
+    # Each centre with each node that it still has to look into.
+    pending = grid.cover(centres.select(*SPACE).distinct(), centre.widened(reach.margins), "parent")
     found = []
     for halvings in count(2, 2):
-        opened = _open(members, sides, halvings, crowded)
-        members = Stored(opened.rows.where("node.level > 0"), {"row_count": opened.measures["in_cells"]})
-
-        singles = opened.rows.where("node.level < 0").withColumnsRenamed({axis: f"at_{axis}" for axis in SPACE})
-        met = lookup_join(pending, singles.drop("node"), ["parent"], lookup_size=opened.size - members.size)
-        found.append(met.where(_within(_nearest, centre, _point(SPACE, "at_"), radius)).groupBy(*SPACE).agg(*merged))
-        if not members.size:
-            return reduce(DataFrame.unionByName, found).groupBy(*SPACE).agg(*merged)
-
-        boxes = materialize(_boxes(members.rows, SPACE, *merged), "boxes")
+        singles, in_cells = grid.open(in_cells, halvings, crowded)
+        single_points = singles.rows.drop("node").withColumnsRenamed({axis: f"point_{axis}" for axis in SPACE})
+        met = lookup_join(pending, single_points, ["parent"], lookup_size=singles.size)
+        found.append(per_centre(met.where(reach.must_hold(centre, point))))
+        if not in_cells.size:
+            return per_centre(reduce(DataFrame.unionByName, found))
+
+        boxes = materialize(in_cells.rows.groupBy("parent", "node").agg(*extent(SPACE), *merged), "boxes")
         met = lookup_join(pending, boxes.rows, ["parent"], lookup_size=boxes.size)
-        inside = _within(_farthest, centre, box, radius)
-        found.append(met.where(inside).groupBy(*SPACE).agg(*merged))
-        on_edge = met.where(_within(_nearest, centre, box, radius) & ~inside)
+        inside = reach.must_hold(centre, box)
+        found.append(per_centre(met.where(inside)))
+        on_edge = met.where(reach.may_hold(centre, box) & ~inside)
         pending = materialize(on_edge.select(*SPACE, F.col("node").alias("parent")), "pending").rows
 
 
@@ -75,108 +66,52 @@ def linking_edges(points: DataFrame, radius: float, period: float, crowded: int
     most ``period`` apart. The cells are so small that all points of one are close, so its ids need only an edge to
     its first id, and two cells need only one edge between them (Gan and Tao, "DBSCAN Revisited", 2015).
     """
-    sides = {TIME: period} | dict.fromkeys(SPACE, 0.999 * radius / math.sqrt(len(SPACE)))
-    axes = list(sides)
-    placed = materialize(points.select("id", *axes).distinct().withColumn("node", _cell(sides)), "points")
-    cells = placed.rows.groupBy("node").agg(F.min("id").alias("first"), F.max("id").alias("last"), *_extent(axes))
-    is_shared = F.col("first") != F.col("last")
-    cells = materialize(cells, "cells", shared=F.count_if(is_shared))
-
-    shared = cells.rows.where(is_shared).select("node", "first")
-    inside = lookup_join(placed.rows, shared, ["node"], lookup_size=cells.measures["shared"])
-    edges = [inside.select(F.col("id").alias("a"), F.col("first").alias("b"))]
-
-    box_a, box_b = _corners(axes, "a_"), _corners(axes, "b_")
-    pairs = _neighbours(cells.rows.drop("last"), sides, {TIME: period} | dict.fromkeys(SPACE, radius))
-    members = placed
-    for halvings in count(1):
-        linked = _within(_farthest, box_a, box_b, radius, period)
-        undecided = [F.when(~linked, F.col(node)).alias(node) for node in ("a_node", "b_node")]
-        pairs = pairs.where(_within(_nearest, box_a, box_b, radius, period)).select("a", "b", *undecided).distinct()
-        pairs = materialize(pairs, "pairs", undecided=F.count("a_node"))
-
-        settled = pairs.rows.where(F.col("a_node").isNull()).select("a", "b")
-        edges.append(settled)
-        if not pairs.measures["undecided"]:
-            return reduce(DataFrame.unionByName, edges)
-
-        pending = pairs.rows.where(F.col("a_node").isNotNull()).join(settled, ["a", "b"], "left_anti")
-        wanted = pending.select(F.explode(F.array("a_node", "b_node")).alias("node")).distinct()
-        needed = lookup_join(members.rows, wanted, ["node"], lookup_size=2 * pairs.measures["undecided"])
-        members = _open(materialize(needed.select(*axes, "node").distinct(), "points"), sides, halvings, crowded)
-        boxes = _boxes(members.rows, axes)
-        pairs = pending.withColumnsRenamed({"a_node": "a_parent", "b_node": "b_parent"})
-        pairs = pairs.join(_prefixed(boxes, "a_"), "a_parent").join(_prefixed(boxes, "b_"), "b_parent")
-
-
-def _neighbours(cells: DataFrame, sides: Mapping[str, float], margins: Mapping[str, float]) -> DataFrame:
-    """Each pair of cells that may be in range, once. A coarse cell has room for only so many cells."""
-    coarse = {axis: side * COARSE_CELLS for axis, side in sides.items()}
-    ranges = {axis: (low - margins[axis], high + margins[axis]) for axis, (low, high) in _corners(sides, "a_").items()}
-    seeking = _covering(_prefixed(cells, "a_"), ranges, coarse)
-    sought = _prefixed(cells, "b_").withColumn("node", _cell(coarse, prefix="b_low_"))
-    pairs = seeking.join(sought, "node").where("a_node < b_node AND a_first != b_first")
+    reach = Range(radius, period)
+    grid = Grid({TIME: period} | dict.fromkeys(SPACE, 0.999 * radius / math.sqrt(len(SPACE))))
+    placed = materialize(points.select("id", *grid.sides).distinct().withColumn("node", grid.cell()), "points")
+
+    ids = F.min("id").alias("first"), (F.min("id") != F.max("id")).alias("is_shared")
+    cells = placed.rows.groupBy("node").agg(*ids, *extent(grid.sides))
+    cells = materialize(cells, "cells", shared=F.count_if("is_shared"))
+    shared = cells.rows.where("is_shared").select("node", "first")
+    within_cells = lookup_join(placed.rows, shared, ["node"], lookup_size=cells.measures["shared"])
+
+    neighbours = _neighbours(cells.rows.drop("is_shared"), grid, reach)
+    between_cells = _confirmed(neighbours, placed, grid, reach, crowded)
+    return between_cells.unionByName(within_cells.select(F.col("id").alias("a"), F.col("first").alias("b")))
+
+
+def _neighbours(cells: DataFrame, grid: Grid, reach: Range) -> DataFrame:
+    """Each pair of nearby cells once, with their first ids as ``a`` and ``b``. A coarse cell holds only so many."""
+    coarse = grid.scaled(COARSE_CELLS)
+    seeking = coarse.cover(_prefixed(cells, "a_"), Box.of_node(grid.sides, "a_").widened(reach.margins), "area")
+    sought = _prefixed(cells, "b_").withColumn("area", coarse.cell(prefix="b_low_"))
+    pairs = seeking.join(sought, "area").where("a_node < b_node AND a_first != b_first")
     return pairs.withColumnsRenamed({"a_first": "a", "b_first": "b"})
 
 
-def _open(members: Stored, sides: Mapping[str, float], halvings: int, crowded: int) -> Stored:
-    """Move every point one level down: its node becomes ``parent``, and its new node is a smaller cell or itself."""
-    points = members.rows.drop("parent")
-    full = points.groupBy("node").count().where((F.col("count") > crowded) & F.lit(halvings <= MAX_HALVINGS))
-    marked = lookup_join(points, full, ["node"], "left", members.size // crowded)
-    smaller = _cell({axis: side / 2**halvings for axis, side in sides.items()}, level=halvings)
-    itself = _node(-1, {axis: F.col(axis) for axis in sides})
-    moved = {"parent": F.col("node"), "node": F.when(F.col("count").isNull(), itself).otherwise(smaller)}
-    return materialize(marked.withColumns(moved).drop("count"), "points", in_cells=F.count_if(F.col("node.level") > 0))
-
-
-def _boxes(members: DataFrame, axes: Iterable[str], *measures: Column) -> DataFrame:
-    return members.groupBy("parent", "node").agg(*_extent(axes), *measures)
-
-
-def _covering(rows: DataFrame, ranges: Box, sides: Mapping[str, float]) -> DataFrame:
-    """Repeat each row for every top-level cell, as ``node``, that its ranges overlap."""
-    covered = rows
-    for axis, (low, high) in ranges.items():
-        indexes = F.sequence(F.floor(low / sides[axis]), F.floor(high / sides[axis]))
-        covered = covered.withColumn(f"index_{axis}", F.explode(indexes))
-    return covered.select(*rows.columns, _node(0, {axis: F.col(f"index_{axis}") for axis in sides}).alias("node"))
-
-
-def _cell(sides: Mapping[str, float], level: int = 0, prefix: str = "") -> Column:
-    return _node(level, {axis: F.floor(F.col(prefix + axis) / side) for axis, side in sides.items()})
-
-
-def _node(level: int, indexes: Mapping[str, Column]) -> Column:
-    return F.struct(F.lit(level).alias("level"), *(index.cast("double").alias(axis) for axis, index in indexes.items()))
-
-
-def _extent(axes: Iterable[str]) -> list[Column]:
-    return [bound(axis).alias(f"{name}_{axis}") for axis in axes for name, bound in (("low", F.min), ("high", F.max))]
-
-
-def _point(axes: Iterable[str], prefix: str = "") -> Box:
-    return {axis: (F.col(prefix + axis),) * 2 for axis in axes}
-
+def _confirmed(pairs: DataFrame, points: Stored, grid: Grid, reach: Range, crowded: int) -> DataFrame:
+    """``(a, b)`` of the pairs of nodes that hold two close points. The search for a pair ends with its first find."""
+    axes = list(grid.sides)
+    one, other = Box.of_node(axes, "a_"), Box.of_node(axes, "b_")
+    # A pair that is settled forgets its nodes.
+    to_open = [F.when(~reach.must_hold(one, other), F.col(f"{end}_node")).alias(f"{end}_parent") for end in "ab"]
+    edges = []
+    for halvings in count(1):
+        possible = pairs.where(reach.may_hold(one, other)).select("a", "b", *to_open).distinct()
+        possible = materialize(possible, "pairs", undecided=F.count("a_parent"))
+        edges.append(possible.rows.where("a_parent IS NULL").select("a", "b"))
+        if not possible.measures["undecided"]:
+            return reduce(DataFrame.unionByName, edges)
 
-def _corners(axes: Iterable[str], prefix: str = "") -> Box:
-    return {axis: (F.col(f"{prefix}low_{axis}"), F.col(f"{prefix}high_{axis}")) for axis in axes}
+        pending = possible.rows.where("a_parent IS NOT NULL").join(edges[-1], ["a", "b"], "left_anti")
+        wanted = pending.select(F.explode(F.array("a_parent", "b_parent")).alias("node")).distinct()
+        needed = lookup_join(points.rows, wanted, ["node"], lookup_size=2 * possible.measures["undecided"])
+        singles, in_cells = grid.open(materialize(needed.select(*axes, "node").distinct(), "points"), halvings, crowded)
+        points = Stored(singles.rows.unionByName(in_cells.rows), singles.size + in_cells.size)
+        boxes = points.rows.groupBy("parent", "node").agg(*extent(axes))
+        pairs = pending.join(_prefixed(boxes, "a_"), "a_parent").join(_prefixed(boxes, "b_"), "b_parent")
 
 
 def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.toDF(*(prefix + column for column in rows.columns))
-
-
-def _nearest(one: Span, other: Span) -> Column:
-    return F.greatest(other[0] - one[1], one[0] - other[1], F.lit(0.0))
-
-
-def _farthest(one: Span, other: Span) -> Column:
-    return F.greatest(other[1] - one[0], one[1] - other[0])
-
-
-def _within(apart: Callable, one: Box, other: Box, radius: float, period: float | None = None) -> Column:
-    """Whether two boxes are in range, measured between their nearest or their farthest corners."""
-    gaps = [apart(one[axis], other[axis]) for axis in SPACE]
-    near = reduce(operator.add, (gap * gap for gap in gaps)) <= radius * radius
-    return near if period is None else near & (apart(one[TIME], other[TIME]) <= period)

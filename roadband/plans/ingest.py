@@ -7,10 +7,10 @@ from roadband.functions.payloads import MESSAGE_COLUMNS
 from roadband.jobs import publishing
 from roadband.jobs.chain import count_bands_of_files
 from roadband.reports import deliveries, history, message_log
-from roadband.session import new_folder, store
 from roadband.sources import messages, records
 from roadband.sources.dataset import Dataset
 from roadband.sources.logs import BULK_SEGMENT_ROWS, SegmentLog
+from roadband.workspace import new_folder, store
 
 BACKFILL_SENT_AT = "2024-04-01T00:00:00"
 

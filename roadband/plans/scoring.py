@@ -8,9 +8,9 @@ from roadband.functions.payloads import encode_prediction
 from roadband.jobs.training import copy_releases
 from roadband.model.scoring import predict, probabilities
 from roadband.reports import model_quality
-from roadband.session import new_folder
 from roadband.sources import history, messages
 from roadband.sources.dataset import Dataset
+from roadband.workspace import new_folder
 
 SEVERE = RiskPolicy(severities=(3, 4))
 

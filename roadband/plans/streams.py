@@ -7,7 +7,6 @@ from roadband.functions.bands import is_severity
 from roadband.jobs.publishing import TRACED_MESSAGE_SCHEMA
 from roadband.model.bundle import save_next_release
 from roadband.model.training import train
-from roadband.session import new_folder
 from roadband.sources.dataset import Dataset
 from roadband.sources.history import located
 from roadband.sources.keyed_table import KeyedTable, Layout
@@ -19,6 +18,7 @@ from roadband.streaming.learning import OnlineLearner
 from roadband.streaming.publisher import FilePublisher
 from roadband.streaming.replay import Replay
 from roadband.streaming.scorer import LEGACY, JournalScorer, RolloverScorer, ScorerOptions, TableScorer
+from roadband.workspace import new_folder
 
 
 def stream_score_band_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadband.jobs import tables
 from roadband.reports.message_log import unstored
-from roadband.session import new_folder
 from roadband.sources.dataset import Dataset
 from roadband.sources.keyed_table import KeyedTable
 from roadband.sources.predictions import BAND_KEYED, ID_KEYED
+from roadband.workspace import new_folder
 
 
 def create_and_load_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from roadband.model.bundle import to_frame
 from roadband.model.linear import fit_linear
 from roadband.model.training import Recipe
 from roadband.reports import history as history_reports
-from roadband.session import materialize, new_folder
 from roadband.sources import history, messages
 from roadband.sources.dataset import Dataset
+from roadband.workspace import materialize, new_folder
 
 EXAMPLE_COLUMNS = ["accident_id", "start_lat", "start_lng", "severity"]
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from roadband.functions.numbers import parse_integer, parse_number
 from roadband.operators.skew import lookup_join
-from roadband.session import materialize
 from roadband.sources.csv_files import FILE_KEY, field
 from roadband.sources.records import is_record
+from roadband.workspace import materialize
 
 MANIFEST_SCHEMA = (
     "file_id bigint, file_name string, encoding string, missing_columns string, records bigint, valid_records bigint"

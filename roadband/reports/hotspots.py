@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from roadband.functions.bands import is_severity
 from roadband.functions.places import CELL, PLACE, chord_metres, grid_cell, on_globe, position, touching_cells
 from roadband.functions.times import MICROS_PER_SECOND, utc_date
+from roadband.operators.boxes import SPACE
 from roadband.operators.components import connected_components
 from roadband.operators.kmeans import Centre, mean_place, move_centres
 from roadband.operators.latest import total
-from roadband.operators.proximity import SPACE, linking_edges, totals_within
+from roadband.operators.proximity import linking_edges, totals_within
 from roadband.operators.skew import is_frequent, lookup_join
-from roadband.session import cached, materialize, small_table
+from roadband.workspace import cached, materialize, small_table
 
 SEVERE_FROM = 3
 

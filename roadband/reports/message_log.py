@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from roadband.functions.times import MICROS_PER_SECOND
 from roadband.operators.ordered import scan, with_blocks
-from roadband.session import materialize
 from roadband.sources.messages import storable
 from roadband.sources.predictions import with_uuid
+from roadband.workspace import materialize
 
 
 def sequence_gaps(messages: DataFrame) -> DataFrame:

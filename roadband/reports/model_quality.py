@@ -13,7 +13,7 @@ from roadband.model.bundle import SeverityModel
 from roadband.model.scaler import Scaler
 from roadband.model.scoring import predict, probabilities, score_with_each
 from roadband.operators.latest import share, total
-from roadband.session import small_table
+from roadband.workspace import small_table
 
 DRIFT_BINS = 10
 

@@ -9,7 +9,7 @@ from roadband.functions.bands import ERROR, is_severity
 from roadband.functions.times import utc_date
 from roadband.operators.latest import ALL
 from roadband.operators.ordered import scan, with_blocks
-from roadband.session import materialize, small_table
+from roadband.workspace import materialize, small_table
 
 
 def calibration(id_keyed: DataFrame, bins: int = 10) -> DataFrame:

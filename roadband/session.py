@@ -1,33 +1,10 @@
-"""A Spark session for the command line, and the shared folder in which jobs keep intermediate tables."""
+"""The Spark session of the command line."""
 
-import tempfile
-import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from functools import cache
-from typing import NamedTuple
+from pyspark.sql import SparkSession
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
-class Stored(NamedTuple):
-    """A table that has been written and read back, and what was measured on the way."""
-
-    rows: DataFrame
-    measures: dict
-
-    @property
-    def size(self) -> int:
-        return self.measures["row_count"]
-
-
 def build_session(name: str = "roadband") -> SparkSession:
     """A session that shows times in UTC. Master, memory and a cluster's partition counts are left to its submitter."""
     spark = (
@@ -38,62 +15,11 @@ def build_session(name: str = "roadband") -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
-    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+    if is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
         spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
     return spark
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the folder that all executors share."""
-    return f"{_shared_folder(spark).rstrip('/')}/roadband/{purpose}-{uuid.uuid4().hex}"
-
-
-def store(rows: DataFrame, path: str, **measures: Column) -> Stored:
-    """Write a new Parquet table, taking its row count and any further aggregates in the same pass.
-
-    Fails if the path exists: nothing in this library overwrites data.
-    """
-    observation = Observation()
-    aggregates = {"row_count": F.count("*"), **measures}
-    rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())).write.parquet(path)
-    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
-
-
-def materialize(rows: DataFrame, purpose: str, **measures: Column) -> Stored:
-    """Cut lineage with a table in the shared folder, which outlives any executor."""
-    return store(rows, new_folder(rows.sparkSession, purpose), **measures)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read. Their lineage stays, so a lost executor only costs time."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def small_table(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> DataFrame:
-    """A few rows that were computed here, handed over through Arrow so that reading them needs no Python worker."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    named = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, fields))
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not _is_local(spark):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return f"file://{_local_folder().name}"
-
-
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
     return spark.sparkContext.master.split("[")[0] == "local"
-
-
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="roadband-")

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from roadband.functions.structs import expand_once
 from roadband.operators.ordered import scan
-from roadband.session import materialize
+from roadband.operators.skew import lookup_join
 from roadband.sources.folders import Location, as_literal, as_pattern
 from roadband.sources.logs import file_stream
+from roadband.workspace import materialize
 
 DELIVERY_SCHEMA = "file_id bigint, file_name string, file_bytes binary"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -134,49 +135,53 @@ def _record_texts(files: DataFrame) -> DataFrame:
 
 
 def _record_texts_by_line(text_files: DataFrame) -> DataFrame:
-    """Split files that no single task should read: Spark cuts them into blocks of lines, which are joined up again.
-
-    Whether a line starts inside quotes depends on all lines before it. Most lines end the same way however they
-    start, and so settle the matter; the others keep or flip it. Running totals over the lines then give the answer.
-    """
-    line = F.col("value")
-    stored = materialize(
-        text_files.select(
-            *_file_key(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            line.cast("binary").alias("line"),
-            F.is_valid_utf8(line).alias("valid"),
-            line.rlike(ENDS_INSIDE_QUOTES).cast("int").alias("opens"),
-            F.concat(F.lit('"'), line).rlike(ENDS_INSIDE_QUOTES).cast("int").alias("stays_open"),
-            line.isin("", "\r").alias("blank"),
-        ),
-        "csv-lines",
-    ).rows
-
-    lines = scan(stored, FILE_KEY, "line_no", totals={"opened": F.col("opens")})
-    settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opened") - F.col("opens"))
-    lines = scan(lines, FILE_KEY, "line_no", previous={"settled": settled})
-    inside = (F.col("opened") - F.col("opens") - F.coalesce("settled", F.lit(0))) % 2 == 1
-    lines = scan(lines.where(inside | ~F.col("blank")), FILE_KEY, "line_no", totals={"starts": (~inside).cast("int")})
-
+    """Split files that no single task should read: Spark cuts them into blocks of lines, which are joined up again."""
+    lines = materialize(_described_lines(text_files), "csv-lines").rows
     in_order = F.array_sort(F.collect_list(F.struct("block", "line_no", F.decode("line", LATIN_1).alias("line"))))
-    joined = lines.groupBy(*FILE_KEY, (F.col("starts") - 1).alias("record_no")).agg(
-        F.encode(F.array_join(in_order["line"], "\n"), LATIN_1).alias("bytes")
-    )
-    records = materialize(joined, "csv-records").rows
+    record = F.encode(F.array_join(in_order["line"], "\n"), LATIN_1).alias("bytes")
+    records = materialize(_with_record_no(lines).groupBy(*FILE_KEY, "record_no").agg(record), "csv-records").rows
 
-    # One row per file of more than WHOLE_FILE_BYTES, so small enough for Spark to broadcast once it has measured it.
     text = F.regexp_extract(_decoded(F.col("bytes"), F.col("encoding")), RECORD, 0)
-    encodings = stored.groupBy(FILE_KEY).agg(F.when(F.bool_and("valid"), UTF_8).otherwise(LATIN_1).alias("encoding"))
-    headers = encodings.join(records.where("record_no = 0"), FILE_KEY, "left").select(
-        *FILE_KEY, "encoding", _header(text).alias("header")
+    encodings = lines.groupBy(FILE_KEY).agg(F.when(F.bool_and("valid"), UTF_8).otherwise(LATIN_1).alias("encoding"))
+    files = encodings.join(records.where("record_no = 0"), FILE_KEY, "left").select(
+        *FILE_KEY, "encoding", _header(text).alias("header"), F.lit(0).alias("record_no"), text.alias("text")
     )
-    return headers.join(records, FILE_KEY, "left").select(
-        *FILE_KEY, "encoding", "header", F.coalesce("record_no", F.lit(0)).alias("record_no"), text.alias("text")
+    files = materialize(files, "csv-headers")
+    headers = files.rows.drop("record_no", "text")
+    headed = lookup_join(records.where("record_no > 0"), headers, FILE_KEY, lookup_size=files.size)
+    return headed.withColumn("text", text).drop("bytes").unionByName(files.rows)
+
+
+def _described_lines(text_files: DataFrame) -> DataFrame:
+    """Each line's bytes and place, and whether it ends inside quotes if it starts outside them, or inside."""
+    line = F.col("value")
+    return text_files.select(
+        *_file_key(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        line.cast("binary").alias("line"),
+        F.is_valid_utf8(line).alias("valid"),
+        line.isin("", "\r").alias("blank"),
+        line.rlike(ENDS_INSIDE_QUOTES).cast("int").alias("opens"),
+        F.concat(F.lit('"'), line).rlike(ENDS_INSIDE_QUOTES).cast("int").alias("stays_open"),
     )
 
 
+def _with_record_no(lines: DataFrame) -> DataFrame:
+    """Number the records, and drop the blank lines between them. A record begins where a line starts outside quotes.
+
+    That depends on all earlier lines. Each of them keeps the state, flips it, or settles it by ending the same way
+    however it starts. So a line starts inside quotes if an odd number of lines has opened since the last that settled.
+    """
+    lines = scan(lines, FILE_KEY, "line_no", totals={"opened": F.col("opens")})
+    opened_before = F.col("opened") - F.col("opens")
+    settles = F.col("opens") == F.col("stays_open")
+    lines = scan(lines, FILE_KEY, "line_no", previous={"settled_at": F.when(settles, opened_before)})
+    inside = (opened_before - F.coalesce("settled_at", F.lit(0))) % 2 == 1
+    lines = scan(lines.where(inside | ~F.col("blank")), FILE_KEY, "line_no", totals={"begun": (~inside).cast("int")})
+    return lines.withColumn("record_no", F.col("begun") - 1)
+
+
 def _with_fields(texts: DataFrame) -> DataFrame:
     return texts.withColumn("fields", _split(F.col("text"))).drop("text")
 

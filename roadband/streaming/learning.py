@@ -9,11 +9,11 @@ from roadband.model import metrics
 from roadband.model.bundle import load_current, load_version, save_release, saved_versions
 from roadband.model.scoring import probabilities
 from roadband.model.training import Recipe, train
-from roadband.session import cached
 from roadband.sources.folders import BatchOutput
 from roadband.sources.history import is_usable
 from roadband.sources.messages import latest_per_accident
 from roadband.streaming.scorer import JournalScorer
+from roadband.workspace import cached
 
 ONE_CAREFUL_PASS = Recipe(epochs=1, learning_rate=0.001, dropout=0.0)
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadband.jobs.publishing import send_records
 from roadband.reports.deliveries import MANIFEST_SCHEMA, manifest
-from roadband.session import cached
 from roadband.sources import records
 from roadband.sources.csv_files import records_of_arrivals
 from roadband.sources.folders import BatchOutput
 from roadband.sources.logs import MessageSink
 from roadband.streaming.job import StreamJob
+from roadband.workspace import cached
 
 
 class FilePublisher(StreamJob):

@@ -6,9 +6,9 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadband.session import new_folder
 from roadband.sources.logs import DEFAULT_BATCH_LIMIT, Segments, StreamSource, import_log
 from roadband.streaming.job import StreamJob, bulk_limit
+from roadband.workspace import new_folder
 
 BATCH_SHARE = 0.4
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from roadband.functions.bands import HIGH, RiskPolicy
 from roadband.model.bundle import load_current, load_releases
 from roadband.model.scoring import predict, probabilities, probabilities_by
-from roadband.session import cached
 from roadband.sources import messages
 from roadband.sources.folders import BatchOutput, Location
 from roadband.sources.keyed_table import KeyedTable
 from roadband.sources.predictions import as_writes, with_uuid
 from roadband.streaming.job import StreamJob
+from roadband.workspace import cached
 
 REJECTED = "REJECTED"
 

@@ -38,7 +38,6 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def typical_dir() -> str:
-    """Enough typical data for a model to learn from."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -47,12 +46,30 @@ def odd_dir(tmp_path_factory) -> str:
     return made_up.write_dataset(tmp_path_factory.mktemp("odd"), made_up.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory) -> str:
+    return made_up.write_dataset(tmp_path_factory.mktemp("learnable"), made_up.learnable_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """No rows anywhere, apart from a single model."""
     return made_up.write_dataset(tmp_path_factory.mktemp("empty"), {"model_bundles": made_up.bundles()[:1]})
 
 
+@pytest.fixture
+def lose_cache(spark):
+    """A function that drops every cached block, as the loss of all executors would."""
+
+    def lose() -> None:
+        kept = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        assert kept
+        for rdd in kept:
+            rdd.unpersist(True)
+
+    return lose
+
+
 @pytest.fixture(scope="session")
 def models(odd_dir) -> str:
     return f"{odd_dir}/model_bundles.parquet"

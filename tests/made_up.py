@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from math import inf, nan
 from pathlib import Path
@@ -126,6 +127,24 @@ def odd_tables() -> dict[str, list[tuple]]:
     return tables
 
 
+def learnable_tables() -> dict[str, list[tuple]]:
+    """The odd tables, with thousands of further accidents whose severity mostly follows from their place."""
+    random = Random(11)
+
+    def accidents(prefix: str, count: int) -> Iterator[tuple]:
+        for n in range(count):
+            latitude, longitude = round(random.uniform(26, 48), 5), round(random.uniform(-123, -71), 5)
+            usual = 1 if longitude < -112 else 3 if latitude > 41 else 4 if longitude > -82 and latitude < 33 else 2
+            yield f"{prefix}-{n}", latitude, longitude, usual if random.random() < 0.9 else random.randint(1, 3)
+
+    tables = odd_tables()
+    tables["accident_history"] += [(name, START, *rest, None) for name, *rest in accidents("past", 3000)]
+    tables["accident_messages"] += [(n, START, payload(*one)) for n, one in enumerate(accidents("sent", 3000))]
+    filed = [[name, "", *rest] for name, *rest in accidents("filed", 3000)]
+    tables["accident_files"] += [(1, "learnable.csv", csv_bytes([HEADER, *filed]))]
+    return tables
+
+
 def bundles() -> list[tuple]:
     """Random networks that reach all three bands. Release 5 has a constant latitude and came out before release 2."""
     releases = [(9, 4, 25.0, 49.0), (2, 2, 26.0, 48.0), (5, 1, 30.0, 30.0)]

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from roadband.functions import keys, numbers, times
 from roadband.functions.bands import HIGH, RiskPolicy, likeliest_severity
 from roadband.functions.payloads import MESSAGE_COLUMNS, encode_message, encode_prediction
-from roadband.session import small_table
 from roadband.sources.messages import decode
+from roadband.workspace import small_table
 from tests.compare import assert_same
 from tests.made_up import uuid_of
 

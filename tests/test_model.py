@@ -11,7 +11,7 @@ from roadband.model.linear import fit_linear
 from roadband.model.scaler import Scaler
 from roadband.model.scoring import predict, probabilities
 from roadband.model.training import Recipe, train, train_together
-from roadband.session import small_table
+from roadband.workspace import small_table
 from tests import brute_force, made_up
 from tests.compare import rows
 
@@ -103,6 +103,18 @@ def test_a_model_depends_on_nothing_but_its_own_rows(examples):
     assert len(other.models) == 2 and other.rows == 3600 and alone.model.scaler.lat_max < 45
 
 
+def test_losing_the_cached_shards_does_not_change_the_model(examples, lose_cache, monkeypatch):
+    undisturbed, run_epoch = train(examples, QUICK).model, training._run_epoch
+
+    def run_epoch_then_lose_cache(*arguments):
+        run_epoch(*arguments)
+        monkeypatch.undo()
+        lose_cache()
+
+    monkeypatch.setattr(training, "_run_epoch", run_epoch_then_lose_cache)
+    assert train(examples, QUICK).model.scores_like(undisturbed)
+
+
 def test_shards_are_even_and_hold_every_copy(examples):
     counted = examples.groupBy(F.lit(0).alias("run"), *training.EXAMPLE).count()
     shards = training._deal(counted, training._begin(counted, [QUICK]))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from roadband.functions.places import chord_metres, position
 from roadband.operators import skew
+from roadband.operators.boxes import SPACE
 from roadband.operators.components import connected_components
 from roadband.operators.ordered import numbered, scan, with_blocks
-from roadband.operators.proximity import SPACE, linking_edges, totals_within
-from roadband.session import small_table
+from roadband.operators.proximity import linking_edges, totals_within
+from roadband.workspace import small_table
 from tests import brute_force
 from tests.compare import assert_same, rows
 
@@ -40,6 +41,13 @@ def test_numbers_have_no_gaps_between_partitions(spark):
         assert_same(result, list(zip([*range(200, 300), *range(700, 1000)], range(7, 407))))
 
 
+def test_numbers_survive_the_loss_of_the_cache(spark, lose_cache):
+    in_order = spark.range(5000).selectExpr("-id AS value").repartitionByRange(6, "value").sortWithinPartitions("value")
+    with numbered(in_order, "number") as result:
+        lose_cache()
+        assert_same(result, [(value, value + 5000) for value in range(-4999, 1)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_lookup_join_equals_a_plain_one(spark, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))

@@ -5,10 +5,10 @@ import pytest
 
 from roadband.jobs import publishing
 from roadband.plans import ingest, scoring, sql
-from roadband.session import small_table
 from roadband.sources import messages, records
 from roadband.sources.dataset import Dataset
 from roadband.sources.logs import KafkaTopic, SegmentLog
+from roadband.workspace import small_table
 from tests.compare import assert_same, query, rows
 from tests.made_up import HEADER, csv_bytes
 

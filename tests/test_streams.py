@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from roadband.jobs.chain import count_bands_of_files
 from roadband.model.bundle import load_current, save_next_release, save_release, saved_versions
 from roadband.plans import sql, streams
-from roadband.session import small_table
 from roadband.sources.dataset import Dataset
 from roadband.sources.keyed_table import KeyedTable
 from roadband.sources.logs import SegmentLog, import_log
@@ -25,6 +24,7 @@ from roadband.streaming.learning import OnlineLearner
 from roadband.streaming.monitors import HighRiskAlerts, ModelAccuracy
 from roadband.streaming.replay import Replay
 from roadband.streaming.scorer import JournalScorer, RolloverScorer, TableScorer
+from roadband.workspace import small_table
 from tests.compare import assert_same, query, rows
 from tests.made_up import HEADER, csv_bytes, payload
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from roadband import session
+from roadband import workspace
 from roadband.jobs import tables
 from roadband.reports import serving
 from roadband.sources.dataset import Dataset
@@ -97,7 +97,7 @@ def test_paging_visits_every_accident_once(data):
 def test_the_layouts_count_an_accident_that_changes_band_differently(spark, data):
     writes = [(1, "a", "LOW"), (2, "b", "HIGH"), (3, "a", "LOW"), (4, "a", "HIGH")]
     named = [dict(zip(("write_seq", "accident_id", "predicted_risk"), write)) for write in writes]
-    log = session.small_table(spark, named, data.writes.schema.toDDL())
+    log = workspace.small_table(spark, named, data.writes.schema.toDDL())
     counts = [json.loads(serving.band_counts_json(layout(log)).first().stats_json) for layout in (band_keyed, id_keyed)]
     assert counts == [{"HIGH": 2, "LOW": 1}, {"HIGH": 2}]
 
@@ -114,16 +114,16 @@ def test_a_failed_write_leaves_nothing_to_read_and_a_repeated_one_nothing_extra(
 
 def test_nothing_is_overwritten(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        session.store(spark.range(1), str(tmp_path))
+        workspace.store(spark.range(1), str(tmp_path))
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, monkeypatch):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert session.new_folder(spark, "test").startswith(shared)
+    assert workspace.new_folder(spark, "test").startswith(shared)
 
-    monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", "spark.some.unset.setting")
+    monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.some.unset.setting")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    assert session.materialize(spark.range(3), "test").size == 3
+    assert workspace.materialize(spark.range(3), "test").size == 3
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
-        session.new_folder(spark, "test")
+        workspace.new_folder(spark, "test")

@@ -39,83 +39,87 @@ def assert_learned(chances: np.ndarray, severities) -> None:
     assert loss(chances, severities) < -(shares * np.log(shares)).sum()
 
 
-def test_training_on_files(spark, typical_dir, caplog):
+def test_training_on_files(spark, learnable_dir, caplog):
     caplog.set_level(logging.INFO, "roadband")
-    result = training.train_severity_model(spark, typical_dir)
+    result = training.train_severity_model(spark, learnable_dir)
     held_out = """
         SELECT file_id, record_no, latitude, longitude, severity FROM csv_records
         WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND severity BETWEEN 1 AND 4
           AND md5('42:' || accident_id) < '33333333'"""
-    assert_same(result.select(result.columns[:5]), from_view(typical_dir, "csv_records", held_out))
+    assert_same(result.select(result.columns[:5]), from_view(learnable_dir, "csv_records", held_out))
     found = result.toPandas()
     assert_learned(found[PROBABILITIES].to_numpy(), found.severity)
     assert (found.groupby(["latitude", "longitude"]).p1.nunique() == 1).all()
     assert "unusable" in caplog.text and "accuracy" in caplog.text
 
 
-def test_a_trained_bundle_works_as_a_full_lstm(spark, typical_dir):
-    bundle = training.train_recurrent_bundle(spark, typical_dir).first()
-    bounds = usable(typical_dir, "NOT held_out", "min(start_lat), max(start_lat), min(start_lng), max(start_lng)")
+def test_a_trained_bundle_works_as_a_full_lstm(spark, learnable_dir):
+    bundle = training.train_recurrent_bundle(spark, learnable_dir).first()
+    bounds = usable(learnable_dir, "NOT held_out", "min(start_lat), max(start_lat), min(start_lng), max(start_lng)")
     assert_same([bundle[1:5]], bounds)
-    assert_same([bundle[:1]], query(typical_dir, "SELECT max(model_version) + 1 FROM model_bundles"))
+    assert_same([bundle[:1]], query(learnable_dir, "SELECT max(model_version) + 1 FROM model_bundles"))
 
-    test = usable(typical_dir, "held_out").to_pandas()
+    test = usable(learnable_dir, "held_out").to_pandas()
     low, high = np.array([bundle.lat_min, bundle.lng_min]), np.array([bundle.lat_max, bundle.lng_max])
     weights = [np.reshape(bundle[name], made_up.WEIGHT_SHAPES[name]) for name in WEIGHT_COLUMNS]
     scaled = (test[["start_lat", "start_lng"]].to_numpy() - low) / (high - low)
     assert_learned(brute_force.lstm_network(weights, scaled), test.severity)
 
 
-def test_epochs_improve_the_model(spark, typical_dir):
-    epochs = training.training_epoch_history(spark, typical_dir).orderBy("epoch").collect()
-    test = usable(typical_dir, "held_out")["severity"].to_numpy()
-    sizes = len(usable(typical_dir, "NOT held_out")), len(test)
+def test_epochs_improve_the_model(spark, learnable_dir):
+    epochs = training.training_epoch_history(spark, learnable_dir).orderBy("epoch").collect()
+    test = usable(learnable_dir, "held_out")["severity"].to_numpy()
+    sizes = len(usable(learnable_dir, "NOT held_out")), len(test)
     assert [row[:3] for row in epochs] == [(epoch, *sizes) for epoch in range(1, 11)]
     assert epochs[-1].train_loss < epochs[0].train_loss
     assert epochs[-1].test_accuracy > majority(test) + 0.1
 
 
-def test_cross_validation_predicts_every_row(spark, typical_dir):
-    result = training.cross_validate_severity_model(spark, typical_dir)
+def test_cross_validation_predicts_every_row(spark, learnable_dir):
+    result = training.cross_validate_severity_model(spark, learnable_dir)
     fold = "('0x' || md5('42:' || accident_id)[:8])::BIGINT % 5"
-    assert_same(result.select(result.columns[:5]), usable(typical_dir, "true", f"{EXAMPLE}, {fold}"))
+    assert_same(result.select(result.columns[:5]), usable(learnable_dir, "true", f"{EXAMPLE}, {fold}"))
     for _, found in result.toPandas().groupby("fold"):
         assert_learned(found[PROBABILITIES].to_numpy(), found.severity)
 
 
-def test_only_the_best_size_is_tested(spark, typical_dir):
-    sizes = training.tune_severity_model(spark, typical_dir).collect()
+def test_only_the_best_size_is_tested(spark, learnable_dir):
+    sizes = training.tune_severity_model(spark, learnable_dir).collect()
     set_aside = "md5('42:' || accident_id) < '66666666'"
-    sets = [usable(typical_dir, test) for test in (f"NOT {set_aside}", f"{set_aside} AND NOT held_out", "held_out")]
+    sets = [usable(learnable_dir, test) for test in (f"NOT {set_aside}", f"{set_aside} AND NOT held_out", "held_out")]
     assert [row[:4] for row in sizes] == [(widths, *map(len, sets)) for widths in ("16", "32,16", "64,32,16")]
     best = min(sizes, key=lambda row: row.validation_loss)
     assert [row for row in sizes if row.chosen] == [row for row in sizes if row.test_accuracy is not None] == [best]
     assert best.test_accuracy > majority(sets[-1]["severity"].to_numpy()) + 0.1
 
 
-def test_a_balanced_model_finds_the_rare_severity(spark, typical_dir):
-    result = training.balanced_severity_model(spark, typical_dir)
-    assert_same(result.select(result.columns[:4]), usable(typical_dir, "held_out"))
+@pytest.mark.parametrize("dataset", ["learnable_dir", "typical_dir"])
+def test_a_balanced_model_finds_the_rare_severity(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    result = training.balanced_severity_model(spark, data_dir)
+    assert_same(result.select(result.columns[:4]), usable(data_dir, "held_out"))
     found = result.toPandas()
     recall = (found.predicted_severity == found.severity).groupby(found.severity).mean()
     assert recall.mean() >= 0.6 and recall[4] >= 0.55
 
 
-def test_fine_tuning_does_no_harm(spark, typical_dir):
-    result = training.fine_tune_current_model(spark, typical_dir)
+@pytest.mark.parametrize("dataset", ["learnable_dir", "typical_dir"])
+def test_fine_tuning_does_no_harm(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    result = training.fine_tune_current_model(spark, data_dir)
     held_out = """
         SELECT accident_id, severity, p[severity] FROM scored_messages
         WHERE located AND severity BETWEEN 1 AND 4 AND md5('42:' || accident_id) < '33333333'
         QUALIFY row_number() OVER (PARTITION BY accident_id ORDER BY seq DESC) = 1"""
-    assert_same(result.select(result.columns[:3]), from_view(typical_dir, "scored_messages", held_out))
+    assert_same(result.select(result.columns[:3]), from_view(data_dir, "scored_messages", held_out))
     found = result.toPandas()
     assert loss(found[PROBABILITIES].to_numpy(), found.severity) < -np.log(found.old_probability).mean() + 0.02
 
 
-def test_a_retrained_model_scores_the_stream(spark, typical_dir):
-    result = streams.retrain_and_stream_score(spark, typical_dir)
+def test_a_retrained_model_scores_the_stream(spark, learnable_dir):
+    result = streams.retrain_and_stream_score(spark, learnable_dir)
     latest = "SELECT accident_id, seq, latitude, longitude, severity FROM latest_messages"
-    assert_same(result.select(result.columns[:5]), from_view(typical_dir, "latest_messages", latest))
+    assert_same(result.select(result.columns[:5]), from_view(learnable_dir, "latest_messages", latest))
     found = result.toPandas()
     assert (found.predicted_severity == found.actual_severity).mean() > majority(found.actual_severity) + 0.1
     assert ((found.predicted_risk == "ERROR") == ~np.isfinite(found.latitude + found.longitude)).all()
