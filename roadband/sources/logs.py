@@ -79,13 +79,14 @@ class SegmentLog(PartFolder):
             raise FileNotFoundError(f"no log at {self.location.path}")
         return int(rows)
 
-    def append(self, rows: DataFrame, label: str = "rows") -> None:
-        """Add rows in the order in which they stand: partition by partition, row by row."""
+    def append(self, rows: DataFrame, label: str = "rows", in_order: bool = True) -> None:
+        """Add rows. ``in_order``, a stream takes them as they stand: partition by partition, row by row."""
         writer = rows.write.option("maxRecordsPerFile", self.segment_rows)
 
         def write(draft: Location) -> None:
             writer.parquet(draft.path)
-            _date_in_order(draft)
+            if in_order:
+                _date_in_order(draft)
 
         self.location.publish(self.next_part(label).name, write)
 
@@ -129,7 +130,7 @@ def import_log(table: DataFrame, path: str, batch_limit: int, order: str | None
     segments = max(1, min(batch_limit // USEFUL_SEGMENT_ROWS, spark.sparkContext.defaultParallelism))
     log = SegmentLog(spark, path, table.schema.toDDL()).create(batch_limit // segments)
     if not log.parts():
-        log.append(_sorted(table, order) if order else table)
+        log.append(_sorted(table, order) if order else table, in_order=bool(order))
     return log
 
 

@@ -38,7 +38,7 @@ class LiveBandCounts(StreamJob):
         keys = stored.select(*BAND_KEYED.key)
         self._stored_keys = SegmentLog(spark, f"{folder}/stored-keys", keys.schema.toDDL()).create(BULK_SEGMENT_ROWS)
         if not self._stored_keys.parts():
-            self._stored_keys.append(keys)
+            self._stored_keys.append(keys, in_order=False)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         stored = self._stored_keys.stream(batch_limit=None).withColumn("is_write", F.lit(False))

@@ -22,7 +22,8 @@ def query(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:
         for table in TABLES:
-            connection.read_parquet(str(Path(data_dir) / f"{table}.parquet")).create_view(table)
+            path = Path(data_dir) / f"{table}.parquet"
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 

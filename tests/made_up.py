@@ -98,6 +98,10 @@ ODD_PAYLOADS = [
 ]
 
 ODD_TIMES = [None, "", "2024-02-30 10:00:00", "2024-03-06", "2024-03-06 24:00:00", "2024-03-06T10:00:00Z", "06/03/2024"]
+ODD_TIMES += ["0001-01-01 00:00:00", "1582-10-10T12:00:00.5", "9999-12-31 23:59:59.999999"]
+
+# Before 1970, in the days that the Gregorian reform skipped, and beyond what nanoseconds can count.
+FAR_TIMES = [datetime(year, 10, 10, 0, 20, 0, 500_000, tzinfo=UTC) for year in (1969, 1582, 2400)]
 
 
 def write_dataset(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -196,7 +200,8 @@ def _severity(random: Random) -> int:
 
 def _time(random: Random, days: int = 6) -> datetime | None:
     moment = START + timedelta(days=random.randrange(days), minutes=5 * random.randrange(72))
-    return random.choice([moment] * 6 + [moment + timedelta(microseconds=120), moment - timedelta(days=400), None])
+    unusual = [moment + timedelta(microseconds=120), moment - timedelta(days=400), random.choice(FAR_TIMES), None]
+    return random.choice([moment] * 6 + unusual)
 
 
 def _time_text(random: Random) -> str | None:
