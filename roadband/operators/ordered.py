@@ -9,27 +9,37 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadband.operators.skew import MAX_SUMMARIES, is_frequent
+from roadband.session import task_slots
 from roadband.workspace import cached
 
 BLOCKS_PER_SLOT = 4
 MIN_BLOCKS, MAX_BLOCKS = 32, 10_000
 
+# The block of a key that is left in one piece.
+UNCUT = -1
+
 # monotonically_increasing_id() holds the partition above this many bits and the row's place in it below.
 ROW_BITS = 33
 
 
-def with_blocks(rows: DataFrame, order: str, like: DataFrame | None = None) -> DataFrame:
+def with_blocks(rows: DataFrame, order: str, key: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
     """Add ``block``, which cuts a numeric column into consecutive ranges of about equally many rows.
 
-    The cuts are quantiles, measured now on ``like`` if that is cheaper to read than ``rows``. They only affect the
-    balance of a later :func:`scan`, never its result.
+    With ``key``, only the keys that have more rows than a block are cut, which leaves a later :func:`scan` little to
+    carry over. Cuts and keys are measured now, on ``like`` if that is cheaper to read than ``rows``. They only affect
+    the scan's balance, never its result.
     """
-    count = min(max(BLOCKS_PER_SLOT * rows.sparkSession.sparkContext.defaultParallelism, MIN_BLOCKS), MAX_BLOCKS)
+    measured = rows if like is None else like
+    count = min(max(BLOCKS_PER_SLOT * task_slots(rows.sparkSession), MIN_BLOCKS), MAX_BLOCKS)
     steps = [step / count for step in range(1, count)]
-    cuts = (rows if like is None else like).approxQuantile(order, steps, 0.5 / count)
-    splits = sorted({-inf, 0.0, *cuts, inf})
-    blocked = Bucketizer(splits=splits, inputCol=order, outputCol="block").transform(rows)
-    return blocked.withColumn("block", F.col("block").cast("int"))
+    cuts = measured.select(order).coalesce(MAX_SUMMARIES).approxQuantile(order, steps, 0.5 / count)
+    # A Bucketizer wants at least two buckets.
+    bucketizer = Bucketizer(splits=sorted({-inf, 0.0, *cuts, inf}), inputCol=order, outputCol="block")
+    block = F.col("block").cast("int")
+    if key:
+        block = F.when(is_frequent(measured, key, 1 / count), block).otherwise(UNCUT)
+    return bucketizer.transform(rows).withColumn("block", block)
 
 
 def scan(
@@ -51,7 +61,8 @@ def scan(
     totals, previous = totals or {}, previous or {}
     group = [*key, "block"]
 
-    summary = rows.groupBy(*group).agg(
+    cut = rows.where(F.col("block") != UNCUT)
+    summary = cut.groupBy(*group).agg(
         *(F.sum(value).alias(name) for name, value in totals.items()),
         *(F.max_by(value, F.when(value.isNotNull(), F.col(order))).alias(name) for name, value in previous.items()),
     )

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A key is hot if it holds this share of the rows, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
 
+# One task merges the summaries that all others made of their rows, so there must not be too many.
+MAX_SUMMARIES = 2000
+
 # Some 50 MB of ids or coordinates.
 BROADCAST_ROWS = 500_000
 
@@ -19,10 +22,11 @@ def is_frequent(rows: DataFrame, key: Sequence[str], share: float) -> Column:
 
     The keys are found now, in one pass with a Misra-Gries summary and without a shuffle of the rows.
     """
-    digest = F.xxhash64(*key)
-    frequent = rows.select(digest.alias("digest")).freqItems(["digest"], share).first()[0]
-    columns = ", ".join(f"`{column}`" for column in key)
-    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{item}L' for item in frequent)})" if frequent else "false")
+    digest = f"xxhash64({', '.join(f'`{column}`' for column in key)})"
+    digests = rows.selectExpr(f"{digest} AS digest").coalesce(MAX_SUMMARIES)
+    frequent = digests.freqItems(["digest"], share).first()[0]
+    # As text, because thousands of literals would cross into the JVM one by one.
+    return F.expr(f"{digest} IN ({', '.join(map(str, frequent))})" if frequent else "false")
 
 
 def lookup_join(

@@ -14,6 +14,8 @@ CALL = re.compile(r"\{(\w+)\((.*?)\)\}")
 
 EXPRESSIONS = {
     "band": "CASE WHEN $1 < 0.3 THEN 'LOW' WHEN $1 < 0.7 THEN 'MEDIUM' WHEN $1 >= 0.7 THEN 'HIGH' ELSE 'ERROR' END",
+    # DuckDB settles range checks by Parquet statistics, which leave out NaN.
+    "located": "coalesce(NOT isnan($1 + $2) AND abs($1) <= 90 AND abs($2) <= 180, false)",
     "number": (
         r"CASE WHEN regexp_full_match($1, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
         " AND isfinite(TRY_CAST(trim($1) AS DOUBLE)) THEN TRY_CAST(trim($1) AS DOUBLE) END"

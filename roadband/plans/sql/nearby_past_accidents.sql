@@ -3,7 +3,7 @@ SELECT accident_uuid, predicted_risk, count(severity) AS past_reports, avg(sever
        max(severity) AS max_severity
 FROM stored_predictions LEFT JOIN (
     SELECT accident_uuid, predicted_risk, severity
-    FROM (SELECT * FROM stored_predictions WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)
+    FROM (SELECT * FROM stored_predictions WHERE {located(latitude, longitude)})
     JOIN (SELECT * FROM history WHERE located AND severity BETWEEN 1 AND 4)
     ON start_lat BETWEEN latitude - 0.001 AND latitude + 0.001
     WHERE {metres(latitude, longitude, start_lat, start_lng)} <= 100

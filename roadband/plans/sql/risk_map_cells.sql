@@ -1,7 +1,7 @@
 -- uses: id_table
 WITH placed AS (
     SELECT n AS cells_per_degree, floor(n * latitude)::INT AS cell_y, floor(n * longitude)::INT AS cell_x, id_table.*
-    FROM id_table, (VALUES (1), (8), (64)) AS t(n) WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+    FROM id_table, (VALUES (1), (8), (64)) AS t(n) WHERE {located(latitude, longitude)}
 )
 SELECT cells_per_degree, cell_y, cell_x, count(*) AS accidents,
        count(*) FILTER (predicted_risk = 'HIGH') AS high_accidents,

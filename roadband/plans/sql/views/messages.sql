@@ -18,5 +18,5 @@ SELECT seq, received_at, payload_size,
        {time(start_time_text)} AS accident_time,
        {time(event_time_text)} AS event_time,
        accident_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND severity IS NOT NULL AS storable,
-       coalesce(abs(latitude) <= 90 AND abs(longitude) <= 180, false) AS located
+       {located(latitude, longitude)} AS located
 FROM objects

@@ -23,8 +23,8 @@ WITH inputs AS (
     FROM networks, generate_series(1, 4) AS t(u)
 ), layer1 AS (
     SELECT place, model_version,
-           list(tanh(tanh(x * cx + y * cy + cb) / (1 + exp(-(x * ix + y * iy + ib)))) / (1 + exp(-(x * ox + y * oy + ob)))
-                ORDER BY u) AS h
+           list(tanh(tanh(x * cx + y * cy + cb) / (1 + exp(-(x * ix + y * iy + ib))))
+                / (1 + exp(-(x * ox + y * oy + ob))) ORDER BY u) AS h
     FROM inputs JOIN units1 USING (model_version) GROUP BY ALL
 ), layer2 AS (
     SELECT place, model_version,

@@ -9,6 +9,7 @@ from roadband.functions.bands import HIGH
 from roadband.functions.places import CELL, PLACE, grid_cell, on_globe, touching_cells
 from roadband.model.bundle import SeverityModel
 from roadband.model.scoring import predict, probabilities
+from roadband.session import task_slots
 
 
 def zoom_cells(predictions: DataFrame, zooms: Sequence[int] = (1, 8, 64)) -> DataFrame:
@@ -60,6 +61,6 @@ def risk_surface(located: DataFrame, model: SeverityModel, cells_per_degree: int
         .toDF(*CELL, "past_reports")
     )
     # A cell is a few bytes but costly to score, so Spark's merging of partitions by size would leave too few tasks.
-    cells = cells.repartition(located.sparkSession.sparkContext.defaultParallelism)
+    cells = cells.repartition(task_slots(located.sparkSession))
     centres = cells.withColumns({name: (F.col(index) + 0.5) / cells_per_degree for name, index in zip(PLACE, CELL)})
     return predict(centres, probabilities(model)).select(*CELL, "past_reports", "risk_value", "predicted_risk")

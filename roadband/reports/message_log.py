@@ -45,8 +45,9 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     content = F.struct("latitude", "longitude", "severity").alias("content")
     # A scan reads its input twice, and the decoded columns are far smaller than the JSON.
     sent = materialize(storable(messages).select("accident_id", "seq", content), "deliveries").rows
-    paired = scan(with_blocks(sent, "seq"), ["accident_id"], "seq", previous={"last_content": F.col("content")})
-    per_accident = paired.groupBy("accident_id").agg(
+    key = ["accident_id"]
+    paired = scan(with_blocks(sent, "seq", key), key, "seq", previous={"last_content": F.col("content")})
+    per_accident = paired.groupBy(key).agg(
         F.count("*").alias("deliveries"),
         F.count_distinct("content.latitude", "content.longitude", "content.severity").alias("versions"),
         F.count_if(F.col("content") != F.col("last_content")).alias("changes"),

@@ -103,4 +103,4 @@ def risk_quantiles(writes: DataFrame) -> DataFrame:
 def _distinct_writes(writes: DataFrame, *columns: str) -> DataFrame:
     """Each write once, ready for a scan per accident."""
     distinct = writes.select("accident_id", "write_seq", *columns).distinct()
-    return with_blocks(distinct, "write_seq", like=writes)
+    return with_blocks(distinct, "write_seq", ["accident_id"], like=writes)

@@ -1,4 +1,4 @@
-"""The Spark session of the command line."""
+"""The Spark session of the command line, and what the library needs to know about any session."""
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,12 @@ def build_session(name: str = "roadband") -> SparkSession:
     return spark
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks are worth running at once. A cluster that grows on demand may have few executors just now."""
+    present = spark.sparkContext.defaultParallelism
+    return present if is_local(spark) else max(present, int(spark.conf.get(PARTITIONS_SETTING)))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from roadband.operators.ordered import numbered
+from roadband.session import task_slots
 from roadband.sources.folders import Location, Part, PartFolder, as_pattern
 
 MESSAGE_SCHEMA = "seq bigint, received_at timestamp, payload binary"
@@ -112,8 +113,7 @@ class SegmentLog(PartFolder):
 
     def _partitions(self, rows: int) -> int:
         """Every partition ends in a short segment, which wastes room in a reader's batch. So there should be few."""
-        keeps_slots_busy = min(rows // USEFUL_SEGMENT_ROWS, self.spark.sparkContext.defaultParallelism)
-        return max(1, keeps_slots_busy, ceil(rows / BULK_SEGMENT_ROWS))
+        return max(_useful_tasks(self.spark, rows), ceil(rows / BULK_SEGMENT_ROWS))
 
     def _last_seq(self, parts: list[Part]) -> int:
         highest = (self.read_parts([part]).agg(F.max("seq")).first()[0] for part in reversed(parts))
@@ -127,8 +127,7 @@ def import_log(table: DataFrame, path: str, batch_limit: int, order: str | None
     an interrupted replay resumes on the same segments.
     """
     spark = table.sparkSession
-    segments = max(1, min(batch_limit // USEFUL_SEGMENT_ROWS, spark.sparkContext.defaultParallelism))
-    log = SegmentLog(spark, path, table.schema.toDDL()).create(batch_limit // segments)
+    log = SegmentLog(spark, path, table.schema.toDDL()).create(batch_limit // _useful_tasks(spark, batch_limit))
     if not log.parts():
         log.append(_sorted(table, order) if order else table, in_order=bool(order))
     return log
@@ -177,6 +176,10 @@ class KafkaTopic:
         )
 
 
+def _useful_tasks(spark: SparkSession, rows: int) -> int:
+    return max(1, min(rows // USEFUL_SEGMENT_ROWS, task_slots(spark)))
+
+
 def _sorted(table: DataFrame, order: str) -> DataFrame:
     # The place in the file tells copies of a row apart, so that a flood of them can span several partitions.
     spread = table.withColumn("_copy", F.col("_metadata.row_index")).repartitionByRange(order, "_copy")

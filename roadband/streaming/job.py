@@ -1,5 +1,6 @@
 """What all streaming jobs share: settings, the checkpoint, and running live or until the input is drained."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadband.session import task_slots
 from roadband.sources.logs import BULK_SEGMENT_ROWS, DEFAULT_BATCH_LIMIT, StreamSource
 
 # No report is ever too late, so state is kept for good and must not live on the heap. The session may overrule these.
@@ -21,6 +23,9 @@ STATE_DEFAULTS = {
 
 DRILL_MESSAGE = "stopped on purpose by a recovery drill"
 
+# Streams that start from several threads must not take each other's defaults for the session's own.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -76,7 +81,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _defaults(self.spark, STATE_DEFAULTS):
+        with _STARTING, _defaults(self.spark, STATE_DEFAULTS):
             return writer.start()
 
     def catch_up(self, source: StreamSource, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
@@ -101,7 +106,7 @@ class StreamJob(ABC):
 
 def bulk_limit(spark: SparkSession) -> int:
     """A batch limit for backfills: a few large segments for every task slot."""
-    return 4 * BULK_SEGMENT_ROWS * spark.sparkContext.defaultParallelism
+    return 4 * BULK_SEGMENT_ROWS * task_slots(spark)
 
 
 @contextmanager

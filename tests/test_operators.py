@@ -18,10 +18,12 @@ from tests import brute_force
 from tests.compare import assert_same, rows
 
 
-def test_a_scan_equals_one_pass_per_key(spark):
+@pytest.mark.parametrize("only_hot", [(), ("key",)])
+def test_a_scan_equals_one_pass_per_key(spark, only_hot):
     random = Random(1)
     orders = sorted(random.sample(range(10_000), 599)) + [2**62]
-    data = [(random.choice("aabc"), order, random.randrange(5), random.choice([None, None, order])) for order in orders]
+    keys = ["hot"] * 50 + ["warm"] * 20 + [f"cold {n}" for n in range(80)]
+    data = [(random.choice(keys), order, random.randrange(5), random.choice([None, None, order])) for order in orders]
     expected, total, last = [], Counter(), {}
     for key, order, amount, mark in data:
         total[key] += amount
@@ -29,10 +31,10 @@ def test_a_scan_equals_one_pass_per_key(spark):
         last[key] = last.get(key) if mark is None else mark
 
     table = small_table(spark, data, "key string, at bigint, amount int, mark bigint")
-    blocked = with_blocks(table.repartition(5), "at")
+    blocked = with_blocks(table.repartition(5), "at", only_hot)
     scanned = scan(blocked, ["key"], "at", totals={"sum": F.col("amount")}, previous={"last": F.col("mark")})
     assert_same(scanned.select("key", "at", "sum", "last"), expected)
-    assert blocked.groupBy("block").count().agg(F.max("count")).first()[0] < len(data) / 10
+    assert blocked.groupBy(*only_hot, "block").count().agg(F.max("count")).first()[0] < len(data) / 10
 
 
 def test_numbers_have_no_gaps_between_partitions(spark):
