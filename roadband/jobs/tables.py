@@ -15,10 +15,10 @@ from roadband.sources.messages import storable
 from roadband.sources.predictions import (
     BAND_KEYED,
     BEFORE_ALL_WRITES,
-    ID_KEYED,
     LAYOUTS,
     REPORT_COLUMNS,
     as_writes,
+    id_keyed,
     newest_row,
     with_uuid,
 )
@@ -46,12 +46,12 @@ def load_writes(writes: DataFrame, *tables: KeyedTable) -> None:
         table.upsert(with_uuid(writes))
 
 
-def compare_layouts(writes: DataFrame, band_keyed: DataFrame, id_keyed: DataFrame) -> DataFrame:
+def compare_layouts(writes: DataFrame, by_band: DataFrame, by_id: DataFrame) -> DataFrame:
     """Per band, the number of writes and of rows that they left in each layout."""
     inputs = {
         "writes": writes.select("predicted_risk", "write_seq").distinct(),
-        "band_keyed_rows": band_keyed,
-        "id_keyed_rows": id_keyed,
+        "band_keyed_rows": by_band,
+        "id_keyed_rows": by_id,
     }
     tagged = (rows.select("predicted_risk", F.lit(name).alias("input")) for name, rows in inputs.items())
     counts = (F.count_if(F.col("input") == name).alias(name) for name in inputs)
@@ -60,10 +60,9 @@ def compare_layouts(writes: DataFrame, band_keyed: DataFrame, id_keyed: DataFram
 
 def compact_log(writes: DataFrame, path: str) -> DataFrame:
     """Write each accident's last write, with the number of earlier writes that it supersedes."""
-    last = (F.max_by(column, "write_seq").alias(column) for column in ID_KEYED.columns if column != "accident_id")
-    distinct = writes.select(ID_KEYED.columns).distinct()
-    compacted = distinct.groupBy("accident_id").agg(*last, (F.count("*") - 1).alias("superseded_writes"))
-    return store(compacted, path).rows
+    # Counting needs every write to cross a shuffle, so it is done apart, on two columns.
+    counts = writes.groupBy("accident_id").agg((F.count_distinct("write_seq") - 1).alias("superseded_writes"))
+    return store(id_keyed(writes).join(counts, "accident_id"), path).rows
 
 
 def merge_writes(stored: DataFrame, writes: DataFrame, path: str) -> DataFrame:

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadband.operators.skew import MAX_SUMMARIES
+
 # What a report shows in place of a value in the rows that total over it.
 ALL = "ALL"
 
+TAIL_ROWS_PER_KEY = 20
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Each key's row with the highest ``version``, a SQL expression. Rows that tie are taken to be copies.
@@ -19,6 +23,18 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
     return rows.groupBy(*key).agg(*latest)
 
 
+def log_tail(log: DataFrame, key: Sequence[str], version: str, keys_wanted: int) -> DataFrame:
+    """An end of the log that holds the latest rows of its ``keys_wanted`` most recently written keys.
+
+    One narrow pass, made now, looks at the newest rows. If enough keys are among them, the result is a filter that
+    Parquet can skip files with, and nothing older is shuffled. If a few keys have flooded them, it is the whole log.
+    """
+    narrow = log.select(version, *key).coalesce(MAX_SUMMARIES)
+    newest = narrow.orderBy(F.desc(version)).limit(TAIL_ROWS_PER_KEY * keys_wanted)
+    start, keys_found = newest.agg(F.min(version), F.count_distinct(*key)).first()
+    return log.where(F.col(version) >= start) if keys_found >= keys_wanted else log
+
+
 def first_rows(rows: DataFrame, count: int, *order: str | Column) -> DataFrame:
     """The first ``count`` rows, with ``row_no`` from 1. Each task keeps only its own first; nothing is sorted whole."""
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")

@@ -11,12 +11,12 @@ MIDDLE_OF_THE_TABLE = "8" + "0" * 31
 
 def serve_latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 latest predictions of the band-keyed table, in the short form."""
-    return serving.latest_summary(band_keyed(Dataset(spark, data_dir).writes))
+    return serving.latest_summary(band_keyed(Dataset(spark, data_dir).writes, latest=serving.SUMMARY_ROWS))
 
 
 def serve_latest_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 latest predictions of the id-keyed table, with every stored column."""
-    return serving.latest_details(id_keyed(Dataset(spark, data_dir).writes))
+    return serving.latest_details(id_keyed(Dataset(spark, data_dir).writes, latest=serving.DETAIL_ROWS))
 
 
 def serve_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:

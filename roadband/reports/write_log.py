@@ -10,6 +10,8 @@ from roadband.functions.numbers import is_finite
 from roadband.functions.times import utc_date
 from roadband.operators.latest import ALL
 from roadband.operators.ordered import scan, with_blocks
+from roadband.operators.skew import lookup_join
+from roadband.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
 SKETCH_BITS = 14
@@ -20,22 +22,31 @@ QUANTILE_ACCURACY = 1000
 
 def as_of(writes: DataFrame, moment: datetime) -> DataFrame:
     """Each accident's prediction according to the reports sent before ``moment``, next to its band today."""
-    values = ["predicted_risk", "risk_value", "actual_severity"]
-    distinct = _distinct_writes(writes, *values, "event_time")
-    counted = scan(distinct, ["accident_id"], "write_seq", totals={"write_no": F.lit(1)})
-    visible_no = F.when(F.col("event_time") < F.lit(moment), F.col("write_no"))
-    per_accident = counted.groupBy("accident_id").agg(
-        *(F.max_by(column, visible_no).alias(column) for column in ("write_seq", *values)),
-        F.max_by("predicted_risk", "write_no").alias("current_risk"),
-        (F.max("write_no") - F.max(visible_no)).alias("later_writes"),
+    key, seq = ["accident_id"], F.col("write_seq")
+    visible = F.coalesce(F.col("event_time") < F.lit(moment), F.lit(False))
+    values = ["write_seq", "predicted_risk", "risk_value", "actual_severity"]
+    per_accident = writes.groupBy(key).agg(
+        *(F.max_by(column, F.when(visible, seq)).alias(column) for column in values),
+        F.max_by("predicted_risk", seq).alias("current_risk"),
     )
-    return per_accident.where(F.col("later_writes").isNotNull())
+    then = materialize(per_accident.where(seq.isNotNull()), "as-of")
+
+    # Whatever comes after the last visible write is itself not visible.
+    unseen = writes.where(~visible).select(*key, seq.alias("unseen_seq"))
+    later = (
+        lookup_join(unseen, then.rows.select(*key, seq), key, lookup_size=then.size)
+        .where(F.col("unseen_seq") > seq)
+        .groupBy(key)
+        .agg(F.count_distinct("unseen_seq").alias("later_writes"))
+    )
+    return then.rows.join(later, key, "left").fillna(0, "later_writes")
 
 
 def band_spells(writes: DataFrame) -> DataFrame:
     """One row per unbroken run of an accident's writes in the same band, with the stretch of the log that it covers."""
     key, band = ["accident_id"], F.col("predicted_risk")
-    paired = scan(_distinct_writes(writes, "predicted_risk"), key, "write_seq", previous={"previous_risk": band})
+    once_each = with_blocks(writes.select(*key, "write_seq", band).distinct(), "write_seq", key, like=writes)
+    paired = scan(once_each, key, "write_seq", previous={"previous_risk": band})
     begins = ~band.eqNullSafe(F.col("previous_risk"))
     numbered = scan(paired, key, "write_seq", totals={"spell_no": begins.cast("int")})
 
@@ -98,9 +109,3 @@ def risk_quantiles(writes: DataFrame) -> DataFrame:
     return days.select("event_day", "writes", F.posexplode("quantiles").alias("index", "risk_value")).select(
         "event_day", F.lit(list(QUANTILE_PERCENTS))[F.col("index")].alias("quantile_percent"), "writes", "risk_value"
     )
-
-
-def _distinct_writes(writes: DataFrame, *columns: str) -> DataFrame:
-    """Each write once, ready for a scan per accident."""
-    distinct = writes.select("accident_id", "write_seq", *columns).distinct()
-    return with_blocks(distinct, "write_seq", ["accident_id"], like=writes)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadband.functions.keys import accident_uuid
-from roadband.operators.latest import latest_per_key
+from roadband.operators.latest import latest_per_key, log_tail
 from roadband.sources.folders import Location
 from roadband.sources.keyed_table import KeyedTable, Layout
 
@@ -56,14 +56,17 @@ def with_uuid(writes: DataFrame) -> DataFrame:
     return writes.withColumn("accident_uuid", accident_uuid(F.col("accident_id")))
 
 
-def band_keyed(writes: DataFrame) -> DataFrame:
-    """The band-keyed table that a write log leaves behind. Only the surviving writes pay for a UUID."""
-    return with_uuid(latest_per_key(writes, ["predicted_risk", "accident_id"], "write_seq")).select(BAND_KEYED.columns)
+def band_keyed(writes: DataFrame, latest: int | None = None) -> DataFrame:
+    """The band-keyed table that a write log leaves behind, or a part of it that holds so many ``latest`` rows.
+
+    Only the surviving writes pay for a UUID.
+    """
+    return with_uuid(_surviving(writes, ["predicted_risk", "accident_id"], latest)).select(BAND_KEYED.columns)
 
 
-def id_keyed(writes: DataFrame) -> DataFrame:
-    """The id-keyed table that a write log leaves behind."""
-    return ID_KEYED.current_rows(writes)
+def id_keyed(writes: DataFrame, latest: int | None = None) -> DataFrame:
+    """The id-keyed table that a write log leaves behind, or a part of it that holds so many ``latest`` rows."""
+    return _surviving(writes, ["accident_id"], latest).select(ID_KEYED.columns)
 
 
 def newest_row(*columns: str) -> list[Column]:
@@ -73,3 +76,7 @@ def newest_row(*columns: str) -> list[Column]:
     """
     age = F.struct(F.col("event_time").isNull(), -F.unix_micros("event_time"), F.col("predicted_risk"))
     return [F.min_by(column, age).alias(column) for column in columns]
+
+
+def _surviving(writes: DataFrame, key: list[str], latest: int | None) -> DataFrame:
+    return latest_per_key(log_tail(writes, key, "write_seq", latest) if latest else writes, key, "write_seq")

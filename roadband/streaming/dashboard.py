@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadband.model.bundle import load_current
 from roadband.model.scoring import predict, probabilities
-from roadband.operators.latest import first_rows, latest_per_key, share
+from roadband.operators.latest import first_rows, latest_per_key, log_tail, share
 from roadband.operators.skew import thin_out
 from roadband.reports.serving import SUMMARY_ROWS
 from roadband.sources.folders import BatchOutput
@@ -89,12 +89,12 @@ class LatestPoints(StreamJob):
         self.count = count
         self.points = BatchOutput(spark, f"{folder}/points", POINT_SCHEMA)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return predict(storable(stream), probabilities(self.model)).withColumnRenamed("severity", "actual_severity")
-
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        # Only the end of a batch can reach the list, so the rest is never scored.
+        recent = log_tail(storable(batch), ["accident_id"], "seq", self.count)
+        scored = predict(recent, probabilities(self.model)).withColumnRenamed("severity", "actual_severity")
         shown = self.points.read_last(before=batch_no).drop("row_no")
-        candidates = shown.unionByName(batch.select(shown.columns))
+        candidates = shown.unionByName(scored.select(shown.columns))
         current = latest_per_key(candidates, ["predicted_risk", "accident_id"], "seq")
         self.points.write(first_rows(current, self.count, F.desc("seq")), batch_no)
 

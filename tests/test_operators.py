@@ -11,6 +11,7 @@ from roadband.functions.places import chord_metres, position
 from roadband.operators import skew
 from roadband.operators.boxes import SPACE
 from roadband.operators.components import connected_components
+from roadband.operators.latest import first_rows, latest_per_key, log_tail
 from roadband.operators.ordered import numbered, scan, with_blocks
 from roadband.operators.proximity import linking_edges, totals_within
 from roadband.workspace import small_table
@@ -50,6 +51,18 @@ def test_numbers_survive_the_loss_of_the_cache(spark, lose_cache):
         assert_same(result, [(value, value + 5000) for value in range(-4999, 1)])
 
 
+@pytest.mark.parametrize(("flood", "tail_size"), [(0, 60), (900, 1000)])
+def test_a_log_tail_holds_the_latest_keys(spark, flood, tail_size):
+    log = spark.range(1000).selectExpr("id AS version", f"if(id < {1000 - flood}, id % 7, -1) AS key")
+
+    def three_latest(writes):
+        return first_rows(latest_per_key(writes, ["key"], "version"), 3, F.desc("version"))
+
+    tail = log_tail(log, ["key"], "version", 3)
+    assert tail.count() == tail_size
+    assert_same(three_latest(tail), three_latest(log))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_lookup_join_equals_a_plain_one(spark, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))

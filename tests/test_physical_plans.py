@@ -56,7 +56,11 @@ def test_range_checks_reach_the_scan(plan, name):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(start_lat,-90", plan(name))
 
 
-@pytest.mark.parametrize("name", ["band_change_history", "predictions_as_of"])
-def test_no_window_spans_all_writes_of_an_accident(plan, name):
+def test_the_latest_rows_are_read_from_the_end_of_the_log(plan):
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(write_seq,", plan("serve_latest_summary"))
+
+
+@pytest.mark.parametrize("name", ["band_change_history", "redelivery_audit"])
+def test_no_window_spans_all_rows_of_a_hot_accident(plan, name):
     windows = re.findall(r"windowspecdefinition\((.*?) ASC", plan(name))
     assert windows and all("block" in window for window in windows)
