@@ -15,29 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadband.functions import csv_text
 from roadband.functions.structs import expand_once
-from roadband.operators.ordered import scan
-from roadband.operators.skew import lookup_join
+from roadband.sources import csv_chunks
 from roadband.sources.folders import Location, as_literal, as_pattern
 from roadband.sources.logs import file_stream
-from roadband.workspace import materialize
 
 DELIVERY_SCHEMA = "file_id bigint, file_name string, file_bytes binary"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_KEY = ["file_id", "file_name"]
 
-UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
-
-# RFC 4180. A quote only opens a field at its start. Possessive quantifiers keep long fields off the JVM's stack.
-OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-FIELD = rf'(?:{OPEN_QUOTE}"?)?+[^,\r\n]*+'
-RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
-ENDS_INSIDE_QUOTES = rf"\A(?:{FIELD},)*+{OPEN_QUOTE}\z"
-
-# Up to this size a file is read in one piece. Larger ones are read in blocks of lines.
-WHOLE_FILE_BYTES = 64 << 20
-
-# Up to this size the task that read a file also parses it. The records of larger ones are shared out.
+# Up to this size one task reads and parses a file, which takes several times as much memory. Larger files in a folder
+# are read in chunks; the records of larger files in a table are shared out.
 ONE_TASK_BYTES = 8 << 20
 RECORDS_PER_SHARE = 4096
 
@@ -73,7 +62,7 @@ class DropFolder:
     def stream(self, batch_limit: int | None) -> DataFrame:
         """The ``path`` of each new file. Spark's file stream passes over files of zero bytes."""
         reader = file_stream(self.spark, batch_limit).format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        return reader.load(as_literal(self.path)).select("path")
+        return reader.load(as_pattern(self.path)).select("path")
 
 
 def open_deliveries(spark: SparkSession, path: str) -> DropFolder | DeliveryTable:
@@ -84,7 +73,7 @@ def open_deliveries(spark: SparkSession, path: str) -> DropFolder | DeliveryTabl
 
 def field(position: Column) -> Column:
     """The text of the row's field at a position counted from 0; null if it is empty or the record is too short."""
-    return F.nullif(_unquoted(F.get("fields", position)), F.lit(""))
+    return F.nullif(csv_text.unquoted(F.get("fields", position)), F.lit(""))
 
 
 def records_of_arrivals(batch: DataFrame) -> DataFrame:
@@ -102,16 +91,16 @@ def records_of_files(files: DataFrame, one_task_bytes: int = ONE_TASK_BYTES) ->
     return _with_fields(_record_texts(files.where(~is_large)).unionByName(shared_out))
 
 
-def records_of_paths(spark: SparkSession, paths: list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def records_of_paths(spark: SparkSession, paths: list[str], one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
     """Split the files at or below these paths."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     listing = reader.load([as_literal(path) for path in paths])
-    is_large = F.col("length") > whole_file_bytes
+    is_large = F.col("length") > one_task_bytes
     small = listing.where(~is_large).select(*_file_key(), F.col("content").alias("file_bytes"))
     texts = _record_texts(small.unionByName(_empty_files(listing)))
     large = [as_literal(row.path) for row in listing.where(is_large).select("path").collect()]
     if large:
-        texts = texts.unionByName(_record_texts_by_line(spark.read.text(large, lineSep="\n")))
+        texts = texts.unionByName(csv_chunks.record_texts(_lines(spark, large), FILE_KEY))
     return _with_fields(texts)
 
 
@@ -123,89 +112,25 @@ def _empty_files(listing: DataFrame) -> DataFrame:
 
 
 def _record_texts(files: DataFrame) -> DataFrame:
-    as_utf8 = F.col("file_bytes").cast("string")
-    encoding = F.when(F.is_valid_utf8(as_utf8), UTF_8).otherwise(LATIN_1)
-    text = _without_byte_order_mark(_decoded(F.col("file_bytes"), F.col("encoding")))
-    split = files.withColumn("encoding", encoding).select(
-        *FILE_KEY, "encoding", expand_once(F.struct(F.regexp_extract_all(text, F.lit(RECORD), 0))).alias("texts")
+    data = F.col("file_bytes")
+    text = csv_text.without_byte_order_mark(csv_text.decoded(data, F.col("encoding")))
+    split = files.withColumn("encoding", csv_text.encoding_name(csv_text.is_utf8(data))).select(
+        *FILE_KEY, "encoding", expand_once(F.struct(csv_text.split_records(text))).alias("texts")
     )
-    headed = split.select("*", expand_once(F.struct(_header(F.get("texts", 0)))).alias("header"))
+    headed = split.select("*", expand_once(F.struct(csv_text.column_names(F.get("texts", 0)))).alias("header"))
     numbered = headed.select(*FILE_KEY, "encoding", "header", F.posexplode_outer("texts").alias("record_no", "text"))
     return numbered.withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
 
 
-def _record_texts_by_line(text_files: DataFrame) -> DataFrame:
-    """Split files that no single task should read: Spark cuts them into blocks of lines, which are joined up again."""
-    lines = materialize(_described_lines(text_files), "csv-lines").rows
-    in_order = F.array_sort(F.collect_list(F.struct("block", "line_no", F.decode("line", LATIN_1).alias("line"))))
-    record = F.encode(F.array_join(in_order["line"], "\n"), LATIN_1).alias("bytes")
-    records = materialize(_with_record_no(lines).groupBy(*FILE_KEY, "record_no").agg(record), "csv-records").rows
-
-    text = F.regexp_extract(_decoded(F.col("bytes"), F.col("encoding")), RECORD, 0)
-    encodings = lines.groupBy(FILE_KEY).agg(F.when(F.bool_and("valid"), UTF_8).otherwise(LATIN_1).alias("encoding"))
-    files = encodings.join(records.where("record_no = 0"), FILE_KEY, "left").select(
-        *FILE_KEY, "encoding", _header(text).alias("header"), F.lit(0).alias("record_no"), text.alias("text")
-    )
-    files = materialize(files, "csv-headers")
-    headers = files.rows.drop("record_no", "text")
-    headed = lookup_join(records.where("record_no > 0"), headers, FILE_KEY, lookup_size=files.size)
-    return headed.withColumn("text", text).drop("bytes").unionByName(files.rows)
-
-
-def _described_lines(text_files: DataFrame) -> DataFrame:
-    """Each line's bytes and place, and whether it ends inside quotes if it starts outside them, or inside."""
-    line = F.col("value")
-    return text_files.select(
-        *_file_key(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        line.cast("binary").alias("line"),
-        F.is_valid_utf8(line).alias("valid"),
-        line.isin("", "\r").alias("blank"),
-        line.rlike(ENDS_INSIDE_QUOTES).cast("int").alias("opens"),
-        F.concat(F.lit('"'), line).rlike(ENDS_INSIDE_QUOTES).cast("int").alias("stays_open"),
-    )
-
-
-def _with_record_no(lines: DataFrame) -> DataFrame:
-    """Number the records, and drop the blank lines between them. A record begins where a line starts outside quotes.
-
-    That depends on all earlier lines. Each of them keeps the state, flips it, or settles it by ending the same way
-    however it starts. So a line starts inside quotes if an odd number of lines has opened since the last that settled.
-    """
-    lines = scan(lines, FILE_KEY, "line_no", totals={"opened": F.col("opens")})
-    opened_before = F.col("opened") - F.col("opens")
-    settles = F.col("opens") == F.col("stays_open")
-    lines = scan(lines, FILE_KEY, "line_no", previous={"settled_at": F.when(settles, opened_before)})
-    inside = (opened_before - F.coalesce("settled_at", F.lit(0))) % 2 == 1
-    lines = scan(lines.where(inside | ~F.col("blank")), FILE_KEY, "line_no", totals={"begun": (~inside).cast("int")})
-    return lines.withColumn("record_no", F.col("begun") - 1)
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Spark's text reader skips a byte-order mark, and hands on the other bytes whether they are UTF-8 or not."""
+    block = F.col("_metadata.file_block_start").alias("block")
+    lines = spark.read.text(paths, lineSep="\n")
+    return lines.select(*_file_key(), block, F.col("value").cast("binary").alias("bytes"))
 
 
 def _with_fields(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("fields", _split(F.col("text"))).drop("text")
-
-
-def _split(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def _header(record: Column) -> Column:
-    return F.coalesce(F.transform(_split(record), _unquoted), F.array().cast("array<string>"))
-
-
-def _unquoted(text: Column) -> Column:
-    inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.startswith('"') & text.endswith('"'), inner).otherwise(text)
-
-
-def _decoded(data: Column, encoding: Column) -> Column:
-    return F.when(encoding == UTF_8, data.cast("string")).otherwise(F.decode(data, LATIN_1))
-
-
-def _without_byte_order_mark(text: Column) -> Column:
-    return F.regexp_replace(text, "\\A\ufeff", "")
+    return texts.withColumn("fields", csv_text.split_fields(F.col("text"))).drop("text")
 
 
 def _file_key() -> list[Column]:

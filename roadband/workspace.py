@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cache
@@ -33,22 +33,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/roadband/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str, **measures: Column) -> Stored:
+def store(rows: DataFrame, path: str, options: Mapping | None = None, **measures: Column) -> Stored:
     """Write a new Parquet table, taking its row count and any further aggregates in the same pass.
 
     Fails if the path exists: nothing in this library overwrites data.
     """
     observation = Observation()
     named = (value.alias(name) for name, value in measures.items())
-    rows.observe(observation, F.count("*").alias("_size"), *named).write.parquet(path)
+    rows.observe(observation, F.count("*").alias("_size"), *named).write.options(**(options or {})).parquet(path)
     observed = dict(observation.get)
     size = observed.pop("_size")
     return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path), size, observed)
 
 
-def materialize(rows: DataFrame, purpose: str, **measures: Column) -> Stored:
+def materialize(rows: DataFrame, purpose: str, options: Mapping | None = None, **measures: Column) -> Stored:
     """Cut lineage with a table in the shared folder, which outlives any executor."""
-    return store(rows, new_folder(rows.sparkSession, purpose), **measures)
+    return store(rows, new_folder(rows.sparkSession, purpose), options, **measures)
 
 
 @contextmanager

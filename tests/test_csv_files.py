@@ -33,6 +33,7 @@ def contents() -> dict[str, bytes]:
         "late-bad-byte.csv": csv_bytes(table(100)) + b"\xe9,last",
         "stray-quote.csv": csv_bytes([HEADER]) + b'a,5" tall,c\n"x\ny",z\n' * 40 + b"d,e\n",
         "long-field.csv": csv_bytes([HEADER, ["line\n" * 9000, '""' * 9000], ["after"]]),
+        "header-of-many-lines.csv": b"\n" * 90 + csv_bytes([["a\n\n\n\n\nb", "c"], ["1", "2"]]),
         "blank-lines.csv": b"\n\r\n" * 40,
         "empty.csv": b"",
     }
@@ -76,11 +77,13 @@ def test_files_in_a_folder(spark, contents, folder):
     assert_same(actual_rows(open_deliveries(spark, folder).records()), expected_rows(contents))
 
 
-def test_large_files_are_read_in_blocks_that_may_begin_inside_quotes(spark, contents, folder):
+@pytest.mark.parametrize("lines_per_chunk", [3, 10_000])
+def test_large_files_are_read_in_chunks_that_may_begin_inside_quotes(spark, contents, folder, lines_per_chunk):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", lines_per_chunk)
     session.conf.set("spark.sql.files.openCostInBytes", "1")
-    assert_same(actual_rows(records_of_paths(session, [folder], whole_file_bytes=100)), expected_rows(contents))
+    assert_same(actual_rows(records_of_paths(session, [folder], one_task_bytes=100)), expected_rows(contents))
 
 
 def test_a_later_delivery_has_a_higher_id(spark, tmp_path):
