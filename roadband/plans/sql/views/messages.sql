@@ -1,6 +1,6 @@
 WITH objects AS (
     SELECT seq, make_timestamp(epoch_us(received_at)) AS received_at, octet_length(payload) AS payload_size,
-           TRY_CAST(decode(payload, 'replace') AS JSON) AS j
+           TRY_CAST(try(decode(payload)) AS JSON) AS j
     FROM accident_messages
 )
 SELECT seq, received_at, payload_size,
