@@ -58,14 +58,16 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def lose_cache(spark):
-    """A function that drops every cached block, as the loss of all executors would."""
+def lose_executors(spark):
+    """A function that drops every cached block and shuffle output, as the loss of all executors would."""
+    context = spark.sparkContext._jsc
 
     def lose() -> None:
-        kept = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        environment, kept = context.sc().env(), list(context.getPersistentRDDs())
         assert kept
-        for rdd in kept:
-            rdd.unpersist(True)
+        for rdd_id in kept:
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
     return lose
 

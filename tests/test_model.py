@@ -103,15 +103,14 @@ def test_a_model_depends_on_nothing_but_its_own_rows(examples):
     assert len(other.models) == 2 and other.rows == 3600 and alone.model.scaler.lat_max < 45
 
 
-def test_losing_the_cached_shards_does_not_change_the_model(examples, lose_cache, monkeypatch):
+def test_losing_executors_between_epochs_does_not_change_the_model(examples, lose_executors, monkeypatch):
     undisturbed, run_epoch = train(examples, QUICK).model, training._run_epoch
 
-    def run_epoch_then_lose_cache(*arguments):
+    def run_epoch_then_lose(*arguments):
         run_epoch(*arguments)
-        monkeypatch.undo()
-        lose_cache()
+        lose_executors()
 
-    monkeypatch.setattr(training, "_run_epoch", run_epoch_then_lose_cache)
+    monkeypatch.setattr(training, "_run_epoch", run_epoch_then_lose)
     assert train(examples, QUICK).model.scores_like(undisturbed)
 
 

@@ -44,10 +44,10 @@ def test_numbers_have_no_gaps_between_partitions(spark):
         assert_same(result, list(zip([*range(200, 300), *range(700, 1000)], range(7, 407))))
 
 
-def test_numbers_survive_the_loss_of_the_cache(spark, lose_cache):
+def test_numbers_survive_the_loss_of_executors(spark, lose_executors):
     in_order = spark.range(5000).selectExpr("-id AS value").repartitionByRange(6, "value").sortWithinPartitions("value")
     with numbered(in_order, "number") as result:
-        lose_cache()
+        lose_executors()
         assert_same(result, [(value, value + 5000) for value in range(-4999, 1)])
 
 
