@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadband.llm.embedding_dedup import near_duplicate_vectors
+from roadband.llm.html_extraction import extract_main_text
 from roadband.llm.language_id import identify_languages, train_language_model
 from roadband.llm.line_dedup import deduplicate_lines
 from roadband.llm.minhash_dedup import near_duplicate_classes
@@ -52,6 +53,11 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, learned from three quarters of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
