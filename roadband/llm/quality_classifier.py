@@ -18,10 +18,14 @@ from roadband.llm.arrays import sigmoid
 from roadband.llm.frames import annotate, column, settle
 from roadband.llm.sampling import excerpt, sample_per_label
 
-LEVEL = 3
+# Lower levels search so little of a dictionary that chance decides which one wins.
+LEVEL = 6
 
 # A long text would soon serve as its own dictionary, so it is compressed in passages.
-PASSAGE_BYTES = 2048
+PASSAGE_BYTES = 1024
+
+# How much of a sampled document goes into a dictionary.
+EXCERPT_CHARS = 2048
 
 # Every text counts as if it had this many more bytes of typical good text, which steadies very short ones.
 PRIOR_BYTES = 128
@@ -61,14 +65,14 @@ def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 6000,
-    dictionary_bytes: int = 1 << 16,
+    dictionary_bytes: int = 1 << 17,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
 ) -> QualityModel:
     """Fit on at most ``sample_rows`` rows of ``labels``, half of them 1 (good) and half 0 (bad).
 
-    Each gives one passage to a dictionary, or its whole text to the calibration, which restores the labels' true
+    Each gives one excerpt to a dictionary, or its whole text to the calibration, which restores the labels' true
     proportions. Other labels, null ids and ids without a document are left out. An id with both labels counts for
     both, and of several texts under one id one is used. If a label never occurs, all texts score the same: the
     smoothed share of good labels, which is 0.5 without any.
@@ -84,7 +88,7 @@ def train_quality_model(
     sample = settle(chosen.groupBy("label", "draw").agg(F.max("text").alias("text")), "quality-sample").rows
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLD)) == 0
 
-    excerpts = sample.where(~calibrates).select("label", "draw", excerpt(F.col("text"), PASSAGE_BYTES)).collect()
+    excerpts = sample.where(~calibrates).select("label", "draw", excerpt(F.col("text"), EXCERPT_CHARS)).collect()
     passages = [[text.encode() for label, _, text in sorted(excerpts) if label == wanted] for wanted in (1, 0)]
     dictionaries = Dictionaries(*(_dictionary(part, dictionary_bytes) for part in passages))
 
