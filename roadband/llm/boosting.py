@@ -36,7 +36,7 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    columns: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3, penalty: float = 2.0
+    columns: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 6, rate: float = 0.3, penalty: float = 2.0
 ) -> BoostedTrees:
     """Newton boosting of the logistic loss, with splits chosen from histograms over each feature's quantiles."""
     edges = [np.unique(np.quantile(column, np.linspace(0, 1, BINS)[:-1], method="lower")) for column in columns]

@@ -53,7 +53,7 @@ class _Layout:
         if title and self.is_semantic and self.chance(0.2):
             title = self.element("header", self.random.choice(["", "entry-header"]), title)
         paragraph = self.random.choices(["p", "div", "br"], [8, 1, 1])[0]
-        count = self.random.choice([1, 2, 4, 8, 14] if self.is_named else [4, 6, 10])
+        count = self.random.choice([1, 1, 2, 3, 4, 6, 8, 14, 40] if self.is_named else [4, 6, 10])
         sections = ["".join(self.passage(paragraph) for _ in range(count))]
         if self.chance(0.2):
             sections += ["".join(self.passage(paragraph) for _ in range(self.random.randint(1, 4))) for _ in range(2)]
