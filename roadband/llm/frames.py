@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from roadband.operators.skew import lookup_join
 from roadband.workspace import Stored, materialize
@@ -18,6 +18,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 # Python works on about this much input at a time, so its memory does not depend on how Spark cuts its batches.
 SLICE_LENGTH = 1 << 20
 
+TYPICAL_ARRAY_LENGTH = 8
+
 Derive = Callable[[Column], Mapping[str, Column]]
 
 
@@ -51,15 +53,15 @@ def extend(rows: DataFrame, value: Column, derive: Derive) -> DataFrame:
 def extend_from(rows: DataFrame, key: Column, table: DataFrame | Stored, derive: Derive) -> DataFrame:
     """Add columns derived from the row of ``table`` with the same ``key``, as a struct that is null if there is none.
 
-    A plain table is joined by a shuffle, which suits keys that are nearly unique. A stored one is a narrow lookup, for
-    keys that may be hot.
+    A plain table is joined by a shuffle, which suits keys that are nearly unique. A stored one is a lookup for keys that
+    may be hot. It is broadcast only if its measured rows times its fields are few.
     """
     key_name, found = _unused_name(rows, "key"), _unused_name(rows, "found")
     keyed = rows.withColumn(key_name, key)
     source = table.rows if isinstance(table, Stored) else table
     packed = source.select(F.col("key").alias(key_name), F.struct(*source.drop("key").columns).alias(found))
     if isinstance(table, Stored):
-        joined = lookup_join(keyed, packed, [key_name], "left", table.size)
+        joined = lookup_join(keyed, packed, [key_name], "left", table.size * _field_count(source.schema))
     else:
         joined = keyed.join(packed.hint("shuffle_hash"), key_name, "left")
     return joined.withColumns(dict(derive(F.col(found)))).drop(key_name, found)
@@ -95,6 +97,12 @@ def slices(values: pa.Array, length: int) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
+def _field_count(kind: DataType) -> int:
+    if isinstance(kind, StructType):
+        return sum(_field_count(field.dataType) for field in kind)
+    return TYPICAL_ARRAY_LENGTH * _field_count(kind.elementType) if isinstance(kind, ArrayType) else 1
+
+
 def _unused_name(rows: DataFrame, stem: str) -> str:
     taken = {name.lower() for name in rows.columns}
     while stem in taken:

@@ -149,9 +149,7 @@ def _estimates(vectors: DataFrame, rules: Rules) -> Stored:
     means = (F.avg(F.col("moments")[i].cast("decimal(24, 14)")).cast("double") for i in range(dimensions * (dimensions + 1)))
     pooled = fits.groupBy("key").agg(F.array(*means).alias("moments"))
     whitened = annotate(pooled, F.col("moments"), whiten, "centre array<double>, whitening array<array<double>>")
-    estimates = settle(whitened.drop("moments"), "quality-estimates")
-    # An estimate is as wide as this many rows of an ordinary lookup, which matters for whether it is broadcast.
-    return Stored(estimates.rows, estimates.size * dimensions)
+    return settle(whitened.drop("moments"), "quality-estimates")
 
 
 def _distance(vector: Column, estimate: Column) -> Column:
