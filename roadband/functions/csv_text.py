@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 # Possessive quantifiers keep long fields off the JVM's stack.
 OPEN_QUOTE = r'"(?:[^"]++|"")*+'

@@ -26,11 +26,13 @@ FEW_ROWS_AT_A_TIME = {"parquet.block.row.count.limit": 4}
 def record_texts(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """``encoding``, ``header``, ``record_no`` and ``text`` of every record, from the header as number 0.
 
-    ``lines`` come straight from the files, with the file's key, the ``block`` they start in and their ``bytes``.
+    ``lines`` come straight from the files, with the file's key, the ``block`` they start in, their ``bytes``, and
+    a ``prefix`` to put before the first line of their block.
     """
     key = list(file_key)
     numbered = lines.withColumn("position", F.monotonically_increasing_id())
-    chunks = materialize(_described(numbered.mapInArrow(_pack, numbered.schema)), "csv-chunks", FEW_ROWS_AT_A_TIME)
+    packed = numbered.mapInArrow(_pack, numbered.schema).drop("prefix")
+    chunks = materialize(_described(packed), "csv-chunks", FEW_ROWS_AT_A_TIME)
     starts = materialize(_starts(chunks.rows, key), "csv-starts")
 
     texts = chunks.rows.select(*key, "block", "position", "bytes")
@@ -46,13 +48,17 @@ def record_texts(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each batch's lines into one row per file and block, at the position of its first line."""
+    last_place = None
     for batch in batches:
-        places = (batch[name] for name in batch.schema.names if name not in ("bytes", "position"))
+        places = [batch[name] for name in batch.schema.names if name not in ("bytes", "position")]
         moves_on = [pc.not_equal(place[1:], place[:-1]).to_numpy(zero_copy_only=False) for place in places]
         firsts = np.flatnonzero(np.r_[True, np.any(moves_on, axis=0)])
         runs = pa.ListArray.from_arrays(np.r_[firsts, len(batch)].astype(np.int32), batch["bytes"])
         joined = pc.binary_join(runs, pa.scalar(b"\n", batch["bytes"].type))
-        yield batch.take(firsts).set_column(batch.schema.get_field_index("bytes"), "bytes", joined)
+        begins_block = np.r_[[place[0] for place in places] != last_place, np.ones(len(firsts) - 1, bool)]
+        last_place, chunks, nothing = [place[-1] for place in places], batch.take(firsts), pa.scalar(b"", joined.type)
+        prefixed = pc.binary_join_element_wise(pc.if_else(begins_block, chunks["prefix"], nothing), joined, nothing)
+        yield chunks.set_column(batch.schema.get_field_index("bytes"), "bytes", prefixed)
 
 
 def _described(chunks: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ Deliveries differ from file to file, so they are split here with regular express
 Every reader returns the same columns:
 
 - ``file_id`` and ``file_name``, which together name a file and order it among the others;
-- ``encoding`` and ``header``, the file's list of column names;
+- ``encoding``, which is null if the file could not be opened, and ``header``, its list of column names;
 - ``record_no``, from 1. Each file, even an empty one, also has a row numbered 0 that stands for the file itself;
 - ``fields``, still quoted; :func:`field` reads one.
 """
 
-import pyarrow as pa
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +21,23 @@ from roadband.functions.structs import expand_once
 from roadband.sources import csv_chunks
 from roadband.sources.folders import Location, as_literal, as_pattern
 from roadband.sources.logs import file_stream
+from roadband.workspace import small_table
 
 DELIVERY_SCHEMA = "file_id bigint, file_name string, file_bytes binary"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_KEY = ["file_id", "file_name"]
 
-# Up to this size one task reads and parses a file, which takes several times as much memory. Larger files in a folder
-# are read in chunks; the records of larger files in a table are shared out.
+PASSED_OVER_SCHEMA = "file_id bigint, file_name string, is_empty boolean"
+
+# Up to this size one task reads and parses a file in a folder, which takes several times as much memory. Larger files
+# are read in chunks, with the same result.
 ONE_TASK_BYTES = 8 << 20
-RECORDS_PER_SHARE = 4096
+
+# Below its modification time, a file's id has this many bits of the hash of its name.
+NAME_BITS = 20
+
+# Spark's readers cannot open a file if its name, or that of a folder on the way to it, begins like this.
+HIDDEN = re.compile(r"/[_.]")
 
 
 class DeliveryTable:
@@ -50,17 +59,28 @@ class DeliveryTable:
 
 
 class DropFolder:
-    """A folder into which CSV files of any size are delivered. A file's id is its modification time."""
+    """A folder into which CSV files of any size are delivered. A file's id rises with its modification time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = Location(spark, path).require("folder of CSV files").path
 
     def records(self) -> DataFrame:
-        return records_of_paths(self.spark, [self.path])
+        return records_of_paths(self.spark, [self.path]).unionByName(records_of_passed_over(self.passed_over()))
+
+    def passed_over(self) -> DataFrame:
+        """The files for which Spark's readers give no row: those of zero bytes, and CSV files with hidden names."""
+        folder = Location(self.spark, self.path)
+        found, start = [], len(folder.uri())
+        for file in folder.files():
+            is_hidden = HIDDEN.search(file.path, start)
+            if file.path.lower().endswith(".csv") if is_hidden else not file.length:
+                found.append(file)
+        files = small_table(self.spark, found, "path string, length bigint, modified bigint")
+        return files.select(*_key_of(F.col("path"), F.col("modified")), (F.col("length") == 0).alias("is_empty"))
 
     def stream(self, batch_limit: int | None) -> DataFrame:
-        """The ``path`` of each new file. Spark's file stream passes over files of zero bytes."""
+        """The ``path`` of each new file, apart from those that are :meth:`passed_over`."""
         reader = file_stream(self.spark, batch_limit).format("binaryFile").schema(BINARY_FILE_SCHEMA)
         return reader.load(as_pattern(self.path)).select("path")
 
@@ -83,12 +103,17 @@ def records_of_arrivals(batch: DataFrame) -> DataFrame:
     return records_of_paths(batch.sparkSession, [row.path for row in batch.collect()])
 
 
-def records_of_files(files: DataFrame, one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
-    """Split files that are held whole in a ``file_bytes`` column."""
-    is_large = F.octet_length("file_bytes") > one_task_bytes
-    share = F.floor(F.col("record_no") / RECORDS_PER_SHARE)
-    shared_out = _record_texts(files.where(is_large)).repartition(*FILE_KEY, share)
-    return _with_fields(_record_texts(files.where(~is_large)).unionByName(shared_out))
+def records_of_files(files: DataFrame) -> DataFrame:
+    """Split files that are held whole in a ``file_bytes`` column, in one scan and without a shuffle."""
+    return _with_fields(_record_texts(files))
+
+
+def records_of_passed_over(files: DataFrame) -> DataFrame:
+    """Row 0 of each of these files, with no columns in its header."""
+    encoding = F.when(F.col("is_empty"), csv_text.UTF_8).alias("encoding")
+    nothing = F.array().cast("array<string>")
+    number = F.lit(0).cast("bigint").alias("record_no")
+    return files.select(*FILE_KEY, encoding, nothing.alias("header"), number, nothing.alias("fields"))
 
 
 def records_of_paths(spark: SparkSession, paths: list[str], one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
@@ -96,21 +121,13 @@ def records_of_paths(spark: SparkSession, paths: list[str], one_task_bytes: int
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     listing = reader.load([as_literal(path) for path in paths])
     is_large = F.col("length") > one_task_bytes
-    small = listing.where(~is_large).select(*_file_key(), F.col("content").alias("file_bytes"))
-    texts = _record_texts(small.unionByName(_empty_files(listing)))
-    large = [as_literal(row.path) for row in listing.where(is_large).select("path").collect()]
+    texts = _record_texts(listing.where(~is_large).select(*_file_key(), F.col("content").alias("file_bytes")))
+    large = [row.path for row in listing.where(is_large).select("path").collect()]
     if large:
-        texts = texts.unionByName(csv_chunks.record_texts(_lines(spark, large), FILE_KEY))
+        texts = texts.unionByName(csv_chunks.record_texts(_lines_with_marks(spark, large), FILE_KEY))
     return _with_fields(texts)
 
 
-def _empty_files(listing: DataFrame) -> DataFrame:
-    """Spark lists files of zero bytes, but returns no row for them."""
-    uris = listing.sparkSession.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
-    empty = uris.select(_file_name(F.col("uri"))).join(listing.select(*_file_key()), "file_name", "left_anti")
-    return empty.select(F.lit(0).cast("bigint").alias("file_id"), "file_name", F.lit(b"").alias("file_bytes"))
-
-
 def _record_texts(files: DataFrame) -> DataFrame:
     data = F.col("file_bytes")
     text = csv_text.without_byte_order_mark(csv_text.decoded(data, F.col("encoding")))
@@ -122,10 +139,19 @@ def _record_texts(files: DataFrame) -> DataFrame:
     return numbered.withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
 
 
+def _lines_with_marks(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Add the ``prefix`` that a block's first line has lost: a byte-order mark is text in a file that is not UTF-8."""
+    marked = [path for path in paths if Location(spark, path).starts_with(csv_text.BYTE_ORDER_MARK)]
+    invalid = _lines(spark, marked).where(~csv_text.is_utf8(F.col("bytes"))).select("file_name") if marked else None
+    names = [row.file_name for row in invalid.distinct().collect()] if marked else []
+    has_lost = F.col("file_name").isin(names) & (F.col("block") == 0)
+    return _lines(spark, paths).withColumn("prefix", F.when(has_lost, csv_text.BYTE_ORDER_MARK).otherwise(b""))
+
+
 def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Spark's text reader skips a byte-order mark, and hands on the other bytes whether they are UTF-8 or not."""
     block = F.col("_metadata.file_block_start").alias("block")
-    lines = spark.read.text(paths, lineSep="\n")
+    lines = spark.read.text([as_literal(path) for path in paths], lineSep="\n")
     return lines.select(*_file_key(), block, F.col("value").cast("binary").alias("bytes"))
 
 
@@ -134,10 +160,11 @@ def _with_fields(texts: DataFrame) -> DataFrame:
 
 
 def _file_key() -> list[Column]:
-    modified = F.unix_micros(F.col("_metadata.file_modification_time"))
-    return [modified.alias("file_id"), _file_name(F.col("_metadata.file_path"))]
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return _key_of(path, F.unix_millis(F.col("_metadata.file_modification_time")))
 
 
-def _file_name(uri: Column) -> Column:
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(path, r"\A\w+:/*", "/").alias("file_name")
+def _key_of(path: Column, modified_millis: Column) -> list[Column]:
+    name = F.regexp_replace(path, r"\A\w+:/*", "/")
+    file_id = F.shiftleft(modified_millis, NAME_BITS) + F.pmod(F.xxhash64(name), F.lit(1 << NAME_BITS))
+    return [file_id.alias("file_id"), name.alias("file_name")]

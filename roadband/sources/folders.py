@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from copy import copy
 from typing import NamedTuple
@@ -11,8 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadband.workspace import store
+
 PART_NAME = re.compile(r"(\d+)-(.+)")
 
+# How Hadoop prints the status of a file or folder.
+STATUS = re.compile(r"path=(.*?); isDirectory=(true|false)(?:; length=(\d+).*?)?; modification_time=(\d+)", re.DOTALL)
+
 
 def as_literal(path: str) -> str:
     """The path with its wildcard characters escaped, since Spark's readers take every path for a pattern."""
@@ -25,6 +30,12 @@ def as_pattern(path: str) -> str:
     return f"{parent}{slash}{{{name}}}"
 
 
+class FileStatus(NamedTuple):
+    path: str
+    length: int
+    modified_millis: int
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -66,6 +77,19 @@ class Location:
         # The string reads "{folder/one,folder/two}".
         return sorted(entry[:-1] for entry in listed.split(f"{self.uri()}/")[1:])
 
+    def files(self) -> Iterator[FileStatus]:
+        """Every file at or below this path, those that Spark's readers pass over included. One call per folder."""
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(self._files.listStatus(self._path))
+        for path, is_folder, length, modified in STATUS.findall(listed):
+            if is_folder == "true":
+                yield from Location(self.spark, path).files()
+            else:
+                yield FileStatus(path, int(length), int(modified))
+
+    def starts_with(self, prefix: bytes) -> bool:
+        with closing(self._files.open(self._path)) as file:
+            return all(file.read() == byte for byte in prefix)
+
     def modified_millis(self) -> int:
         return self._files.getFileStatus(self._path).getModificationTime()
 
@@ -90,15 +114,23 @@ class Location:
             (self / f"{prefix}{proposed}").make_folder()
         return proposed
 
-    def publish(self, name: str, write: Callable[["Location"], None]) -> None:
+    def generation(self, writer: str, above: Callable[[], int] = lambda: 0) -> int:
+        """A writer's number. Its first call fixes one that is higher than any other writer's, and than ``above()``."""
+        name = f"writer-{writer}"
+        if self.setting(name) is None:
+            names = self.names() if self.exists() else []
+            taken = [int(entry.rpartition("=")[2]) for entry in names if entry.startswith("_writer-")]
+            self.setting(name, str(max([0, above(), *taken]) + 1))
+        return int(self.setting(name))
+
+    def publish(self, name: str, write: Callable[["Location"], bool | None]) -> None:
         """Have ``write`` fill a hidden folder, then give that its name, so readers see all of it or nothing.
 
         If the name is taken, an earlier attempt got through and stays. The write still runs, because a stateful
-        stream only saves its state when its batch is computed.
+        stream only saves its state when its batch is computed. It may return False to withdraw what it wrote.
         """
         draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
-        write(draft)
-        if target.exists():
+        if write(draft) is False or target.exists():
             self._files.delete(draft._path, True)
         elif not self._files.rename(draft._path, target._path):
             raise OSError(f"could not rename {draft.path} to {target.path}")
@@ -131,8 +163,11 @@ class PartFolder:
     def next_part(self, label: str) -> Part:
         return Part(max((part.number for part in self.parts()), default=-1) + 1, label)
 
-    def write_part(self, part: Part, rows: DataFrame) -> None:
-        self.location.publish(part.name, lambda draft: rows.write.parquet(draft.path))
+    def write_part(self, part: Part, rows: DataFrame, even_if_empty: bool = True) -> None:
+        def write(draft: Location) -> bool | None:
+            return rows.write.parquet(draft.path) if even_if_empty else store(rows, draft.path).size > 0
+
+        self.location.publish(part.name, write)
 
     def read_parts(self, parts: list[Part]) -> DataFrame:
         """The rows of these parts. Parts added later do not change the result."""
@@ -148,13 +183,17 @@ class BatchOutput(PartFolder):
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path, f"{schema}, batch_no bigint")
 
-    def write(self, rows: DataFrame, batch_no: int) -> None:
-        self.write_part(Part(batch_no, "batch"), rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+    def write(self, rows: DataFrame, batch_no: int, even_if_empty: bool = True) -> None:
+        numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        self.write_part(Part(batch_no, "batch"), numbered, even_if_empty)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self.read_parts(self.parts())
 
+    def read_batch(self, batch_no: int) -> DataFrame:
+        return self.read_parts([part for part in self.parts() if part.number == batch_no]).drop("batch_no")
+
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch, or of the newest one before a given batch."""
         earlier = [part for part in self.parts() if before is None or part.number < before]

@@ -17,7 +17,7 @@ REQUIRED_COLUMNS = {
 }
 RECORD_KEY = [*FILE_KEY, "record_no"]
 
-MISSING_COLUMN = "missing_column"
+MISSING_COLUMN, HIDDEN_NAME = "missing_column", "hidden_name"
 
 REJECT_SCHEMA = "file_id bigint, file_name string, record_no bigint, accident_id string, reason string, bad_text string"
 
@@ -27,7 +27,7 @@ def check(records: DataFrame) -> DataFrame:
 
     ``valid`` marks a record of a complete file whose coordinates and severity are numbers; ranges are not checked.
     ``reason`` is set on what has to be set aside: the invalid records of a complete file, and row 0 of an incomplete
-    one, which stands for all its records.
+    or unopened one, which stands for all its records.
     """
     positions = {column: F.array_position("header", name).cast("int") - 1 for name, column in REQUIRED_COLUMNS.items()}
     placed = records.withColumns(positions)
@@ -47,11 +47,12 @@ def check(records: DataFrame) -> DataFrame:
 
     readable = is_complete() & is_record()
     fault = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in numbers))
+    file_fault = F.when(F.col("encoding").isNull(), HIDDEN_NAME).otherwise(MISSING_COLUMN)
     return typed.withColumns(
         {
             "accident_id": F.when(readable, F.col("accident_id")),
             "valid": readable & fault.isNull(),
-            "reason": F.when(readable, fault).when(~is_complete() & ~is_record(), MISSING_COLUMN),
+            "reason": F.when(readable, fault).when(~is_complete() & ~is_record(), file_fault),
             "bad_text": F.coalesce(*(F.when(readable & (fault == name), F.col(f"{name}_text")) for name in numbers)),
         }
     ).drop(*(f"{name}_text" for name in numbers))

@@ -3,13 +3,20 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from roadband.jobs.publishing import send_records
 from roadband.reports.deliveries import MANIFEST_SCHEMA, manifest
 from roadband.sources import records
-from roadband.sources.csv_files import records_of_arrivals
+from roadband.sources.csv_files import (
+    FILE_KEY,
+    PASSED_OVER_SCHEMA,
+    DropFolder,
+    records_of_arrivals,
+    records_of_passed_over,
+)
 from roadband.sources.folders import BatchOutput
-from roadband.sources.logs import MessageSink
+from roadband.sources.logs import MessageSink, StreamSource
 from roadband.streaming.job import StreamJob
 from roadband.workspace import cached
 
@@ -18,6 +25,7 @@ class FilePublisher(StreamJob):
     """Sends each new file's valid records to the message log once, and sets the rest aside in ``rejects``.
 
     The source is a drop folder or a table of files, and the batch limit counts files. The result is a manifest.
+    Files that a folder's stream passes over are found by listing it, and are set aside with the next batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, destination: MessageSink) -> None:
@@ -27,12 +35,27 @@ class FilePublisher(StreamJob):
         self.manifest = BatchOutput(spark, f"{folder}/manifest", MANIFEST_SCHEMA)
         # Tells this checkpoint's batches from those of any earlier one that wrote to the same log.
         self._sender = self.manifest.location.setting("sender", uuid.uuid4().hex)
+        self._passed_over = BatchOutput(spark, f"{folder}/passed-over", PASSED_OVER_SCHEMA)
+        self._source = None
+
+    def start(self, source: StreamSource, *arguments, **options) -> StreamingQuery:
+        self._source = source
+        return super().start(source, *arguments, **options)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(records.check(records_of_arrivals(batch))) as checked:
+        arrived = records_of_arrivals(batch)
+        if isinstance(self._source, DropFolder):
+            arrived = arrived.unionByName(records_of_passed_over(self._newly_passed_over(self._source, batch_no)))
+        with cached(records.check(arrived)) as checked:
             self.rejects.write(records.rejects(checked), batch_no)
             send_records(checked, self.destination, once_as=f"{self._sender}-{batch_no}")
             self.manifest.write(manifest(checked), batch_no)
 
     def read(self) -> DataFrame:
         return self.manifest.read()
+
+    def _newly_passed_over(self, folder: DropFolder, batch_no: int) -> DataFrame:
+        """They are written down first, so that a repeated batch sets aside the same files."""
+        new = folder.passed_over().join(self._passed_over.read(), FILE_KEY, "left_anti")
+        self._passed_over.write(new, batch_no, even_if_empty=False)
+        return self._passed_over.read_batch(batch_no)

@@ -8,8 +8,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from roadband.sources import csv_files
-from roadband.sources.csv_files import DropFolder, field, open_deliveries, records_of_files, records_of_paths
+from roadband.sources.csv_files import (
+    DropFolder,
+    field,
+    open_deliveries,
+    records_of_files,
+    records_of_passed_over,
+    records_of_paths,
+)
 from tests.compare import assert_same
 from tests.made_up import HEADER, as_arrow, csv_bytes
 
@@ -31,6 +37,8 @@ def contents() -> dict[str, bytes]:
         "with mark [1] + {2} 100%.csv": csv_bytes(table(200), "utf-8-sig", lineterminator="\r\n"),
         "latin.csv": csv_bytes(table(200), "latin-1", quoting=csv.QUOTE_ALL),
         "late-bad-byte.csv": csv_bytes(table(100)) + b"\xe9,last",
+        "latin-that-looks-marked.csv": b"\xef\xbb\xbf" + csv_bytes(table(300), "latin-1"),
+        "latin-with-only-a-mark-first.csv": b"\xef\xbb\xbf\n" + csv_bytes(table(20), "latin-1"),
         "stray-quote.csv": csv_bytes([HEADER]) + b'a,5" tall,c\n"x\ny",z\n' * 40 + b"d,e\n",
         "long-field.csv": csv_bytes([HEADER, ["line\n" * 9000, '""' * 9000], ["after"]]),
         "header-of-many-lines.csv": b"\n" * 90 + csv_bytes([["a\n\n\n\n\nb", "c"], ["1", "2"]]),
@@ -67,10 +75,9 @@ def folder(contents, tmp_path_factory):
     return str(path)
 
 
-@pytest.mark.parametrize("one_task_bytes", [csv_files.ONE_TASK_BYTES, 100])
-def test_files_in_a_table(spark, contents, one_task_bytes):
+def test_files_in_a_table(spark, contents):
     files = spark.createDataFrame(as_arrow("accident_files", [(n, *file) for n, file in enumerate(contents.items())]))
-    assert_same(actual_rows(records_of_files(files, one_task_bytes)), expected_rows(contents))
+    assert_same(actual_rows(records_of_files(files)), expected_rows(contents))
 
 
 def test_files_in_a_folder(spark, contents, folder):
@@ -83,7 +90,9 @@ def test_large_files_are_read_in_chunks_that_may_begin_inside_quotes(spark, cont
     session.conf.set("spark.sql.files.maxPartitionBytes", "8000")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", lines_per_chunk)
     session.conf.set("spark.sql.files.openCostInBytes", "1")
-    assert_same(actual_rows(records_of_paths(session, [folder], one_task_bytes=100)), expected_rows(contents))
+    empty = records_of_passed_over(DropFolder(session, folder).passed_over())
+    records = records_of_paths(session, [folder], one_task_bytes=100).unionByName(empty)
+    assert_same(actual_rows(records), expected_rows(contents))
 
 
 def test_a_later_delivery_has_a_higher_id(spark, tmp_path):
