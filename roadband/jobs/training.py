@@ -24,12 +24,12 @@ from roadband.model.bundle import (
 )
 from roadband.model.scaler import Scaler
 from roadband.model.scoring import predict, probabilities, probabilities_by, score_with_each
-from roadband.model.training import Recipe, train, train_together
+from roadband.model.training import Recipe, Training, train, train_together
 from roadband.sources import records
 from roadband.sources.csv_files import open_deliveries
 from roadband.sources.folders import Location
 from roadband.sources.history import held_out_column, is_usable
-from roadband.workspace import materialize, small_table, store
+from roadband.workspace import cached, materialize, small_table, store
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,11 @@ CHOICE_SCHEMA = (
     "validation_loss double, chosen boolean, test_accuracy double"
 )
 
+EPOCH_SCHEMA = (
+    "epoch int, train_rows bigint, test_rows bigint, batches bigint, "
+    "train_loss double, train_accuracy double, test_loss double, test_accuracy double"
+)
+
 # Small steps and no dropout: a trained model should be nudged, not shaken.
 FINE_TUNING = Recipe(epochs=5, learning_rate=0.001, dropout=0.0)
 
@@ -54,33 +59,44 @@ class Release:
     model: SeverityModel
     path: str
     held_out: DataFrame
-    report: dict[str, float | int | None]
+    report: dict[str, float | int | list | None]
 
 
-def train_from_files(spark: SparkSession, source: str, models: str, recipe: Recipe = Recipe()) -> Release:
+def train_from_files(
+    spark: SparkSession, source: str, models: str, recipe: Recipe = Recipe(), validate: bool = False
+) -> Release:
     """Train on the CSV files at ``source``, leaving out and counting the records that are not usable."""
     checked = records.check(open_deliveries(spark, source).records()).where(records.is_complete() & records.is_record())
     columns = [*records.RECORD_KEY, "latitude", "longitude", "severity", held_out_column(), is_usable().alias("usable")]
     parsed = materialize(checked.select(columns), "records", unusable=F.count_if(~F.col("usable")))
     counts = {"records": parsed.size, "unusable_records": parsed.measures["unusable"]}
-    return train_and_release(parsed.rows.where("usable"), models, recipe, notes=counts)
+    return train_and_release(parsed.rows.where("usable"), models, recipe, notes=counts, validate=validate)
 
 
 def train_and_release(
-    examples: DataFrame, models: str, recipe: Recipe = Recipe(), after_version: int = 0, notes: dict | None = None
+    examples: DataFrame,
+    models: str,
+    recipe: Recipe = Recipe(),
+    after_version: int = 0,
+    notes: dict | None = None,
+    validate: bool = False,
 ) -> Release:
     """Train on the rows that are not held out, save the model with its scaler, and test it on the others.
 
-    The figures, with any ``notes``, are logged and kept in the release's folder.
+    The figures, with any ``notes``, are logged and kept in the release's folder. With ``validate`` they include
+    the ``epochs``, each of which is measured on both sets and logged as it ends.
     """
-    spark = examples.sparkSession
-    training = train(examples.where("NOT held_out"), recipe)
+    spark, notes = examples.sparkSession, dict(notes or {})
+    if validate:
+        training, notes["epochs"] = _train_and_validate(examples, recipe)
+    else:
+        training = train(examples.where("NOT held_out"), recipe)
     path = save_next_release(spark, training.model, models, after_version)
     model = load_current(spark, path)
 
     scored = predict(examples.where("held_out"), probabilities(model))
     tested = materialize(scored, "held-out", **metrics.quality(), **metrics.recalls())
-    report = {**(notes or {}), "train_rows": training.rows, "test_rows": tested.size, **tested.measures}
+    report = {**notes, "train_rows": training.rows, "test_rows": tested.size, **tested.measures}
     _report(spark, path, report)
     return Release(model, path, tested.rows, report)
 
@@ -101,15 +117,7 @@ def epoch_history(examples: DataFrame, models: str, recipe: Recipe = Recipe()) -
     save_next_release(spark, training.model, models)
 
     by_epoch = dict(enumerate(training.models[1:], 1))
-    counted = examples.groupBy("held_out", "latitude", "longitude", "severity").count()
-    weights = {"train": F.when(~F.col("held_out"), F.col("count")), "test": F.when(F.col("held_out"), F.col("count"))}
-    sizes = [F.sum(weight).alias(f"{side}_rows") for side, weight in weights.items()]
-    means = [
-        (F.sum(value * weight) / F.sum(weight)).alias(f"{side}_{name}")
-        for side, weight in weights.items()
-        for name, value in (("loss", metrics.row_loss()), ("accuracy", metrics.row_hit()))
-    ]
-    measured = score_with_each(counted, by_epoch, "epoch").groupBy("epoch").agg(*sizes, *means)
+    measured = score_with_each(_distinct_examples(examples), by_epoch, "epoch").groupBy("epoch").agg(*_set_figures())
     epochs = small_table(spark, zip(by_epoch), "epoch int")
     return epochs.join(measured, "epoch", "left").fillna(0, ["train_rows", "test_rows"])
 
@@ -198,6 +206,34 @@ def copy_releases(releases: Sequence[SeverityModel], models: str, located: DataF
     return described.join(means, "model_version", "left").fillna(0, "scored_rows")
 
 
+def _train_and_validate(examples: DataFrame, recipe: Recipe) -> tuple[Training, list[dict]]:
+    epochs = []
+
+    def measure(training: Training) -> None:
+        if training.rows:
+            figures = counted.withColumn("probabilities", probabilities(training.model)).agg(*_set_figures()).first()
+            epochs.append({"epoch": len(training.batches), "batches": training.batches[-1], **figures.asDict()})
+            log.info("%s", epochs[-1])
+
+    with cached(_distinct_examples(examples)) as counted:
+        return train(examples.where("NOT held_out"), recipe, measure), epochs
+
+
+def _distinct_examples(examples: DataFrame) -> DataFrame:
+    return examples.groupBy("held_out", "latitude", "longitude", "severity").count()
+
+
+def _set_figures() -> list[Column]:
+    """The size, loss and accuracy of both sets, as aggregates over scored distinct examples."""
+    weights = {"train": F.when(~F.col("held_out"), F.col("count")), "test": F.when(F.col("held_out"), F.col("count"))}
+    sizes = [F.coalesce(F.sum(weight), F.lit(0)).alias(f"{side}_rows") for side, weight in weights.items()]
+    return sizes + [
+        (F.sum(value * weight) / F.sum(weight)).alias(f"{side}_{name}")
+        for side, weight in weights.items()
+        for name, value in (("loss", metrics.row_loss()), ("accuracy", metrics.row_hit()))
+    ]
+
+
 def _report(spark: SparkSession, folder: str, figures: dict | list) -> None:
     log.info("%s: %s", folder, figures)
     (Location(spark, folder) / REPORT_FILE).write_json(figures)

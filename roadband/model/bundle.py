@@ -43,9 +43,6 @@ BUNDLE_SCHEMA = (
     f"model_version bigint, released_at timestamp, hidden_widths array<int>, {SCALER_SCHEMA}, {WEIGHT_SCHEMA}"
 )
 
-# Releases are sent with every task that compares them, at about 120 KB each.
-MAX_RELEASES = 256
-
 # Spread of fresh weights. Each gated layer damps its input, and the features only span 0..1.
 FIRST_LAYER_SPREAD, HIDDEN_GAIN, OUTPUT_GAIN = 4.0, 3.0, 0.5
 
@@ -151,12 +148,21 @@ def load_version(spark: SparkSession, path: str, version: int) -> SeverityModel:
     return _load(_bundles(spark, path).where(F.col("model_version") == version).limit(1), path)[0]
 
 
-def load_releases(spark: SparkSession, path: str) -> list[SeverityModel]:
-    """Every release, oldest first."""
-    releases = _load(_bundles(spark, path).orderBy("model_version").limit(MAX_RELEASES + 1), path)
-    if len(releases) > MAX_RELEASES:
-        raise ModelError(f"{path} holds more than {MAX_RELEASES} releases, too many to use at once")
-    return releases
+def load_releases(spark: SparkSession, path: str, versions: Sequence[int] | None = None) -> list[SeverityModel]:
+    """Every release, or those of these versions, oldest first. Each takes about 120 KB in every task that uses it."""
+    bundles = _bundles(spark, path)
+    chosen = bundles if versions is None else bundles.where(F.col("model_version").isin(list(versions)))
+    return sorted(_load(chosen, path), key=lambda release: release.version)
+
+
+def service_periods(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """From when, in microseconds, which version was in service: always the highest released so far. Reads no weights."""
+    dated = _bundles(spark, path).select(F.unix_micros("released_at"), "model_version").dropna()
+    periods = []
+    for released, version in sorted(map(tuple, dated.collect())):
+        if not periods or version > periods[-1][1]:
+            periods.append((released, version))
+    return periods
 
 
 def _bundles(spark: SparkSession, path: str) -> DataFrame:

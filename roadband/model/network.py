@@ -68,19 +68,18 @@ def descend(
     labels: np.ndarray,
     class_weights: np.ndarray,
     *,
-    batch_rows: int,
+    batches: list[np.ndarray],
     learning_rate: float,
     dropout: float,
     rng: np.random.Generator,
 ) -> np.ndarray:
-    """Visit every row once in shuffled mini-batches with Adam, and return the new flat parameters."""
+    """Take one Adam step per batch of row numbers, and return the new flat parameters."""
     parameters = flatten(layers).astype(np.float32)
     live = unflatten(parameters, layers)
     momentum, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     features, class_weights = features.astype(np.float32), class_weights.astype(np.float32)
     gated_widths = [len(bias) // 3 for _, bias in layers[:-2]]
 
-    batches = np.array_split(rng.permutation(len(labels)), -(-len(labels) // batch_rows))
     for step, rows in enumerate(batches, start=1):
         masks = [(rng.random((len(rows), width)) >= dropout) / np.float32(1 - dropout) for width in gated_widths]
         slope = gradient(live, features[rows], labels[rows], class_weights[labels[rows]], masks)

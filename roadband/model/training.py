@@ -1,15 +1,15 @@
 """Data-parallel training of the severity network.
 
-The examples are dealt into shards once. Each epoch is then one Spark job: every shard takes the current weights
-through its own rows with mini-batch Adam, and the results are averaged (local SGD; Zinkevich et al., "Parallelized
-Stochastic Gradient Descent", 2010). Ten epochs are ten passes over the data, with no shuffle of examples in between.
+The examples are dealt into shards once. An epoch is then one or more rounds, each a Spark job: every shard takes the
+current weights through its next batches with Adam, and the results are averaged (local SGD; Stich, "Local SGD Converges
+Fast and Communicates Little", 2019). Every row is learned once per epoch, with no shuffle of examples in between.
 
 Shards, their order and all random draws depend only on the training rows and the seed. So a lost task is repeated
 exactly, and the model does not change with the cluster, the file layout or any row that is not trained on.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from math import ceil
 
@@ -32,13 +32,13 @@ EXAMPLE = ["latitude", "longitude", "severity"]
 # A shard is held in memory by one task, so large inputs get more shards rather than larger ones.
 SMALL_SHARD_ROWS, USUAL_SHARDS, MAX_SHARD_ROWS = 1000, 8, 500_000
 
-# Shards that drift far apart average badly, so a large shard takes larger batches instead of more steps.
-MAX_STEPS_PER_EPOCH = 128
+# Shards that drift far apart average badly, so they are averaged after about this many batches.
+BATCHES_PER_ROUND = 512
 
 # At most this many weight vectors per model meet in one place; beyond it they are summed in a tree.
 FAN_IN = 64
 
-UPDATE_SCHEMA = "run int, shard int, rows bigint, weighted binary"
+UPDATE_SCHEMA = "run int, shard int, rows bigint, batches bigint, weighted binary"
 
 
 @dataclass(frozen=True)
@@ -54,14 +54,22 @@ class Recipe:
     seed: int = 42
     start: SeverityModel | None = None
 
+    def __post_init__(self) -> None:
+        if self.batch_rows < 1:
+            raise ValueError("a batch needs at least one row")
+
 
 @dataclass
 class Training:
-    """One model in training. ``models`` holds the starting model, then the one after each epoch."""
+    """One model in training. ``models`` holds the starting model, then the one after each epoch.
+
+    ``batches`` counts the batches that each epoch took, over all shards.
+    """
 
     recipe: Recipe
     class_rows: list[int]
     models: list[SeverityModel] = field(repr=False)
+    batches: list[int] = field(default_factory=list)
 
     @property
     def model(self) -> SeverityModel:
@@ -75,6 +83,10 @@ class Training:
     def shards(self) -> int:
         return max(1, min(USUAL_SHARDS, ceil(self.rows / SMALL_SHARD_ROWS)), ceil(self.rows / MAX_SHARD_ROWS))
 
+    @property
+    def rounds(self) -> int:
+        return ceil(self.rows / self.shards / self.recipe.batch_rows / BATCHES_PER_ROUND)
+
     @property
     def class_weights(self) -> np.ndarray:
         """Weights with a mean of 1 over the rows; if balanced, each severity that occurs has the same total."""
@@ -85,8 +97,8 @@ class Training:
 
 
 @dataclass(frozen=True)
-class _Epoch:
-    """What a task needs to take one model through one shard."""
+class _Round:
+    """What a task needs to take one model through one round's share of a shard."""
 
     scaler: Scaler
     layers: network.Layers
@@ -95,29 +107,40 @@ class _Epoch:
     learning_rate: float
     dropout: float
     seed: tuple[int, int]
+    number: int
+    rounds: int
 
-    def run(self, shard_no: int, shard: pa.Table) -> tuple[int, np.ndarray]:
+    def run(self, shard_no: int, shard: pa.Table) -> tuple[int, int, np.ndarray]:
+        """The rows and batches learned, and the new parameters times those rows."""
         shard = shard.sort_by([(column, "ascending") for column in EXAMPLE])
         latitude, longitude, severity = (np.repeat(shard[name].to_numpy(), shard["copies"]) for name in EXAMPLE)
+        order = np.random.default_rng([*self.seed, shard_no]).permutation(len(severity))
+        batches = np.array_split(order, ceil(len(order) / self.batch_rows))[self.number :: self.rounds]
         parameters = network.descend(
             self.layers,
             self.scaler.apply(np.column_stack([latitude, longitude])),
             severity - 1,
             self.class_weights,
-            batch_rows=max(self.batch_rows, ceil(len(severity) / MAX_STEPS_PER_EPOCH)),
+            batches=batches,
             learning_rate=self.learning_rate,
             dropout=self.dropout,
-            rng=np.random.default_rng([*self.seed, shard_no]),
+            rng=np.random.default_rng([*self.seed, shard_no, self.number + 1]),
         )
-        return len(severity), parameters
+        rows = sum(map(len, batches))
+        return rows, len(batches), rows * parameters.astype(np.float64)
 
 
-def train(examples: DataFrame, recipe: Recipe = Recipe()) -> Training:
+AfterEpoch = Callable[[Training], None]
+
+
+def train(examples: DataFrame, recipe: Recipe = Recipe(), after_epoch: AfterEpoch | None = None) -> Training:
     """Fit a scaler and a network to rows with finite ``latitude`` and ``longitude`` and a ``severity`` of 1 to 4."""
-    return train_together(examples, [recipe])[0]
+    return train_together(examples, [recipe], after_epoch=after_epoch)[0]
 
 
-def train_together(examples: DataFrame, recipes: Sequence[Recipe], runs: Column | None = None) -> list[Training]:
+def train_together(
+    examples: DataFrame, recipes: Sequence[Recipe], runs: Column | None = None, after_epoch: AfterEpoch | None = None
+) -> list[Training]:
     """Train several models in the same Spark jobs, each as if it were alone.
 
     ``runs`` lists, for each row, the positions of the recipes that learn from it. By default all of them do.
@@ -128,6 +151,9 @@ def train_together(examples: DataFrame, recipes: Sequence[Recipe], runs: Column
         with cached(_deal(counted, trainings)) as shards:
             for epoch in range(max(recipe.epochs for recipe in recipes)):
                 _run_epoch(shards, trainings, epoch)
+                for training in trainings:
+                    if after_epoch and epoch < training.recipe.epochs:
+                        after_epoch(training)
     return trainings
 
 
@@ -163,7 +189,15 @@ def _deal(counted: DataFrame, trainings: list[Training]) -> DataFrame:
 
 def _run_epoch(shards: DataFrame, trainings: list[Training], epoch: int) -> None:
     active = {run: training for run, training in enumerate(trainings) if epoch < training.recipe.epochs}
-    plans = {run: _plan(training, epoch) for run, training in active.items()}
+    for training in active.values():
+        training.models.append(training.model)
+        training.batches.append(0)
+    for number in range(max(training.rounds for training in active.values())):
+        _run_round(shards, {run: training for run, training in active.items() if number < training.rounds}, epoch, number)
+
+
+def _run_round(shards: DataFrame, active: dict[int, Training], epoch: int, number: int) -> None:
+    plans = {run: _plan(training, epoch, number) for run, training in active.items()}
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -173,8 +207,7 @@ def _run_epoch(shards: DataFrame, trainings: list[Training], epoch: int) -> None
             shard = _of_run(pa.Table.from_batches(held), run)
             if len(shard):
                 shard_no = shard["shard"][0].as_py()
-                rows, parameters = plan.run(shard_no, shard)
-                yield _update(run, shard_no, rows, rows * parameters.astype(np.float64))
+                yield _update(run, shard_no, *plan.run(shard_no, shard))
 
     updates = shards.mapInArrow(descend, UPDATE_SCHEMA)
     remaining = max(training.shards for training in active.values())
@@ -184,16 +217,14 @@ def _run_epoch(shards: DataFrame, trainings: list[Training], epoch: int) -> None
 
     gathered = updates.toArrow()
     for run, training in active.items():
-        model = training.model
-        if training.rows:
-            rows, weighted = _add_up(_of_run(gathered, run))
-            model = model.with_layers(network.unflatten(weighted / rows, plans[run].layers))
-        training.models.append(model)
+        rows, batches, weighted = _add_up(_of_run(gathered, run))
+        training.models[-1] = training.model.with_layers(network.unflatten(weighted / rows, plans[run].layers))
+        training.batches[-1] += batches
 
 
-def _plan(training: Training, epoch: int) -> _Epoch:
+def _plan(training: Training, epoch: int, number: int) -> _Round:
     recipe, model = training.recipe, training.model
-    return _Epoch(
+    return _Round(
         scaler=model.scaler,
         layers=model.layers,
         class_weights=training.class_weights,
@@ -201,6 +232,8 @@ def _plan(training: Training, epoch: int) -> _Epoch:
         learning_rate=recipe.learning_rate * (1 - epoch / recipe.epochs),
         dropout=recipe.dropout,
         seed=(recipe.seed, epoch),
+        number=number,
+        rounds=training.rounds,
     )
 
 
@@ -212,18 +245,19 @@ def _merge_group(key: tuple[pa.Scalar, ...], updates: pa.Table) -> pa.Table:
     return pa.table(_update(key[0].as_py(), key[1].as_py(), *_add_up(updates)))
 
 
-def _add_up(updates: pa.Table) -> tuple[int, np.ndarray]:
+def _add_up(updates: pa.Table) -> tuple[int, int, np.ndarray]:
     """Sum in shard order, so that the result does not depend on which task finished first."""
     vectors = updates.sort_by("shard")["weighted"].to_pylist()
-    return pc.sum(updates["rows"]).as_py(), sum(np.frombuffer(vector) for vector in vectors)
+    return pc.sum(updates["rows"]).as_py(), pc.sum(updates["batches"]).as_py(), sum(np.frombuffer(vector) for vector in vectors)
 
 
-def _update(run: int, shard: int, rows: int, weighted: np.ndarray) -> pa.RecordBatch:
+def _update(run: int, shard: int, rows: int, batches: int, weighted: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "run": pa.array([run], pa.int32()),
             "shard": pa.array([shard], pa.int32()),
             "rows": pa.array([rows], pa.int64()),
+            "batches": pa.array([batches], pa.int64()),
             "weighted": pa.array([weighted.tobytes()]),
         }
     )

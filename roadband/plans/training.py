@@ -12,7 +12,7 @@ from roadband.model.training import Recipe
 from roadband.reports import history as history_reports
 from roadband.sources import history, messages
 from roadband.sources.dataset import Dataset
-from roadband.workspace import materialize, new_folder
+from roadband.workspace import materialize, new_folder, small_table
 
 EXAMPLE_COLUMNS = ["accident_id", "start_lat", "start_lng", "severity"]
 
@@ -38,6 +38,13 @@ def train_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(release.held_out, "file_id", "record_no", "latitude", "longitude", "severity")
 
 
+def train_files_with_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the CSV files in batches of 32 and save the model; gives both sets' figures after every epoch."""
+    source, models = Dataset(spark, data_dir).files.path, new_folder(spark, "models")
+    release = training.train_from_files(spark, source, models, validate=True)
+    return small_table(spark, release.report["epochs"], training.EPOCH_SCHEMA)
+
+
 def train_recurrent_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the history from fresh weights; gives the saved bundle that succeeds the current release."""
     current = Dataset(spark, data_dir).current_model()

@@ -1,5 +1,5 @@
 from dataclasses import replace
-from math import inf, nan
+from math import ceil, inf, nan
 
 import numpy as np
 import pytest
@@ -114,6 +114,13 @@ def test_losing_executors_between_epochs_does_not_change_the_model(examples, los
     assert train(examples, QUICK).model.scores_like(undisturbed)
 
 
+def test_the_batch_size_is_honoured_on_a_large_shard(examples, monkeypatch):
+    monkeypatch.setattr(training, "USUAL_SHARDS", 1)
+    monkeypatch.setattr(training, "BATCHES_PER_ROUND", 100)
+    trained = train(examples.union(examples).limit(7001), QUICK)
+    assert trained.rounds == 3 and trained.batches == [ceil(7001 / 32)] * 2
+
+
 def test_shards_are_even_and_hold_every_copy(examples):
     counted = examples.groupBy(F.lit(0).alias("run"), *training.EXAMPLE).count()
     shards = training._deal(counted, training._begin(counted, [QUICK]))

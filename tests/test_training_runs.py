@@ -53,6 +53,13 @@ def test_training_on_files(spark, learnable_dir, caplog):
     assert "unusable" in caplog.text and "accuracy" in caplog.text
 
 
+def test_training_on_files_is_validated_after_every_epoch(spark, learnable_dir, empty_dir):
+    epochs = training.train_files_with_validation(spark, learnable_dir).toPandas()
+    assert epochs.epoch.tolist() == list(range(1, 11)) and (epochs.batches * 32 >= epochs.train_rows).all()
+    assert epochs.train_loss.iloc[-1] < epochs.train_loss.iloc[0] and epochs.test_accuracy.iloc[-1] > 0.6
+    assert training.train_files_with_validation(spark, empty_dir).isEmpty()
+
+
 def test_a_trained_bundle_works_as_a_full_lstm(spark, learnable_dir):
     bundle = training.train_recurrent_bundle(spark, learnable_dir).first()
     bounds = usable(learnable_dir, "NOT held_out", "min(start_lat), max(start_lat), min(start_lng), max(start_lng)")
