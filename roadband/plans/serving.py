@@ -31,7 +31,7 @@ def serve_id_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's map points, preview and band shares."""
-    return serving.dashboard(band_keyed(Dataset(spark, data_dir).writes))
+    return serving.dashboard_of_writes(Dataset(spark, data_dir).writes)
 
 
 def first_rows_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +41,4 @@ def first_rows_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_hash_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page of the id-keyed table, from the middle of the key-hash order."""
-    return serving.page_after(id_keyed(Dataset(spark, data_dir).writes), MIDDLE_OF_THE_TABLE)
+    return serving.page_of_writes(Dataset(spark, data_dir).writes, MIDDLE_OF_THE_TABLE)

@@ -1,46 +1,58 @@
-"""The answers that API clients and the dashboard get. Each takes the current rows of a predictions table."""
+"""The answers that API clients and the dashboard get. Most take the current rows of a predictions table."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadband.functions.times import iso_text
 from roadband.operators.latest import first_rows, share
-from roadband.sources.predictions import REPORT_COLUMNS
+from roadband.sources.predictions import REPORT_COLUMNS, band_keyed, id_keyed
 
 SUMMARY_ROWS, DETAIL_ROWS, PREVIEW_ROWS = 50, 100, 5
 
 DETAIL_COLUMNS = ["accident_id", "predicted_risk", "risk_value", *REPORT_COLUMNS]
 
+PANEL_SCHEMA = (
+    "panel string, row_no int, predicted_risk string, latitude double, longitude double, accident_time timestamp, "
+    "actual_severity int, row_count bigint, share double"
+)
+
 
 def latest(table: DataFrame, count: int) -> DataFrame:
     """The rows written last, newest first."""
     return first_rows(table, count, F.desc("write_seq"))
 
 
-def latest_summary(band_keyed: DataFrame, count: int = SUMMARY_ROWS) -> DataFrame:
+def latest_summary(by_band: DataFrame, count: int = SUMMARY_ROWS) -> DataFrame:
     time_text = iso_text(F.col("accident_time")).alias("accident_time_text")
-    return latest(band_keyed, count).select(
+    return latest(by_band, count).select(
         "row_no", "predicted_risk", "accident_uuid", time_text, "latitude", "longitude", "actual_severity"
     )
 
 
-def latest_details(id_keyed: DataFrame, count: int = DETAIL_ROWS) -> DataFrame:
-    return latest(id_keyed, count).select("row_no", *DETAIL_COLUMNS)
+def latest_details(by_id: DataFrame, count: int = DETAIL_ROWS) -> DataFrame:
+    return latest(by_id, count).select("row_no", *DETAIL_COLUMNS)
 
 
-def first_by_key(band_keyed: DataFrame, count: int = SUMMARY_ROWS) -> DataFrame:
+def first_by_key(by_band: DataFrame, count: int = SUMMARY_ROWS) -> DataFrame:
     """The first rows in key order, which has nothing to do with time."""
-    return first_rows(band_keyed, count, "predicted_risk", "accident_uuid").select(
+    return first_rows(by_band, count, "predicted_risk", "accident_uuid").select(
         "row_no", "predicted_risk", "accident_uuid", "accident_time", "latitude", "longitude", "actual_severity"
     )
 
 
-def page_after(id_keyed: DataFrame, cursor: str = "", count: int = DETAIL_ROWS) -> DataFrame:
+def page_after(by_id: DataFrame, cursor: str = "", count: int = DETAIL_ROWS) -> DataFrame:
     """The next rows in the order of the id's MD5. Passing each page's last ``key_hash`` visits every accident once."""
-    ahead = id_keyed.withColumn("key_hash", F.md5("accident_id")).where(F.col("key_hash") > cursor)
+    ahead = by_id.withColumn("key_hash", F.md5("accident_id")).where(F.col("key_hash") > cursor)
     return first_rows(ahead, count, "key_hash", "accident_id").select("row_no", "key_hash", *DETAIL_COLUMNS)
 
 
+def page_of_writes(writes: DataFrame, cursor: str = "", count: int = DETAIL_ROWS) -> DataFrame:
+    """:func:`page_after` for the table that a write log leaves. Only the writes of the page's own ids are reduced."""
+    ids = writes.select("accident_id").distinct().withColumn("key_hash", F.md5("accident_id"))
+    page = ids.where(F.col("key_hash") > cursor).orderBy("key_hash", "accident_id").limit(count)
+    return page_after(id_keyed(writes.join(F.broadcast(page), "accident_id", "left_semi")), cursor, count)
+
+
 def band_counts(table: DataFrame, name: str = "row_count") -> DataFrame:
     """The number and share of rows in each band that occurs."""
     return table.groupBy("predicted_risk").agg(F.count("*").alias(name)).withColumn("share", share(name))
@@ -59,15 +71,26 @@ def band_counts_json(table: DataFrame) -> DataFrame:
     )
 
 
-def dashboard(band_keyed: DataFrame) -> DataFrame:
+def dashboard(by_band: DataFrame) -> DataFrame:
     """The panels ``map``, ``preview`` and ``shares`` in one result.
 
     A DataFrame stands for a fixed set of files, so all three show the same state of the table.
     """
-    panels = F.when(F.col("row_no") <= PREVIEW_ROWS, F.lit(["map", "preview"])).otherwise(F.lit(["map"]))
+    return panels(by_band, band_counts(by_band))
+
+
+def dashboard_of_writes(writes: DataFrame) -> DataFrame:
+    """:func:`dashboard` for the table that a write log leaves: the points from its end, the shares from two columns."""
+    keys = writes.select("predicted_risk", "accident_id").distinct()
+    return panels(band_keyed(writes, latest=SUMMARY_ROWS), band_counts(keys))
+
+
+def panels(newest: DataFrame, counts: DataFrame) -> DataFrame:
+    """The dashboard from band-keyed rows that include the latest, and from each band's ``row_count``."""
+    shown_in = F.when(F.col("row_no") <= PREVIEW_ROWS, F.lit(["map", "preview"])).otherwise(F.lit(["map"]))
     points = (
-        latest(band_keyed, SUMMARY_ROWS)
-        .withColumn("panel", F.explode(panels))
+        latest(newest, SUMMARY_ROWS)
+        .withColumn("panel", F.explode(shown_in))
         .select(
             "panel",
             "row_no",
@@ -77,7 +100,6 @@ def dashboard(band_keyed: DataFrame) -> DataFrame:
             "actual_severity",
         )
     )
-    shares = band_counts(band_keyed).withColumns(
-        {"panel": F.lit("shares"), "row_no": F.row_number().over(Window.orderBy("predicted_risk"))}
-    )
+    row_no = F.row_number().over(Window.orderBy("predicted_risk"))
+    shares = counts.withColumns({"share": share("row_count"), "panel": F.lit("shares"), "row_no": row_no})
     return points.unionByName(shares, allowMissingColumns=True)

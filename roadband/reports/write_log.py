@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadband.functions.bands import ERROR, RiskPolicy
@@ -10,7 +10,7 @@ from roadband.functions.numbers import is_finite
 from roadband.functions.times import utc_date
 from roadband.operators.latest import ALL
 from roadband.operators.ordered import scan, with_blocks
-from roadband.operators.skew import lookup_join
+from roadband.operators.skew import HOT_SHARE, is_frequent, lookup_join
 from roadband.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
@@ -43,9 +43,38 @@ def as_of(writes: DataFrame, moment: datetime) -> DataFrame:
 
 
 def band_spells(writes: DataFrame) -> DataFrame:
-    """One row per unbroken run of an accident's writes in the same band, with the stretch of the log that it covers."""
+    """One row per unbroken run of an accident's writes in the same band, with the stretch of the log that it covers.
+
+    Most accidents need one shuffle and plain windows. Only those with very many writes are cut into blocks.
+    """
+    is_hot = is_frequent(writes, ["accident_id"], HOT_SHARE)
+    return _spells_of_cold(writes.where(~is_hot)).unionByName(_spells_of_hot(writes.where(is_hot)))
+
+
+def _spells_of_cold(writes: DataFrame) -> DataFrame:
+    in_order, band = Window.partitionBy("accident_id").orderBy("write_seq"), F.col("predicted_risk")
+    once_each = writes.select("accident_id", "write_seq", band).repartition("accident_id").distinct()
+    placed = once_each.withColumns(
+        {
+            "previous_risk": F.lag(band).over(in_order),
+            "place": F.row_number().over(in_order),
+            "end": F.count("*").over(Window.partitionBy("accident_id")) + 1,
+        }
+    )
+    return placed.where(~band.eqNullSafe(F.col("previous_risk"))).select(
+        "accident_id",
+        F.row_number().over(in_order).cast("bigint").alias("spell_no"),
+        band,
+        "previous_risk",
+        F.col("write_seq").alias("from_seq"),
+        F.lead("write_seq").over(in_order).alias("until_seq"),
+        (F.coalesce(F.lead("place").over(in_order), "end") - F.col("place")).alias("writes"),
+    )
+
+
+def _spells_of_hot(writes: DataFrame) -> DataFrame:
     key, band = ["accident_id"], F.col("predicted_risk")
-    once_each = with_blocks(writes.select(*key, "write_seq", band).distinct(), "write_seq", key, like=writes)
+    once_each = with_blocks(writes.select(*key, "write_seq", band).distinct(), "write_seq", like=writes)
     paired = scan(once_each, key, "write_seq", previous={"previous_risk": band})
     begins = ~band.eqNullSafe(F.col("previous_risk"))
     numbered = scan(paired, key, "write_seq", totals={"spell_no": begins.cast("int")})

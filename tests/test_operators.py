@@ -90,13 +90,16 @@ def components_of(labelled) -> set[frozenset]:
     return set(map(frozenset, members.values()))
 
 
-@pytest.mark.parametrize("finishing_edges", [10_000, 120])
-def test_components_of_chains_stars_and_pairs(spark, finishing_edges):
+@pytest.mark.parametrize(("finishing_edges", "node_type"), [(10_000, "bigint"), (120, "bigint"), (120, "string")])
+def test_components_of_chains_stars_and_pairs(spark, finishing_edges, node_type):
     random = Random(2)
     chain = random.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1000, 1000 + n) for n in range(200)), (5000, 5000)]
     edges += [(random.randrange(2000, 2300), random.randrange(2000, 2300)) for _ in range(120)]
-    found = connected_components(small_table(spark, edges + edges[:9], "a bigint, b bigint"), finishing_edges)
+    if node_type == "string":
+        edges = [(f"A-{a}", f"A-{b}") for a, b in edges]
+    graph = small_table(spark, edges + edges[:9], f"a {node_type}, b {node_type}")
+    found = connected_components(graph, finishing_edges)
     assert components_of(found) == brute_force.groups(edges)
 
 

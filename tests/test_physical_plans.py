@@ -40,7 +40,7 @@ def test_last_write_wins_is_combined_before_its_shuffle_and_reads_only_what_it_n
     assert "ReadSchema: struct<write_seq:bigint,accident_id:string,predicted_risk:string>" in text
 
 
-@pytest.mark.parametrize("name", ["serve_latest_summary", "first_rows_by_key", "key_hash_page"])
+@pytest.mark.parametrize("name", ["serve_latest_summary", "first_rows_by_key"])
 def test_first_rows_need_no_full_sort(plan, name):
     text = plan(name)
     assert operators(text, "TakeOrderedAndProject") == 1 and "rangepartitioning" not in text
@@ -60,7 +60,30 @@ def test_the_latest_rows_are_read_from_the_end_of_the_log(plan):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(write_seq,", plan("serve_latest_summary"))
 
 
-@pytest.mark.parametrize("name", ["band_change_history", "redelivery_audit"])
-def test_no_window_spans_all_rows_of_a_hot_accident(plan, name):
-    windows = re.findall(r"windowspecdefinition\((.*?) ASC", plan(name))
+def test_no_window_spans_all_rows_of_a_hot_accident(plan):
+    windows = re.findall(r"windowspecdefinition\((.*?) ASC", plan("redelivery_audit"))
     assert windows and all("block" in window for window in windows)
+
+
+def test_only_hot_accidents_pay_for_blocks_in_the_band_history(plan):
+    text = plan("band_change_history")
+    cold_branch = text[: text.index("\n      +- ")]
+    assert cold_branch.count("Exchange") == 1 and "Join" not in cold_branch
+    assert re.search(r"windowspecdefinition\(accident_id#\d+, block", text)
+
+
+def test_a_page_picks_its_ids_before_it_reads_whole_rows(plan):
+    text = plan("key_hash_page")
+    assert "ReadSchema: struct<accident_id:string>" in text and "BroadcastHashJoin LeftSemi" in text
+    assert operators(text, "Scan") == 2 and "rangepartitioning" not in text
+
+
+def test_the_dashboard_reads_whole_rows_only_from_the_end_of_the_log(plan):
+    text = plan("dashboard_refresh")
+    assert operators(text, "Scan") == 2 and "ReadSchema: struct<accident_id:string,predicted_risk:string>" in text
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(write_seq,", text)
+
+
+@pytest.mark.parametrize("name", ["csv_file_manifest", "csv_inferred_types"])
+def test_delivered_files_are_scanned_once(plan, name):
+    assert operators(plan(name), "Scan") == 1
