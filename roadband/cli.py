@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadband.functions.bands import ERROR, RiskPolicy
 from roadband.jobs import chain, publishing, tables, training
+from roadband.jobs.live import LiveChain
 from roadband.model.bundle import STANDARD_WIDTHS, SeverityModel, save_next_release
 from roadband.model.scaler import Scaler
 from roadband.model.training import Recipe
@@ -24,16 +25,17 @@ from roadband.plans import training as training_plans
 from roadband.reports import serving
 from roadband.session import build_session
 from roadband.sources.csv_files import open_deliveries
-from roadband.sources.dataset import HISTORY_SCHEMA, STORED_SCHEMA, WRITE_SCHEMA
+from roadband.sources.dataset import HISTORY_SCHEMA, STORED_SCHEMA
+from roadband.sources.external_store import open_store
 from roadband.sources.folders import Location
 from roadband.sources.keyed_table import KeyedTable
 from roadband.sources.logs import DEFAULT_BATCH_LIMIT, MESSAGE_SCHEMA, KafkaTopic, SegmentLog, StreamSource, import_log
-from roadband.sources.predictions import BAND_KEYED, LAYOUTS, open_table
+from roadband.sources.predictions import BAND_KEYED, LAYOUTS, WRITE_SCHEMA, open_table
 from roadband.streaming import dashboard, events, monitors
 from roadband.streaming.job import StreamJob, StreamSettings
 from roadband.streaming.learning import OnlineLearner
 from roadband.streaming.publisher import FilePublisher
-from roadband.streaming.scorer import LEGACY, RolloverScorer, ScorerOptions, TableScorer
+from roadband.streaming.scorer import LEGACY, RolloverScorer, ScorerOptions, StoreScorer, TableScorer
 from roadband.workspace import store
 
 Arguments = argparse.Namespace
@@ -105,9 +107,9 @@ def _import_log(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> dict:
-    """Train a model on CSV files, test it on a held-out fifth, and add it to a model folder."""
-    recipe = Recipe(widths=tuple(arguments.widths), epochs=arguments.epochs, balanced=arguments.balanced)
-    release = training.train_from_files(spark, arguments.source, arguments.models, recipe)
+    """Train a model on CSV files, test it on a held-out fifth after every epoch, and add it to a model folder."""
+    recipe = Recipe(tuple(arguments.widths), arguments.epochs, arguments.batch_rows, balanced=arguments.balanced)
+    release = training.train_from_files(spark, arguments.source, arguments.models, recipe, validate=True)
     return {"model_version": release.model.version, "path": release.path, **release.report}
 
 
@@ -123,10 +125,28 @@ def _score(spark: SparkSession, arguments: Arguments) -> None:
     policy = RiskPolicy(tuple(arguments.risk_severities), *arguments.thresholds, arguments.unscorable_band)
     options = ScorerOptions(policy, arguments.raw_degrees, arguments.null_id_text, arguments.clock_times)
     table = KeyedTable(spark, arguments.table, LAYOUTS[arguments.layout])
-    scorer = TableScorer(spark, arguments.work, arguments.models, table, LEGACY if arguments.legacy else options)
+    options = LEGACY if arguments.legacy else options
+    write_log = arguments.write_log and SegmentLog(spark, arguments.write_log, WRITE_SCHEMA).create(arguments.batch_limit)
+    scorer = TableScorer(spark, arguments.work, arguments.models, table, options, write_log)
     _run(scorer, _log(spark, arguments.log), arguments)
 
 
+def _deliver(spark: SparkSession, arguments: Arguments) -> None:
+    """Score a message log into a keyed store that a Spark format and its options lead to."""
+    store = open_store(spark, arguments.format, dict(arguments.option))
+    _run(StoreScorer(spark, arguments.work, arguments.models, store), _log(spark, arguments.log), arguments)
+
+
+def _live(spark: SparkSession, arguments: Arguments) -> list[dict]:
+    """Score a message log into a band-keyed table, log the writes, and keep the dashboard current."""
+    live = LiveChain(spark, arguments.work, arguments.models, arguments.table, arguments.batch_limit)
+    if arguments.once:
+        return _as_json(live.catch_up(_log(spark, arguments.log), arguments.batch_limit))
+    live.start(_log(spark, arguments.log), StreamSettings(arguments.batch_limit, arguments.trigger))
+    spark.streams.awaitAnyTermination()
+    return _as_json(live.dashboard.read())
+
+
 def _follow(spark: SparkSession, arguments: Arguments) -> list[dict]:
     """Keep live figures or events from a log of messages or writes."""
     kind, schema, option = FOLLOWERS[arguments.job]
@@ -248,6 +268,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("train", _train, "source", "models")
     sub.add_argument("--epochs", type=int, default=Recipe.epochs)
+    sub.add_argument("--batch-rows", type=int, default=Recipe.batch_rows)
     sub.add_argument("--widths", type=int, nargs="+", default=STANDARD_WIDTHS)
     sub.add_argument("--balanced", action="store_true", help="give every severity the same total weight")
 
@@ -265,6 +286,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--null-id-text", help="stands in for a missing id instead of rejecting the message")
     sub.add_argument("--clock-times", action="store_true", help="store the time of processing, not the message's")
     sub.add_argument("--legacy", action="store_true", help="use the legacy values of all the options above")
+    sub.add_argument("--write-log", help="a log folder to which every write is appended, for `follow`")
+
+    sub = streaming(command("deliver", _deliver, "log", "models", "work"))
+    sub.add_argument("--format", required=True, help="a Spark data source, such as parquet")
+    sub.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+
+    streaming(command("live", _live, "log", "models", "table", "work"))
 
     sub = streaming(command("follow", _follow))
     sub.add_argument("job", choices=FOLLOWERS)

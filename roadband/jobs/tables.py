@@ -9,15 +9,17 @@ from roadband.model.bundle import SeverityModel
 from roadband.model.scoring import predict, probabilities
 from roadband.operators.latest import latest_per_key
 from roadband.operators.skew import lookup_join
-from roadband.sources.folders import Location
+from roadband.sources.folders import Location, Part, PartFolder
 from roadband.sources.keyed_table import KeyedTable
-from roadband.sources.messages import storable
 from roadband.sources.predictions import (
     BAND_KEYED,
     BEFORE_ALL_WRITES,
+    ID_KEYED,
     LAYOUTS,
     REPORT_COLUMNS,
     as_writes,
+    band_keyed,
+    current_rows,
     id_keyed,
     newest_row,
     with_uuid,
@@ -43,7 +45,7 @@ def set_up(spark: SparkSession, namespace: str, folder: str) -> dict[str, KeyedT
 def load_writes(writes: DataFrame, *tables: KeyedTable) -> None:
     """Apply a write log to tables of either layout. Applying it again changes nothing."""
     for table in tables:
-        table.upsert(with_uuid(writes))
+        table.upsert(current_rows(writes, table.layout))
 
 
 def compare_layouts(writes: DataFrame, by_band: DataFrame, by_id: DataFrame) -> DataFrame:
@@ -68,10 +70,10 @@ def compact_log(writes: DataFrame, path: str) -> DataFrame:
 def merge_writes(stored: DataFrame, writes: DataFrame, path: str) -> DataFrame:
     """Write the band-keyed table that results when newer writes are applied to an unversioned one.
 
-    ``outcome`` says whether a key was ``kept``, ``updated`` or ``inserted``. One aggregation does the whole merge.
+    ``outcome`` says whether a key was ``kept``, ``updated`` or ``inserted``.
     """
     old = _unversioned(stored).withColumn("is_stored", F.lit(True))
-    new = with_uuid(writes).select(*BAND_KEYED.columns, F.lit(False).alias("is_stored"))
+    new = band_keyed(writes).withColumn("is_stored", F.lit(False))
     outcome = F.when(F.bool_and("is_stored"), "kept").when(F.bool_or("is_stored"), "updated").otherwise("inserted")
     merged = (
         old.unionByName(new)
@@ -86,16 +88,37 @@ def adopt(stored: DataFrame, table: KeyedTable) -> None:
     table.upsert(_unversioned(stored))
 
 
-def replay_lost(messages: DataFrame, lost: DataFrame, model: SeverityModel, table: KeyedTable) -> None:
-    """Score the messages of the ``lost`` accidents once more, into a table of either layout.
+def replay_lost(storable: DataFrame, lost: DataFrame, model: SeverityModel, table: KeyedTable) -> None:
+    """Score the decoded, ``storable`` messages of the ``lost`` accidents once more, into a table of either layout.
 
     The rows get the positions that their messages had, so they never replace what the scorer has stored since.
     """
-    # Resends of a place score alike, so each accident is scored once per place, by its last message from there.
-    resent = latest_per_key(storable(messages), ["accident_id", "latitude", "longitude"], "seq")
     ids = materialize(lost.select("accident_id"), "lost")
-    wanted = lookup_join(resent, ids.rows, ["accident_id"], "left_semi", ids.size)
-    table.upsert(with_uuid(as_writes(predict(wanted, probabilities(model)))))
+    wanted = lookup_join(storable, ids.rows, ["accident_id"], "left_semi", ids.size)
+    # Resends of a place score alike, so each accident is scored once per place, by its last message from there.
+    resent = latest_per_key(wanted, ["accident_id", "latitude", "longitude"], "seq")
+    table.upsert(with_uuid(as_writes(predict(resent, probabilities(model)))))
+
+
+def migrate_to_ids(stored: DataFrame, known_ids: DataFrame, table: KeyedTable, unmatched: str) -> DataFrame:
+    """Move each accident's newest band-keyed row to an id-keyed table, under the ``accident_id`` that has its UUID.
+
+    The stored rows of accidents whose id is not known go to the folder ``unmatched``. Any write overrules a migrated
+    row, and a second run changes nothing. Returns each accident's ``outcome`` and number of ``stored_rows``.
+    """
+    ids = with_uuid(known_ids.select("accident_id").dropna().distinct())
+    newest = stored.groupBy("accident_uuid").agg(
+        *newest_row("predicted_risk", *REPORT_COLUMNS), F.count("*").alias("stored_rows")
+    )
+    outcome = F.when(F.col("accident_id").isNull(), "unmatched").otherwise("migrated").alias("outcome")
+    matched = newest.join(ids, "accident_uuid", "left")
+    report = materialize(matched.select("accident_uuid", "accident_id", outcome, *newest.columns[1:]), "migration").rows
+
+    unscored = {"write_seq": F.lit(BEFORE_ALL_WRITES), "risk_value": F.lit(None).cast("double")}
+    table.upsert(report.where("outcome = 'migrated'").withColumns(unscored).select(ID_KEYED.columns))
+    left_behind = stored.join(report.where("outcome = 'unmatched'"), "accident_uuid", "left_semi")
+    PartFolder(stored.sparkSession, unmatched, stored.schema.toDDL()).write_part(Part(0, "rows"), left_behind)
+    return report
 
 
 def rescore(stored: DataFrame, model: SeverityModel, path: str) -> DataFrame:
@@ -114,22 +137,22 @@ def rescore(stored: DataFrame, model: SeverityModel, path: str) -> DataFrame:
     return changes.drop("accident_time", "actual_severity", "event_time")
 
 
-def export_snapshot(band_keyed: DataFrame, path: str, file_rows: int = EXPORT_FILE_ROWS) -> DataFrame:
+def export_snapshot(by_band: DataFrame, path: str, file_rows: int = EXPORT_FILE_ROWS) -> DataFrame:
     """Write one folder per band, whose files ascend by UUID and do not overlap, and read it back with ``row_no``.
 
     Ranges over the whole key spread a large band over many tasks. A row's number is its place in its file plus the
     sizes of the files before it, so reading back needs no second sort.
     """
     key = list(BAND_KEYED.key)
-    ordered = band_keyed.repartitionByRange(*key).sortWithinPartitions(key)
+    ordered = by_band.repartitionByRange(*key).sortWithinPartitions(key)
     ordered.write.option("maxRecordsPerFile", file_rows).partitionBy("predicted_risk").parquet(path)
 
-    rows = band_keyed.sparkSession.read.schema(band_keyed.schema).parquet(path)
+    rows = by_band.sparkSession.read.schema(by_band.schema).parquet(path)
     rows = rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
     files = rows.groupBy("predicted_risk", "file").agg(F.min("accident_uuid").alias("from"), F.count("*").alias("size"))
     so_far = F.sum("size").over(Window.partitionBy("predicted_risk").orderBy("from"))
     starts = files.select("file", (so_far - F.col("size") + 1).alias("start"))
-    others = [column for column in band_keyed.columns if column not in key]
+    others = [column for column in by_band.columns if column not in key]
     return rows.join(starts, "file").select(*key, (F.col("start") + F.col("index")).alias("row_no"), *others)
 
 

@@ -104,7 +104,7 @@ def log_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def unstored_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accidents that were sent but never stored, so that lost batches can be replayed."""
     data = Dataset(spark, data_dir)
-    return message_log.unstored(data.messages, data.writes, data.stored)
+    return message_log.unstored(messages.storable(data.messages), data.writes, data.stored)
 
 
 def _checked(data: Dataset) -> DataFrame:

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadband.functions.bands import is_severity
+from roadband.jobs.live import LiveChain
 from roadband.jobs.publishing import TRACED_MESSAGE_SCHEMA
+from roadband.jobs.tables import load_writes
 from roadband.model.bundle import save_next_release
 from roadband.model.training import train
 from roadband.sources.dataset import Dataset
+from roadband.sources.external_store import open_store
 from roadband.sources.history import located
 from roadband.sources.keyed_table import KeyedTable, Layout
 from roadband.sources.logs import BULK_SEGMENT_ROWS, SegmentLog
@@ -17,9 +20,11 @@ from roadband.streaming import dashboard, events, monitors
 from roadband.streaming.learning import OnlineLearner
 from roadband.streaming.publisher import FilePublisher
 from roadband.streaming.replay import Replay
-from roadband.streaming.scorer import LEGACY, JournalScorer, RolloverScorer, ScorerOptions, TableScorer
+from roadband.streaming.scorer import LEGACY, JournalScorer, RolloverScorer, ScorerOptions, StoreScorer, TableScorer
 from roadband.workspace import new_folder
 
+MESSAGES_PER_UPDATE = 4000
+
 
 def stream_score_band_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the messages into an empty table keyed by band and accident."""
@@ -33,6 +38,24 @@ def stream_score_id_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_into_table(data, data.models_path, ID_KEYED)
 
 
+def stream_score_external_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the messages into a store of files that holds the stored predictions, and read it back."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "external")
+    store = open_store(spark, "parquet", {"path": f"{folder}/store"})
+    store.deliver(data.stored, "earlier", 0)
+    return _messages(data, order="seq").through(StoreScorer(spark, f"{folder}/scorer", data.models_path, store))
+
+
+def stream_messages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the messages into a table that was loaded from the write log, and keep the dashboard current."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "live")
+    table = KeyedTable(spark, f"{folder}/table", BAND_KEYED).create()
+    load_writes(data.writes, table)
+    replay = _messages(data, order="seq")
+    chain = LiveChain(spark, folder, data.models_path, table.location.path, BULK_SEGMENT_ROWS)
+    return chain.catch_up(replay.source, replay.batch_limit)
+
+
 def stream_score_legacy_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score with every legacy switch on, so that a table filled that way can be continued or reproduced."""
     data = Dataset(spark, data_dir)
@@ -64,11 +87,11 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     return _messages(data).through(scorer).drop("batch_no")
 
 
-def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and learn batch by batch; gives each batch's loss and accuracy against those of the frozen release."""
+def stream_online_training(spark: SparkSession, data_dir: str, batch_rows: int = MESSAGES_PER_UPDATE) -> DataFrame:
+    """Score and learn in batches of a fixed length; gives each one's loss and accuracy against the frozen release's."""
     data = Dataset(spark, data_dir)
     learner = OnlineLearner(spark, new_folder(spark, "learner"), data.models_path)
-    return _messages(data, order="seq").through(learner)
+    return Replay.in_batches(data.messages, "seq", batch_rows).through(learner)
 
 
 def stream_publish_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +118,7 @@ def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_band_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every write that moves an accident into a higher band."""
     replay = _writes(Dataset(spark, data_dir), order="write_seq")
-    return replay.through(events.BandEscalations(spark, new_folder(spark, "escalations"), replay.state_buckets))
+    return replay.through(events.BandEscalations(spark, new_folder(spark, "escalations")))
 
 
 def stream_live_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +130,7 @@ def stream_live_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per band, kept current as messages add and revise them."""
     data = Dataset(spark, data_dir)
-    replay = _messages(data)
-    job = dashboard.LiveAccidentCounts(spark, new_folder(spark, "id-counts"), data.models_path, replay.state_buckets)
-    return replay.through(job)
+    return _messages(data).through(dashboard.LiveAccidentCounts(spark, new_folder(spark, "id-counts"), data.models_path))
 
 
 def stream_latest_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +167,8 @@ def _score_into_table(
 ) -> DataFrame:
     folder = new_folder(data.spark, "scorer")
     scorer = TableScorer(data.spark, folder, models, KeyedTable(data.spark, f"{folder}/table", layout), options)
-    return _messages(data).through(scorer).withColumnRenamed("write_seq", "seq")
+    _messages(data).through(scorer)
+    return scorer.read_own()
 
 
 def _messages(data: Dataset, **options) -> Replay:

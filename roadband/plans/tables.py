@@ -5,11 +5,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from roadband.jobs import tables
+from roadband.reports.deliveries import known_ids
 from roadband.reports.message_log import unstored
+from roadband.sources import messages, records
 from roadband.sources.dataset import Dataset
 from roadband.sources.keyed_table import KeyedTable
 from roadband.sources.predictions import BAND_KEYED, ID_KEYED
-from roadband.workspace import new_folder
+from roadband.workspace import materialize, new_folder
 
 
 def create_and_load_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +52,19 @@ def replay_unstored_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make up for lost batches: the band-keyed rows of the accidents that were sent but never stored."""
     data = Dataset(spark, data_dir)
     table = KeyedTable(spark, new_folder(spark, "replayed"), BAND_KEYED).create()
-    tables.replay_lost(data.messages, unstored(data.messages, data.writes, data.stored), data.current_model(), table)
+    sent = materialize(messages.storable(data.messages), "storable").rows
+    tables.replay_lost(sent, unstored(sent, data.writes, data.stored), data.current_model(), table)
     return table.read()
 
 
+def migrate_to_id_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stored table to the id-keyed layout, with each id recovered from the files and the message log."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "migrated")
+    ids = known_ids(records.check(data.files.records()), messages.decode(data.messages))
+    table = KeyedTable(spark, f"{folder}/by-id", ID_KEYED).create()
+    return tables.migrate_to_ids(data.stored, ids, table, f"{folder}/unmatched")
+
+
 def clustered_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored table in key order, so that readers can skip to a band and a range of UUIDs."""
     return tables.export_snapshot(Dataset(spark, data_dir).stored, new_folder(spark, "snapshot"))

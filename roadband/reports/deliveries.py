@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadband.functions.numbers import parse_integer, parse_number
 from roadband.operators.skew import lookup_join
 from roadband.sources.csv_files import FILE_KEY, field
-from roadband.sources.records import is_record
+from roadband.sources.records import is_complete, is_record
 from roadband.workspace import materialize
 
 MANIFEST_SCHEMA = (
@@ -24,6 +24,12 @@ def manifest(checked: DataFrame) -> DataFrame:
     )
 
 
+def known_ids(checked: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The ``accident_id`` of every record in a complete file and of every message, whatever else they hold."""
+    filed = checked.where(is_complete() & is_record()).select("accident_id")
+    return filed.unionByName(decoded.select("accident_id"))
+
+
 def redelivered(files: DataFrame) -> DataFrame:
     """The files whose bytes were delivered before under another name. Empty files are not copies of each other.
 

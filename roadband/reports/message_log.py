@@ -57,12 +57,10 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     return per_accident.where("deliveries > 1")
 
 
-def unstored(messages: DataFrame, writes: DataFrame, stored: DataFrame) -> DataFrame:
+def unstored(storable_messages: DataFrame, writes: DataFrame, stored: DataFrame) -> DataFrame:
     """The accidents with a storable message but no write and no stored row, and where in the log to replay them."""
-    sent = (
-        storable(messages)
-        .groupBy("accident_id")
-        .agg(F.count("*").alias("messages"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    sent = storable_messages.groupBy("accident_id").agg(
+        F.count("*").alias("messages"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
     unwritten = with_uuid(sent.join(writes.select("accident_id").distinct(), "accident_id", "left_anti"))
     lost = unwritten.join(stored.select("accident_uuid").distinct(), "accident_uuid", "left_anti")

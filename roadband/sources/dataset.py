@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from roadband.model.bundle import SeverityModel, load_current, load_releases
 from roadband.sources.csv_files import DeliveryTable
 from roadband.sources.logs import MESSAGE_SCHEMA
-from roadband.sources.predictions import REPORT_SCHEMA
+from roadband.sources.predictions import REPORT_SCHEMA, WRITE_SCHEMA
 
 HISTORY_SCHEMA = (
     "accident_id string, start_time timestamp, start_lat double, start_lng double, severity int, description string"
 )
-WRITE_SCHEMA = f"write_seq bigint, accident_id string, predicted_risk string, risk_value double, {REPORT_SCHEMA}"
 STORED_SCHEMA = f"accident_uuid string, predicted_risk string, {REPORT_SCHEMA}"
 
 

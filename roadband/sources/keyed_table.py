@@ -4,12 +4,20 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadband.operators.latest import latest_per_key
 from roadband.sources.folders import Part, PartFolder
 
-CHANGES, SNAPSHOT = "changes", "snapshot"
+# A part holds one upsert, or stands for the parts from a given number up to its own. A snapshot stands for all of them.
+CHANGES, MERGED, SNAPSHOT = "changes", "merged-from-", "snapshot"
+
+# This many parts of a tier are merged into one of the next. A row is so rewritten once per tier.
+TIER_PARTS = 8
+
+# A version holds its writer's generation above this many bits, and the writer's own position below them.
+POSITION_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -34,45 +42,60 @@ class KeyedTable(PartFolder):
     """A table that takes upserts at the cost of the batch, not of the table.
 
     An upsert adds a part with one row per key, and reading keeps each key's highest version. Applying a batch
-    twice or out of order therefore changes nothing. :meth:`compact` folds the parts into one, to keep reads cheap.
+    twice or out of order therefore changes nothing. Parts of like size are merged as they pile up, so that the number
+    to be read grows with the logarithm of the upserts. Merged parts stay on disk for the readers that still use them.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         super().__init__(spark, path, layout.schema)
         self.layout = layout
-        self._catalog_name = None
 
     def create(self) -> "KeyedTable":
         """Make the table if it is absent. Existing rows stay, and a table of another layout is an error."""
         self._check_layout(self.location.setting("layout", self.layout.name))
         return self
 
+    def first_version(self, writer: str) -> int:
+        """What a writer adds to its positions, so that it overrules all that the table held when it first came."""
+
+        def highest_generation() -> int:
+            highest = self.read_parts(self.live_parts()).agg(F.max(self.layout.version)) if self.parts() else None
+            return (highest.first()[0] or 0) >> POSITION_BITS if highest else 0
+
+        return self.location.generation(writer, highest_generation) << POSITION_BITS
+
     def upsert(self, writes: DataFrame) -> None:
-        self.write_part(self.next_part(CHANGES), self.layout.current_rows(writes))
+        self.write_part(self.next_part(CHANGES), self.layout.current_rows(writes), even_if_empty=False)
+        while len(newest := self.live_parts()[-TIER_PARTS:]) == TIER_PARTS and _tier(newest[0]) <= _tier(newest[-1]):
+            self.write_part(Part(newest[-1].number, f"{MERGED}{_first_number(newest[0])}"), self._merge(newest))
         self._refresh_catalog()
 
     def read(self) -> DataFrame:
         """One row per key, as of now."""
         self._check_layout(self.location.require("table").setting("layout"))
-        return self._merge(self._live_parts())
+        return self._merge(self.live_parts())
 
     def compact(self) -> None:
-        """Add a snapshot that stands for all parts so far. Safe beside a running writer; the old parts stay."""
-        parts = self._live_parts()
+        """Add a snapshot that stands for all parts so far. Safe beside a running writer."""
+        parts = self.live_parts()
         if len(parts) > 1:
             self.write_part(Part(parts[-1].number, SNAPSHOT), self._merge(parts))
+            self._refresh_catalog()
+
+    def live_parts(self) -> list[Part]:
+        """The fewest parts that stand for all, oldest first. The others can be expired."""
+        live = []
+        for part in sorted(self.parts(), key=lambda part: (-part.number, _first_number(part))):
+            if not live or _first_number(part) < _first_number(live[-1]):
+                live.append(part)
+        return live[::-1]
 
     def register(self, name: str) -> None:
-        """Offer the table to SQL users, unless it is registered already.
+        """Offer the table to SQL users: ``name`` is a view of the current rows over ``name_live`` and ``name_parts``.
 
-        ``name`` becomes a view of the current rows over ``name_parts``. Like any file table, that one needs
-        a ``REFRESH TABLE`` to see what other sessions have written since.
+        Every writer that shares the catalog keeps the views on the live parts. Like any file table, ``name_parts``
+        needs a ``REFRESH TABLE`` to see what other sessions have written since.
         """
-        key, version = ", ".join(self.layout.key), self.layout.version
-        columns = ", ".join(
-            column if column in self.layout.key else f"max_by({column}, {version}) AS {column}"
-            for column in self.layout.columns
-        )
         if not self.spark.catalog.tableExists(f"{name}_parts"):
             self.spark.catalog.createTable(
                 f"{name}_parts",
@@ -81,19 +104,25 @@ class KeyedTable(PartFolder):
                 schema=StructType.fromDDL(self.schema),
                 recursiveFileLookup="true",
             )
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM {name}_parts GROUP BY {key}")
-        self._catalog_name = f"{name}_parts"
+        (self.location / f"_view={name}").make_folder()
         self._refresh_catalog()
+        key, version = ", ".join(self.layout.key), self.layout.version
+        columns = ", ".join(
+            column if column in self.layout.key else f"max_by({column}, {version}) AS {column}"
+            for column in self.layout.columns
+        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {name}_live GROUP BY {key}")
 
     def _refresh_catalog(self) -> None:
-        if self._catalog_name:
-            self.spark.catalog.refreshTable(self._catalog_name)
-
-    def _live_parts(self) -> list[Part]:
-        parts = self.parts()
-        snapshots = [part for part in parts if part.label == SNAPSHOT][-1:]
-        covered = snapshots[0].number if snapshots else -1
-        return snapshots + [part for part in parts if part.number > covered]
+        """The view skips the files of superseded parts. It takes any later part, so it is right even when stale."""
+        views = [entry.removeprefix("_view=") for entry in self.location.names() if entry.startswith("_view=")]
+        for name in (name for name in views if self.spark.catalog.tableExists(f"{name}_parts")):
+            live, part = self.live_parts(), "regexp_extract(_metadata.file_path, '([^/]+)/[^/]+$')"
+            listed = ", ".join(f"'{part.name}'" for part in live) or "''"
+            later = Part(live[-1].number + 1 if live else 0, "").name
+            rows = f"SELECT * FROM {name}_parts WHERE {part} IN ({listed}) OR {part} >= '{later}'"
+            self.spark.catalog.refreshTable(f"{name}_parts")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name}_live AS {rows}")
 
     def _merge(self, parts: list[Part]) -> DataFrame:
         rows = self.read_parts(parts)
@@ -102,3 +131,16 @@ class KeyedTable(PartFolder):
     def _check_layout(self, found: str | None) -> None:
         if found != self.layout.name:
             raise ValueError(f"the table at {self.location.path} has layout {found}, not {self.layout.name}")
+
+
+def _first_number(part: Part) -> int:
+    if part.label.startswith(MERGED):
+        return int(part.label.removeprefix(MERGED))
+    return 0 if part.label == SNAPSHOT else part.number
+
+
+def _tier(part: Part) -> int:
+    upserts, tier = part.number - _first_number(part) + 1, 0
+    while upserts >= TIER_PARTS:
+        upserts, tier = upserts // TIER_PARTS, tier + 1
+    return tier

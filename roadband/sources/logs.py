@@ -91,6 +91,11 @@ class SegmentLog(PartFolder):
 
         self.location.publish(self.next_part(label).name, write)
 
+    def append_once(self, rows: DataFrame, order: str, once_as: str) -> None:
+        """Add rows in the order of a unique column. A repeated call with the same ``once_as`` adds nothing."""
+        if not any(part.label == once_as for part in self.parts()) and (count := rows.count()):
+            self.append(rows.repartitionByRange(self._partitions(count), order).sortWithinPartitions(order), once_as)
+
     def send(self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None) -> None:
         """Give messages the next positions and add them.
 
@@ -133,6 +138,18 @@ def import_log(table: DataFrame, path: str, batch_limit: int, order: str | None
     return log
 
 
+def import_in_batches(table: DataFrame, path: str, batch_rows: int, order: str) -> SegmentLog:
+    """Copy an archived table into a new log whose every batch but the last holds exactly ``batch_rows`` rows.
+
+    The batches follow ``order``, a unique column, and so are the same on any cluster.
+    """
+    log = SegmentLog(table.sparkSession, path, table.schema.toDDL()).create(batch_rows)
+    with numbered(table.orderBy(order), "_place", first=0) as placed:
+        whole_batches = placed.repartitionByRange(F.floor(F.col("_place") / batch_rows))
+        log.append(whole_batches.sortWithinPartitions("_place").drop("_place"))
+    return log
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic of accident messages. Needs Spark's Kafka connector on the class path.

@@ -11,7 +11,9 @@ from roadband.sources.folders import Location
 from roadband.sources.keyed_table import KeyedTable, Layout
 
 REPORT_SCHEMA = "accident_time timestamp, latitude double, longitude double, actual_severity int, event_time timestamp"
+WRITE_SCHEMA = f"write_seq bigint, accident_id string, predicted_risk string, risk_value double, {REPORT_SCHEMA}"
 REPORT_COLUMNS = ["accident_time", "latitude", "longitude", "actual_severity", "event_time"]
+WRITE_COLUMNS = ["write_seq", "accident_id", "predicted_risk", "risk_value", *REPORT_COLUMNS]
 
 # One row per band and accident. An accident that changes band leaves its old row behind.
 BAND_KEYED = Layout(
@@ -46,9 +48,10 @@ def open_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, LAYOUTS[name])
 
 
-def as_writes(scored: DataFrame) -> DataFrame:
-    """Scored messages as writes: a message's position in the log is its write's version."""
-    return scored.withColumnsRenamed({"seq": "write_seq", "severity": "actual_severity"})
+def as_writes(scored: DataFrame, first_version: int = 0) -> DataFrame:
+    """Scored messages as writes, whose versions count their positions in the log on from ``first_version``."""
+    renamed = scored.withColumnsRenamed({"seq": "write_seq", "severity": "actual_severity"})
+    return renamed.withColumn("write_seq", F.col("write_seq") + first_version)
 
 
 def with_uuid(writes: DataFrame) -> DataFrame:
@@ -69,6 +72,11 @@ def id_keyed(writes: DataFrame, latest: int | None = None) -> DataFrame:
     return _surviving(writes, ["accident_id"], latest).select(ID_KEYED.columns)
 
 
+def current_rows(writes: DataFrame, layout: Layout) -> DataFrame:
+    """The rows that a write log leaves behind in either layout."""
+    return band_keyed(writes) if layout == BAND_KEYED else id_keyed(writes)
+
+
 def newest_row(*columns: str) -> list[Column]:
     """Aggregates that pick one of an accident's band-keyed rows: the latest sent, then the first band by name.
 

@@ -10,13 +10,14 @@ from roadband.model.bundle import load_current
 from roadband.model.scoring import predict, probabilities
 from roadband.operators.latest import first_rows, latest_per_key, log_tail, share
 from roadband.operators.skew import thin_out
-from roadband.reports.serving import SUMMARY_ROWS
+from roadband.reports.serving import PANEL_SCHEMA, SUMMARY_ROWS, panels
 from roadband.sources.folders import BatchOutput
 from roadband.sources.logs import BULK_SEGMENT_ROWS, SegmentLog
 from roadband.sources.messages import storable
 from roadband.sources.predictions import BAND_KEYED, with_uuid
 from roadband.streaming.job import StreamJob
-from roadband.streaming.state import DEFAULT_BUCKETS, first_seen, with_remembered_band
+from roadband.streaming.state import first_seen, touched_keys, with_remembered_band
+from roadband.workspace import cached
 
 POINT_SCHEMA = (
     "row_no int, seq bigint, accident_id string, latitude double, longitude double, predicted_risk string, "
@@ -35,10 +36,7 @@ class LiveBandCounts(StreamJob):
         self.counts = BatchOutput(spark, f"{folder}/counts", schema)
 
         # The stored keys enter the state with the first batch, so that later batches never read the table.
-        keys = stored.select(*BAND_KEYED.key)
-        self._stored_keys = SegmentLog(spark, f"{folder}/stored-keys", keys.schema.toDDL()).create(BULK_SEGMENT_ROWS)
-        if not self._stored_keys.parts():
-            self._stored_keys.append(keys, in_order=False)
+        self._stored_keys = _as_first_batch(stored.select(*BAND_KEYED.key), f"{folder}/stored-keys")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         stored = self._stored_keys.stream(batch_limit=None).withColumn("is_write", F.lit(False))
@@ -55,22 +53,56 @@ class LiveBandCounts(StreamJob):
         return self.counts.read_last()
 
 
+class LiveDashboard(StreamJob):
+    """All three panels of a band-keyed table, from a stream of writes on top of the table's ``stored`` rows.
+
+    The state has each key's newest row. A batch gives the keys that it touched, from which the counts and the latest
+    rows both follow. They are published together, so the panels never disagree.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, stored: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self.panels = BatchOutput(spark, f"{folder}/panels", PANEL_SCHEMA)
+        self._newest = BatchOutput(spark, f"{folder}/newest", BAND_KEYED.schema)
+        self._stored = _as_first_batch(stored.select(BAND_KEYED.columns), f"{folder}/stored")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        rows = self._stored.stream(batch_limit=None).unionByName(with_uuid(stream).select(BAND_KEYED.columns))
+        newest = (F.max_by(name, "write_seq").alias(name) for name in rows.columns if name not in BAND_KEYED.key)
+        return touched_keys(rows, BAND_KEYED.key, *newest)
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            added = batch.groupBy("predicted_risk").agg(F.count_if("is_new").alias("row_count"))
+            known = self.panels.read_last(before=batch_no).where("panel = 'shares'").select(added.columns)
+            counts = added.unionByName(known).groupBy("predicted_risk").agg(F.sum("row_count").alias("row_count"))
+
+            touched = batch.orderBy(F.desc("write_seq")).limit(SUMMARY_ROWS).select(BAND_KEYED.columns)
+            candidates = BAND_KEYED.current_rows(touched.unionByName(self._newest.read_last(before=batch_no)))
+            self._newest.write(candidates.orderBy(F.desc("write_seq")).limit(SUMMARY_ROWS), batch_no)
+            self.panels.write(panels(self._newest.read_batch(batch_no), counts), batch_no)
+
+    def read(self) -> DataFrame:
+        return self.panels.read_last()
+
+
 class LiveAccidentCounts(StreamJob):
     """Accidents per band, from the message stream. A newer message can move an accident to another band."""
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, model_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, model_path: str) -> None:
         super().__init__(spark, folder)
         self.model = load_current(spark, model_path)
         self.counts = BatchOutput(spark, f"{folder}/counts", "predicted_risk string, accidents bigint, share double")
-        self.buckets = int(self.counts.location.setting("buckets", str(buckets)))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         places = storable(stream).select("accident_id", "seq", "latitude", "longitude")
         scored = predict(thin_out(places, ["accident_id"], keep_highest="seq"), probabilities(self.model))
         bands = scored.select("accident_id", "seq", F.col("predicted_risk").alias("band"))
-        return with_remembered_band(bands, self.buckets, self.output_mode)
+        return with_remembered_band(bands, self.output_mode)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         moves = batch.select(F.stack(F.lit(2), "band", F.lit(1), "previous_band", F.lit(-1)))
@@ -102,6 +134,14 @@ class LatestPoints(StreamJob):
         return self.points.read_last()
 
 
+def _as_first_batch(rows: DataFrame, path: str) -> SegmentLog:
+    """A log that holds these rows, or those that it was given when the job first started."""
+    log = SegmentLog(rows.sparkSession, path, rows.schema.toDDL()).create(BULK_SEGMENT_ROWS)
+    if not log.parts():
+        log.append(rows, in_order=False)
+    return log
+
+
 def _publish_sums(output: BatchOutput, changes: DataFrame, batch_no: int) -> None:
     """Add a batch's changes per band to the last published counts. The first count decides the share."""
     counts = [column for column in changes.columns if column != "predicted_risk"]

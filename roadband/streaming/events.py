@@ -1,5 +1,6 @@
 """Streams that pass on only what is news. Both need their input in order."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +11,7 @@ from roadband.operators.skew import thin_out
 from roadband.sources.folders import BatchOutput
 from roadband.sources.messages import storable
 from roadband.streaming.job import StreamJob
-from roadband.streaming.state import (
-    DEFAULT_BUCKETS,
-    PREVIOUS_SCHEMA,
-    first_seen,
-    with_previous_row,
-    with_remembered_band,
-)
+from roadband.streaming.state import PREVIOUS_SCHEMA, first_seen, with_remembered_band
 
 # Writes are first compared within stretches of the log of this length, which bounds a group however hot its accident.
 STRETCH = 8192
@@ -32,7 +27,7 @@ class EventStream(StreamJob):
         self.events = BatchOutput(spark, f"{folder}/events", self.schema)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.events.write(batch, batch_no)
+        self.events.write(batch, batch_no, even_if_empty=False)
 
     def read(self) -> DataFrame:
         return self.events.read().drop("batch_no")
@@ -62,10 +57,6 @@ class BandEscalations(EventStream):
         "event_time timestamp"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        super().__init__(spark, folder)
-        self.buckets = int(self.events.location.setting("buckets", str(buckets)))
-
     def transform(self, stream: DataFrame) -> DataFrame:
         # The time travels as text, because pandas can hold neither every timestamp nor a null among integers.
         writes = stream.where(F.col("predicted_risk").isin(*RISING_BANDS)).select(
@@ -81,7 +72,7 @@ class BandEscalations(EventStream):
         )
         is_first = F.col("previous_seq").isNull()
         ends = paired.where(is_first | F.col("is_last")).select(*writes.columns, is_first.alias("is_first"))
-        across = with_remembered_band(ends, self.buckets, self.output_mode).where("is_first").drop("is_first")
+        across = with_remembered_band(ends, self.output_mode).where("is_first").drop("is_first")
         return (
             across.unionByName(paired.drop("is_last"))
             .where(_rank("band") > _rank("previous_band"))
@@ -97,9 +88,15 @@ class BandEscalations(EventStream):
 
 
 def _pair_within_stretch(writes: pa.Table) -> pa.Table:
+    """Add the values of the accident's write before each one, and mark its last."""
     once_each = writes.take(pc.index_in(pc.unique(writes["seq"]), writes["seq"]))
-    paired, is_last = with_previous_row(once_each)
-    return paired.append_column("is_last", pa.array(is_last))
+    rows = once_each.sort_by([("accident_id", "ascending"), ("seq", "ascending")])
+    ids = rows["accident_id"].combine_chunks()
+    differs = pc.not_equal(ids[:-1], ids[1:]).to_numpy(zero_copy_only=False)
+    before = pa.array(np.arange(len(rows)) - 1, mask=np.r_[True, differs])
+    for column in ("seq", "band"):
+        rows = rows.append_column(f"previous_{column}", rows[column].take(before))
+    return rows.append_column("is_last", pa.array(np.r_[differs, True]))
 
 
 def _rank(band: str) -> Column:

@@ -19,8 +19,6 @@ from roadband.streaming.state import count_accidents, first_seen
 
 LATE_SECONDS = 24 * 3600
 
-BATCHES_PER_COMPACTION = 500
-
 
 class Monitor(StreamJob):
     """Upserts the rows of an aggregation that a batch has changed into the table ``figures``."""
@@ -36,8 +34,6 @@ class Monitor(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         self.figures.upsert(batch.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
-        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
-            self.figures.compact()
 
     def read(self) -> DataFrame:
         return self.figures.read().drop("batch_no")

@@ -6,15 +6,12 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadband.sources.logs import DEFAULT_BATCH_LIMIT, Segments, StreamSource, import_log
+from roadband.sources.logs import DEFAULT_BATCH_LIMIT, Segments, StreamSource, import_in_batches, import_log
 from roadband.streaming.job import StreamJob, bulk_limit
 from roadband.workspace import new_folder
 
 BATCH_SHARE = 0.4
 
-ROWS_PER_STATE_BUCKET = 4000
-MIN_STATE_BUCKETS = 32
-
 
 @dataclass(frozen=True)
 class Replay:
@@ -44,10 +41,11 @@ class Replay:
             return cls(import_log(table, new_folder(spark, "replay"), batch_limit, order), batch_limit, rows)
         return cls(Segments(spark, path, table.schema.toDDL(), max(largest_file, 1)), batch_limit, rows)
 
-    @property
-    def state_buckets(self) -> int:
-        """Enough buckets for a job that remembers every accident."""
-        return max(MIN_STATE_BUCKETS, self.rows // ROWS_PER_STATE_BUCKET)
+    @classmethod
+    def in_batches(cls, table: DataFrame, order: str, batch_rows: int) -> "Replay":
+        """The table in batches of exactly this length, for a job whose result depends on where they end."""
+        log = import_in_batches(table, new_folder(table.sparkSession, "replay"), batch_rows, order)
+        return cls(log, batch_rows, table.count())
 
     def through(self, job: StreamJob) -> DataFrame:
         return job.catch_up(self.source, self.batch_limit)

@@ -1,18 +1,23 @@
 """Scoring the message stream."""
 
+import uuid
 from abc import abstractmethod
+from bisect import bisect_right
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadband.functions.bands import HIGH, RiskPolicy
-from roadband.model.bundle import load_current, load_releases
+from roadband.model.bundle import load_current, load_releases, service_periods
 from roadband.model.scoring import predict, probabilities, probabilities_by
+from roadband.operators.latest import latest_per_key
 from roadband.sources import messages
+from roadband.sources.external_store import ExternalStore
 from roadband.sources.folders import BatchOutput, Location
 from roadband.sources.keyed_table import KeyedTable
-from roadband.sources.predictions import as_writes, with_uuid
+from roadband.sources.logs import SegmentLog
+from roadband.sources.predictions import WRITE_COLUMNS, as_writes, with_uuid
 from roadband.streaming.job import StreamJob
 from roadband.workspace import cached
 
@@ -50,6 +55,8 @@ class Scorer(StreamJob):
         self.model = load_current(spark, model_path)
         self.options = options
         self.rejects = BatchOutput(spark, f"{folder}/rejects", messages.DEAD_LETTER_SCHEMA)
+        # Tells this checkpoint's writes from those of any other that wrote to the same place.
+        self.writer = Location(spark, folder).setting("writer", uuid.uuid4().hex)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         decoded = messages.decode(stream)
@@ -61,7 +68,7 @@ class Scorer(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            self.rejects.write(messages.dead_letters(batch), batch_no)
+            self.rejects.write(messages.dead_letters(batch), batch_no, even_if_empty=False)
             self.store(self.score(batch.where("reason IS NULL")), batch_no)
 
     def score(self, storable: DataFrame) -> DataFrame:
@@ -74,7 +81,11 @@ class Scorer(StreamJob):
 
 
 class TableScorer(Scorer):
-    """Upserts predictions into a keyed table of either layout. The message with the highest ``seq`` wins."""
+    """Upserts predictions into a keyed table of either layout, and appends them to ``write_log`` if there is one.
+
+    The message with the highest ``seq`` wins. A scorer's writes overrule what the table held when its folder was new,
+    whatever positions those rows had in their own logs.
+    """
 
     def __init__(
         self,
@@ -83,20 +94,56 @@ class TableScorer(Scorer):
         model_path: str,
         table: KeyedTable,
         options: ScorerOptions = ScorerOptions(),
+        write_log: SegmentLog | None = None,
     ) -> None:
         super().__init__(spark, folder, model_path, options)
         self.table = table.create()
+        self.first_version = table.first_version(self.writer)
+        self.write_log = write_log
 
     def transform(self, stream: DataFrame) -> DataFrame:
         judged = super().transform(stream)
         return with_uuid(judged) if "accident_uuid" in self.table.layout.columns else judged
 
     def store(self, predictions: DataFrame, batch_no: int) -> None:
-        self.table.upsert(as_writes(predictions))
+        writes = as_writes(predictions, self.first_version)
+        if self.write_log is None:
+            self.table.upsert(writes)
+            return
+        with cached(writes):
+            self.table.upsert(writes)
+            self.write_log.append_once(writes.select(WRITE_COLUMNS), "write_seq", f"{self.writer}-{batch_no}")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def read_own(self) -> DataFrame:
+        """The rows that this scorer wrote to a table that had none, with their messages' ``seq`` for a version."""
+        positioned = self.read().withColumn("write_seq", F.col("write_seq") - self.first_version)
+        return positioned.withColumnRenamed("write_seq", "seq")
+
+
+class StoreScorer(Scorer):
+    """Delivers predictions to a keyed store outside the library. Such a store has no versions, so the log must be in order."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        model_path: str,
+        destination: ExternalStore,
+        options: ScorerOptions = ScorerOptions(),
+    ) -> None:
+        super().__init__(spark, folder, model_path, options)
+        self.destination = destination
+
+    def store(self, predictions: DataFrame, batch_no: int) -> None:
+        newest = latest_per_key(as_writes(predictions), ["predicted_risk", "accident_id"], "write_seq")
+        self.destination.deliver(with_uuid(newest), self.writer, batch_no)
+
+    def read(self) -> DataFrame:
+        return self.destination.read()
+
 
 class JournalScorer(Scorer):
     """Keeps one prediction per message, repeats included, with the version of the model that made it."""
@@ -121,27 +168,33 @@ class JournalScorer(Scorer):
 class RolloverScorer(JournalScorer):
     """Scores each message with the release that was in service when it arrived; before any, its band is ``ERROR``.
 
-    A release that is added to the model folder is picked up with the next batch, without a restart.
+    A release that is added to the model folder is picked up with the next batch, without a restart. Only the
+    releases that a batch needs are loaded, so the folder may hold any number.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str, options: ScorerOptions = ScorerOptions()):
         super().__init__(spark, folder, model_path, options)
-        self._listing, self._releases = None, {}
+        self._listing, self._periods, self._releases = None, [], {}
 
     def score(self, storable: DataFrame) -> DataFrame:
-        self._refresh()
-        versioned = storable.withColumn("model_version", self._version_in_service())
+        received = F.unix_micros("received_at")
+        periods = self._periods_between(*storable.agg(F.min(received), F.max(received)).first())
+        versions = {version for _, version in periods}
+        if missing := versions - self._releases.keys():
+            self._releases |= {model.version: model for model in load_releases(self.spark, self.model_path, missing)}
+        self._releases = {version: self._releases[version] for version in versions}
+
+        due = [F.when(received >= start, version) for start, version in reversed(periods)]
+        versioned = storable.withColumn("model_version", F.coalesce(*due, F.lit(None)).cast("bigint"))
         scores = probabilities_by(self._releases, F.col("model_version"), self.options.raw_degrees)
         return predict(versioned, scores, self.options.policy)
 
-    def _refresh(self) -> None:
+    def _periods_between(self, first: int | None, last: int | None) -> list[tuple[int, int]]:
         models = Location(self.spark, self.model_path)
         listing = (models.modified_millis(), models.names())
         if listing != self._listing:
-            self._releases = {release.version: release for release in load_releases(self.spark, self.model_path)}
-            self._listing = listing
-
-    def _version_in_service(self) -> Column:
-        newest_first = reversed(self._releases.values())
-        due = (F.when(F.col("received_at") >= F.lit(model.released_at), model.version) for model in newest_first)
-        return F.coalesce(*due).cast("bigint")
+            self._listing, self._periods = listing, service_periods(self.spark, self.model_path)
+        if first is None:
+            return []
+        starts = [start for start, _ in self._periods]
+        return self._periods[max(bisect_right(starts, first) - 1, 0) : bisect_right(starts, last)]

@@ -5,22 +5,13 @@ Their work is in proportion to the batch, not to the state, and a hot key is red
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadband.operators.skew import thin_out
 
-# Calling Python once per accident is slow, so accidents share a state entry. Aim for a few thousand per bucket;
-# the number is fixed for the life of a checkpoint.
-DEFAULT_BUCKETS = 1 << 16
-
-REMEMBERED = ["accident_id", "seq", "band"]
 PREVIOUS_SCHEMA = "previous_seq bigint, previous_band string"
 
 
@@ -29,10 +20,15 @@ def first_seen(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> Da
 
     Unlike ``dropDuplicates`` this can choose among a batch's rows, and it combines them before the shuffle.
     """
+    return touched_keys(stream, key, *aggregates).where("is_new").drop("is_new")
+
+
+def touched_keys(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The keys in each batch, with aggregates over all their rows so far and whether each ``is_new``. Needs update mode."""
     # In a stream the current time is that of the batch, and stays the same if the batch is repeated.
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return stamped.groupBy(*key).agg(*aggregates, is_new).where("is_new").drop("is_new")
+    return stamped.groupBy(*key).agg(*aggregates, is_new)
 
 
 def count_accidents(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -43,44 +39,27 @@ def count_accidents(stream: DataFrame, key: Sequence[str], *aggregates: Column)
     return together.groupBy(*key).agg(F.count("is_new").alias("accidents"), *aggregates)
 
 
-def with_remembered_band(stream: DataFrame, buckets: int, output_mode: str) -> DataFrame:
-    """Pair each row of ``accident_id``, ``seq`` and ``band`` with the accident's row before it, in this batch or any.
+def with_remembered_band(stream: DataFrame, output_mode: str) -> DataFrame:
+    """Pair rows of ``accident_id``, ``seq`` and ``band`` with the accident's row before them, in this batch or any.
 
-    Adds ``previous_seq`` and ``previous_band``, which are null for an accident's first row. A row that is not newer
-    than what earlier batches held is dropped. The caller must have thinned out hot accidents.
+    Adds ``previous_seq`` and ``previous_band``, which are null for an accident's first row. A row in the same band as
+    the one before is dropped, and so is one that is not newer than what earlier batches held. The state is one small
+    entry per accident. The caller must have thinned out hot accidents.
     """
-    schema = to_arrow_schema(stream.schema)
-
-    def pair(_bucket: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = pa.Table.from_pandas(pd.concat(chunks)[schema.names], schema, preserve_index=False)
-        known = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else arrived.select(REMEMBERED)[:0]
-        known_seq = known["seq"].take(pc.index_in(arrived["accident_id"], known["accident_id"]))
-        fresh = arrived.filter(pc.greater(arrived["seq"], known_seq).fill_null(True))
-
-        flagged = fresh.append_column("fresh", pa.repeat(True, len(fresh)))
-        paired, is_last = with_previous_row(pa.concat_tables([flagged, known], promote_options="default"))
-        state.update((_serialized(paired.filter(is_last).select(REMEMBERED)),))
-        result = paired.filter(paired["fresh"]).drop_columns("fresh")
-        yield result.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
-
-    bucketed = stream.withColumn("bucket", F.pmod(F.xxhash64("accident_id"), F.lit(buckets))).groupBy("bucket")
-    output = f"{stream.schema.toDDL()}, {PREVIOUS_SCHEMA}"
-    return bucketed.applyInPandasWithState(pair, output, "known binary", output_mode, GroupStateTimeout.NoTimeout)
-
-
-def with_previous_row(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """Sort a bounded table by accident and ``seq``, add the previous row's values, and mark each accident's last."""
-    rows = rows.sort_by([("accident_id", "ascending"), ("seq", "ascending")])
-    ids = rows["accident_id"].combine_chunks()
-    differs = pc.not_equal(ids[:-1], ids[1:]).to_numpy(zero_copy_only=False)
-    before = pa.array(np.arange(len(rows)) - 1, mask=np.r_[True, differs])
-    for column in ("seq", "band"):
-        rows = rows.append_column(f"previous_{column}", rows[column].take(before))
-    return rows, np.r_[differs, True]
-
-
-def _serialized(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema.remove_metadata()) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+    names = stream.columns
+    seq, band = names.index("seq"), names.index("band")
+
+    def pair(_accident: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arrived = [row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in names))]
+        previous, changes = state.get if state.exists else (None, None), []
+        for row in sorted(arrived, key=lambda row: row[seq]):
+            if previous[0] is None or row[seq] > previous[0]:
+                if row[band] != previous[1]:
+                    changes.append((*row, *previous))
+                previous = row[seq], row[band]
+        state.update(tuple(previous))
+        if changes:
+            yield pd.DataFrame(changes, columns=[*names, "previous_seq", "previous_band"], dtype=object)
+
+    output, no_timeout = f"{stream.schema.toDDL()}, {PREVIOUS_SCHEMA}", GroupStateTimeout.NoTimeout
+    return stream.groupBy("accident_id").applyInPandasWithState(pair, output, PREVIOUS_SCHEMA, output_mode, no_timeout)

@@ -1,4 +1,5 @@
 import json
+from math import ceil
 from pathlib import Path
 
 import numpy as np
@@ -26,12 +27,18 @@ def test_from_files_to_answers(run, tmp_path):
     records = [[f"A-{n}", f"2021-05-01 13:59:{n:02}", 30 + n / 4, -90, 1 + (n > 20)] for n in range(40)]
     (drop / "accidents.csv").write_bytes(csv_bytes([HEADER, *records], "utf-8-sig"))
 
-    trained = run("train", drop, models, "--epochs", 2, "--widths", 8, 4)
+    trained = run("train", drop, models, "--epochs", 2, "--widths", 8, 4, "--batch-rows", 5)
+    assert [epoch["batches"] for epoch in trained["epochs"]] == [ceil(trained["train_rows"] / 5)] * 2
+    assert trained["epochs"][-1]["test_loss"] == pytest.approx(trained["loss"])
     assert trained["train_rows"] + trained["test_rows"] == 40 and trained["model_version"] == 1
     assert json.loads(Path(trained["path"], "_report.json").read_text()).items() <= trained.items()
     assert run("publish", drop, log, tmp_path / "audit")["messages"] == 40
-    run("score", log, models, table, tmp_path / "scorer", "--once")
+    run("score", log, models, table, tmp_path / "scorer", "--once", "--write-log", tmp_path / "writes")
     run("compact", table)
+    hours = run("follow", "hourly-counts", tmp_path / "writes", tmp_path / "hourly", "--once")
+    assert sum(hour["accidents"] for hour in hours) == 40
+    run("deliver", log, models, tmp_path / "sender", "--format", "json", "--option", "path", tmp_path / "store", "--once")
+    assert sum(len(file.read_text().splitlines()) for file in tmp_path.glob("store/*/*.json")) == 40
 
     assert sum(run("serve", table, "stats").values()) == 40
     newest = run("serve", table, "latest")[0]

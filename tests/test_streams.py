@@ -6,24 +6,32 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 from math import ceil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roadband.jobs.chain import count_bands_of_files
-from roadband.model.bundle import load_current, save_next_release, save_release, saved_versions
+from roadband.jobs.live import LiveChain
+from roadband.jobs.tables import load_writes
+from roadband.model.bundle import load_current, save_next_release, save_release, saved_versions, to_frame
 from roadband.plans import sql, streams
+from roadband.reports import serving
+from roadband.sources.csv_files import DropFolder
 from roadband.sources.dataset import Dataset
+from roadband.sources.external_store import open_store
 from roadband.sources.keyed_table import KeyedTable
 from roadband.sources.logs import SegmentLog, import_log
-from roadband.sources.predictions import ID_KEYED
+from roadband.sources.predictions import BAND_KEYED, ID_KEYED
 from roadband.streaming.dashboard import LatestPoints, LiveAccidentCounts, LiveBandCounts
 from roadband.streaming.events import BandEscalations, FirstDeliveries
 from roadband.streaming.job import StreamSettings
 from roadband.streaming.learning import OnlineLearner
-from roadband.streaming.monitors import HighRiskAlerts, ModelAccuracy
+from roadband.streaming.monitors import HighRiskAlerts, HourlyBandCounts, LogHealth, ModelAccuracy
+from roadband.streaming.publisher import FilePublisher
 from roadband.streaming.replay import Replay
-from roadband.streaming.scorer import JournalScorer, RolloverScorer, TableScorer
+from roadband.streaming.scorer import JournalScorer, RolloverScorer, StoreScorer, TableScorer
 from roadband.workspace import small_table
 from tests.compare import assert_same, query, rows
 from tests.made_up import HEADER, csv_bytes, payload
@@ -55,20 +63,37 @@ def logs(data, tmp_path_factory):
     }
 
 
-def id_table_scorer(spark, folder, models):
-    return TableScorer(spark, folder, models, KeyedTable(spark, f"{folder}/table", ID_KEYED))
+def table_scorer(spark, folder, models, layout=ID_KEYED):
+    return TableScorer(spark, folder, models, KeyedTable(spark, f"{folder}/table", layout))
+
+
+def store_scorer(spark, folder, data):
+    store = open_store(spark, "parquet", {"path": f"{folder}/store"})
+    store.deliver(data.stored, "earlier", 0)
+    return StoreScorer(spark, folder, data.models_path, store)
+
+
+def log_of(spark, folder, payloads):
+    log = SegmentLog(spark, folder).create(segment_rows=100_000)
+    log.send(small_table(spark, zip(payloads), "payload binary").coalesce(1))
+    return log, log.segment_rows
 
 
 # For each statement: the log to read, and how to make the job from its session and folder and the data set.
 JOBS = {
-    "stream_score_id_table": ("shuffled messages", lambda at, data: id_table_scorer(*at, data.models_path)),
-    "stream_live_id_counts": ("shuffled messages", lambda at, data: LiveAccidentCounts(*at, data.models_path, 3)),
+    "stream_score_id_table": ("shuffled messages", lambda at, data: table_scorer(*at, data.models_path)),
+    "stream_score_band_table": ("shuffled messages", lambda at, data: table_scorer(*at, data.models_path, BAND_KEYED)),
+    "stream_score_external_store": ("messages", lambda at, data: store_scorer(*at, data)),
+    "stream_model_rollover": ("shuffled messages", lambda at, data: RolloverScorer(*at, data.models_path)),
+    "stream_log_health": ("shuffled messages", lambda at, data: LogHealth(*at)),
+    "stream_hourly_band_counts": ("shuffled writes", lambda at, data: HourlyBandCounts(*at)),
+    "stream_live_id_counts": ("shuffled messages", lambda at, data: LiveAccidentCounts(*at, data.models_path)),
     "stream_latest_map_points": ("shuffled messages", lambda at, data: LatestPoints(*at, data.models_path)),
     "stream_live_band_counts": ("shuffled writes", lambda at, data: LiveBandCounts(*at, data.stored)),
     "stream_high_risk_alerts": ("shuffled writes", lambda at, data: HighRiskAlerts(*at)),
     "stream_first_deliveries": ("messages", lambda at, data: FirstDeliveries(*at)),
     "stream_model_accuracy": ("messages", lambda at, data: ModelAccuracy(*at, data.models_path)),
-    "stream_band_escalations": ("writes", lambda at, data: BandEscalations(*at, 3)),
+    "stream_band_escalations": ("writes", lambda at, data: BandEscalations(*at)),
 }
 
 
@@ -83,9 +108,10 @@ def test_a_new_process_resumes_after_a_crash(spark, data, logs, tmp_path, name):
 
     with pytest.raises(StreamingQueryException, match="power cut"):
         make((spark, str(tmp_path)), data).start(log, StreamSettings(limit, None), crash).awaitTermination()
-    result = make((spark, str(tmp_path)), data).catch_up(log, limit)
-    if name == "stream_score_id_table":
-        result = result.withColumnRenamed("write_seq", "seq")
+    job = make((spark, str(tmp_path)), data)
+    result = job.catch_up(log, limit)
+    if isinstance(job, TableScorer):
+        result = job.read_own()
     expected = query(data.folder, sql.statement(name))
     assert_same(result.select(expected.column_names), expected)
 
@@ -133,10 +159,10 @@ def test_a_failed_write_fails_its_batch(spark, logs, models, tmp_path):
 
 def test_a_missing_model_or_log_stops_the_scorer_before_it_starts(spark, models, tmp_path):
     with pytest.raises(FileNotFoundError, match="model"):
-        id_table_scorer(spark, str(tmp_path), f"{tmp_path}/nowhere")
+        table_scorer(spark, str(tmp_path), f"{tmp_path}/nowhere")
     assert not list(tmp_path.iterdir())
     with pytest.raises(FileNotFoundError, match="log"):
-        id_table_scorer(spark, str(tmp_path), models).start(SegmentLog(spark, tmp_path / "nowhere"))
+        table_scorer(spark, str(tmp_path), models).start(SegmentLog(spark, tmp_path / "nowhere"))
 
 
 def test_a_running_scorer_takes_new_messages_and_new_releases(spark, model, tmp_path):
@@ -193,3 +219,85 @@ def test_online_learning_improves_and_learns_a_repeated_batch_once(spark, models
     assert saved_versions(spark, learner.models) == [model.version + step for step in range(3)]
     assert load_current(spark, learner.models).scaler == model.scaler
     assert learner.journal.read().count() == len(sent)
+
+
+@pytest.mark.parametrize("layout", [BAND_KEYED, ID_KEYED], ids=lambda layout: layout.name)
+def test_each_new_log_overrules_what_the_table_held(spark, data, tmp_path, layout):
+    table = KeyedTable(spark, tmp_path / "table", layout).create()
+    loaded = data.writes.withColumn("write_seq", F.col("write_seq") + 9_000_000_000)
+    load_writes(loaded, table)
+    accident = loaded.first().accident_id
+
+    for run, severity in enumerate([71, 72]):
+        fillers = [payload("filler", 30, -90, 1)] * (1 - run) * 5
+        log = log_of(spark, tmp_path / f"log-{run}", [*fillers, payload(accident, 30, -90, severity)])
+        TableScorer(spark, f"{tmp_path}/scorer-{run}", data.models_path, table).rehearse_crash(*log)
+        restarted = TableScorer(spark, f"{tmp_path}/scorer-{run}", data.models_path, table).catch_up(*log)
+        assert serving.latest(restarted, 1).first().actual_severity == severity
+    assert rows(table.read().where("actual_severity IN (71, 72)").select("actual_severity")) == [(72,)]
+
+
+def test_the_live_dashboard_equals_the_table_after_both_streams_crash(spark, data, logs, tmp_path):
+    table = KeyedTable(spark, tmp_path / "table", BAND_KEYED).create()
+    load_writes(data.writes, table)
+
+    def chain():
+        return LiveChain(spark, str(tmp_path), data.models_path, table.location.path, MESSAGE_LIMIT)
+
+    first = chain()
+    first.scorer.rehearse_crash(*logs["messages"], at_batch=1)
+    first.dashboard.rehearse_crash(first.write_log, MESSAGE_LIMIT, at_batch=1)
+    panels = chain().catch_up(*logs["messages"])
+    assert_same(panels, serving.dashboard(table.read()))
+    assert_same(panels, query(data.folder, sql.statement("stream_messages_to_dashboard")))
+    assert first.write_log.read().count() + first.scorer.rejects.read().count() == data.messages.count()
+
+
+def test_every_file_of_a_drop_folder_is_accounted_for_once(spark, tmp_path):
+    drop, content = tmp_path / "drop", csv_bytes([HEADER, ["A-1", "", 30, -90, 2]])
+    drop.mkdir()
+    for name, data in {"a.csv": content, "c.csv": content, "_b.csv": content, "empty.csv": b"", "_SUCCESS": b""}.items():
+        (drop / name).write_bytes(data)
+        os.utime(drop / name, (1000, 1000))
+
+    publisher = FilePublisher(spark, f"{tmp_path}/work", SegmentLog(spark, tmp_path / "log").create())
+    manifest, name = publisher.rehearse_crash(DropFolder(spark, drop), 2), F.substring_index("file_name", "/", -1)
+    assert_same(manifest.select(name, "valid_records"), [("a.csv", 1), ("c.csv", 1), ("_b.csv", 0), ("empty.csv", 0)])
+    assert manifest.select("file_id").distinct().count() == 4
+    rejects = publisher.rejects.read().select(name, "reason")
+    assert_same(rejects, [("_b.csv", "hidden_name"), ("empty.csv", "missing_column")])
+
+
+def test_a_rollover_loads_only_the_releases_that_a_batch_needs(spark, model, tmp_path):
+    start, release = datetime(2024, 1, 1, tzinfo=UTC), to_frame(spark, model).toArrow().to_pylist()[0]
+    releases = [release | {"model_version": n, "released_at": start + timedelta(days=n)} for n in range(300)]
+    pq.write_table(pa.Table.from_pylist(releases, to_frame(spark, model).toArrow().schema), tmp_path / "models.parquet")
+    sent = [(n, start + timedelta(days=n, hours=1), payload("A-1", 30, -90, 2)) for n in (297, 299)]
+    log = SegmentLog(spark, tmp_path / "log").create()
+    log.append(small_table(spark, sent, log.schema).coalesce(1))
+
+    scorer = RolloverScorer(spark, f"{tmp_path}/scorer", f"{tmp_path}/models.parquet")
+    assert rows(scorer.catch_up(log).select("seq", "model_version")) == [(297, 297), (299, 299)]
+    assert sorted(scorer._releases) == [297, 298, 299]
+
+
+def test_online_training_has_the_same_batches_however_many_tasks_there_are(spark, data):
+    results = []
+    for partitions in (2, 7):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.enabled", partitions == 2)
+        results.append(streams.stream_online_training(session, data.folder, batch_rows=120))
+    assert results[0].count() == ceil(data.messages.count() / 120)
+    assert_same(*results)
+
+
+def test_a_small_batch_writes_only_its_own_accidents_to_the_state(spark, models, tmp_path):
+    log, limit = log_of(spark, tmp_path / "log", [payload(f"A-{n}", 30, -90, 2) for n in range(400)])
+    job = LiveAccidentCounts(spark, f"{tmp_path}/counts", models)
+    job.catch_up(log, limit)
+    log.send(small_table(spark, [(payload("A-1", 45, -70, 2),)], "payload binary"))
+    running = job.start(log, StreamSettings(limit, None))
+    running.awaitTermination()
+    assert running.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert job.read().agg(F.sum("accidents")).first()[0] == 400

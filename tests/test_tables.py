@@ -11,6 +11,7 @@ from roadband.jobs import tables
 from roadband.reports import serving
 from roadband.sources.dataset import Dataset
 from roadband.sources.folders import BatchOutput
+from roadband.sources import keyed_table
 from roadband.sources.keyed_table import KeyedTable
 from roadband.sources.predictions import BAND_KEYED, ID_KEYED, band_keyed, id_keyed, open_table
 from tests.compare import assert_same, rows
@@ -38,6 +39,31 @@ def test_upserts_may_come_late_twice_and_around_a_compaction(spark, data, tmp_pa
     assert_same(before, id_keyed(data.writes.where(~is_early)))
 
 
+def test_many_small_upserts_leave_few_live_parts_for_readers_and_for_sql(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "TIER_PARTS", 3)
+    tables.set_up(spark, "tiered", str(tmp_path))
+    table, schema = open_table(spark, tmp_path / "by_id"), ID_KEYED.schema
+    for number in range(10):
+        table.upsert(workspace.small_table(spark, [{"accident_id": f"A-{number % 2}", "write_seq": number}], schema))
+        assert len(table.live_parts()) <= 4
+    table.upsert(data.writes.limit(0))
+
+    assert [part.name for part in table.live_parts()] == ["0000000008-merged-from-0", "0000000009-changes"]
+    assert spark.table("tiered.predictions_by_id_live").count() == 3
+    for current in (table.read(), spark.table("tiered.predictions_by_id")):
+        assert rows(current.select("accident_id", "write_seq")) == [("A-0", 8), ("A-1", 9)]
+
+
+def test_migrating_again_changes_nothing_and_sets_the_unmatched_aside(spark, data, tmp_path):
+    table, ids = KeyedTable(spark, tmp_path / "by-id", ID_KEYED).create(), data.writes.where("write_seq % 7 = 0")
+    for _ in range(2):
+        report = tables.migrate_to_ids(data.stored, ids, table, f"{tmp_path}/unmatched")
+    migrated = report.where("outcome = 'migrated'").select("accident_id", "predicted_risk", F.lit(None))
+    assert_same(table.read().select("accident_id", "predicted_risk", "risk_value"), migrated)
+    set_aside = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/unmatched").count()
+    assert 0 < set_aside == report.where("outcome = 'unmatched'").agg(F.sum("stored_rows")).first()[0] < data.stored.count()
+
+
 def test_a_table_keeps_the_layout_it_was_created_with(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, tmp_path / "table", BAND_KEYED).read()
