@@ -1,8 +1,9 @@
 """Near-duplicate documents, by banded DartMinHash signatures and an exact check.
 
 1. Every text is sketched where it lies. Exact copies then count as one text.
-2. Texts that agree in a band share a bucket. The first text of a bucket is its *pivot*, and all buckets of one pivot
-   form a *group*, so that near copies are gathered once rather than once per band.
+2. Texts that agree in a band share a bucket. A bucket's *pivot* is the text with the most company over all its bands,
+   which is usually the original that the others were copied from. All buckets of one pivot form a *group*, so that near
+   copies are gathered once rather than once per band.
 3. A group is cut into blocks of bounded size. One task checks a block and the pivot, and reports only enough links to
    connect what is similar. That settles small groups, and large groups of near copies in linear time.
 4. Texts of a large group that are still not connected with its pivot are checked against all its blocks.
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadband.llm.arrays import scramble
@@ -75,9 +76,8 @@ def _classes(docs: DataFrame, banding: Banding, id_column: str, text_column: str
     texts = docs.select(column(id_column).alias("id"), digest(text).alias("content"), text.alias("text"))
     sketches = settle(_sketched(texts, banding).drop("text"), "sketches").rows
     first = F.min(earliest(F.col("id"), F.col("content"))).alias("first")
-    sketch = (F.first(name).alias(name) for name in ("shingles", "bands"))
-    distinct = sketches.where("content IS NOT NULL").groupBy("content").agg(first, F.count("*").alias("copies"), *sketch)
-    contents = settle(distinct, "contents").rows
+    described = first, F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("shingles", "bands"))
+    contents = settle(sketches.where("content IS NOT NULL").groupBy("content").agg(*described), "contents").rows
 
     members = _with_texts(_groups(contents, banding), texts)
     links = settle(_links(_pivot_tiles(members), banding), "links").rows
@@ -102,10 +102,13 @@ def _groups(contents: DataFrame, banding: Banding) -> DataFrame:
     """The texts of every ``pivot``'s group, itself included, with the number of ``blocks`` that the group needs."""
     banded = contents.where("shingles > 0").select("first", "shingles", F.explode("bands").alias("key"))
     # Nearly all buckets hold one text, and counting finds them without shuffling anything but keys.
-    shared = settle(banded.groupBy("key").count().where("count > 1").select("key"), "shared-bands")
-    sharing = settle(lookup_join(banded, shared.rows, ["key"], "left_semi", shared.size), "buckets").rows
-    pivots = settle(sharing.groupBy("key").agg(F.min("first")["content"].alias("pivot")), "pivots")
-    members = settle(lookup_join(sharing, pivots.rows, ["key"], lookup_size=pivots.size).drop("key").distinct(), "groups")
+    shared = settle(banded.groupBy("key").count().where("count > 1"), "shared-bands")
+    counted = lookup_join(banded, shared.rows, ["key"], lookup_size=shared.size)
+    sharing = settle(counted.withColumn("count", F.sum("count").over(Window.partitionBy("first"))), "buckets").rows
+    pivot = F.max(F.struct("count", "first.content"))["content"].alias("pivot")
+    pivots = settle(sharing.groupBy("key").agg(pivot), "pivots")
+    pivoted = lookup_join(sharing, pivots.rows, ["key"], lookup_size=pivots.size)
+    members = settle(pivoted.drop("key", "count").distinct(), "groups")
     blocks = F.ceil(F.sum(F.col("shingles") + TEXT_OVERHEAD) / banding.block_shingles).alias("blocks")
     sizes = settle(members.rows.groupBy("pivot").agg(blocks), "group-sizes")
     return lookup_join(members.rows, sizes.rows, ["pivot"], lookup_size=sizes.size).select("first", "pivot", "blocks")
@@ -140,7 +143,8 @@ def _stray_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
 
     as_member = F.transform(_every_block("stray_blocks"), lambda other: tile(other, _own_block()))
     as_stray = F.transform(_every_block(), lambda other: tile(_own_block("stray_blocks"), other))
-    return rest.withColumn("tile", F.explode(F.when(F.col("stray"), F.array_union(as_member, as_stray)).otherwise(as_member)))
+    own_tiles = F.when(F.col("stray"), F.array_union(as_member, as_stray)).otherwise(as_member)
+    return rest.withColumn("tile", F.explode(own_tiles))
 
 
 def _own_block(blocks: str = "blocks") -> Column:
