@@ -5,11 +5,12 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 
-# Elements that do not interrupt a block of text.
+# Elements that do not interrupt a block of text. The embedded ones stand in it, but are nodes of their own.
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q ruby s samp small span strike strong"
     " sub sup time tt u var".split()
 )
+EMBEDDED_TAGS = frozenset(["button", "select", "svg"])
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Elements whose content is not markup, and is never shown as part of the page's text.
@@ -32,8 +33,8 @@ PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 # Words in class names, ids and roles, by what they suggest.
 HINT_WORDS = {
     "content": "article articlebody blog body content entry main post prose story text",
-    "menu": "banner bar breadcrumb breadcrumbs contentinfo crumbs foot footer head header links masthead menu nav navbar"
-    " navigation pager pagination skip tags toolbar top topbar",
+    "menu": "banner bar breadcrumb breadcrumbs contentinfo crumbs foot footer head header links masthead menu nav"
+    " navbar navigation pager pagination skip tags toolbar top topbar",
     "aside": "aside complementary more popular rail recommended related side sidebar teaser trending widget widgets",
     "advert": "ad ads adsbygoogle advert advertisement advertising affiliate outbrain promo promoted promotion sponsor"
     " sponsored taboola",
@@ -52,13 +53,16 @@ MAX_DEPTH = 256
 
 TEXT = "#text"
 
-MARKUP = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?)""",
-    re.DOTALL,
-)
+# Each of these may run to the end of the page, so a failed match never makes the search start over.
+COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
+DECLARATION = r"[!?][^>]*+>?"
+TAG = r"""(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
+MARKUP = re.compile(f"<(?:{COMMENT}|{DECLARATION}|{TAG})", re.DOTALL)
 RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]++|[A-Z]++")
+# Names such as "has-sidebar" and "category-social" do not say what the element is.
+ABOUT_SOMETHING_ELSE = re.compile(r"(?<![a-zA-Z])(?:has|with|without|no|category|tag)[-_]\S*+")
 NOT_DISPLAYED = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 HUGE_REFERENCE = re.compile(r"&#0*+(\d{8,}+|\d*+)")
 
@@ -79,7 +83,9 @@ class Forest:
     text: list[str] = field(default_factory=list)
     link_chars: list[int] = field(default_factory=list)
 
-    def add(self, parent: int, depth: int, tag: str, hints: int = 0, block: int = -1, text: str = "", links: int = 0) -> int:
+    def add(
+        self, parent: int, depth: int, tag: str, hints: int = 0, block: int = -1, text: str = "", links: int = 0
+    ) -> int:
         self.parent.append(parent)
         self.depth.append(depth)
         self.tag.append(tag)
@@ -98,6 +104,8 @@ def read_pages(pages: list[str]) -> Forest:
 
 
 class _PageReader:
+    """``open`` is the stack of tags and their nodes; ``plain_inside`` counts the inline tags open in each."""
+
     def __init__(self, forest: Forest) -> None:
         self.forest = forest
         self.open = [("", forest.add(-1, 0, "html"))]
@@ -145,7 +153,7 @@ class _PageReader:
                 self.plain_inside[-1][tag] += 1
                 return
             self._end_run()
-        elif tag in ("button", "select", "svg"):
+        elif tag in EMBEDDED_TAGS:
             self._end_run()
         else:
             self._end_block()
@@ -164,9 +172,12 @@ class _PageReader:
                 self._end_run()
                 self._leave(len(self.open) - 1)
             return
-        self._end_run() if tag in ("button", "select", "svg") else self._end_block()
+        if tag in EMBEDDED_TAGS:
+            self._end_run()
+        else:
+            self._end_block()
         if tag not in ("body", "html"):
-            self._end_nearest({tag}, ())
+            self._end_nearest({tag}, set())
 
     def _end_implied(self, tag: str) -> None:
         while self.open[-1][0] in INLINE_TAGS or self.open[-1][0] == "p" or {tag, self.open[-1][0]} <= PARAGRAPH_TAGS:
@@ -176,7 +187,7 @@ class _PageReader:
         elif self.open[-1][0] == "head":
             self._leave(len(self.open) - 1)
 
-    def _end_nearest(self, tags: set[str], scope) -> None:
+    def _end_nearest(self, tags: set[str], scope: set[str]) -> None:
         for level in range(len(self.open) - 1, 0, -1):
             if self.open[level][0] in tags:
                 self._leave(level)
@@ -210,7 +221,7 @@ def _hints(attributes: str) -> int:
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop", "aria-label"):
-            for word in NAME_WORD.findall(value):
+            for word in NAME_WORD.findall(ABOUT_SOMETHING_ELSE.sub("", value)):
                 hints |= HINT_BITS.get(word.lower(), 0)
         elif name == "hidden" or (name == "aria-hidden" and "true" in value):
             hints |= HIDDEN_BIT

@@ -63,8 +63,10 @@ class Tree:
 def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     """A row per feature and a column per node. Nothing in it depends on the language of the text."""
     marks = np.array([KIND_BITS.get(tag, 0) for tag in forest.tag]) | np.array(forest.hints) << len(TAG_KINDS)
-    # The class of <body> describes the whole layout, as in "has-sidebar".
     marks[[tag == "body" for tag in forest.tag]] = 0
+    own_chars = np.array([len(text.strip()) for text in forest.text])
+    own_links = np.minimum(forest.link_chars, own_chars)
+    marks = _without_misleading(marks, tree)
     inherited, parent = tree.along_path(marks, np.bitwise_or), tree.parent
 
     def has(bits: np.ndarray, *names: str) -> np.ndarray:
@@ -73,8 +75,6 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     def ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part / np.maximum(whole, 1)
 
-    own_chars = np.array([len(text.strip()) for text in forest.text])
-    own_links = np.minimum(forest.link_chars, own_chars)
     own_stops = np.array([sum(map(text.count, SENTENCE_MARKS)) if text else 0 for text in forest.text])
     in_clutter = has(inherited, *CLUTTER) | (has(inherited, "menu", "header") & ~has(inherited, "article", "main"))
     own_prose = np.where(in_clutter, 0, own_chars - own_links)
@@ -104,7 +104,22 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     among_siblings = [siblings, ratio(chars, chars[parent]), ratio(chars * siblings, chars[parent])]
     among_siblings += [ratio(links, chars)[parent], tree.child_sums(has(marks, "paragraph"))[parent], standing[parent]]
     in_page = [ratio(prose, prose[tree.root]), ratio(prose, chars), ratio(before - before[tree.root], chars[tree.root])]
-    in_page += [titles > 0, articles > 0, articles[tree.root], ratio(declared, declared[tree.root]), declared[tree.root] > 0]
+    in_page += [titles > 0, articles > 0, articles[tree.root]]
+    in_page += [ratio(declared, declared[tree.root]), declared[tree.root] > 0]
     near_core = [holds_core, tree.along_path(is_core, np.logical_or), steps_from_core, branch_prose, branch_links]
     near_core += [tree.depth[core_place] - fork_depth, np.arange(len(marks)) > core_place, titles[parent] > 0]
     return np.array(density + markup + ancestry + among_siblings + in_page + near_core, np.float32)
+
+
+def _without_misleading(marks: np.ndarray, tree: Tree) -> np.ndarray:
+    """Clear the marks that only describe what else a container holds, as ``has-sidebar`` or a page-wide form do.
+
+    Such a container has the page's ``main`` in it, or a headline together with an article or with paragraphs.
+    """
+
+    def holds(kind: str) -> np.ndarray:
+        return tree.subtree_sums(marks & mask(kind) != 0)
+
+    has_body = (holds("article") > 0) | (holds("content") > 0) | (holds("paragraph") >= 3)
+    wraps_article = (holds("main") > 0) | ((holds("title") > 0) & has_body)
+    return np.where(wraps_article, marks & ~mask("control", *set(HINTS) - {"content", "hidden"}), marks)

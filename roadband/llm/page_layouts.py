@@ -11,6 +11,7 @@ from roadband.llm.dom import HINT_WORDS
 
 # The elements that each kind of clutter uses on pages with semantic markup.
 CLUTTER_TAGS = {"menu": ("nav", "header", "footer"), "aside": ("aside",), "comment": ("section",)}
+FILLER = "some words of a longer clause, and the rest of this sentence.".split()
 NEUTRAL_NAMES = "", "", "row", "col", "wrap", "container", "inner", "box", "page"
 
 
@@ -32,6 +33,9 @@ class _Layout:
         self.main_text: list[str] = []
 
     def page(self) -> str:
+        if self.chance(0.04):
+            paragraph = self.random.choice(["p", "br"])
+            return "".join(self.content(paragraph, self.length(20)) for _ in range(self.length(2)))
         top = self.some([self.menu, self.menu, self.notice, self.advert, self.form], 0.5)
         column = self.some([self.menu, self.advert], 0.2) + (self.article() if self.chance(0.97) else "")
         column += self.some([self.teasers, self.advert, self.comments, self.form], 0.4)
@@ -90,6 +94,8 @@ class _Layout:
             parts += [self.words(3), self.words(self.length(length))]
         self.main_text.append(" ".join(parts))
         text = f"{parts[0]} <a>{parts[1]}</a> {parts[2]}" if len(parts) > 1 else parts[0]
+        if self.is_named and tag != "br" and len(parts) == 1 and self.chance(0.04):
+            text = f"<a>{text}</a>"
         return f"{text}<br>" if tag == "br" else self.element(tag, "", text)
 
     def menu(self, named: bool = False) -> str:
@@ -162,7 +168,7 @@ class _Layout:
 
     def words(self, count: int) -> str:
         """The first word is a random number, so that no two blocks of a page are equal."""
-        filler = self.random.choices(["word", "a", "longer", "of", "sentence.", "clause,"], [5, 2, 3, 2, 1, 1], k=count - 1)
+        filler = self.random.choices(FILLER, k=count - 1)
         return " ".join([f"{self.random.getrandbits(20):x}", *filler])
 
     def length(self, typical: int) -> int:

@@ -18,7 +18,7 @@ SCHEMA = "html string, text string"
 
 FIRST = "The river rose through the night, and by morning the lower road had closed to all traffic in both directions."
 SECOND = "Engineers expect it to open again on Friday, once the bridge has been inspected and the debris cleared away."
-REMARK = "I drive there every day, and frankly this was bound to happen sooner or later, as anyone could have told them."
+REMARK = "I drive there every day, and this was bound to happen sooner or later, as anyone could have told them."
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "Weather"))
 BODY, ARTICLE = f"<h1>Road closed</h1><p>{FIRST}<p>{SECOND}", f"Road closed\n{FIRST}\n{SECOND}"
 
@@ -29,10 +29,14 @@ LAYOUTS = {
     "named": f'<div id="cookieNotice">We use cookies.<button>OK</button></div><ul class="top-menu">{LINKS}</ul>'
     f'<div class="wrap"><div class="post-content">{BODY}</div><div class="sidebar"><p>{REMARK}</div></div>'
     f'<div class="comment-list"><div><p>{REMARK}</div><div><p>{REMARK} {REMARK}</div></div>',
-    "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{BODY}</div><div><ul>{LINKS}</ul></div></div><div>© Gazette</div>",
+    "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{BODY}</div><div><ul>{LINKS}</ul></div></div>© Gazette",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}</table><div>© Gazette</div>",
-    "interrupted": f'<article><h1>Road closed</h1><p>{FIRST}</p><div class="ad-slot">{REMARK}</div><script>f("<p>x")</script>'
-    f'<p>{SECOND}</p><form><label>Your address</label><input></form><p style="display: none">{REMARK}</article>',
+    "interrupted": f'<article><h1>Road closed</h1><p>{FIRST}</p><div class="ad-slot">{REMARK}</div>'
+    f'<script>f("<p>x")</script><p>{SECOND}</p><form><label>Your address</label><input></form>'
+    f'<p style="display: none">{REMARK}</article>',
+    "misleading": f'<form><div class="has-sidebar"><nav><ul>{LINKS}</ul></nav>'
+    f'<article class="post author-7 comments-open">{BODY}</article><aside><p>{REMARK}</aside></div></form>',
+    "bare": BODY,
 }
 
 
@@ -46,7 +50,8 @@ def test_held_out_layouts_are_extracted_accurately():
     pages, texts = zip(*labelled_layouts(300, seed=99))
     pairs = [(set(a.split("\n")), set(b.split("\n"))) for a, b in zip(main_texts(pages, layout_model()), texts)]
     right = sum(len(found & wanted) for found, wanted in pairs)
-    assert right / sum(len(found) for found, _ in pairs) > 0.98 and right / sum(len(wanted) for _, wanted in pairs) > 0.98
+    assert right / sum(len(found) for found, _ in pairs) > 0.98
+    assert right / sum(len(wanted) for _, wanted in pairs) > 0.98
 
 
 def test_decoding_finds_the_best_choice_without_contradictions():
@@ -72,7 +77,8 @@ def test_hostile_markup_takes_linear_time(fragment):
 
 
 def test_odd_pages_have_their_stated_results(spark):
-    marked_up = f"<article><p title='a>b'>1 &lt; 2 &amp;amp; <b>caf</b>&eacute;\n\t&#x1F600;<!-- <p>no --><br>{FIRST} 3 < 4"
+    marked_up = "<article><p title='a>b'>1 &lt; 2 &amp;amp; <b>caf</b>&eacute;\n\t&#x1F600;<!-- <p>no -->"
+    marked_up += f"<br>{FIRST} 3 < 4"
     long = [f"{number} {FIRST}" for number in range(5000)]
     expected = [
         (None, ""),
