@@ -1,6 +1,7 @@
 """NumPy idioms for ragged arrays and hashes."""
 
 import numpy as np
+import pyarrow as pa
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -25,6 +26,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def bytes_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """A view of all the texts' UTF-8 bytes, and the offsets of the texts in it."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from roadband.llm.arrays import code_points, offsets_of, unfold
+from roadband.llm.arrays import bytes_of, code_points, offsets_of, unfold
 from roadband.llm.frames import annotate, column, slices
 from roadband.llm.piece_model import Lexicon, PairFilter, PieceModel, slots
 
@@ -153,14 +153,13 @@ def _as_text(data: bytes) -> str:
 
 def _segments(texts: pa.Array, lexicon: Lexicon) -> tuple[pa.Array, np.ndarray]:
     """The texts cut wherever no piece can span, and the number of each text's first segment. No byte is copied."""
-    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    data, bounds = bytes_of(texts)
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~lexicon.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
-    is_cut[bounds - bounds[0]] = True
+    is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return segments, np.searchsorted(cuts, bounds - bounds[0])
+    return segments, np.searchsorted(cuts, bounds)
 
 
 def _lattice(lexicon: Lexicon, symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

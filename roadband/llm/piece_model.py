@@ -1,6 +1,6 @@
 """Compiling a SentencePiece model file into three weighted transducers.
 
-- The *normaliser* rewrites text: it may squeeze spaces, puts one in front, and reads the piece marker as a space.
+- The *normaliser* rewrites text by the model's character map, may squeeze spaces, and puts one in front.
 - The *lexicon* is a trie that reads characters and writes pieces, with a byte fallback for unknown characters. In a
   unigram model a piece weighs its negative log probability.
 - The *pair filter* has the last piece as its state. Byte-pair encoding is greedy, so piece weights alone cannot
@@ -16,12 +16,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from roadband.llm.arrays import code_points
+from roadband.llm.piece_normaliser import MARKER, CharacterMap, Normaliser
 
-MARKER = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 Kind = ModelProto.SentencePiece
 
@@ -59,22 +58,6 @@ def slots(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys.view(np.uint64) * GOLDEN_RATIO >> np.uint64(64 - bits)).view(np.int64)
 
 
-@dataclass(frozen=True)
-class Normaliser:
-    squeezes_spaces: bool
-    adds_prefix: bool
-
-    def apply(self, texts: pa.Array) -> pa.Array:
-        """The texts as the lexicon reads them, with spaces for markers. Null reads as empty."""
-        texts = texts.fill_null("").cast(pa.string())
-        if self.squeezes_spaces:
-            texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), " +", " ")
-        texts = pc.replace_substring(texts, MARKER, " ")
-        if self.adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
-        return pc.utf8_rtrim(texts, " ") if self.squeezes_spaces else texts
-
-
 @dataclass(frozen=True, eq=False)
 class Lexicon:
     """``arcs`` leads from a state and a code point to a state, whose piece is in ``outputs`` or is -1.
@@ -140,7 +123,7 @@ class PieceModel:
 def load_piece_model(path: str | None = None) -> PieceModel:
     """Compile a BPE or unigram model file; by default the BPE model in the folder that ``TOKENIZER_DIR`` names.
 
-    Models with a character map, user-defined or unused pieces, or the marker at the end of words are refused.
+    Models with user-defined or unused pieces, or the marker at the end of words are refused.
     """
     proto = ModelProto.FromString(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
     trainer, spec = proto.trainer_spec, proto.normalizer_spec
@@ -148,7 +131,6 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     if (
         trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM)
         or trainer.treat_whitespace_as_suffix
-        or spec.precompiled_charsmap
         or not spec.escape_whitespaces
         or np.isin(kinds, [Kind.USER_DEFINED, Kind.UNUSED]).any()
     ):
@@ -172,8 +154,9 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     for byte, number in byte_pieces.items():
         surfaces[number] = bytes([byte])
     fallback = np.array([number for _, number in sorted(byte_pieces.items())], np.int32)
+    character_map = CharacterMap.read(spec.precompiled_charsmap) if spec.precompiled_charsmap else None
     return PieceModel(
-        Normaliser(spec.remove_extra_whitespaces, spec.add_dummy_prefix),
+        Normaliser(character_map, spec.remove_extra_whitespaces, spec.add_dummy_prefix),
         Lexicon(*_trie(writable), weights, _joinable(pieces), unknown, fallback),
         pair_filter,
         pa.array(surfaces, pa.binary()),
@@ -204,7 +187,7 @@ def _joinable(pieces: dict[str, int]) -> np.ndarray:
 def _pair_filter(pieces: dict[str, int], scores: np.ndarray, unknown: int) -> tuple[PairFilter, dict[str, int]]:
     """The filter, and the pieces that merging their own characters really yields. No other piece is ever written."""
     shape = len(scores), max(map(len, pieces))
-    heads, tails, next_scores = np.full(shape, unknown, np.int32), np.full(shape, unknown, np.int32), np.full(shape, -np.inf)
+    (heads, tails), next_scores = np.full((2, *shape), unknown, np.int32), np.full(shape, -np.inf)
     score_of = {text: float(scores[number]) for text, number in pieces.items()}
     merges, writable = {}, {}
     for text, number in pieces.items():

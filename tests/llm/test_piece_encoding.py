@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from roadband.llm.piece_encoding import PathSearch, decode_ids, decode_pieces, encode_pieces
@@ -66,9 +66,21 @@ def test_other_models_are_encoded_as_the_library_does(tmp_path, model_type, sque
     assert found == SentencePieceProcessor(model_file=path).encode(texts)
 
 
-def test_a_model_with_a_character_map_is_refused(tmp_path):
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nmt_nfkc_cf"])
+def test_a_character_map_is_applied_as_the_library_does(tmp_path, rules):
+    spec = ModelProto.FromString(SentencePieceNormalizer(rule_name=rules).serialized_model_proto()).normalizer_spec
+    path = hand_made_model(tmp_path / "model", TrainerSpec.UNIGRAM, precompiled_charsmap=spec.precompiled_charsmap)
+    generator, characters = random.Random(17), "abcAＡｂ℀ﬃ¨ｶﾞ각\u1100\u1161\u0301\u0323 \t\n\u00a0\u200b\x00\x01▁"
+    texts = ["".join(generator.choices(characters, k=generator.randint(0, 12))) for _ in range(3000)]
+    model, library = load_piece_model(path), SentencePieceProcessor(model_file=path)
+    normalised = [text.replace(" ", "▁") for text in model.normaliser.apply(pa.array(texts)).to_pylist()]
+    assert normalised == library.normalize(texts)
+    assert PathSearch(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_a_model_of_whole_words_is_refused(tmp_path):
     with pytest.raises(ValueError, match="not supported"):
-        load_piece_model(hand_made_model(tmp_path / "model", TrainerSpec.BPE, precompiled_charsmap=b"map"))
+        load_piece_model(hand_made_model(tmp_path / "model", TrainerSpec.WORD))
 
 
 def test_odd_rows_make_the_round_trip(spark, library):
