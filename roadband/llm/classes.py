@@ -34,8 +34,11 @@ def classes_of(rows: DataFrame, contents: DataFrame, links: DataFrame) -> DataFr
     def class_of_row(found: Column) -> dict[str, Column]:
         own = earliest(F.col("id"), F.col("content"))
         first = F.coalesce(found["first"], own)
-        size = F.coalesce(found["class_size"], F.lit(1))
-        return {name: found[name] for name in carried} | {"class_id": first["id"], "class_size": size, "kept": first == own}
+        return {name: found[name] for name in carried} | {
+            "class_id": first["id"],
+            "class_size": F.coalesce(found["class_size"], F.lit(1)),
+            "kept": first == own,
+        }
 
     return extend_from(rows, F.col("content"), by_content, class_of_row)
 

@@ -10,7 +10,7 @@ the first subspace that finds it; subspace distances are taken on integers, so t
 Tiles report counts and enough links to connect their vectors, never all pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from math import ceil, log2
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from roadband.llm.arrays import offsets_of
 from roadband.llm.classes import classes_of, earliest, spanning_links
 from roadband.llm.frames import annotate, column, digest, extend_from, settle
+from roadband.workspace import small_table
 
 # Rotated coordinates are multiples of one over this. Sums of their products are then exact in single precision.
 GRID_STEPS = 1024
@@ -97,10 +98,10 @@ def near_duplicate_vectors(
     rows = vectors.select(column(id_column).alias("id"), content.alias("content"), vector.alias("vector"))
 
     first = F.min(earliest(F.col("id"), F.col("content"))).alias("first")
-    distinct = rows.where("content IS NOT NULL").groupBy("content")
-    contents = settle(distinct.agg(first, F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors").rows
+    described = first, F.count("*").alias("copies"), F.first("vector").alias("vector")
+    contents = settle(rows.where("content IS NOT NULL").groupBy("content").agg(*described), "vectors").rows
 
-    found = [contents.select("content", F.lit(0).cast("bigint").alias("links"), F.col("content").alias("root")).limit(0)]
+    found = [small_table(vectors.sparkSession, [], FOUND_SCHEMA)]
     for length, count in contents.groupBy(F.size("vector")).count().where("count > 1").collect():
         alike = contents.where(F.size("vector") == length).select("content", "copies", "vector")
         subspaces = _subspaces(length, threshold, subspace_dimensions, seed)
@@ -108,8 +109,9 @@ def near_duplicate_vectors(
         found.append(_range_join(_tiles(alike, subspaces, TILE_SLACK * cell_rows), subspaces, threshold))
     found = settle(reduce(DataFrame.unionByName, found), "vector-links").rows
 
-    linked = contents.drop("vector").join(found.groupBy("content").agg(F.sum("links").alias("links")), "content", "left")
-    classed = classes_of(rows.drop("vector"), linked, found.select(F.col("content").alias("a"), F.col("root").alias("b")))
+    counts = found.groupBy("content").agg(F.sum("links").alias("links"))
+    linked = contents.drop("vector").join(counts, "content", "left")
+    classed = classes_of(rows.drop("vector"), linked, found.select("content", "root").toDF("a", "b"))
     return classed.select(
         F.col("id").alias(id_column),
         F.expr("coalesce(links, 0) + coalesce(copies, 1) - 1").alias("n_links"),
@@ -164,12 +166,13 @@ def _tiles(vectors: DataFrame, subspaces: Subspaces, side_rows: int) -> DataFram
     def own(parts: str) -> Column:
         return F.pmod(F.xxhash64("content"), F.col(parts))
 
-    def tiles(parts: str, tile) -> Column:
+    def tiles(parts: str, tile: Callable[[Column], Column]) -> Column:
         return F.transform(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1), tile)
 
     as_guest = tiles("homes", lambda part: F.struct(part.alias("home"), own("guests").alias("guest")))
     as_resident = tiles("guests", lambda part: F.struct(own("homes").alias("home"), part.alias("guest")))
-    spread = sized.select("*", F.inline(F.when(F.col("at_home"), F.array_union(as_guest, as_resident)).otherwise(as_guest)))
+    own_tiles = F.when(F.col("at_home"), F.array_union(as_guest, as_resident)).otherwise(as_guest)
+    spread = sized.select("*", F.inline(own_tiles))
     is_resident = F.col("at_home") & (F.col("home") == own("homes"))
     sides = is_resident.alias("is_resident"), (F.col("guest") == own("guests")).alias("is_guest")
     return spread.select("cell", "home", "guest", "at_home", *sides, *vectors.columns)

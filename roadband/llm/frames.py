@@ -53,8 +53,8 @@ def extend(rows: DataFrame, value: Column, derive: Derive) -> DataFrame:
 def extend_from(rows: DataFrame, key: Column, table: DataFrame | Stored, derive: Derive) -> DataFrame:
     """Add columns derived from the row of ``table`` with the same ``key``, as a struct that is null if there is none.
 
-    A plain table is joined by a shuffle, which suits keys that are nearly unique. A stored one is a lookup for keys that
-    may be hot. It is broadcast only if its measured rows times its fields are few.
+    A plain table is joined by a shuffle, which suits keys that are nearly unique. A stored one is a lookup for keys
+    that may be hot. It is broadcast only if its measured rows times its fields are few.
     """
     key_name, found = _unused_name(rows, "key"), _unused_name(rows, "found")
     keyed = rows.withColumn(key_name, key)

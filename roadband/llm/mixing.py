@@ -93,8 +93,8 @@ def _water_level(sources: Stored, cap: Column, budget: float) -> float:
     weighted, level, clamped = sources.rows.where("weight > 0"), 0.0, -1
     while True:
         is_full = cap <= F.col("weight") * level
-        totals = F.count_if(is_full), F.sum(F.when(is_full, cap).otherwise(0.0)), F.sum(F.when(~is_full, F.col("weight")))
-        full, words, open_weight = weighted.agg(*totals).first()
+        sums = F.sum(F.when(is_full, cap).otherwise(0.0)), F.sum(F.when(~is_full, F.col("weight")))
+        full, words, open_weight = weighted.agg(F.count_if(is_full), *sums).first()
         if full == clamped or open_weight is None:
             return level
         level, clamped = max(level, (budget - words) / open_weight), full

@@ -71,7 +71,7 @@ def judge_quality(
     """
     values = [column(name).cast("string") for name in group_columns]
     groups = [F.to_json(F.array(*values[:depth]).cast("array<string>")) for depth in range(len(values), -1, -1)]
-    rows = docs.select(column(id_column).alias("id"), F.array(*groups).alias("groups"), column(text_column).alias("text"))
+    rows = docs.select(column(id_column), F.array(*groups), column(text_column)).toDF("id", "groups", "text")
     words = F.col("n_words")
     failed = (words < max(rules.min_words, 1)) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     counted = settle(count_text(rows).drop("text").withColumn("base_failed", failed), "text-counts").rows
@@ -146,8 +146,8 @@ def _estimates(vectors: DataFrame, rules: Rules) -> Stored:
     blocks = extend_from(distinct, F.col("key"), sizes, block).where("block IS NOT NULL")
     fits = blocks.groupBy("key", "block").applyInArrow(fit, "key string, moments array<double>")
     # Decimals add up exactly, so the mean does not depend on the order in which the blocks arrive.
-    means = (F.avg(F.col("moments")[i].cast("decimal(24, 14)")).cast("double") for i in range(dimensions * (dimensions + 1)))
-    pooled = fits.groupBy("key").agg(F.array(*means).alias("moments"))
+    exact = (F.col("moments")[i].cast("decimal(24, 14)") for i in range(dimensions * (dimensions + 1)))
+    pooled = fits.groupBy("key").agg(F.array(*(F.avg(value).cast("double") for value in exact)).alias("moments"))
     whitened = annotate(pooled, F.col("moments"), whiten, "centre array<double>, whitening array<array<double>>")
     return settle(whitened.drop("moments"), "quality-estimates")
 

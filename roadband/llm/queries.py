@@ -90,6 +90,23 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+RUNS = {
+    run.__name__: run
+    for run in (
+        url_verdicts,
+        page_texts,
+        document_languages,
+        quality_outliers,
+        quality_scores,
+        texts_without_repeated_lines,
+        document_duplicates,
+        embedding_duplicates,
+        source_mix,
+        piece_round_trip,
+    )
+}
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     return mix_sources(docs, cycled_weights(docs, WEIGHT_CYCLE), BUDGET_SHARE, MAX_EPOCHS)
 

@@ -24,7 +24,7 @@ class Shingles(NamedTuple):
 
 
 def shingles_of(texts: pa.Array, width: int) -> Shingles:
-    """Runs of ``width`` words in lower case, split at ASCII white space. A shorter text with any word is one shingle."""
+    """Runs of ``width`` words in lower case, split at ASCII white space. A shorter text is a single one."""
     split = pc.ascii_split_whitespace(pc.utf8_lower(texts))
     is_word = pc.greater(pc.binary_length(split.flatten()), 0)
     words = split.flatten().filter(is_word).dictionary_encode()

@@ -40,7 +40,7 @@ VERDICT_SCHEMA = (
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A URL is blocked by one strict term, or by ``min_soft_hits`` different soft ones of ``min_soft_weight`` in all."""
+    """One strict term blocks a URL. So do ``min_soft_hits`` different soft ones of ``min_soft_weight`` in all."""
 
     strict: Iterable[str] = STRICT_TERMS
     soft: Mapping[str, float] = field(default_factory=SOFT_TERMS.copy)

@@ -31,8 +31,9 @@ def prose(generator: random.Random, count: int, language: str = "aa") -> str:
 
 
 def junk(generator: random.Random, count: int) -> str:
+    """Words among symbols, long enough that runs of them rarely repeat."""
     marks = generator.choice([["***", "&&&", "$$$"], [" |"]])
-    return " ".join(word + generator.choice(marks) for word in words(generator, count))
+    return " ".join("".join(words(generator, 2)) + generator.choice(marks) for _ in range(count))
 
 
 def table(spark: SparkSession, rows: list[tuple], schema: str = DOCUMENT_SCHEMA) -> DataFrame:

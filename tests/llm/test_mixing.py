@@ -31,8 +31,8 @@ def test_sources_meet_their_water_filled_targets(spark):
     sizes = {source: sum(size for of, size in sized if of == source) for source in counts}
     targets = water_fill(sizes, weights, 1.2 * sum(sizes.values()), 3)
     mixed = mix_sources(docs, table(spark, list(weights.items()), WEIGHT_SCHEMA), 1.2, 3).cache()
-    totals = F.sum("taken"), F.min("copies"), F.max("copies")
-    for source, size, target, taken, fewest, most in mixed.groupBy("source", "source_size", "target").agg(*totals).collect():
+    totals = mixed.groupBy("source", "source_size", "target").agg(F.sum("taken"), F.min("copies"), F.max("copies"))
+    for source, size, target, taken, fewest, most in totals.collect():
         assert size == sizes[source] and target == pytest.approx(targets[source])
         assert abs(taken - target) <= 6 and most - fewest <= 1 and most <= 3
     assert repeat(mixed).agg(F.sum("size")).first() == mixed.agg(F.sum("taken")).first()

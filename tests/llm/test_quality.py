@@ -34,7 +34,8 @@ def test_counts_equal_brute_force(spark):
 
 def test_the_estimate_ignores_a_third_of_outliers():
     generator, covariance = np.random.default_rng(0), np.array([[1, 0.8], [0.8, 1]])
-    points = np.vstack([generator.multivariate_normal([5, 5], covariance, 4000), generator.normal([9, 0], 0.5, (2000, 2))])
+    clean = generator.multivariate_normal([5, 5], covariance, 4000)
+    points = np.vstack([clean, generator.normal([9, 0], 0.5, (2000, 2))])
     centre, found = robust_estimate(points, 0.6, np.full(2, 1e-6))
     assert np.allclose(centre, 5, atol=0.1) and np.allclose(found, covariance, atol=0.2)
 
@@ -51,7 +52,8 @@ def test_outliers_are_judged_within_their_own_group(spark):
         "flood": [(flood, "aa", "web")] * 400,
         "failed": [(text, "aa", "web") for text in (None, "", prose(generator, 49), "one two three " * 40)],
     }
-    docs = table(spark, [(name, *row) for name, group in groups.items() for row in group], "doc_id string, text string, lang string, source string")
+    named = [(name, *row) for name, group in groups.items() for row in group]
+    docs = table(spark, named, "doc_id string, text string, lang string, source string")
     result = judge_quality(docs, Rules(block_rows=100))
     kept = "clean", "usual for its source", "small group"
     expected = [(name, name == "failed", name in kept, len(group)) for name, group in groups.items()]
@@ -59,7 +61,8 @@ def test_outliers_are_judged_within_their_own_group(spark):
 
 
 def test_a_corpus_too_small_for_an_estimate_has_no_outliers(spark):
-    assert rows(judge_quality(table(spark, [(None, junk(random.Random(0), 90))])).select("distance", "kept")) == [(None, True)]
+    judged = judge_quality(table(spark, [(None, junk(random.Random(0), 90))]))
+    assert rows(judged.select("distance", "kept")) == [(None, True)]
     assert rows(judge_quality(table(spark, []))) == []
 
 
@@ -68,7 +71,8 @@ def test_compression_tells_held_out_junk_from_prose(spark):
     texts = [(prose if n % 4 else junk)(generator, generator.randint(40, 900)) for n in range(500)]
     odd = [(1000, None), (1001, ""), (None, prose(generator, 100_000)), (1, texts[1])]
     docs = table(spark, [*enumerate(texts), *odd])
-    labels = [(n, int(n % 4 > 0)) for n in range(300)] + [(1, 1), (300, None), (None, 1), (301, 7), (9999, 0), (1000, 1)]
+    labels = [(n, int(n % 4 > 0)) for n in range(300)]
+    labels += [(1, 1), (300, None), (None, 1), (301, 7), (9999, 0), (1000, 1)]
 
     scored = score_quality(docs, train_quality_model(docs, table(spark, labels, LABEL_SCHEMA), sample_rows=200)).cache()
     held_out = scored.where("doc_id BETWEEN 300 AND 499").select("doc_id", "score").collect()

@@ -41,7 +41,7 @@ def test_every_document_makes_the_round_trip_and_every_page_has_its_text(spark,
 
 def test_each_stage_takes_effect(spark, tmp_path):
     generator, footer = random.Random(16), "Kalo mita nuke sori hapo kalo."
-    clean = [(n, prose(generator, 150, language), language, f"s{n % 3}") for n, language in enumerate(["aa", "bb"] * 15)]
+    clean = [(n, prose(generator, 150, lang), lang, f"s{n % 3}") for n, lang in enumerate(["aa", "bb"] * 15)]
     clean[2], clean[4] = ((n, f"{clean[n][1]}\n{footer}", "aa", None) for n in (2, 4))
     copies = [(40, clean[0][1], "aa", "s0"), (41, clean[1][1].replace("\n", " "), None, "s1")]
     unreadable = [(50, None, "aa", "s0"), (51, "", "aa", "s0"), (None, "12 34", "aa", "s0")]
