@@ -126,7 +126,9 @@ def _score(spark: SparkSession, arguments: Arguments) -> None:
     options = ScorerOptions(policy, arguments.raw_degrees, arguments.null_id_text, arguments.clock_times)
     table = KeyedTable(spark, arguments.table, LAYOUTS[arguments.layout])
     options = LEGACY if arguments.legacy else options
-    write_log = arguments.write_log and SegmentLog(spark, arguments.write_log, WRITE_SCHEMA).create(arguments.batch_limit)
+    write_log = None
+    if arguments.write_log:
+        write_log = SegmentLog(spark, arguments.write_log, WRITE_SCHEMA).create(arguments.batch_limit)
     scorer = TableScorer(spark, arguments.work, arguments.models, table, options, write_log)
     _run(scorer, _log(spark, arguments.log), arguments)
 

@@ -19,7 +19,12 @@ class LiveChain:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, model_path: str, table_path: str, segment_rows: int = DEFAULT_BATCH_LIMIT
+        self,
+        spark: SparkSession,
+        folder: str,
+        model_path: str,
+        table_path: str,
+        segment_rows: int = DEFAULT_BATCH_LIMIT,
     ) -> None:
         table = KeyedTable(spark, table_path, BAND_KEYED)
         self.write_log = SegmentLog(spark, f"{folder}/writes", WRITE_SCHEMA)

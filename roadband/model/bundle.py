@@ -156,7 +156,7 @@ def load_releases(spark: SparkSession, path: str, versions: Sequence[int] | None
 
 
 def service_periods(spark: SparkSession, path: str) -> list[tuple[int, int]]:
-    """From when, in microseconds, which version was in service: always the highest released so far. Reads no weights."""
+    """From when, in microseconds, which version was in service: the highest released so far. Reads no weights."""
     dated = _bundles(spark, path).select(F.unix_micros("released_at"), "model_version").dropna()
     periods = []
     for released, version in sorted(map(tuple, dated.collect())):

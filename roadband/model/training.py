@@ -193,7 +193,8 @@ def _run_epoch(shards: DataFrame, trainings: list[Training], epoch: int) -> None
         training.models.append(training.model)
         training.batches.append(0)
     for number in range(max(training.rounds for training in active.values())):
-        _run_round(shards, {run: training for run, training in active.items() if number < training.rounds}, epoch, number)
+        unfinished = {run: training for run, training in active.items() if number < training.rounds}
+        _run_round(shards, unfinished, epoch, number)
 
 
 def _run_round(shards: DataFrame, active: dict[int, Training], epoch: int, number: int) -> None:
@@ -248,7 +249,7 @@ def _merge_group(key: tuple[pa.Scalar, ...], updates: pa.Table) -> pa.Table:
 def _add_up(updates: pa.Table) -> tuple[int, int, np.ndarray]:
     """Sum in shard order, so that the result does not depend on which task finished first."""
     vectors = updates.sort_by("shard")["weighted"].to_pylist()
-    return pc.sum(updates["rows"]).as_py(), pc.sum(updates["batches"]).as_py(), sum(np.frombuffer(vector) for vector in vectors)
+    return pc.sum(updates["rows"]).as_py(), pc.sum(updates["batches"]).as_py(), sum(map(np.frombuffer, vectors))
 
 
 def _update(run: int, shard: int, rows: int, batches: int, weighted: np.ndarray) -> pa.RecordBatch:

@@ -130,7 +130,8 @@ def stream_live_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per band, kept current as messages add and revise them."""
     data = Dataset(spark, data_dir)
-    return _messages(data).through(dashboard.LiveAccidentCounts(spark, new_folder(spark, "id-counts"), data.models_path))
+    job = dashboard.LiveAccidentCounts(spark, new_folder(spark, "id-counts"), data.models_path)
+    return _messages(data).through(job)
 
 
 def stream_latest_map_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,8 +142,10 @@ def _record_texts(files: DataFrame) -> DataFrame:
 def _lines_with_marks(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Add the ``prefix`` that a block's first line has lost: a byte-order mark is text in a file that is not UTF-8."""
     marked = [path for path in paths if Location(spark, path).starts_with(csv_text.BYTE_ORDER_MARK)]
-    invalid = _lines(spark, marked).where(~csv_text.is_utf8(F.col("bytes"))).select("file_name") if marked else None
-    names = [row.file_name for row in invalid.distinct().collect()] if marked else []
+    names = []
+    if marked:
+        invalid = _lines(spark, marked).where(~csv_text.is_utf8(F.col("bytes")))
+        names = [row.file_name for row in invalid.select("file_name").distinct().collect()]
     has_lost = F.col("file_name").isin(names) & (F.col("block") == 0)
     return _lines(spark, paths).withColumn("prefix", F.when(has_lost, csv_text.BYTE_ORDER_MARK).otherwise(b""))
 

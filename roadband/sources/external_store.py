@@ -26,7 +26,7 @@ STORE_COLUMNS = {
 
 
 class ExternalStore:
-    """A store in which an appended row replaces the one with its key, as in Cassandra. So a delivery can be repeated."""
+    """A store in which an appended row replaces the one with its key, so that a delivery can be repeated."""
 
     def __init__(self, spark: SparkSession, format: str, options: Mapping[str, str]) -> None:
         self.spark = spark
@@ -53,7 +53,8 @@ class FileStore(ExternalStore):
 
     def _write_options(self, writer: str, batch_no: int) -> dict[str, str]:
         folder = Location(self.spark, self.options["path"])
-        return self.options | {"path": f"{folder.path}/delivery={(folder.generation(writer) << POSITION_BITS) + batch_no}"}
+        delivery = (folder.generation(writer) << POSITION_BITS) + batch_no
+        return self.options | {"path": f"{folder.path}/delivery={delivery}"}
 
     def _rows(self) -> DataFrame:
         reader = self.spark.read.format(self.format).schema(f"{STORE_SCHEMA}, delivery bigint")

@@ -59,8 +59,9 @@ class KeyedTable(PartFolder):
         """What a writer adds to its positions, so that it overrules all that the table held when it first came."""
 
         def highest_generation() -> int:
-            highest = self.read_parts(self.live_parts()).agg(F.max(self.layout.version)) if self.parts() else None
-            return (highest.first()[0] or 0) >> POSITION_BITS if highest else 0
+            parts = self.live_parts()
+            highest = self.read_parts(parts).agg(F.max(self.layout.version)).first()[0] if parts else None
+            return (highest or 0) >> POSITION_BITS
 
         return self.location.generation(writer, highest_generation) << POSITION_BITS
 

@@ -124,7 +124,7 @@ class TableScorer(Scorer):
 
 
 class StoreScorer(Scorer):
-    """Delivers predictions to a keyed store outside the library. Such a store has no versions, so the log must be in order."""
+    """Delivers predictions to a keyed store outside the library. It has no versions, so the log must be in order."""
 
     def __init__(
         self,

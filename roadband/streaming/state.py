@@ -24,7 +24,7 @@ def first_seen(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> Da
 
 
 def touched_keys(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The keys in each batch, with aggregates over all their rows so far and whether each ``is_new``. Needs update mode."""
+    """Each batch's keys, with aggregates over all their rows so far and whether each ``is_new``. Needs update mode."""
     # In a stream the current time is that of the batch, and stays the same if the batch is repeated.
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")

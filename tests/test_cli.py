@@ -37,7 +37,8 @@ def test_from_files_to_answers(run, tmp_path):
     run("compact", table)
     hours = run("follow", "hourly-counts", tmp_path / "writes", tmp_path / "hourly", "--once")
     assert sum(hour["accidents"] for hour in hours) == 40
-    run("deliver", log, models, tmp_path / "sender", "--format", "json", "--option", "path", tmp_path / "store", "--once")
+    store = "--format", "json", "--option", "path", tmp_path / "store"
+    run("deliver", log, models, tmp_path / "sender", *store, "--once")
     assert sum(len(file.read_text().splitlines()) for file in tmp_path.glob("store/*/*.json")) == 40
 
     assert sum(run("serve", table, "stats").values()) == 40

@@ -256,7 +256,8 @@ def test_the_live_dashboard_equals_the_table_after_both_streams_crash(spark, dat
 def test_every_file_of_a_drop_folder_is_accounted_for_once(spark, tmp_path):
     drop, content = tmp_path / "drop", csv_bytes([HEADER, ["A-1", "", 30, -90, 2]])
     drop.mkdir()
-    for name, data in {"a.csv": content, "c.csv": content, "_b.csv": content, "empty.csv": b"", "_SUCCESS": b""}.items():
+    files = {"a.csv": content, "c.csv": content, "_b.csv": content, "empty.csv": b"", "_SUCCESS": b""}
+    for name, data in files.items():
         (drop / name).write_bytes(data)
         os.utime(drop / name, (1000, 1000))
 

@@ -61,7 +61,8 @@ def test_migrating_again_changes_nothing_and_sets_the_unmatched_aside(spark, dat
     migrated = report.where("outcome = 'migrated'").select("accident_id", "predicted_risk", F.lit(None))
     assert_same(table.read().select("accident_id", "predicted_risk", "risk_value"), migrated)
     set_aside = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/unmatched").count()
-    assert 0 < set_aside == report.where("outcome = 'unmatched'").agg(F.sum("stored_rows")).first()[0] < data.stored.count()
+    (unmatched,) = report.where("outcome = 'unmatched'").agg(F.sum("stored_rows")).first()
+    assert 0 < set_aside == unmatched < data.stored.count()
 
 
 def test_a_table_keeps_the_layout_it_was_created_with(spark, tmp_path):
