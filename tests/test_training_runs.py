@@ -60,6 +60,12 @@ def test_training_on_files_is_validated_after_every_epoch(spark, learnable_dir,
     assert training.train_files_with_validation(spark, empty_dir).isEmpty()
 
 
+def test_the_linear_baseline_is_fitted_to_the_training_rows(spark, learnable_dir):
+    fitted = training.linear_severity_baseline(spark, learnable_dir)
+    counts = "SELECT severity, count(*) FROM history WHERE usable AND NOT held_out GROUP BY 1"
+    assert_same(fitted.select(fitted.columns[:2]), from_view(learnable_dir, "history", counts))
+
+
 def test_a_trained_bundle_works_as_a_full_lstm(spark, learnable_dir):
     bundle = training.train_recurrent_bundle(spark, learnable_dir).first()
     bounds = usable(learnable_dir, "NOT held_out", "min(start_lat), max(start_lat), min(start_lng), max(start_lng)")
