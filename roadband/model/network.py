@@ -7,11 +7,13 @@ candidate and output gates have an effect, and a kernel here holds just those th
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
-# Rows per matrix product. Small enough to stay in the CPU cache.
+# Rows scored at once. Small enough to stay in the CPU cache.
 BLOCK_ROWS = 256
 
 # Adam's customary decay rates and denominator guard.
@@ -23,15 +25,14 @@ EPSILON = 1e-7
 def probabilities(layers: Layers, features: np.ndarray) -> np.ndarray:
     """Class probabilities for each row of ``features``; rows that overflow come back as NaN.
 
-    The last block is padded to full size, so that a row's result is the same to the last bit wherever it stands.
+    Every row is multiplied alone, so that its result is the same to the last bit wherever it stands.
     """
-    padded = np.pad(features, ((0, -len(features) % BLOCK_ROWS), (0, 0)))
-    result = np.empty((len(padded), len(layers[-1][1])))
+    result = np.empty((len(features), len(layers[-1][1])))
     with np.errstate(all="ignore"):
-        for start in range(0, len(padded), BLOCK_ROWS):
+        for start in range(0, len(features), BLOCK_ROWS):
             block = slice(start, start + BLOCK_ROWS)
-            result[block] = _forward(layers, padded[block])[0]
-    return result[: len(features)]
+            result[block] = _forward(layers, features[block], product=_row_by_row)[0]
+    return result
 
 
 def gradient(
@@ -103,22 +104,28 @@ def unflatten(parameters: np.ndarray, like: Layers) -> Layers:
     return list(zip(views[::2], views[1::2]))
 
 
-def _forward(layers: Layers, x: np.ndarray, masks: list[np.ndarray] | None = None) -> tuple[np.ndarray, list, list]:
+def _forward(
+    layers: Layers, x: np.ndarray, masks: list[np.ndarray] | None = None, product: Callable = np.matmul
+) -> tuple[np.ndarray, list, list]:
     """The probabilities, with each layer's input and each gated layer's activations."""
     *gated, (dense_kernel, dense_bias), (output_kernel, output_bias) = layers
     inputs, gates = [x], []
     for depth, (kernel, bias) in enumerate(gated):
-        z, width = x @ kernel + bias, len(bias) // 3
+        z, width = product(x, kernel) + bias, len(bias) // 3
         admit, candidate, emit = _sigmoid(z[:, :width]), np.tanh(z[:, width:-width]), _sigmoid(z[:, -width:])
         cell = np.tanh(admit * candidate)
         x = emit * cell * masks[depth] if masks else emit * cell
         inputs.append(x)
         gates.append((admit, candidate, emit, cell))
-    inputs.append(np.maximum(x @ dense_kernel + dense_bias, 0))
-    scores = inputs[-1] @ output_kernel + output_bias
+    inputs.append(np.maximum(product(x, dense_kernel) + dense_bias, 0))
+    scores = product(inputs[-1], output_kernel) + output_bias
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True), inputs, gates
 
 
+def _row_by_row(rows: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+    return (rows[:, None, :] @ kernel)[:, 0]
+
+
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * z)
