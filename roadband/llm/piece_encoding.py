@@ -19,6 +19,7 @@ from roadband.llm.piece_model import Lexicon, PairFilter, PieceModel, slots
 # The more text is encoded at once, the more of its segments are repeats.
 TEXT_BYTES_AT_ONCE = 8 << 20
 LATTICE_BYTES = 1 << 18
+FEWEST_ARCS_AT_ONCE = 32
 REMEMBERED_PAIR_BITS = 21
 
 UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
@@ -58,8 +59,10 @@ class PathSearch:
     def __init__(self, model: PieceModel) -> None:
         self.model = model
         self.remembered: np.ndarray | None = None
+        self.single_pairs: dict[tuple[int, int], bool] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        self.single_pairs.clear()
         segments, first_segments = _segments(self.model.normaliser.apply(texts), self.model.lexicon)
         distinct = segments.dictionary_encode()
         encoded = [self._encode_segments(part) for part in slices(distinct.dictionary, LATTICE_BYTES) if len(part)]
@@ -104,8 +107,9 @@ class PathSearch:
         distance[starts] = 0
         last_piece, previous = np.full(len(depth_at), lexicon.unknown, np.int32), np.full(len(depth_at), -1)
 
-        bounds = offsets_of(np.bincount(depth_at[source])).tolist()
-        for arcs in map(slice, bounds, bounds[1:]):
+        bounds = offsets_of(np.bincount(depth_at[source]))
+        wide_depths = np.flatnonzero(np.diff(bounds) >= FEWEST_ARCS_AT_ONCE).max(initial=-1) + 1
+        for arcs in map(slice, bounds[:wide_depths], bounds[1:]):
             here, there, written = source[arcs], target[arcs], piece[arcs]
             reached = distance[here] + lexicon.weights[written]
             if pair_filter:
@@ -113,8 +117,20 @@ class PathSearch:
             shorter = np.flatnonzero(reached < distance[there])
             there = there[shorter]
             distance[there], last_piece[there], previous[there] = reached[shorter], written[shorter], here[shorter]
+
+        # The ends of very long segments are all that is left, and are quicker to follow one arc at a time.
+        rest = (values[bounds[wide_depths] :] for values in (source, target, piece))
+        for here, there, written in zip(*map(memoryview, rest)):
+            reached = distance[here] + lexicon.weights[written]
+            if reached < distance[there] and (not pair_filter or self._allows(pair_filter, last_piece[here], written)):
+                distance[there], last_piece[there], previous[there] = reached, written, here
         return last_piece, previous
 
+    def _allows(self, pair_filter: PairFilter, left: int, right: int) -> bool:
+        if (left, right) not in self.single_pairs:
+            self.single_pairs[left, right] = self._allowed(pair_filter, np.array([left]), np.array([right]))[0]
+        return self.single_pairs[left, right]
+
     def _allowed(self, pair_filter: PairFilter, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """A slot of the memory holds a pair's key, with its verdict as the lowest bit."""
         if self.remembered is None:
