@@ -6,10 +6,12 @@
    copies are gathered once rather than once per band.
 3. A group is cut into blocks of bounded size. One task checks a block and the pivot, and reports only enough links to
    connect what is similar. That settles small groups, and large groups of near copies in linear time.
-4. Texts of a large group that are still not connected with its pivot are checked against all its blocks.
+4. Texts of a large group that are still not connected with its pivot are *strays*. Most merely share a passage with the
+   group, and are ruled out in linear time: too many of their shingles occur in no other member. The rest are checked
+   against all its blocks.
 
-No bucket is capped, and no pairs are listed. Only step 4 can be quadratic, in the texts that share a band of a large
-group without being near copies; it is spread over as many tasks as it needs.
+No bucket is capped, and no pairs are listed. Only that last check can be quadratic, in texts that consist mostly of
+their group's shingles without being near copies; it is spread over as many tasks as it needs.
 """
 
 from dataclasses import dataclass
@@ -81,8 +83,9 @@ def _classes(docs: DataFrame, banding: Banding, id_column: str, text_column: str
 
     members = _with_texts(_groups(contents, banding), texts)
     links = settle(_links(_pivot_tiles(members), banding), "links").rows
-    if not members.where("blocks > 1").isEmpty():
-        links = links.unionByName(_links(_stray_tiles(members.where("blocks > 1"), links), banding))
+    if not (large := members.where("blocks > 1")).isEmpty():
+        contenders = _without_loners(_groups_with_strays(large, links), banding)
+        links = links.unionByName(_links(_stray_tiles(contenders, banding), banding))
     return classes_of(sketches.select("id", "content"), contents.select("content", "first", "copies"), links)
 
 
@@ -109,9 +112,8 @@ def _groups(contents: DataFrame, banding: Banding) -> DataFrame:
     pivots = settle(sharing.groupBy("key").agg(pivot), "pivots")
     pivoted = lookup_join(sharing, pivots.rows, ["key"], lookup_size=pivots.size)
     members = settle(pivoted.drop("key", "count").distinct(), "groups")
-    blocks = F.ceil(F.sum(F.col("shingles") + TEXT_OVERHEAD) / banding.block_shingles).alias("blocks")
-    sizes = settle(members.rows.groupBy("pivot").agg(blocks), "group-sizes")
-    return lookup_join(members.rows, sizes.rows, ["pivot"], lookup_size=sizes.size).select("first", "pivot", "blocks")
+    sizes = settle(members.rows.groupBy("pivot").agg(_blocks_for(F.lit(True), banding).alias("blocks")), "group-sizes")
+    return lookup_join(members.rows, sizes.rows, ["pivot"], lookup_size=sizes.size)
 
 
 def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -125,18 +127,40 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     return members.select(F.explode(blocks).alias("block"), "*").withColumn("tile", F.struct("pivot", "block"))
 
 
-def _stray_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
-    """A tile for every pair of a block of strays and a block of their group."""
+def _groups_with_strays(members: DataFrame, links: DataFrame) -> DataFrame:
     components = settle(connected_components(links).toDF("key", "component"), "first-components")
     own = extend_from(members, F.col("content"), components, lambda found: {"own": found["component"]})
     both = extend_from(own, F.col("pivot"), components, lambda found: {"home": found["component"]})
     is_stray = F.coalesce("own", "content") != F.coalesce("home", "pivot")
-    marked = settle(both.select(*members.columns, is_stray.alias("stray")), "strays").rows
+    marked = settle(both.select("pivot", "content", "shingles", "text", is_stray.alias("stray")), "strays").rows
+    pivots = settle(marked.where("stray").select("pivot").distinct(), "open-groups")
+    return lookup_join(marked, pivots.rows, ["pivot"], "left_semi", pivots.size)
+
+
+def _without_loners(members: DataFrame, banding: Banding) -> DataFrame:
+    """A text's similarity with any other is at most the share of its shingles that others have too."""
+
+    def split(texts: pa.Array) -> list[pa.Array]:
+        offsets, hashes, counts = shingles_of(texts, banding.shingle_words)
+        return [pa.ListArray.from_arrays(offsets, values) for values in (hashes.view(np.int64), counts)]
+
+    named = members.withColumn("member", F.xxhash64("pivot", "content"))
+    listed = annotate(named, F.col("text"), split, "hashes array<bigint>, counts array<bigint>")
+    held = listed.select(F.xxhash64("pivot").alias("group"), "member", F.inline(F.arrays_zip("hashes", "counts")))
+    holders = F.count("*").alias("holders"), F.min("member").alias("member"), F.min("counts").alias("counts")
+    unshared = held.groupBy(F.xxhash64("group", "hashes")).agg(*holders).where("holders = 1")
+    measured = named.join(unshared.groupBy("member").agg(F.sum("counts").alias("unshared")), "member", "left")
+    shared = F.col("shingles") - F.coalesce("unshared", F.lit(0))
+    return settle(measured.where(shared / F.col("shingles") >= banding.threshold), "contenders").rows
 
-    share = F.count_if("stray") / F.count("*")
-    counted = marked.groupBy("pivot").agg(F.ceil(share * F.max("blocks")).alias("stray_blocks"))
-    open_groups = settle(counted.where("stray_blocks > 0"), "open-groups")
-    rest = lookup_join(marked, open_groups.rows, ["pivot"], lookup_size=open_groups.size)
+
+def _stray_tiles(members: DataFrame, banding: Banding) -> DataFrame:
+    """A tile for every pair of a block of strays and a block of their group."""
+    sizes = members.groupBy("pivot").agg(
+        _blocks_for(F.lit(True), banding).alias("blocks"), _blocks_for(F.col("stray"), banding).alias("stray_blocks")
+    )
+    open_groups = settle(sizes.where("stray_blocks > 0"), "stray-blocks")
+    rest = lookup_join(members, open_groups.rows, ["pivot"], lookup_size=open_groups.size)
 
     def tile(stray_block: Column, block: Column) -> Column:
         return F.struct("pivot", stray_block.alias("stray_block"), block.alias("block"))
@@ -147,6 +171,10 @@ def _stray_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
     return rest.withColumn("tile", F.explode(own_tiles))
 
 
+def _blocks_for(is_counted: Column, banding: Banding) -> Column:
+    return F.ceil(F.sum(F.when(is_counted, F.col("shingles") + TEXT_OVERHEAD)) / banding.block_shingles)
+
+
 def _own_block(blocks: str = "blocks") -> Column:
     return F.pmod(F.xxhash64("content"), F.col(blocks))
 
