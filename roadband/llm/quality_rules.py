@@ -51,7 +51,7 @@ class Rules:
     support: float = 0.6
     confidence: float = 0.9999
     min_group_rows: int = 50
-    block_rows: int = 20_000
+    block_rows: int = 2000
 
 
 def judge_quality(
