@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from roadband.llm.embedding_dedup import near_duplicate_vectors
+from roadband.operators import skew
 from tests.compare import assert_same, rows
 from tests.llm.corpus import lowest_reachable, table
 
@@ -27,7 +28,9 @@ def test_links_and_components_equal_brute_force(spark, dimensions, cell_rows):
     assert_same(near_duplicate_vectors(embeddings, cell_rows=cell_rows), expected)
 
 
-def test_odd_vectors_have_their_stated_results(spark):
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
+def test_odd_vectors_have_their_stated_results_with_either_kind_of_join(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     unusable = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, None], [nan, 1.0], [inf, 1.0], [-inf, 1.0]]
     others = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (None, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]
     result = near_duplicate_vectors(table(spark, [*enumerate(unusable), *others], SCHEMA))
