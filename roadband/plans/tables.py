@@ -15,13 +15,19 @@ from roadband.workspace import materialize, new_folder
 
 
 def create_and_load_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up and load both layouts twice, as a redeployment would, and compare their rows per band."""
+    """Set up and load both layouts twice, as a redeployment would, and compare their rows per band.
+
+    The namespace and its folder are made for this run alone, and are dropped at its end.
+    """
     writes = Dataset(spark, data_dir).writes
     namespace, folder = f"accidents_{uuid.uuid4().hex}", new_folder(spark, "layouts")
     for _ in range(2):
         created = tables.set_up(spark, namespace, folder)
         tables.load_writes(writes, *created.values())
-    return tables.compare_layouts(writes, created[BAND_KEYED.name].read(), created[ID_KEYED.name].read())
+    compared = tables.compare_layouts(writes, created[BAND_KEYED.name].read(), created[ID_KEYED.name].read())
+    result = materialize(compared, "layout-counts").rows
+    spark.sql(f"DROP DATABASE {namespace} CASCADE")
+    return result
 
 
 def upsert_by_band_and_id(spark: SparkSession, data_dir: str) -> DataFrame:
