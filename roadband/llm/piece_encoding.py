@@ -5,6 +5,7 @@ with its pair filter. The encoding is the shortest path in the tropical semiring
 that no piece joins, so texts are cut there, and the different segments of many texts are searched side by side.
 """
 
+import operator
 import re
 
 import numpy as np
@@ -17,7 +18,7 @@ from roadband.llm.frames import annotate, column, slices
 from roadband.llm.piece_model import Lexicon, PairFilter, PieceModel, slots
 
 # The more text is encoded at once, the more of its segments are repeats.
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 LATTICE_BYTES = 1 << 18
 FEWEST_ARCS_AT_ONCE = 32
 REMEMBERED_PAIR_BITS = 21
@@ -25,19 +26,25 @@ REMEMBERED_PAIR_BITS = 21
 UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, text_column: str = "text", ids_column: str = "ids", verify: bool = False
+) -> DataFrame:
     """Add each whole text's piece ids, as the SentencePiece library gives them, without start or end markers.
 
+    With ``verify`` they are decoded again on the spot, and ``round_trip`` says whether that gave the text back.
+
     A null text gives null and an empty one no ids. The spelling of a special piece, such as ``<s>``, is ordinary text.
     Of equally short paths, the one with the longest last piece wins. Rows are encoded alone, so repeated rows agree
     and an empty table stays empty.
     """
     search = PathSearch(model)
 
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        return [search.encode(texts)]
+    def encode(texts: pa.Array) -> list:
+        ids = search.encode(texts)
+        return [ids, list(map(operator.eq, decode_ids(model, ids), texts.to_pylist()))] if verify else [ids]
 
-    return annotate(docs, column(text_column).cast("string"), encode, f"`{ids_column}` array<int>", TEXT_BYTES_AT_ONCE)
+    schema = f"`{ids_column}` array<int>" + (", round_trip boolean" if verify else "")
+    return annotate(docs, column(text_column).cast("string"), encode, schema, TEXT_BYTES_AT_ONCE)
 
 
 def decode_pieces(docs: DataFrame, model: PieceModel, ids_column: str = "ids", text_column: str = "text") -> DataFrame:

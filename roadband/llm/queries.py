@@ -9,7 +9,7 @@ from roadband.llm.language_id import identify_languages, train_language_model
 from roadband.llm.line_dedup import deduplicate_lines
 from roadband.llm.minhash_dedup import near_duplicate_classes
 from roadband.llm.mixing import cycled_weights, mix_sources
-from roadband.llm.piece_encoding import decode_pieces, encode_pieces
+from roadband.llm.piece_encoding import encode_pieces
 from roadband.llm.piece_model import load_piece_model
 from roadband.llm.quality_classifier import score_quality, train_quality_model
 from roadband.llm.quality_rules import judge_quality
@@ -33,11 +33,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = load_piece_model()
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    restored = F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")
-    decoded = decode_pieces(encoded, model, text_column="decoded")
-    return decoded.select("doc_id", "ids", count_pieces(F.col("ids")), restored)
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), load_piece_model(), verify=True)
+    return encoded.select("doc_id", "ids", count_pieces(F.col("ids")), "round_trip")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,11 @@ def test_odd_rows_make_the_round_trip(spark, library):
     assert rows(decode_pieces(encode_pieces(table(spark, []), model), model)) == []
 
 
+def test_verifying_finds_the_texts_that_do_not_come_back(spark):
+    verified = encode_pieces(table(spark, [(1, "a b"), (2, None), (3, "a▁b")]), load_piece_model(), verify=True)
+    assert rows(verified.select("doc_id", "round_trip")) == [(1, True), (2, True), (3, False)]
+
+
 def test_odd_ids_are_decoded_as_stated(library):
     hello = library.encode("hello")
     id_lists = pa.array([None, [], [1, None, *hello, 2], [-5], [10**6]], pa.list_(pa.int32()))
