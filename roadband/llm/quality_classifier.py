@@ -129,7 +129,9 @@ def _dictionary(passages: list[bytes], size: int) -> bytes:
     """Zstandard's trainer needs several times more text than it is to keep. With less, the text itself serves."""
     if sum(map(len, passages)) < 4 * size:
         return b"\n".join(passages)[:size]
-    return zstandard.train_dictionary(size, passages, k=200, d=6, level=LEVEL, dict_id=1 << 15).as_bytes()
+    # By default it sets some passages aside, and crashes if the others happen to be empty.
+    trained = zstandard.train_dictionary(size, passages, k=200, d=6, split_point=1.0, level=LEVEL, dict_id=1 << 15)
+    return trained.as_bytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 
 from roadband.llm.mcd import robust_estimate
-from roadband.llm.quality_classifier import score_quality, train_quality_model
+from roadband.llm.quality_classifier import _dictionary, score_quality, train_quality_model
 from roadband.llm.quality_rules import Rules, count_text, judge_quality
 from tests.compare import assert_same, rows
 from tests.llm.corpus import assert_extras_untouched, junk, prose, table
@@ -82,6 +82,10 @@ def test_compression_tells_held_out_junk_from_prose(spark):
     assert_extras_untouched(scored)
 
 
+def test_a_dictionary_can_be_trained_on_mostly_empty_texts():
+    assert _dictionary([b""] * 1700 + [b"xy" * 1024] * 300, 1 << 17)
+
+
 def test_without_both_labels_every_text_gets_the_prior(spark):
     docs = table(spark, [(1, "some text"), (2, None)])
     for labels, prior in (([], 0.5), ([(1, 1), (2, 1)], 0.75)):
