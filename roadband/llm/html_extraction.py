@@ -54,7 +54,7 @@ def train_extractor(
 
 
 @cache
-def layout_model(pages: int = 900) -> BoostedTrees:
+def layout_model(pages: int = 1000) -> BoostedTrees:
     """An extractor for pages of any site, fitted on this many generated layouts."""
     return fit_extractor(labelled_layouts(pages))
 

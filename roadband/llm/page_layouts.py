@@ -33,9 +33,15 @@ class _Layout:
         self.main_text: list[str] = []
 
     def page(self) -> str:
-        if self.chance(0.04):
-            paragraph = self.random.choice(["p", "br"])
-            return "".join(self.content(paragraph, self.length(20)) for _ in range(self.length(2)))
+        return self.bare_page() if self.chance(0.15) else self.full_page()
+
+    def bare_page(self) -> str:
+        """Nothing but a little text, however short."""
+        paragraph, words = self.random.choice(["p", "p", "div", "br"]), self.random.choice([1, 5, 20])
+        body = self.wrapped("".join(self.content(paragraph, self.length(words)) for _ in range(self.length(1))))
+        return self.random.choice([body, f"<body>{body}</body>", f"<body><article>{body}</article></body>"])
+
+    def full_page(self) -> str:
         top = self.some([self.menu, self.menu, self.notice, self.advert, self.form], 0.5)
         column = self.some([self.menu, self.advert], 0.2) + (self.article() if self.chance(0.97) else "")
         column += self.some([self.teasers, self.advert, self.comments, self.form], 0.4)

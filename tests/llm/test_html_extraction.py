@@ -46,6 +46,12 @@ def test_the_article_is_found_in_hand_written_layouts(name):
     assert main_texts([page], layout_model()) == [ARTICLE]
 
 
+@pytest.mark.parametrize("markup", ["{}", "<p>{}</p>", "<html><body><div>{}</div></body></html>", "<article><p>{}"])
+@pytest.mark.parametrize("text", ["x", "Closed today", FIRST])
+def test_a_page_with_nothing_but_text_keeps_it(markup, text):
+    assert main_texts([markup.format(text)], layout_model()) == [text]
+
+
 def test_held_out_layouts_are_extracted_accurately():
     pages, texts = zip(*labelled_layouts(300, seed=99))
     pairs = [(set(a.split("\n")), set(b.split("\n"))) for a, b in zip(main_texts(pages, layout_model()), texts)]
