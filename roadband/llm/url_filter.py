@@ -18,7 +18,8 @@ ALLOW, BLOCK = "allow", "block"
 
 # Words that mark adult, gambling, pharmacy or piracy sites on their own.
 STRICT_TERMS = frozenset(
-    "porn porno pornography xxx hentai camgirl camgirls sexcam casino casinos viagra cialis warez keygen".split()
+    "porn porno pornography xxx x-rated adult-x hentai camgirl camgirls sexcam"
+    " casino casinos viagra cialis warez keygen".split()
 )
 
 # Words that such sites and link farms use but harmless ones do too, by how much they say.
@@ -26,7 +27,7 @@ SOFT_TERMS = {
     **dict.fromkeys("adult sex nude nudes erotic escort escorts spam".split(), 1.5),
     **dict.fromkeys("bet bets betting gambling poker slots jackpot pills payday torrent phishing".split(), 1.5),
     **dict.fromkeys("ads adserver track tracker popup clicks cheap pharmacy replica loans crack dating".split(), 1.0),
-    **dict.fromkeys("free win bonus hot girls cam cams farm buy discount download x".split(), 0.5),
+    **dict.fromkeys("free win bonus hot girls cam cams farm buy discount download".split(), 0.5),
 }
 
 HOST_AND_PATH = re.compile(r"://([^/?#]*)([^?#]*)")

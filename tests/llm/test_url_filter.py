@@ -36,7 +36,7 @@ def test_one_strict_term_or_several_soft_ones_block(spark):
         ("http://best-casino24.example.net/", "block", ["casino"]),
         ("http://example.net/%50ORN", "block", ["porn"]),
         ("http://cheap-pills.example.net/", "block", ["cheap", "pills"]),
-        ("http://adult.example.net/adult/education", "allow", ["adult"]),
+        ("http://adult.example.net/adult/education?x=1", "allow", ["adult"]),
         ("http://free.example.net/download", "allow", ["download", "free"]),
         ("http://sussex.example.net/specialist/alphabets", "allow", []),
     ]
