@@ -84,6 +84,8 @@ def annotate(
             for part in slices(batch, slice_length):
                 arrays = [pa.array(values, field.type) for values, field in zip(compute(part), fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # Workers outlive their tasks, and would otherwise sit on this memory.
+        pa.default_memory_pool().release_unused()
 
     return extend(rows, computed(source), lambda value: {name: value[name] for name in result.names})
 

@@ -18,7 +18,7 @@ from roadband.llm.frames import annotate, column, slices
 from roadband.llm.piece_model import Lexicon, PairFilter, PieceModel, slots
 
 # The more text is encoded at once, the more of its segments are repeats.
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 2 << 20
 LATTICE_BYTES = 1 << 18
 FEWEST_ARCS_AT_ONCE = 32
 REMEMBERED_PAIR_BITS = 21
