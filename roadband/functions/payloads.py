@@ -14,11 +14,13 @@ MESSAGE_FIELDS = (
     ("event_time", "string", "event_time_text"),
 )
 MESSAGE_COLUMNS = [column for _, _, column in MESSAGE_FIELDS]
+*ACCIDENT_COLUMNS, SENT_AT_COLUMN = MESSAGE_COLUMNS
 
 
-def encode_message() -> Column:
-    """The row's six message columns as UTF-8 JSON. Null fields are written out."""
-    fields = F.struct(*(F.col(column).alias(name) for name, _, column in MESSAGE_FIELDS))
+def encode_message(sent_at: Column | None = None) -> Column:
+    """The row's six message columns as UTF-8 JSON; ``sent_at`` stands in for the last. Null fields are written out."""
+    given = {} if sent_at is None else {SENT_AT_COLUMN: sent_at}
+    fields = F.struct(*(given.get(column, F.col(column)).alias(name) for name, _, column in MESSAGE_FIELDS))
     return F.to_json(fields, {"ignoreNullFields": "false"}).cast("binary")
 
 

@@ -3,11 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadband.functions.numbers import is_finite
-from roadband.functions.payloads import encode_message
+from roadband.functions.payloads import ACCIDENT_COLUMNS, encode_message
 from roadband.functions.times import iso_text, parse_time, second_text
 from roadband.operators.latest import latest_per_key
 from roadband.operators.skew import lookup_join
@@ -55,8 +55,8 @@ def publish_files(spark: SparkSession, source: str, destination: MessageSink, au
 
 def send_records(checked: DataFrame, destination: MessageSink, once_as: str | None = None) -> None:
     """Send the valid records, stamped with the present time."""
-    messages = _with_payload(checked.where("valid"), iso_text(F.current_timestamp()))
-    destination.send(messages.select(*records.RECORD_KEY, "accident_id", "payload"), records.RECORD_KEY, once_as)
+    messages = checked.where("valid").select(*records.RECORD_KEY, *ACCIDENT_COLUMNS)
+    destination.send(messages, records.RECORD_KEY, once_as, encode_message(iso_text(F.current_timestamp())))
 
 
 def backfill_history(history: DataFrame, destination: MessageSink, sent_at: str | None = None) -> None:
@@ -65,8 +65,8 @@ def backfill_history(history: DataFrame, destination: MessageSink, sent_at: str
         is_finite(F.col("latitude")) & is_finite(F.col("longitude")) & F.col("severity").isNotNull()
     )
     stamp = iso_text(F.current_timestamp()) if sent_at is None else F.lit(sent_at)
-    messages = _with_payload(sendable.withColumn("start_time_text", second_text(F.col("start_time"))), stamp)
-    destination.send(messages.select("accident_id", "payload"))
+    messages = sendable.withColumn("start_time_text", second_text(F.col("start_time"))).select(ACCIDENT_COLUMNS)
+    destination.send(messages, payload=encode_message(stamp))
 
 
 def merge_into_history(checked: DataFrame, history: DataFrame, folder: str) -> DataFrame:
@@ -89,7 +89,3 @@ def merge_into_history(checked: DataFrame, history: DataFrame, folder: str) -> D
     new = winners.rows.join(known, "accident_id", "left").fillna("inserted", "origin")
     merged = kept.withColumn("origin", F.lit("kept")).unionByName(new)
     return store(with_history_names(merged), f"{folder}/history").rows
-
-
-def _with_payload(rows: DataFrame, sent_at: Column) -> DataFrame:
-    return rows.withColumn("event_time_text", sent_at).withColumn("payload", encode_message())

@@ -93,9 +93,6 @@ class Location:
     def modified_millis(self) -> int:
         return self._files.getFileStatus(self._path).getModificationTime()
 
-    def set_modified_millis(self, millis: int) -> None:
-        self._files.setTimes(self._path, millis, -1)
-
     def write_json(self, value: object) -> None:
         """Create a small file. Fails if it exists."""
         with closing(self._files.create(self._path, False)) as file:

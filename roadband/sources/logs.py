@@ -1,18 +1,18 @@
 """Ordered logs that can be read in bounded batches: folders of Parquet segments, and Kafka topics."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from roadband.operators.ordered import numbered
 from roadband.session import task_slots
-from roadband.sources.folders import Location, Part, PartFolder, as_pattern
+from roadband.sources.folders import Part, PartFolder, as_literal, as_pattern
+from roadband.sources.manifest import enter_parts
 
 MESSAGE_SCHEMA = "seq bigint, received_at timestamp, payload binary"
 
@@ -27,8 +27,6 @@ USEFUL_SEGMENT_ROWS = 2000
 # Spark forgets, and so ignores, files that are much older than the newest one. No input here is ever too old.
 NO_FILE_AGE_LIMIT = "36500d"
 
-SEGMENT_NAME = re.compile(r"part-(\d+)-.*c(\d+)\..*parquet")
-
 
 class StreamSource(Protocol):
     def stream(self, batch_limit: int | None) -> DataFrame:
@@ -36,8 +34,14 @@ class StreamSource(Protocol):
 
 
 class MessageSink(Protocol):
-    def send(self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None) -> None:
-        """Add rows of ``accident_id`` and ``payload``, so that each accident's arrive in the given order."""
+    def send(
+        self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None, payload: Column | None = None
+    ) -> None:
+        """Add a message per row, so that those of each ``accident_id`` arrive in the given order.
+
+        ``payload`` makes a row's bytes, by default from the column of that name. It is computed last, so that only the
+        fields are ever shuffled or cached.
+        """
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -56,21 +60,22 @@ class Segments:
     segment_rows: int
 
     def stream(self, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
-        if batch_limit is not None and batch_limit < self.segment_rows:
-            raise ValueError(f"these segments need a batch limit of {self.segment_rows} or more, not {batch_limit}")
-        files = None if batch_limit is None else batch_limit // self.segment_rows
+        files = _segments_per_batch(batch_limit, self.segment_rows)
         return file_stream(self.spark, files).schema(self.schema).parquet(as_pattern(self.path))
 
 
 class SegmentLog(PartFolder):
-    """A log kept as segments. A stream takes files by modification time, so the times are set to rise in order."""
+    """A log kept as segments, which streams take in the order of its manifest. That holds absolute paths."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA) -> None:
+        if as_literal(str(path)) != str(path):
+            raise ValueError(f"Spark would take {path} for a pattern, and ignore the order of a log there")
         super().__init__(spark, path, schema)
 
     def create(self, segment_rows: int = DEFAULT_BATCH_LIMIT) -> "SegmentLog":
-        """Make the log if it is absent. An existing log keeps its segment length."""
+        """Make the log if it is absent, or finish an interrupted append. An existing log keeps its segment length."""
         self.location.setting("segment_rows", str(segment_rows))
+        self._entered_parts()
         return self
 
     @property
@@ -80,41 +85,47 @@ class SegmentLog(PartFolder):
             raise FileNotFoundError(f"no log at {self.location.path}")
         return int(rows)
 
-    def append(self, rows: DataFrame, label: str = "rows", in_order: bool = True) -> None:
-        """Add rows. ``in_order``, a stream takes them as they stand: partition by partition, row by row."""
+    def append(self, rows: DataFrame, label: str = "rows") -> None:
+        """Add rows. A stream takes them as they stand: partition by partition, row by row."""
         writer = rows.write.option("maxRecordsPerFile", self.segment_rows)
-
-        def write(draft: Location) -> None:
-            writer.parquet(draft.path)
-            if in_order:
-                _date_in_order(draft)
-
-        self.location.publish(self.next_part(label).name, write)
+        self.location.publish(self.next_part(label).name, lambda draft: writer.parquet(draft.path))
+        self._entered_parts()
 
     def append_once(self, rows: DataFrame, order: str, once_as: str) -> None:
         """Add rows in the order of a unique column. A repeated call with the same ``once_as`` adds nothing."""
-        if not any(part.label == once_as for part in self.parts()) and (count := rows.count()):
+        if not any(part.label == once_as for part in self._entered_parts()) and (count := rows.count()):
             self.append(rows.repartitionByRange(self._partitions(count), order).sortWithinPartitions(order), once_as)
 
-    def send(self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None) -> None:
+    def send(
+        self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None, payload: Column | None = None
+    ) -> None:
         """Give messages the next positions and add them.
 
-        Columns besides ``payload`` are kept for tracing. A repeated call with the same ``once_as`` adds nothing.
+        The columns of ``order`` are kept for tracing. A repeated call with the same ``once_as`` adds nothing.
         """
-        parts = self.parts()
+        parts = self._entered_parts()
         if any(part.label == once_as for part in parts):
             return
         if order:
             messages = messages.repartitionByRange(self._partitions(messages.count()), *order)
             messages = messages.sortWithinPartitions(*order)
         with numbered(messages, "seq", first=self._last_seq(parts) + 1) as positioned:
-            self.append(positioned.withColumn("received_at", F.current_timestamp()), once_as or "messages")
+            sent = _with_payload(positioned, payload).withColumn("received_at", F.current_timestamp())
+            kept = dict.fromkeys(["seq", "received_at", "payload", *order])
+            self.append(sent.select(*kept), once_as or "messages")
 
     def read(self) -> DataFrame:
         return self.read_parts(self.parts())
 
     def stream(self, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
-        return Segments(self.spark, self.location.path, self.schema, self.segment_rows).stream(batch_limit)
+        files = _segments_per_batch(batch_limit, self.segment_rows)
+        return file_stream(self.spark, files).schema(self.schema).parquet(self.location.path)
+
+    def _entered_parts(self) -> list[Part]:
+        """The parts, once the manifest has them all. A writer may have stopped between adding and entering one."""
+        parts = self.parts()
+        enter_parts(self.location, parts)
+        return parts
 
     def _partitions(self, rows: int) -> int:
         """Every partition ends in a short segment, which wastes room in a reader's batch. So there should be few."""
@@ -134,7 +145,7 @@ def import_log(table: DataFrame, path: str, batch_limit: int, order: str | None
     spark = table.sparkSession
     log = SegmentLog(spark, path, table.schema.toDDL()).create(batch_limit // _useful_tasks(spark, batch_limit))
     if not log.parts():
-        log.append(_sorted(table, order) if order else table, in_order=bool(order))
+        log.append(_sorted(table, order) if order else table)
     return log
 
 
@@ -165,10 +176,12 @@ class KafkaTopic:
     def stream(self, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
         return self.as_messages(self.spark.readStream.format("kafka").options(**self.read_options(batch_limit)).load())
 
-    def send(self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None) -> None:
+    def send(
+        self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None, payload: Column | None = None
+    ) -> None:
         """Send the messages. Kafka delivers at least once, whatever ``once_as`` is; upserts absorb the repeats."""
         ordered = messages.repartition("accident_id").sortWithinPartitions(*order) if order else messages
-        records = ordered.select(F.col("accident_id").alias("key"), F.col("payload").alias("value"))
+        records = _with_payload(ordered, payload).selectExpr("accident_id AS key", "payload AS value")
         records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.topic).save()
 
     def read_options(self, batch_limit: int | None) -> dict[str, str]:
@@ -193,6 +206,16 @@ class KafkaTopic:
         )
 
 
+def _with_payload(messages: DataFrame, payload: Column | None) -> DataFrame:
+    return messages if payload is None else messages.withColumn("payload", payload)
+
+
+def _segments_per_batch(batch_limit: int | None, segment_rows: int) -> int | None:
+    if batch_limit is not None and batch_limit < segment_rows:
+        raise ValueError(f"these segments need a batch limit of {segment_rows} or more, not {batch_limit}")
+    return None if batch_limit is None else batch_limit // segment_rows
+
+
 def _useful_tasks(spark: SparkSession, rows: int) -> int:
     return max(1, min(rows // USEFUL_SEGMENT_ROWS, task_slots(spark)))
 
@@ -201,13 +224,3 @@ def _sorted(table: DataFrame, order: str) -> DataFrame:
     # The place in the file tells copies of a row apart, so that a flood of them can span several partitions.
     spread = table.withColumn("_copy", F.col("_metadata.row_index")).repartitionByRange(order, "_copy")
     return spread.drop("_copy").sortWithinPartitions(order)
-
-
-def _date_in_order(folder: Location) -> None:
-    matches = filter(None, map(SEGMENT_NAME.fullmatch, folder.names()))
-    start = folder.modified_millis()
-    for step, match in enumerate(sorted(matches, key=lambda match: (int(match[1]), int(match[2])))):
-        segment = folder / match[0]
-        segment.set_modified_millis(start + step)
-        if step == 1 and segment.modified_millis() != start + step:
-            raise OSError(f"{folder.path} is on a file system that cannot keep segments in order by time")

@@ -1,0 +1,47 @@
+"""The list of a log's segments, in their order.
+
+Spark's file sink keeps a manifest of its files in ``_spark_metadata``, and a file stream that finds one takes the files
+from it, by the times that it states, and never lists the folder. Here those times are simply ranks. So the order of a
+log owes nothing to the file system's clock, and it takes one listing and one small write to add any number of segments.
+"""
+
+import json
+import re
+from collections.abc import Iterable
+from urllib.parse import quote
+
+from roadband.sources.folders import FileStatus, Location, Part
+
+MANIFEST_FOLDER = "_spark_metadata"
+MANIFEST_VERSION = 1
+
+# How Spark names a written file: by its task, then by its place among that task's files.
+SEGMENT_NAME = re.compile(r".*/part-(\d+)-[^/]*c(\d+)\.[^/]*parquet")
+
+# A rank holds the part's number above this many bits, and the segment's place in the part below.
+SEGMENT_BITS = 28
+
+
+def enter_parts(log: Location, parts: Iterable[Part]) -> None:
+    """Add those of a log's parts that its manifest lacks. Streams see a part from then on, all of it at once."""
+    jvm = log.spark._jvm
+    manifest = jvm.org.apache.spark.sql.execution.streaming.sinks.FileStreamSinkLog(
+        MANIFEST_VERSION, log.spark._jsparkSession, (log / MANIFEST_FOLDER).path, jvm.scala.Option.empty()
+    )
+    latest = manifest.getLatestBatchId()
+    entered = latest.get() if latest.isDefined() else -1
+    for part in (part for part in parts if part.number > entered):
+        segments = enumerate(_segments(log / part.name), part.number << SEGMENT_BITS)
+        text = "\n".join([f"v{MANIFEST_VERSION}", *(_entry(segment, rank) for rank, segment in segments)])
+        manifest.add(part.number, manifest.deserialize(jvm.java.io.ByteArrayInputStream(text.encode())))
+
+
+def _segments(part: Location) -> list[FileStatus]:
+    named = ((SEGMENT_NAME.fullmatch(file.path), file) for file in part.files())
+    return [file for *_, file in sorted((int(match[1]), int(match[2]), file) for match, file in named if match)]
+
+
+def _entry(segment: FileStatus, rank: int) -> str:
+    path = quote(segment.path, safe="/:@")
+    sizes = {"size": segment.length, "blockSize": segment.length, "blockReplication": 1}
+    return json.dumps({"action": "add", "path": path, "isDir": False, "modificationTime": rank, **sizes})

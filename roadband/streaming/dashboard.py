@@ -138,7 +138,7 @@ def _as_first_batch(rows: DataFrame, path: str) -> SegmentLog:
     """A log that holds these rows, or those that it was given when the job first started."""
     log = SegmentLog(rows.sparkSession, path, rows.schema.toDDL()).create(BULK_SEGMENT_ROWS)
     if not log.parts():
-        log.append(rows, in_order=False)
+        log.append(rows)
     return log
 
 
