@@ -23,7 +23,7 @@ from roadband.sources.dataset import Dataset
 from roadband.sources.external_store import open_store
 from roadband.sources.keyed_table import KeyedTable
 from roadband.sources.logs import SegmentLog, import_log
-from roadband.sources.predictions import BAND_KEYED, ID_KEYED
+from roadband.sources.predictions import BAND_KEYED, GRADED, ID_KEYED
 from roadband.streaming.dashboard import LatestPoints, LiveAccidentCounts, LiveBandCounts
 from roadband.streaming.events import BandEscalations, FirstDeliveries
 from roadband.streaming.job import StreamSettings
@@ -31,7 +31,7 @@ from roadband.streaming.learning import OnlineLearner
 from roadband.streaming.monitors import HighRiskAlerts, HourlyBandCounts, LogHealth, ModelAccuracy
 from roadband.streaming.publisher import FilePublisher
 from roadband.streaming.replay import Replay
-from roadband.streaming.scorer import JournalScorer, RolloverScorer, StoreScorer, TableScorer
+from roadband.streaming.scorer import LEGACY, JournalScorer, RolloverScorer, ScorerOptions, StoreScorer, TableScorer
 from roadband.workspace import small_table
 from tests.compare import assert_same, query, rows
 from tests.made_up import HEADER, csv_bytes, payload
@@ -63,8 +63,17 @@ def logs(data, tmp_path_factory):
     }
 
 
-def table_scorer(spark, folder, models, layout=ID_KEYED):
-    return TableScorer(spark, folder, models, KeyedTable(spark, f"{folder}/table", layout))
+def table_scorer(spark, folder, models, layout=ID_KEYED, options=ScorerOptions()):
+    return TableScorer(spark, folder, models, KeyedTable(spark, f"{folder}/table", layout), options)
+
+
+def crash_in_second_batch(job, log, limit):
+    def crash(batch_no):
+        if batch_no == 1:
+            raise OSError("power cut")
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        job.start(log, StreamSettings(limit, None), crash).awaitTermination()
 
 
 def store_scorer(spark, folder, data):
@@ -101,13 +110,7 @@ JOBS = {
 def test_a_new_process_resumes_after_a_crash(spark, data, logs, tmp_path, name):
     log_name, make = JOBS[name]
     log, limit = logs[log_name]
-
-    def crash(batch_no):
-        if batch_no == 1:
-            raise OSError("power cut")
-
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        make((spark, str(tmp_path)), data).start(log, StreamSettings(limit, None), crash).awaitTermination()
+    crash_in_second_batch(make((spark, str(tmp_path)), data), log, limit)
     job = make((spark, str(tmp_path)), data)
     result = job.catch_up(log, limit)
     if isinstance(job, TableScorer):
@@ -116,6 +119,25 @@ def test_a_new_process_resumes_after_a_crash(spark, data, logs, tmp_path, name):
     assert_same(result.select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    ("layout", "options", "clock_columns"),
+    [(BAND_KEYED, LEGACY, ["accident_time", "event_time"]), (GRADED, ScorerOptions(), [])],
+    ids=["legacy", "graded"],
+)
+def test_a_crash_leaves_no_trace_in_the_table(spark, logs, models, tmp_path, layout, options, clock_columns):
+    def scorer(name):
+        return table_scorer(spark, f"{tmp_path}/{name}", models, layout, options)
+
+    def finished(job):
+        job.catch_up(*logs["shuffled messages"])
+        return job.read_own().drop(*clock_columns)
+
+    crash_in_second_batch(scorer("crashed"), *logs["shuffled messages"])
+    expected = finished(scorer("calm")).toArrow()
+    assert len(expected) > 0
+    assert_same(finished(scorer("crashed")), expected)
+
+
 def test_a_table_of_small_files_is_replayed_where_it_lies(spark, data, tmp_path):
     path = f"{tmp_path}/messages"
     data.messages.write.option("maxRecordsPerFile", 60).parquet(path)
