@@ -107,7 +107,26 @@ def _near_copies(suspects: DataFrame) -> DataFrame:
     candidates = matched.where(F.col("place") != F.col("earlier")).distinct()
     lines = suspects.select("place", "line").dropDuplicates(["place"])
     pairs = candidates.join(lines, "place").join(lines.toDF("earlier", "earlier_line"), "earlier")
-    return pairs.where(F.levenshtein("line", "earlier_line", 1) >= 0).select("place")
+    return pairs.where(is_near_copy(F.col("line"), F.col("earlier_line"))).select("place")
+
+
+def is_near_copy(one: Column, other: Column) -> Column:
+    """Whether two strings are within one edit, that is, agree in all that follows their first difference.
+
+    That difference is found by bisection, since ``levenshtein`` takes quadratic time even when given a threshold.
+    """
+    longest = F.greatest(F.length(one), F.length(other))
+    bits = F.sequence(F.floor(F.log2(longest + 1)).cast("int"), F.lit(0))
+
+    def extended(shared: Column, bit: Column) -> Column:
+        longer = shared + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.left(one, longer) == F.left(other, longer), longer).otherwise(shared)
+
+    def ends_agree(shared: Column) -> Column:
+        rest = longest - shared - 1
+        return F.right(one, rest) == F.right(other, rest)
+
+    return (F.abs(F.length(one) - F.length(other)) <= 1) & F.aggregate(bits, F.lit(0), extended, ends_agree)
 
 
 def _shared(windows: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 import random
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from roadband.llm.line_dedup import deduplicate_lines
+from roadband.llm.line_dedup import deduplicate_lines, is_near_copy
+from roadband.workspace import small_table
 from tests.compare import assert_same, rows
 from tests.llm.corpus import assert_extras_untouched, prose, table
 
@@ -46,6 +49,13 @@ def test_lines_go_as_brute_force_says(spark, max_edits, alike):
     assert_same(result.select(RESULT), brute_force(texts, 3, alike))
 
 
+def test_the_check_for_one_edit_equals_the_edit_distance(spark):
+    strings = ["".join(letters) for length in range(5) for letters in product("aé😀", repeat=length)]
+    pairs = small_table(spark, product(strings, strings), "one string, other string")
+    verdicts = pairs.select(is_near_copy(F.col("one"), F.col("other")), F.levenshtein("one", "other") <= 1)
+    assert_same(verdicts.distinct(), [(True, True), (False, False)])
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long_line = prose(random.Random(2), 30_000).replace("\n", " ")
     edited, changed = long_line[:99_000] + "#" + long_line[99_000:], "##" + long_line
