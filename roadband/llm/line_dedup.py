@@ -29,9 +29,10 @@ def deduplicate_lines(
     """Take out of each text the lines within ``max_edits`` (0 or 1) character edits of any earlier line.
 
     Lines end at ``\\n`` and are ordered by document id, then by their place in the text. An earlier line counts even if
-    it goes itself. Lines with fewer than ``min_chars`` characters, outer spaces aside, are structure rather than
-    content: they always stay and match nothing. Adds ``n_lines``, ``n_removed``, and ``emptied``, which says that lines
-    went and only such short ones are left.
+    it goes itself. Exact repeats go at any length. An edit is allowed only between lines of ``min_chars`` characters or
+    more, outer spaces aside, since one character can turn a shorter line into another word. Blank lines, which hold
+    white space at most, always stay. Adds ``n_lines``, ``n_removed``, and ``emptied``, which says that lines went and
+    nothing but blank ones is left.
 
     A null text stays null and has no lines. Null ids come last. Different texts under one id are ordered by their
     hashes, and rows equal in id and text are one document, so all get its result. An empty table stays empty.
@@ -43,10 +44,10 @@ def deduplicate_lines(
     texts = docs.select(document.alias("document"), text.alias("text"))
 
     def is_content(line: Column) -> Column:
-        return F.length(F.trim(line)) >= min_chars
+        return line.rlike(r"(?U)\S")
 
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    firsts = _first_copies(lines.where(is_content(F.col("line"))))
+    firsts = _first_copies(lines.where(is_content(F.col("line"))), min_chars)
     staying = firsts.select("place")
     if max_edits:
         staying = staying.join(_near_copies(_suspects(firsts, texts)), "place", "left_anti")
@@ -55,10 +56,10 @@ def deduplicate_lines(
 
     def rewrite(value: Column) -> dict[str, Column]:
         lines, content = value["lines"], value["content"]
-        short = F.array_compact(F.transform(lines, lambda line, number: F.when(~is_content(line), number)))
+        blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~is_content(line), number)))
         n_lines = F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint")
-        n_removed = F.coalesce(n_lines - F.array_size(short) - F.array_size(content), F.lit(0))
-        kept = F.transform(F.array_sort(F.concat(short, content)), lambda number: lines[number])
+        n_removed = F.coalesce(n_lines - F.array_size(blank) - F.array_size(content), F.lit(0))
+        kept = F.transform(F.array_sort(F.concat(blank, content)), lambda number: lines[number])
         return {
             text_column: F.array_join(kept, "\n"),
             "n_lines": n_lines,
@@ -73,10 +74,11 @@ def deduplicate_lines(
     return extend(extend_from(docs, document, numbers, lines_and_content), column(text_column), rewrite)
 
 
-def _first_copies(lines: DataFrame) -> DataFrame:
-    """The earliest ``place`` of every different line, and the keys of its ``halves``."""
+def _first_copies(lines: DataFrame, min_chars: int) -> DataFrame:
+    """The earliest ``place`` of every different line, and the keys of its ``halves``, null if too short for an edit."""
     line = F.col("line")
     halves = F.array(*(_surroundings(F.lit(0), line, *_half(F.lit(deleted), F.lit(half))) for deleted, half in HALVES))
+    halves = F.when(F.length(F.trim(line)) >= min_chars, halves)
     first = F.min(F.struct(F.struct("document", "line_no").alias("place"), halves.alias("halves")))
     measured = lines.withColumn("length", F.length(line))
     distinct = measured.groupBy(F.xxhash64(line), F.xxhash64("length", line)).agg(first.alias("first"))

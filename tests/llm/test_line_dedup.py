@@ -21,15 +21,18 @@ def within_one_edit(a: str, b: str) -> bool:
 
 
 def brute_force(texts: list[str], min_chars: int, alike) -> list[tuple]:
+    def repeats(line: str, earlier: str) -> bool:
+        long_enough = min(len(line.strip(" ")), len(earlier.strip(" "))) >= min_chars
+        return alike(line, earlier) if long_enough else line == earlier
+
     seen, result = [], []
     for doc_id, text in enumerate(texts):
         lines, kept = text.split("\n"), []
         for line in lines:
-            is_content = len(line.strip(" ")) >= min_chars
-            if not is_content or not any(alike(line, earlier) for earlier in seen):
+            if not line.strip() or not any(repeats(line, earlier) for earlier in seen):
                 kept.append(line)
-            seen += [line] * is_content
-        emptied = len(kept) < len(lines) and all(len(line.strip(" ")) < min_chars for line in kept)
+            seen += [line] * bool(line.strip())
+        emptied = len(kept) < len(lines) and not any(line.strip() for line in kept)
         result.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept), emptied))
     return result
 
@@ -49,6 +52,14 @@ def test_lines_go_as_brute_force_says(spark, max_edits, alike):
     assert_same(result.select(RESULT), brute_force(texts, 3, alike))
 
 
+@pytest.mark.parametrize("max_edits", [0, 1])
+def test_short_lines_go_as_exact_repeats_and_blank_lines_stay(spark, max_edits):
+    blanks = "\n  \n\t\n\r\n\u00a0"
+    docs = [(1, f"Yes.\n}}\nYes.\n{blanks}"), (2, f"Yet.\nYes.\n{blanks}"), (3, "}\n\nYet.")]
+    expected = [(1, f"Yes.\n}}\n{blanks}", 8, 1, False), (2, f"Yet.\n{blanks}", 7, 1, False), (3, "", 3, 2, True)]
+    assert_same(deduplicate_lines(table(spark, docs), max_edits).select(RESULT), expected)
+
+
 def test_the_check_for_one_edit_equals_the_edit_distance(spark):
     strings = ["".join(letters) for length in range(5) for letters in product("aé😀", repeat=length)]
     pairs = small_table(spark, product(strings, strings), "one string, other string")
@@ -75,7 +86,7 @@ def test_odd_rows_have_their_stated_results(spark):
         (2, "", 1, 0, False),
         *[(3, "a footer line\n\n}", 4, 1, False)] * 2,
         (None, "its very own line", 2, 1, False),
-        (4, "}", 2, 1, True),
+        (4, "", 2, 2, True),
         (5, long_line, 1, 0, False),
         (6, changed, 2, 1, False),
     ]
