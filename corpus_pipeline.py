@@ -30,7 +30,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines seen before, and drop the documents that had no others. ``n_chars`` follows the text."""
+    """Take out the lines seen before, and drop documents that had no other non-blank ones. ``n_chars`` follows."""
     cleaned = deduplicate_lines(_packed(docs, "doc_id", "text", blank="text"))
     length = F.length("text").cast("bigint")
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", length)

@@ -66,6 +66,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(row.n_pieces == len(row.ids) > 150 for row in outputs["sentencepiece"])
 
 
+def test_a_document_stays_while_any_line_of_its_own_is_left(spark, tmp_path):
+    footer, verse = "Kalo mita nuke sori hapo kalo.", "Kalo.\nMita.\n\nNuke."
+    docs = table(spark, [(1, footer), (2, f"{verse}\n{footer}"), (3, f"{footer}\n \nKalo.")], PIPELINE_SCHEMA)
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert_same(kept.select("doc_id", "text", "n_chars"), [(1, footer, len(footer)), (2, verse, len(verse))])
+
+
 def test_the_pipeline_runs_on_no_documents(spark, tmp_path):
     table(spark, [], PIPELINE_SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same(corpus_pipeline.run(spark, str(tmp_path)), [])
