@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadband.llm.clustering import cluster_vectors
+from roadband.llm.conversation_repair import repair_conversations
 from roadband.llm.embedding_dedup import near_duplicate_vectors
 from roadband.llm.html_extraction import extract_main_text
 from roadband.llm.language_id import identify_languages, train_language_model
@@ -13,7 +15,9 @@ from roadband.llm.piece_encoding import encode_pieces
 from roadband.llm.piece_model import load_piece_model
 from roadband.llm.quality_classifier import score_quality, train_quality_model
 from roadband.llm.quality_rules import judge_quality
+from roadband.llm.sharding import assign_shards, write_shards
 from roadband.llm.url_filter import ALLOW, BLOCK, filter_urls
+from roadband.workspace import new_folder
 
 SITE_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
@@ -87,6 +91,31 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as eight shards of nearly equal bytes, and give each one's place as it reads back.
+
+    The shards are balanced by bytes and not fixed by key, so there is no ``grown_shard`` to name for a ninth.
+    """
+    written = write_shards(assign_shards(read_table(spark, data_dir, "documents"), 8), new_folder(spark, "shards"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    grown = F.lit(None).cast("int").alias("grown_shard")
+    return written.select("doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot", grown)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 64-dimensional embedding's cluster, of eight, with the inertias and a hash of its centroid."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), dimensions=64, clusters=8, rounds=10, seed=3)
+    centroid_hash = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    described = found.members.join(F.broadcast(found.clusters.withColumn("centroid_sha256", centroid_hash)), "cluster")
+    of_cluster = "cluster_inertia", "inertia", "centroid_sha256"
+    return described.select("vec_id", "cluster", "distance", *of_cluster, "n_compared")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations' turns after the cheapest edits that make user and assistant alternate."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns()
+
+
 RUNS = {
     run.__name__: run
     for run in (
@@ -100,6 +129,9 @@ RUNS = {
         embedding_duplicates,
         source_mix,
         piece_round_trip,
+        document_shards,
+        embedding_clusters,
+        repaired_conversations,
     )
 }
 
