@@ -4,7 +4,7 @@ All nodes at one depth of an oblivious tree ask the same question, so a tree is
 in its leaves, which NumPy does for a whole batch at once.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 
@@ -24,6 +24,16 @@ class BoostedTrees:
     thresholds: np.ndarray
     leaves: np.ndarray
 
+    def save(self, path: str) -> None:
+        """Write the trees to a new local file."""
+        with open(path, "xb") as file:
+            np.savez(file, **asdict(self))
+
+    @classmethod
+    def load(cls, path: str) -> "BoostedTrees":
+        with np.load(path) as saved:
+            return cls(**saved)
+
     def log_odds(self, columns: np.ndarray) -> np.ndarray:
         """For a matrix with a row per feature and a column per example."""
         total = np.zeros(columns.shape[1])

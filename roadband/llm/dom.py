@@ -2,15 +2,19 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 # Elements that do not interrupt a block of text. The embedded ones stand in it, but are nodes of their own.
 INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q ruby s samp small span strike strong"
-    " sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd map mark meter nobr output picture progress"
+    " q rb rp rt rtc ruby s samp slot small span strike strong sub sup time tt u var"
+    " math annotation menclose mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt"
+    " mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics"
+    " circle clippath defs desc ellipse g line lineargradient mask path polygon polyline rect stop symbol text tspan"
+    " use".split()
 )
-EMBEDDED_TAGS = frozenset(["button", "select", "svg"])
+EMBEDDED_TAGS = frozenset("audio button canvas label object select svg video".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Elements whose content is not markup, and is never shown as part of the page's text.
@@ -28,28 +32,37 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, set()),
 }
-PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPH_TAGS = HEADING_TAGS | {"p"}
 
 # Words in class names, ids and roles, by what they suggest.
 HINT_WORDS = {
     "content": "article articlebody blog body content entry main post prose story text",
-    "menu": "banner bar breadcrumb breadcrumbs contentinfo crumbs foot footer head header links masthead menu nav"
-    " navbar navigation pager pagination skip tags toolbar top topbar",
-    "aside": "aside complementary more popular rail recommended related side sidebar teaser trending widget widgets",
-    "advert": "ad ads adsbygoogle advert advertisement advertising affiliate outbrain promo promoted promotion sponsor"
-    " sponsored taboola",
-    "notice": "alert consent cookie cookies copyright dialog disclaimer gdpr legal login modal newsletter notice"
-    " notification overlay paywall popup search share sharing signup social subscribe",
-    "comment": "comment commentlist comments discussion disqus feedback replies reply respond responses thread",
-    "byline": "author byline date dateline meta",
+    "menu": "breadcrumb breadcrumbs contentinfo crumbs footer header masthead menu nav navbar navigation pager"
+    " pagination tags toolbar topbar",
+    "aside": "aside complementary sidebar teaser trending widget widgets",
+    "advert": "ad ads adsbygoogle advert advertisement advertising outbrain promo promoted sponsor sponsored taboola",
+    "notice": "consent cookie cookies copyright gdpr modal newsletter notice paywall popup share sharing signup"
+    " subscribe",
+    "comment": "comment commentlist comments disqus replies reply respond",
+    "byline": "author byline dateline meta",
 }
-HINTS = (*HINT_WORDS, "hidden")
-HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINT_WORDS.values()) for word in words.split()}
-HIDDEN_BIT = 1 << HINTS.index("hidden")
-INLINE_HINTS = sum(1 << HINTS.index(hint) for hint in ("advert", "notice", "hidden"))
 
-# Browsers flatten deeper trees too.
-MAX_DEPTH = 256
+# Words that name the same kinds of clutter, but just as well an article's own sections and styles.
+DOUBTFUL_WORDS = {
+    "menu": "banner bar foot head links skip top",
+    "aside": "more popular rail recommended related side",
+    "advert": "affiliate banner offer promotion",
+    "notice": "alert dialog disclaimer legal login notification overlay search social",
+    "comment": "discussion feedback responses thread",
+}
+HINTS = (*HINT_WORDS, "doubtful", "hidden")
+ADVERT_BIT, COMMENT_BIT, DOUBTFUL_BIT, HIDDEN_BIT = (
+    1 << HINTS.index(hint) for hint in ("advert", "comment", "doubtful", "hidden")
+)
+HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINT_WORDS.values()) for word in words.split()}
+HINT_BITS |= dict.fromkeys(" ".join(DOUBTFUL_WORDS.values()).split(), DOUBTFUL_BIT)
+INLINE_HINTS = ADVERT_BIT | HIDDEN_BIT
 
 TEXT = "#text"
 
@@ -59,6 +72,7 @@ DECLARATION = r"[!?][^>]*+>?"
 TAG = r"""(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
 MARKUP = re.compile(f"<(?:{COMMENT}|{DECLARATION}|{TAG})", re.DOTALL)
 RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
+RAW_MARKS = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]++|[A-Z]++")
 # Names such as "has-sidebar" and "category-social" do not say what the element is.
@@ -104,12 +118,18 @@ def read_pages(pages: list[str]) -> Forest:
 
 
 class _PageReader:
-    """``open`` is the stack of tags and their nodes; ``plain_inside`` counts the inline tags open in each."""
+    """``open`` is the stack of tags and their nodes, and ``levels`` says where in it each tag stands.
+
+    ``plain_inside`` counts the inline tags open at each level. ``named`` are the elements with hints since the last
+    text, and their attributes.
+    """
 
     def __init__(self, forest: Forest) -> None:
         self.forest = forest
         self.open = [("", forest.add(-1, 0, "html"))]
+        self.levels: dict[str, list[int]] = defaultdict(list)
         self.plain_inside = [Counter()]
+        self.named: list[tuple[int, str]] = []
         self.block = 0
         self.run: list[str] = []
         self.link_chars = 0
@@ -127,10 +147,11 @@ class _PageReader:
             tag = tag.lower()
             if closes:
                 self._close(tag)
-            elif tag in RAW_ENDS and not attributes.endswith("/"):
-                place = RAW_ENDS[tag].search(page, place).end()
-            else:
+            elif tag not in RAW_ENDS:
                 self._open(tag, attributes)
+            # A slash closes such an element only in XHTML, which shows in that no end tag follows.
+            elif not attributes.endswith("/") or RAW_MARKS[tag].search(page, place)[1]:
+                place = RAW_ENDS[tag].search(page, place).end()
         self._text(page[place:])
         self._end_run()
 
@@ -158,10 +179,14 @@ class _PageReader:
         else:
             self._end_block()
             self._end_implied(tag)
-        is_empty = attributes.endswith("/") and tag in ("svg", "path", *RAW_TAGS)
-        if tag != "html" and not is_empty and len(self.open) < MAX_DEPTH:
-            self.open.append((tag, self.forest.add(self.open[-1][1], len(self.open), tag, hints)))
-            self.plain_inside.append(Counter())
+        if tag == "html" or (tag == "svg" and attributes.endswith("/")):
+            return
+        node = self.forest.add(self.open[-1][1], len(self.open), tag, hints)
+        self.levels[tag].append(len(self.open))
+        self.open.append((tag, node))
+        self.plain_inside.append(Counter())
+        if hints:
+            self.named.append((node, attributes))
 
     def _close(self, tag: str) -> None:
         if tag in INLINE_TAGS:
@@ -188,16 +213,17 @@ class _PageReader:
             self._leave(len(self.open) - 1)
 
     def _end_nearest(self, tags: set[str], scope: set[str]) -> None:
-        for level in range(len(self.open) - 1, 0, -1):
-            if self.open[level][0] in tags:
-                self._leave(level)
-                return
-            if self.open[level][0] in scope:
-                return
+        if (level := self._nearest(tags)) > self._nearest(scope):
+            self._leave(level)
+
+    def _nearest(self, tags: set[str]) -> int:
+        return max([0, *(self.levels[tag][-1] for tag in tags if self.levels[tag])])
 
     def _leave(self, level: int) -> None:
         if any(inside["a"] for inside in self.plain_inside[level:]):
             self.in_link = False
+        for tag, _ in self.open[level:]:
+            self.levels[tag].pop()
         del self.open[level:], self.plain_inside[level:]
 
     def _end_block(self) -> None:
@@ -211,18 +237,34 @@ class _PageReader:
         text, forest = "".join(self.run), self.forest
         if text.strip():
             forest.add(self.open[-1][1], len(self.open), TEXT, 0, self.block, text, self.link_chars)
+            if self.named:
+                self._doubt_anchors(text)
         elif text and forest.block[-1] == self.block:
             forest.text[-1] += " "
         self.run, self.link_chars = [], 0
 
+    def _doubt_anchors(self, text: str) -> None:
+        """An id that spells out its heading may well be an anchor, which says what a section is about."""
+        if self.open[-1][0] in HEADING_TAGS:
+            title = _words(text)
+            for node, attributes in self.named:
+                ids = [value for name, value in ATTRIBUTE.findall(attributes) if name.lower() == "id"]
+                if ids and _words(ids[0]) == title and not self.forest.hints[node] & COMMENT_BIT:
+                    self.forest.hints[node] = _hints(attributes, skipped="id") | DOUBTFUL_BIT
+        self.named = []
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in NAME_WORD.findall(name)]
+
 
-def _hints(attributes: str) -> int:
+def _hints(attributes: str, skipped: str = "") -> int:
     hints = 0
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop", "aria-label"):
-            for word in NAME_WORD.findall(ABOUT_SOMETHING_ELSE.sub("", value)):
-                hints |= HINT_BITS.get(word.lower(), 0)
+        if name in ("class", "id", "role", "itemprop", "aria-label") and name != skipped:
+            for word in _words(ABOUT_SOMETHING_ELSE.sub("", value)):
+                hints |= HINT_BITS.get(word, 0)
         elif name == "hidden" or (name == "aria-hidden" and "true" in value):
             hints |= HIDDEN_BIT
         elif name == "style" and NOT_DISPLAYED.search(value):

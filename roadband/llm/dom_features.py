@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from roadband.llm.arrays import offsets_of
 from roadband.llm.dom import HINTS, TEXT, Forest
 
 TAG_KINDS = {
@@ -11,6 +12,7 @@ TAG_KINDS = {
     "heading": "h2 h3 h4 h5 h6",
     "list": "ul ol li dl dt dd",
     "table": "table thead tbody tfoot tr td th caption",
+    "section": "section",
     "article": "article",
     "main": "main",
     "header": "header",
@@ -40,17 +42,27 @@ class Tree:
         by_depth = np.argsort(self.depth, kind="stable")
         self.levels = np.split(by_depth, np.cumsum(np.bincount(self.depth))[:-1])[1:]
 
-    def subtree_sums(self, values: np.ndarray) -> np.ndarray:
-        sums = values.astype(np.float64)
+        sizes = np.ones(len(parent), np.int64)
         for nodes in reversed(self.levels):
-            np.add.at(sums, self.parent[nodes], sums[nodes])
-        return sums
+            np.add.at(sizes, parent[nodes], sizes[nodes])
+        self._ends = np.arange(len(parent)) + sizes
+
+        # The nodes that have an ancestor 1, 2, 4, ... levels up, and those ancestors.
+        self._jumps = []
+        while len(nodes := np.flatnonzero(parent >= 0)):
+            self._jumps.append((nodes, parent[nodes]))
+            parent[nodes] = parent[parent[nodes]]
+
+    def subtree_sums(self, values: np.ndarray) -> np.ndarray:
+        """For whole numbers. The nodes of a subtree follow each other, so its sum is the difference of two totals."""
+        totals = offsets_of(values)
+        return totals[self._ends] - totals[:-1]
 
     def along_path(self, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
         """Each node's value combined with those of all its ancestors."""
         combined = values.copy()
-        for nodes in self.levels:
-            combined[nodes] = combine(combined[nodes], combined[self.parent[nodes]])
+        for nodes, ancestors in self._jumps:
+            combined[nodes] = combine(combined[nodes], combined[ancestors])
         return combined
 
     def child_sums(self, values: np.ndarray) -> np.ndarray:
@@ -62,11 +74,12 @@ class Tree:
 
 def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     """A row per feature and a column per node. Nothing in it depends on the language of the text."""
-    marks = np.array([KIND_BITS.get(tag, 0) for tag in forest.tag]) | np.array(forest.hints) << len(TAG_KINDS)
+    kinds = np.array([KIND_BITS.get(tag, 0) for tag in forest.tag])
+    marks = kinds | np.array(forest.hints) << len(TAG_KINDS)
     marks[[tag == "body" for tag in forest.tag]] = 0
     own_chars = np.array([len(text.strip()) for text in forest.text])
     own_links = np.minimum(forest.link_chars, own_chars)
-    marks = _without_misleading(marks, tree)
+    marks = _without_misleading(marks, own_chars - own_links, tree)
     inherited, parent = tree.along_path(marks, np.bitwise_or), tree.parent
 
     def has(bits: np.ndarray, *names: str) -> np.ndarray:
@@ -78,7 +91,7 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     own_stops = np.array([sum(map(text.count, SENTENCE_MARKS)) if text else 0 for text in forest.text])
     in_clutter = has(inherited, *CLUTTER) | (has(inherited, "menu", "header") & ~has(inherited, "article", "main"))
     own_prose = np.where(in_clutter, 0, own_chars - own_links)
-    counted = own_chars, own_links, own_stops, own_prose, own_chars > 0, np.ones(len(marks))
+    counted = own_chars, own_links, own_stops, own_prose, own_chars > 0, np.ones(len(marks), bool)
     chars, links, stops, prose, runs, nodes = map(tree.subtree_sums, counted)
     titles, articles = (tree.subtree_sums(has(marks, kind) & ~in_clutter) for kind in ("title", "article"))
     declared = tree.subtree_sums(np.where(has(inherited, "article", "main", "content"), own_prose, 0))
@@ -93,33 +106,50 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     core_place = tree.page_maximum(np.where(is_core, np.arange(len(marks)), 0))
     branch_prose = tree.along_path(np.where(steps_from_core == 1, ratio(prose, prose[tree.root]), 0), np.maximum)
     branch_links = tree.along_path(np.where(steps_from_core == 1, ratio(links, chars), 0), np.maximum)
-    fork_depth = tree.along_path(np.where(holds_core, tree.depth, 0), np.maximum)
 
+    # Wrappers with a single child add nothing to the depth, however many they are.
     siblings = tree.child_sums(chars > 0)[parent]
+    depth = tree.along_path((siblings > 1) * 1, np.add)
+    fork_depth = tree.along_path(np.where(holds_core, depth, 0), np.maximum)
+
+    # Whether a doubtful name means clutter shows in the shape of the element that bears it.
+    _, family, members = np.unique(parent * (1 << len(TAG_KINDS)) + kinds, return_inverse=True, return_counts=True)
+    in_own_paragraphs = np.where(has(marks, "paragraph", "heading", "title"), 1, ratio(gathered, chars))
+    shape = ratio(links, chars), in_own_paragraphs, ratio(prose, chars), members[family], chars, has(marks, "section")
+    headings = tree.child_sums(has(marks, "heading"))
+    shape += has(marks, "paragraph", "heading", "list", "table"), steps_from_core, headings
+    bearer = tree.along_path(np.where(has(marks, "doubtful"), np.arange(len(marks)), -1), np.maximum)
+    in_doubt = [np.where(bearer >= 0, values[bearer], -1) for values in shape]
+
     before = np.cumsum(own_chars) - own_chars
     density = [chars, ratio(links, chars), ratio(chars, nodes), ratio(chars, runs), ratio(stops, chars), runs]
     markup = [has(marks, mark) for mark in MARKS] + [has(marks, *CLUTTER), has(marks[parent], "paragraph", "heading")]
     ancestry = [has(inherited, mark) for mark in ("article", "main", "content", "header", "menu", "title", "byline")]
-    ancestry += [in_clutter, has(inherited, *CLUTTER), tree.depth, tree.along_path(has(marks, "article") * 1, np.add)]
+    ancestry += [in_clutter, has(inherited, *CLUTTER), depth, tree.along_path(has(marks, "article") * 1, np.add)]
     among_siblings = [siblings, ratio(chars, chars[parent]), ratio(chars * siblings, chars[parent])]
     among_siblings += [ratio(links, chars)[parent], tree.child_sums(has(marks, "paragraph"))[parent], standing[parent]]
     in_page = [ratio(prose, prose[tree.root]), ratio(prose, chars), ratio(before - before[tree.root], chars[tree.root])]
     in_page += [titles > 0, articles > 0, articles[tree.root]]
     in_page += [ratio(declared, declared[tree.root]), declared[tree.root] > 0]
     near_core = [holds_core, tree.along_path(is_core, np.logical_or), steps_from_core, branch_prose, branch_links]
-    near_core += [tree.depth[core_place] - fork_depth, np.arange(len(marks)) > core_place, titles[parent] > 0]
-    return np.array(density + markup + ancestry + among_siblings + in_page + near_core, np.float32)
+    near_core += [depth[core_place] - fork_depth, np.arange(len(marks)) > core_place, titles[parent] > 0]
+    return np.array(density + markup + ancestry + among_siblings + in_page + near_core + in_doubt, np.float32)
 
 
-def _without_misleading(marks: np.ndarray, tree: Tree) -> np.ndarray:
+def _without_misleading(marks: np.ndarray, unlinked_chars: np.ndarray, tree: Tree) -> np.ndarray:
     """Clear the marks that only describe what else a container holds, as ``has-sidebar`` or a page-wide form do.
 
-    Such a container has the page's ``main`` in it, or a headline together with an article or with paragraphs.
+    Such a container has the page's ``main`` in it, or a headline together with an article or with paragraphs. A form
+    or a column of the layout is also one if it has several paragraphs, most of the page's text, and all its articles.
     """
 
-    def holds(kind: str) -> np.ndarray:
-        return tree.subtree_sums(marks & mask(kind) != 0)
+    def holds(*kinds: str) -> np.ndarray:
+        return tree.subtree_sums(marks & mask(*kinds) != 0)
 
-    has_body = (holds("article") > 0) | (holds("content") > 0) | (holds("paragraph") >= 3)
+    paragraphs, articles = holds("paragraph"), holds("article", "main")
+    has_body = (holds("article", "content") > 0) | (paragraphs >= 3)
     wraps_article = (holds("main") > 0) | ((holds("title") > 0) & has_body)
+    text = tree.subtree_sums(unlinked_chars)
+    wraps_page = (paragraphs >= 2) & (2 * text > text[tree.root]) & (articles == articles[tree.root])
+    marks = np.where(wraps_page, marks & ~mask("control", "aside", "menu"), marks)
     return np.where(wraps_article, marks & ~mask("control", *set(HINTS) - {"content", "hidden"}), marks)

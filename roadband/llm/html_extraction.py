@@ -27,8 +27,9 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None, html_
     The text is the article with its headline, and without menus, adverts, comments and the like. Character references
     are decoded, white space within a block becomes one space, and blocks are joined by ``\\n``; ``<br>`` ends a block.
 
-    A null or empty page, or one without an article, gives an empty text. Broken markup is read as far as it goes, and
-    nesting beyond 256 levels is flattened. Pages are read alone, so repeated rows agree and an empty table stays empty.
+    A null or empty page, or one without an article, gives an empty text. Broken markup is read as far as it goes, at
+    any length and depth. A subtree that is as likely clutter as not is dropped. Pages are read alone, so repeated rows
+    agree and an empty table stays empty. Input columns with the names of the added ones are replaced.
     """
     model = model or layout_model()
 
@@ -55,7 +56,7 @@ def train_extractor(
 
 @cache
 def layout_model(pages: int = 1000) -> BoostedTrees:
-    """An extractor for pages of any site, fitted on this many generated layouts."""
+    """An extractor for pages of any site, fitted on this many generated layouts. Save it to spare the next fit."""
     return fit_extractor(labelled_layouts(pages))
 
 

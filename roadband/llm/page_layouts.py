@@ -1,13 +1,14 @@
 """Labelled pages for training an extractor where none were marked by hand.
 
 Articles are set into random page layouts, from semantic HTML5 to nests of unnamed ``div`` elements, among the usual
-clutter. What is article and what is not is then known by construction.
+clutter. What is article and what is not is then known by construction. As on real pages, names are sometimes wrong:
+an article's own blocks, sections and wrappers also bear words that elsewhere mark clutter.
 """
 
 import random
 from collections.abc import Iterator
 
-from roadband.llm.dom import HINT_WORDS
+from roadband.llm.dom import DOUBTFUL_WORDS, HINT_WORDS
 
 # The elements that each kind of clutter uses on pages with semantic markup.
 CLUTTER_TAGS = {"menu": ("nav", "header", "footer"), "aside": ("aside",), "comment": ("section",)}
@@ -33,7 +34,7 @@ class _Layout:
         self.main_text: list[str] = []
 
     def page(self) -> str:
-        return self.bare_page() if self.chance(0.15) else self.full_page()
+        return self.random.choices([self.bare_page, self.article, self.full_page], [3, 2, 15])[0]()
 
     def bare_page(self) -> str:
         """Nothing but a little text, however short."""
@@ -53,11 +54,16 @@ class _Layout:
             middle = self.element("div", self.random.choice(["content has-sidebar", "main content", "content"]), middle)
         if not self.is_semantic and self.chance(0.15):
             middle = f"<table><tr>{''.join(f'<td>{part}</td>' for part in columns)}</tr></table>"
-        bottom = self.some([self.footer, self.notice, self.hidden], 0.6)
-        return f"<html><head></head><body>{self.wrapped(top + middle + bottom)}</body></html>"
+        if self.main_text and self.chance(0.08):
+            middle = self.element("div", f"{self.name('content')}-{self.name('aside')}-wrap", middle)
+        body = self.wrapped(top + middle + self.some([self.footer, self.notice, self.hidden], 0.6))
+        if self.main_text and self.chance(0.05):
+            body = self.element("form", "", body)
+        return f"<html><head></head><body>{body}</body></html>"
 
     def article(self) -> str:
-        title = self.content("h1", self.random.randint(1, 12)) if self.chance(0.85) else ""
+        headline = self.random.choice(["h1", "h1", "h1", "h2"])
+        title = self.content(headline, self.random.randint(1, 12)) if self.chance(0.85) else ""
         if self.is_named and self.chance(0.25):
             title += self.element(self.random.choice(["div", "p"]), self.name("byline"), self.words(5))
         if title and self.is_semantic and self.chance(0.2):
@@ -65,9 +71,10 @@ class _Layout:
         paragraph = self.random.choices(["p", "div", "br"], [8, 1, 1])[0]
         count = self.random.choice([1, 1, 2, 3, 4, 6, 8, 14, 40] if self.is_named else [4, 6, 10])
         sections = ["".join(self.passage(paragraph) for _ in range(count))]
-        if self.chance(0.2):
-            sections += ["".join(self.passage(paragraph) for _ in range(self.random.randint(1, 4))) for _ in range(2)]
-            sections = [self.element("section" if self.is_semantic else "div", "", part) for part in sections]
+        if self.chance(0.3):
+            tag = "section" if self.is_semantic and self.chance(0.8) else "div"
+            sections = [self.element(tag, "", sections[0])] if self.chance(0.5) else sections
+            sections += [self.section(tag, paragraph) for _ in range(self.random.randint(1, 3))]
         body = "".join(sections)
         if self.chance(0.3):
             body = self.element("div", self.name("content"), body)
@@ -78,16 +85,22 @@ class _Layout:
             return self.element(tag, self.name("content") if self.chance(0.3) else "", title + body)
         return self.element("div", self.name("content"), title + body)
 
+    def section(self, tag: str, paragraph: str) -> str:
+        heading = self.content("h2", self.length(3)) if self.chance(0.7) else ""
+        passages = "".join(self.passage(paragraph) for _ in range(self.random.randint(1, 3)))
+        return self.element(tag, self.misleading_name(0.4), heading + passages)
+
     def passage(self, paragraph: str) -> str:
         """A paragraph, and sometimes what else interrupts an article."""
         parts = self.content(paragraph, self.length(self.paragraph_words))
         if self.chance(0.1):
             parts += self.content(self.random.choice(["h2", "h3", "pre", "blockquote"]), self.length(8))
         if self.chance(0.05):
-            parts += self.element("ul", "", "".join(self.content("li", self.length(8)) for _ in range(3)))
+            items = "".join(self.content("li", self.length(8)) for _ in range(3))
+            parts += self.element("ul", self.misleading_name(0.15), items)
         if self.chance(0.03):
             rows = (self.content("td", self.length(2)) + self.content("td", self.length(2)) for _ in range(3))
-            parts += self.element("table", "", "".join(self.element("tr", "", row) for row in rows))
+            parts += self.element("table", self.misleading_name(0.15), "".join(f"<tr>{row}</tr>" for row in rows))
         if self.chance(0.03):
             parts += self.element("blockquote", "", self.content("p", self.length(20)))
         if self.is_named:
@@ -102,7 +115,8 @@ class _Layout:
         text = f"{parts[0]} <a>{parts[1]}</a> {parts[2]}" if len(parts) > 1 else parts[0]
         if self.is_named and tag != "br" and len(parts) == 1 and self.chance(0.04):
             text = f"<a>{text}</a>"
-        return f"{text}<br>" if tag == "br" else self.element(tag, "", text)
+        name = self.misleading_name(0.25 if tag in ("h2", "h3") else 0.05)
+        return f"{text}<br>" if tag == "br" else self.element(tag, name, text)
 
     def menu(self, named: bool = False) -> str:
         heading = self.element(self.random.choice(["h1", "div", "p"]), "", self.words(4)) if self.chance(0.3) else ""
@@ -170,7 +184,12 @@ class _Layout:
         return f'<{tag} class="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>"
 
     def name(self, kind: str) -> str:
-        return self.random.choice(HINT_WORDS[kind].split()) if self.is_named else ""
+        words = DOUBTFUL_WORDS[kind] if kind in DOUBTFUL_WORDS and self.chance(0.25) else HINT_WORDS[kind]
+        return self.random.choice(words.split()) if self.is_named else ""
+
+    def misleading_name(self, chance: float) -> str:
+        words = " ".join(DOUBTFUL_WORDS.values()).split()
+        return self.random.choice(words) if self.is_named and self.chance(chance) else ""
 
     def words(self, count: int) -> str:
         """The first word is a random number, so that no two blocks of a page are equal."""

@@ -1,18 +1,21 @@
 """The pages here are made up."""
 
+import random
 import time
+from html.parser import HTMLParser
 from itertools import product
 
 import numpy as np
 import pytest
 
-from roadband.llm.boosting import fit_boosted_trees
+from roadband.llm.boosting import BoostedTrees, fit_boosted_trees
 from roadband.llm.dom import read_pages
 from roadband.llm.dom_features import Tree
 from roadband.llm.html_extraction import decode, extract_main_text, layout_model, main_texts, train_extractor
 from roadband.llm.page_layouts import labelled_layouts
 from tests.compare import assert_same, rows
 from tests.llm.corpus import assert_extras_untouched, table
+from tests.llm.hand_written_pages import labelled_pages
 
 SCHEMA = "html string, text string"
 
@@ -37,6 +40,13 @@ LAYOUTS = {
     "misleading": f'<form><div class="has-sidebar"><nav><ul>{LINKS}</ul></nav>'
     f'<article class="post author-7 comments-open">{BODY}</article><aside><p>{REMARK}</aside></div></form>',
     "bare": BODY,
+    "nested deeply": f"{'<div>' * 1000}<article>{BODY}</article><aside><p>{REMARK}</aside><footer>Imprint</footer>",
+    "sections named like clutter": f'<article><h1>Road closed</h1><section id="discussion"><p>{FIRST}</section>'
+    f'<section id="legal-background"><p>{SECOND}</section></article>',
+    "blocks named like clutter": f'<article><h2 id="related-work">Road closed</h2><p>{FIRST}'
+    f'<p class="border-top">{SECOND}</article>',
+    "script with a slash": f'<article>{BODY}<script src=/a/>var y=2;</script></article>',
+    "empty script of XHTML": f'<script src="a"/><article>{BODY}</article><script>var y=2;</script>',
 }
 
 
@@ -52,6 +62,50 @@ def test_a_page_with_nothing_but_text_keeps_it(markup, text):
     assert main_texts([markup.format(text)], layout_model()) == [text]
 
 
+@pytest.mark.parametrize("wrapper", ["<form>{}</form>", '<div class="content-sidebar-wrap">{}</div>'])
+@pytest.mark.parametrize("beside", ["", f"<nav><ul>{LINKS}</ul></nav>"])
+def test_an_article_without_a_headline_is_found_in_a_misleading_wrapper(wrapper, beside):
+    page = beside + wrapper.format(f"<h2>Road closed</h2><p>{FIRST}<p>{SECOND}<p>{REMARK}")
+    assert main_texts([page], layout_model()) == [f"{ARTICLE}\n{REMARK}"]
+
+
+def test_an_article_alone_reads_as_with_the_standard_parser():
+    class Blocks(HTMLParser):
+        def __init__(self, page: str) -> None:
+            super().__init__()
+            self.blocks = [""]
+            self.feed(page)
+
+        def handle_starttag(self, tag, attributes):
+            self.blocks += [""] * (tag in ("h1", "h2", "p", "blockquote", "br"))
+
+        def handle_data(self, data):
+            self.blocks[-1] += "" if self.cdata_elem else data
+
+    inline = ["<b>bold</b>", '<span class="search-term">bridge</span>', "<math><mi>x</mi><mo>=</mo><mn>2</mn></math>"]
+    inline += ["<ruby>橋<rt>hashi</rt></ruby>", "&lt;&eacute;&#233;&amp;", "<!-- <p> -->", " \n\t", "<br>"]
+    inline += ["<svg><path d='M0'/></svg>", "<script>if (a<b) f('</p>')</script>", "<a href=/x/>y</a>", "<img alt='>'>"]
+    generator, pages = random.Random(26), []
+    for _ in range(100):
+        tags = ["h1", *generator.choices(["p", "p", "h2", "blockquote"], k=generator.randint(1, 6))]
+        blocks = (f"<{tag}>{FIRST}{''.join(generator.sample(inline, 3))} {SECOND}</{tag}>" for tag in tags)
+        pages.append(f"<article>{''.join(blocks)}</article>")
+    expected = ["\n".join(" ".join(block.split()) for block in Blocks(page).blocks if block.strip()) for page in pages]
+    assert main_texts(pages, layout_model()) == expected
+
+
+def test_hand_written_pages_of_many_kinds_are_extracted_accurately():
+    pages, blocks = zip(*labelled_pages().values())
+    found = [text.split("\n") for text in main_texts(pages, layout_model())]
+    right = sum(block in wanted for lines, wanted in zip(found, blocks) for block in lines)
+    assert right / sum(map(len, found)) > 0.95 and right / sum(map(len, blocks)) > 0.95
+
+
+def test_saved_trees_extract_the_same(tmp_path):
+    layout_model().save(tmp_path / "trees")
+    assert main_texts([LAYOUTS["named"]], BoostedTrees.load(tmp_path / "trees")) == [ARTICLE]
+
+
 def test_held_out_layouts_are_extracted_accurately():
     pages, texts = zip(*labelled_layouts(300, seed=99))
     pairs = [(set(a.split("\n")), set(b.split("\n"))) for a, b in zip(main_texts(pages, layout_model()), texts)]
