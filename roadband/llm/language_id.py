@@ -4,11 +4,12 @@ The kernel is the blended spectrum of presence bits: the number of character n-g
 passages both hold, scaled so that every passage has 1 with itself (Ionescu, Popescu and Cahill, "String Kernels for
 Native Language Identification", 2016). One kernel ridge regression per language, against the rest, is fitted in the
 span of a few hundred landmark passages (the Nyström method). Scoring is then a product of three matrices: presence
-bits, landmarks and coefficients. The last two are multiplied once, in training.
+bits, landmarks and coefficients. The last two are multiplied once, in training. Training sums its kernel products on
+the executors, so only the landmarks and one matrix of their number squared reach the driver.
 """
 
 import unicodedata
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import batched
@@ -16,12 +17,12 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadband.llm.arrays import code_points
-from roadband.llm.frames import annotate, column
-from roadband.llm.sampling import excerpt, sample_per_label
+from roadband.llm.frames import annotate, column, settle
+from roadband.llm.sampling import passages_of, sample_per_label
 
 UNDETERMINED = "und"
 
@@ -36,7 +37,13 @@ PASSAGE_CHARS = 1024
 # Each training passage is also learned by a fragment of one of these lengths, which prepares for very short texts.
 FRAGMENT_CHARS = (8, 16, 32, 64, 128)
 
-PASSAGES_PER_PRODUCT = 16
+# Kernel values are rounded to this many steps. Their products then add up exactly, in whatever order they come.
+KERNEL_STEPS = 1 << 16
+
+# The products are summed by this many tasks, each of which hands on one matrix.
+FITTING_TASKS = 8
+
+PASSAGES_PER_PRODUCT, PASSAGES_PER_SUM = 16, 1024
 LETTER = regex.compile(r"\p{L}")
 SPACE = ord(" ")
 
@@ -79,21 +86,30 @@ def train_language_model(
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageModel:
-    """Fit on one passage each of at most ``sample_rows`` documents, which the languages share equally.
+    """Fit on every passage of at most ``sample_rows`` different texts, which the languages share equally.
 
-    Rows without a language or without a letter are left out. If none is left, the model knows no language. The sample
-    is drawn by the hash of the text, so the model depends on nothing but texts and languages.
+    Copies of a text count once. Rows without a language or without a letter are left out, and if none is left, the
+    model knows no language. The sample is drawn by the hash of the text, so the model depends on nothing but texts and
+    languages.
     """
     text, label = column(text_column).cast("string"), column(language_column).cast("string")
-    labelled = docs.where(label.isNotNull() & text.rlike(LETTER.pattern))
-    drawn = labelled.select(
-        label.alias("label"), F.xxhash64(text).alias("draw"), excerpt(text, PASSAGE_CHARS).alias("passage")
-    )
-    sample = sorted({(row.draw, row.label, row.passage) for row in sample_per_label(drawn, sample_rows).collect()})
-    languages, labels = np.unique(np.array([label for _, label, _ in sample], object), return_inverse=True)
-    passages = [_symbols(passage, _alphabet()) for _, _, passage in sample]
-    weights = _fit(passages, labels, landmarks, ridge) if sample else np.zeros((1 << FEATURE_BITS, 0))
-    return LanguageModel(tuple(languages), weights, _alphabet())
+    labelled = docs.where(label.isNotNull() & has_letter(text)).select(label, F.xxhash64(text), text)
+    labelled, key = labelled.toDF("label", "draw", "text"), ["label", "draw"]
+    distinct = settle(labelled.select(key).distinct(), "language-draws")
+    if not distinct.size:
+        return LanguageModel((), np.zeros((1 << FEATURE_BITS, 0)), _alphabet())
+
+    chosen = labelled.join(F.broadcast(sample_per_label(distinct.rows, sample_rows)), key)
+    sample = chosen.groupBy(key).agg(F.max("text").alias("text"))
+    passages = passages_of(sample, PASSAGE_CHARS).where(has_letter(F.col("passage")))
+    passages = settle(passages, "language-passages", languages=F.collect_set("label"))
+    languages = tuple(sorted(passages.measures["languages"]))
+    drawn = sorted(sample_per_label(passages.rows.distinct(), max(landmarks, len(languages))).collect())
+    return LanguageModel(languages, _fit(passages.rows, [row.passage for row in drawn], languages, ridge), _alphabet())
+
+
+def has_letter(text: Column) -> Column:
+    return text.rlike(LETTER.pattern)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -101,6 +117,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language. Ties go
     to the language that sorts first. Rows are judged alone, so repeated rows agree and an empty table stays empty.
+    Input columns with the names of the added ones are replaced.
     """
 
     def predict(texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -114,31 +131,56 @@ def keep_languages(identified: DataFrame, languages: Collection[str], min_score:
     return identified.where(F.col("lang_pred").isin(list(languages)) & (F.col("score") >= min_score))
 
 
-def _fit(passages: list[np.ndarray], labels: np.ndarray, landmarks: int, ridge: float) -> np.ndarray:
+class _Landmarks:
+    """The presence bits of the landmark passages, a column each."""
+
+    def __init__(self, passages: Sequence[np.ndarray]) -> None:
+        self.bits = np.zeros((1 << FEATURE_BITS, len(passages)), np.uint8)
+        for place, passage in enumerate(passages):
+            self.bits[_ngrams(passage), place] = 1
+        self.scale = 1 / np.sqrt(self.bits.sum(axis=0))
+
+    def kernel(self, passages: Sequence[np.ndarray]) -> np.ndarray:
+        present = [np.unique(_ngrams(passage)) for passage in passages]
+        shared = np.array([self.bits[ngrams].sum(axis=0, dtype=np.uint16) for ngrams in present])
+        return shared * self.scale / np.sqrt([[len(ngrams)] for ngrams in present])
+
+
+def _fit(passages: DataFrame, landmark_texts: list[str], languages: tuple[str, ...], ridge: float) -> np.ndarray:
     """Solve (Knm' Knm + ridge Kmm) a = Knm' Y, and return the landmarks' presence bits times ``a``."""
-    rank_in_language = np.zeros(len(labels), int)
-    for label in range(labels.max() + 1):
-        rank_in_language[labels == label] = np.arange((labels == label).sum())
-    chosen = np.argsort(rank_in_language, kind="stable")[: max(landmarks, labels.max() + 1)]
-    bits = np.zeros((1 << FEATURE_BITS, len(chosen)), np.uint8)
-    for place, row in enumerate(chosen):
-        bits[_ngrams(passages[row]), place] = 1
-    scale = 1 / np.sqrt(bits.sum(axis=0))
-
-    def kernel_row(passage: np.ndarray) -> np.ndarray:
-        present = np.unique(_ngrams(passage))
-        return bits[present].sum(axis=0, dtype=np.uint16) * scale / np.sqrt(len(present))
-
-    fragments = [part[: FRAGMENT_CHARS[row % len(FRAGMENT_CHARS)]] for row, part in enumerate(passages)]
-    kernel = np.array([kernel_row(passage) for passage in passages + fragments])
-    targets = np.eye(labels.max() + 1)[np.tile(labels, 2)]
-    system = kernel.T @ kernel + ridge * kernel[chosen] + 1e-8 * np.eye(len(chosen))
-    coefficients = np.linalg.solve(system, kernel.T @ targets) * scale[:, None]
-    weights = np.concatenate([part @ coefficients for part in np.split(bits, 32)])
+    chosen = [_symbols(text, _alphabet()) for text in landmark_texts]
+    landmarks, count = _Landmarks(chosen), len(chosen)
+    products = _kernel_products(passages, landmark_texts, languages).reshape(count, -1) / KERNEL_STEPS**2
+    system = products[:, :count] + ridge * landmarks.kernel(chosen) + 1e-8 * np.eye(count)
+    coefficients = np.linalg.solve(system, products[:, count:]) * landmarks.scale[:, None]
+    weights = np.concatenate([part @ coefficients for part in np.split(landmarks.bits, 32)])
     # On a binary grid their sums are exact, so a text's score does not depend on what else is in its batch.
     return np.round(weights * 2**30) / 2**30
 
 
+def _kernel_products(passages: DataFrame, landmark_texts: list[str], languages: tuple[str, ...]) -> np.ndarray:
+    """Knm' [Knm Y] over all passages and their fragments, in steps squared."""
+    alphabet = _alphabet()
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        landmarks = _Landmarks([_symbols(text, alphabet) for text in landmark_texts])
+        for rows in batched((row for batch in batches for row in batch.to_pylist()), PASSAGES_PER_SUM):
+            whole = [_symbols(row["passage"], alphabet) for row in rows]
+            fragments = [part[: FRAGMENT_CHARS[len(part) % len(FRAGMENT_CHARS)]] for part in whole]
+            targets = np.equal.outer(np.array([row["label"] for row in rows] * 2, object), np.array(languages, object))
+            steps = np.round(np.hstack([landmarks.kernel(whole + fragments), targets]) * KERNEL_STEPS)
+            yield pa.record_batch({"sums": [(steps[:, : len(landmark_texts)].T @ steps).astype(np.int64).ravel()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(sums.values.to_numpy() for batch in batches for sums in batch["sums"])
+        if np.ndim(total):
+            yield pa.record_batch({"sums": [total]})
+
+    schema = "sums array<bigint>"
+    partial = passages.repartition(FITTING_TASKS).mapInArrow(lambda batches: add(multiply(batches)), schema)
+    return partial.repartition(1).mapInArrow(add, schema).toArrow()["sums"][0].values.to_numpy()
+
+
 def _presence(passages: Sequence[np.ndarray]) -> np.ndarray:
     bits = np.zeros((len(passages), 1 << FEATURE_BITS))
     for row, passage in zip(bits, passages):

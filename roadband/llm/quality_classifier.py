@@ -7,6 +7,7 @@ turns it into the probability of being good.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadband.llm.arrays import sigmoid
 from roadband.llm.frames import annotate, column, settle
-from roadband.llm.sampling import excerpt, sample_per_label
+from roadband.llm.sampling import passages_of, sample_per_label
 
 # Lower levels search so little of a dictionary that chance decides which one wins.
 LEVEL = 6
@@ -24,8 +25,11 @@ LEVEL = 6
 # A long text would soon serve as its own dictionary, so it is compressed in passages.
 PASSAGE_BYTES = 1024
 
-# How much of a sampled document goes into a dictionary.
-EXCERPT_CHARS = 2048
+# One task trains on about this much text.
+BLOCK_BYTES = 16 << 20
+
+# Zstandard's trainer wants at least this many times the text that it is to keep.
+TRAINING_RATIO = 4
 
 # Every text counts as if it had this many more bytes of typical good text, which steadies very short ones.
 PRIOR_BYTES = 128
@@ -44,21 +48,24 @@ class Dictionaries:
         good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
         saved = np.zeros(len(texts), np.int64)
         for row, text in enumerate(texts):
-            passages = (text[start : start + PASSAGE_BYTES] for start in range(0, len(text), PASSAGE_BYTES))
-            saved[row] = sum(len(bad(passage)) - len(good(passage)) for passage in passages)
+            saved[row] = sum(len(bad(passage)) - len(good(passage)) for passage in _cut(text))
         return saved, np.array([len(text) for text in texts], np.int64)
 
 
 @dataclass(frozen=True)
 class QualityModel:
+    """``prior`` is the log odds of a good label."""
+
     dictionaries: Dictionaries
+    prior: float
     typical_advantage: float
     slope: float
     intercept: float
 
     def score(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        advantage = _advantage(*self.dictionaries.measure(texts), self.typical_advantage)
-        return advantage, sigmoid(self.slope * advantage + self.intercept)
+        saved, sizes = self.dictionaries.measure(texts)
+        advantage = _advantage(saved, sizes, self.typical_advantage)
+        return advantage, sigmoid(np.where(sizes > 0, self.slope * advantage + self.intercept, self.prior))
 
 
 def train_quality_model(
@@ -72,7 +79,7 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit on at most ``sample_rows`` rows of ``labels``, half of them 1 (good) and half 0 (bad).
 
-    Each gives one excerpt to a dictionary, or its whole text to the calibration, which restores the labels' true
+    Each gives its whole text either to a dictionary or to the calibration, which also restores the labels' true
     proportions. Other labels, null ids and ids without a document are left out. An id with both labels counts for
     both, and of several texts under one id one is used. If a label never occurs, all texts score the same: the
     smoothed share of good labels, which is 0.5 without any.
@@ -88,9 +95,8 @@ def train_quality_model(
     sample = settle(chosen.groupBy("label", "draw").agg(F.max("text").alias("text")), "quality-sample").rows
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLD)) == 0
 
-    excerpts = sample.where(~calibrates).select("label", "draw", excerpt(F.col("text"), EXCERPT_CHARS)).collect()
-    passages = [[text.encode() for label, _, text in sorted(excerpts) if label == wanted] for wanted in (1, 0)]
-    dictionaries = Dictionaries(*(_dictionary(part, dictionary_bytes) for part in passages))
+    passages = passages_of(sample.where(~calibrates), PASSAGE_BYTES)
+    dictionaries = _dictionaries(passages.select("label", F.col("passage").cast("binary")), dictionary_bytes)
 
     def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return dictionaries.measure(texts.to_pylist())
@@ -98,17 +104,18 @@ def train_quality_model(
     measured = annotate(sample.where(calibrates), F.col("text").cast("binary"), measure, "saved bigint, bytes bigint")
     good, saved, sizes = np.array(sorted(measured.select("label", "saved", "bytes").collect())).reshape(-1, 3).T
     if len(set(good)) < 2:
-        return QualityModel(dictionaries, 0.0, 0.0, prior)
+        return QualityModel(dictionaries, prior, 0.0, 0.0, prior)
     typical = float(np.median((saved / np.maximum(sizes, 1))[good == 1]))
     weights = np.where(good, counts[1] / good.sum(), counts[0] / (1 - good).sum())
-    return QualityModel(dictionaries, typical, *_platt(_advantage(saved, sizes, typical), good, weights))
+    return QualityModel(dictionaries, prior, typical, *_platt(_advantage(saved, sizes, typical), good, weights))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
     """Add the ``advantage`` of each whole text and its ``score``, the probability from 0 to 1 that it is good.
 
-    A null or empty text gives no evidence, and scores like typical good text; leave it to a rule on length. Rows are
-    judged alone, so repeated rows agree and an empty table stays empty.
+    A null or empty text gives no evidence, and scores the share of good labels. Nothing is ranked, so there are no ties
+    to break: rows are judged alone, equal texts get equal scores, and an empty table stays empty. Input columns with
+    the names of the added ones are replaced.
     """
 
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,15 +132,36 @@ def _advantage(saved: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarr
     return (saved + PRIOR_BYTES * typical) / (sizes + PRIOR_BYTES)
 
 
+def _dictionaries(passages: DataFrame, size: int) -> Dictionaries:
+    """Train on blocks of each label's passages, and then on those blocks' dictionaries, until one is left of each."""
+
+    def train(block: pa.Table) -> pa.Table:
+        in_order = block.sort_by([("draw", "ascending"), ("passage", "ascending")])["passage"].to_pylist()
+        return pa.table({"label": block["label"][:1], "passage": [_dictionary(in_order, size)]})
+
+    blocks = None
+    while blocks != 1:
+        sizes = {f"bytes{label}": F.sum(F.when(F.col("label") == label, F.length("passage"))) for label in (0, 1)}
+        distinct = settle(passages.distinct().withColumn("draw", F.xxhash64("passage")), "quality-passages", **sizes)
+        blocks = ceil(max(total or 1 for total in distinct.measures.values()) / max(BLOCK_BYTES, TRAINING_RATIO * size))
+        dealt = distinct.rows.withColumn("block", F.pmod("draw", F.lit(blocks)))
+        passages = dealt.groupBy("label", "block").applyInArrow(train, "label int, passage binary")
+    trained = dict(passages.collect())
+    return Dictionaries(*(bytes(trained.get(label, b"")) for label in (1, 0)))
+
+
 def _dictionary(passages: list[bytes], size: int) -> bytes:
-    """Zstandard's trainer needs several times more text than it is to keep. With less, the text itself serves."""
-    if sum(map(len, passages)) < 4 * size:
-        return b"\n".join(passages)[:size]
-    # By default it sets some passages aside, and crashes if the others happen to be empty.
-    trained = zstandard.train_dictionary(size, passages, k=200, d=6, split_point=1.0, level=LEVEL, dict_id=1 << 15)
+    """The text is given to the trainer as many times over as that needs."""
+    text = b"\n".join([*passages, b""])
+    samples = _cut(text * ceil(TRAINING_RATIO * max(size, 2 * PASSAGE_BYTES) / len(text)))
+    trained = zstandard.train_dictionary(size, samples, k=200, d=6, split_point=1.0, level=LEVEL, dict_id=1 << 15)
     return trained.as_bytes()
 
 
+def _cut(text: bytes) -> list[bytes]:
+    return [text[start : start + PASSAGE_BYTES] for start in range(0, len(text), PASSAGE_BYTES)]
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     prepared = zstandard.ZstdCompressionDict(dictionary)
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=prepared, write_dict_id=False, write_content_size=False)

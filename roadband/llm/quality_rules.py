@@ -3,7 +3,8 @@
 Every document's counts become a vector of transformed rates. Each group's vectors are dealt at random into blocks of
 bounded size, every block gets a minimum covariance determinant estimate, and the group's estimate is their mean
 (after De Ketelaere, Hubert, Raymaekers and Rousseeuw, "Real-time outlier detection for large datasets", 2020). So all
-documents shape the estimate, yet no task holds a whole group. A document is judged by its Mahalanobis distance.
+documents shape the estimate, yet no task holds a whole group. Every estimate is then shrunk towards that of the next
+wider group, the more the fewer vectors it has. A document is judged by its Mahalanobis distance.
 """
 
 import string
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadband.llm.frames import annotate, column, extend, extend_from, settle
+from roadband.llm.frames import annotate, column, extend_from, settle
 from roadband.llm.mcd import chi_square_quantile, robust_estimate
 from roadband.workspace import Stored
 
@@ -25,17 +26,21 @@ WHITE_SPACE, CONTINUATION_BYTES = string.whitespace.encode(), bytes(range(0x80,
 
 COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_capitals n_digits n_punctuation".split()
 
-# Each statistic, and the least standard deviation that it is granted. Roots and logarithms even out the spread of
-# rates, and the floors keep a trace of something from counting as an outlier where most documents have none.
+# Each statistic, its value in ordinary prose, and the least standard deviation that it is granted. Roots and logarithms
+# even out the spread of rates, and the floors keep a trace of something from being an outlier where most have none.
 STATISTICS = {
-    "ln(word_chars / n_words)": 0.08,
-    "sqrt(n_symbols / word_chars)": 0.03,
-    "sqrt(n_capitals / word_chars)": 0.05,
-    "sqrt(n_digits / word_chars)": 0.1,
-    "sqrt(n_punctuation / word_chars)": 0.04,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
-    "sqrt(n_repeat_words / n_words)": 0.15,
+    "ln(word_chars / n_words)": (1.6, 0.08),
+    "sqrt(n_symbols / word_chars)": (0.0, 0.03),
+    "sqrt(n_capitals / word_chars)": (0.17, 0.05),
+    "sqrt(n_digits / word_chars)": (0.05, 0.1),
+    "sqrt(n_punctuation / word_chars)": (0.17, 0.04),
+    "sqrt(n_dup_lines / n_lines)": (0.0, 0.2),
+    "sqrt(n_repeat_words / n_words)": (0.15, 0.15),
 }
+PROSE_CENTRE, LEAST_DEVIATIONS = np.array(list(STATISTICS.values())).T
+
+# Before any document is seen, prose is taken to vary by twice the floors.
+PROSE_COVARIANCE = np.diag((2 * LEAST_DEVIATIONS) ** 2)
 
 
 @dataclass(frozen=True)
@@ -43,14 +48,16 @@ class Rules:
     """The fixed limits that come first, and how outliers are found among the documents that pass them.
 
     ``support`` is the share of a group that is trusted to be clean, and ``confidence`` the share of normally
-    distributed vectors that would be kept. ``block_rows`` is about how many vectors one task fits at once.
+    distributed vectors that would be kept. A group of n vectors gives its own estimate the weight n⁴ / (n⁴ + h⁴), where
+    h is ``half_trust_rows``; with a flatter curve, a mixed language would blur the estimate of even a large source.
+    ``block_rows`` is about how many vectors one task fits at once.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.6
     confidence: float = 0.9999
-    min_group_rows: int = 50
+    half_trust_rows: int = 50
     block_rows: int = 2000
 
 
@@ -65,9 +72,10 @@ def judge_quality(
 
     A document fails at once with too few words or too many repeated ones; a null or empty text has no words. It then
     has no distance and shapes no estimate. Equal vectors count once, so a flood of copies cannot become the norm. A
-    group with fewer than ``min_group_rows`` vectors borrows the estimate of the next wider one: its language, then the
-    corpus. If the corpus is as small, nothing is an outlier. Null is a language or source like any other, ids are only
-    passed on, repeated rows agree, and an empty table gives an empty result.
+    source's estimate is shrunk towards its language's, that towards the corpus's, and that towards ordinary prose, by
+    one formula at every size. A distance exactly at the limit is kept, and texts of any length are counted whole. Null
+    is a language or source like any other, ids are only passed on, repeated rows agree, and an empty table gives an
+    empty result. Other columns are not read, whatever their names.
     """
     values = [column(name).cast("string") for name in group_columns]
     groups = [F.to_json(F.array(*values[:depth]).cast("array<string>")) for depth in range(len(values), -1, -1)]
@@ -77,14 +85,11 @@ def judge_quality(
     counted = settle(count_text(rows).drop("text").withColumn("base_failed", failed), "text-counts").rows
 
     judged = counted.withColumn("vector", F.when(~F.col("base_failed"), F.array(*map(F.expr, STATISTICS))))
-    estimates = _estimates(judged.where("NOT base_failed"), rules)
-    for depth in range(len(groups)):
-        judged = extend_from(judged, F.col("groups")[depth], estimates, lambda found: {f"estimate{depth}": found})
-    narrowest = F.coalesce(*(f"estimate{depth}" for depth in range(len(groups))))
-    judged = extend(judged, narrowest, lambda estimate: {"distance": _distance(F.col("vector"), estimate)})
+    estimates = _estimates(judged.where("NOT base_failed"), len(groups), rules)
+    judged = extend_from(judged, F.col("groups")[0], estimates, lambda found: {"distance": _distance(found)})
 
     limit = chi_square_quantile(rules.confidence, len(STATISTICS)) ** 0.5
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
+    kept = ~F.col("base_failed") & (F.col("distance") <= limit)
     return judged.select(F.col("id").alias(id_column), *COUNTS, "base_failed", "distance", kept.alias("kept"))
 
 
@@ -123,36 +128,59 @@ def _repeated_words(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.convolve(repeated, [1, 1, 1])))
 
 
-def _estimates(vectors: DataFrame, rules: Rules) -> Stored:
-    """The ``centre`` and ``whitening`` matrix of every group, at any depth, that has enough vectors."""
+def _estimates(vectors: DataFrame, depths: int, rules: Rules) -> Stored:
+    """The ``centre`` and ``whitening`` matrix of each of the narrowest groups."""
+
+    def whiten(lineages: pa.Array) -> list[list]:
+        centres, covariances = _shrunk(lineages.flatten().to_numpy().reshape(len(lineages), depths, -1), rules)
+        return [centres.tolist(), np.linalg.inv(np.linalg.cholesky(covariances)).tolist()]
+
+    def prepend(wider: Column) -> dict[str, Column]:
+        return {"lineage": F.concat(wider["fit"], "lineage")}
+
+    fits = _fits(vectors, rules)
+    groups = vectors.select("groups").distinct().withColumn("lineage", F.array().cast("array<double>"))
+    for depth in range(depths):
+        groups = extend_from(groups, F.col("groups")[depth], fits, prepend)
+    whitened = annotate(groups, F.col("lineage"), whiten, "centre array<double>, whitening array<array<double>>")
+    return settle(whitened.select(F.col("groups")[0].alias("key"), "centre", "whitening"), "quality-estimates")
+
+
+def _fits(vectors: DataFrame, rules: Rules) -> Stored:
+    """For every group, at any depth, a ``fit``: the number of its vectors, their centre and their covariance."""
     distinct = settle(vectors.select(F.explode("groups").alias("key"), "vector").distinct(), "quality-vectors").rows
-    sizes = settle(distinct.groupBy("key").count().where(F.col("count") >= rules.min_group_rows), "quality-groups")
+    sizes, dimensions = settle(distinct.groupBy("key").count(), "quality-groups"), len(STATISTICS)
 
     def block(group: Column) -> dict[str, Column]:
         return {"block": F.pmod(F.xxhash64("vector"), F.ceil(group["count"] / rules.block_rows))}
 
-    dimensions, floor = len(STATISTICS), np.array(list(STATISTICS.values())) ** 2
-
     def fit(block: pa.Table) -> pa.Table:
         points = block["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-        centre, covariance = robust_estimate(points[np.lexsort(points.T)], rules.support, floor)
-        return pa.table({"key": block["key"][:1], "moments": [np.append(centre, covariance)]})
-
-    def whiten(moments: pa.Array) -> list[list]:
-        rows = moments.flatten().to_numpy().reshape(len(moments), -1)
-        factors = np.linalg.cholesky(rows[:, dimensions:].reshape(-1, dimensions, dimensions))
-        return [rows[:, :dimensions].tolist(), np.linalg.inv(factors).tolist()]
+        centre, covariance = robust_estimate(points[np.lexsort(points.T)], rules.support, LEAST_DEVIATIONS**2)
+        return pa.table({"key": block["key"][:1], "size": [len(points)], "moments": [np.append(centre, covariance)]})
 
-    blocks = extend_from(distinct, F.col("key"), sizes, block).where("block IS NOT NULL")
-    fits = blocks.groupBy("key", "block").applyInArrow(fit, "key string, moments array<double>")
+    blocks = extend_from(distinct, F.col("key"), sizes, block)
+    fits = blocks.groupBy("key", "block").applyInArrow(fit, "key string, size bigint, moments array<double>")
     # Decimals add up exactly, so the mean does not depend on the order in which the blocks arrive.
     exact = (F.col("moments")[i].cast("decimal(24, 14)") for i in range(dimensions * (dimensions + 1)))
-    pooled = fits.groupBy("key").agg(F.array(*(F.avg(value).cast("double") for value in exact)).alias("moments"))
-    whitened = annotate(pooled, F.col("moments"), whiten, "centre array<double>, whitening array<array<double>>")
-    return settle(whitened.drop("moments"), "quality-estimates")
+    pooled = F.array(*(value.cast("double") for value in (F.sum("size"), *map(F.avg, exact))))
+    return settle(fits.groupBy("key").agg(pooled.alias("fit")), "quality-fits")
+
+
+def _shrunk(lineages: np.ndarray, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
+    """From the corpus down to each group, the mean and covariance of a mixture of its fit and what came before."""
+    dimensions = len(STATISTICS)
+    centres, covariances = PROSE_CENTRE, PROSE_COVARIANCE.ravel()
+    for fits in lineages.swapaxes(0, 1):
+        size, own_centres, own_covariances = np.split(fits, [1, 1 + dimensions], axis=1)
+        trust, shift = size**4 / (size**4 + rules.half_trust_rows**4), own_centres - centres
+        between = (shift[:, :, None] * shift[:, None, :]).reshape(len(fits), -1)
+        covariances = trust * own_covariances + (1 - trust) * (covariances + trust * between)
+        centres = centres + trust * shift
+    return centres, covariances.reshape(-1, dimensions, dimensions)
 
 
-def _distance(vector: Column, estimate: Column) -> Column:
-    offsets = [vector[i] - estimate["centre"][i] for i in range(len(STATISTICS))]
+def _distance(estimate: Column) -> Column:
+    offsets = [F.col("vector")[i] - estimate["centre"][i] for i in range(len(STATISTICS))]
     rows = (sum(estimate["whitening"][i][j] * offsets[j] for j in range(i + 1)) for i in range(len(offsets)))
     return F.sqrt(sum(row**2 for row in rows))

@@ -1,6 +1,6 @@
 """Bounded, repeatable samples of labelled rows, on which the classifiers are fitted."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,7 +21,7 @@ def sample_per_label(rows: DataFrame, sample_rows: int) -> DataFrame:
     return thinned.withColumn("rank", rank).where(F.col("rank") <= quota).drop("rank")
 
 
-def excerpt(text: Column, length: int) -> Column:
-    """``length`` characters from a place that the text's hash picks; all of a shorter text."""
-    places = F.greatest(F.length(text) - length, F.lit(0)) + 1
-    return F.substr(text, F.pmod(F.xxhash64(text), places).cast("int") + 1, F.lit(length))
+def passages_of(sample: DataFrame, length: int) -> DataFrame:
+    """Every ``text`` cut whole into rows of ``label``, ``draw`` and a ``passage`` of up to this many characters."""
+    passage = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{length}}}"), 0)).alias("passage")
+    return sample.select("label", passage).select("label", F.xxhash64("passage").alias("draw"), "passage")

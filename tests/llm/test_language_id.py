@@ -1,9 +1,11 @@
 import random
+import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from roadband.llm.language_id import identify_languages, keep_languages, train_language_model
+from roadband.llm.language_id import FRAGMENT_CHARS, identify_languages, keep_languages, train_language_model
 from tests.compare import assert_same, rows
 from tests.llm.corpus import SYLLABLES, assert_extras_untouched, prose, table
 
@@ -40,7 +42,7 @@ def test_the_whole_text_counts_and_texts_without_letters_are_undetermined(spark,
     generator = random.Random(14)
     long = prose(generator, 2000, "aa") + prose(generator, 60_000, "cc")
     docs = table(spark, [(1, None), (2, ""), (3, "12 + 3 😀"), (None, long), (4, "KALO!!"), (4, "KALO!!")])
-    result = identify_languages(docs, model)
+    result = identify_languages(docs.withColumnRenamed("source", "Score"), model)
     expected = [(1, "und"), (2, "und"), (3, "und"), (None, "cc"), (4, "aa"), (4, "aa")]
     assert_same(result.select("doc_id", "lang_pred"), expected)
     assert result.where("lang_pred = 'und' AND score = 0").count() == 3
@@ -48,6 +50,44 @@ def test_the_whole_text_counts_and_texts_without_letters_are_undetermined(spark,
     assert_extras_untouched(result)
 
 
+def test_with_every_text_a_landmark_the_model_is_kernel_ridge_regression_on_exact_ngrams(spark):
+    generator, languages = random.Random(27), list(SYLLABLES)
+    labelled = [(prose(generator, 12, language), language) for language in languages * 6]
+    mixed = [prose(generator, 9, one) + " " + prose(generator, 3, other) for one in languages for other in languages]
+
+    def symbols(text: str) -> str:
+        return re.sub(r"\W+", " ", f" {text.lower()} ")
+
+    def ngrams(texts: list[str]) -> list[set[str]]:
+        return [{text[start : start + n] for n in range(1, 5) for start in range(len(text))} for text in texts]
+
+    def kernel(some: list[str], others: list[str]) -> np.ndarray:
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in ngrams(others)] for a in ngrams(some)])
+
+    whole = [symbols(text) for text, _ in labelled]
+    design = kernel(whole + [text[: FRAGMENT_CHARS[len(text) % 5]] for text in whole], whole)
+    targets = np.array([[language == of for language in languages] for _, of in labelled * 2])
+    coefficients = np.linalg.solve(design.T @ design + 0.01 * kernel(whole, whole), design.T @ targets)
+    outputs = np.maximum(kernel(list(map(symbols, mixed)), whole) @ coefficients, 0)
+
+    predicted, scores = train_language_model(table(spark, [(None, *row) for row in labelled])).predict(mixed)
+    assert predicted == [languages[best] for best in outputs.argmax(axis=1)]
+    assert np.allclose(scores, outputs.max(axis=1) / outputs.sum(axis=1), atol=0.05)
+
+
+def test_the_ends_of_long_texts_are_learned_and_copies_take_no_room_in_the_sample(spark):
+    generator = random.Random(28)
+    endings = {"one": "bb", "other": "cc"}
+    docs = [(None, prose(generator, 1500) + prose(generator, 250, endings[label]), label) for label in [*endings] * 2]
+    model = train_language_model(table(spark, docs + [(None, "Kalo mita.", "one")] * 3000), sample_rows=6)
+    assert model.predict([prose(generator, 40, ending) for ending in endings.values()])[0] == list(endings)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    undecided = replace(model, weights=np.ones_like(model.weights))
+    assert undecided.predict(["да но"])[0] == ["aa"]
+
+
 def test_without_labelled_rows_nothing_is_identified(spark):
     model = train_language_model(table(spark, []))
     assert model.predict(["kalo"])[0] == ["und"]

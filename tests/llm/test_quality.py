@@ -1,12 +1,25 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pytest
+import zstandard
+from pyspark.sql import functions as F
 
-from roadband.llm.mcd import robust_estimate
+from roadband.llm import quality_classifier
+from roadband.llm.mcd import chi_square_quantile, robust_estimate, squared_distances
 from roadband.llm.quality_classifier import _dictionary, score_quality, train_quality_model
-from roadband.llm.quality_rules import Rules, count_text, judge_quality
+from roadband.llm.quality_rules import (
+    LEAST_DEVIATIONS,
+    PROSE_CENTRE,
+    PROSE_COVARIANCE,
+    STATISTICS,
+    Rules,
+    count_text,
+    judge_quality,
+)
 from tests.compare import assert_same, rows
 from tests.llm.corpus import assert_extras_untouched, junk, prose, table
 
@@ -60,9 +73,48 @@ def test_outliers_are_judged_within_their_own_group(spark):
     assert_same(result.groupBy("doc_id", "base_failed", "kept").count(), expected)
 
 
-def test_a_corpus_too_small_for_an_estimate_has_no_outliers(spark):
-    judged = judge_quality(table(spark, [(None, junk(random.Random(0), 90))]))
-    assert rows(judged.select("distance", "kept")) == [(None, True)]
+def test_the_estimate_starts_from_the_subset_that_an_exhaustive_search_finds():
+    generator, floor = np.random.default_rng(1), np.full(2, 0.05)
+
+    def moments(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return points.mean(axis=0), np.cov(points.T, bias=True) + np.diag(floor)
+
+    for _ in range(10):
+        points = np.vstack([generator.normal(0, 1, (8, 2)), generator.normal(9, 3, (4, 2))])
+        fits = (moments(points[list(subset)]) for subset in combinations(range(12), 8))
+        distances = squared_distances(points, *min(fits, key=lambda fit: np.linalg.det(fit[1])))
+        limit = max(1, np.median(distances) / chi_square_quantile(0.5, 2)) * chi_square_quantile(0.975, 2)
+        assert all(map(np.allclose, robust_estimate(points, 0.66, floor), moments(points[distances <= limit])))
+
+
+def test_distances_equal_those_from_a_mixture_of_the_fit_and_ordinary_prose(spark):
+    generator = random.Random(29)
+    docs = table(spark, [(n, (junk if n < 5 else prose)(generator, 60 + n)) for n in range(40)])
+    judged = judge_quality(docs, Rules(half_trust_rows=20), group_columns=())
+    measured = np.array(judged.selectExpr("distance", "double(kept)", *STATISTICS).collect())
+    distances, kept, vectors = measured[:, 0], measured[:, 1], measured[:, 2:]
+
+    parts = [(16 / 17, *robust_estimate(vectors, 0.6, LEAST_DEVIATIONS**2)), (1 / 17, PROSE_CENTRE, PROSE_COVARIANCE)]
+    centre = sum(weight * mean for weight, mean, _ in parts)
+    second_moment = sum(weight * (covariance + np.outer(mean, mean)) for weight, mean, covariance in parts)
+    expected = squared_distances(vectors, centre, second_moment - np.outer(centre, centre))
+    assert np.allclose(distances**2, expected) and (kept == (expected <= chi_square_quantile(0.9999, 7))).all()
+
+
+def test_groups_of_49_and_of_50_are_judged_alike(spark):
+    generator = random.Random(30)
+    texts = [junk(generator, 90)] + [prose(generator, 100 + n).title() for n in range(49)]
+    docs = [(n, text, "aa", f"of {size}") for size in (49, 50) for n, text in enumerate(texts[:size])]
+    docs += [(100 + n, prose(generator, 100 + n), "aa", "web") for n in range(200)]
+    pairs = judge_quality(table(spark, docs)).where("doc_id < 49").groupBy("doc_id", "kept")
+    spreads = pairs.agg(F.count("*"), F.max("distance") / F.min("distance") < (50 / 49) ** 4)
+    assert_same(spreads, [(n, n > 0, 2, True) for n in range(49)])
+
+
+def test_a_tiny_corpus_is_held_against_ordinary_prose(spark):
+    generator = random.Random(0)
+    judged = judge_quality(table(spark, [(None, junk(generator, 90)), (1, prose(generator, 90))]))
+    assert_same(judged.select("doc_id", "kept"), [(None, False), (1, True)])
     assert rows(judge_quality(table(spark, []))) == []
 
 
@@ -84,6 +136,32 @@ def test_compression_tells_held_out_junk_from_prose(spark):
 
 def test_a_dictionary_can_be_trained_on_mostly_empty_texts():
     assert _dictionary([b""] * 1700 + [b"xy" * 1024] * 300, 1 << 17)
+    assert all(_dictionary([text], 1 << 17) for text in (b"a", b"\n", b"some text"))
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 24, 1])
+def test_the_ends_of_long_texts_are_learned_and_scores_equal_direct_compression(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(quality_classifier, "BLOCK_BYTES", block_bytes)
+    generator, endings = random.Random(31), ["bb", "cc"]
+    docs = table(spark, [(n, prose(generator, 900) + prose(generator, 150, endings[n % 2])) for n in range(40)])
+    labels = table(spark, [(n, n % 2) for n in range(40)], LABEL_SCHEMA)
+    model = train_quality_model(docs, labels, dictionary_bytes=8192)
+
+    def compressed(text: bytes, dictionary: bytes) -> int:
+        plain = {"write_dict_id": False, "write_content_size": False}
+        compressor = zstandard.ZstdCompressor(6, zstandard.ZstdCompressionDict(dictionary), **plain)
+        return sum(len(compressor.compress(text[start : start + 1024])) for start in range(0, len(text), 1024))
+
+    def score(text: bytes) -> float:
+        saved = compressed(text, model.dictionaries.bad) - compressed(text, model.dictionaries.good)
+        advantage = (saved + 128 * model.typical_advantage) / (len(text) + 128)
+        return float(1 / (1 + np.exp(-model.slope * advantage - model.intercept)))
+
+    texts = [prose(generator, 400, ending) for ending in endings]
+    expected = [score(text.encode()) for text in texts]
+    assert expected[0] < 0.3 and expected[1] > 0.7
+    scored = score_quality(table(spark, list(enumerate([*texts, ""]))).withColumnRenamed("lang", "Score"), model)
+    assert_same(scored.select("doc_id", "score"), list(enumerate([*expected, 0.5])))
 
 
 def test_without_both_labels_every_text_gets_the_prior(spark):
