@@ -35,7 +35,8 @@ def deduplicate_lines(
     nothing but blank ones is left.
 
     A null text stays null and has no lines. Null ids come last. Different texts under one id are ordered by their
-    hashes, and rows equal in id and text are one document, so all get its result. An empty table stays empty.
+    hashes, and rows equal in id and text are one document, so all get its result. Texts and lines of any length are
+    compared whole. An empty table stays empty. Input columns with the names of the added ones are replaced.
     """
     if max_edits not in (0, 1) or min_chars < 2:
         raise ValueError("max_edits must be 0 or 1, and min_chars at least 2")

@@ -55,38 +55,66 @@ def near_duplicate_classes(
 
     Words are compared in lower case. A text of fewer words than a shingle is one shingle, and one without words matches
     only its exact copies. A null text is a class of its own. The lowest id of a class is kept; null ids come last, and
-    different texts under one id are ordered by their hashes. Rows equal in id and text get the same result. An empty
-    table gives an empty result.
+    different texts under one id are ordered by their hashes. Rows equal in id and text get the same result. Texts of
+    any length are sketched and compared whole. An empty table gives an empty result. Other columns are not read.
     """
     classed = _classes(docs, banding, id_column, text_column)
     return classed.select(F.col("id").alias(id_column), "class_id", "class_size", "kept")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, banding: Banding = Banding(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    banding: Banding = Banding(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """One row of each class of :func:`near_duplicate_classes`, with all its columns, even if that row was repeated."""
-    kept = _classes(docs, banding, id_column, text_column).where("kept")
+    """One row of each class of :func:`near_duplicate_classes`, with all its columns, even if that row was repeated.
+
+    Removing repeated lines takes from a near copy just what it shares with its source. So ``originals`` may give the
+    documents as they were before: a document is then also linked with all that its original text is linked with. An
+    original counts only if it has the document's id and all its lines.
+    """
+    kept = _classes(docs, banding, id_column, text_column, originals).where("kept")
     keys = settle(kept.select(earliest(F.col("id"), F.col("content")).alias("key")).distinct(), "kept-documents").rows
     key = earliest(column(id_column), digest(column(text_column)))
     packed = docs.select(key.alias("key"), F.struct("*").alias("row")).repartition("key")
     return packed.join(keys.hint("shuffle_hash"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
-def _classes(docs: DataFrame, banding: Banding, id_column: str, text_column: str) -> DataFrame:
+def _classes(
+    docs: DataFrame, banding: Banding, id_column: str, text_column: str, originals: DataFrame | None = None
+) -> DataFrame:
     text = column(text_column).cast("string")
-    texts = docs.select(column(id_column).alias("id"), digest(text).alias("content"), text.alias("text"))
+    named = column(id_column).alias("id"), digest(text).alias("content"), text.alias("text")
+    texts, is_current = docs.select(*named, F.lit(None).cast("binary").alias("remainder")), F.isnull("remainder")
+    if originals is not None:
+        texts = texts.unionByName(_shortened(originals.select(*named), texts))
     sketches = settle(_sketched(texts, banding).drop("text"), "sketches").rows
-    first = F.min(earliest(F.col("id"), F.col("content"))).alias("first")
-    described = first, F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("shingles", "bands"))
-    contents = settle(sketches.where("content IS NOT NULL").groupBy("content").agg(*described), "contents").rows
+    own = earliest(F.col("id"), F.col("content"))
+    described = F.min(own).alias("first"), *(F.first(name).alias(name) for name in ("shingles", "bands"))
+    current = F.min(F.when(is_current, own)).alias("first_current"), F.count_if(is_current).alias("copies")
+    contents = sketches.where("content IS NOT NULL").groupBy("content").agg(*described, *current)
+    contents = settle(contents, "contents").rows
 
     members = _with_texts(_groups(contents, banding), texts)
     links = settle(_links(_pivot_tiles(members), banding), "links").rows
     if not (large := members.where("blocks > 1")).isEmpty():
         contenders = _without_loners(_groups_with_strays(large, links), banding)
         links = links.unionByName(_links(_stray_tiles(contenders, banding), banding))
-    return classes_of(sketches.select("id", "content"), contents.select("content", "first", "copies"), links)
+    if originals is not None:
+        links = links.union(sketches.where(~is_current).select("content", "remainder"))
+    counted = contents.selectExpr("content", "first_current AS first", "copies")
+    return classes_of(sketches.where(is_current).select("id", "content"), counted, links)
+
+
+def _shortened(originals: DataFrame, texts: DataFrame) -> DataFrame:
+    """The originals that have lost lines since, each with the content of its ``remainder``."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    remainders = texts.groupBy("id").agg(F.max(F.struct("content", lines.alias("lines"))).alias("remainder"))
+    paired = originals.join(remainders.hint("shuffle_hash"), "id").where("content != remainder.content")
+    shortened = paired.where(F.size(F.array_except("remainder.lines", lines)) == 0)
+    return settle(shortened.withColumn("remainder", F.col("remainder.content")), "originals").rows
 
 
 def _sketched(texts: DataFrame, banding: Banding) -> DataFrame:

@@ -37,7 +37,8 @@ def mix_sources(
 
     A null text has size 0, and null is a source like any other. A source without a positive weight, or without words,
     gives nothing; one listed twice has the sum of its weights. Rows equal in id and text are drawn together, and each
-    counts. Ids may be null. An empty table stays empty.
+    counts. Ids may be null. A very long text is counted and taken whole, and so may miss its source's target by half
+    its size. An empty table stays empty. Input columns with the names of the added ones are replaced.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs must be at least 1")

@@ -35,7 +35,7 @@ def encode_pieces(
 
     A null text gives null and an empty one no ids. The spelling of a special piece, such as ``<s>``, is ordinary text.
     Of equally short paths, the one with the longest last piece wins. Rows are encoded alone, so repeated rows agree
-    and an empty table stays empty.
+    and an empty table stays empty. Input columns with the names of the added ones are replaced.
     """
     search = PathSearch(model)
 

@@ -125,6 +125,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
 
     Models with user-defined or unused pieces, or the marker at the end of words are refused.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give the path of a model, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}")
     proto = ModelProto.FromString(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
     trainer, spec = proto.trainer_spec, proto.normalizer_spec
     kinds = np.array([piece.type for piece in proto.pieces])

@@ -81,8 +81,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within one edit of an earlier line."""
-    cleaned = deduplicate_lines(read_table(spark, data_dir, "documents"))
+    """Each document without the lines that repeat an earlier one: exactly, or from ten characters on within one edit.
+
+    In a shorter line, one character can make another word.
+    """
+    cleaned = deduplicate_lines(read_table(spark, data_dir, "documents"), max_edits=1, min_chars=10)
     return cleaned.select("doc_id", "text", "n_lines", "n_removed", "emptied")
 
 

@@ -30,6 +30,8 @@ SOFT_TERMS = {
     **dict.fromkeys("free win bonus hot girls cam cams farm buy discount download".split(), 0.5),
 }
 
+MAX_TERMS = 500_000
+
 HOST_AND_PATH = re.compile(r"://([^/?#]*)([^?#]*)")
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -48,6 +50,19 @@ class Vocabulary:
     min_soft_hits: int = 2
     min_soft_weight: float = 2.0
 
+    @classmethod
+    def from_table(cls, terms: DataFrame, **limits) -> "Vocabulary":
+        """The vocabulary in a table of ``term`` and ``weight``, where a term without a weight is strict.
+
+        Null and empty terms are left out, and a term listed twice has its higher weight. Every task gets the whole
+        vocabulary, so a table of more than ``MAX_TERMS`` rows is an error.
+        """
+        listed = terms.where("term != ''").selectExpr("lower(term)", "double(weight)").limit(MAX_TERMS + 1).collect()
+        if len(listed) > MAX_TERMS:
+            raise ValueError(f"a vocabulary has at most {MAX_TERMS} terms")
+        soft = dict(sorted((term, weight) for term, weight in listed if weight is not None))
+        return cls(frozenset(term for term, weight in listed if weight is None), soft, **limits)
+
 
 def filter_urls(
     pages: DataFrame,
@@ -64,7 +79,8 @@ def filter_urls(
     lower case, and a term counts only if no letter touches it: ``sussex`` does not hold ``sex``.
 
     A null URL, or one without ``://``, has an empty host and path; a null or empty one is allowed. Every row is judged
-    alone, in time linear in its length, so repeated rows agree and an empty table stays empty.
+    alone, in time linear in its length, so repeated rows agree and an empty table stays empty. Input columns with the
+    names of the added ones are replaced.
     """
     site_rules, terms = _SiteRules(rules or {}), _Terms(vocabulary)
 

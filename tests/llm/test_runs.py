@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from roadband.llm import queries
+from roadband.workspace import materialize
 from tests.compare import assert_same, rows
 from tests.llm.corpus import DOCUMENT_SCHEMA, assert_extras_untouched, prose, table
 
@@ -39,6 +40,42 @@ def test_every_document_makes_the_round_trip_and_every_page_has_its_text(spark,
     assert queries.page_texts(spark, typical_dir).where("n_chars = 0 OR text LIKE '%©%'").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("run", "name", "is_native"),
+    [
+        (queries.embedding_duplicates, "embeddings", False),
+        (queries.url_verdicts, "pages", False),
+        (queries.document_duplicates, "documents", False),
+        (queries.source_mix, "documents", True),
+        (queries.texts_without_repeated_lines, "documents", True),
+    ],
+)
+def test_a_run_answers_for_every_row_of_its_table(spark, typical_dir, written_plans, run, name, is_native):
+    result, given = materialize(run(spark, typical_dir), "test").rows, queries.read_table(spark, typical_dir, name)
+    assert_same(result.select(given.columns[0]), given.select(given.columns[0]))
+    assert any("Python" in plan or "InArrow" in plan for plan in written_plans) != is_native
+
+
+def test_a_near_copy_goes_although_it_has_lost_the_lines_that_it_shared(spark, tmp_path):
+    generator = random.Random(33)
+    original, other, long = prose(generator, 300), prose(generator, 300), prose(generator, 60_000)
+    quoting = "\n".join([*original.split("\n")[:3], prose(generator, 200)])
+    docs = [(1, original), (2, original.replace(" ", " new ", 1)), (3, quoting), (4, long), (5, other), (6, other)]
+    table(spark, docs, PIPELINE_SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+
+    # The last document is not the one that the folder holds under its id.
+    given = table(spark, [*docs[:5], (6, prose(generator, 50))], PIPELINE_SCHEMA)
+    cleaned = materialize(corpus_pipeline.remove_repeated_lines(spark, given, str(tmp_path)), "test")
+    kept = corpus_pipeline.remove_near_duplicates(spark, cleaned.rows, str(tmp_path))
+    assert cleaned.size == 6
+    assert_same(kept, cleaned.rows.where("doc_id != 2"))
+
+
+def test_a_corpus_without_languages_loses_only_its_texts_without_letters(spark, tmp_path):
+    docs = table(spark, [(1, "Kalo mita."), (2, "12 34"), (3, None)], PIPELINE_SCHEMA)
+    assert_same(corpus_pipeline.keep_identified_languages(spark, docs, str(tmp_path)), docs.where("doc_id = 1"))
+
+
 def test_each_stage_takes_effect(spark, tmp_path):
     generator, footer = random.Random(16), "Kalo mita nuke sori hapo kalo."
     clean = [(n, prose(generator, 150, lang), lang, f"s{n % 3}") for n, lang in enumerate(["aa", "bb"] * 15)]

@@ -1,5 +1,8 @@
 """Every address here is made up."""
 
+import random
+import re
+
 import pytest
 
 from roadband.llm.queries import SITE_RULES
@@ -44,6 +47,36 @@ def test_one_strict_term_or_several_soft_ones_block(spark):
     assert_same(result.select("url", "verdict", "terms"), expected)
 
 
+def test_a_vocabulary_from_a_table_matches_like_a_plain_scan(spark):
+    generator = random.Random(32)
+    listed = [("abc", None), ("AB", 1.5), ("ab", 0.5), ("b-c", 1.0), ("c", 0.5), ("bé", 0.5), (None, 1.0), ("", None)]
+    vocabulary = Vocabulary.from_table(table(spark, listed, "term string, weight double"))
+    weights = {"abc": 0.0, "ab": 1.5, "b-c": 1.0, "c": 0.5, "bé": 0.5}
+
+    def scan(url: str) -> tuple:
+        found = sorted(term for term in weights if re.search(rf"(?<![a-zé]){term}(?![a-zé])", url.lower()))
+        blocked = "abc" in found or (len(found) >= 2 and sum(map(weights.get, found)) >= 2)
+        return url, "block" if blocked else "allow", found
+
+    urls = ["".join(generator.choices([*"aBcé-/.7", "ab", "b-c"], k=generator.randrange(30))) for _ in range(1500)]
+    result = filter_urls(table(spark, [(1, url) for url in urls], SCHEMA), vocabulary=vocabulary)
+    assert_same(result.select("url", "verdict", "terms"), list(map(scan, urls)))
+
+
+def test_harmless_addresses_that_come_close_to_the_vocabulary_are_allowed(spark):
+    paths = """middlesex/council essex-farm-shop alphabet/free-download track-and-field/win adult-education/courses
+        pharmacy/opening-hours student-loans/repaying radiocarbon-dating hot-springs/girls-school escort-carrier/history
+        socialism/specialists memory-slots/upgrade spam-filter/settings poker-dice/rules sex-ratio/statistics
+        crack-in-the-wall/repair cheap-flights/tips replica-set/manual super-bowl-xxxv phishing/how-to-report""".split()
+    result = filter_urls(table(spark, [(1, f"https://example.net/{path}") for path in paths], SCHEMA))
+    assert rows(result.where("verdict = 'block'").select("url")) == []
+
+
+def test_of_two_rules_of_equal_length_the_one_with_the_longer_host_decides(spark):
+    result = filter_urls(table(spark, [(1, "http://a.net/bc")], SCHEMA), {"net/bc": "allow", "a.net/": "block"})
+    assert rows(result.select("rule", "verdict")) == [("a.net/", "block")]
+
+
 def test_no_rows_no_terms_and_bad_rules(spark):
     assert rows(filter_urls(table(spark, [], SCHEMA))) == []
     pages = table(spark, [(1, "http://casino.example.net/")], SCHEMA)
