@@ -2,19 +2,21 @@
 
 Each stage takes a session, the documents that the last stage kept, and the data folder. All but the last return the
 columns that they were given. Null and odd rows fare as the stages' operators describe, and no documents give none.
+Texts of any length are read whole, and extra columns pass through untouched, even under names that an operator adds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadband.llm.frames import settle
-from roadband.llm.language_id import identify_languages, keep_languages, train_language_model
+from roadband.llm.language_id import has_letter, identify_languages, keep_languages, train_language_model
 from roadband.llm.line_dedup import deduplicate_lines
 from roadband.llm.minhash_dedup import drop_near_duplicates
 from roadband.llm.mixing import repeat
 from roadband.llm.piece_encoding import encode_pieces
 from roadband.llm.piece_model import load_piece_model
 from roadband.llm.queries import count_pieces, read_table, standard_mix
+from roadband.sources.folders import Location
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -22,9 +24,11 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without a letter and those in no clear language. The languages are learned from ``lang``.
 
-    If no document has both a letter and a ``lang``, no language is known and every document goes.
+    If no document has both a letter and a ``lang``, no language can be learned, and only the texts without a letter go.
     """
     model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
     identified = identify_languages(_packed(docs, "text"), model)
     return keep_languages(identified, model.languages, MIN_LANGUAGE_SCORE).select("row.*")
 
@@ -38,8 +42,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each class of exact and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the lowest id of each class of exact and near copies.
+
+    The stage before has taken from each near copy the lines that it shares with its source. So the documents are
+    compared both as they are now and as they stand in the data folder, if that has them.
+    """
+    has_originals = Location(spark, f"{sf_dir}/documents.parquet").exists()
+    return drop_near_duplicates(docs, originals=read_table(spark, sf_dir, "documents") if has_originals else None)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
