@@ -6,7 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from urllib.parse import parse_qs, urlsplit
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadband.functions.bands import ERROR, RiskPolicy
 from roadband.jobs import chain, publishing, tables, training
 from roadband.jobs.live import LiveChain
-from roadband.model.bundle import STANDARD_WIDTHS, SeverityModel, save_next_release
+from roadband.model.bundle import STANDARD_WIDTHS, SeverityModel, load_current, save_next_release
 from roadband.model.scaler import Scaler
 from roadband.model.training import Recipe
 from roadband.plans import geography, ingest, predictions, scoring, streams
@@ -29,7 +29,8 @@ from roadband.sources.dataset import HISTORY_SCHEMA, STORED_SCHEMA
 from roadband.sources.external_store import open_store
 from roadband.sources.folders import Location
 from roadband.sources.keyed_table import KeyedTable
-from roadband.sources.logs import DEFAULT_BATCH_LIMIT, MESSAGE_SCHEMA, KafkaTopic, SegmentLog, StreamSource, import_log
+from roadband.sources.logs import MESSAGE_SCHEMA, ArchivedLog, KafkaTopic, OrderedLog, ParquetLog, Source, import_log
+from roadband.sources.messages import storable
 from roadband.sources.predictions import BAND_KEYED, LAYOUTS, WRITE_SCHEMA, open_table
 from roadband.streaming import dashboard, events, monitors
 from roadband.streaming.job import StreamJob, StreamSettings
@@ -102,8 +103,8 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _import_log(spark: SparkSession, arguments: Arguments) -> None:
-    """Lay an archived table of messages or writes out as a log that streams can read."""
-    import_log(spark.read.parquet(arguments.table), arguments.log, arguments.batch_limit, arguments.order)
+    """Sort an archived table of messages or writes into a log, which small batches read cheaply."""
+    import_log(spark.read.parquet(arguments.table), arguments.log)
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> dict:
@@ -125,10 +126,8 @@ def _score(spark: SparkSession, arguments: Arguments) -> None:
     policy = RiskPolicy(tuple(arguments.risk_severities), *arguments.thresholds, arguments.unscorable_band)
     options = ScorerOptions(policy, arguments.raw_degrees, arguments.null_id_text, arguments.clock_times)
     table = KeyedTable(spark, arguments.table, LAYOUTS[arguments.layout])
-    options = LEGACY if arguments.legacy else options
-    write_log = None
-    if arguments.write_log:
-        write_log = SegmentLog(spark, arguments.write_log, WRITE_SCHEMA).create(arguments.batch_limit)
+    options = replace(LEGACY if arguments.legacy else options, model_version=arguments.model_version)
+    write_log = ParquetLog(spark, arguments.write_log, WRITE_SCHEMA).create() if arguments.write_log else None
     scorer = TableScorer(spark, arguments.work, arguments.models, table, options, write_log)
     _run(scorer, _log(spark, arguments.log), arguments)
 
@@ -141,11 +140,14 @@ def _deliver(spark: SparkSession, arguments: Arguments) -> None:
 
 def _live(spark: SparkSession, arguments: Arguments) -> list[dict]:
     """Score a message log into a band-keyed table, log the writes, and keep the dashboard current."""
-    live = LiveChain(spark, arguments.work, arguments.models, arguments.table, arguments.batch_limit)
+    live = LiveChain(spark, arguments.work, arguments.models, arguments.table)
     if arguments.once:
         return _as_json(live.catch_up(_log(spark, arguments.log), arguments.batch_limit))
-    live.start(_log(spark, arguments.log), StreamSettings(arguments.batch_limit, arguments.trigger))
+    running = live.start(_log(spark, arguments.log), _settings(arguments))
     spark.streams.awaitAnyTermination()
+    for stream in running:
+        stream.stop()
+        stream.awaitTermination()
     return _as_json(live.dashboard.read())
 
 
@@ -192,9 +194,29 @@ def _set_up(spark: SparkSession, arguments: Arguments) -> dict:
     return {name: table.location.path for name, table in created.items()}
 
 
-def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Fold a predictions table's upserts into one snapshot, to keep reading it cheap."""
-    open_table(spark, arguments.table).compact()
+def _load(spark: SparkSession, arguments: Arguments) -> None:
+    """Apply a log of writes to a predictions table, over whatever it holds."""
+    tables.load_writes(ArchivedLog(spark, arguments.writes, WRITE_SCHEMA).read(), open_table(spark, arguments.table))
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> dict:
+    """Rewrite a predictions table as few large files, and list the folders that can be expired."""
+    return asdict(tables.compact(spark, arguments.table))
+
+
+def _audit(spark: SparkSession, arguments: Arguments) -> dict:
+    """List the accidents that are on a message log but not in a predictions table."""
+    sent, table = storable(ArchivedLog(spark, arguments.log).read()), open_table(spark, arguments.table)
+    path = Location(spark, arguments.unstored).require_new("the list").path
+    return {"path": path, "accidents": tables.audit(sent, table, path).count()}
+
+
+def _replay(spark: SparkSession, arguments: Arguments) -> dict:
+    """Score the messages of an audit's accidents into a predictions table, and count the rows by outcome."""
+    sent, table = storable(ArchivedLog(spark, arguments.log).read()), open_table(spark, arguments.table)
+    lost = spark.read.parquet(Location(spark, arguments.unstored).require("list of accidents").path)
+    repaired = tables.replay_lost(sent, lost, load_current(spark, arguments.models), table)
+    return dict(repaired.groupBy("outcome").count().collect())
 
 
 def _run_plan(spark: SparkSession, arguments: Arguments) -> list[dict] | dict:
@@ -206,23 +228,29 @@ def _run_plan(spark: SparkSession, arguments: Arguments) -> list[dict] | dict:
     return {"path": output, "rows": store(plan(spark, data_dir), output).size}
 
 
-def _run(job: StreamJob, source: StreamSource, arguments: Arguments) -> None:
-    settings = StreamSettings(arguments.batch_limit, None if arguments.once else arguments.trigger)
-    job.start(source, settings).awaitTermination()
+def _run(job: StreamJob, source: Source, arguments: Arguments) -> None:
+    job.start(source, _settings(arguments)).awaitTermination()
+
+
+def _settings(arguments: Arguments) -> StreamSettings:
+    trigger = None if arguments.once else arguments.trigger
+    return StreamSettings(arguments.batch_limit, trigger, arguments.stop_after, arguments.compact_every)
 
 
-def _log(spark: SparkSession, address: str, schema: str = MESSAGE_SCHEMA) -> SegmentLog | KafkaTopic:
+def _log(spark: SparkSession, address: str, schema: str = MESSAGE_SCHEMA) -> OrderedLog | KafkaTopic:
     url = urlsplit(address)
     if url.scheme != "kafka":
-        return SegmentLog(spark, address, schema)
+        return (ArchivedLog if address.rstrip("/").endswith(".parquet") else ParquetLog)(spark, address, schema)
     if schema != MESSAGE_SCHEMA:
         raise ValueError("only messages can be read from Kafka")
     return KafkaTopic(spark, url.netloc, url.path.lstrip("/"), int(parse_qs(url.query).get("partitions", [1])[0]))
 
 
-def _destination(spark: SparkSession, arguments: Arguments) -> SegmentLog | KafkaTopic:
+def _destination(spark: SparkSession, arguments: Arguments) -> ParquetLog | KafkaTopic:
     log = _log(spark, arguments.log)
-    return log.create(arguments.segment_rows) if isinstance(log, SegmentLog) else log
+    if isinstance(log, ArchivedLog):
+        raise ValueError("an archived table takes no more messages")
+    return log.create() if isinstance(log, ParquetLog) else log
 
 
 def _as_json(few_rows: DataFrame) -> list[dict]:
@@ -235,11 +263,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     places = {
         "source": "a folder of CSV files, or a .parquet table of them",
-        "log": "a log folder, or kafka://SERVERS/TOPIC[?partitions=N]",
+        "log": "a log folder, an archived .parquet table, or kafka://SERVERS/TOPIC[?partitions=N]",
         "models": "a model folder, or a table of releases",
         "table": "the table's folder",
         "work": "the job's own folder, for its checkpoint and outputs; reuse it to resume",
         "audit": "a new folder for the manifest and the rejects",
+        "writes": "a Parquet log of writes",
+        "unstored": "the folder of the list of unstored accidents",
         "history": "a Parquet table of past accidents",
     }
 
@@ -254,19 +284,15 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--batch-limit", type=int, default=StreamSettings.batch_limit, help="default: %(default)s")
         sub.add_argument("--trigger", default=StreamSettings.trigger_interval, help="default: %(default)s")
         sub.add_argument("--once", action="store_true", help="stop when the input is drained")
+        sub.add_argument("--stop-after", type=int, metavar="ROWS", help="take no more rows from the log in this run")
+        upkeep = "batches between compactions of the job's tables, or 0 for none; default: %(default)s"
+        sub.add_argument("--compact-every", type=int, default=StreamSettings.compact_every, help=upkeep)
         return sub
 
-    def sending(sub: argparse.ArgumentParser) -> None:
-        help_text = "rows per file of a new log, and so its readers' lowest batch limit; default: %(default)s"
-        sub.add_argument("--segment-rows", type=int, default=DEFAULT_BATCH_LIMIT, help=help_text)
-
-    sending(command("publish", _publish, "source", "log", "audit"))
-    sending(streaming(command("watch", _watch, "source", "log", "work")))
-    sending(command("backfill", _backfill, "history", "log"))
-
-    sub = command("import-log", _import_log, "table", "log")
-    sub.add_argument("--order", default="seq", help="the column to order by; default: %(default)s")
-    sub.add_argument("--batch-limit", type=int, required=True, help="the batch limit that readers will use")
+    command("publish", _publish, "source", "log", "audit")
+    streaming(command("watch", _watch, "source", "log", "work"))
+    command("backfill", _backfill, "history", "log")
+    command("import-log", _import_log, "table", "log")
 
     sub = command("train", _train, "source", "models")
     sub.add_argument("--epochs", type=int, default=Recipe.epochs)
@@ -288,6 +314,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--null-id-text", help="stands in for a missing id instead of rejecting the message")
     sub.add_argument("--clock-times", action="store_true", help="store the time of processing, not the message's")
     sub.add_argument("--legacy", action="store_true", help="use the legacy values of all the options above")
+    sub.add_argument("--model-version", type=int, help="the release to score with; default: the current one")
     sub.add_argument("--write-log", help="a log folder to which every write is appended, for `follow`")
 
     sub = streaming(command("deliver", _deliver, "log", "models", "work"))
@@ -312,7 +339,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--stored", help="a Parquet table of existing band-keyed rows to take over")
     sub.add_argument("--writes", help="a Parquet log of writes to apply")
 
+    command("load", _load, "writes", "table")
     command("compact", _compact, "table")
+    command("audit", _audit, "log", "table", "unstored")
+    command("replay", _replay, "unstored", "log", "models", "table")
 
     sub = command("run", _run_plan)
     sub.add_argument("name", choices=plans(), metavar="name", help="one of: %(choices)s")

@@ -1,35 +1,19 @@
 """The whole way from delivered CSV files to the number of predictions in each band."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadband.reports.serving import band_counts
 from roadband.sources.csv_files import open_deliveries
-from roadband.sources.folders import BatchOutput
 from roadband.sources.keyed_table import KeyedTable
-from roadband.sources.logs import BULK_SEGMENT_ROWS, SegmentLog
+from roadband.sources.logs import ParquetLog
 from roadband.sources.predictions import BAND_KEYED
 from roadband.streaming.job import bulk_limit
 from roadband.streaming.publisher import FilePublisher
-from roadband.streaming.scorer import TableScorer
-from roadband.workspace import cached
+from roadband.streaming.tallies import TallyingScorer
 
 FILES_PER_BATCH = 10_000
 
 
-class TallyingScorer(TableScorer):
-    """A table scorer that also keeps count of the messages per band, which upserts would hide."""
-
-    def __init__(self, spark: SparkSession, folder: str, model_path: str, table: KeyedTable) -> None:
-        super().__init__(spark, folder, model_path, table)
-        self.tallies = BatchOutput(spark, f"{folder}/tallies", "predicted_risk string, messages bigint")
-
-    def store(self, predictions: DataFrame, batch_no: int) -> None:
-        with cached(predictions):
-            super().store(predictions, batch_no)
-            self.tallies.write(predictions.groupBy("predicted_risk").agg(F.count("*").alias("messages")), batch_no)
-
-
 def count_bands_of_files(spark: SparkSession, source: str, model_path: str, folder: str) -> DataFrame:
     """Publish the files at ``source``, score the messages into a band-keyed table, and count its bands.
 
@@ -39,10 +23,8 @@ def count_bands_of_files(spark: SparkSession, source: str, model_path: str, fold
     deliveries = open_deliveries(spark, source)
     table = KeyedTable(spark, f"{folder}/predictions", BAND_KEYED)
     scorer = TallyingScorer(spark, f"{folder}/scorer", model_path, table)
-    messages = SegmentLog(spark, f"{folder}/messages").create(BULK_SEGMENT_ROWS)
+    messages = ParquetLog(spark, f"{folder}/messages").create()
 
     FilePublisher(spark, f"{folder}/publisher", messages).catch_up(deliveries, FILES_PER_BATCH)
     scorer.catch_up(messages, bulk_limit(spark))
-
-    scored = scorer.tallies.read().groupBy("predicted_risk").agg(F.sum("messages").alias("messages"))
-    return scored.join(band_counts(table.read(), "stored_rows"), "predicted_risk")
+    return scorer.messages_per_band().join(band_counts(table.read(), "stored_rows"), "predicted_risk")

@@ -1,43 +1,37 @@
 """The live chain: from the message log through the predictions table to the dashboard."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from roadband.sources.keyed_table import KeyedTable
-from roadband.sources.logs import DEFAULT_BATCH_LIMIT, SegmentLog, StreamSource
+from roadband.sources.logs import DEFAULT_BATCH_LIMIT, ParquetLog, Source
 from roadband.sources.predictions import BAND_KEYED, WRITE_SCHEMA
 from roadband.streaming.dashboard import LiveDashboard
-from roadband.streaming.job import StreamSettings
+from roadband.streaming.job import RunningStream, StreamSettings
 from roadband.streaming.scorer import TableScorer
 
 
 class LiveChain:
     """Scores messages into a band-keyed table, logs every write, and keeps the dashboard current from that log.
 
-    The table may hold predictions already. Other jobs can follow ``write_log`` too, with a batch limit of at least
-    ``segment_rows``. Both streams keep their checkpoints in ``folder``, and resume from there.
+    The table may hold predictions already, and other jobs can follow ``write_log`` too. Both streams keep their
+    checkpoints in ``folder``, and resume from there.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        model_path: str,
-        table_path: str,
-        segment_rows: int = DEFAULT_BATCH_LIMIT,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, model_path: str, table_path: str) -> None:
         table = KeyedTable(spark, table_path, BAND_KEYED)
-        self.write_log = SegmentLog(spark, f"{folder}/writes", WRITE_SCHEMA)
+        self.write_log = ParquetLog(spark, f"{folder}/writes", WRITE_SCHEMA)
         self.scorer = TableScorer(spark, f"{folder}/scorer", model_path, table, write_log=self.write_log)
-        self.write_log.create(segment_rows)
+        self.write_log.create()
         self.dashboard = LiveDashboard(spark, f"{folder}/dashboard", table.read())
 
-    def start(self, messages: StreamSource, settings: StreamSettings = StreamSettings()) -> list[StreamingQuery]:
-        """Run both streams for good. The dashboard takes all writes that wait, so it is at most a batch behind."""
-        following = StreamSettings(None, settings.trigger_interval)
+    def start(self, messages: Source, settings: StreamSettings = StreamSettings()) -> list[RunningStream]:
+        """Run both streams for good. The dashboard takes all writes that wait, so it never falls behind."""
+        following = replace(settings, batch_limit=None, stop_after=None)
         return [self.scorer.start(messages, settings), self.dashboard.start(self.write_log, following)]
 
-    def catch_up(self, messages: StreamSource, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
+    def catch_up(self, messages: Source, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
         """Score what has arrived, with the dashboard brought up to date after every batch, and return its panels."""
 
         def refresh(_batch_no: int) -> None:

@@ -16,7 +16,7 @@ from roadband.sources import records
 from roadband.sources.csv_files import open_deliveries
 from roadband.sources.folders import Location
 from roadband.sources.history import reports, with_history_names
-from roadband.sources.logs import MESSAGE_SCHEMA, MessageSink
+from roadband.sources.logs import MESSAGE_SCHEMA, MessageSink, Sending
 from roadband.workspace import cached, materialize, store
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def publish_files(spark: SparkSession, source: str, destination: MessageSink, au
     return report
 
 
-def send_records(checked: DataFrame, destination: MessageSink, once_as: str | None = None) -> None:
+def send_records(checked: DataFrame, destination: MessageSink, once_as: Sending | None = None) -> None:
     """Send the valid records, stamped with the present time."""
     messages = checked.where("valid").select(*records.RECORD_KEY, *ACCIDENT_COLUMNS)
     destination.send(messages, records.RECORD_KEY, once_as, encode_message(iso_text(F.current_timestamp())))

@@ -1,5 +1,6 @@
-"""Setting up and maintaining the predictions tables. Every job writes to a new place and leaves its input alone."""
+"""Setting up and maintaining the predictions tables. No job overwrites a file."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,11 +10,11 @@ from roadband.model.bundle import SeverityModel
 from roadband.model.scoring import predict, probabilities
 from roadband.operators.latest import latest_per_key
 from roadband.operators.skew import lookup_join
-from roadband.sources.folders import Location, Part, PartFolder
-from roadband.sources.keyed_table import KeyedTable
+from roadband.reports.message_log import unstored
+from roadband.sources.folders import Location, PartFolder
+from roadband.sources.keyed_table import CompactionReport, KeyedTable
 from roadband.sources.predictions import (
     BAND_KEYED,
-    BEFORE_ALL_WRITES,
     ID_KEYED,
     LAYOUTS,
     REPORT_COLUMNS,
@@ -22,10 +23,13 @@ from roadband.sources.predictions import (
     current_rows,
     id_keyed,
     newest_row,
+    open_table,
     with_uuid,
 )
 from roadband.workspace import materialize, store
 
+log = logging.getLogger(__name__)
+
 EXPORT_FILE_ROWS = 4_000_000
 
 
@@ -43,11 +47,18 @@ def set_up(spark: SparkSession, namespace: str, folder: str) -> dict[str, KeyedT
 
 
 def load_writes(writes: DataFrame, *tables: KeyedTable) -> None:
-    """Apply a write log to tables of either layout. Applying it again changes nothing."""
+    """Apply a write log to tables of either layout, over whatever they hold. Applying it twice equals once."""
     for table in tables:
         table.upsert(current_rows(writes, table.layout))
 
 
+def compact(spark: SparkSession, path: str) -> CompactionReport:
+    """Compact the predictions table at ``path``, of either layout. Its writer may go on meanwhile."""
+    report = open_table(spark, path).compact()
+    log.info("compacted %s from %d to %d files", path, report.files_before, report.files_after)
+    return report
+
+
 def compare_layouts(writes: DataFrame, by_band: DataFrame, by_id: DataFrame) -> DataFrame:
     """Per band, the number of writes and of rows that they left in each layout."""
     inputs = {
@@ -68,36 +79,49 @@ def compact_log(writes: DataFrame, path: str) -> DataFrame:
 
 
 def merge_writes(stored: DataFrame, writes: DataFrame, path: str) -> DataFrame:
-    """Write the band-keyed table that results when newer writes are applied to an unversioned one.
+    """Write the band-keyed table that results when newer writes are applied to a stored one.
 
     ``outcome`` says whether a key was ``kept``, ``updated`` or ``inserted``.
     """
-    old = _unversioned(stored).withColumn("is_stored", F.lit(True))
+    old = _unnumbered(stored).withColumn("is_stored", F.lit(True))
     new = band_keyed(writes).withColumn("is_stored", F.lit(False))
     outcome = F.when(F.bool_and("is_stored"), "kept").when(F.bool_or("is_stored"), "updated").otherwise("inserted")
     merged = (
         old.unionByName(new)
         .groupBy(*BAND_KEYED.key)
-        .agg(*(F.max_by(column, "write_seq").alias(column) for column in REPORT_COLUMNS), outcome.alias("outcome"))
+        .agg(*(F.min_by(column, "is_stored").alias(column) for column in REPORT_COLUMNS), outcome.alias("outcome"))
     )
     return store(merged, path).rows
 
 
 def adopt(stored: DataFrame, table: KeyedTable) -> None:
-    """Take the rows of an unversioned band-keyed table into a keyed one, where any later write replaces them."""
-    table.upsert(_unversioned(stored))
+    """Take the rows of a plain band-keyed table into a keyed one, where they count as older than any write."""
+    table.upsert(_unnumbered(stored))
 
 
-def replay_lost(storable: DataFrame, lost: DataFrame, model: SeverityModel, table: KeyedTable) -> None:
+def audit(storable: DataFrame, table: KeyedTable, path: str) -> DataFrame:
+    """Write the list of accidents that have a decoded, ``storable`` message but no row in a table of either layout."""
+    rows = table.read()
+    return store(unstored(storable, rows if table.layout == BAND_KEYED else with_uuid(rows)), path).rows
+
+
+def replay_lost(storable: DataFrame, lost: DataFrame, model: SeverityModel, table: KeyedTable) -> DataFrame:
     """Score the decoded, ``storable`` messages of the ``lost`` accidents once more, into a table of either layout.
 
-    The rows get the positions that their messages had, so they never replace what the scorer has stored since.
+    The replay is the table's newest writer, so it replaces what was stored under its keys since the audit, and leaves
+    an accident's rows in other bands. Returns the repaired table, whose ``outcome`` says whether the replay
+    ``inserted``, ``updated`` or ``kept`` a row.
     """
     ids = materialize(lost.select("accident_id"), "lost")
     wanted = lookup_join(storable, ids.rows, ["accident_id"], "left_semi", ids.size)
     # Resends of a place score alike, so each accident is scored once per place, by its last message from there.
     resent = latest_per_key(wanted, ["accident_id", "latitude", "longitude"], "seq")
+
+    key, turn_before = list(table.layout.key), table.last_turn()
+    before = table.read().select(*key, F.lit("updated").alias("outcome"))
     table.upsert(with_uuid(as_writes(predict(resent, probabilities(model)))))
+    outcome = F.when(F.col("turn") > turn_before, F.coalesce("outcome", F.lit("inserted"))).otherwise("kept")
+    return table.read().join(before, key, "left").withColumn("outcome", outcome)
 
 
 def migrate_to_ids(stored: DataFrame, known_ids: DataFrame, table: KeyedTable, unmatched: str) -> DataFrame:
@@ -114,10 +138,10 @@ def migrate_to_ids(stored: DataFrame, known_ids: DataFrame, table: KeyedTable, u
     matched = newest.join(ids, "accident_uuid", "left")
     report = materialize(matched.select("accident_uuid", "accident_id", outcome, *newest.columns[1:]), "migration").rows
 
-    unscored = {"write_seq": F.lit(BEFORE_ALL_WRITES), "risk_value": F.lit(None).cast("double")}
+    unscored = {"write_seq": F.lit(None).cast("bigint"), "risk_value": F.lit(None).cast("double")}
     table.upsert(report.where("outcome = 'migrated'").withColumns(unscored).select(ID_KEYED.columns))
     left_behind = stored.join(report.where("outcome = 'unmatched'"), "accident_uuid", "left_semi")
-    PartFolder(stored.sparkSession, unmatched, stored.schema.toDDL()).write_part(Part(0, "rows"), left_behind)
+    PartFolder(stored.sparkSession, unmatched, stored.schema.toDDL()).write_part(0, left_behind)
     return report
 
 
@@ -156,5 +180,5 @@ def export_snapshot(by_band: DataFrame, path: str, file_rows: int = EXPORT_FILE_
     return rows.join(starts, "file").select(*key, (F.col("start") + F.col("index")).alias("row_no"), *others)
 
 
-def _unversioned(stored: DataFrame) -> DataFrame:
-    return stored.withColumn("write_seq", F.lit(BEFORE_ALL_WRITES)).select(BAND_KEYED.columns)
+def _unnumbered(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("write_seq", F.lit(None).cast("bigint")).select(BAND_KEYED.columns)

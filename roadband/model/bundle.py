@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roadband.functions.bands import SEVERITIES
 from roadband.model.network import Layers
 from roadband.model.scaler import Scaler
-from roadband.sources.folders import Location, Part, PartFolder
+from roadband.sources.folders import Location, PartFolder
 from roadband.workspace import small_table
 
 # Two recurrent layers and a dense one. Smaller networks leave out recurrent layers.
@@ -122,16 +122,16 @@ def to_frame(spark: SparkSession, model: SeverityModel) -> DataFrame:
 
 
 def saved_versions(spark: SparkSession, folder: str) -> list[int]:
-    return [part.number for part in PartFolder(spark, folder, BUNDLE_SCHEMA).parts()]
+    return _releases(spark, folder).parts()
 
 
 def save_release(spark: SparkSession, model: SeverityModel, folder: str) -> str:
     """Add a release to a model folder, in a folder of its own whose path is returned. Releases are never replaced."""
-    if model.version in saved_versions(spark, folder):
+    releases = _releases(spark, folder)
+    if releases.part(model.version).exists():
         raise FileExistsError(f"{folder} already holds release {model.version}")
-    releases, part = PartFolder(spark, folder, BUNDLE_SCHEMA), Part(model.version, "release")
-    releases.write_part(part, to_frame(spark, model).coalesce(1))
-    return (releases.location / part.name).path
+    releases.write_part(model.version, to_frame(spark, model).coalesce(1))
+    return releases.part(model.version).path
 
 
 def save_next_release(spark: SparkSession, model: SeverityModel, folder: str, after: int = 0) -> str:
@@ -165,6 +165,10 @@ def service_periods(spark: SparkSession, path: str) -> list[tuple[int, int]]:
     return periods
 
 
+def _releases(spark: SparkSession, folder: str) -> PartFolder:
+    return PartFolder(spark, folder, BUNDLE_SCHEMA, "release")
+
+
 def _bundles(spark: SparkSession, path: str) -> DataFrame:
     location = Location(spark, path).require("model")
     return spark.read.schema(BUNDLE_SCHEMA).option("recursiveFileLookup", "true").parquet(location.path)

@@ -9,7 +9,7 @@ from roadband.jobs.chain import count_bands_of_files
 from roadband.reports import deliveries, history, message_log
 from roadband.sources import messages, records
 from roadband.sources.dataset import Dataset
-from roadband.sources.logs import BULK_SEGMENT_ROWS, SegmentLog
+from roadband.sources.logs import ParquetLog
 from roadband.workspace import new_folder, store
 
 BACKFILL_SENT_AT = "2024-04-01T00:00:00"
@@ -18,7 +18,7 @@ BACKFILL_SENT_AT = "2024-04-01T00:00:00"
 def publish_accident_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every valid CSV record, and show each message as it reads back from the log."""
     folder = new_folder(spark, "publish")
-    log = SegmentLog(spark, f"{folder}/messages", publishing.TRACED_MESSAGE_SCHEMA).create(BULK_SEGMENT_ROWS)
+    log = ParquetLog(spark, f"{folder}/messages", publishing.TRACED_MESSAGE_SCHEMA).create()
     publishing.publish_files(spark, Dataset(spark, data_dir).files.path, log, f"{folder}/audit")
     return _read_back(log, "file_id", "record_no", *MESSAGE_COLUMNS).drop("event_time_text")
 
@@ -58,7 +58,7 @@ def merge_files_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a message log from the history, and show each message as it reads back."""
-    log = SegmentLog(spark, new_folder(spark, "backfill")).create(BULK_SEGMENT_ROWS)
+    log = ParquetLog(spark, new_folder(spark, "backfill")).create()
     publishing.backfill_history(Dataset(spark, data_dir).history, log, BACKFILL_SENT_AT)
     return _read_back(log, *MESSAGE_COLUMNS)
 
@@ -104,12 +104,12 @@ def log_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def unstored_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accidents that were sent but never stored, so that lost batches can be replayed."""
     data = Dataset(spark, data_dir)
-    return message_log.unstored(messages.storable(data.messages), data.writes, data.stored)
+    return message_log.unstored(messages.storable(data.messages), data.stored, data.writes)
 
 
 def _checked(data: Dataset) -> DataFrame:
     return records.check(data.files.records())
 
 
-def _read_back(log: SegmentLog, *columns: str) -> DataFrame:
+def _read_back(log: ParquetLog, *columns: str) -> DataFrame:
     return messages.decode(log.read()).select(*columns, F.col("payload").cast("string"))

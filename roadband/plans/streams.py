@@ -1,29 +1,34 @@
 """The streaming jobs, each replayed over an archived log in several batches."""
 
+from datetime import timedelta
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadband.functions.bands import is_severity
 from roadband.jobs.live import LiveChain
-from roadband.jobs.publishing import TRACED_MESSAGE_SCHEMA
+from roadband.jobs.publishing import TRACED_MESSAGE_SCHEMA, publish_files
 from roadband.jobs.tables import load_writes
+from roadband.jobs.upkeep import score_and_compact
 from roadband.model.bundle import save_next_release
 from roadband.model.training import train
 from roadband.sources.dataset import Dataset
 from roadband.sources.external_store import open_store
 from roadband.sources.history import located
 from roadband.sources.keyed_table import KeyedTable, Layout
-from roadband.sources.logs import BULK_SEGMENT_ROWS, SegmentLog
-from roadband.sources.predictions import BAND_KEYED, GRADED, ID_KEYED
+from roadband.sources.logs import DEFAULT_BATCH_LIMIT, ParquetLog
+from roadband.sources.predictions import BAND_KEYED, GRADED, ID_KEYED, with_uuid
 from roadband.sources.records import is_complete
 from roadband.streaming import dashboard, events, monitors
 from roadband.streaming.learning import OnlineLearner
 from roadband.streaming.publisher import FilePublisher
-from roadband.streaming.replay import Replay
+from roadband.streaming.replay import Replay, replay_by_period
 from roadband.streaming.scorer import LEGACY, JournalScorer, RolloverScorer, ScorerOptions, StoreScorer, TableScorer
+from roadband.streaming.tallies import ProgressScorer, TallyingScorer
 from roadband.workspace import new_folder
 
-MESSAGES_PER_UPDATE = 4000
+LEARNING_PERIOD = timedelta(days=3)
 
 
 def stream_score_band_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +43,63 @@ def stream_score_id_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_into_table(data, data.models_path, ID_KEYED)
 
 
+def stream_score_shared_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let writers take four turns on a table of each layout, and give every row with the turn that wrote it last.
+
+    The live scorer takes half of the messages, a backfill scores them all with the oldest release, the write log is
+    loaded, and the live scorer resumes.
+    """
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "shared")
+    by_band, by_id = both = [KeyedTable(spark, f"{folder}/{layout.name}", layout) for layout in (BAND_KEYED, ID_KEYED)]
+    oldest = ScorerOptions(model_version=data.releases()[0].version)
+    live = TableScorer(spark, f"{folder}/live", data.models_path, both)
+    backfill = TableScorer(spark, f"{folder}/backfill", data.models_path, both, oldest)
+
+    replay, ends = _messages(data, in_order=True, share=0.5), []
+    replay.through(live, stop_after=replay.rows // 2)
+    ends.append(by_id.last_turn())
+    replay.through(backfill)
+    ends.append(by_id.last_turn())
+    load_writes(data.writes, *both)
+    ends.append(by_id.last_turn())
+    replay.through(live)
+
+    rows = with_uuid(by_id.read()).withColumn("layout", F.lit("id"))
+    rows = rows.unionByName(by_band.read().withColumn("layout", F.lit("band")), allowMissingColumns=True)
+    # A scorer without messages takes no turn in the tables, but counts here.
+    turn = sum(((F.col("turn") > end).cast("int") for end in ends), F.lit(1)).alias("turn")
+    values = F.col("write_seq").alias("source_seq"), "risk_value", "latitude", "longitude", "actual_severity"
+    return rows.select("layout", "accident_uuid", "predicted_risk", turn, *values)
+
+
+def stream_score_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the messages, compact the table after each third of them, and give its bands around every compaction."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "compacted")
+    table = KeyedTable(spark, f"{folder}/table", BAND_KEYED)
+    scorer, replay = TallyingScorer(spark, f"{folder}/scorer", data.models_path, table), _messages(data, in_order=True)
+    return score_and_compact(replay, scorer, every=max(ceil(replay.rows / 3), 1))
+
+
+def stream_drain_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the files in bulk, then score two batches at the default limit and the rest in large ones; lists them."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "backlog")
+    log = ParquetLog(spark, f"{folder}/messages").create()
+    published = publish_files(spark, data.files.path, log, f"{folder}/audit")
+
+    def scorer() -> ProgressScorer:
+        table = KeyedTable(spark, f"{folder}/table", BAND_KEYED)
+        return ProgressScorer(spark, f"{folder}/scorer", data.models_path, table)
+
+    scorer().catch_up(log, stop_after=2 * DEFAULT_BATCH_LIMIT)
+    return scorer().catch_up(log, max(DEFAULT_BATCH_LIMIT, ceil(published.messages / 4)))
+
+
 def stream_score_external_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the messages into a store of files that holds the stored predictions, and read it back."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "external")
     store = open_store(spark, "parquet", {"path": f"{folder}/store"})
-    store.deliver(data.stored, "earlier", 0)
-    return _messages(data, order="seq").through(StoreScorer(spark, f"{folder}/scorer", data.models_path, store))
+    store.deliver(data.stored)
+    return _messages(data, in_order=True).through(StoreScorer(spark, f"{folder}/scorer", data.models_path, store))
 
 
 def stream_messages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +107,8 @@ def stream_messages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFram
     data, folder = Dataset(spark, data_dir), new_folder(spark, "live")
     table = KeyedTable(spark, f"{folder}/table", BAND_KEYED).create()
     load_writes(data.writes, table)
-    replay = _messages(data, order="seq")
-    chain = LiveChain(spark, folder, data.models_path, table.location.path, BULK_SEGMENT_ROWS)
+    replay = _messages(data, in_order=True)
+    chain = LiveChain(spark, folder, data.models_path, table.location.path)
     return chain.catch_up(replay.source, replay.batch_limit)
 
 
@@ -76,7 +132,7 @@ def stream_bounded_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill for the scorer: crash before a written batch is confirmed, restart, and list every message."""
     data = Dataset(spark, data_dir)
     scorer = JournalScorer(spark, new_folder(spark, "scorer"), data.models_path)
-    _messages(data, order="seq", share=0.25).through_a_crash(scorer)
+    _messages(data, in_order=True, share=0.25).through_a_crash(scorer)
     return scorer.outcomes()
 
 
@@ -87,17 +143,16 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     return _messages(data).through(scorer).drop("batch_no")
 
 
-def stream_online_training(spark: SparkSession, data_dir: str, batch_rows: int = MESSAGES_PER_UPDATE) -> DataFrame:
-    """Score and learn in batches of a fixed length; gives each one's loss and accuracy against the frozen release's."""
+def stream_online_training(spark: SparkSession, data_dir: str, period: timedelta = LEARNING_PERIOD) -> DataFrame:
+    """Score and learn one period's messages at a time; gives each one's loss and accuracy, and the frozen release's."""
     data = Dataset(spark, data_dir)
-    learner = OnlineLearner(spark, new_folder(spark, "learner"), data.models_path)
-    return Replay.in_batches(data.messages, "seq", batch_rows).through(learner)
+    return replay_by_period(data.messages, OnlineLearner(spark, new_folder(spark, "learner"), data.models_path), period)
 
 
 def stream_publish_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the files as they arrive, through a crash and restart; gives each file's fate according to the log."""
     deliveries = Dataset(spark, data_dir).files
-    log = SegmentLog(spark, new_folder(spark, "messages"), TRACED_MESSAGE_SCHEMA).create(BULK_SEGMENT_ROWS)
+    log = ParquetLog(spark, new_folder(spark, "messages"), TRACED_MESSAGE_SCHEMA).create()
     publisher = FilePublisher(spark, new_folder(spark, "publisher"), log)
     manifest = Replay.of(deliveries.files(), deliveries.path, share=0.6, at_least=1).through_a_crash(publisher)
     published = log.read().groupBy("file_id").agg(F.count("*").alias("messages"))
@@ -112,12 +167,12 @@ def stream_publish_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message stream without its redeliveries."""
     job = events.FirstDeliveries(spark, new_folder(spark, "first-deliveries"))
-    return _messages(Dataset(spark, data_dir), order="seq").through(job)
+    return _messages(Dataset(spark, data_dir), in_order=True).through(job)
 
 
 def stream_band_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every write that moves an accident into a higher band."""
-    replay = _writes(Dataset(spark, data_dir), order="write_seq")
+    replay = _writes(Dataset(spark, data_dir), in_order=True)
     return replay.through(events.BandEscalations(spark, new_folder(spark, "escalations")))
 
 
@@ -155,7 +210,7 @@ def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's daily loss and accuracy on the severities that the messages carry."""
     data = Dataset(spark, data_dir)
     job = monitors.ModelAccuracy(spark, new_folder(spark, "accuracy"), data.models_path)
-    return _messages(data, order="seq").through(job)
+    return _messages(data, in_order=True).through(job)
 
 
 def stream_log_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Building and maintaining the predictions tables."""
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadband.jobs import tables
 from roadband.reports.deliveries import known_ids
@@ -10,9 +12,11 @@ from roadband.reports.message_log import unstored
 from roadband.sources import messages, records
 from roadband.sources.dataset import Dataset
 from roadband.sources.keyed_table import KeyedTable
-from roadband.sources.predictions import BAND_KEYED, ID_KEYED
+from roadband.sources.predictions import BAND_KEYED, ID_KEYED, REPORT_COLUMNS
 from roadband.workspace import materialize, new_folder
 
+AUDITED_AT = datetime(2024, 3, 15, tzinfo=UTC)
+
 
 def create_and_load_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up and load both layouts twice, as a redeployment would, and compare their rows per band.
@@ -22,10 +26,9 @@ def create_and_load_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     writes = Dataset(spark, data_dir).writes
     namespace, folder = f"accidents_{uuid.uuid4().hex}", new_folder(spark, "layouts")
     for _ in range(2):
-        created = tables.set_up(spark, namespace, folder)
-        tables.load_writes(writes, *created.values())
-    compared = tables.compare_layouts(writes, created[BAND_KEYED.name].read(), created[ID_KEYED.name].read())
-    result = materialize(compared, "layout-counts").rows
+        tables.load_writes(writes, *tables.set_up(spark, namespace, folder).values())
+    views = (spark.table(f"{namespace}.predictions_{layout.name}") for layout in (BAND_KEYED, ID_KEYED))
+    result = materialize(tables.compare_layouts(writes, *views), "layout-counts").rows
     spark.sql(f"DROP DATABASE {namespace} CASCADE")
     return result
 
@@ -34,7 +37,7 @@ def upsert_by_band_and_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the band-keyed table from the write log."""
     table = KeyedTable(spark, new_folder(spark, "by-band"), BAND_KEYED).create()
     tables.load_writes(Dataset(spark, data_dir).writes, table)
-    return table.read()
+    return table.read().select(BAND_KEYED.columns)
 
 
 def compact_writes_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +62,23 @@ def replay_unstored_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = KeyedTable(spark, new_folder(spark, "replayed"), BAND_KEYED).create()
     sent = materialize(messages.storable(data.messages), "storable").rows
-    tables.replay_lost(sent, unstored(sent, data.writes, data.stored), data.current_model(), table)
-    return table.read()
+    tables.replay_lost(sent, unstored(sent, data.stored, data.writes), data.current_model(), table)
+    return table.read().select(BAND_KEYED.columns)
+
+
+def repair_predictions_table(spark: SparkSession, data_dir: str, audited_at: datetime = AUDITED_AT) -> DataFrame:
+    """Audit the live table for lost accidents, let the writes sent since come in, and replay the lost ones into it."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "repaired")
+    table = KeyedTable(spark, f"{folder}/table", BAND_KEYED).create()
+    sent = materialize(messages.storable(data.messages), "storable").rows
+    is_early = F.coalesce(F.col("event_time") < F.lit(audited_at), F.lit(False))
+
+    tables.adopt(data.stored, table)
+    tables.load_writes(data.writes.where(is_early), table)
+    lost = tables.audit(sent, table, f"{folder}/unstored")
+    tables.load_writes(data.writes.where(~is_early), table)
+    repaired = tables.replay_lost(sent, lost, data.current_model(), table)
+    return repaired.select(*BAND_KEYED.key, *REPORT_COLUMNS, "outcome")
 
 
 def migrate_to_id_layout(spark: SparkSession, data_dir: str) -> DataFrame:

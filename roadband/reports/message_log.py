@@ -57,11 +57,12 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     return per_accident.where("deliveries > 1")
 
 
-def unstored(storable_messages: DataFrame, writes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The accidents with a storable message but no write and no stored row, and where in the log to replay them."""
+def unstored(storable_messages: DataFrame, stored: DataFrame, writes: DataFrame | None = None) -> DataFrame:
+    """The accidents with a storable message but no band-keyed row and no write, and where in the log to replay them."""
     sent = storable_messages.groupBy("accident_id").agg(
         F.count("*").alias("messages"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
-    unwritten = with_uuid(sent.join(writes.select("accident_id").distinct(), "accident_id", "left_anti"))
-    lost = unwritten.join(stored.select("accident_uuid").distinct(), "accident_uuid", "left_anti")
+    if writes is not None:
+        sent = sent.join(writes.select("accident_id").distinct(), "accident_id", "left_anti")
+    lost = with_uuid(sent).join(stored.select("accident_uuid").distinct(), "accident_uuid", "left_anti")
     return lost.select("accident_id", "accident_uuid", "messages", "first_seq", "last_seq")

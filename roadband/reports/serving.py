@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadband.functions.times import iso_text
 from roadband.operators.latest import first_rows, share
-from roadband.sources.predictions import REPORT_COLUMNS, band_keyed, id_keyed
+from roadband.sources.predictions import REPORT_COLUMNS, band_keyed, id_keyed, newest_first
 
 SUMMARY_ROWS, DETAIL_ROWS, PREVIEW_ROWS = 50, 100, 5
 
@@ -19,7 +19,7 @@ PANEL_SCHEMA = (
 
 def latest(table: DataFrame, count: int) -> DataFrame:
     """The rows written last, newest first."""
-    return first_rows(table, count, F.desc("write_seq"))
+    return first_rows(table, count, newest_first(table))
 
 
 def latest_summary(by_band: DataFrame, count: int = SUMMARY_ROWS) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from roadband.operators.latest import latest_per_key
-from roadband.sources.folders import Location, as_literal
-from roadband.sources.keyed_table import POSITION_BITS
+from roadband.sources.folders import PartFolder
+from roadband.workspace import as_literal
 
 STORE_SCHEMA = (
     "predicted_risk string, id string, timestamp timestamp, latitude double, longitude double, actual_severity int, "
@@ -33,15 +33,15 @@ class ExternalStore:
         self.format = format
         self.options = dict(options)
 
-    def deliver(self, rows: DataFrame, writer: str, batch_no: int) -> None:
+    def deliver(self, rows: DataFrame) -> None:
         """Send band-keyed rows, one per key. A failure is raised."""
         renamed = rows.selectExpr(*(f"{ours} AS {theirs}" for theirs, ours in STORE_COLUMNS.items()))
-        renamed.write.format(self.format).options(**self._write_options(writer, batch_no)).mode("append").save()
+        renamed.write.format(self.format).options(**self._write_options()).mode("append").save()
 
     def read(self) -> DataFrame:
         return self._rows().selectExpr(*(f"{theirs} AS {ours}" for theirs, ours in STORE_COLUMNS.items()))
 
-    def _write_options(self, writer: str, batch_no: int) -> dict[str, str]:
+    def _write_options(self) -> dict[str, str]:
         return self.options
 
     def _rows(self) -> DataFrame:
@@ -51,10 +51,12 @@ class ExternalStore:
 class FileStore(ExternalStore):
     """Files replace nothing, so each delivery gets a numbered folder below ``path``, and a key's last one counts."""
 
-    def _write_options(self, writer: str, batch_no: int) -> dict[str, str]:
-        folder = Location(self.spark, self.options["path"])
-        delivery = (folder.generation(writer) << POSITION_BITS) + batch_no
-        return self.options | {"path": f"{folder.path}/delivery={delivery}"}
+    def __init__(self, spark: SparkSession, format: str, options: Mapping[str, str]) -> None:
+        super().__init__(spark, format, options)
+        self._deliveries = PartFolder(spark, options["path"], STORE_SCHEMA, "delivery")
+
+    def _write_options(self) -> dict[str, str]:
+        return self.options | {"path": self._deliveries.part(self._deliveries.next_part()).path}
 
     def _rows(self) -> DataFrame:
         reader = self.spark.read.format(self.format).schema(f"{STORE_SCHEMA}, delivery bigint")

@@ -1,27 +1,19 @@
-"""Output folders that grow by whole parts, on any Hadoop file system with an atomic rename."""
+"""Folders of partitioned Parquet, on any Hadoop file system with an atomic rename."""
 
 import json
-import re
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import closing
+from collections.abc import Container, Iterable, Iterator
+from contextlib import closing, contextmanager
 from copy import copy
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadband.workspace import store
+from roadband.workspace import as_literal, new_folder, store
 
-PART_NAME = re.compile(r"(\d+)-(.+)")
-
-# How Hadoop prints the status of a file or folder.
-STATUS = re.compile(r"path=(.*?); isDirectory=(true|false)(?:; length=(\d+).*?)?; modification_time=(\d+)", re.DOTALL)
-
-
-def as_literal(path: str) -> str:
-    """The path with its wildcard characters escaped, since Spark's readers take every path for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+# The folders that this process made and may remove again. Nothing else is ever removed.
+_OWN_FOLDERS: set[str] = set()
 
 
 def as_pattern(path: str) -> str:
@@ -71,20 +63,30 @@ class Location:
         self._files.mkdirs(self._path)
 
     def names(self) -> list[str]:
-        """The names in this folder. They cross from the JVM as one string, which keeps long listings quick."""
+        """The names in this folder, if it exists. They cross from the JVM in one call rather than one each."""
+        if not self.exists():
+            return []
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
-        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        # The string reads "{folder/one,folder/two}".
-        return sorted(entry[:-1] for entry in listed.split(f"{self.uri()}/")[1:])
-
-    def files(self) -> Iterator[FileStatus]:
-        """Every file at or below this path, those that Spark's readers pass over included. One call per folder."""
-        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(self._files.listStatus(self._path))
-        for path, is_folder, length, modified in STATUS.findall(listed):
-            if is_folder == "true":
-                yield from Location(self.spark, path).files()
-            else:
-                yield FileStatus(path, int(length), int(modified))
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def values(self, column: str) -> list[str]:
+        """The values of the entries that are named ``column=value``."""
+        return [name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}=")]
+
+    def files(self, known: Container[str] = ()) -> Iterator[FileStatus]:
+        """The files at or below this path, hidden ones included, apart from those whose paths are ``known``."""
+        status, uri = self._files.getFileStatus(self._path), self.uri()
+        if not status.isDirectory():
+            yield FileStatus(uri, status.getLen(), status.getModificationTime())
+            return
+        for name in self.names():
+            if f"{uri}/{name}" not in known and (self / name).exists():
+                yield from (self / name).files(known)
+
+    def size(self) -> int:
+        """The bytes at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def starts_with(self, prefix: bytes) -> bool:
         with closing(self._files.open(self._path)) as file:
@@ -103,95 +105,139 @@ class Location:
 
         If the folder or the property is absent, it is created with the ``proposed`` value.
         """
-        prefix = f"_{name}="
-        found = [entry for entry in self.names() if entry.startswith(prefix)] if self.exists() else []
-        if found:
-            return found[0].removeprefix(prefix)
+        if found := self.values(f"_{name}"):
+            return found[0]
         if proposed is not None:
-            (self / f"{prefix}{proposed}").make_folder()
+            (self / f"_{name}={proposed}").make_folder()
         return proposed
 
-    def generation(self, writer: str, above: Callable[[], int] = lambda: 0) -> int:
-        """A writer's number. Its first call fixes one that is higher than any other writer's, and than ``above()``."""
-        name = f"writer-{writer}"
-        if self.setting(name) is None:
-            names = self.names() if self.exists() else []
-            taken = [int(entry.rpartition("=")[2]) for entry in names if entry.startswith("_writer-")]
-            self.setting(name, str(max([0, above(), *taken]) + 1))
-        return int(self.setting(name))
+    def read_partitions(self, names: Iterable[str], schema: str) -> DataFrame:
+        """The rows of these Parquet partitions. The schema includes the partition columns."""
+        paths = [as_literal(f"{self.path}/{name}") for name in names]
+        return self.spark.read.schema(schema).options(**{"basePath": self.path} if paths else {}).parquet(*paths)
 
-    def publish(self, name: str, write: Callable[["Location"], bool | None]) -> None:
-        """Have ``write`` fill a hidden folder, then give that its name, so readers see all of it or nothing.
+    @contextmanager
+    def draft(self) -> Iterator["Location"]:
+        """A new hidden path in this folder. What is written there is withdrawn unless :meth:`publish` is called."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        with _owned(draft):
+            yield draft
 
-        If the name is taken, an earlier attempt got through and stays. The write still runs, because a stateful
-        stream only saves its state when its batch is computed. It may return False to withdraw what it wrote.
+    def publish(self, target: "Location", temporary: bool = False) -> None:
+        """Give a finished draft its name, so that readers see all of it or nothing.
+
+        If the name is taken, an earlier attempt got through and stays. A ``temporary`` folder can be taken away again
+        with :meth:`remove_if_own`.
         """
-        draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
-        if write(draft) is False or target.exists():
-            self._files.delete(draft._path, True)
-        elif not self._files.rename(draft._path, target._path):
-            raise OSError(f"could not rename {draft.path} to {target.path}")
+        if target.exists():
+            return
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+        if temporary:
+            _OWN_FOLDERS.add(target.uri())
+
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this very process made it as a temporary one, and say whether it did."""
+        uri = self.uri()
+        if uri not in _OWN_FOLDERS:
+            return False
+        _OWN_FOLDERS.discard(uri)
+        return self._files.delete(self._path, True)
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
 
-class Part(NamedTuple):
-    number: int
-    label: str
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder, for a table that is needed only inside the ``with`` block."""
+    folder = Location(spark, new_folder(spark, purpose))
+    with _owned(folder):
+        yield folder.path
+
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.label}"
+@contextmanager
+def _owned(newly_named: Location) -> Iterator[None]:
+    _OWN_FOLDERS.add(newly_named.uri())
+    try:
+        yield
+    finally:
+        newly_named.remove_if_own()
 
 
 class PartFolder:
-    """A Parquet table made of numbered, immutable parts. It has one writer and any number of readers."""
+    """A Parquet table partitioned by a number, whose partitions are each written once. One writer writes at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str = "part") -> None:
         self.spark = spark
         self.location = Location(spark, path)
         self.schema = schema
-
-    def parts(self) -> list[Part]:
-        names = self.location.names() if self.location.exists() else []
-        return [Part(int(match[1]), match[2]) for match in map(PART_NAME.fullmatch, names) if match]
-
-    def next_part(self, label: str) -> Part:
-        return Part(max((part.number for part in self.parts()), default=-1) + 1, label)
-
-    def write_part(self, part: Part, rows: DataFrame, even_if_empty: bool = True) -> None:
-        def write(draft: Location) -> bool | None:
-            return rows.write.parquet(draft.path) if even_if_empty else store(rows, draft.path).size > 0
-
-        self.location.publish(part.name, write)
-
-    def read_parts(self, parts: list[Part]) -> DataFrame:
-        """The rows of these parts. Parts added later do not change the result."""
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.location.path}/{part.name}" for part in parts))
+        self.column = column
+        self._highest_seen: int | None = None
+
+    def part(self, number: int) -> Location:
+        return self.location / f"{self.column}={number}"
+
+    def parts(self) -> list[int]:
+        return sorted(map(int, self.location.values(self.column)))
+
+    def parts_after(self, number: int | None) -> list[int]:
+        """The parts that follow a known one. They are found without a listing, however many came before."""
+        if number is None or not self.part(number).exists():
+            return [part for part in self.parts() if number is None or part > number]
+        return list(takewhile(lambda part: self.part(part).exists(), count(number + 1)))
+
+    def next_part(self) -> int:
+        self._highest_seen = max(self.parts_after(self._highest_seen), default=self._highest_seen)
+        return 0 if self._highest_seen is None else self._highest_seen + 1
+
+    def write_part(
+        self, number: int, rows: DataFrame, even_if_empty: bool = True, temporary: bool = False, **options
+    ) -> None:
+        """The rows are computed even if the part exists, because only then does a stateful stream save its state."""
+        with self.location.draft() as draft:
+            if even_if_empty:
+                rows.write.options(**options).parquet(draft.path)
+            elif not store(rows, draft.path, options).size:
+                return
+            draft.publish(self.part(number), temporary)
+
+    def read_parts(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of these parts, with their numbers. Parts added later do not change the result."""
+        names = (f"{self.column}={number}" for number in numbers)
+        return self.location.read_partitions(names, f"{self.schema}, {self.column} bigint")
 
 
 class BatchOutput(PartFolder):
-    """What a stream wrote, one part per micro-batch. A batch that runs again after a crash is kept only once.
+    """What a stream wrote, partitioned by ``batch_no``. A batch that runs again after a crash is kept only once.
 
     Batch numbers belong to a checkpoint, so the folder must be kept or given up together with it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, f"{schema}, batch_no bigint")
+        super().__init__(spark, path, schema, "batch_no")
 
     def write(self, rows: DataFrame, batch_no: int, even_if_empty: bool = True) -> None:
-        numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        self.write_part(Part(batch_no, "batch"), numbered, even_if_empty)
+        self.write_part(batch_no, rows, even_if_empty)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self.read_parts(self.parts())
 
     def read_batch(self, batch_no: int) -> DataFrame:
-        return self.read_parts([part for part in self.parts() if part.number == batch_no]).drop("batch_no")
+        return self.read_parts([batch_no] if self.part(batch_no).exists() else []).drop("batch_no")
+
+
+class LatestOutput(BatchOutput):
+    """A result that every batch publishes whole. Older ones stay for a while, for readers that are still at them."""
+
+    KEPT_BATCHES = 100
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        self.write_part(batch_no, rows, temporary=True)
+        self.part(batch_no - self.KEPT_BATCHES).remove_if_own()
 
     def read_last(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest batch, or of the newest one before a given batch."""
-        earlier = [part for part in self.parts() if before is None or part.number < before]
-        return self.read_parts(earlier[-1:]).drop("batch_no")
+        """The rows of the newest batch, or of the one before a given batch."""
+        return self.read_batch((self.next_part() if before is None else before) - 1)

@@ -1,147 +1,259 @@
-"""Tables with a primary key on plain Parquet: the write with the highest version wins."""
+"""Tables with a primary key on plain Parquet, in which the last write wins.
 
+A write appends one partition, ``batches/turn=T/writer=W/batch_no=N``. The *turn* goes up whenever another writer takes
+over, so the last write to a key is the one with the highest turn, and within a turn the one with the highest position
+in its writer's own log. Reading keeps that row of each key.
+
+Compaction is a job of its own. It writes the current rows to ``compacted/``, bucketed and sorted by key, and so retires
+all that came before. A table takes one writer at a time, and any number of readers and a compaction beside it.
+"""
+
+import re
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadband.operators.latest import latest_per_key
-from roadband.sources.folders import Part, PartFolder
+from roadband.sources import catalog
+from roadband.sources.folders import Location
+
+ORIGIN_SCHEMA = "turn bigint, writer string"
 
-# A part holds one upsert, or stands for the parts from a given number up to its own. A snapshot stands for all of them.
-CHANGES, MERGED, SNAPSHOT = "changes", "merged-from-", "snapshot"
+BUCKET_BYTES, MAX_BUCKETS = 64 << 20, 100_000
 
-# This many parts of a tier are merged into one of the next. A row is so rewritten once per tier.
-TIER_PARTS = 8
+# A lookup of up to this many keys names them in a filter, with which Spark skips buckets and Parquet skips pages.
+FEW_KEYS = 500
 
-# A version holds its writer's generation above this many bits, and the writer's own position below them.
-POSITION_BITS = 48
+
+def write_order(position: str) -> str:
+    """SQL that orders the writes to a table. A row without a position was stored before any write was numbered."""
+    return f"struct({position} IS NOT NULL, turn, {position})"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a keyed table, which of them are its key, and which one orders the writes to a key."""
+    """The columns of a keyed table, which of them are its key (never null), and which orders one writer's writes."""
 
     name: str
     schema: str
     key: tuple[str, ...]
-    version: str
+    position: str
 
     @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def current_rows(self, writes: DataFrame) -> DataFrame:
-        """The table that these writes leave behind. A write replaces the whole row, nulls included."""
-        return latest_per_key(writes.select(self.columns), self.key, self.version).select(self.columns)
 
+@dataclass(frozen=True)
+class CompactionReport:
+    """How many files readers had to open before and after. ``expirable`` are retired folders that are still there."""
+
+    files_before: int
+    files_after: int
+    expirable: list[str]
+
+
+class _Batch(NamedTuple):
+    turn: int
+    batch_no: int
+    writer: str
+
+    @property
+    def folder(self) -> str:
+        return f"turn={self.turn}/writer={self.writer}/batch_no={self.batch_no}"
+
+
+class _Compacted(NamedTuple):
+    """The table as it stood after a batch."""
+
+    turn: int
+    batch_no: int
+    buckets: int
 
-class KeyedTable(PartFolder):
-    """A table that takes upserts at the cost of the batch, not of the table.
+    @property
+    def folder(self) -> str:
+        return f"turn-{self.turn}-batch-{self.batch_no}-buckets-{self.buckets}"
 
-    An upsert adds a part with one row per key, and reading keeps each key's highest version. Applying a batch
-    twice or out of order therefore changes nothing. Parts of like size are merged as they pile up, so that the number
-    to be read grows with the logarithm of the upserts. Merged parts stay on disk for the readers that still use them.
-    """
+
+class KeyedTable:
+    """A table that takes upserts at the cost of the batch, not of the table."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
-        super().__init__(spark, path, layout.schema)
+        self.spark = spark
+        self.location = Location(spark, path)
         self.layout = layout
+        self._key = list(layout.key)
+        self._batches, self._compacted = self.location / "batches", self.location / "compacted"
+        self._last_written: _Batch | None = None
 
     def create(self) -> "KeyedTable":
         """Make the table if it is absent. Existing rows stay, and a table of another layout is an error."""
         self._check_layout(self.location.setting("layout", self.layout.name))
         return self
 
-    def first_version(self, writer: str) -> int:
-        """What a writer adds to its positions, so that it overrules all that the table held when it first came."""
-
-        def highest_generation() -> int:
-            parts = self.live_parts()
-            highest = self.read_parts(parts).agg(F.max(self.layout.version)).first()[0] if parts else None
-            return (highest or 0) >> POSITION_BITS
-
-        return self.location.generation(writer, highest_generation) << POSITION_BITS
+    def upsert(self, writes: DataFrame, writer: str | None = None, batch_no: int = 0) -> None:
+        """Replace whole rows, nulls included, whatever other writers have stored under their keys.
 
-    def upsert(self, writes: DataFrame) -> None:
-        self.write_part(self.next_part(CHANGES), self.layout.current_rows(writes), even_if_empty=False)
-        while len(newest := self.live_parts()[-TIER_PARTS:]) == TIER_PARTS and _tier(newest[0]) <= _tier(newest[-1]):
-            self.write_part(Part(newest[-1].number, f"{MERGED}{_first_number(newest[0])}"), self._merge(newest))
-        self._refresh_catalog()
+        A named ``writer`` gives its batches rising numbers, and one that it sends again changes nothing. As long as
+        its turn lasts, its writes may come in any order. Without a name, the writes are a turn of their own.
+        """
+        if writer is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", writer):
+            raise ValueError(f"a writer's name is made of letters, digits, hyphens and underscores, not {writer!r}")
+        position = f"coalesce({self.layout.position}, {-(2**63)}L)"
+        with self._batches.draft() as draft:
+            latest_per_key(writes.select(self.layout.columns), self._key, position).write.parquet(draft.path)
+            # The turn is taken only now, so a long load comes after all that a live scorer has written meanwhile.
+            batch = self._batch_of(writer, batch_no) if writer else _Batch(self.last_turn() + 1, 0, uuid.uuid4().hex)
+            draft.publish(self._batches / batch.folder, temporary=True)
+        self._last_written = batch
+        self._update_catalog()
+
+    def last_turn(self) -> int:
+        """The turn of the newest write, from 1; 0 if there was none."""
+        return max([0, *map(int, self._batches.values("turn")), *(state.turn for state in self._compactions())])
 
     def read(self) -> DataFrame:
-        """One row per key, as of now."""
+        """One row per key, as of now, with the ``turn`` and the ``writer`` that it comes from."""
         self._check_layout(self.location.require("table").setting("layout"))
-        return self._merge(self.live_parts())
-
-    def compact(self) -> None:
-        """Add a snapshot that stands for all parts so far. Safe beside a running writer."""
-        parts = self.live_parts()
-        if len(parts) > 1:
-            self.write_part(Part(parts[-1].number, SNAPSHOT), self._merge(parts))
-            self._refresh_catalog()
-
-    def live_parts(self) -> list[Part]:
-        """The fewest parts that stand for all, oldest first. The others can be expired."""
-        live = []
-        for part in sorted(self.parts(), key=lambda part: (-part.number, _first_number(part))):
-            if not live or _first_number(part) < _first_number(live[-1]):
-                live.append(part)
-        return live[::-1]
+        return self._rows(*self._live())
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of these keys, which should be cheap to read and each given once."""
+        compacted, batches = self._live()
+        keys, rows = keys.select(self._key), self._read_batches(batches)
+        found = rows.join(keys, self._key, "left_semi")
+        if compacted:
+            stored, some = self.spark.table(self._catalog_name(compacted)), keys.limit(FEW_KEYS + 1).collect()
+            if len(some) <= FEW_KEYS:
+                stored = stored.where(F.col(self._key[-1]).isin([key[-1] for key in some]))
+            found = found.unionByName(stored.join(keys, self._key, "left_semi"))
+        return self._last_writes(found)
+
+    def compact(self, spare_readers: bool = False) -> CompactionReport:
+        """Rewrite the current rows as few large files, and retire the files that these replace.
+
+        No row changes, nor does the order of the writes. Until the new files are complete, nobody sees them, so an
+        interrupted compaction can simply be run again. Retired folders are never read again. Those that this process
+        wrote are removed, with ``spare_readers`` only by the next compaction, so that running queries can finish.
+        Those of earlier runs are not the library's to remove, and are reported as ``expirable``.
+        """
+        self._remove_retired()
+        compacted, batches = self._live()
+        rows = self._rows(compacted, batches)
+        files_before = len(rows.inputFiles())
+        if batches:
+            buckets = min(max(ceil(self._bytes(compacted, batches) / BUCKET_BYTES), 1), MAX_BUCKETS)
+            with self._compacted.draft() as draft:
+                catalog.write_buckets(rows, draft, self._key, buckets)
+                draft.publish(self._compacted / _Compacted(*batches[-1][:2], buckets).folder, temporary=True)
+            self._update_catalog()
+        expirable = [folder.path for folder in self._retired()] if spare_readers else self._remove_retired()
+        return CompactionReport(files_before, len(self.read().inputFiles()), expirable)
 
     def register(self, name: str) -> None:
-        """Offer the table to SQL users: ``name`` is a view of the current rows over ``name_live`` and ``name_parts``.
+        """Offer the current rows to SQL users as the view ``name``, over the partitioned table ``name_batches``.
 
-        Every writer that shares the catalog keeps the views on the live parts. Like any file table, ``name_parts``
-        needs a ``REFRESH TABLE`` to see what other sessions have written since.
+        Writers and compactions that share the catalog keep both up to date. After any others, register again.
         """
-        if not self.spark.catalog.tableExists(f"{name}_parts"):
-            self.spark.catalog.createTable(
-                f"{name}_parts",
-                path=self.location.uri(),
-                source="parquet",
-                schema=StructType.fromDDL(self.schema),
-                recursiveFileLookup="true",
-            )
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name}_batches ({self.layout.schema}, {ORIGIN_SCHEMA}, batch_no bigint)"
+            " USING parquet PARTITIONED BY (turn, writer, batch_no) LOCATION :folder",
+            {"folder": self._batches.uri()},
+        )
         (self.location / f"_view={name}").make_folder()
-        self._refresh_catalog()
-        key, version = ", ".join(self.layout.key), self.layout.version
-        columns = ", ".join(
-            column if column in self.layout.key else f"max_by({column}, {version}) AS {column}"
-            for column in self.layout.columns
+        self._update_catalog()
+
+    def _batch_of(self, writer: str, batch_no: int) -> _Batch:
+        """A writer stays in its turn until another one comes. A repeated batch belongs to the turn that it had."""
+        last = self._last_written
+        if last and last.writer == writer and not (self._batches / f"turn={last.turn + 1}").exists():
+            return _Batch(last.turn, batch_no, writer)
+        current = self.last_turn()
+        own = (turn for turn in range(current, 0, -1) if (self._batches / f"turn={turn}/writer={writer}").exists())
+        resumed = _Batch(next(own, -1), batch_no, writer)
+        if resumed.turn == current or (self._batches / resumed.folder).exists():
+            return resumed
+        return _Batch(current + 1, batch_no, writer)
+
+    def _compactions(self) -> list[_Compacted]:
+        names = (name for name in self._compacted.names() if name.startswith("turn-"))
+        return sorted(_Compacted(*map(int, name.split("-")[1::2])) for name in names)
+
+    def _batches_from(self, first_turn: int) -> list[_Batch]:
+        return sorted(
+            _Batch(int(turn), int(batch_no), writer)
+            for turn in self._batches.values("turn")
+            if int(turn) >= first_turn
+            for writer in (self._batches / f"turn={turn}").values("writer")
+            for batch_no in (self._batches / f"turn={turn}/writer={writer}").values("batch_no")
         )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {name}_live GROUP BY {key}")
-
-    def _refresh_catalog(self) -> None:
-        """The view skips the files of superseded parts. It takes any later part, so it is right even when stale."""
-        views = [entry.removeprefix("_view=") for entry in self.location.names() if entry.startswith("_view=")]
-        for name in (name for name in views if self.spark.catalog.tableExists(f"{name}_parts")):
-            live, part = self.live_parts(), "regexp_extract(_metadata.file_path, '([^/]+)/[^/]+$')"
-            listed = ", ".join(f"'{part.name}'" for part in live) or "''"
-            later = Part(live[-1].number + 1 if live else 0, "").name
-            rows = f"SELECT * FROM {name}_parts WHERE {part} IN ({listed}) OR {part} >= '{later}'"
-            self.spark.catalog.refreshTable(f"{name}_parts")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name}_live AS {rows}")
-
-    def _merge(self, parts: list[Part]) -> DataFrame:
-        rows = self.read_parts(parts)
-        return self.layout.current_rows(rows) if len(parts) > 1 else rows
+
+    def _live(self) -> tuple[_Compacted | None, list[_Batch]]:
+        """The newest compaction and the batches since."""
+        compacted = max(self._compactions(), default=None)
+        covered = compacted[:2] if compacted else (0, 0)
+        return compacted, [batch for batch in self._batches_from(covered[0]) if batch[:2] > covered]
+
+    def _retired(self) -> list[Location]:
+        *older, newest = self._compactions() or [_Compacted(0, 0, 0)]
+        batches = [self._batches / batch.folder for batch in self._batches_from(0) if batch[:2] <= newest[:2]]
+        return batches + [self._compacted / compacted.folder for compacted in older]
+
+    def _remove_retired(self) -> list[str]:
+        for compacted in self._compactions()[:-1]:
+            catalog.forget_buckets(self._compacted / compacted.folder)
+        return [folder.path for folder in self._retired() if not folder.remove_if_own()]
+
+    def _bytes(self, compacted: _Compacted | None, batches: list[_Batch]) -> int:
+        stored = (self._compacted / compacted.folder).size() if compacted else 0
+        return stored + sum((self._batches / batch.folder).size() for batch in batches)
+
+    def _rows(self, compacted: _Compacted | None, batches: list[_Batch]) -> DataFrame:
+        """Compacted rows stay in their buckets unless a batch has their key, or the batches outweigh them."""
+        recent = self._read_batches(batches)
+        if not compacted:
+            return self._last_writes(recent) if len(batches) > 1 else recent
+        stored = self.spark.table(self._catalog_name(compacted))
+        if not batches:
+            return stored
+        if self._bytes(None, batches) > self._bytes(compacted, []):
+            return self._last_writes(stored.unionByName(recent))
+        kept, rivals = (stored.join(recent.select(self._key), self._key, how) for how in ("left_anti", "left_semi"))
+        return self._last_writes(rivals.unionByName(recent)).unionByName(kept)
+
+    def _last_writes(self, rows: DataFrame) -> DataFrame:
+        last = latest_per_key(rows, self._key, write_order(self.layout.position))
+        return last.select(*self.layout.columns, "turn", "writer")
+
+    def _read_batches(self, batches: list[_Batch]) -> DataFrame:
+        schema = f"{self.layout.schema}, {ORIGIN_SCHEMA}, batch_no bigint"
+        return self._batches.read_partitions((batch.folder for batch in batches), schema).drop("batch_no")
+
+    def _catalog_name(self, compacted: _Compacted) -> str:
+        schema = f"{self.layout.schema}, {ORIGIN_SCHEMA}"
+        return catalog.declare_buckets(self._compacted / compacted.folder, schema, self._key, compacted.buckets)
+
+    def _update_catalog(self) -> None:
+        """In this order, the view is right after every step."""
+        for name in self.location.values("_view"):
+            if self.spark.catalog.tableExists(table := f"{name}_batches"):
+                compacted, batches = self._live()
+                catalog.add_partitions(self.spark, table, [batch.folder for batch in batches])
+                self._define_view(name, [table, self._catalog_name(compacted)] if compacted else [table])
+                catalog.keep_partitions(self.spark, table, [batch.folder for batch in batches])
+
+    def _define_view(self, name: str, tables: list[str]) -> None:
+        columns, order = [*self.layout.columns, "turn", "writer"], write_order(self.layout.position)
+        writes = " UNION ALL ".join(f"SELECT {', '.join(columns)} FROM {table}" for table in tables)
+        last = ", ".join(column if column in self._key else f"max_by({column}, {order}) {column}" for column in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {last} FROM ({writes}) GROUP BY ALL")
 
     def _check_layout(self, found: str | None) -> None:
         if found != self.layout.name:
             raise ValueError(f"the table at {self.location.path} has layout {found}, not {self.layout.name}")
-
-
-def _first_number(part: Part) -> int:
-    if part.label.startswith(MERGED):
-        return int(part.label.removeprefix(MERGED))
-    return 0 if part.label == SNAPSHOT else part.number
-
-
-def _tier(part: Part) -> int:
-    upserts, tier = part.number - _first_number(part) + 1, 0
-    while upserts >= TIER_PARTS:
-        upserts, tier = upserts // TIER_PARTS, tier + 1
-    return tier

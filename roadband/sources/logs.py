@@ -1,9 +1,9 @@
-"""Ordered logs that can be read in bounded batches: folders of Parquet segments, and Kafka topics."""
+"""Logs of messages or writes: folders of plain Parquet in which a column holds the order, and Kafka topics."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from math import ceil
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +11,29 @@ from pyspark.sql.streaming import DataStreamReader
 
 from roadband.operators.ordered import numbered
 from roadband.session import task_slots
-from roadband.sources.folders import Part, PartFolder, as_literal, as_pattern
-from roadband.sources.manifest import enter_parts
+from roadband.sources.folders import Location, PartFolder, as_pattern
+from roadband.workspace import as_literal, store
 
 MESSAGE_SCHEMA = "seq bigint, received_at timestamp, payload binary"
 
 DEFAULT_BATCH_LIMIT = 100
 
-# For logs that are filled and drained in bulk, where files of a hundred rows would be far too many.
-BULK_SEGMENT_ROWS = 500_000
+# About how many rows a file of a log holds. Readers choose the length of their batches regardless.
+FILE_ROWS = 500_000
 
-# A segment of fewer rows is not worth a task of its own.
-USEFUL_SEGMENT_ROWS = 2000
+ROWS_WORTH_A_TASK = 2000
 
 # Spark forgets, and so ignores, files that are much older than the newest one. No input here is ever too old.
 NO_FILE_AGE_LIMIT = "36500d"
 
 
+class Sending(NamedTuple):
+    """A batch of a named sender, which numbers its batches in rising order."""
+
+    sender: str
+    batch_no: int
+
+
 class StreamSource(Protocol):
     def stream(self, batch_limit: int | None) -> DataFrame:
         """The source from its beginning, at most ``batch_limit`` rows per micro-batch."""
@@ -35,7 +41,7 @@ class StreamSource(Protocol):
 
 class MessageSink(Protocol):
     def send(
-        self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None, payload: Column | None = None
+        self, rows: DataFrame, order: Sequence[str] = (), once_as: Sending | None = None, payload: Column | None = None
     ) -> None:
         """Add a message per row, so that those of each ``accident_id`` arrive in the given order.
 
@@ -50,114 +56,140 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge=NO_FILE_AGE_LIMIT, **limit)
 
 
+def stream_of_parts(folder: PartFolder) -> DataFrame:
+    """A stream whose every batch holds the parts that are new."""
+    return file_stream(folder.spark, None).schema(folder.schema).parquet(as_literal(folder.location.path))
+
+
 @dataclass(frozen=True)
-class Segments:
-    """Parquet files of at most ``segment_rows`` rows each. Spark counts files, so that bound makes it count rows."""
+class TableFiles:
+    """A table's own files of at most ``file_rows`` rows each, for jobs that take their input in any order."""
 
     spark: SparkSession
     path: str
     schema: str
-    segment_rows: int
+    file_rows: int
 
-    def stream(self, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
-        files = _segments_per_batch(batch_limit, self.segment_rows)
+    def stream(self, batch_limit: int | None) -> DataFrame:
+        files = None if batch_limit is None else batch_limit // self.file_rows
         return file_stream(self.spark, files).schema(self.schema).parquet(as_pattern(self.path))
 
 
-class SegmentLog(PartFolder):
-    """A log kept as segments, which streams take in the order of its manifest. That holds absolute paths."""
+class ArchivedLog:
+    """Any finished Parquet table whose first column is a position, read as a log of a single part."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA) -> None:
-        if as_literal(str(path)) != str(path):
-            raise ValueError(f"Spark would take {path} for a pattern, and ignore the order of a log there")
-        super().__init__(spark, path, schema)
+        self.spark = spark
+        self.location = Location(spark, path)
+        self.schema = schema
+        self.position = schema.split()[0]
 
-    def create(self, segment_rows: int = DEFAULT_BATCH_LIMIT) -> "SegmentLog":
-        """Make the log if it is absent, or finish an interrupted append. An existing log keeps its segment length."""
-        self.location.setting("segment_rows", str(segment_rows))
-        self._entered_parts()
-        return self
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(as_literal(self.location.require("log").path))
 
-    @property
-    def segment_rows(self) -> int:
-        rows = self.location.setting("segment_rows")
-        if rows is None:
-            raise FileNotFoundError(f"no log at {self.location.path}")
-        return int(rows)
+    def parts_after(self, number: int | None) -> list[int]:
+        return [0] if number is None else []
 
-    def append(self, rows: DataFrame, label: str = "rows") -> None:
-        """Add rows. A stream takes them as they stand: partition by partition, row by row."""
-        writer = rows.write.option("maxRecordsPerFile", self.segment_rows)
-        self.location.publish(self.next_part(label).name, lambda draft: writer.parquet(draft.path))
-        self._entered_parts()
+    def read_parts(self, numbers: Iterable[int]) -> DataFrame:
+        return self.read()
 
-    def append_once(self, rows: DataFrame, order: str, once_as: str) -> None:
-        """Add rows in the order of a unique column. A repeated call with the same ``once_as`` adds nothing."""
-        if not any(part.label == once_as for part in self._entered_parts()) and (count := rows.count()):
-            self.append(rows.repartitionByRange(self._partitions(count), order).sortWithinPartitions(order), once_as)
 
-    def send(
-        self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None, payload: Column | None = None
+class ParquetLog(PartFolder):
+    """A log that grows by one partition per append. Its order lies in ``position``, by default the first column.
+
+    Neither file times nor paths matter, so it can be copied, and anything that reads Parquet can read it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA, position: str | None = None):
+        super().__init__(spark, path, schema)
+        self.position = position or schema.split()[0]
+        # Each sender's last batch, and the newest part with its last position, as far as they are known.
+        self._sent: dict[str, int] = {}
+        self._end = -1, 0
+
+    def create(self) -> "ParquetLog":
+        """Make the log if it is absent."""
+        self.location.make_folder()
+        return self
+
+    def read(self) -> DataFrame:
+        self.location.require("log")
+        return self.read_parts(self.parts()).drop(self.column)
+
+    def append(self, rows: DataFrame, once_as: Sending | None = None) -> None:
+        """Add rows whose positions lie above all that the log holds. Readers see all of them or none."""
+        ends = {"first": F.min(self.position), "last": F.max(self.position)}
+        with self.location.draft() as draft:
+            written = store(rows, draft.path, {"maxRecordsPerFile": 2 * FILE_ROWS}, **ends)
+            if not written.size:
+                return
+            number = self.next_part()
+            if number and written.measures["first"] <= self._last_position():
+                raise ValueError(f"readers of {self.location.path} may be past position {written.measures['first']}")
+            if once_as:
+                draft.setting(once_as.sender, str(once_as.batch_no))
+            draft.publish(self.part(number))
+        self._end = number, written.measures["last"]
+        self._sent.update([once_as] if once_as else [])
+
+    def append_in_order(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        once_as: Sending | None = None,
+        finish: Callable[[DataFrame], DataFrame] = lambda positioned: positioned,
     ) -> None:
-        """Give messages the next positions and add them.
+        """Give rows the next positions, by columns that tell them apart, and add what ``finish`` makes of them.
 
-        The columns of ``order`` are kept for tracing. A repeated call with the same ``once_as`` adds nothing.
+        Without an ``order`` they are numbered as they stand. A batch that was sent before adds nothing.
         """
-        parts = self._entered_parts()
-        if any(part.label == once_as for part in parts):
+        if once_as and self._last_batch_of(once_as.sender) >= once_as.batch_no:
             return
         if order:
-            messages = messages.repartitionByRange(self._partitions(messages.count()), *order)
-            messages = messages.sortWithinPartitions(*order)
-        with numbered(messages, "seq", first=self._last_seq(parts) + 1) as positioned:
-            sent = _with_payload(positioned, payload).withColumn("received_at", F.current_timestamp())
-            kept = dict.fromkeys(["seq", "received_at", "payload", *order])
-            self.append(sent.select(*kept), once_as or "messages")
-
-    def read(self) -> DataFrame:
-        return self.read_parts(self.parts())
+            rows = rows.repartitionByRange(_partitions(rows), *order).sortWithinPartitions(*order)
+        with numbered(rows, self.position, first=self._last_position() + 1) as positioned:
+            self.append(finish(positioned), once_as)
 
-    def stream(self, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
-        files = _segments_per_batch(batch_limit, self.segment_rows)
-        return file_stream(self.spark, files).schema(self.schema).parquet(self.location.path)
+    def send(
+        self, rows: DataFrame, order: Sequence[str] = (), once_as: Sending | None = None, payload: Column | None = None
+    ) -> None:
+        """Add a message per row. The columns of ``order`` are kept for tracing."""
 
-    def _entered_parts(self) -> list[Part]:
-        """The parts, once the manifest has them all. A writer may have stopped between adding and entering one."""
-        parts = self.parts()
-        enter_parts(self.location, parts)
-        return parts
+        def as_messages(positioned: DataFrame) -> DataFrame:
+            sent = _with_payload(positioned, payload).withColumn("received_at", F.current_timestamp())
+            return sent.select(*dict.fromkeys(["seq", "received_at", "payload", *order]))
 
-    def _partitions(self, rows: int) -> int:
-        """Every partition ends in a short segment, which wastes room in a reader's batch. So there should be few."""
-        return max(_useful_tasks(self.spark, rows), ceil(rows / BULK_SEGMENT_ROWS))
+        self.append_in_order(rows, order, once_as, as_messages)
 
-    def _last_seq(self, parts: list[Part]) -> int:
-        highest = (self.read_parts([part]).agg(F.max("seq")).first()[0] for part in reversed(parts))
-        return next((seq for seq in highest if seq is not None), 0)
+    def _last_batch_of(self, sender: str) -> int:
+        """A part names the batch that it came from, so a restarted sender looks back as far as its last one."""
+        if sender not in self._sent:
+            batches = (self.part(number).setting(sender) for number in reversed(self.parts()))
+            self._sent[sender] = int(next(filter(None, batches), -1))
+        return self._sent[sender]
 
+    def _last_position(self) -> int:
+        newest = self.next_part() - 1
+        if newest != self._end[0]:
+            self._end = newest, self.read_parts([newest]).agg(F.max(self.position)).first()[0]
+        return self._end[1]
 
-def import_log(table: DataFrame, path: str, batch_limit: int, order: str | None = None) -> SegmentLog:
-    """Copy an archived table into a log, cut so that a batch of this limit keeps every task slot busy.
 
-    With ``order``, the table must come straight from Parquet. A log that is already filled is left as it is, so that
-    an interrupted replay resumes on the same segments.
-    """
-    spark = table.sparkSession
-    log = SegmentLog(spark, path, table.schema.toDDL()).create(batch_limit // _useful_tasks(spark, batch_limit))
-    if not log.parts():
-        log.append(_sorted(table, order) if order else table)
-    return log
+OrderedLog = ParquetLog | ArchivedLog
+Source = OrderedLog | StreamSource
 
 
-def import_in_batches(table: DataFrame, path: str, batch_rows: int, order: str) -> SegmentLog:
-    """Copy an archived table into a new log whose every batch but the last holds exactly ``batch_rows`` rows.
+def import_log(table: DataFrame, path: str, position: str | None = None) -> ParquetLog:
+    """Copy a table that comes straight from Parquet into a log, sorted, so that a batch finds its rows in few files.
 
-    The batches follow ``order``, a unique column, and so are the same on any cluster.
+    A log that is already filled is left as it is.
     """
-    log = SegmentLog(table.sparkSession, path, table.schema.toDDL()).create(batch_rows)
-    with numbered(table.orderBy(order), "_place", first=0) as placed:
-        whole_batches = placed.repartitionByRange(F.floor(F.col("_place") / batch_rows))
-        log.append(whole_batches.sortWithinPartitions("_place").drop("_place"))
+    log = ParquetLog(table.sparkSession, path, table.schema.toDDL(), position).create()
+    if not log.parts():
+        # The place in the file tells rows of one position apart, so that a flood of them can span several partitions.
+        placed = table.withColumn("_copy", F.col("_metadata.row_index"))
+        spread = placed.repartitionByRange(_partitions(table), log.position, "_copy")
+        log.append(spread.drop("_copy").sortWithinPartitions(log.position))
     return log
 
 
@@ -177,10 +209,10 @@ class KafkaTopic:
         return self.as_messages(self.spark.readStream.format("kafka").options(**self.read_options(batch_limit)).load())
 
     def send(
-        self, messages: DataFrame, order: Sequence[str] = (), once_as: str | None = None, payload: Column | None = None
+        self, rows: DataFrame, order: Sequence[str] = (), once_as: Sending | None = None, payload: Column | None = None
     ) -> None:
         """Send the messages. Kafka delivers at least once, whatever ``once_as`` is; upserts absorb the repeats."""
-        ordered = messages.repartition("accident_id").sortWithinPartitions(*order) if order else messages
+        ordered = rows.repartition("accident_id").sortWithinPartitions(*order) if order else rows
         records = _with_payload(ordered, payload).selectExpr("accident_id AS key", "payload AS value")
         records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.topic).save()
 
@@ -210,17 +242,7 @@ def _with_payload(messages: DataFrame, payload: Column | None) -> DataFrame:
     return messages if payload is None else messages.withColumn("payload", payload)
 
 
-def _segments_per_batch(batch_limit: int | None, segment_rows: int) -> int | None:
-    if batch_limit is not None and batch_limit < segment_rows:
-        raise ValueError(f"these segments need a batch limit of {segment_rows} or more, not {batch_limit}")
-    return None if batch_limit is None else batch_limit // segment_rows
-
-
-def _useful_tasks(spark: SparkSession, rows: int) -> int:
-    return max(1, min(rows // USEFUL_SEGMENT_ROWS, task_slots(spark)))
-
-
-def _sorted(table: DataFrame, order: str) -> DataFrame:
-    # The place in the file tells copies of a row apart, so that a flood of them can span several partitions.
-    spread = table.withColumn("_copy", F.col("_metadata.row_index")).repartitionByRange(order, "_copy")
-    return spread.drop("_copy").sortWithinPartitions(order)
+def _partitions(rows: DataFrame) -> int:
+    """A task writes one file, so there are as many as the rows fill, or as keep the task slots usefully busy."""
+    count = rows.count()
+    return max(1, ceil(count / FILE_ROWS), min(count // (5 * ROWS_WORTH_A_TASK), task_slots(rows.sparkSession)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadband.functions.keys import accident_uuid
 from roadband.operators.latest import latest_per_key, log_tail
 from roadband.sources.folders import Location
-from roadband.sources.keyed_table import KeyedTable, Layout
+from roadband.sources.keyed_table import KeyedTable, Layout, write_order
 
 REPORT_SCHEMA = "accident_time timestamp, latitude double, longitude double, actual_severity int, event_time timestamp"
 WRITE_SCHEMA = f"write_seq bigint, accident_id string, predicted_risk string, risk_value double, {REPORT_SCHEMA}"
@@ -20,7 +20,7 @@ BAND_KEYED = Layout(
     name="by_band",
     schema=f"predicted_risk string, accident_uuid string, write_seq bigint, {REPORT_SCHEMA}",
     key=("predicted_risk", "accident_uuid"),
-    version="write_seq",
+    position="write_seq",
 )
 
 # One row per accident, with its id as text and its risk value.
@@ -28,7 +28,7 @@ ID_KEYED = Layout(
     name="by_id",
     schema=f"accident_id string, write_seq bigint, predicted_risk string, risk_value double, {REPORT_SCHEMA}",
     key=("accident_id",),
-    version="write_seq",
+    position="write_seq",
 )
 
 # The id-keyed layout with the likeliest severity as well, for tables on which a model is to be judged.
@@ -36,9 +36,6 @@ GRADED = replace(ID_KEYED, name="by_id_graded", schema=f"{ID_KEYED.schema}, pred
 
 LAYOUTS = {layout.name: layout for layout in (BAND_KEYED, ID_KEYED)}
 
-# The version of rows that were stored before writes were numbered: any write replaces them.
-BEFORE_ALL_WRITES = -(2**63)
-
 
 def open_table(spark: SparkSession, path: str) -> KeyedTable:
     """An existing predictions table, in the layout that it was created with."""
@@ -48,10 +45,14 @@ def open_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, LAYOUTS[name])
 
 
-def as_writes(scored: DataFrame, first_version: int = 0) -> DataFrame:
-    """Scored messages as writes, whose versions count their positions in the log on from ``first_version``."""
-    renamed = scored.withColumnsRenamed({"seq": "write_seq", "severity": "actual_severity"})
-    return renamed.withColumn("write_seq", F.col("write_seq") + first_version)
+def as_writes(scored: DataFrame) -> DataFrame:
+    """Scored messages as writes, which keep their positions in the message log."""
+    return scored.withColumnsRenamed({"seq": "write_seq", "severity": "actual_severity"})
+
+
+def newest_first(rows: DataFrame) -> Column:
+    """The order of the writes: by turn and position in a keyed table, and by position alone in a single log."""
+    return F.expr(write_order("write_seq") if "turn" in rows.columns else "write_seq").desc()
 
 
 def with_uuid(writes: DataFrame) -> DataFrame:

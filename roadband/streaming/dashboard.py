@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from roadband.model.bundle import load_current
 from roadband.model.scoring import predict, probabilities
 from roadband.operators.latest import first_rows, latest_per_key, log_tail, share
-from roadband.operators.skew import thin_out
 from roadband.reports.serving import PANEL_SCHEMA, SUMMARY_ROWS, panels
-from roadband.sources.folders import BatchOutput
-from roadband.sources.logs import BULK_SEGMENT_ROWS, SegmentLog
-from roadband.sources.messages import storable
-from roadband.sources.predictions import BAND_KEYED, with_uuid
+from roadband.sources.folders import LatestOutput, PartFolder
+from roadband.sources.keyed_table import write_order
+from roadband.sources.logs import stream_of_parts
+from roadband.sources.messages import latest_per_accident, storable
+from roadband.sources.predictions import BAND_KEYED, newest_first, with_uuid
 from roadband.streaming.job import StreamJob
-from roadband.streaming.state import first_seen, touched_keys, with_remembered_band
+from roadband.streaming.state import LastBands, first_seen, touched_keys
 from roadband.workspace import cached
 
 POINT_SCHEMA = (
@@ -24,6 +24,9 @@ POINT_SCHEMA = (
     "accident_time timestamp, actual_severity int"
 )
 
+# The turn that ranks the writes of a log above every stored row.
+AFTER_ALL_TURNS = 2**62
+
 
 class LiveBandCounts(StreamJob):
     """Rows per band of the band-keyed table, from a stream of writes on top of the rows that are already stored."""
@@ -33,13 +36,13 @@ class LiveBandCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame) -> None:
         super().__init__(spark, folder)
         schema = "predicted_risk string, stored_rows bigint, new_rows bigint, share double"
-        self.counts = BatchOutput(spark, f"{folder}/counts", schema)
+        self.counts = LatestOutput(spark, f"{folder}/counts", schema)
 
         # The stored keys enter the state with the first batch, so that later batches never read the table.
         self._stored_keys = _as_first_batch(stored.select(*BAND_KEYED.key), f"{folder}/stored-keys")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        stored = self._stored_keys.stream(batch_limit=None).withColumn("is_write", F.lit(False))
+        stored = stream_of_parts(self._stored_keys).withColumn("is_write", F.lit(False))
         written = with_uuid(stream).select(*BAND_KEYED.key, F.lit(True).alias("is_write"))
         return first_seen(stored.unionByName(written), BAND_KEYED.key, F.bool_and("is_write").alias("only_written"))
 
@@ -64,13 +67,16 @@ class LiveDashboard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.panels = BatchOutput(spark, f"{folder}/panels", PANEL_SCHEMA)
-        self._newest = BatchOutput(spark, f"{folder}/newest", BAND_KEYED.schema)
-        self._stored = _as_first_batch(stored.select(BAND_KEYED.columns), f"{folder}/stored")
+        self.panels = LatestOutput(spark, f"{folder}/panels", PANEL_SCHEMA)
+        self._newest = LatestOutput(spark, f"{folder}/newest", f"{BAND_KEYED.schema}, turn bigint")
+        self._stored = _as_first_batch(stored.select(*BAND_KEYED.columns, "turn"), f"{folder}/stored")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        rows = self._stored.stream(batch_limit=None).unionByName(with_uuid(stream).select(BAND_KEYED.columns))
-        newest = (F.max_by(name, "write_seq").alias(name) for name in rows.columns if name not in BAND_KEYED.key)
+        written = with_uuid(stream).select(*BAND_KEYED.columns, F.lit(AFTER_ALL_TURNS).alias("turn"))
+        rows = stream_of_parts(self._stored).unionByName(written)
+        # A key has one stored row at most, and every write beats it.
+        order = F.when(F.col("turn") == AFTER_ALL_TURNS, F.col("write_seq")).otherwise(-(2**63))
+        newest = (F.max_by(name, order).alias(name) for name in rows.columns if name not in BAND_KEYED.key)
         return touched_keys(rows, BAND_KEYED.key, *newest)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
@@ -79,9 +85,10 @@ class LiveDashboard(StreamJob):
             known = self.panels.read_last(before=batch_no).where("panel = 'shares'").select(added.columns)
             counts = added.unionByName(known).groupBy("predicted_risk").agg(F.sum("row_count").alias("row_count"))
 
-            touched = batch.orderBy(F.desc("write_seq")).limit(SUMMARY_ROWS).select(BAND_KEYED.columns)
-            candidates = BAND_KEYED.current_rows(touched.unionByName(self._newest.read_last(before=batch_no)))
-            self._newest.write(candidates.orderBy(F.desc("write_seq")).limit(SUMMARY_ROWS), batch_no)
+            touched = batch.orderBy(newest_first(batch)).limit(SUMMARY_ROWS).drop("is_new")
+            candidates = touched.unionByName(self._newest.read_last(before=batch_no))
+            current = latest_per_key(candidates, BAND_KEYED.key, write_order("write_seq"))
+            self._newest.write(current.orderBy(newest_first(current)).limit(SUMMARY_ROWS), batch_no)
             self.panels.write(panels(self._newest.read_batch(batch_no), counts), batch_no)
 
     def read(self) -> DataFrame:
@@ -89,24 +96,29 @@ class LiveDashboard(StreamJob):
 
 
 class LiveAccidentCounts(StreamJob):
-    """Accidents per band, from the message stream. A newer message can move an accident to another band."""
+    """Accidents per band, from the message stream. A newer message can move an accident to another band.
 
-    output_mode = "update"
+    Only an accident's last message of a batch is scored, and joined with the band that it has had so far.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str) -> None:
         super().__init__(spark, folder)
         self.model = load_current(spark, model_path)
-        self.counts = BatchOutput(spark, f"{folder}/counts", "predicted_risk string, accidents bigint, share double")
+        self.counts = LatestOutput(spark, f"{folder}/counts", "predicted_risk string, accidents bigint, share double")
+        self.bands = LastBands(spark, f"{folder}/bands")
+        self.tables = [self.bands]
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        places = storable(stream).select("accident_id", "seq", "latitude", "longitude")
-        scored = predict(thin_out(places, ["accident_id"], keep_highest="seq"), probabilities(self.model))
-        bands = scored.select("accident_id", "seq", F.col("predicted_risk").alias("band"))
-        return with_remembered_band(bands, self.output_mode)
+        return storable(stream).select("accident_id", "seq", "latitude", "longitude")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        moves = batch.select(F.stack(F.lit(2), "band", F.lit(1), "previous_band", F.lit(-1)))
-        _publish_sums(self.counts, moves.toDF("predicted_risk", "accidents").dropna(), batch_no)
+        scored = predict(latest_per_accident(batch), probabilities(self.model))
+        with cached(scored.selectExpr("accident_id", "seq", "predicted_risk AS band")) as newest:
+            known = self.bands.lookup(newest).selectExpr("accident_id", "seq AS known_seq", "band AS known_band")
+            newer = newest.join(known, "accident_id", "left").where("known_seq IS NULL OR seq > known_seq")
+            moves = newer.selectExpr("stack(2, band, 1, known_band, -1) AS (predicted_risk, accidents)")
+            _publish_sums(self.counts, moves.dropna(), batch_no)
+            self.bands.remember(newest, batch_no)
 
     def read(self) -> DataFrame:
         return self.counts.read_last()
@@ -119,7 +131,7 @@ class LatestPoints(StreamJob):
         super().__init__(spark, folder)
         self.model = load_current(spark, model_path)
         self.count = count
-        self.points = BatchOutput(spark, f"{folder}/points", POINT_SCHEMA)
+        self.points = LatestOutput(spark, f"{folder}/points", POINT_SCHEMA)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         # Only the end of a batch can reach the list, so the rest is never scored.
@@ -134,15 +146,15 @@ class LatestPoints(StreamJob):
         return self.points.read_last()
 
 
-def _as_first_batch(rows: DataFrame, path: str) -> SegmentLog:
-    """A log that holds these rows, or those that it was given when the job first started."""
-    log = SegmentLog(rows.sparkSession, path, rows.schema.toDDL()).create(BULK_SEGMENT_ROWS)
-    if not log.parts():
-        log.append(rows)
-    return log
+def _as_first_batch(rows: DataFrame, path: str) -> PartFolder:
+    """A folder that holds these rows, or those that it was given when the job first started."""
+    folder = PartFolder(rows.sparkSession, path, rows.schema.toDDL())
+    if not folder.parts():
+        folder.write_part(0, rows)
+    return folder
 
 
-def _publish_sums(output: BatchOutput, changes: DataFrame, batch_no: int) -> None:
+def _publish_sums(output: LatestOutput, changes: DataFrame, batch_no: int) -> None:
     """Add a batch's changes per band to the last published counts. The first count decides the share."""
     counts = [column for column in changes.columns if column != "predicted_risk"]
     summed = (

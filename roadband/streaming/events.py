@@ -1,20 +1,16 @@
 """Streams that pass on only what is news. Both need their input in order."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadband.functions.bands import RISING_BANDS
-from roadband.operators.skew import thin_out
+from roadband.operators.latest import latest_per_key
+from roadband.operators.ordered import scan, with_blocks
 from roadband.sources.folders import BatchOutput
 from roadband.sources.messages import storable
 from roadband.streaming.job import StreamJob
-from roadband.streaming.state import PREVIOUS_SCHEMA, first_seen, with_remembered_band
-
-# Writes are first compared within stretches of the log of this length, which bounds a group however hot its accident.
-STRETCH = 8192
+from roadband.streaming.state import LastBands, first_seen
+from roadband.workspace import cached
 
 
 class EventStream(StreamJob):
@@ -48,8 +44,7 @@ class FirstDeliveries(EventStream):
 class BandEscalations(EventStream):
     """The writes that move an accident into a higher band than its write before. ``ERROR`` writes are passed over.
 
-    Most writes find their predecessor in their own stretch of the log. Only an accident's first and last write of a
-    stretch go on to the state, which links the stretches and the batches.
+    Each accident's last write of earlier batches is put in front of the batch, and hot accidents are cut into blocks.
     """
 
     schema = (
@@ -57,46 +52,31 @@ class BandEscalations(EventStream):
         "event_time timestamp"
     )
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.bands = LastBands(spark, f"{folder}/bands")
+        self.tables = [self.bands]
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        # The time travels as text, because pandas can hold neither every timestamp nor a null among integers.
-        writes = stream.where(F.col("predicted_risk").isin(*RISING_BANDS)).select(
-            "accident_id",
-            F.col("write_seq").alias("seq"),
-            F.col("predicted_risk").alias("band"),
-            F.unix_micros("event_time").cast("string").alias("sent"),
-        )
-        paired = (
-            thin_out(writes, ["seq"])
-            .groupBy(F.floor(F.col("seq") / STRETCH))
-            .applyInArrow(_pair_within_stretch, f"{writes.schema.toDDL()}, {PREVIOUS_SCHEMA}, is_last boolean")
-        )
-        is_first = F.col("previous_seq").isNull()
-        ends = paired.where(is_first | F.col("is_last")).select(*writes.columns, is_first.alias("is_first"))
-        across = with_remembered_band(ends, self.output_mode).where("is_first").drop("is_first")
-        return (
-            across.unionByName(paired.drop("is_last"))
-            .where(_rank("band") > _rank("previous_band"))
-            .select(
-                F.col("seq").alias("write_seq"),
+        ranked = stream.where(F.col("predicted_risk").isin(*RISING_BANDS))
+        return ranked.selectExpr("accident_id", "write_seq AS seq", "predicted_risk AS band", "event_time")
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        key = ["accident_id"]
+        with cached(latest_per_key(batch.drop("event_time"), key, "seq")) as newest:
+            known = self.bands.lookup(newest).select(*newest.columns, F.lit(True).alias("is_known"))
+            series = with_blocks(batch.distinct().unionByName(known, allowMissingColumns=True), "seq", key, like=batch)
+            paired = scan(series, key, "seq", previous={"previous": F.struct("seq", "band")})
+            risen = paired.where(F.isnull("is_known") & (_rank("band") > _rank("previous.band"))).selectExpr(
+                "seq AS write_seq",
                 "accident_id",
-                F.col("previous_band").alias("from_risk"),
-                F.col("band").alias("to_risk"),
-                "previous_seq",
-                F.timestamp_micros(F.col("sent").cast("bigint")).alias("event_time"),
+                "previous.band AS from_risk",
+                "band AS to_risk",
+                "previous.seq AS previous_seq",
+                "event_time",
             )
-        )
-
-
-def _pair_within_stretch(writes: pa.Table) -> pa.Table:
-    """Add the values of the accident's write before each one, and mark its last."""
-    once_each = writes.take(pc.index_in(pc.unique(writes["seq"]), writes["seq"]))
-    rows = once_each.sort_by([("accident_id", "ascending"), ("seq", "ascending")])
-    ids = rows["accident_id"].combine_chunks()
-    differs = pc.not_equal(ids[:-1], ids[1:]).to_numpy(zero_copy_only=False)
-    before = pa.array(np.arange(len(rows)) - 1, mask=np.r_[True, differs])
-    for column in ("seq", "band"):
-        rows = rows.append_column(f"previous_{column}", rows[column].take(before))
-    return rows.append_column("is_last", pa.array(np.r_[differs, True]))
+            super().write_batch(risen, batch_no)
+            self.bands.remember(newest, batch_no)
 
 
 def _rank(band: str) -> Column:

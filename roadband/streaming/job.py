@@ -1,17 +1,25 @@
 """What all streaming jobs share: settings, the checkpoint, and running live or until the input is drained."""
 
+import logging
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadband.session import task_slots
-from roadband.sources.logs import BULK_SEGMENT_ROWS, DEFAULT_BATCH_LIMIT, StreamSource
+from roadband.sources.keyed_table import KeyedTable
+from roadband.sources.logs import DEFAULT_BATCH_LIMIT, FILE_ROWS, OrderedLog, Source
+from roadband.streaming.inbox import FedQuery, Inbox
+
+log = logging.getLogger(__name__)
+
+RunningStream = StreamingQuery | FedQuery
 
 # No report is ever too late, so state is kept for good and must not live on the heap. The session may overrule these.
 STATE_DEFAULTS = {
@@ -29,20 +37,31 @@ _STARTING = threading.Lock()
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """``batch_limit`` None lifts the limit. ``trigger_interval`` None drains what is there and then stops."""
+    """``batch_limit`` None lifts the limit. ``trigger_interval`` None drains what is there and then stops.
+
+    With ``stop_after``, a run takes no more than that many new rows from a log. The job's tables are compacted after
+    every ``compact_every`` batches; None leaves that to a separate job. All four may change from run to run.
+    """
 
     batch_limit: int | None = DEFAULT_BATCH_LIMIT
     trigger_interval: str | None = "5 seconds"
+    stop_after: int | None = None
+    compact_every: int | None = 120
+
+    def __post_init__(self) -> None:
+        if self.batch_limit is not None and self.batch_limit < 1:
+            raise ValueError("a batch needs at least one row")
 
 
 class StreamJob(ABC):
     """A stream with a checkpoint in ``folder``.
 
     A failed write fails its batch, and Spark repeats an unconfirmed batch after a restart. So :meth:`write_batch`
-    must leave the same result however often it runs.
+    must leave the same result however often it runs. ``tables`` are the keyed tables that it upserts.
     """
 
     output_mode = "append"
+    tables: Sequence[KeyedTable] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -62,34 +81,43 @@ class StreamJob(ABC):
 
     def start(
         self,
-        source: StreamSource,
+        source: Source,
         settings: StreamSettings = StreamSettings(),
         after_batch: Callable[[int], None] | None = None,
-    ) -> StreamingQuery:
+    ) -> RunningStream:
         """Start or resume. ``after_batch`` is called once a batch is written and before it is confirmed."""
-
-        def handle(batch: DataFrame, batch_no: int) -> None:
-            self.write_batch(batch, batch_no)
-            if after_batch:
-                after_batch(batch_no)
-
         interval = settings.trigger_interval
-        writer = (
-            self.transform(source.stream(settings.batch_limit))
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(handle)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        )
-        with _STARTING, _defaults(self.spark, STATE_DEFAULTS):
-            return writer.start()
-
-    def catch_up(self, source: StreamSource, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
-        """Process everything that has arrived since the last run, stop, and return the result."""
-        self.start(source, StreamSettings(batch_limit, None)).awaitTermination()
+
+        def run(stream: DataFrame, trigger: dict, written: Callable[[], None] = lambda: None) -> StreamingQuery:
+            def handle(batch: DataFrame, batch_no: int) -> None:
+                self.write_batch(batch, batch_no)
+                if settings.compact_every and (batch_no + 1) % settings.compact_every == 0:
+                    self._compact()
+                if after_batch:
+                    after_batch(batch_no)
+                written()
+
+            writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
+            with _STARTING, _defaults(self.spark, STATE_DEFAULTS):
+                return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+
+        if isinstance(source, OrderedLog):
+            inbox = Inbox(source, f"{self.folder}/inbox", settings.batch_limit, settings.stop_after)
+            start = partial(run, inbox.stream(), {"processingTime": interval or "0 seconds"})
+            return FedQuery(inbox, start, live=interval is not None)
+        if settings.stop_after is not None:
+            raise ValueError("only the reader of a Parquet log can stop after a number of rows")
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return run(source.stream(settings.batch_limit), trigger)
+
+    def catch_up(
+        self, source: Source, batch_limit: int | None = DEFAULT_BATCH_LIMIT, stop_after: int | None = None
+    ) -> DataFrame:
+        """Process what has arrived since the last run, or its first ``stop_after`` rows, and return the result."""
+        self.start(source, StreamSettings(batch_limit, None, stop_after)).awaitTermination()
         return self.read()
 
-    def rehearse_crash(self, source: StreamSource, batch_limit: int | None, at_batch: int = 0) -> DataFrame:
+    def rehearse_crash(self, source: Source, batch_limit: int | None, at_batch: int = 0) -> DataFrame:
         """A recovery drill: fail at the worst moment, between writing a batch and confirming it, then catch up."""
 
         def crash(batch_no: int) -> None:
@@ -103,10 +131,15 @@ class StreamJob(ABC):
                 raise
         return self.catch_up(source, batch_limit)
 
+    def _compact(self) -> None:
+        for table in self.tables:
+            report = table.compact(spare_readers=True)
+            log.info("compacted %s from %d to %d files", table.location.path, report.files_before, report.files_after)
+
 
 def bulk_limit(spark: SparkSession) -> int:
-    """A batch limit for backfills: a few large segments for every task slot."""
-    return 4 * BULK_SEGMENT_ROWS * task_slots(spark)
+    """A batch limit for backfills: a few large files for every task slot."""
+    return 4 * FILE_ROWS * task_slots(spark)
 
 
 @contextmanager

@@ -10,12 +10,12 @@ from roadband.functions.times import MICROS_PER_SECOND, hour_start, utc_date
 from roadband.model import metrics
 from roadband.model.bundle import load_current
 from roadband.model.scoring import probabilities
-from roadband.sources.folders import BatchOutput
+from roadband.sources.folders import LatestOutput
 from roadband.sources.history import is_usable
 from roadband.sources.keyed_table import KeyedTable, Layout
 from roadband.sources.messages import decode, is_storable
 from roadband.streaming.job import StreamJob
-from roadband.streaming.state import count_accidents, first_seen
+from roadband.streaming.state import ONLY_WRITER, count_accidents, first_seen
 
 LATE_SECONDS = 24 * 3600
 
@@ -29,14 +29,15 @@ class Monitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        layout = Layout("by_" + "_".join(self.key), f"{self.schema}, batch_no bigint", self.key, version="batch_no")
+        layout = Layout("by_" + "_".join(self.key), f"{self.schema}, as_of bigint", self.key, position="as_of")
         self.figures = KeyedTable(spark, f"{folder}/figures", layout).create()
+        self.tables = [self.figures]
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.figures.upsert(batch.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+        self.figures.upsert(batch.withColumn("as_of", F.lit(batch_no).cast("bigint")), ONLY_WRITER, batch_no)
 
     def read(self) -> DataFrame:
-        return self.figures.read().drop("batch_no")
+        return self.figures.read().drop("as_of", "turn", "writer")
 
 
 class HourlyBandCounts(Monitor):
@@ -121,7 +122,7 @@ class ModelAccuracy(StreamJob):
         super().__init__(spark, folder)
         self.model = load_current(spark, model_path)
         schema = "received_day date, accidents bigint, loss double, accuracy double, loss_sum double, hits bigint"
-        self.figures = BatchOutput(spark, f"{folder}/figures", schema)
+        self.figures = LatestOutput(spark, f"{folder}/figures", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         first = (F.min_by(name, "seq").alias(name) for name in ("received_at", "latitude", "longitude", "severity"))

@@ -3,7 +3,6 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from roadband.jobs.publishing import send_records
 from roadband.reports.deliveries import MANIFEST_SCHEMA, manifest
@@ -16,8 +15,8 @@ from roadband.sources.csv_files import (
     records_of_passed_over,
 )
 from roadband.sources.folders import BatchOutput
-from roadband.sources.logs import MessageSink, StreamSource
-from roadband.streaming.job import StreamJob
+from roadband.sources.logs import MessageSink, Sending, Source
+from roadband.streaming.job import RunningStream, StreamJob
 from roadband.workspace import cached
 
 
@@ -25,7 +24,8 @@ class FilePublisher(StreamJob):
     """Sends each new file's valid records to the message log once, and sets the rest aside in ``rejects``.
 
     The source is a drop folder or a table of files, and the batch limit counts files. The result is a manifest.
-    Files that a folder's stream passes over are found by listing it, and are set aside with the next batch.
+    Files that a folder's stream passes over are found by listing it. They are set aside with the next batch, and until
+    then stand in the manifest without a ``batch_no``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, destination: MessageSink) -> None:
@@ -38,7 +38,7 @@ class FilePublisher(StreamJob):
         self._passed_over = BatchOutput(spark, f"{folder}/passed-over", PASSED_OVER_SCHEMA)
         self._source = None
 
-    def start(self, source: StreamSource, *arguments, **options) -> StreamingQuery:
+    def start(self, source: Source, *arguments, **options) -> RunningStream:
         self._source = source
         return super().start(source, *arguments, **options)
 
@@ -48,14 +48,19 @@ class FilePublisher(StreamJob):
             arrived = arrived.unionByName(records_of_passed_over(self._newly_passed_over(self._source, batch_no)))
         with cached(records.check(arrived)) as checked:
             self.rejects.write(records.rejects(checked), batch_no)
-            send_records(checked, self.destination, once_as=f"{self._sender}-{batch_no}")
+            send_records(checked, self.destination, once_as=Sending(self._sender, batch_no))
             self.manifest.write(manifest(checked), batch_no)
 
     def read(self) -> DataFrame:
-        return self.manifest.read()
+        if not isinstance(self._source, DropFolder):
+            return self.manifest.read()
+        waiting = manifest(records.check(records_of_passed_over(self._not_yet_set_aside(self._source))))
+        return self.manifest.read().unionByName(waiting, allowMissingColumns=True)
+
+    def _not_yet_set_aside(self, folder: DropFolder) -> DataFrame:
+        return folder.passed_over().join(self._passed_over.read(), FILE_KEY, "left_anti")
 
     def _newly_passed_over(self, folder: DropFolder, batch_no: int) -> DataFrame:
         """They are written down first, so that a repeated batch sets aside the same files."""
-        new = folder.passed_over().join(self._passed_over.read(), FILE_KEY, "left_anti")
-        self._passed_over.write(new, batch_no, even_if_empty=False)
+        self._passed_over.write(self._not_yet_set_aside(folder), batch_no, even_if_empty=False)
         return self._passed_over.read_batch(batch_no)

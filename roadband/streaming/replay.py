@@ -1,21 +1,25 @@
 """Running a streaming job over an archived table, to backfill it or to see what it would have done."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadband.sources.logs import DEFAULT_BATCH_LIMIT, Segments, StreamSource, import_in_batches, import_log
+from roadband.sources.logs import DEFAULT_BATCH_LIMIT, ArchivedLog, Source, TableFiles, import_log
 from roadband.streaming.job import StreamJob, bulk_limit
 from roadband.workspace import new_folder
 
 BATCH_SHARE = 0.4
 
+# Every batch may have to scan all of an unsorted table, so for more batches than these it is sorted first.
+MAX_UNSORTED_BATCHES = 8
+
 
 @dataclass(frozen=True)
 class Replay:
-    source: StreamSource
+    source: Source
     batch_limit: int
     rows: int
 
@@ -24,32 +28,38 @@ class Replay:
         cls,
         table: DataFrame,
         path: str,
-        order: str | None = None,
+        in_order: bool = False,
         share: float = BATCH_SHARE,
         at_least: int = DEFAULT_BATCH_LIMIT,
     ) -> "Replay":
         """The Parquet table at ``path`` in batches of a ``share`` of its rows, or in bulk batches if those are smaller.
 
-        The table's own files are streamed where they lie. It is copied only if the job needs an ``order``, or if
-        one of the files would overfill a batch.
+        Its first column is the position. If the job needs no order and no file would overfill a batch, the table's
+        own files are streamed.
         """
-        spark = table.sparkSession
+        spark, schema = table.sparkSession, table.schema.toDDL()
         sizes = table.groupBy(F.col("_metadata.file_path")).count()
         rows, largest_file = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
         batch_limit = min(max(at_least, ceil(rows * share)), bulk_limit(spark))
-        if order or largest_file > batch_limit:
-            return cls(import_log(table, new_folder(spark, "replay"), batch_limit, order), batch_limit, rows)
-        return cls(Segments(spark, path, table.schema.toDDL(), max(largest_file, 1)), batch_limit, rows)
-
-    @classmethod
-    def in_batches(cls, table: DataFrame, order: str, batch_rows: int) -> "Replay":
-        """The table in batches of exactly this length, for a job whose result depends on where they end."""
-        log = import_in_batches(table, new_folder(table.sparkSession, "replay"), batch_rows, order)
-        return cls(log, batch_rows, table.count())
+        if not in_order and largest_file <= batch_limit:
+            return cls(TableFiles(spark, path, schema, max(largest_file, 1)), batch_limit, rows)
+        if rows > MAX_UNSORTED_BATCHES * batch_limit:
+            return cls(import_log(table, new_folder(spark, "replay")), batch_limit, rows)
+        return cls(ArchivedLog(spark, path, schema), batch_limit, rows)
 
-    def through(self, job: StreamJob) -> DataFrame:
-        return job.catch_up(self.source, self.batch_limit)
+    def through(self, job: StreamJob, stop_after: int | None = None) -> DataFrame:
+        return job.catch_up(self.source, self.batch_limit, stop_after)
 
     def through_a_crash(self, job: StreamJob) -> DataFrame:
         """As a recovery drill, which strikes the second batch if there is one."""
         return job.rehearse_crash(self.source, self.batch_limit, at_batch=int(self.rows > self.batch_limit))
+
+
+def replay_by_period(messages: DataFrame, job: StreamJob, period: timedelta) -> DataFrame:
+    """Give a job one batch for each period in which messages arrived, counted from 1970, as a slow trigger would.
+
+    The batches are then the same on any cluster, and heavier traffic makes them larger rather than more.
+    """
+    number = F.expr(f"unix_micros(received_at) DIV {period // timedelta(microseconds=1)}")
+    log = import_log(messages.withColumn("period", number), new_folder(messages.sparkSession, "replay"), "period")
+    return job.catch_up(log, batch_limit=1)

@@ -3,20 +3,22 @@
 import uuid
 from abc import abstractmethod
 from bisect import bisect_right
+from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadband.functions.bands import HIGH, RiskPolicy
-from roadband.model.bundle import load_current, load_releases, service_periods
+from roadband.model.bundle import load_current, load_releases, load_version, service_periods
 from roadband.model.scoring import predict, probabilities, probabilities_by
 from roadband.operators.latest import latest_per_key
 from roadband.sources import messages
 from roadband.sources.external_store import ExternalStore
 from roadband.sources.folders import BatchOutput, Location
 from roadband.sources.keyed_table import KeyedTable
-from roadband.sources.logs import SegmentLog
+from roadband.sources.logs import ParquetLog, Sending
 from roadband.sources.predictions import WRITE_COLUMNS, as_writes, with_uuid
 from roadband.streaming.job import StreamJob
 from roadband.workspace import cached
@@ -32,12 +34,14 @@ class ScorerOptions:
 
     ``raw_degrees`` skips the model's scaler. ``null_id_text`` stands in for a missing id instead of rejecting the
     message. ``clock_times`` stores the time of processing in place of both of the message's times.
+    ``model_version`` picks a release other than the current one.
     """
 
     policy: RiskPolicy = RiskPolicy()
     raw_degrees: bool = False
     null_id_text: str | None = None
     clock_times: bool = False
+    model_version: int | None = None
 
 
 LEGACY = ScorerOptions(RiskPolicy(unscorable_band=HIGH), raw_degrees=True, null_id_text="None", clock_times=True)
@@ -52,7 +56,8 @@ class Scorer(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model_path: str, options: ScorerOptions = ScorerOptions()):
         super().__init__(spark, folder)
         self.model_path = model_path
-        self.model = load_current(spark, model_path)
+        version = options.model_version
+        self.model = load_current(spark, model_path) if version is None else load_version(spark, model_path, version)
         self.options = options
         self.rejects = BatchOutput(spark, f"{folder}/rejects", messages.DEAD_LETTER_SCHEMA)
         # Tells this checkpoint's writes from those of any other that wrote to the same place.
@@ -68,8 +73,11 @@ class Scorer(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            self.rejects.write(messages.dead_letters(batch), batch_no, even_if_empty=False)
-            self.store(self.score(batch.where("reason IS NULL")), batch_no)
+            self.write_judged(batch, batch_no)
+
+    def write_judged(self, judged: DataFrame, batch_no: int) -> None:
+        self.rejects.write(messages.dead_letters(judged), batch_no, even_if_empty=False)
+        self.store(self.score(judged.where("reason IS NULL")), batch_no)
 
     def score(self, storable: DataFrame) -> DataFrame:
         versioned = storable.withColumn("model_version", F.lit(self.model.version).cast("bigint"))
@@ -81,10 +89,10 @@ class Scorer(StreamJob):
 
 
 class TableScorer(Scorer):
-    """Upserts predictions into a keyed table of either layout, and appends them to ``write_log`` if there is one.
+    """Upserts predictions into keyed tables of either layout, and appends them to ``write_log`` if there is one.
 
-    The message with the highest ``seq`` wins. A scorer's writes overrule what the table held when its folder was new,
-    whatever positions those rows had in their own logs.
+    Its writes replace whatever other writers have stored before them, whatever positions those had in their own logs.
+    Until another writer comes, the message with the highest ``seq`` wins. The result is the first table.
     """
 
     def __init__(
@@ -92,35 +100,38 @@ class TableScorer(Scorer):
         spark: SparkSession,
         folder: str,
         model_path: str,
-        table: KeyedTable,
+        tables: KeyedTable | Sequence[KeyedTable],
         options: ScorerOptions = ScorerOptions(),
-        write_log: SegmentLog | None = None,
+        write_log: ParquetLog | None = None,
     ) -> None:
         super().__init__(spark, folder, model_path, options)
-        self.table = table.create()
-        self.first_version = table.first_version(self.writer)
+        self.tables = [table.create() for table in ([tables] if isinstance(tables, KeyedTable) else tables)]
         self.write_log = write_log
 
     def transform(self, stream: DataFrame) -> DataFrame:
         judged = super().transform(stream)
-        return with_uuid(judged) if "accident_uuid" in self.table.layout.columns else judged
+        return with_uuid(judged) if any("accident_uuid" in table.layout.key for table in self.tables) else judged
 
     def store(self, predictions: DataFrame, batch_no: int) -> None:
-        writes = as_writes(predictions, self.first_version)
-        if self.write_log is None:
-            self.table.upsert(writes)
-            return
-        with cached(writes):
-            self.table.upsert(writes)
-            self.write_log.append_once(writes.select(WRITE_COLUMNS), "write_seq", f"{self.writer}-{batch_no}")
+        is_read_once = len(self.tables) == 1 and self.write_log is None
+        with nullcontext() if is_read_once else cached(predictions):
+            for table in self.tables:
+                table.upsert(as_writes(predictions), self.writer, batch_no)
+            if self.write_log:
+                self._log_writes(predictions, Sending(self.writer, batch_no))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.tables[0].read()
 
     def read_own(self) -> DataFrame:
-        """The rows that this scorer wrote to a table that had none, with their messages' ``seq`` for a version."""
-        positioned = self.read().withColumn("write_seq", F.col("write_seq") - self.first_version)
-        return positioned.withColumnRenamed("write_seq", "seq")
+        """The current rows that this scorer wrote, with their messages' ``seq``."""
+        own = self.read().where(F.col("writer") == self.writer)
+        return own.drop("turn", "writer").withColumnRenamed("write_seq", "seq")
+
+    def _log_writes(self, predictions: DataFrame, batch: Sending) -> None:
+        """The log numbers the writes itself, so several scorers can take turns on it."""
+        writes = predictions.withColumnRenamed("severity", "actual_severity").select("seq", *WRITE_COLUMNS[1:])
+        self.write_log.append_in_order(writes, ["seq"], batch, lambda numbered: numbered.select(WRITE_COLUMNS))
 
 
 class StoreScorer(Scorer):
@@ -139,7 +150,7 @@ class StoreScorer(Scorer):
 
     def store(self, predictions: DataFrame, batch_no: int) -> None:
         newest = latest_per_key(as_writes(predictions), ["predicted_risk", "accident_id"], "write_seq")
-        self.destination.deliver(with_uuid(newest), self.writer, batch_no)
+        self.destination.deliver(with_uuid(newest))
 
     def read(self) -> DataFrame:
         return self.destination.read()

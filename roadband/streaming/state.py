@@ -1,18 +1,18 @@
 """Stateful building blocks. None uses a watermark, since a report counts however late it comes.
 
-Their work is in proportion to the batch, not to the state, and a hot key is reduced in the tasks that read it.
+What they write is in proportion to the batch, not to the state, and a hot key is reduced in the tasks that read it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadband.operators.skew import thin_out
+from roadband.sources.keyed_table import KeyedTable, Layout
 
-PREVIOUS_SCHEMA = "previous_seq bigint, previous_band string"
+# The name under which a job writes to a table in its own folder.
+ONLY_WRITER = "stream"
 
 
 def first_seen(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -39,27 +39,18 @@ def count_accidents(stream: DataFrame, key: Sequence[str], *aggregates: Column)
     return together.groupBy(*key).agg(F.count("is_new").alias("accidents"), *aggregates)
 
 
-def with_remembered_band(stream: DataFrame, output_mode: str) -> DataFrame:
-    """Pair rows of ``accident_id``, ``seq`` and ``band`` with the accident's row before them, in this batch or any.
+class LastBands(KeyedTable):
+    """Each accident's newest ``seq`` and ``band``, for a job to join its batches with.
 
-    Adds ``previous_seq`` and ``previous_band``, which are null for an accident's first row. A row in the same band as
-    the one before is dropped, and so is one that is not newer than what earlier batches held. The state is one small
-    entry per accident. The caller must have thinned out hot accidents.
+    A job must write what follows from a batch before it has the batch remembered. If it then repeats the batch, either
+    the bands are still the old ones or its output stands already.
     """
-    names = stream.columns
-    seq, band = names.index("seq"), names.index("band")
-
-    def pair(_accident: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = [row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in names))]
-        previous, changes = state.get if state.exists else (None, None), []
-        for row in sorted(arrived, key=lambda row: row[seq]):
-            if previous[0] is None or row[seq] > previous[0]:
-                if row[band] != previous[1]:
-                    changes.append((*row, *previous))
-                previous = row[seq], row[band]
-        state.update(tuple(previous))
-        if changes:
-            yield pd.DataFrame(changes, columns=[*names, "previous_seq", "previous_band"], dtype=object)
-
-    output, no_timeout = f"{stream.schema.toDDL()}, {PREVIOUS_SCHEMA}", GroupStateTimeout.NoTimeout
-    return stream.groupBy("accident_id").applyInPandasWithState(pair, output, PREVIOUS_SCHEMA, output_mode, no_timeout)
+
+    LAYOUT = Layout("last_bands", "accident_id string, seq bigint, band string", ("accident_id",), "seq")
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, self.LAYOUT)
+        self.create()
+
+    def remember(self, newest: DataFrame, batch_no: int) -> None:
+        self.upsert(newest, ONLY_WRITER, batch_no)

@@ -1,5 +1,6 @@
 """Where jobs keep intermediate results: tables in the shared folder, the cache, and a few rows of their own."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
@@ -28,6 +29,11 @@ class Stored:
     measures: dict[str, Any] = field(default_factory=dict)
 
 
+def as_literal(path: str) -> str:
+    """The path with its wildcard characters escaped, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the folder that all executors share."""
     return f"{_shared_folder(spark).rstrip('/')}/roadband/{purpose}-{uuid.uuid4().hex}"
@@ -43,7 +49,7 @@ def store(rows: DataFrame, path: str, options: Mapping | None = None, **measures
     rows.observe(observation, F.count("*").alias("_size"), *named).write.options(**(options or {})).parquet(path)
     observed = dict(observation.get)
     size = observed.pop("_size")
-    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path), size, observed)
+    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(as_literal(str(path))), size, observed)
 
 
 def materialize(rows: DataFrame, purpose: str, options: Mapping | None = None, **measures: Column) -> Stored:

@@ -34,7 +34,7 @@ def test_from_files_to_answers(run, tmp_path):
     assert json.loads(Path(trained["path"], "_report.json").read_text()).items() <= trained.items()
     assert run("publish", drop, log, tmp_path / "audit")["messages"] == 40
     run("score", log, models, table, tmp_path / "scorer", "--once", "--write-log", tmp_path / "writes")
-    run("compact", table)
+    assert run("compact", table) == {"files_before": 1, "files_after": 1, "expirable": []}
     hours = run("follow", "hourly-counts", tmp_path / "writes", tmp_path / "hourly", "--once")
     assert sum(hour["accidents"] for hour in hours) == 40
     store = "--format", "json", "--option", "path", tmp_path / "store"
@@ -58,6 +58,18 @@ def test_existing_weights_and_tables_can_be_taken_over(run, odd_dir, tmp_path):
     assert run("serve", paths["by_id"], "page", "--cursor", page[0]["key_hash"])[0] == page[1] | {"row_no": 1}
 
 
+def test_lost_accidents_are_listed_and_replayed(run, odd_dir, models, tmp_path):
+    log, table, unstored = f"{odd_dir}/accident_messages.parquet", tmp_path / "table", tmp_path / "unstored"
+    run("score", log, models, table, tmp_path / "scorer", "--once", "--stop-after", 3, "--model-version", 2)
+    assert sum(run("serve", table, "stats").values()) <= 3
+    run("load", f"{odd_dir}/prediction_writes.parquet", table)
+
+    assert run("audit", log, table, unstored)["accidents"] > 0
+    first, second = (run("replay", unstored, log, models, table) for _ in range(2))
+    assert second == {"kept": first["kept"], "updated": first["inserted"]}
+    assert run("audit", log, table, tmp_path / "still-unstored")["accidents"] == 0
+
+
 def test_a_ready_made_run_is_shown_or_written(run, odd_dir, tmp_path):
     assert len(run("run", "first_rows_by_key", odd_dir)) == 20
     assert run("run", "first_rows_by_key", odd_dir, "--output", tmp_path / "rows")["rows"] == 50

@@ -1,68 +1,128 @@
 import os
 import random
+import shutil
+from itertools import batched
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from roadband.sources import logs
-from roadband.sources.logs import SegmentLog
+from roadband.sources.logs import ArchivedLog, OrderedLog, ParquetLog, Sending
+from roadband.streaming import inbox
+from roadband.streaming.job import StreamJob, StreamSettings
+from roadband.workspace import small_table
 from tests.compare import rows
 
 
-def batches_of(log: SegmentLog, batch_limit: int | None, checkpoint) -> list[list[int]]:
-    """The positions in each batch that a stream with this checkpoint has not had yet."""
-    seen = []
-    writer = log.stream(batch_limit).writeStream.option("checkpointLocation", str(checkpoint))
-    writer = writer.foreachBatch(lambda batch, _: seen.append(sorted(row.seq for row in batch.collect())))
-    writer.trigger(availableNow=True).start().awaitTermination()
-    return seen
+class Recorder(StreamJob):
+    """Notes the positions in each batch of one run."""
 
+    def __init__(self, spark, folder) -> None:
+        super().__init__(spark, str(folder))
+        self.batches = []
 
-def send_numbers(log: SegmentLog, count: int, once_as: str | None = None) -> None:
+    def write_batch(self, batch, batch_no) -> None:
+        self.batches.append(sorted(row.seq for row in batch.collect()))
+
+    def read(self) -> list[list[int]]:
+        return self.batches
+
+
+def batches_of(log: OrderedLog, batch_limit: int | None, folder, stop_after: int | None = None) -> list[list[int]]:
+    return Recorder(log.spark, folder).catch_up(log, batch_limit, stop_after)
+
+
+def send_numbers(log: ParquetLog, count: int, once_as: Sending | None = None) -> None:
     numbers = log.spark.range(count, numPartitions=3).selectExpr("-id AS number")
     log.send(numbers, ["number"], once_as, F.col("number").cast("string").cast("binary"))
 
 
-@pytest.mark.parametrize("name", ["log", "a log, 100% ünusual"])
-def test_the_order_of_a_log_does_not_depend_on_file_times(spark, tmp_path, name):
-    log = SegmentLog(spark, tmp_path / name).create(segment_rows=2)
-    send_numbers(log, 8)
+@pytest.mark.parametrize("name", ["copy", "a copy [1], 100% ünusual"])
+def test_the_order_of_a_log_depends_neither_on_file_times_nor_on_where_it_lies(spark, tmp_path, name):
+    original = ParquetLog(spark, tmp_path / "log").create()
+    send_numbers(original, 8)
+    log = ParquetLog(spark, shutil.copytree(tmp_path / "log", tmp_path / name))
     send_numbers(log, 4)
-    shuffled = random.Random(0)
-    for segment in (tmp_path / name).glob("*/*.parquet"):
-        os.utime(segment, (0, shuffled.randrange(1_000_000_000)))
-    assert batches_of(log, 4, tmp_path / "checkpoint") == [[1, 2, 3, 4], [5, 6, 7, 8], [9, 10, 11, 12]]
+    for age, file in enumerate(sorted((tmp_path / name).glob("*/*.parquet"))):
+        os.utime(file, (0, 1_000_000_000 - 100_000_000 * age))
+    assert batches_of(log, 5, tmp_path / "reader") == [[1, 2, 3, 4, 5], [6, 7, 8, 9, 10], [11, 12]]
     payloads = [int(payload) for _, payload in sorted(rows(log.read().select("seq", "payload")))]
     assert payloads == [*range(-7, 1), *range(-3, 1)]
 
 
 def test_a_stream_resumes_across_many_parts_and_empty_ones(spark, tmp_path):
-    log = SegmentLog(spark, tmp_path / "log", "seq bigint").create(segment_rows=10)
-    assert batches_of(log, None, tmp_path / "checkpoint") == []
+    log = ParquetLog(spark, tmp_path / "log", "seq bigint").create()
+    assert batches_of(log, None, tmp_path / "reader") == []
     for first, last in (0, 3), (3, 12):
         for seq in range(first, last):
             log.append(spark.range(seq, seq + 1, numPartitions=1).toDF("seq").where("seq != 5"))
-        assert batches_of(log, None, tmp_path / "checkpoint") == [[seq for seq in range(first, last) if seq != 5]]
-
-
-def test_a_part_that_a_crash_kept_out_of_the_manifest_is_entered_once(spark, tmp_path, monkeypatch):
-    log = SegmentLog(spark, tmp_path / "log").create(segment_rows=10)
-    with monkeypatch.context() as crashed:
-        crashed.setattr(logs, "enter_parts", lambda *_: None)
-        send_numbers(log, 3, once_as="delivery")
-    assert batches_of(log, None, tmp_path / "checkpoint") == []
-    send_numbers(log, 3, once_as="delivery")
-    assert batches_of(log, None, tmp_path / "checkpoint") == [[1, 2, 3]]
+        assert batches_of(log, None, tmp_path / "reader") == [[seq for seq in range(first, last) if seq != 5]]
+
+
+def test_readers_choose_and_change_their_limit_whatever_the_size_of_the_files(spark, tmp_path):
+    log = ParquetLog(spark, tmp_path / "log").create()
+    send_numbers(log, 15_000)
+    (only_file,) = log.read().inputFiles()
+    assert batches_of(log, 100, tmp_path / "reader", 150) == [list(range(1, 101)), list(range(101, 151))]
+    assert batches_of(log, 9000, tmp_path / "reader") == [list(range(151, 9151)), list(range(9151, 15_001))]
+    assert spark.read.parquet(f"{tmp_path}/log").inputFiles() == [only_file]
+    assert sorted(os.listdir(tmp_path / "reader/inbox")) == ["through=15000", "through=9150"]
+
+
+@pytest.mark.parametrize(("one_task_positions", "sort"), [(0, False), (1000, True)])
+def test_batches_are_full_despite_gaps_and_copies(spark, tmp_path, monkeypatch, one_task_positions, sort):
+    monkeypatch.setattr(inbox, "ONE_TASK_POSITIONS", one_task_positions)
+    monkeypatch.setattr(inbox, "BATCHES_AHEAD", 2)
+    positions = [-(2**63), *(n**9 for n in range(-9, 11)), 2**63 - 1]
+    given = positions + positions[-1:] * 3
+    if not sort:
+        random.Random(1).shuffle(given)
+    table = small_table(spark, zip(given), "seq bigint").coalesce(1)
+    table.write.option("maxRecordsPerFile", 4).parquet(f"{tmp_path}/archive")
+
+    *full, last = map(list, batched(positions, 5))
+    archive = ArchivedLog(spark, tmp_path / "archive", "seq bigint")
+    assert batches_of(archive, 5, tmp_path / "reader") == [*full, last + positions[-1:] * 3]
+
+
+def test_only_the_unconfirmed_batch_comes_again_after_a_crash(spark, tmp_path):
+    log = ParquetLog(spark, tmp_path / "log").create()
+    send_numbers(log, 9)
+    crashing = Recorder(spark, tmp_path / "reader").start(log, StreamSettings(2, None), lambda number: 1 / (number - 1))
+    with pytest.raises(StreamingQueryException, match="division"):
+        crashing.awaitTermination()
+    assert batches_of(log, 5, tmp_path / "reader") == [[3, 4], [5, 6, 7, 8, 9]]
+
+
+def test_a_log_that_cannot_be_read_stops_its_live_reader(spark, tmp_path):
+    log = ParquetLog(spark, tmp_path / "log").create()
+    send_numbers(log, 1)
+    running = Recorder(spark, tmp_path / "reader").start(log, StreamSettings(trigger_interval="1 second"))
+    # A file that is corrupted on purpose.
+    with log.location.draft() as draft:
+        (draft / "broken.parquet").write_json("not Parquet")
+        draft.publish(log.part(1))
+    with pytest.raises(Exception, match="broken.parquet"):
+        running.awaitTermination(60)
+    assert not running.isActive
+
+
+def test_a_batch_that_is_sent_again_is_added_once_even_after_other_senders(spark, tmp_path):
+    for sender, batch_no in [("a", 0), ("b", 0), ("a", 0), ("a", 1)]:
+        send_numbers(ParquetLog(spark, tmp_path).create(), 2, Sending(sender, batch_no))
+    assert rows(ParquetLog(spark, tmp_path).read().select("seq")) == [(seq,) for seq in range(1, 7)]
+
+
+def test_rows_that_readers_could_miss_are_refused(spark, tmp_path):
+    ParquetLog(spark, tmp_path, "id bigint").append(spark.range(5))
+    with pytest.raises(ValueError, match="past position 4"):
+        ParquetLog(spark, tmp_path, "id bigint").append(spark.range(4, 9))
+    assert os.listdir(tmp_path) == ["part=0"]
 
 
 def test_payloads_are_made_after_the_shuffle_and_the_cache(spark, tmp_path, monkeypatch, capsys):
-    log = SegmentLog(spark, tmp_path / "log").create()
+    log = ParquetLog(spark, tmp_path / "log").create()
     monkeypatch.setattr(log, "append", lambda sent, _: sent.explain())
     send_numbers(log, 5)
     above_cache, _, below = capsys.readouterr().out.partition("InMemoryTableScan")
     assert "payload" in above_cache and "Exchange" in below and "payload" not in below
-
-
-def test_a_path_that_reads_as_a_pattern_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="pattern"):
-        SegmentLog(spark, tmp_path / "log[1]")

@@ -7,7 +7,7 @@ from roadband.jobs import publishing
 from roadband.plans import ingest, scoring, sql
 from roadband.sources import messages, records
 from roadband.sources.dataset import Dataset
-from roadband.sources.logs import KafkaTopic, SegmentLog
+from roadband.sources.logs import KafkaTopic, ParquetLog
 from roadband.workspace import small_table
 from tests.compare import assert_same, query, rows
 from tests.made_up import HEADER, csv_bytes
@@ -31,7 +31,7 @@ def test_a_folder_is_published_in_order_and_accounted_for(spark, tmp_path):
     valid = [[f"A-{n}", "", 30, -90, 2] for n in range(5)]
     (drop / "a.csv").write_bytes(csv_bytes([HEADER, *valid, ["B", "", "x", 1, 1]]))
     (drop / "b.csv").write_bytes(csv_bytes([HEADER[:4], ["C", "", 1, 1]]))
-    log = SegmentLog(spark, tmp_path / "log").create(segment_rows=2)
+    log = ParquetLog(spark, tmp_path / "log").create()
 
     reports = [publishing.publish_files(spark, drop, log, f"{tmp_path}/audit-{run}") for run in range(2)]
     assert reports[0] == reports[1] == publishing.PublishReport(files=2, incomplete_files=1, records=7, messages=5)
@@ -40,8 +40,7 @@ def test_a_folder_is_published_in_order_and_accounted_for(spark, tmp_path):
     assert_same(rejects, [(6, "B", "latitude", "x"), (0, None, "missing_column", None)])
     with pytest.raises(FileExistsError):
         publishing.publish_files(spark, drop, log, f"{tmp_path}/audit-0")
-    with pytest.raises(ValueError, match="segments"):
-        log.stream(batch_limit=1)
+    assert len(log.read().inputFiles()) == 2
 
 
 def test_the_history_survives_its_way_through_the_log(spark, odd_dir):

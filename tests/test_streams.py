@@ -22,7 +22,7 @@ from roadband.sources.csv_files import DropFolder
 from roadband.sources.dataset import Dataset
 from roadband.sources.external_store import open_store
 from roadband.sources.keyed_table import KeyedTable
-from roadband.sources.logs import SegmentLog, import_log
+from roadband.sources.logs import ParquetLog, import_log
 from roadband.sources.predictions import BAND_KEYED, GRADED, ID_KEYED
 from roadband.streaming.dashboard import LatestPoints, LiveAccidentCounts, LiveBandCounts
 from roadband.streaming.events import BandEscalations, FirstDeliveries
@@ -34,9 +34,9 @@ from roadband.streaming.replay import Replay
 from roadband.streaming.scorer import LEGACY, JournalScorer, RolloverScorer, ScorerOptions, StoreScorer, TableScorer
 from roadband.workspace import small_table
 from tests.compare import assert_same, query, rows
-from tests.made_up import HEADER, csv_bytes, payload
+from tests.made_up import HEADER, HOT_ID, csv_bytes, payload
 
-MESSAGE_LIMIT, WRITE_LIMIT = 160, 300
+MESSAGE_LIMIT, WRITE_LIMIT = 160, 200
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +58,7 @@ def logs(data, tmp_path_factory):
         "shuffled writes": (*shuffled(data.writes, "write_seq"), WRITE_LIMIT),
     }
     return {
-        name: (import_log(table, tmp_path_factory.mktemp("log"), limit, order), limit)
+        name: (import_log(table, tmp_path_factory.mktemp("log"), order), limit)
         for name, (table, order, limit) in tables.items()
     }
 
@@ -78,14 +78,15 @@ def crash_in_second_batch(job, log, limit):
 
 def store_scorer(spark, folder, data):
     store = open_store(spark, "parquet", {"path": f"{folder}/store"})
-    store.deliver(data.stored, "earlier", 0)
+    if not os.path.exists(f"{folder}/store"):
+        store.deliver(data.stored)
     return StoreScorer(spark, folder, data.models_path, store)
 
 
 def log_of(spark, folder, payloads):
-    log = SegmentLog(spark, folder).create(segment_rows=100_000)
+    log = ParquetLog(spark, folder).create()
     log.send(small_table(spark, zip(payloads), "payload binary").coalesce(1))
-    return log, log.segment_rows
+    return log, None
 
 
 # For each statement: the log to read, and how to make the job from its session and folder and the data set.
@@ -184,12 +185,12 @@ def test_a_missing_model_or_log_stops_the_scorer_before_it_starts(spark, models,
         table_scorer(spark, str(tmp_path), f"{tmp_path}/nowhere")
     assert not list(tmp_path.iterdir())
     with pytest.raises(FileNotFoundError, match="log"):
-        table_scorer(spark, str(tmp_path), models).start(SegmentLog(spark, tmp_path / "nowhere"))
+        table_scorer(spark, str(tmp_path), models).start(ParquetLog(spark, tmp_path / "nowhere"))
 
 
 def test_a_running_scorer_takes_new_messages_and_new_releases(spark, model, tmp_path):
     assert StreamSettings() == StreamSettings(batch_limit=100, trigger_interval="5 seconds")
-    log, models = SegmentLog(spark, tmp_path / "log").create(), f"{tmp_path}/models"
+    log, models = ParquetLog(spark, tmp_path / "log").create(), f"{tmp_path}/models"
     save_release(spark, model, models)
     scorer = RolloverScorer(spark, f"{tmp_path}/scorer", models)
 
@@ -231,7 +232,7 @@ def test_the_chain_takes_only_new_files(spark, models, tmp_path):
 def test_online_learning_improves_and_learns_a_repeated_batch_once(spark, models, model, tmp_path):
     # The model is random, and every accident has severity 3.
     sent = [(n, payload(f"A-{n}", 26 + n % 23, -120 + n % 47, 3)) for n in range(2000)]
-    log = SegmentLog(spark, tmp_path / "log").create(segment_rows=1000)
+    log = ParquetLog(spark, tmp_path / "log").create()
     log.append(small_table(spark, sent, "seq bigint, payload binary").coalesce(1))
 
     learner = OnlineLearner(spark, f"{tmp_path}/learner", models)
@@ -243,20 +244,45 @@ def test_online_learning_improves_and_learns_a_repeated_batch_once(spark, models
     assert learner.journal.read().count() == len(sent)
 
 
-@pytest.mark.parametrize("layout", [BAND_KEYED, ID_KEYED], ids=lambda layout: layout.name)
-def test_each_new_log_overrules_what_the_table_held(spark, data, tmp_path, layout):
-    table = KeyedTable(spark, tmp_path / "table", layout).create()
-    loaded = data.writes.withColumn("write_seq", F.col("write_seq") + 9_000_000_000)
-    load_writes(loaded, table)
-    accident = loaded.first().accident_id
-
-    for run, severity in enumerate([71, 72]):
-        fillers = [payload("filler", 30, -90, 1)] * (1 - run) * 5
-        log = log_of(spark, tmp_path / f"log-{run}", [*fillers, payload(accident, 30, -90, severity)])
-        TableScorer(spark, f"{tmp_path}/scorer-{run}", data.models_path, table).rehearse_crash(*log)
-        restarted = TableScorer(spark, f"{tmp_path}/scorer-{run}", data.models_path, table).catch_up(*log)
-        assert serving.latest(restarted, 1).first().actual_severity == severity
-    assert rows(table.read().where("actual_severity IN (71, 72)").select("actual_severity")) == [(72,)]
+def test_the_last_write_wins_whoever_wrote_before(spark, data, tmp_path):
+    tables = [KeyedTable(spark, tmp_path / layout.name, layout).create() for layout in (BAND_KEYED, ID_KEYED)]
+    load_writes(data.writes, *tables)
+
+    def scorer(name, seq=None, severity=None):
+        log = ParquetLog(spark, tmp_path / f"log-{name}").create()
+        if severity:
+            log.append(small_table(spark, [(seq, None, payload(HOT_ID, 30, -90, severity))], log.schema))
+        return TableScorer(spark, f"{tmp_path}/{name}", data.models_path, tables), log
+
+    def assert_last(severity):
+        for table in tables:
+            assert rows(table.read().where("actual_severity > 70").select("actual_severity")) == [(severity,)]
+            assert serving.latest(table.read(), 1).first().actual_severity == severity
+
+    TableScorer.catch_up(*scorer("a", 2**63 - 2, 71))
+    assert_last(71)
+    scored = tables[1].read().where("actual_severity = 71")
+    load_writes(scored.withColumns({"write_seq": F.lit(5).cast("bigint"), "actual_severity": F.lit(72)}), *tables)
+    assert_last(72)
+
+    # This scorer stops before its batch is confirmed, and repeats it only after the other has written again.
+    interrupted, log = scorer("b", -(2**63), 73)
+    with pytest.raises(StreamingQueryException, match="division"):
+        interrupted.start(log, StreamSettings(None, None), lambda batch_no: 1 / batch_no).awaitTermination()
+    assert_last(73)
+    TableScorer.catch_up(*scorer("a", 2**63 - 1, 74))
+    assert_last(74)
+    TableScorer.catch_up(*scorer("b"))
+    assert_last(74)
+
+
+@pytest.mark.parametrize("name", ["stream_live_id_counts", "stream_band_escalations"])
+def test_a_job_may_compact_its_table_after_every_batch(spark, data, logs, tmp_path, name):
+    log_name, make = JOBS[name]
+    (log, limit), job = logs[log_name], make((spark, str(tmp_path)), data)
+    job.start(log, StreamSettings(limit // 2, None, compact_every=1)).awaitTermination()
+    assert_same(job.read(), query(data.folder, sql.statement(name)))
+    assert [len(list(tmp_path.glob(left))) for left in ("bands/batches/*/*/*", "bands/compacted/*")] == [1, 2]
 
 
 def test_the_live_dashboard_equals_the_table_after_both_streams_crash(spark, data, logs, tmp_path):
@@ -264,7 +290,7 @@ def test_the_live_dashboard_equals_the_table_after_both_streams_crash(spark, dat
     load_writes(data.writes, table)
 
     def chain():
-        return LiveChain(spark, str(tmp_path), data.models_path, table.location.path, MESSAGE_LIMIT)
+        return LiveChain(spark, str(tmp_path), data.models_path, table.location.path)
 
     first = chain()
     first.scorer.rehearse_crash(*logs["messages"], at_batch=1)
@@ -283,20 +309,24 @@ def test_every_file_of_a_drop_folder_is_accounted_for_once(spark, tmp_path):
         (drop / name).write_bytes(data)
         os.utime(drop / name, (1000, 1000))
 
-    publisher = FilePublisher(spark, f"{tmp_path}/work", SegmentLog(spark, tmp_path / "log").create())
+    publisher = FilePublisher(spark, f"{tmp_path}/work", ParquetLog(spark, tmp_path / "log").create())
     manifest, name = publisher.rehearse_crash(DropFolder(spark, drop), 2), F.substring_index("file_name", "/", -1)
     assert_same(manifest.select(name, "valid_records"), [("a.csv", 1), ("c.csv", 1), ("_b.csv", 0), ("empty.csv", 0)])
     assert manifest.select("file_id").distinct().count() == 4
     rejects = publisher.rejects.read().select(name, "reason")
     assert_same(rejects, [("_b.csv", "hidden_name"), ("empty.csv", "missing_column")])
 
+    (drop / "_alone.csv").write_bytes(content)
+    manifest = publisher.catch_up(DropFolder(spark, drop))
+    assert manifest.count() == 5 and rows(manifest.where("batch_no IS NULL").select(name)) == [("_alone.csv",)]
+
 
 def test_a_rollover_loads_only_the_releases_that_a_batch_needs(spark, model, tmp_path):
     start, release = datetime(2024, 1, 1, tzinfo=UTC), to_frame(spark, model).toArrow().to_pylist()[0]
     releases = [release | {"model_version": n, "released_at": start + timedelta(days=n)} for n in range(300)]
     pq.write_table(pa.Table.from_pylist(releases, to_frame(spark, model).toArrow().schema), tmp_path / "models.parquet")
     sent = [(n, start + timedelta(days=n, hours=1), payload("A-1", 30, -90, 2)) for n in (297, 299)]
-    log = SegmentLog(spark, tmp_path / "log").create()
+    log = ParquetLog(spark, tmp_path / "log").create()
     log.append(small_table(spark, sent, log.schema).coalesce(1))
 
     scorer = RolloverScorer(spark, f"{tmp_path}/scorer", f"{tmp_path}/models.parquet")
@@ -310,8 +340,9 @@ def test_online_training_has_the_same_batches_however_many_tasks_there_are(spark
         session = spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", partitions)
         session.conf.set("spark.sql.adaptive.enabled", partitions == 2)
-        results.append(streams.stream_online_training(session, data.folder, batch_rows=120))
-    assert results[0].count() == ceil(data.messages.count() / 120)
+        results.append(streams.stream_online_training(session, data.folder, timedelta(days=4)))
+    arrivals = data.messages.toArrow()["received_at"].to_pylist()
+    assert results[0].count() == len({moment.timestamp() // (4 * 86_400) for moment in arrivals}) > 1
     assert_same(*results)
 
 
@@ -320,7 +351,6 @@ def test_a_small_batch_writes_only_its_own_accidents_to_the_state(spark, models,
     job = LiveAccidentCounts(spark, f"{tmp_path}/counts", models)
     job.catch_up(log, limit)
     log.send(small_table(spark, [(payload("A-1", 45, -70, 2),)], "payload binary"))
-    running = job.start(log, StreamSettings(limit, None))
-    running.awaitTermination()
-    assert running.lastProgress.stateOperators[0].numRowsUpdated == 1
+    job.catch_up(log, limit)
+    assert spark.read.parquet(f"{tmp_path}/counts/bands/batches").where("batch_no = 1").count() == 1
     assert job.read().agg(F.sum("accidents")).first()[0] == 400

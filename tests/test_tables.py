@@ -1,5 +1,7 @@
 import json
 import os
+import re
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +11,10 @@ from pyspark.sql import functions as F
 from roadband import workspace
 from roadband.jobs import tables
 from roadband.reports import serving
+from roadband.sources import catalog, keyed_table
 from roadband.sources.dataset import Dataset
 from roadband.sources.folders import BatchOutput
-from roadband.sources import keyed_table
-from roadband.sources.keyed_table import KeyedTable
+from roadband.sources.keyed_table import CompactionReport, KeyedTable
 from roadband.sources.predictions import BAND_KEYED, ID_KEYED, band_keyed, id_keyed, open_table
 from tests.compare import assert_same, rows
 from tests.made_up import FIRST_SEQ
@@ -23,35 +25,101 @@ def data(spark, odd_dir):
     return Dataset(spark, odd_dir)
 
 
+def current(table_rows, layout=ID_KEYED):
+    return table_rows.select(layout.columns)
+
+
+def accidents(spark, ids: range, write_seq: int, severity: int):
+    """A made-up write for each of these ids."""
+    values = [{"accident_id": f"A-{n}", "write_seq": write_seq + n, "actual_severity": severity} for n in ids]
+    return workspace.small_table(spark, values, ID_KEYED.schema)
+
+
 def test_upserts_may_come_late_twice_and_around_a_compaction(spark, data, tmp_path):
     is_early = F.col("write_seq") < FIRST_SEQ + 15_000
     table = KeyedTable(spark, tmp_path, ID_KEYED).create()
     assert table.read().count() == 0
 
-    table.upsert(data.writes.where(~is_early))
+    table.upsert(data.writes.where(~is_early), "log", 0)
     before = table.read()
-    table.upsert(data.writes.where(is_early))
-    table.compact()
-    assert len(table.read().inputFiles()) < len(table.read_parts(table.parts()).inputFiles())
-    table.upsert(data.writes.where(is_early))
-
-    assert_same(open_table(spark, tmp_path).read(), id_keyed(data.writes))
-    assert_same(before, id_keyed(data.writes.where(~is_early)))
-
-
-def test_many_small_upserts_leave_few_live_parts_for_readers_and_for_sql(spark, data, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "TIER_PARTS", 3)
-    tables.set_up(spark, "tiered", str(tmp_path))
-    table, schema = open_table(spark, tmp_path / "by_id"), ID_KEYED.schema
-    for number in range(10):
-        table.upsert(workspace.small_table(spark, [{"accident_id": f"A-{number % 2}", "write_seq": number}], schema))
-        assert len(table.live_parts()) <= 4
-    table.upsert(data.writes.limit(0))
-
-    assert [part.name for part in table.live_parts()] == ["0000000008-merged-from-0", "0000000009-changes"]
-    assert spark.table("tiered.predictions_by_id_live").count() == 3
-    for current in (table.read(), spark.table("tiered.predictions_by_id")):
-        assert rows(current.select("accident_id", "write_seq")) == [("A-0", 8), ("A-1", 9)]
+    table.upsert(data.writes.where(is_early), "log", 1)
+    report = table.compact(spare_readers=True)
+    assert len(table.read().inputFiles()) == report.files_after < report.files_before
+    table.upsert(data.writes.where(is_early), "log", 2)
+
+    assert_same(current(open_table(spark, tmp_path).read()), id_keyed(data.writes))
+    assert_same(current(before), id_keyed(data.writes.where(~is_early)))
+
+
+def test_a_compaction_leaves_few_files_and_the_same_rows_for_readers_and_for_sql(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path / "by_id", ID_KEYED).create()
+    for batch_no in range(100):
+        table.upsert(accidents(spark, range(batch_no % 7, 9), 10 * batch_no, batch_no).coalesce(1), "scorer", batch_no)
+    tables.set_up(spark, "compacted", str(tmp_path))
+    before = table.read().toArrow()
+    assert_same(spark.table("compacted.predictions_by_id"), before)
+
+    assert tables.compact(spark, tmp_path / "by_id") == CompactionReport(100, 1, [])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+    assert spark.sql("SHOW PARTITIONS compacted.predictions_by_id_batches").isEmpty()
+    assert_same(table.read(), before)
+    assert_same(spark.table("compacted.predictions_by_id"), before)
+
+    table.upsert(accidents(spark, range(1), 0, -1))
+    for view in (table.read(), spark.table("compacted.predictions_by_id")):
+        assert len(view.inputFiles()) == 2 and serving.latest(view, 1).first().actual_severity == -1
+
+
+def test_an_interrupted_compaction_loses_nothing_and_its_writer_may_go_on(spark, tmp_path, monkeypatch):
+    table, write_buckets = KeyedTable(spark, tmp_path, ID_KEYED).create(), catalog.write_buckets
+    table.upsert(accidents(spark, range(3), 0, 1), "scorer", 0)
+
+    def then(action):
+        monkeypatch.setattr(catalog, "write_buckets", lambda *arguments: write_buckets(*arguments) or action())
+
+    then(lambda: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        tables.compact(spark, tmp_path)
+    assert rows(table.read().select("actual_severity")) == [(1,)] * 3
+
+    then(lambda: table.upsert(accidents(spark, range(2, 4), 10, 2), "scorer", 1))
+    tables.compact(spark, tmp_path)
+    assert rows(table.read().select("actual_severity")) == [(1,), (1,), (2,), (2,)]
+
+
+def test_a_compaction_retires_the_files_of_earlier_runs_without_removing_them(spark, tmp_path):
+    original = KeyedTable(spark, tmp_path / "original", ID_KEYED).create()
+    for severity in (1, 2):
+        original.upsert(accidents(spark, range(3), 0, severity))
+    copy = shutil.copytree(tmp_path / "original", tmp_path / "copy")
+
+    report = tables.compact(spark, copy)
+    assert report.expirable == sorted(map(str, copy.glob("batches/*/*/*"))) and len(report.expirable) == 2
+    stored = open_table(spark, copy).read()
+    assert rows(stored.select("actual_severity")) == [(2,)] * 3 and "/batches/" not in "".join(stored.inputFiles())
+
+
+def test_compacted_rows_are_joined_where_they_lie(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 8000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = KeyedTable(session, tmp_path, ID_KEYED).create()
+    table.upsert(accidents(session, range(5000), 0, 1))
+    buckets = table.compact().files_after
+    table.upsert(accidents(session, range(4999, 5001), 0, 2))
+    assert rows(table.read().groupBy("actual_severity").count()) == [(1, 4999), (2, 2)]
+    for file in tmp_path.glob("compacted/*/*.parquet"):
+        ids = pq.read_table(file)["accident_id"].to_pylist()
+        assert ids == sorted(ids)
+
+    table.read().explain()
+    stored_sides = re.findall(r"SortMergeJoin(.*?FileScan.*?)\n", capsys.readouterr().out, re.DOTALL)
+    assert len(stored_sides) == 2 and all("Bucketed: true" in side and "Exchange" not in side for side in stored_sides)
+
+    found = table.lookup(accidents(session, range(4998, 5000), 0, 0))
+    found.explain()
+    assert buckets > 2 and re.search(f"SelectedBucketsCount: [12] out of {buckets}", capsys.readouterr().out)
+    assert rows(found.select("accident_id", "actual_severity")) == [("A-4998", 1), ("A-4999", 2)]
 
 
 def test_migrating_again_changes_nothing_and_sets_the_unmatched_aside(spark, data, tmp_path):
@@ -78,14 +146,14 @@ def test_setting_up_again_keeps_the_rows_and_sql_sees_them(spark, data, tmp_path
     again = tables.set_up(spark, "kept", str(tmp_path))
     tables.adopt(data.stored, again["by_band"])
 
-    assert_same(spark.table("kept.predictions_by_id"), id_keyed(data.writes))
+    assert_same(current(spark.table("kept.predictions_by_id")), id_keyed(data.writes))
     merged = tables.merge_writes(data.stored, data.writes, f"{tmp_path}/merged")
-    assert_same(spark.table("kept.predictions_by_band").drop("write_seq"), merged.drop("outcome"))
+    assert_same(current(spark.table("kept.predictions_by_band"), BAND_KEYED).drop("write_seq"), merged.drop("outcome"))
 
 
 def test_a_relative_folder_is_registered_where_it_lies(spark, data, tmp_path):
     tables.load_writes(data.writes, tables.set_up(spark, "relative", os.path.relpath(tmp_path))["by_id"])
-    assert_same(spark.table("relative.predictions_by_id"), id_keyed(data.writes))
+    assert_same(current(spark.table("relative.predictions_by_id")), id_keyed(data.writes))
 
 
 def test_merging_the_same_writes_again_changes_nothing(data, tmp_path):
