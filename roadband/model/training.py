@@ -1,8 +1,9 @@
 """Data-parallel training of the severity network.
 
-The examples are dealt into shards once. An epoch is then one or more rounds, each a Spark job: every shard takes the
-current weights through its next batches with Adam, and the results are averaged (local SGD; Stich, "Local SGD Converges
-Fast and Communicates Little", 2019). Every row is learned once per epoch, with no shuffle of examples in between.
+The examples are dealt into shards and rounds once, and stored as a table that is partitioned by round. A round is one
+Spark job that reads only its own partition: every shard takes the current weights through its batches there with Adam,
+and the results are averaged (local SGD; Stich, "Local SGD Converges Fast and Communicates Little", 2019). So every row
+is read and learned once per epoch, with no shuffle of examples in between.
 
 Shards, their order and all random draws depend only on the training rows and the seed. So a lost task is repeated
 exactly, and the model does not change with the cluster, the file layout or any row that is not trained on.
@@ -16,20 +17,21 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadband.functions.bands import SEVERITIES
 from roadband.model import network
 from roadband.model.bundle import SCALER_COLUMNS, STANDARD_WIDTHS, SeverityModel
 from roadband.model.scaler import Scaler, bound_columns
+from roadband.sources.folders import scratch_folder
 from roadband.workspace import cached
 
 log = logging.getLogger(__name__)
 
 EXAMPLE = ["latitude", "longitude", "severity"]
 
-# A shard is held in memory by one task, so large inputs get more shards rather than larger ones.
+# A shard is dealt into rounds by one task, so large inputs get more shards rather than larger ones.
 SMALL_SHARD_ROWS, USUAL_SHARDS, MAX_SHARD_ROWS = 1000, 8, 500_000
 
 # Shards that drift far apart average badly, so they are averaged after about this many batches.
@@ -38,6 +40,9 @@ BATCHES_PER_ROUND = 512
 # At most this many weight vectors per model meet in one place; beyond it they are summed in a tree.
 FAN_IN = 64
 
+# A shard's share of a round is one file of one row group, which Spark never divides among tasks.
+WHOLE_SHARES = {"maxRecordsPerFile": 0, "parquet.block.size": 1 << 30}
+
 UPDATE_SCHEMA = "run int, shard int, rows bigint, batches bigint, weighted binary"
 
 
@@ -108,14 +113,13 @@ class _Round:
     dropout: float
     seed: tuple[int, int]
     number: int
-    rounds: int
 
     def run(self, shard_no: int, shard: pa.Table) -> tuple[int, int, np.ndarray]:
         """The rows and batches learned, and the new parameters times those rows."""
         shard = shard.sort_by([(column, "ascending") for column in EXAMPLE])
-        latitude, longitude, severity = (np.repeat(shard[name].to_numpy(), shard["copies"]) for name in EXAMPLE)
+        latitude, longitude, severity = (shard[name].to_numpy() for name in EXAMPLE)
         order = np.random.default_rng([*self.seed, shard_no]).permutation(len(severity))
-        batches = np.array_split(order, ceil(len(order) / self.batch_rows))[self.number :: self.rounds]
+        batches = np.array_split(order, ceil(len(order) / self.batch_rows))
         parameters = network.descend(
             self.layers,
             self.scaler.apply(np.column_stack([latitude, longitude])),
@@ -148,7 +152,8 @@ def train_together(
     runs = F.lit(list(range(len(recipes)))) if runs is None else runs
     with cached(examples.select(F.explode(runs).alias("run"), *EXAMPLE).groupBy("run", *EXAMPLE).count()) as counted:
         trainings = _begin(counted, recipes)
-        with cached(_deal(counted, trainings)) as shards:
+        with scratch_folder(examples.sparkSession, "examples") as path:
+            shards = _stored_by_round(_deal(counted, trainings), trainings, path)
             for epoch in range(max(recipe.epochs for recipe in recipes)):
                 _run_epoch(shards, trainings, epoch)
                 for training in trainings:
@@ -187,6 +192,18 @@ def _deal(counted: DataFrame, trainings: list[Training]) -> DataFrame:
     return dealt.repartitionById(max(training.shards for training in trainings), "shard")
 
 
+def _stored_by_round(dealt: DataFrame, trainings: list[Training], path: str) -> DataFrame:
+    """Shuffle each shard, cut it into batches, and give those to the rounds in turn, so that only one is short."""
+    run = F.col("run")
+    rounds = F.lit([training.rounds for training in trainings])[run]
+    batch_rows = F.lit([training.recipe.batch_rows for training in trainings])[run]
+    rows = dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    place = F.row_number().over(Window.partitionBy("run", "shard").orderBy(F.xxhash64(*EXAMPLE, "copy"), *EXAMPLE)) - 1
+    placed = rows.select("run", "shard", *EXAMPLE, (F.floor(place / batch_rows) % rounds).cast("int").alias("round"))
+    placed.write.options(**WHOLE_SHARES).partitionBy("round").parquet(path)
+    return dealt.sparkSession.read.schema(placed.schema).parquet(path)
+
+
 def _run_epoch(shards: DataFrame, trainings: list[Training], epoch: int) -> None:
     active = {run: training for run, training in enumerate(trainings) if epoch < training.recipe.epochs}
     for training in active.values():
@@ -205,12 +222,11 @@ def _run_round(shards: DataFrame, active: dict[int, Training], epoch: int, numbe
         if not held:
             return
         for run, plan in plans.items():
-            shard = _of_run(pa.Table.from_batches(held), run)
-            if len(shard):
-                shard_no = shard["shard"][0].as_py()
-                yield _update(run, shard_no, *plan.run(shard_no, shard))
+            rows = _of_run(pa.Table.from_batches(held), run)
+            for shard_no in pc.unique(rows["shard"]).to_pylist():
+                yield _update(run, shard_no, *plan.run(shard_no, rows.filter(pc.equal(rows["shard"], shard_no))))
 
-    updates = shards.mapInArrow(descend, UPDATE_SCHEMA)
+    updates = shards.where(F.col("round") == number).drop("round").mapInArrow(descend, UPDATE_SCHEMA)
     remaining = max(training.shards for training in active.values())
     while remaining > FAN_IN:
         grouped = updates.withColumn("group", F.floor(F.col("shard") / FAN_IN)).groupBy("run", "group")
@@ -234,7 +250,6 @@ def _plan(training: Training, epoch: int, number: int) -> _Round:
         dropout=recipe.dropout,
         seed=(recipe.seed, epoch),
         number=number,
-        rounds=training.rounds,
     )
 
 

@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from math import ceil, inf, nan
 
@@ -121,6 +122,26 @@ def test_the_batch_size_is_honoured_on_a_large_shard(examples, monkeypatch):
     assert trained.rounds == 3 and trained.batches == [ceil(7001 / 32)] * 2
 
 
+def test_an_epoch_of_several_rounds_reads_each_row_once(spark, examples, monkeypatch, capsys):
+    monkeypatch.setattr(training, "BATCHES_PER_ROUND", 10)
+    frame, rows_read = type(examples), spark.sparkContext.accumulator(0)
+    map_in_arrow = frame.mapInArrow
+
+    def counting(shards, function, schema):
+        def count_and_descend(batches):
+            held = list(batches)
+            rows_read.add(sum(map(len, held)))
+            return function(iter(held))
+
+        shards.explain()
+        return map_in_arrow(shards, count_and_descend, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", counting)
+    trained = train(examples, replace(QUICK, epochs=1))
+    assert trained.rounds == 3 and rows_read.value == trained.rows == 3600
+    assert re.findall(r"PartitionFilters: .*\(round#\d+ = (\d)\)", capsys.readouterr().out) == ["0", "1", "2"]
+
+
 def test_shards_are_even_and_hold_every_copy(examples):
     counted = examples.groupBy(F.lit(0).alias("run"), *training.EXAMPLE).count()
     shards = training._deal(counted, training._begin(counted, [QUICK]))
