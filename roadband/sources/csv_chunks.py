@@ -3,7 +3,8 @@
 Spark cuts such files into blocks of lines, and each task packs its lines into chunks of bounded size. A chunk may begin
 inside a quoted field, which only the chunks before it can tell. So every chunk is first described for both cases, a
 scan over those descriptions picks the true one, and then the chunks are split where they lie. Only records that
-straddle two chunks are shuffled.
+straddle two chunks are shuffled. The descriptions also show whether a file ends inside quotes. Such a file is not split
+at all, since everything after its last opening quote would be one record.
 """
 
 from collections.abc import Iterator, Sequence
@@ -35,10 +36,13 @@ def record_texts(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     chunks = materialize(_described(packed), "csv-chunks", FEW_ROWS_AT_A_TIME)
     starts = materialize(_starts(chunks.rows, key), "csv-starts")
 
+    unclosed = F.max_by("ends_inside", F.struct("block", "position")).alias("unclosed")
+    files = starts.rows.groupBy(*key, "encoding").agg(unclosed)
+    starts = Stored(starts.rows.drop("block").join(files.where("unclosed"), key, "left_anti"), starts.size)
+
     texts = chunks.rows.select(*key, "block", "position", "bytes")
     first_chunks = Stored(starts.rows.where("records_before <= 1"), starts.size)
-    header_texts = _split(texts, first_chunks, key).where("record_no = 0").select(*key, "text")
-    files = starts.rows.select(*key, "encoding").distinct().join(header_texts, key, "left")
+    files = files.join(_split(texts, first_chunks, key).where("record_no = 0").select(*key, "text"), key, "left")
     files = materialize(files.withColumn("header", csv_text.column_names(F.col("text"))), "csv-headers")
 
     records = _split(texts, starts, key).where("record_no > 0")
@@ -93,6 +97,7 @@ def _starts(chunks: DataFrame, key: list[str]) -> DataFrame:
     encodings = chunks.groupBy(key).agg(csv_text.encoding_name(F.bool_and("valid_utf8")).alias("encoding"))
     return rows.join(encodings, key).select(
         *key,
+        "block",
         "position",
         "encoding",
         inside.alias("starts_inside"),

@@ -7,6 +7,7 @@ Every reader returns the same columns:
 
 - ``file_id`` and ``file_name``, which together name a file and order it among the others;
 - ``encoding``, which is null if the file could not be opened, and ``header``, its list of column names;
+- ``unclosed``, for a file that ends inside quotes. Where its records end is unknown, so it has none, nor a header;
 - ``record_no``, from 1. Each file, even an empty one, also has a row numbered 0 that stands for the file itself;
 - ``fields``, still quoted; :func:`field` reads one.
 """
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from roadband.functions import csv_text
 from roadband.functions.structs import expand_once
 from roadband.sources import csv_chunks
-from roadband.sources.folders import Location, as_literal, as_pattern
+from roadband.sources.folders import Location, as_pattern
 from roadband.sources.logs import file_stream
-from roadband.workspace import small_table
+from roadband.workspace import as_literal, small_table
 
 DELIVERY_SCHEMA = "file_id bigint, file_name string, file_bytes binary"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -64,18 +65,24 @@ class DropFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = Location(spark, path).require("folder of CSV files").path
+        self._ordinary: set[str] = set()
 
     def records(self) -> DataFrame:
         return records_of_paths(self.spark, [self.path]).unionByName(records_of_passed_over(self.passed_over()))
 
     def passed_over(self) -> DataFrame:
-        """The files for which Spark's readers give no row: those of zero bytes, and CSV files with hidden names."""
+        """The files for which Spark's readers give no row: those of zero bytes, and CSV files with hidden names.
+
+        A file that was found to be ordinary is not looked at again.
+        """
         folder = Location(self.spark, self.path)
         found, start = [], len(folder.uri())
-        for file in folder.files():
+        for file in folder.files(self._ordinary):
             is_hidden = HIDDEN.search(file.path, start)
             if file.path.lower().endswith(".csv") if is_hidden else not file.length:
                 found.append(file)
+            else:
+                self._ordinary.add(file.path)
         files = small_table(self.spark, found, "path string, length bigint, modified bigint")
         return files.select(*_key_of(F.col("path"), F.col("modified")), (F.col("length") == 0).alias("is_empty"))
 
@@ -113,7 +120,8 @@ def records_of_passed_over(files: DataFrame) -> DataFrame:
     encoding = F.when(F.col("is_empty"), csv_text.UTF_8).alias("encoding")
     nothing = F.array().cast("array<string>")
     number = F.lit(0).cast("bigint").alias("record_no")
-    return files.select(*FILE_KEY, encoding, nothing.alias("header"), number, nothing.alias("fields"))
+    closed = F.lit(False).alias("unclosed")
+    return files.select(*FILE_KEY, encoding, closed, nothing.alias("header"), number, nothing.alias("fields"))
 
 
 def records_of_paths(spark: SparkSession, paths: list[str], one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
@@ -134,8 +142,10 @@ def _record_texts(files: DataFrame) -> DataFrame:
     split = files.withColumn("encoding", csv_text.encoding_name(csv_text.is_utf8(data))).select(
         *FILE_KEY, "encoding", expand_once(F.struct(csv_text.split_records(text))).alias("texts")
     )
-    headed = split.select("*", expand_once(F.struct(csv_text.column_names(F.get("texts", 0)))).alias("header"))
-    numbered = headed.select(*FILE_KEY, "encoding", "header", F.posexplode_outer("texts").alias("record_no", "text"))
+    judged = split.withColumn("unclosed", csv_text.is_unfinished(F.try_element_at("texts", F.lit(-1))))
+    trusted = judged.withColumn("texts", F.when(~F.col("unclosed"), F.col("texts")))
+    headed = trusted.select("*", expand_once(F.struct(csv_text.column_names(F.get("texts", 0)))).alias("header"))
+    numbered = headed.select(*headed.drop("texts").columns, F.posexplode_outer("texts").alias("record_no", "text"))
     return numbered.withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
 
 

@@ -17,7 +17,7 @@ REQUIRED_COLUMNS = {
 }
 RECORD_KEY = [*FILE_KEY, "record_no"]
 
-MISSING_COLUMN, HIDDEN_NAME = "missing_column", "hidden_name"
+MISSING_COLUMN, HIDDEN_NAME, UNCLOSED_QUOTE = "missing_column", "hidden_name", "unclosed_quote"
 
 REJECT_SCHEMA = "file_id bigint, file_name string, record_no bigint, accident_id string, reason string, bad_text string"
 
@@ -26,8 +26,8 @@ def check(records: DataFrame) -> DataFrame:
     """Find the required fields by name, cast them, and judge each row.
 
     ``valid`` marks a record of a complete file whose coordinates and severity are numbers; ranges are not checked.
-    ``reason`` is set on what has to be set aside: the invalid records of a complete file, and row 0 of an incomplete
-    or unopened one, which stands for all its records.
+    ``reason`` is set on what has to be set aside: the invalid records of a complete file, and row 0 of one that is
+    incomplete, cannot be opened or ends inside quotes. That row stands for all its records.
     """
     positions = {column: F.array_position("header", name).cast("int") - 1 for name, column in REQUIRED_COLUMNS.items()}
     placed = records.withColumns(positions)
@@ -35,6 +35,7 @@ def check(records: DataFrame) -> DataFrame:
     texts = placed.select(
         *RECORD_KEY,
         "encoding",
+        "unclosed",
         missing.alias("missing_columns"),
         *(field(F.col(column)).alias(column) for column in REQUIRED_COLUMNS.values()),
     )
@@ -47,7 +48,8 @@ def check(records: DataFrame) -> DataFrame:
 
     readable = is_complete() & is_record()
     fault = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in numbers))
-    file_fault = F.when(F.col("encoding").isNull(), HIDDEN_NAME).otherwise(MISSING_COLUMN)
+    unreadable = F.when(F.col("encoding").isNull(), HIDDEN_NAME).when(F.col("unclosed"), UNCLOSED_QUOTE)
+    file_fault = unreadable.otherwise(MISSING_COLUMN)
     return typed.withColumns(
         {
             "accident_id": F.when(readable, F.col("accident_id")),

@@ -16,6 +16,7 @@ from roadband.sources.csv_files import (
     records_of_passed_over,
     records_of_paths,
 )
+from roadband.sources.records import check, rejects
 from tests.compare import assert_same
 from tests.made_up import HEADER, as_arrow, csv_bytes
 
@@ -95,6 +96,27 @@ def test_large_files_are_read_in_chunks_that_may_begin_inside_quotes(spark, cont
     assert_same(actual_rows(records), expected_rows(contents))
 
 
+@pytest.mark.parametrize("one_task_bytes", [10, 1 << 20], ids=["in chunks", "whole"])
+def test_a_file_that_ends_inside_quotes_is_set_aside_at_any_size(spark, tmp_path, one_task_bytes):
+    header, records = csv_bytes([HEADER]), csv_bytes([["A-1", "", 30, -90, 2]] * 200)
+    files = {
+        "stray.csv": header + records + b'A-2,"never closed,1,1,1\n' + records,
+        "cut-off.csv": header + records + b'"A-""3',
+        "open-header.csv": b'"' + header + records,
+        "sound.csv": header + b'"A-\n4",,1,1,1\n' + records + b'A-5,,1,1,"1"',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+
+    checked = check(records_of_paths(session, [str(tmp_path)], one_task_bytes)).cache()
+    name = F.substring_index("file_name", "/", -1)
+    set_aside = [(file, 0, "unclosed_quote") for file in files if file != "sound.csv"]
+    assert_same(rejects(checked).select(name, "record_no", "reason"), set_aside)
+    assert_same(checked.where("record_no > 0").groupBy(name, "valid").count(), [("sound.csv", True, 202)])
+
+
 def test_a_later_delivery_has_a_higher_id(spark, tmp_path):
     for name, modified in {"b.csv": 1000, "a.csv": 2000}.items():
         (tmp_path / name).write_bytes(csv_bytes([HEADER]))
