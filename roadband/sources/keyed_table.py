@@ -105,9 +105,8 @@ class KeyedTable:
         """
         if writer is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", writer):
             raise ValueError(f"a writer's name is made of letters, digits, hyphens and underscores, not {writer!r}")
-        position = f"coalesce({self.layout.position}, {-(2**63)}L)"
         with self._batches.draft() as draft:
-            latest_per_key(writes.select(self.layout.columns), self._key, position).write.parquet(draft.path)
+            self._last_of_turn(writes.select(self.layout.columns)).write.parquet(draft.path)
             # The turn is taken only now, so a long load comes after all that a live scorer has written meanwhile.
             batch = self._batch_of(writer, batch_no) if writer else _Batch(self.last_turn() + 1, 0, uuid.uuid4().hex)
             draft.publish(self._batches / batch.folder, temporary=True)
@@ -218,7 +217,9 @@ class KeyedTable:
         """Compacted rows stay in their buckets unless a batch has their key, or the batches outweigh them."""
         recent = self._read_batches(batches)
         if not compacted:
-            return self._last_writes(recent) if len(batches) > 1 else recent
+            if len({batch.turn for batch in batches}) > 1:
+                return self._last_writes(recent)
+            return self._last_of_turn(recent, "turn", "writer") if len(batches) > 1 else recent
         stored = self.spark.table(self._catalog_name(compacted))
         if not batches:
             return stored
@@ -231,6 +232,11 @@ class KeyedTable:
         last = latest_per_key(rows, self._key, write_order(self.layout.position))
         return last.select(*self.layout.columns, "turn", "writer")
 
+    def _last_of_turn(self, rows: DataFrame, *constant: str) -> DataFrame:
+        """Within a turn the order is one number, which lets Spark aggregate by hashing instead of sorting."""
+        position = f"coalesce({self.layout.position}, {-(2**63)}L)"
+        return latest_per_key(rows, [*self._key, *constant], position).select(rows.columns)
+
     def _read_batches(self, batches: list[_Batch]) -> DataFrame:
         schema = f"{self.layout.schema}, {ORIGIN_SCHEMA}, batch_no bigint"
         return self._batches.read_partitions((batch.folder for batch in batches), schema).drop("batch_no")

@@ -1,11 +1,12 @@
 """Streams that pass on only what is news. Both need their input in order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadband.functions.bands import RISING_BANDS
 from roadband.operators.latest import latest_per_key
-from roadband.operators.ordered import scan, with_blocks
+from roadband.operators.ordered import with_blocks
 from roadband.sources.folders import BatchOutput
 from roadband.sources.messages import storable
 from roadband.streaming.job import StreamJob
@@ -44,7 +45,8 @@ class FirstDeliveries(EventStream):
 class BandEscalations(EventStream):
     """The writes that move an accident into a higher band than its write before. ``ERROR`` writes are passed over.
 
-    Each accident's last write of earlier batches is put in front of the batch, and hot accidents are cut into blocks.
+    Most writes find their predecessor in their own block of the batch. Only an accident's first and last write of each
+    block go on to meet each other and its last write of earlier batches, so no task gets all of a hot accident.
     """
 
     schema = (
@@ -62,20 +64,17 @@ class BandEscalations(EventStream):
         return ranked.selectExpr("accident_id", "write_seq AS seq", "predicted_risk AS band", "event_time")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        key = ["accident_id"]
-        with cached(latest_per_key(batch.drop("event_time"), key, "seq")) as newest:
-            known = self.bands.lookup(newest).select(*newest.columns, F.lit(True).alias("is_known"))
-            series = with_blocks(batch.distinct().unionByName(known, allowMissingColumns=True), "seq", key, like=batch)
-            paired = scan(series, key, "seq", previous={"previous": F.struct("seq", "band")})
-            risen = paired.where(F.isnull("is_known") & (_rank("band") > _rank("previous.band"))).selectExpr(
-                "seq AS write_seq",
-                "accident_id",
-                "previous.band AS from_risk",
-                "band AS to_risk",
-                "previous.seq AS previous_seq",
-                "event_time",
-            )
-            super().write_batch(risen, batch_no)
+        in_block = Window.partitionBy("accident_id", "block").orderBy("seq")
+        in_accident, write = Window.partitionBy("accident_id").orderBy("seq"), F.struct("seq", "band")
+        marks = {"previous": F.lag(write).over(in_block), "is_last": F.lead("seq").over(in_block).isNull()}
+        with cached(with_blocks(batch.distinct(), "seq", like=batch).withColumns(marks)) as paired:
+            ends = paired.withColumn("is_first", F.isnull("previous")).where("is_first OR is_last")
+            newest = latest_per_key(ends.select(LastBands.LAYOUT.columns), ["accident_id"], "seq")
+            linked = ends.unionByName(self.bands.lookup(newest), allowMissingColumns=True)
+            firsts = linked.withColumn("previous", F.lag(write).over(in_accident)).where("is_first")
+            risen = paired.unionByName(firsts.select(paired.columns)).where(_rank("band") > _rank("previous.band"))
+            events = risen.select("seq", "accident_id", "previous.band", "band", "previous.seq", "event_time")
+            super().write_batch(events.toDF(*StructType.fromDDL(self.schema).names), batch_no)
             self.bands.remember(newest, batch_no)
 
 

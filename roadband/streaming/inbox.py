@@ -1,8 +1,8 @@
 """Streaming a log in the order of its positions, in batches whose length the reader chooses.
 
 Spark's file source takes whole files in the order of their times, and neither says anything about a log. So a job has
-an inbox, into which one range of positions is copied per trigger, and its stream reads that. The next range is copied
-only when the last one has been written, and the name of the newest tells a restarted job where to go on.
+an inbox, into which one range of positions is copied per trigger, and its stream reads that. The next range appears
+there only when the last one has been written, and the name of the newest tells a restarted job where to go on.
 """
 
 import threading
@@ -73,8 +73,8 @@ class Inbox:
     def stream(self) -> DataFrame:
         return stream_of_parts(self.ranges)
 
-    def stage_next(self) -> bool:
-        """Copy the next range, if there is one, as files that keep every task slot busy."""
+    def stage_next(self, may_appear: Callable[[], bool] = lambda: True) -> bool:
+        """Copy the next range, if any, as files that keep every task slot busy, and show it once it ``may_appear``."""
         if not self._planned and self._allowance:
             self._planned.extend(self._plan())
         if not self._planned:
@@ -82,7 +82,11 @@ class Inbox:
         last, positions = self._planned.popleft()
         whole_files = sum(file.rows for file in self._files if self._reached < file.first and file.last <= last)
         file_rows = max(ROWS_WORTH_A_TASK, ceil(max(positions, whole_files) / task_slots(self.log.spark)))
-        self.ranges.write_part(last, self._read_through(last), temporary=True, maxRecordsPerFile=file_rows)
+        with self.ranges.location.draft() as draft:
+            self._read_through(last).write.option("maxRecordsPerFile", file_rows).parquet(draft.path)
+            if not may_appear():
+                return False
+            draft.publish(self.ranges.part(last), temporary=True)
         self._staged.append(last)
         self._allowance -= positions
         return True
@@ -184,16 +188,26 @@ class FedQuery:
         self._written.set()
 
     def _feed(self) -> None:
+        """A backlog's next range is copied while a batch runs. A live one waits for the batch, so as to be fresh."""
         with self._feeding:
-            if not self._has_caught_up:
-                # What an earlier run left in the inbox must not end up in one batch with the next range.
-                self.query.processAllAvailable()
-                self._has_caught_up = True
-            self._written.clear()
-            while self.query.isActive and self._inbox.stage_next():
-                while self.query.isActive and not self._written.wait(POLL_SECONDS):
-                    pass
-                self._written.clear()
+            while self.query.isActive and self._inbox.stage_next(self._take_room):
+                if self._live:
+                    self._await_batch()
+            self._await_batch()
+
+    def _take_room(self) -> bool:
+        self._await_batch()
+        self._written.clear()
+        return self.query.isActive
+
+    def _await_batch(self) -> None:
+        if not self._has_caught_up:
+            # Only the stream knows how much is left to do of what the inbox held at its start.
+            self.query.processAllAvailable()
+            self._has_caught_up = True
+            self._written.set()
+        while self.query.isActive and not self._written.wait(POLL_SECONDS):
+            pass
 
     def _run(self) -> None:
         try:
