@@ -15,6 +15,9 @@ BINS = 16
 # Each tree chooses among this share of the features, so that the ensemble does not lean on a single one.
 FEATURE_SHARE = 0.5
 
+# A tree's splits are chosen on about this many examples, drawn by how wrong they still are. Its leaves use them all.
+SPLIT_EXAMPLES = 8000
+
 
 @dataclass(frozen=True, eq=False)
 class BoostedTrees:
@@ -46,23 +49,28 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    columns: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 6, rate: float = 0.3, penalty: float = 2.0
+    columns: np.ndarray, labels: np.ndarray, trees: int = 120, depth: int = 6, rate: float = 0.2, penalty: float = 2.0
 ) -> BoostedTrees:
     """Newton boosting of the logistic loss, with splits chosen from histograms over each feature's quantiles."""
     edges = [np.unique(np.quantile(column, np.linspace(0, 1, BINS)[:-1], method="lower")) for column in columns]
     edges = [np.union1d(edge, np.unique(column)[: BINS - 1 - len(edge)]) for edge, column in zip(edges, columns)]
-    bins = np.array([np.searchsorted(edge, column) for edge, column in zip(edges, columns)])
+    bins = np.array([np.searchsorted(edge, column).astype(np.uint8) for edge, column in zip(edges, columns)])
     random, log_odds, fitted = np.random.default_rng(0), np.zeros(len(labels)), []
     for _ in range(trees):
         predicted = sigmoid(log_odds)
         gradient, curvature = labels - predicted, predicted * (1 - predicted)
         offered = random.permutation(len(columns))[: max(1, round(FEATURE_SHARE * len(columns)))]
-        leaf, features, thresholds = np.zeros(len(labels), np.int64), [], []
+        chance = np.minimum(SPLIT_EXAMPLES * np.abs(gradient) / max(np.abs(gradient).sum(), 1e-12), 1)
+        drawn = np.flatnonzero(random.random(len(labels)) < chance)
+        seen, sums = bins[np.ix_(offered, drawn)], [values[drawn] / chance[drawn] for values in (gradient, curvature)]
+
+        leaf, features, thresholds = np.zeros(len(labels), np.uint8), [], []
         for level in range(depth):
-            gains = np.array([_gains(leaf * BINS + bins[f], 1 << level, gradient, curvature, penalty) for f in offered])
+            first_cell = leaf[drawn].astype(np.int64) * BINS
+            gains = np.array([_gains(first_cell + of_feature, 1 << level, *sums, penalty) for of_feature in seen])
             choice, cut = np.unravel_index(gains.argmax(), gains.shape)
             feature = offered[choice]
-            cut = min(cut, len(edges[feature]) - 1)
+            cut = min(int(cut), len(edges[feature]) - 1)
             leaf = 2 * leaf + (bins[feature] > cut)
             features.append(feature)
             thresholds.append(edges[feature][cut])

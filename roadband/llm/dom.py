@@ -75,8 +75,8 @@ RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for
 RAW_MARKS = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]++|[A-Z]++")
-# Names such as "has-sidebar" and "category-social" do not say what the element is.
-ABOUT_SOMETHING_ELSE = re.compile(r"(?<![a-zA-Z])(?:has|with|without|no|category|tag)[-_]\S*+")
+# Names such as "has-sidebar", "category-social" and "text-center" do not say what the element is.
+ABOUT_SOMETHING_ELSE = re.compile(r"(?<![a-zA-Z])(?:has|with|without|no|category|tag|text)[-_]\S*+")
 NOT_DISPLAYED = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 HUGE_REFERENCE = re.compile(r"&#0*+(\d{8,}+|\d*+)")
 

@@ -96,9 +96,9 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     titles, articles = (tree.subtree_sums(has(marks, kind) & ~in_clutter) for kind in ("title", "article"))
     declared = tree.subtree_sums(np.where(has(inherited, "article", "main", "content"), own_prose, 0))
 
-    # The container with the most prose directly in it, or in its paragraphs, is usually the article's body.
-    gathered = tree.child_sums(np.where(has(marks, "text", "paragraph", "title", "heading"), prose, 0))
-    gathered[has(marks, "paragraph", "title", "heading")] = 0
+    # The container with the most prose directly in it, or in its blocks, is usually the article's body.
+    is_block = has(marks, "paragraph", "title", "heading", "list") | (runs == 1) & ~has(marks, "article", "main")
+    gathered = np.where(is_block, 0, tree.child_sums(np.where(is_block, prose, 0)))
     standing = ratio(gathered, tree.page_maximum(gathered))
     is_core = standing == 1
     holds_core = tree.subtree_sums(is_core) > 0
@@ -114,7 +114,7 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
 
     # Whether a doubtful name means clutter shows in the shape of the element that bears it.
     _, family, members = np.unique(parent * (1 << len(TAG_KINDS)) + kinds, return_inverse=True, return_counts=True)
-    in_own_paragraphs = np.where(has(marks, "paragraph", "heading", "title"), 1, ratio(gathered, chars))
+    in_own_paragraphs = np.where(is_block, 1, ratio(gathered, chars))
     shape = ratio(links, chars), in_own_paragraphs, ratio(prose, chars), members[family], chars, has(marks, "section")
     headings = tree.child_sums(has(marks, "heading"))
     shape += has(marks, "paragraph", "heading", "list", "table"), steps_from_core, headings

@@ -55,7 +55,7 @@ def train_extractor(
 
 
 @cache
-def layout_model(pages: int = 1000) -> BoostedTrees:
+def layout_model(pages: int = 2000) -> BoostedTrees:
     """An extractor for pages of any site, fitted on this many generated layouts. Save it to spare the next fit."""
     return fit_extractor(labelled_layouts(pages))
 

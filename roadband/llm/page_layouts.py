@@ -13,6 +13,7 @@ from roadband.llm.dom import DOUBTFUL_WORDS, HINT_WORDS
 # The elements that each kind of clutter uses on pages with semantic markup.
 CLUTTER_TAGS = {"menu": ("nav", "header", "footer"), "aside": ("aside",), "comment": ("section",)}
 FILLER = "some words of a longer clause, and the rest of this sentence.".split()
+INTERRUPTIONS = "h2", "h2", "h3", "h3", "pre", "blockquote", "div div pre", "figure figcaption", "dl dd", "div h2"
 NEUTRAL_NAMES = "", "", "row", "col", "wrap", "container", "inner", "box", "page"
 
 
@@ -68,12 +69,12 @@ class _Layout:
             title += self.element(self.random.choice(["div", "p"]), self.name("byline"), self.words(5))
         if title and self.is_semantic and self.chance(0.2):
             title = self.element("header", self.random.choice(["", "entry-header"]), title)
-        paragraph = self.random.choices(["p", "div", "br"], [8, 1, 1])[0]
+        paragraph = self.random.choices(["p", "div", "br", "div p", "ul li"], [8, 1, 1, 1, 1])[0]
         count = self.random.choice([1, 1, 2, 3, 4, 6, 8, 14, 40] if self.is_named else [4, 6, 10])
         sections = ["".join(self.passage(paragraph) for _ in range(count))]
         if self.chance(0.3):
             tag = "section" if self.is_semantic and self.chance(0.8) else "div"
-            sections = [self.element(tag, "", sections[0])] if self.chance(0.5) else sections
+            sections = [self.element(tag, self.misleading_name(0.4), sections[0])] if self.chance(0.6) else sections
             sections += [self.section(tag, paragraph) for _ in range(self.random.randint(1, 3))]
         body = "".join(sections)
         if self.chance(0.3):
@@ -83,19 +84,19 @@ class _Layout:
         if self.is_semantic:
             tag = self.random.choice(["article", "article", "article", "main"])
             return self.element(tag, self.name("content") if self.chance(0.3) else "", title + body)
-        return self.element("div", self.name("content"), title + body)
+        return self.element("div", self.name("content") if count < 3 or self.chance(0.7) else "", title + body)
 
     def section(self, tag: str, paragraph: str) -> str:
         heading = self.content("h2", self.length(3)) if self.chance(0.7) else ""
         passages = "".join(self.passage(paragraph) for _ in range(self.random.randint(1, 3)))
-        return self.element(tag, self.misleading_name(0.4), heading + passages)
+        return self.element(tag, self.misleading_name(0.4), self.wrapped(heading + self.wrapped(passages)))
 
     def passage(self, paragraph: str) -> str:
-        """A paragraph, and sometimes what else interrupts an article."""
-        parts = self.content(paragraph, self.length(self.paragraph_words))
-        if self.chance(0.1):
-            parts += self.content(self.random.choice(["h2", "h3", "pre", "blockquote"]), self.length(8))
-        if self.chance(0.05):
+        """A paragraph inside these nested tags, and sometimes what else interrupts an article."""
+        parts, is_listing = self.nested(paragraph, self.length(self.paragraph_words)), paragraph == "ul li"
+        if self.chance(0.6 if is_listing else 0.15):
+            parts += self.nested(self.random.choice(INTERRUPTIONS), self.length(6))
+        if self.chance(0.6 if is_listing else 0.05):
             items = "".join(self.content("li", self.length(8)) for _ in range(3))
             parts += self.element("ul", self.misleading_name(0.15), items)
         if self.chance(0.03):
@@ -107,6 +108,10 @@ class _Layout:
             parts += self.some([self.advert, self.notice, self.teasers, self.form, self.hidden], 0.03, named=True)
         return parts
 
+    def nested(self, tags: str, length: int) -> str:
+        outer, _, inner = tags.partition(" ")
+        return self.element(outer, "", self.nested(inner, length)) if inner else self.content(outer, length)
+
     def content(self, tag: str, length: int) -> str:
         parts = [self.words(length)]
         if self.chance(0.2):
@@ -128,7 +133,7 @@ class _Layout:
     def teasers(self, named: bool = False) -> str:
         teaser = self.element("h3", "", f"<a>{self.words(6)}</a>") + self.remark(20)
         teaser = self.element("article" if self.is_semantic and self.chance(0.3) else "div", "", teaser)
-        parts = self.random.choice([self.links(6), teaser * 2, self.remark(30) + self.links(3)])
+        parts = self.random.choice([self.links(6), teaser * 2, teaser * 4, self.remark(30) + self.links(3)])
         return self.clutter("aside", self.element("h3", "", self.words(2)) + parts, named)
 
     def comments(self, named: bool = False) -> str:
@@ -162,7 +167,8 @@ class _Layout:
         name = self.name(kind) if named or self.is_named_throughout or self.chance(0.5) else ""
         if name and self.chance(0.15):
             name = f"{self.name('content')}-{name}"
-        return self.element("p" if "<" not in inner and name and self.chance(0.3) else "div", name, inner)
+        is_paragraph = "<" not in inner and name in HINT_WORDS[kind].split() and self.chance(0.4)
+        return self.element("p" if is_paragraph else "div", name, inner)
 
     def links(self, words: int) -> str:
         links = [f"<a>{self.words(self.length(words))}</a>" for _ in range(self.random.randint(2, 6))]
@@ -189,7 +195,7 @@ class _Layout:
 
     def misleading_name(self, chance: float) -> str:
         words = " ".join(DOUBTFUL_WORDS.values()).split()
-        return self.random.choice(words) if self.is_named and self.chance(chance) else ""
+        return self.random.choice(words) if self.chance(chance) else ""
 
     def words(self, count: int) -> str:
         """The first word is a random number, so that no two blocks of a page are equal."""

@@ -105,6 +105,38 @@ PAGES = {
         <div class="author-bio"><p>{BLURB}</p></div><nav class="pager"><a>Older</a> <a>Newer</a></nav></article>""",
     "overlay": f"""<div class="modal"><h2>Before you go</h2><p>{BLURB}</p></div><div class="wrap"><div class="text">
         <h1>«Opening day»</h1><div>{A}</div><div>{B}</div><div>{C}</div></div><ul class="more">{ITEMS}</ul></div>""",
+    "photo essay": f"""<nav>{LINKS}</nav><article><h1>«The site in winter»</h1><figure><img src="a.jpg">
+        <figcaption>«The first pier.»</figcaption></figure><p>{A}</p><figure><img src="b.jpg">
+        <figcaption>«Ice on the weir.»</figcaption></figure></article><footer>{BLURB}</footer>""",
+    "tutorial": f"""<div class="sidebar"><ul>{ITEMS}</ul></div><main><h1>«Getting started»</h1><p>{A}</p>
+        <pre><code>«plan = load(path)»</code></pre><div class="admonition note"><p>«Note»</p><p>{B}</p></div>
+        <h2 id="more-options">«More options»</h2><p>{D}</p></main>""",
+    "job advert": f"""<header>{LINKS}</header><div class="vacancy"><h1>«Site engineer»</h1><p>{A}</p><h3>«You will»</h3>
+        <ul><li>«set out the piers»<li>«check deliveries»<li>«keep the diary»</ul><p>{B}</p></div>
+        <footer>{LINKS}</footer>""",
+    "judgment": f"""<div id="menu">{LINKS}</div><article><h1>«Ferry company against council»</h1>
+        <section class="facts"><p>{A}</p></section><section class="legal-analysis"><h2>«The law»</h2><p>{D}</p>
+        </section><section class="order"><p>«Appeal dismissed.»</p></section></article>""",
+    "news flash": f"""<div class="navbar">{LINKS}</div><article><h1>«Bridge open»</h1><p>«More soon.»</p></article>
+        <aside><p>{BLURB}</p><p>{BLURB}</p></aside>""",
+    "live reports": f"""<nav>{LINKS}</nav><main><h1>«As it happened»</h1><article><h2>«Noon»</h2><p>{A}</p></article>
+        <article><h2>«Evening»</h2><p>{C}</p></article></main>""",
+    "footnotes": f"""<article><h1>«On crossings»</h1><p>{A}</p><p>{D}</p><hr><ol class="footnotes">
+        <li>«Minutes of the council, page 4.»</li></ol></article><div class="site-footer">{BLURB}</div>""",
+    "page builder": f"""<div class="header-wrap">{LINKS}</div><div class="builder"><div class="row"><div class="col">
+        <div class="block"><h1>«Our plans»</h1></div></div></div><div class="row"><div class="col"><div class="block">
+        <p>{A}</p><p>{B}</p></div></div></div><div class="row"><div class="col"><div class="block"><p>{C}</p>
+        <p>{D}</p></div></div></div></div>""",
+    "review": f"""<nav>{LINKS}</nav><article><h1>«The mill café»</h1><p class="drop-cap top-para">{C}</p>
+        <div class="sponsored"><a>Book a table today</a></div><p>{D}</p><p class="verdict side-note">«Worth the walk.»
+        </p></article><div id="respond"><h3>Leave a reply</h3><form><textarea></textarea></form></div>""",
+    "letter": f"""<div><a>Back to the archive</a></div><div><h2>«To the editor»</h2><p>«Sir,»</p><p>{C}</p><p>{D}</p>
+        <p>«Yours faithfully»</p></div>""",
+    "timetable": f"""<header>{LINKS}</header><main><h1>«Ferry times»</h1><table><thead><tr><th>«Day»<th>«First boat»
+        <tbody><tr><td>«Monday»<td>«6:10»<tr><td>«Sunday»<td>«8:40»</table></main><footer>{BLURB}</footer>""",
+    "chapter": f"""<div class="pagination"><a>Previous</a> <a>Next</a></div><div class="chapter"><h3>«Chapter 4»</h3>
+        <p>{A}</p><p>«“Never,” she said.»</p><p>«“Why not?”»</p><p>{D}</p></div>
+        <div class="pagination"><a>Previous</a> <a>Next</a></div>""",
 }
 
 
