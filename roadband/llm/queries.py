@@ -97,9 +97,10 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as eight shards of nearly equal bytes, and give each one's place as it reads back.
 
-    The shards are balanced by bytes and not fixed by key, so there is no ``grown_shard`` to name for a ninth.
+    Equal texts stay together. The shards are balanced by bytes and not fixed by key, so there is no ``grown_shard``.
     """
-    written = write_shards(assign_shards(read_table(spark, data_dir, "documents"), 8), new_folder(spark, "shards"))
+    assigned = assign_shards(read_table(spark, data_dir, "documents"), shards=8, group_copies=True)
+    written = write_shards(assigned, new_folder(spark, "shards"))
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     grown = F.lit(None).cast("int").alias("grown_shard")
     return written.select("doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot", grown)

@@ -22,6 +22,8 @@ from roadband.workspace import Stored
 # One row per partition is summed in a single task and then broadcast.
 MAX_PARTITIONS = 1 << 17
 
+GROUP_SHARE = 0.05
+
 ADDED_COLUMNS = ("size", "shard", "slot")
 
 
@@ -29,6 +31,7 @@ def assign_shards(
     docs: DataFrame,
     shards: int,
     order_columns: Sequence[str] = ("doc_id",),
+    group_copies: bool = False,
     text_column: str = "text",
     partition_bytes: int = 64 << 20,
 ) -> DataFrame:
@@ -39,24 +42,38 @@ def assign_shards(
     get a slot of their own. No text is split, so a shard misses its target by at most the longest one, and shards
     that lie wholly inside a very long text stay empty. An empty table stays empty.
 
+    With ``group_copies`` the hash comes first, which shuffles the corpus and puts equal texts side by side. Their group
+    is then placed like one document, so that a held-out shard shares no text with the others. Balance comes first,
+    though: a group is still cut if it outweighs both the longest text and ``GROUP_SHARE`` of a shard.
+
     Input columns with the names of the added ones are replaced. ``partition_bytes`` is about how much one task sorts;
     it never changes the result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    key = _sort_key(order_columns, column(text_column).cast("string")).alias("key")
-    keys = settle(docs.select(key), "shard-keys", total=F.sum("key.size"))
-    total = keys.measures["total"] or 1
+    key = _sort_key(order_columns, column(text_column).cast("string"), group_copies).alias("key")
+    keys = settle(docs.select(key), "shard-keys", total=F.sum("key.size"), longest=F.max("key.size"))
+    total, longest = (keys.measures[name] or 1 for name in ("total", "longest"))
     count = min(max(task_slots(docs.sparkSession), ceil(total / partition_bytes)), MAX_PARTITIONS)
     partitions = _partition_offsets(keys.rows, count)
 
-    # Twice the middle byte is a whole number. Decimals keep the product from overflowing.
-    shard = F.expr(f"CAST(2 * offset + key.size AS DECIMAL(20)) * {shards} DIV {2 * total}").cast("int").alias("shard")
-    starts = _with_prefix_sums(keys.rows, partitions).groupBy(shard).agg(F.min("rank").alias("first_rank"))
-    starts = settle(starts, "shard-starts")
+    def shard_of(offset: str, size: str) -> Column:
+        """Twice the middle byte is a whole number. Decimals keep the product from overflowing."""
+        return F.expr(f"CAST(2 * {offset} + {size} AS DECIMAL(20)) * {shards} DIV {2 * total}").cast("int")
+
+    own_shard, summed = shard_of("offset", "key.size"), settle(_with_prefix_sums(keys.rows, partitions), "sums").rows
+    groups, limit = summed.where(F.lit(group_copies)).groupBy("key.hash"), max(longest, GROUP_SHARE * total / shards)
+    is_spared = (F.min(own_shard) < F.max(own_shard)) & (F.sum("key.size") <= limit)
+    at_cuts = groups.agg(F.when(is_spared, shard_of("min(offset)", "sum(key.size)")).alias("group_shard")).dropna()
+    at_cuts = settle(at_cuts, "groups-at-cuts")
 
+    def with_shard(rows: DataFrame) -> DataFrame:
+        found = lookup_join(rows.select("*", "key.hash"), at_cuts.rows, ["hash"], "left", at_cuts.size)
+        return found.withColumn("shard", F.coalesce("group_shard", own_shard))
+
+    starts = settle(with_shard(summed).groupBy("shard").agg(F.min("rank").alias("first_rank")), "shard-starts")
     row = F.struct(*(column(name) for name in docs.columns if name.lower() not in ADDED_COLUMNS))
-    placed = _with_prefix_sums(docs.select(key, row.alias("row")), partitions).select("*", shard)
+    placed = with_shard(_with_prefix_sums(docs.select(key, row.alias("row")), partitions))
     slotted = lookup_join(placed, starts.rows, ["shard"], "left", starts.size)
     return slotted.select("row.*", "key.size", "shard", (F.col("rank") - F.col("first_rank")).alias("slot"))
 
@@ -70,10 +87,11 @@ def write_shards(assigned: DataFrame, path: str) -> DataFrame:
     return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
-def _sort_key(order_columns: Sequence[str], text: Column) -> Column:
-    parts = [part for name in order_columns for part in (column(name).isNull(), column(name))] + [F.xxhash64(text)]
-    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1
-    return F.struct(*(part.alias(f"part{place}") for place, part in enumerate(parts)), size.alias("size"))
+def _sort_key(order_columns: Sequence[str], text: Column, hash_first: bool) -> Column:
+    values = (value for name in order_columns for value in (column(name).isNull(), column(name)))
+    parts = [value.alias(f"part{place}") for place, value in enumerate(values)]
+    parts.insert(0 if hash_first else len(parts), F.xxhash64(text).alias("hash"))
+    return F.struct(*parts, (F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1).alias("size"))
 
 
 def _partition_offsets(keys: DataFrame, count: int) -> Stored:
@@ -95,9 +113,8 @@ def _with_prefix_sums(rows: DataFrame, partitions: Stored) -> DataFrame:
     local = dealt.withColumns(
         {"offset": F.sum("key.size").over(in_order) - F.col("key.size"), "rank": F.count("*").over(in_order) - 1}
     )
-    return local.join(F.broadcast(partitions.rows.drop("first_key")), "partition", "left").withColumns(
-        {"offset": F.col("offset") + F.col("bytes_before"), "rank": F.col("rank") + F.col("rows_before")}
-    )
+    joined = local.join(F.broadcast(partitions.rows.drop("first_key")), "partition", "left")
+    return joined.selectExpr(*rows.columns, "offset + bytes_before AS offset", "rank + rows_before AS rank")
 
 
 def _with_partition(rows: DataFrame, partitions: Stored) -> DataFrame:

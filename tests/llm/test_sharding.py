@@ -1,10 +1,13 @@
 import random
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadband.llm import queries
 from roadband.llm.sharding import assign_shards, write_shards
@@ -14,16 +17,27 @@ from tests.llm.corpus import assert_extras_untouched, table
 SCHEMA = "doc_id bigint, text string, Shard string, offset string, partition string"
 
 
-def brute_force(in_order: list[tuple], shards: int) -> list[tuple]:
-    sizes = [len((text or "").encode()) + 1 for _, text in in_order]
-    total, taken, placed = sum(sizes), Counter(), []
-    for (doc_id, _), size, end in zip(in_order, sizes, accumulate(sizes)):
-        shard = (2 * end - size) * shards // (2 * total)
-        placed.append((doc_id, size, shard, taken[shard]))
-        taken[shard] += 1
+def brute_force(in_order: list[tuple], shards: int, group_copies: bool = False) -> list[tuple]:
+    def size(text: str | None) -> int:
+        return len((text or "").encode()) + 1
+
+    sizes = [size(text) for _, text in in_order]
+    total, limit = sum(sizes), max(*sizes, 0.05 * sum(sizes) / shards) * group_copies
+    offset, taken, placed = 0, Counter(), []
+    for text, run in groupby(in_order, itemgetter(1)):
+        copies = list(run)
+        for unit in batched(copies, len(copies) if len(copies) * size(text) <= limit else 1):
+            shard = (2 * offset + len(unit) * size(text)) * shards // (2 * total)
+            placed += [(doc_id, size(text), shard, slot) for slot, (doc_id, _) in enumerate(unit, taken[shard])]
+            taken[shard] += len(unit)
+            offset += len(unit) * size(text)
     return placed
 
 
+def in_hash_order(docs: DataFrame) -> list[tuple]:
+    return docs.select("doc_id", "text").orderBy(F.xxhash64("text"), "doc_id").collect()
+
+
 @pytest.mark.parametrize(("shards", "partition_bytes"), [(3, 1 << 30), (40, 9000)])
 def test_shards_equal_brute_force_for_any_partitioning(spark, written_plans, tmp_path, shards, partition_bytes):
     generator = random.Random(24)
@@ -43,6 +57,15 @@ def test_shards_equal_brute_force_for_any_partitioning(spark, written_plans, tmp
         assert slots == list(range(len(slots)))
 
 
+def test_copies_share_a_shard_unless_they_would_upset_the_balance(spark):
+    texts = [f"text {n % 150}" for n in range(1200)] + ["a flood"] * 700 + [None, "long " * 40]
+    docs = table(spark, list(enumerate(texts)))
+    assigned = assign_shards(docs, 9, group_copies=True).cache()
+    assert_same(assigned.select("doc_id", "size", "shard", "slot"), brute_force(in_hash_order(docs), 9, True))
+    spread = assigned.groupBy("text").agg(F.count_distinct("shard").alias("shards"))
+    assert rows(spread.where("shards > 1").select("text")) == [("a flood",)]
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     assert rows(write_shards(assign_shards(table(spark, []), 4), f"{tmp_path}/shards")) == []
     with pytest.raises(ValueError):
@@ -50,9 +73,9 @@ def test_an_empty_table_gives_no_shards(spark, tmp_path):
 
 
 def test_the_documents_of_a_data_folder_read_back_unchanged(spark, typical_dir):
-    docs = sorted(rows(pq.read_table(f"{typical_dir}/documents.parquet", columns=["doc_id", "text"])))
+    docs = in_hash_order(queries.read_table(spark, typical_dir, "documents"))
     expected = [
         (doc_id, size, zlib.crc32(text.encode()), "bytes", shard, slot, None)
-        for (doc_id, size, shard, slot), (_, text) in zip(brute_force(docs, 8), docs)
+        for (doc_id, size, shard, slot), (_, text) in zip(brute_force(docs, 8, group_copies=True), docs)
     ]
     assert_same(queries.document_shards(spark, typical_dir), expected)
