@@ -51,13 +51,14 @@ class _Range(NamedTuple):
 class Inbox:
     """The next ranges of a log, each of ``batch_limit`` positions. Rows that share a position stay together.
 
-    With ``stop_after``, no more than that many positions are taken. The log is only read, and of its files only those
-    that overlap a range, so a small batch costs little however large they are.
+    With ``stop_after``, no more than that many positions are taken, and only a ``live`` inbox takes what is appended
+    after its first look. The log is only read, and of its files only those that overlap a range, so a small batch
+    costs little however large they are.
     """
 
-    def __init__(self, log: OrderedLog, folder: str, batch_limit: int | None, stop_after: int | None = None) -> None:
+    def __init__(self, log: OrderedLog, folder: str, batch_limit: int | None, stop_after: int | None, live: bool):
         log.location.require("log")
-        self.log = log
+        self.log, self.live = log, live
         self.ranges = PartFolder(log.spark, folder, log.schema, "through")
         self.ranges.location.make_folder()
         self._limit, self._allowance = (inf if value is None else value for value in (batch_limit, stop_after))
@@ -128,7 +129,7 @@ class Inbox:
         return [_Range(last, count - length * number) for number, (last, count) in enumerate(ends)]
 
     def _new_files(self) -> list[_File]:
-        parts = self.log.parts_after(self._last_part)
+        parts = self.log.parts_after(self._last_part) if self.live or self._last_part is None else []
         if not parts:
             return []
         self._last_part, position = parts[-1], self.log.position
@@ -153,11 +154,11 @@ class FedQuery:
     """A stream together with the thread that fills its inbox. It is used like the ``StreamingQuery`` that it wraps.
 
     ``start`` starts the stream, which must call the function that it is given whenever it has written a batch. Unless
-    it is ``live``, it stops when the log is drained. If either side fails, both stop.
+    the inbox is live, it stops when the log is drained. If either side fails, both stop.
     """
 
-    def __init__(self, inbox: Inbox, start: Callable[[Callable[[], None]], StreamingQuery], live: bool) -> None:
-        self._inbox, self._live = inbox, live
+    def __init__(self, inbox: Inbox, start: Callable[[Callable[[], None]], StreamingQuery]) -> None:
+        self._inbox = inbox
         self._written, self._feeding, self._outcome = threading.Event(), threading.Lock(), Future()
         self._has_caught_up = False
         if inbox.is_new:
@@ -191,7 +192,7 @@ class FedQuery:
         """A backlog's next range is copied while a batch runs. A live one waits for the batch, so as to be fresh."""
         with self._feeding:
             while self.query.isActive and self._inbox.stage_next(self._take_room):
-                if self._live:
+                if self._inbox.live:
                     self._await_batch()
             self._await_batch()
 
@@ -211,7 +212,7 @@ class FedQuery:
 
     def _run(self) -> None:
         try:
-            while self._live and not self.query.awaitTermination(POLL_SECONDS):
+            while self._inbox.live and not self.query.awaitTermination(POLL_SECONDS):
                 self._feed()
             self.processAllAvailable()
             self._outcome.set_result(None)

@@ -102,9 +102,8 @@ class StreamJob(ABC):
                 return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
         if isinstance(source, OrderedLog):
-            inbox = Inbox(source, f"{self.folder}/inbox", settings.batch_limit, settings.stop_after)
-            start = partial(run, inbox.stream(), {"processingTime": interval or "0 seconds"})
-            return FedQuery(inbox, start, live=interval is not None)
+            inbox = Inbox(source, f"{self.folder}/inbox", settings.batch_limit, settings.stop_after, bool(interval))
+            return FedQuery(inbox, partial(run, inbox.stream(), {"processingTime": interval or "0 seconds"}))
         if settings.stop_after is not None:
             raise ValueError("only the reader of a Parquet log can stop after a number of rows")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
