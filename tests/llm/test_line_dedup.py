@@ -80,7 +80,7 @@ def test_odd_rows_have_their_stated_results(spark):
         (5, long_line),
         (6, f"{edited}\n{changed}"),
     ]
-    result = deduplicate_lines(table(spark, docs)).cache()
+    result = deduplicate_lines(table(spark, docs).withColumnRenamed("lang", "Emptied")).cache()
     expected = [
         (1, None, 0, 0, False),
         (2, "", 1, 0, False),

@@ -46,7 +46,8 @@ def test_odd_rows_and_a_budget_that_cannot_be_met(spark):
     docs = [(1, None, None, "a"), (None, "w " * 200_000, None, "a"), *[(2, "x y", None, "a")] * 2]
     docs += [(3, "", None, "wordless"), (4, "z", None, "unlisted"), (5, "z", None, "unwanted")]
     weights = [("a", 1.0), ("a", 1.0), ("wordless", 1.0), ("unwanted", float("nan")), ("absent", 5.0)]
-    mixed = mix_sources(table(spark, docs), table(spark, weights, WEIGHT_SCHEMA), budget_share=9, max_epochs=2)
+    clashing = table(spark, docs).withColumnRenamed("lang", "Size")
+    mixed = mix_sources(clashing, table(spark, weights, WEIGHT_SCHEMA), budget_share=9, max_epochs=2)
     expected = [(1, 0, 2), (None, 200_000, 2), (2, 2, 2), (2, 2, 2), (3, 0, 0), (4, 1, 0), (5, 1, 0)]
     assert_same(mixed.select("doc_id", "size", "copies"), expected)
     assert_extras_untouched(mixed)

@@ -78,6 +78,16 @@ def test_a_character_map_is_applied_as_the_library_does(tmp_path, rules):
     assert PathSearch(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_of_equally_short_paths_the_one_with_the_longest_last_piece_wins(tmp_path):
+    proto = ModelProto()
+    proto.normalizer_spec.add_dummy_prefix = False
+    proto.pieces.add(piece="<unk>", type=Kind.UNKNOWN)
+    for piece in ("a", "b", "c", "▁", "ab", "bc"):
+        proto.pieces.add(piece=piece, score=-1)
+    (tmp_path / "model").write_bytes(proto.SerializeToString())
+    assert PathSearch(load_piece_model(f"{tmp_path}/model")).encode(pa.array(["abc"])).to_pylist() == [[1, 6]]
+
+
 def test_a_model_of_whole_words_is_refused(tmp_path):
     with pytest.raises(ValueError, match="not supported"):
         load_piece_model(hand_made_model(tmp_path / "model", TrainerSpec.WORD))
@@ -95,7 +105,8 @@ def test_odd_rows_make_the_round_trip(spark, library):
 
 
 def test_verifying_finds_the_texts_that_do_not_come_back(spark):
-    verified = encode_pieces(table(spark, [(1, "a b"), (2, None), (3, "a▁b")]), load_piece_model(), verify=True)
+    docs = table(spark, [(1, "a b"), (2, None), (3, "a▁b")], "doc_id bigint, text string, Round_Trip string")
+    verified = encode_pieces(docs, load_piece_model(), verify=True)
     assert rows(verified.select("doc_id", "round_trip")) == [(1, True), (2, True), (3, False)]
 
 
