@@ -101,8 +101,8 @@ def adopt(stored: DataFrame, table: KeyedTable) -> None:
 
 def audit(storable: DataFrame, table: KeyedTable, path: str) -> DataFrame:
     """Write the list of accidents that have a decoded, ``storable`` message but no row in a table of either layout."""
-    rows = table.read()
-    return store(unstored(storable, rows if table.layout == BAND_KEYED else with_uuid(rows)), path).rows
+    rows = table.read() if table.layout == BAND_KEYED else with_uuid(table.read())
+    return store(unstored(storable, writes=None, stored=rows), path).rows
 
 
 def replay_lost(storable: DataFrame, lost: DataFrame, model: SeverityModel, table: KeyedTable) -> DataFrame:

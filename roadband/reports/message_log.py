@@ -57,7 +57,7 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     return per_accident.where("deliveries > 1")
 
 
-def unstored(storable_messages: DataFrame, stored: DataFrame, writes: DataFrame | None = None) -> DataFrame:
+def unstored(storable_messages: DataFrame, writes: DataFrame | None, stored: DataFrame) -> DataFrame:
     """The accidents with a storable message but no band-keyed row and no write, and where in the log to replay them."""
     sent = storable_messages.groupBy("accident_id").agg(
         F.count("*").alias("messages"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
