@@ -94,7 +94,8 @@ def _classes(
     own = earliest(F.col("id"), F.col("content"))
     described = F.min(own).alias("first"), *(F.first(name).alias(name) for name in ("shingles", "bands"))
     current = F.min(F.when(is_current, own)).alias("first_current"), F.count_if(is_current).alias("copies")
-    contents = sketches.where("content IS NOT NULL").groupBy("content").agg(*described, *current)
+    document = F.min(F.xxhash64(F.coalesce("remainder", "content"))).alias("document")
+    contents = sketches.where("content IS NOT NULL").groupBy("content").agg(*described, *current, document)
     contents = settle(contents, "contents").rows
 
     members = _with_texts(_groups(contents, banding), texts)
@@ -131,10 +132,11 @@ def _sketched(texts: DataFrame, banding: Banding) -> DataFrame:
 
 def _groups(contents: DataFrame, banding: Banding) -> DataFrame:
     """The texts of every ``pivot``'s group, itself included, with the number of ``blocks`` that the group needs."""
-    banded = contents.where("shingles > 0").select("first", "shingles", F.explode("bands").alias("key"))
-    # Nearly all buckets hold one text, and counting finds them without shuffling anything but keys.
-    shared = settle(banded.groupBy("key").count().where("count > 1"), "shared-bands")
-    counted = lookup_join(banded, shared.rows, ["key"], lookup_size=shared.size)
+    banded = contents.where("shingles > 0").select("first", "document", "shingles", F.explode("bands").alias("key"))
+    # Nearly all buckets hold one text, or the versions of one document, which are linked anyway. Hashes show which.
+    count = F.when(F.min("document") < F.max("document"), F.count("*")).alias("count")
+    shared = settle(banded.groupBy("key").agg(count).dropna(), "shared-bands")
+    counted = lookup_join(banded.drop("document"), shared.rows, ["key"], lookup_size=shared.size)
     sharing = settle(counted.withColumn("count", F.sum("count").over(Window.partitionBy("first"))), "buckets").rows
     pivot = F.max(F.struct("count", "first.content"))["content"].alias("pivot")
     pivots = settle(sharing.groupBy("key").agg(pivot), "pivots")
