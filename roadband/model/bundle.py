@@ -6,6 +6,7 @@ that a release can go back into such a network.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import UTC, datetime
 from math import prod
@@ -128,15 +129,17 @@ def saved_versions(spark: SparkSession, folder: str) -> list[int]:
 def save_release(spark: SparkSession, model: SeverityModel, folder: str) -> str:
     """Add a release to a model folder, in a folder of its own whose path is returned. Releases are never replaced."""
     releases = _releases(spark, folder)
-    if releases.part(model.version).exists():
+    if not releases.write_part(model.version, to_frame(spark, model).coalesce(1)):
         raise FileExistsError(f"{folder} already holds release {model.version}")
-    releases.write_part(model.version, to_frame(spark, model).coalesce(1))
     return releases.part(model.version).path
 
 
 def save_next_release(spark: SparkSession, model: SeverityModel, folder: str, after: int = 0) -> str:
     """Save under the next version: above every one in the folder, and above ``after``."""
-    return save_release(spark, model.as_release(max([after, *saved_versions(spark, folder)]) + 1), folder)
+    while True:
+        # Another trainer may take that version first.
+        with suppress(FileExistsError):
+            return save_release(spark, model.as_release(max([after, *saved_versions(spark, folder)]) + 1), folder)
 
 
 def load_current(spark: SparkSession, path: str) -> SeverityModel:

@@ -100,6 +100,10 @@ class Location:
         with closing(self._files.create(self._path, False)) as file:
             file.write(json.dumps(value, indent=2).encode())
 
+    def read_json(self) -> object:
+        with closing(self._files.open(self._path)) as file:
+            return json.loads(file.readAllBytes())
+
     def setting(self, name: str, proposed: str | None = None) -> str | None:
         """A property fixed when the folder was made, kept as a hidden entry ``_name=value``.
 
@@ -123,19 +127,24 @@ class Location:
         with _owned(draft):
             yield draft
 
-    def publish(self, target: "Location", temporary: bool = False) -> None:
-        """Give a finished draft its name, so that readers see all of it or nothing.
+    def publish(self, target: "Location", temporary: bool = False) -> bool:
+        """Give a finished draft its name, so that readers see all of it or nothing, and say whether it got it.
 
-        If the name is taken, an earlier attempt got through and stays. A ``temporary`` folder can be taken away again
-        with :meth:`remove_if_own`.
+        If the name is taken, an earlier attempt or another writer got through and stays. A ``temporary`` folder can be
+        taken away again with :meth:`remove_if_own`.
         """
         if target.exists():
-            return
+            return False
         self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
+        # If the name was taken at the last moment, the rename has moved the draft into the winner's folder.
+        if (inside := target / self._path.getName()).exists():
+            self._files.rename(inside._path, self._path)
+            return False
         if temporary:
             _OWN_FOLDERS.add(target.uri())
+        return True
 
     def remove_if_own(self) -> bool:
         """Remove this folder if this very process made it as a temporary one, and say whether it did."""
@@ -167,7 +176,7 @@ def _owned(newly_named: Location) -> Iterator[None]:
 
 
 class PartFolder:
-    """A Parquet table partitioned by a number, whose partitions are each written once. One writer writes at a time."""
+    """A Parquet table partitioned by a number, whose partitions are each written once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str = "part") -> None:
         self.spark = spark
@@ -194,14 +203,17 @@ class PartFolder:
 
     def write_part(
         self, number: int, rows: DataFrame, even_if_empty: bool = True, temporary: bool = False, **options
-    ) -> None:
-        """The rows are computed even if the part exists, because only then does a stateful stream save its state."""
+    ) -> bool:
+        """Say whether these rows became the part.
+
+        They are computed even if the part exists, because only then does a stateful stream save its state.
+        """
         with self.location.draft() as draft:
             if even_if_empty:
                 rows.write.options(**options).parquet(draft.path)
             elif not store(rows, draft.path, options).size:
-                return
-            draft.publish(self.part(number), temporary)
+                return False
+            return draft.publish(self.part(number), temporary=temporary)
 
     def read_parts(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of these parts, with their numbers. Parts added later do not change the result."""

@@ -5,7 +5,7 @@ over, so the last write to a key is the one with the highest turn, and within a
 in its writer's own log. Reading keeps that row of each key.
 
 Compaction is a job of its own. It writes the current rows to ``compacted/``, bucketed and sorted by key, and so retires
-all that came before. A table takes one writer at a time, and any number of readers and a compaction beside it.
+all that came before. Writers, readers and one compaction may all run side by side.
 """
 
 import re
@@ -25,6 +25,12 @@ from roadband.sources.folders import Location
 
 ORIGIN_SCHEMA = "turn bigint, writer string"
 
+# How the name of a writer begins that writes only once.
+UNNAMED = "once-"
+
+# The file in which a compaction notes the last batch of each named writer.
+LAST_BATCHES = "_last-batches.json"
+
 BUCKET_BYTES, MAX_BUCKETS = 64 << 20, 100_000
 
 # A lookup of up to this many keys names them in a filter, with which Spark skips buckets and Parquet skips pages.
@@ -90,7 +96,7 @@ class KeyedTable:
         self.layout = layout
         self._key = list(layout.key)
         self._batches, self._compacted = self.location / "batches", self.location / "compacted"
-        self._last_written: _Batch | None = None
+        self._last_batch: dict[str, int] = {}
 
     def create(self) -> "KeyedTable":
         """Make the table if it is absent. Existing rows stay, and a table of another layout is an error."""
@@ -105,12 +111,13 @@ class KeyedTable:
         """
         if writer is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", writer):
             raise ValueError(f"a writer's name is made of letters, digits, hyphens and underscores, not {writer!r}")
-        with self._batches.draft() as draft:
-            self._last_of_turn(writes.select(self.layout.columns)).write.parquet(draft.path)
-            # The turn is taken only now, so a long load comes after all that a live scorer has written meanwhile.
-            batch = self._batch_of(writer, batch_no) if writer else _Batch(self.last_turn() + 1, 0, uuid.uuid4().hex)
-            draft.publish(self._batches / batch.folder, temporary=True)
-        self._last_written = batch
+        if writer and writer not in self._last_batch:
+            self._last_batch[writer] = self._last_batches(*self._live()).get(writer, -1)
+        if writer is None:
+            self._append(writes, UNNAMED + uuid.uuid4().hex, 0)
+        elif batch_no > self._last_batch[writer]:
+            self._append(writes, writer, batch_no)
+            self._last_batch[writer] = batch_no
         self._update_catalog()
 
     def last_turn(self) -> int:
@@ -150,6 +157,7 @@ class KeyedTable:
             buckets = min(max(ceil(self._bytes(compacted, batches) / BUCKET_BYTES), 1), MAX_BUCKETS)
             with self._compacted.draft() as draft:
                 catalog.write_buckets(rows, draft, self._key, buckets)
+                (draft / LAST_BATCHES).write_json(self._last_batches(compacted, batches))
                 draft.publish(self._compacted / _Compacted(*batches[-1][:2], buckets).folder, temporary=True)
             self._update_catalog()
         expirable = [folder.path for folder in self._retired()] if spare_readers else self._remove_retired()
@@ -168,17 +176,29 @@ class KeyedTable:
         (self.location / f"_view={name}").make_folder()
         self._update_catalog()
 
-    def _batch_of(self, writer: str, batch_no: int) -> _Batch:
-        """A writer stays in its turn until another one comes. A repeated batch belongs to the turn that it had."""
-        last = self._last_written
-        if last and last.writer == writer and not (self._batches / f"turn={last.turn + 1}").exists():
-            return _Batch(last.turn, batch_no, writer)
-        current = self.last_turn()
-        own = (turn for turn in range(current, 0, -1) if (self._batches / f"turn={turn}/writer={writer}").exists())
-        resumed = _Batch(next(own, -1), batch_no, writer)
-        if resumed.turn == current or (self._batches / resumed.folder).exists():
-            return resumed
-        return _Batch(current + 1, batch_no, writer)
+    def _append(self, writes: DataFrame, writer: str, batch_no: int) -> None:
+        """A batch whose turn ended while it was being published is written again, as a compaction may have missed it."""
+        while True:
+            with self._batches.draft() as draft:
+                self._last_of_turn(writes.select(self.layout.columns)).write.parquet(draft.path)
+                # The turn is taken only now, so a long load comes after all that a live scorer has written meanwhile.
+                batch = _Batch(self._take_turn(writer), batch_no, writer)
+                draft.publish(self._batches / batch.folder, temporary=True)
+            if self.last_turn() == batch.turn:
+                return
+
+    def _take_turn(self, writer: str) -> int:
+        """A writer stays in its turn until another one comes. Of those that ask for the same new turn, one gets it."""
+        while not (self._batches / f"turn={(turn := self.last_turn())}/writer={writer}").exists():
+            with self._batches.draft() as claim:
+                (claim / f"writer={writer}").make_folder()
+                claim.publish(self._batches / f"turn={turn + 1}", temporary=True)
+        return turn
+
+    def _last_batches(self, compacted: _Compacted | None, batches: list[_Batch]) -> dict[str, int]:
+        note = self._compacted / compacted.folder / LAST_BATCHES if compacted else None
+        earlier = note.read_json() if note and note.exists() else {}
+        return earlier | {batch.writer: batch.batch_no for batch in batches if not batch.writer.startswith(UNNAMED)}
 
     def _compactions(self) -> list[_Compacted]:
         names = (name for name in self._compacted.names() if name.startswith("turn-"))
@@ -205,9 +225,15 @@ class KeyedTable:
         return batches + [self._compacted / compacted.folder for compacted in older]
 
     def _remove_retired(self) -> list[str]:
-        for compacted in self._compactions()[:-1]:
+        *older, newest = self._compactions() or [_Compacted(0, 0, 0)]
+        for compacted in older:
             catalog.forget_buckets(self._compacted / compacted.folder)
-        return [folder.path for folder in self._retired() if not folder.remove_if_own()]
+        left = [folder.path for folder in self._retired() if not folder.remove_if_own()]
+        ended = (self._batches / f"turn={turn}" for turn in self._batches.values("turn") if int(turn) < newest.turn)
+        for turn in ended:
+            if not any((turn / writer).names() for writer in turn.names()):
+                turn.remove_if_own()
+        return left
 
     def _bytes(self, compacted: _Compacted | None, batches: list[_Batch]) -> int:
         stored = (self._compacted / compacted.folder).size() if compacted else 0

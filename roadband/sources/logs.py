@@ -1,6 +1,7 @@
 """Logs of messages or writes: folders of plain Parquet in which a column holds the order, and Kafka topics."""
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple, Protocol
@@ -26,6 +27,13 @@ ROWS_WORTH_A_TASK = 2000
 # Spark forgets, and so ignores, files that are much older than the newest one. No input here is ever too old.
 NO_FILE_AGE_LIMIT = "36500d"
 
+# A sender writes its rows again, under later positions, whenever another one has appended meanwhile.
+SEND_ATTEMPTS = 10
+
+
+class PositionsTaken(ValueError):
+    """Rows were not appended, because the log has gone past their positions."""
+
 
 class Sending(NamedTuple):
     """A batch of a named sender, which numbers its batches in rising order."""
@@ -97,7 +105,8 @@ class ArchivedLog:
 class ParquetLog(PartFolder):
     """A log that grows by one partition per append. Its order lies in ``position``, by default the first column.
 
-    Neither file times nor paths matter, so it can be copied, and anything that reads Parquet can read it.
+    Neither file times nor paths matter, so it can be copied, and anything that reads Parquet can read it. Several
+    senders may append side by side, as long as their batches take about equally long to write.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA, position: str | None = None):
@@ -123,12 +132,14 @@ class ParquetLog(PartFolder):
             written = store(rows, draft.path, {"maxRecordsPerFile": 2 * FILE_ROWS}, **ends)
             if not written.size:
                 return
-            number = self.next_part()
-            if number and written.measures["first"] <= self._last_position():
-                raise ValueError(f"readers of {self.location.path} may be past position {written.measures['first']}")
             if once_as:
                 draft.setting(once_as.sender, str(once_as.batch_no))
-            draft.publish(self.part(number))
+            is_published, first = False, written.measures["first"]
+            while not is_published:
+                number = self.next_part()
+                if number and first <= self._last_position():
+                    raise PositionsTaken(f"readers of {self.location.path} may be past position {first}")
+                is_published = draft.publish(self.part(number))
         self._end = number, written.measures["last"]
         self._sent.update([once_as] if once_as else [])
 
@@ -147,8 +158,12 @@ class ParquetLog(PartFolder):
             return
         if order:
             rows = rows.repartitionByRange(_partitions(rows), *order).sortWithinPartitions(*order)
-        with numbered(rows, self.position, first=self._last_position() + 1) as positioned:
-            self.append(finish(positioned), once_as)
+        with numbered(rows, self.position) as ranked:
+            for _ in range(SEND_ATTEMPTS):
+                positioned = ranked.withColumn(self.position, F.col(self.position) + self._last_position())
+                with suppress(PositionsTaken):
+                    return self.append(finish(positioned), once_as)
+        raise PositionsTaken(f"nothing was appended to {self.location.path}, because other senders kept coming first")
 
     def send(
         self, rows: DataFrame, order: Sequence[str] = (), once_as: Sending | None = None, payload: Column | None = None
