@@ -28,6 +28,8 @@ BOUND_SLACK = 1e-12
 
 BOUNDS_AT_ONCE = 1 << 21
 
+MAX_CENTROID_VALUES = 1 << 23
+
 LONG_LIMIT = 2**63
 
 
@@ -83,6 +85,34 @@ def cluster_vectors(
     return Clustering(members.withColumnRenamed("id", id_column), _summary(members, centroids))
 
 
+def assign_vectors(
+    vectors: DataFrame,
+    clusters: DataFrame,
+    scale: int = 1024,
+    pivots: int = 16,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> Clustering:
+    """Place vectors among the saved ``clusters`` of an earlier clustering at the same ``scale``; no centroid moves.
+
+    The pivots are chosen among the centroids. Ties, repeated rows, unusable vectors and other columns fare as in
+    :func:`cluster_vectors`, and sizes and inertias are those of the given vectors. The clusters must be numbered from
+    0 without gaps, and hold at most ``MAX_CENTROID_VALUES`` components in all, since every task gets them.
+    """
+    count, dimensions = clusters.agg(F.count("*"), F.max(F.size("centroid"))).first()
+    if pivots < 1 or not 0 < count * (dimensions or 0) <= MAX_CENTROID_VALUES:
+        raise ValueError(f"there must be a pivot, and centroids of 1 to {MAX_CENTROID_VALUES} components in all")
+    listed = clusters.select("cluster", "centroid").where(F.size("centroid") == dimensions).toArrow().sort_by("cluster")
+    if listed["cluster"].to_pylist() != list(range(count)):
+        raise ValueError("the centroids must be of one length, and numbered from 0 without gaps")
+
+    centroids = _matrix(listed["centroid"].combine_chunks())
+    fixed = _far_apart(centroids, pivots)
+    table = _pivot_table(_integer_vectors(vectors, dimensions, scale, id_column, vector_column), fixed)
+    members = _members(table, _Search(centroids, fixed))
+    return Clustering(members.withColumnRenamed("id", id_column), _summary(members, centroids))
+
+
 class _Search:
     """One round's centroids, and their distances to the pivots."""
 

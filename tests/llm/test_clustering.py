@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadband.llm import queries
-from roadband.llm.clustering import cluster_vectors
+from roadband.llm.clustering import assign_vectors, cluster_vectors
 from tests.compare import assert_same, rows
 from tests.llm.corpus import table
 
@@ -70,6 +70,24 @@ def test_fewer_vectors_than_clusters(spark, count):
     assert rows(found.members) == [(7, 0, 0, 1)] * count and rows(found.clusters) == [(0, (512,), 1, 0, 0)] * count
 
 
+def test_new_vectors_go_to_the_nearest_saved_centroid(spark):
+    generator = np.random.default_rng(26)
+    centroids, points = generator.integers(-3, 4, (20, 3)), generator.integers(-5, 6, (300, 3))
+    saved = spark.createDataFrame(list(enumerate(centroids.tolist()))[::-1], "cluster int, centroid array<bigint>")
+    vectors = table(spark, [*enumerate((points / 1024).tolist()), (-1, None), (-2, [1.0]), (-3, [nan] * 3)], SCHEMA)
+
+    found = assign_vectors(vectors, saved, pivots=4)
+    distances = ((points[:, None] - centroids) ** 2).sum(axis=2)
+    expected = list(zip(range(300), distances.argmin(axis=1).tolist(), distances.min(axis=1).tolist()))
+    assert_same(found.members.drop("n_compared"), expected)
+    assert_same(found.clusters.select("cluster", "centroid"), saved)
+
+    assert rows(assign_vectors(table(spark, [], SCHEMA), saved).members) == []
+    for incomplete in (saved.limit(0), saved.where("cluster != 3")):
+        with pytest.raises(ValueError, match="centroids"):
+            assign_vectors(vectors, incomplete)
+
+
 def test_the_embeddings_of_a_data_folder_are_clustered_as_by_brute_force(spark, typical_dir):
     vectors = rows(pq.read_table(f"{typical_dir}/embeddings.parquet", columns=["vec_id", "embedding"]))
     members, centroids = brute_force(vectors, 8, 10, 3)
