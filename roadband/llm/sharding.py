@@ -87,11 +87,39 @@ def write_shards(assigned: DataFrame, path: str) -> DataFrame:
     return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
+def shard_manifest(assigned: DataFrame, text_column: str = "text") -> DataFrame:
+    """A row for each shard that holds anything: its ``rows``, its ``bytes`` and a ``checksum``, to ship with the files.
+
+    The checksum is a sum of hashes of slot and text. So it tells the order of the texts and null from empty, but does
+    not depend on how a shard is cut into files, and only a row per task and shard is shuffled.
+    """
+    text = column(text_column).cast("string")
+    checksum = F.xxhash64("slot", text.isNull(), text).cast("decimal(28)")
+    return assigned.groupBy("shard").agg(
+        F.count("*").alias("rows"), F.sum(_size(text)).alias("bytes"), F.sum(checksum).alias("checksum")
+    )
+
+
+def damaged_shards(shards: DataFrame, manifest: DataFrame, text_column: str = "text") -> DataFrame:
+    """The shards that depart from their manifest, each with its ``problem``: missing, unlisted or changed."""
+    listed, found = (
+        summary.select("shard", F.struct("rows", "bytes", "checksum").alias(name))
+        for name, summary in (("listed", manifest), ("found", shard_manifest(shards, text_column)))
+    )
+    problem = F.when(F.isnull("found"), "missing").when(F.isnull("listed"), "unlisted").otherwise("changed")
+    departing = listed.join(found, "shard", "full").where("NOT listed <=> found")
+    return departing.select("shard", problem.alias("problem"), "listed", "found")
+
+
+def _size(text: Column) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1
+
+
 def _sort_key(order_columns: Sequence[str], text: Column, hash_first: bool) -> Column:
     values = (value for name in order_columns for value in (column(name).isNull(), column(name)))
     parts = [value.alias(f"part{place}") for place, value in enumerate(values)]
     parts.insert(0 if hash_first else len(parts), F.xxhash64(text).alias("hash"))
-    return F.struct(*parts, (F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1).alias("size"))
+    return F.struct(*parts, _size(text).alias("size"))
 
 
 def _partition_offsets(keys: DataFrame, count: int) -> Stored:

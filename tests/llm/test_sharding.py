@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadband.llm import queries
-from roadband.llm.sharding import assign_shards, write_shards
+from roadband.llm.sharding import assign_shards, damaged_shards, shard_manifest, write_shards
 from tests.compare import assert_same, rows
 from tests.llm.corpus import assert_extras_untouched, table
 
@@ -66,6 +66,22 @@ def test_copies_share_a_shard_unless_they_would_upset_the_balance(spark):
     assert rows(spread.where("shards > 1").select("text")) == [("a flood",)]
 
 
+def test_a_manifest_shows_which_shards_were_damaged_on_their_way(spark):
+    def shards(texts: dict[int, list]) -> DataFrame:
+        placed = [(shard, slot, text) for shard, listed in texts.items() for slot, text in enumerate(listed)]
+        return spark.createDataFrame(placed, "shard int, slot bigint, text string").withColumn("rows", F.lit("extra"))
+
+    sent = dict.fromkeys(range(6), ["ab", "é", None])
+    manifest = shard_manifest(shards(sent))
+    assert_same(manifest.drop("checksum"), [(shard, 3, 7) for shard in range(6)])
+    assert rows(damaged_shards(shards(sent).repartition(5), manifest)) == rows(shard_manifest(shards({}))) == []
+
+    # Damage made up for the test: swapped, emptied, cut short, altered, lost and surplus.
+    received = {0: sent[0], 1: ["é", "ab", None], 2: ["ab", "é", ""], 3: ["ab", "é"], 4: ["ac", "é", None], 6: ["x"]}
+    problems = [*((shard, "changed") for shard in range(1, 5)), (5, "missing"), (6, "unlisted")]
+    assert_same(damaged_shards(shards(received), manifest).select("shard", "problem"), problems)
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     assert rows(write_shards(assign_shards(table(spark, []), 4), f"{tmp_path}/shards")) == []
     with pytest.raises(ValueError):
