@@ -12,16 +12,17 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roadband.llm import conversation_edits as edits
-from roadband.llm.frames import annotate, column, digest, extend_from, settle
+from roadband.llm.frames import annotate, column, digest, settle
 from roadband.operators.skew import lookup_join
 
 CONTENT = r"[^\x20\x09-\x0D]"
@@ -33,8 +34,6 @@ FAULTS = {"blank": edits.BLANK, "duplicate": edits.DUPLICATE, "truncated": edits
 PLAN_SCHEMA = "cost bigint, audit string, sources array<int>, roles array<string>"
 CROSSING_SCHEMA = "crossings array<struct<entry: string, exit: string, cost: bigint, rank: int>>"
 
-REPORTS_AT_ONCE = 1000
-
 
 @dataclass(frozen=True)
 class Repairs:
@@ -42,7 +41,6 @@ class Repairs:
 
     whole: DataFrame
     split: DataFrame | None
-    sizes: DataFrame
     id_column: str
 
     def turns(self) -> DataFrame:
@@ -60,17 +58,21 @@ class Repairs:
 
         ``gaps`` counts the turn numbers missing between the lowest and the highest. ``blank``, ``duplicate`` and
         ``truncated`` count rows by their first fault, and ``illegal`` counts neighbours whose roles cannot follow each
-        other. ``repaired_sha256`` is the hash of the repaired lines ``role:text``. A hash cannot be taken in parts, so
-        the segments of a split conversation stream through one task here, one at a time.
+        other. ``repaired_sha256`` is the hash of the repaired lines ``role:text``. Gaps beyond a long are null.
+
+        A whole conversation is reported where it lies, inside the JVM. A hash cannot be taken in parts, so the segments
+        of a split one stream through one task here, one at a time.
         """
-        parts = [_transcripts(self.whole)]
+        whole = _summaries(self.whole).withColumn("repaired_sha256", F.sha2("transcript", 256))
+        joined = whole.drop("segment", "transcript")
         if self.split is not None:
-            parts.append(_transcripts(self.split).repartition("id").sortWithinPartitions("id", "segment"))
-        joined = reduce(DataFrame.unionByName, map(_joined_segments, parts))
+            in_order = _summaries(self.split).repartition("id").sortWithinPartitions("id", "segment")
+            joined = joined.unionByName(_joined_segments(in_order, joined.schema))
+        missing = F.col("last_turn").cast("decimal(20)") - F.col("first_turn") + 1 - F.col("turns")
         initials = F.regexp_replace("codes", "(.).", "$1")
-        return extend_from(joined, F.struct("id"), self.sizes, lambda found: {"gaps": found["gaps"]}).select(
+        return joined.select(
             F.col("id").alias(self.id_column),
-            "gaps",
+            F.coalesce(missing, F.lit(0)).try_cast("bigint").alias("gaps"),
             *(F.regexp_count("codes", F.lit(code)).cast("bigint").alias(name) for name, code in FAULTS.items()),
             F.regexp_count(initials, F.lit(ILLEGAL_PAIR)).cast("bigint").alias("illegal"),
             "cost",
@@ -108,17 +110,14 @@ def repair_conversations(
         column(role_column).cast("string").alias("role"),
         column(text_column).cast("string").alias("text"),
     )
-    missing = F.max("turn").cast("decimal(20)") - F.min("turn") + 1 - F.count_distinct("turn")
-    measures = F.count("*").alias("rows"), F.coalesce(missing, F.lit(0)).try_cast("bigint").alias("gaps")
-    sizes = rows.groupBy("key.id").agg(*measures).select(F.struct("id").alias("key"), "rows", "gaps")
-    sizes = settle(sizes, "conversation-sizes", long=F.count_if(F.col("rows") > segment_rows))
+    sizes = rows.groupBy("key.id").count()
+    long = settle(sizes.where(F.col("count") > segment_rows).select(F.struct("id").alias("key")), "long-ids")
 
     split = None
-    if count := sizes.measures["long"]:
-        long = sizes.rows.where(F.col("rows") > segment_rows).select("key")
-        split = _repaired(_routed(_cut(lookup_join(rows, long, ["key"], "left_semi", count), segment_rows)))
-        rows = lookup_join(rows, long, ["key"], "left_anti", count)
-    return Repairs(_repaired(_uncut(rows)), split, sizes.rows, id_column)
+    if long.size:
+        split = _repaired(_routed(_cut(lookup_join(rows, long.rows, ["key"], "left_semi", long.size), segment_rows)))
+        rows = lookup_join(rows, long.rows, ["key"], "left_anti", long.size)
+    return Repairs(_repaired(_uncut(rows)), split, id_column)
 
 
 def _uncut(rows: DataFrame) -> DataFrame:
@@ -194,35 +193,50 @@ def _repaired(segments: DataFrame) -> DataFrame:
 
     planned = annotate(segments, F.concat("entry", "exit", "codes"), solve, PLAN_SCHEMA)
     repaired = F.zip_with("sources", "roles", turn).alias("repaired")
-    return planned.select("key", "segment", "codes", "cost", "audit", repaired)
+    return planned.select("key", "segment", "codes", "cost", "audit", repaired, F.col("rows.turn").alias("numbers"))
 
 
-def _transcripts(segments: DataFrame) -> DataFrame:
+def _summaries(segments: DataFrame) -> DataFrame:
+    """What the report needs of each segment. ``turns`` counts its different turn numbers."""
     lines = F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
-    transcript = F.array_join(lines, "\n").cast("binary").alias("transcript")
-    return segments.select("key.id", "segment", "codes", "cost", "audit", transcript)
+    return segments.select(
+        "key.id",
+        "segment",
+        "codes",
+        "cost",
+        "audit",
+        F.array_min("numbers").alias("first_turn"),
+        F.array_max("numbers").alias("last_turn"),
+        F.size(F.array_distinct(F.array_compact("numbers"))).cast("bigint").alias("turns"),
+        F.array_join(lines, "\n").cast("binary").alias("transcript"),
+    )
 
 
-def _joined_segments(transcripts: DataFrame) -> DataFrame:
+def _joined_segments(summaries: DataFrame, schema: StructType) -> DataFrame:
     """One row for each run of a conversation's segments."""
-    schema = transcripts.select("id", "codes", "cost", "audit", F.col("audit").alias("repaired_sha256")).schema
     fields = to_arrow_schema(schema)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("id"))
-        for reports in batched(({"id": key, **_joined(run)} for key, run in conversations), REPORTS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(list(reports), fields)
+        rows = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+        for key, run in groupby(rows, itemgetter("id")):
+            yield pa.RecordBatch.from_pylist([{"id": key, **_joined(run)}], fields)
 
-    return transcripts.mapInArrow(join, schema)
+    return summaries.mapInArrow(join, schema)
 
 
 def _joined(segments: Iterable[dict]) -> dict:
     codes, audits, cost, hashed, separator = [], [], 0, hashlib.sha256(), b""
+    first, last, turns = None, None, 0
     for segment in segments:
         codes.append(segment["codes"])
         audits.append(segment["audit"])
         cost += segment["cost"]
+        if segment["turns"]:
+            # The rows of one turn may lie on both sides of a cut.
+            turns += segment["turns"] - (segment["first_turn"] == last)
+            first, last = segment["first_turn"] if first is None else first, segment["last_turn"]
         if segment["transcript"]:
             hashed.update(separator + segment["transcript"])
             separator = b"\n"
-    return {"codes": "".join(codes), "cost": cost, "audit": "".join(audits), "repaired_sha256": hashed.hexdigest()}
+    repair = {"codes": "".join(codes), "cost": cost, "audit": "".join(audits), "repaired_sha256": hashed.hexdigest()}
+    return repair | {"first_turn": first, "last_turn": last, "turns": turns}
