@@ -9,6 +9,7 @@ all that came before. Writers, readers and one compaction may all run side by si
 """
 
 import re
+import threading
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -36,6 +37,9 @@ BUCKET_BYTES, MAX_BUCKETS = 64 << 20, 100_000
 # A lookup of up to this many keys names them in a filter, with which Spark skips buckets and Parquet skips pages.
 FEW_KEYS = 500
 
+# Writers in one process must not put an older state of a table into the catalog after a newer one.
+_UPDATING_CATALOG = threading.Lock()
+
 
 def write_order(position: str) -> str:
     """SQL that orders the writes to a table. A row without a position was stored before any write was numbered."""
@@ -118,6 +122,9 @@ class KeyedTable:
         elif batch_no > self._last_batch[writer]:
             self._append(writes, writer, batch_no)
             self._last_batch[writer] = batch_no
+        else:
+            # A stateful stream saves its state only if its batch is computed.
+            writes.write.format("noop").mode("append").save()
         self._update_catalog()
 
     def last_turn(self) -> int:
@@ -177,7 +184,7 @@ class KeyedTable:
         self._update_catalog()
 
     def _append(self, writes: DataFrame, writer: str, batch_no: int) -> None:
-        """A batch whose turn ended while it was being published is written again, as a compaction may have missed it."""
+        """A batch whose turn ended while it was published is written again, as a compaction may have missed it."""
         while True:
             with self._batches.draft() as draft:
                 self._last_of_turn(writes.select(self.layout.columns)).write.parquet(draft.path)
@@ -275,16 +282,28 @@ class KeyedTable:
         """In this order, the view is right after every step."""
         for name in self.location.values("_view"):
             if self.spark.catalog.tableExists(table := f"{name}_batches"):
-                compacted, batches = self._live()
-                catalog.add_partitions(self.spark, table, [batch.folder for batch in batches])
-                self._define_view(name, [table, self._catalog_name(compacted)] if compacted else [table])
-                catalog.keep_partitions(self.spark, table, [batch.folder for batch in batches])
-
-    def _define_view(self, name: str, tables: list[str]) -> None:
-        columns, order = [*self.layout.columns, "turn", "writer"], write_order(self.layout.position)
-        writes = " UNION ALL ".join(f"SELECT {', '.join(columns)} FROM {table}" for table in tables)
-        last = ", ".join(column if column in self._key else f"max_by({column}, {order}) {column}" for column in columns)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {last} FROM ({writes}) GROUP BY ALL")
+                with _UPDATING_CATALOG:
+                    compacted, batches = self._live()
+                    catalog.add_partitions(self.spark, table, [batch.folder for batch in batches])
+                    self._define_view(name, compacted, max(batches, default=_Batch(0, 0, "")))
+                    catalog.keep_partitions(self.spark, table, [batch.folder for batch in batches])
+
+    def _define_view(self, name: str, compacted: _Compacted | None, newest: _Batch) -> None:
+        """As in :meth:`read`, only those compacted rows leave their buckets whose keys were written since.
+
+        The view ends at the ``newest`` batch, so that all scans of a query agree while a writer goes on.
+        """
+        written = f"turn < {newest.turn} OR turn = {newest.turn} AND batch_no <= {newest.batch_no}"
+        recent, stored = f"(SELECT * FROM {name}_batches WHERE {written})", compacted and self._catalog_name(compacted)
+        names, order = [*self.layout.columns, "turn", "writer"], write_order(self.layout.position)
+        columns, key = ", ".join(names), ", ".join(self._key)
+        last = ", ".join(column if column in self._key else f"max_by({column}, {order}) {column}" for column in names)
+        rivals, kept = (
+            f"UNION ALL SELECT {columns} FROM {stored} LEFT {how} JOIN {recent} USING ({key})" if stored else ""
+            for how in ("SEMI", "ANTI")
+        )
+        contested = f"SELECT {last} FROM (SELECT {columns} FROM {recent} {rivals}) GROUP BY {key}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {contested} {kept}")
 
     def _check_layout(self, found: str | None) -> None:
         if found != self.layout.name:

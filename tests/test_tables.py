@@ -122,6 +122,28 @@ def test_compacted_rows_are_joined_where_they_lie(spark, tmp_path, monkeypatch,
     assert rows(found.select("accident_id", "actual_severity")) == [("A-4998", 1), ("A-4999", 2)]
 
 
+def test_sql_users_also_read_compacted_rows_where_they_lie(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 8000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = tables.set_up(session, "in_place", str(tmp_path))["by_id"]
+    table.upsert(accidents(session, range(5000), 0, 1))
+    buckets = table.compact().files_after
+    table.upsert(accidents(session, range(4999, 5001), 0, 2))
+    view = session.table("in_place.predictions_by_id")
+
+    view.explain()
+    stored_sides = re.findall(r"SortMergeJoin(.*?FileScan.*?)\n", capsys.readouterr().out, re.DOTALL)
+    assert len(stored_sides) == 2 and all("Bucketed: true" in side and "Exchange" not in side for side in stored_sides)
+    view.where("accident_id = 'A-7'").explain()
+    assert f"SelectedBucketsCount: 1 out of {buckets}" in capsys.readouterr().out
+
+    before = table.read()
+    table.upsert(accidents(session, range(3), 0, 3))
+    assert_same(view, before)
+    assert_same(session.table("in_place.predictions_by_id"), table.read())
+
+
 def test_migrating_again_changes_nothing_and_sets_the_unmatched_aside(spark, data, tmp_path):
     table, ids = KeyedTable(spark, tmp_path / "by-id", ID_KEYED).create(), data.writes.where("write_seq % 7 = 0")
     for _ in range(2):
