@@ -193,11 +193,16 @@ def _deal(counted: DataFrame, trainings: list[Training]) -> DataFrame:
 
 
 def _stored_by_round(dealt: DataFrame, trainings: list[Training], path: str) -> DataFrame:
-    """Shuffle each shard, cut it into batches, and give those to the rounds in turn, so that only one is short."""
+    """Shuffle each shard, cut it into batches, and give those to the rounds in turn, so that only one is short.
+
+    Examples that a single job learns, like those of a micro-batch, go to it directly, with the same result.
+    """
     run = F.col("run")
     rounds = F.lit([training.rounds for training in trainings])[run]
     batch_rows = F.lit([training.recipe.batch_rows for training in trainings])[run]
     rows = dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    if all(training.rounds * training.recipe.epochs <= 1 for training in trainings):
+        return rows.select("run", "shard", *EXAMPLE, F.lit(0).alias("round"))
     place = F.row_number().over(Window.partitionBy("run", "shard").orderBy(F.xxhash64(*EXAMPLE, "copy"), *EXAMPLE)) - 1
     placed = rows.select("run", "shard", *EXAMPLE, (F.floor(place / batch_rows) % rounds).cast("int").alias("round"))
     placed.write.options(**WHOLE_SHARES).partitionBy("round").parquet(path)

@@ -142,6 +142,12 @@ def test_an_epoch_of_several_rounds_reads_each_row_once(spark, examples, monkeyp
     assert re.findall(r"PartitionFilters: .*\(round#\d+ = (\d)\)", capsys.readouterr().out) == ["0", "1", "2"]
 
 
+def test_a_single_round_learns_the_same_whether_or_not_its_examples_are_stored(examples):
+    direct, stored = (train(examples, replace(QUICK, epochs=epochs)) for epochs in (1, 2))
+    assert direct.rounds == 1 and direct.shards > 1
+    np.testing.assert_equal(direct.model.weights, stored.models[1].weights)
+
+
 def test_shards_are_even_and_hold_every_copy(examples):
     counted = examples.groupBy(F.lit(0).alias("run"), *training.EXAMPLE).count()
     shards = training._deal(counted, training._begin(counted, [QUICK]))
