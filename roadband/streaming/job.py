@@ -4,10 +4,12 @@ import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -130,6 +132,16 @@ class StreamJob(ABC):
                 raise
         return self.catch_up(source, batch_limit)
 
+    def side_by_side(self, *writes: Callable[[], None]) -> None:
+        """Do a batch's independent writes at once, so that it takes as long as the slowest and not as all together.
+
+        If one fails, the others are finished before the batch fails. They belong to the stream, and stop with it.
+        """
+        with ThreadPoolExecutor(len(writes)) as pool:
+            outcomes = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
+        for outcome in outcomes:
+            outcome.result()
+
     def _compact(self) -> None:
         for table in self.tables:
             report = table.compact(spare_readers=True)

@@ -1,6 +1,7 @@
 """Learning from the message stream while scoring it."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from roadband.model import metrics
 from roadband.model.bundle import load_current, load_version, save_release, saved_versions
 from roadband.model.scoring import probabilities
-from roadband.model.training import Recipe, train
+from roadband.model.training import EXAMPLE, Recipe, train
 from roadband.sources.folders import BatchOutput
 from roadband.sources.history import is_usable
 from roadband.sources.messages import latest_per_accident
@@ -46,11 +47,13 @@ class OnlineLearner(JournalScorer):
         super().write_batch(batch, batch_no)
 
     def store(self, predictions: DataFrame, batch_no: int) -> None:
-        with cached(predictions):
-            super().store(predictions, batch_no)
-            examples = latest_per_accident(predictions.where(is_usable()))
-            self.progress.write(self._measure(examples), batch_no)
-            self._learn(examples, batch_no)
+        examples = latest_per_accident(predictions.where(is_usable())).select(*EXAMPLE, "probabilities")
+        with cached(predictions), cached(examples):
+            self.side_by_side(
+                partial(super().store, predictions, batch_no),
+                partial(self.progress.write, self._measure(examples), batch_no),
+                partial(self._learn, examples, batch_no),
+            )
 
     def read(self) -> DataFrame:
         """One row per batch: how the learning model and the frozen one did on it."""

@@ -6,6 +6,7 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +77,10 @@ class Scorer(StreamJob):
             self.write_judged(batch, batch_no)
 
     def write_judged(self, judged: DataFrame, batch_no: int) -> None:
-        self.rejects.write(messages.dead_letters(judged), batch_no, even_if_empty=False)
-        self.store(self.score(judged.where("reason IS NULL")), batch_no)
+        self.side_by_side(
+            lambda: self.rejects.write(messages.dead_letters(judged), batch_no, even_if_empty=False),
+            lambda: self.store(self.score(judged.where("reason IS NULL")), batch_no),
+        )
 
     def score(self, storable: DataFrame) -> DataFrame:
         versioned = storable.withColumn("model_version", F.lit(self.model.version).cast("bigint"))
@@ -115,8 +118,8 @@ class TableScorer(Scorer):
     def store(self, predictions: DataFrame, batch_no: int) -> None:
         is_read_once = len(self.tables) == 1 and self.write_log is None
         with nullcontext() if is_read_once else cached(predictions):
-            for table in self.tables:
-                table.upsert(as_writes(predictions), self.writer, batch_no)
+            writes = as_writes(predictions)
+            self.side_by_side(*(partial(table.upsert, writes, self.writer, batch_no) for table in self.tables))
             if self.write_log:
                 self._log_writes(predictions, Sending(self.writer, batch_no))
 

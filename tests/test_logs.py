@@ -1,6 +1,7 @@
 import os
 import random
 import shutil
+import threading
 from itertools import batched
 
 import pytest
@@ -94,6 +95,27 @@ def test_only_the_unconfirmed_batch_comes_again_after_a_crash(spark, tmp_path):
     assert batches_of(log, 5, tmp_path / "reader") == [[3, 4], [5, 6, 7, 8, 9]]
 
 
+def test_the_writes_of_a_batch_overlap_belong_to_its_stream_and_all_end_before_it_fails(spark, tmp_path):
+    log, job = ParquetLog(spark, tmp_path / "log").create(), Recorder(spark, tmp_path / "reader")
+    send_numbers(log, 1)
+    both_began, groups = threading.Barrier(2, timeout=30), []
+
+    def fail() -> None:
+        both_began.wait()
+        raise OSError("disk full")
+
+    def finish_later() -> None:
+        both_began.wait()
+        spark.range(9).count()
+        groups.append(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+
+    job.write_batch = lambda *_: job.side_by_side(fail, finish_later)
+    running = job.start(log, StreamSettings(trigger_interval=None))
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        running.awaitTermination()
+    assert groups == [running.runId]
+
+
 def test_a_log_that_cannot_be_read_stops_its_live_reader(spark, tmp_path):
     log = ParquetLog(spark, tmp_path / "log").create()
     send_numbers(log, 1)
