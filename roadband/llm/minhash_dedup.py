@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadband.llm.arrays import scramble
+from roadband.llm.arrays import offsets_of, scramble
 from roadband.llm.classes import classes_of, earliest, spanning_links
 from roadband.llm.darts import signatures
 from roadband.llm.frames import annotate, column, digest, extend_from, settle
@@ -32,6 +32,9 @@ from roadband.operators.skew import lookup_join
 # A text takes up this much of a block besides its shingles, which bounds the texts in a block.
 TEXT_OVERHEAD = 500
 
+# The lists that describe a block's shingles, in the order of ``_each_once``.
+HELD = ("hashes", "holders", "counts")
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -162,28 +165,57 @@ def _groups_with_strays(members: DataFrame, links: DataFrame) -> DataFrame:
     own = extend_from(members, F.col("content"), components, lambda found: {"own": found["component"]})
     both = extend_from(own, F.col("pivot"), components, lambda found: {"home": found["component"]})
     is_stray = F.coalesce("own", "content") != F.coalesce("home", "pivot")
-    marked = settle(both.select("pivot", "content", "shingles", "text", is_stray.alias("stray")), "strays").rows
+    marked = both.select("pivot", "content", "shingles", "blocks", "text", is_stray.alias("stray"))
+    marked = settle(marked, "strays").rows
     pivots = settle(marked.where("stray").select("pivot").distinct(), "open-groups")
     return lookup_join(marked, pivots.rows, ["pivot"], "left_semi", pivots.size)
 
 
 def _without_loners(members: DataFrame, banding: Banding) -> DataFrame:
     """A text's similarity with any other is at most the share of its shingles that others have too."""
-
-    def split(texts: pa.Array) -> list[pa.Array]:
-        offsets, hashes, counts = shingles_of(texts, banding.shingle_words)
-        return [pa.ListArray.from_arrays(offsets, values) for values in (hashes.view(np.int64), counts)]
-
     named = members.withColumn("member", F.xxhash64("pivot", "content"))
-    listed = annotate(named, F.col("text"), split, "hashes array<bigint>, counts array<bigint>")
-    held = listed.select(F.xxhash64("pivot").alias("group"), "member", F.inline(F.arrays_zip("hashes", "counts")))
-    holders = F.count("*").alias("holders"), F.min("member").alias("member"), F.min("counts").alias("counts")
-    unshared = held.groupBy(F.xxhash64("group", "hashes")).agg(*holders).where("holders = 1")
-    measured = named.join(unshared.groupBy("member").agg(F.sum("counts").alias("unshared")), "member", "left")
+    measured = named.drop("blocks").join(_unshared(_block_shingles(named, banding)), "member", "left")
     shared = F.col("shingles") - F.coalesce("unshared", F.lit(0))
     return settle(measured.where(shared / F.col("shingles") >= banding.threshold), "contenders").rows
 
 
+def _block_shingles(members: DataFrame, banding: Banding) -> DataFrame:
+    """Lists of each block's shingles, which name a shingle once however many of the block's texts have it.
+
+    They are cut by hash into as many parts as the group has blocks, so a ``part`` of them all is about a block's size.
+    """
+
+    def summarise(block: pa.Table) -> pa.Table:
+        offsets, hashes, counts = shingles_of(block["text"].combine_chunks(), banding.shingle_words)
+        held = _each_once(hashes.view(np.int64), np.repeat(block["member"].to_numpy(), np.diff(offsets)), counts)
+        part = held[0] % block["blocks"][0].as_py()
+        order, (parts, sizes) = np.argsort(part), np.unique(part, return_counts=True)
+        lists = (pa.ListArray.from_arrays(offsets_of(sizes), values[order]) for values in held)
+        return pa.table([pa.repeat(block["pivot"][0], len(parts)), parts, *lists], ["pivot", "part", *HELD])
+
+    blocks = members.select("pivot", _own_block().alias("block"), "blocks", "member", "text").groupBy("pivot", "block")
+    lists = ", ".join(f"{name} array<bigint>" for name in HELD)
+    return blocks.applyInArrow(summarise, f"pivot binary, part bigint, {lists}")
+
+
+def _unshared(listed: DataFrame) -> DataFrame:
+    """How many of a ``member``'s shingles no other text of its group has. Members that share them all have no row."""
+
+    def compare(part: pa.Table) -> pa.Table:
+        _, holders, counts = _each_once(*(part[name].combine_chunks().flatten().to_numpy() for name in HELD))
+        sole = pa.table({"member": holders, "counts": counts}).filter(counts > 0)
+        return sole.group_by("member", use_threads=False).aggregate([("counts", "sum")])
+
+    by_part = listed.groupBy("pivot", "part").applyInArrow(compare, "member bigint, counts_sum bigint")
+    return by_part.groupBy("member").agg(F.sum("counts_sum").alias("unshared"))
+
+
+def _each_once(hashes: np.ndarray, holders: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every different shingle with one of its holders. Its count becomes 0 if it has several."""
+    different, first, repeats = np.unique(hashes, return_index=True, return_counts=True)
+    return different, holders[first], np.where(repeats == 1, counts[first], 0)
+
+
 def _stray_tiles(members: DataFrame, banding: Banding) -> DataFrame:
     """A tile for every pair of a block of strays and a block of their group."""
     sizes = members.groupBy("pivot").agg(

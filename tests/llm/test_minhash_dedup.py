@@ -5,9 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from roadband.llm import minhash_dedup
 from roadband.llm.darts import signatures
 from roadband.llm.minhash_dedup import Banding, drop_near_duplicates, near_duplicate_classes
 from roadband.llm.shingles import shingles_of, similarities
+from roadband.workspace import small_table
 from tests.compare import assert_same, rows
 from tests.llm.corpus import assert_extras_untouched, lowest_reachable, prose, table, words
 
@@ -66,6 +68,43 @@ def test_classes_equal_brute_force_however_groups_are_cut(spark, texts, block_sh
     assert_same(result, [(doc, first, lowest.count(first), doc == first) for doc, first in enumerate(lowest)])
 
 
+def most_rows_made(plan) -> int:
+    """The largest output of any step in a physical plan that has run."""
+    kind, metrics = plan.getClass().getSimpleName(), plan.metrics()
+    if kind == "AdaptiveSparkPlanExec":
+        return most_rows_made(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return most_rows_made(plan.plan())
+    own = [metrics.apply(name).value() for name in ("numOutputRows", "pythonNumRowsReceived") if metrics.contains(name)]
+    return max([0, *own, *(most_rows_made(plan.children().apply(i)) for i in range(plan.children().size()))])
+
+
+def test_loners_leave_a_large_group_without_a_row_per_shingle(spark, monkeypatch):
+    generator = random.Random(5)
+    passage, endings = words(generator, 200), [words(generator, 120, "bb") for _ in range(30)]
+    near_copies = [passage + words(generator, 3, "cc") for _ in range(40)]
+    twins = [passage + ending + words(generator, 2, "cc") for ending in endings[:10]]
+    group = [" ".join(text) for text in [*near_copies, *twins, *(passage + ending for ending in endings)]]
+    counts = [shingle_counts(text) for text in group]
+    holders = Counter(shingle for own in counts for shingle in own)
+    shares = [sum(count for shingle, count in own.items() if holders[shingle] > 1) / own.total() for own in counts]
+    expected = [(text,) for text, share in zip(group, shares) if share >= 0.8]
+    assert len(expected) == len(group) - 20
+
+    made, settle = [], minhash_dedup.settle
+
+    def measure_and_settle(frame, purpose):
+        frame.collect()
+        made.append(most_rows_made(frame._jdf.queryExecution().executedPlan()))
+        return settle(frame, purpose)
+
+    monkeypatch.setattr(minhash_dedup, "settle", measure_and_settle)
+    listed = [(b"pivot", b"%d" % place, own.total(), 4, group[place]) for place, own in enumerate(counts)]
+    members = small_table(spark, listed, "pivot binary, content binary, shingles bigint, blocks bigint, text string")
+    assert_same(minhash_dedup._without_loners(members, Banding()).select("text"), expected)
+    assert len(group) <= max(made) <= 4 * len(group)
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long = prose(random.Random(4), 60_000)
     docs = [(1, None), (2, None), (3, ""), (4, ""), (5, "a b"), (5, "a b"), (None, "a b"), (None, "c d")]
