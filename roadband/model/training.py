@@ -3,7 +3,8 @@
 The examples are dealt into shards and rounds once, and stored as a table that is partitioned by round. A round is one
 Spark job that reads only its own partition: every shard takes the current weights through its batches there with Adam,
 and the results are averaged (local SGD; Stich, "Local SGD Converges Fast and Communicates Little", 2019). So every row
-is read and learned once per epoch, with no shuffle of examples in between.
+is read and learned once per epoch, with no shuffle of examples in between. The executors add up the shards' weights, so
+the driver gets one vector per model and round; and as shards are bounded, so are an epoch's rounds.
 
 Shards, their order and all random draws depend only on the training rows and the seed. So a lost task is repeated
 exactly, and the model does not change with the cluster, the file layout or any row that is not trained on.
@@ -233,7 +234,7 @@ def _run_round(shards: DataFrame, active: dict[int, Training], epoch: int, numbe
 
     updates = shards.where(F.col("round") == number).drop("round").mapInArrow(descend, UPDATE_SCHEMA)
     remaining = max(training.shards for training in active.values())
-    while remaining > FAN_IN:
+    while remaining > 1:
         grouped = updates.withColumn("group", F.floor(F.col("shard") / FAN_IN)).groupBy("run", "group")
         updates, remaining = grouped.applyInArrow(_merge_group, UPDATE_SCHEMA), ceil(remaining / FAN_IN)
 

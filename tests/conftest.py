@@ -72,6 +72,22 @@ def lose_executors(spark):
     return lose
 
 
+@pytest.fixture
+def gathered(spark, monkeypatch) -> list:
+    """The tables of weight vectors that training brings to the driver from now on."""
+    frame, tables = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+
+    def recording(rows):
+        table = to_arrow(rows)
+        if "weighted" in table.column_names:
+            tables.append(table)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", recording)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def models(odd_dir) -> str:
     return f"{odd_dir}/model_bundles.parquet"

@@ -163,6 +163,13 @@ def test_averaging_in_a_tree_gives_the_same_weights(examples, monkeypatch):
     np.testing.assert_allclose(network.flatten(in_a_tree.layers), network.flatten(flat.layers), rtol=1e-6)
 
 
+def test_the_driver_gets_one_weight_vector_per_model_however_many_shards_learn(examples, gathered):
+    trainings = train_together(examples, [QUICK, replace(QUICK, seed=1)])
+    assert [(trained.shards, trained.rounds) for trained in trainings] == [(4, 1)] * 2
+    assert [sorted(updates["run"].to_pylist()) for updates in gathered] == [[0, 1]] * QUICK.epochs
+    assert all(updates["rows"].to_pylist() == [3600, 3600] for updates in gathered)
+
+
 def test_balancing_gives_each_severity_that_occurs_the_same_total():
     weights = training.Training(Recipe(balanced=True), [10, 0, 30, 80], []).class_weights
     np.testing.assert_allclose(weights * [10, 0, 30, 80], [40, 0, 40, 40])
