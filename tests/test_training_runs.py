@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from roadband.model.bundle import WEIGHT_COLUMNS
+from roadband.model.training import SMALL_SHARD_ROWS, Recipe
 from roadband.plans import sql, streams, training
 from tests import brute_force, made_up
 from tests.compare import assert_same, query
@@ -138,6 +139,12 @@ def test_a_retrained_model_scores_the_stream(spark, learnable_dir):
     assert ((found.predicted_risk == "ERROR") == ~np.isfinite(found.latitude + found.longitude)).all()
 
 
+def test_retraining_brings_one_weight_vector_a_round_to_the_driver(spark, learnable_dir, gathered):
+    streams.retrain_and_stream_score(spark, learnable_dir)
+    assert [len(updates) for updates in gathered] == [1] * Recipe().epochs
+    assert all(updates["rows"][0].as_py() > SMALL_SHARD_ROWS for updates in gathered)
+
+
 @pytest.mark.parametrize(
     ("run", "size"), [(training.tune_severity_model, 3), (training.linear_severity_baseline, 0)], ids=["tune", "linear"]
 )
