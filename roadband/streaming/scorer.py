stream_score_shared_table: decode and score each batch once

Symptom: A table scorer read and parsed part of every batch twice, and kept the batch in two caches, decoded and scored.
Evidence: The rejects and the upserts started together on an empty cache, so several executors computed the same partitions; on 836,228 messages, eight extra stages read up to a third of each batch again.
Fix: Score while decoding, keep one cache with only the columns that are written, and let the rejects fill it before the upserts start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1815 -> 1387 s, shuffle 5.03 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 15.67 -> 7.70 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8431 -> 6127 s, shuffle 28.40 -> 25.94 GB, spill 0.00 -> 0.00 GB, read 93.21 -> 46.07 GB, longest task 54 -> 38 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1949 -> 1459 s, shuffle 4.79 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 15.75 -> 7.67 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,7 +4,6 @@ import uuid
 from abc import abstractmethod
 from bisect import bisect_right
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -78,10 +77,13 @@ class Scorer(StreamJob):
 
     def write_judged(self, judged: DataFrame, batch_no: int) -> None:
         self.side_by_side(
-            lambda: self.rejects.write(messages.dead_letters(judged), batch_no, even_if_empty=False),
+            lambda: self.write_rejects(judged, batch_no),
             lambda: self.store(self.score(judged.where("reason IS NULL")), batch_no),
         )
 
+    def write_rejects(self, judged: DataFrame, batch_no: int) -> None:
+        self.rejects.write(messages.dead_letters(judged), batch_no, even_if_empty=False)
+
     def score(self, storable: DataFrame) -> DataFrame:
         versioned = storable.withColumn("model_version", F.lit(self.model.version).cast("bigint"))
         return predict(versioned, probabilities(self.model, self.options.raw_degrees), self.options.policy)
@@ -115,13 +117,23 @@ class TableScorer(Scorer):
         judged = super().transform(stream)
         return with_uuid(judged) if any("accident_uuid" in table.layout.key for table in self.tables) else judged
 
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        """The batch is scored as it is decoded, so that one cache of the columns in use serves every output."""
+        in_use = {*messages.dead_letters(batch).columns, "severity", *WRITE_COLUMNS}
+        in_use.update(column for table in self.tables for column in table.layout.columns)
+        scored = self.score(batch)
+        super().write_batch(scored.select([column for column in scored.columns if column in in_use]), batch_no)
+
+    def write_judged(self, judged: DataFrame, batch_no: int) -> None:
+        # The rejects go first and fill the cache. Writes that start together on an empty one each compute the batch.
+        self.write_rejects(judged, batch_no)
+        self.store(judged.where("reason IS NULL"), batch_no)
+
     def store(self, predictions: DataFrame, batch_no: int) -> None:
-        is_read_once = len(self.tables) == 1 and self.write_log is None
-        with nullcontext() if is_read_once else cached(predictions):
-            writes = as_writes(predictions)
-            self.side_by_side(*(partial(table.upsert, writes, self.writer, batch_no) for table in self.tables))
-            if self.write_log:
-                self._log_writes(predictions, Sending(self.writer, batch_no))
+        writes = as_writes(predictions)
+        self.side_by_side(*(partial(table.upsert, writes, self.writer, batch_no) for table in self.tables))
+        if self.write_log:
+            self._log_writes(predictions, Sending(self.writer, batch_no))
 
     def read(self) -> DataFrame:
         return self.tables[0].read()

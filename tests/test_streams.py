@@ -354,3 +354,28 @@ def test_a_small_batch_writes_only_its_own_accidents_to_the_state(spark, models,
     job.catch_up(log, limit)
     assert spark.read.parquet(f"{tmp_path}/counts/bands/batches").where("batch_no = 1").count() == 1
     assert job.read().agg(F.sum("accidents")).first()[0] == 400
+
+
+def test_all_tables_take_a_batch_from_one_narrow_cache_that_the_rejects_have_filled(spark, models, tmp_path, capsys):
+    # Made-up messages: a repeated id, a place without an id, and payloads that are missing, empty or broken.
+    sent = [payload("A-1", 30, -90, 2), payload("A-1", 30, -90, 3), payload(None, 30, -90, 2), None, b"", b"{"]
+    log, _ = log_of(spark, tmp_path / "log", sent)
+    rejected_so_far = []
+
+    class WatchedTable(KeyedTable):
+        def upsert(self, writes, writer, batch_no):
+            rejected_so_far.append(scorer.rejects.parts())
+            writes.explain()
+            super().upsert(writes, writer, batch_no)
+
+    tables = [WatchedTable(spark, tmp_path / layout.name, layout) for layout in (BAND_KEYED, ID_KEYED)]
+    scorer = TableScorer(spark, f"{tmp_path}/scorer", models, tables)
+    scorer.catch_up(log, 3)
+
+    caches = [line for line in capsys.readouterr().out.splitlines() if "InMemoryRelation" in line]
+    assert rejected_so_far == [[0], [0], [0, 1], [0, 1]] and len(caches) == len(rejected_so_far)
+    assert all("predicted_risk" in line and "probabilities" not in line and "_text" not in line for line in caches)
+    for table in tables:
+        assert rows(table.read().select("write_seq", "actual_severity")) == [(2, 3)]
+    reasons = ["id", "unreadable", "unreadable", "unreadable"]
+    assert rows(scorer.rejects.read().select("seq", "reason", "payload")) == list(zip(range(3, 7), reasons, sent[2:]))
