stream_messages_to_dashboard: reuse what a writer has already computed

Symptom: A load looked for each key's last write twice, and every dashboard refresh scanned the write log for positions that the scorer had just measured while appending.
Evidence: Loading 1,234,864 writes shuffled the 408,718 surviving rows a second time (41 MB) and removed none; the refreshes read 821,185 rows only to find where the log ends, and opened all earlier parts each time.
Fix: The load tells the table that its rows are one per key. A log keeps the range of its last append, and a reader without limits that has kept up uses it; any other reader scans as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1670 -> 1564 s, shuffle 2.99 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 12.64 -> 8.25 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 8566 -> 5260 s, shuffle 18.85 -> 14.92 GB, spill 0.00 -> 0.00 GB, read 76.05 -> 49.07 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1560 -> 1520 s, shuffle 2.89 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 12.46 -> 8.19 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 159 -> 102 MB.

@@ -49,7 +49,7 @@ def set_up(spark: SparkSession, namespace: str, folder: str) -> dict[str, KeyedT
 def load_writes(writes: DataFrame, *tables: KeyedTable) -> None:
     """Apply a write log to tables of either layout, over whatever they hold. Applying it twice equals once."""
     for table in tables:
-        table.upsert(current_rows(writes, table.layout))
+        table.upsert(current_rows(writes, table.layout), one_per_key=True)
 
 
 def compact(spark: SparkSession, path: str) -> CompactionReport:

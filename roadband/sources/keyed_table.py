@@ -107,20 +107,26 @@ class KeyedTable:
         self._check_layout(self.location.setting("layout", self.layout.name))
         return self
 
-    def upsert(self, writes: DataFrame, writer: str | None = None, batch_no: int = 0) -> None:
+    def upsert(
+        self, writes: DataFrame, writer: str | None = None, batch_no: int = 0, *, one_per_key: bool = False
+    ) -> None:
         """Replace whole rows, nulls included, whatever other writers have stored under their keys.
 
         A named ``writer`` gives its batches rising numbers, and one that it sends again changes nothing. As long as
         its turn lasts, its writes may come in any order. Without a name, the writes are a turn of their own.
+        With ``one_per_key`` the caller promises that no key comes twice, which saves a shuffle.
         """
         if writer is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", writer):
             raise ValueError(f"a writer's name is made of letters, digits, hyphens and underscores, not {writer!r}")
         if writer and writer not in self._last_batch:
             self._last_batch[writer] = self._last_batches(*self._live()).get(writer, -1)
+        rows = writes.select(self.layout.columns)
+        if not one_per_key:
+            rows = self._last_of_turn(rows)
         if writer is None:
-            self._append(writes, UNNAMED + uuid.uuid4().hex, 0)
+            self._append(rows, UNNAMED + uuid.uuid4().hex, 0)
         elif batch_no > self._last_batch[writer]:
-            self._append(writes, writer, batch_no)
+            self._append(rows, writer, batch_no)
             self._last_batch[writer] = batch_no
         else:
             # A stateful stream saves its state only if its batch is computed.
@@ -183,11 +189,11 @@ class KeyedTable:
         (self.location / f"_view={name}").make_folder()
         self._update_catalog()
 
-    def _append(self, writes: DataFrame, writer: str, batch_no: int) -> None:
+    def _append(self, rows: DataFrame, writer: str, batch_no: int) -> None:
         """A batch whose turn ended while it was published is written again, as a compaction may have missed it."""
         while True:
             with self._batches.draft() as draft:
-                self._last_of_turn(writes.select(self.layout.columns)).write.parquet(draft.path)
+                rows.write.parquet(draft.path)
                 # The turn is taken only now, so a long load comes after all that a live scorer has written meanwhile.
                 batch = _Batch(self._take_turn(writer), batch_no, writer)
                 draft.publish(self._batches / batch.folder, temporary=True)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +42,23 @@ class Sending(NamedTuple):
     batch_no: int
 
 
+class Extent(NamedTuple):
+    """The range of positions and the number of rows that a reader finds in a file or a part of a log."""
+
+    last: int
+    first: int
+    rows: int
+    path: str
+
+
+class Appended(NamedTuple):
+    """A part as it was measured while it was written, and the log's last position before it."""
+
+    part: int
+    follows: int | float
+    extent: Extent
+
+
 class StreamSource(Protocol):
     def stream(self, batch_limit: int | None) -> DataFrame:
         """The source from its beginning, at most ``batch_limit`` rows per micro-batch."""
@@ -115,6 +132,7 @@ class ParquetLog(PartFolder):
         # Each sender's last batch, and the newest part with its last position, as far as they are known.
         self._sent: dict[str, int] = {}
         self._end = -1, 0
+        self.last_appended: Appended | None = None
 
     def create(self) -> "ParquetLog":
         """Make the log if it is absent."""
@@ -134,13 +152,16 @@ class ParquetLog(PartFolder):
                 return
             if once_as:
                 draft.setting(once_as.sender, str(once_as.batch_no))
-            is_published, first = False, written.measures["first"]
+            is_published, first, last = False, written.measures["first"], written.measures["last"]
             while not is_published:
                 number = self.next_part()
-                if number and first <= self._last_position():
+                follows = self._last_position() if number else -inf
+                if number and first <= follows:
                     raise PositionsTaken(f"readers of {self.location.path} may be past position {first}")
                 is_published = draft.publish(self.part(number))
-        self._end = number, written.measures["last"]
+        self._end = number, last
+        if last is not None:
+            self.last_appended = Appended(number, follows, Extent(last, first, written.size, self.part(number).path))
         self._sent.update([once_as] if once_as else [])
 
     def append_in_order(

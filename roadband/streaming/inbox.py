@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadband.operators.ordered import numbered
 from roadband.session import task_slots
 from roadband.sources.folders import PartFolder
-from roadband.sources.logs import ROWS_WORTH_A_TASK, OrderedLog, stream_of_parts
+from roadband.sources.logs import ROWS_WORTH_A_TASK, ArchivedLog, Extent, OrderedLog, stream_of_parts
 from roadband.workspace import as_literal
 
 # Where batches end is worked out for this many at a time.
@@ -34,15 +34,6 @@ ONE_TASK_POSITIONS = 2_000_000
 POLL_SECONDS = 0.2
 
 
-class _File(NamedTuple):
-    """The unread rows that a file of the log had when it was first seen."""
-
-    last: int
-    first: int
-    rows: int
-    path: str
-
-
 class _Range(NamedTuple):
     last: int
     positions: int
@@ -64,7 +55,7 @@ class Inbox:
         self._limit, self._allowance = (inf if value is None else value for value in (batch_limit, stop_after))
         self._staged = self.ranges.parts()
         self._last_part: int | None = None
-        self._files: list[_File] = []
+        self._files: list[Extent] = []
         self._planned: deque[_Range] = deque()
 
     @property
@@ -128,16 +119,30 @@ class Inbox:
             ends = sorted(ranked.where(is_end & (rank <= wanted)).collect())
         return [_Range(last, count - length * number) for number, (last, count) in enumerate(ends)]
 
-    def _new_files(self) -> list[_File]:
+    def _new_files(self) -> list[Extent]:
+        """The unread rows of the parts that are seen for the first time."""
         parts = self.log.parts_after(self._last_part) if self.live or self._last_part is None else []
         if not parts:
             return []
-        self._last_part, position = parts[-1], self.log.position
-        placed = self._unread(self.log.read_parts(parts)).select(position, F.col("_metadata.file_path").alias("path"))
+        self._last_part = parts[-1]
+        if isinstance(self.log, ArchivedLog):
+            return self._measure(self.log.read_parts(parts))
+        return self._measure_parts(parts)
+
+    def _measure_parts(self, parts: list[int]) -> list[Extent]:
+        """A reader that takes all that waits needs no scan while it keeps up with a sender in the same process."""
+        newest, takes_all = self.log.last_appended, self._limit == self._allowance == inf
+        if takes_all and newest and newest.part == parts[-1] and newest.follows <= self._reached:
+            return [newest.extent] if newest.extent.last > self._reached else []
+        return self._measure(self.log.read_parts(parts))
+
+    def _measure(self, rows: DataFrame) -> list[Extent]:
+        position = self.log.position
+        placed = self._unread(rows).select(position, F.col("_metadata.file_path").alias("path"))
         files = placed.groupBy("path").agg(F.max(position), F.min(position), F.count("*")).collect()
-        return [_File(*measures, unquote(path)) for path, *measures in files]
+        return [Extent(*measures, unquote(path)) for path, *measures in files]
 
-    def _overlapping(self, last: int) -> list[_File]:
+    def _overlapping(self, last: int) -> list[Extent]:
         return [file for file in self._files if file.first <= last and file.last > self._reached]
 
     def _read_through(self, last: int) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import shutil
 import threading
 from itertools import batched
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -148,3 +149,20 @@ def test_payloads_are_made_after_the_shuffle_and_the_cache(spark, tmp_path, monk
     send_numbers(log, 5)
     above_cache, _, below = capsys.readouterr().out.partition("InMemoryTableScan")
     assert "payload" in above_cache and "Exchange" in below and "payload" not in below
+
+
+def test_a_reader_that_keeps_up_with_its_own_sender_does_not_scan_for_positions(spark, tmp_path, monkeypatch):
+    log = ParquetLog(spark, tmp_path / "a log [1], 100%", "seq bigint").create()
+    monkeypatch.setattr(log, "read_parts", Mock(wraps=log.read_parts))
+    for given, expected in ([-(2**63), 2, 2, None], [[-(2**63), 2, 2]]), ([9, 7], [[7, 9]]), ([], []):
+        log.append(small_table(spark, zip(given), log.schema))
+        assert batches_of(log, None, tmp_path / "reader") == expected
+    log.read_parts.assert_not_called()
+
+
+def test_a_reader_beside_its_own_sender_misses_no_part_of_another(spark, tmp_path):
+    own, other = (ParquetLog(spark, tmp_path / "log", "seq bigint").create() for _ in range(2))
+    for senders in {1: own, 2: other}, {3: other, 4: own}:
+        for seq, sender in senders.items():
+            sender.append(small_table(spark, [(seq,)], own.schema))
+        assert batches_of(own, None, tmp_path / "reader") == [list(senders)]

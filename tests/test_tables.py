@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadband import workspace
@@ -244,3 +245,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         workspace.new_folder(spark, "test")
+
+
+@pytest.mark.parametrize(("layout", "kept"), [(BAND_KEYED, [2, 3, 5, 6, None]), (ID_KEYED, [3, 5, 6, None])])
+def test_a_load_finds_each_keys_last_write_once(spark, data, tmp_path, monkeypatch, capsys, layout, kept):
+    # Made-up writes: a copy, a change of band, null and empty ids, no band, and no position, which leaves only a key.
+    writes = [(1, "a", "LOW", 1), (2, "a", "LOW", 2), (2, "a", "LOW", 2), (3, "a", "HIGH", 3)]
+    writes += [(4, None, "LOW", 4), (5, None, "LOW", 5), (6, "", None, 6), (None, "b", "LOW", 7)]
+    named = [dict(zip(("write_seq", "accident_id", "predicted_risk", "actual_severity"), write)) for write in writes]
+    table, parquet = KeyedTable(spark, tmp_path, layout).create(), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or parquet(writer, path))
+
+    tables.load_writes(workspace.small_table(spark, named, data.writes.schema.toDDL()), table)
+    assert rows(table.read().select("actual_severity")) == list(zip(kept))
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("partial_max_by(latitude") == 1
