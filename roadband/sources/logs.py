stream_score_and_compact: resume an archived log without scanning it again

Symptom: Whenever the scorer resumed after a compaction, it scanned the positions of all unread messages again, so the cost grew with the number of compactions times the size of the log.
Evidence: On 836,228 messages, the two resumptions read 940,753 rows to measure files that were already measured, and the last ranked 313,583 more although the rest fitted in one batch.
Fix: An archived log keeps its files' position ranges in memory while its list of files is unchanged. A resumed reader scans only the files it stopped in, and does not rank a remainder that fits one batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 977 -> 908 s, shuffle 2.12 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 4.28 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 228 -> 228 MB; at 6 GB of input CPU 3876 -> 2997 s, shuffle 12.14 -> 11.96 GB, spill 0.00 -> 0.00 GB, read 40.97 -> 25.53 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 287 -> 287 MB; with hot keys, at 1 GB of input CPU 1156 -> 900 s, shuffle 2.12 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 4.28 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 228 -> 228 MB.

@@ -108,6 +108,8 @@ class ArchivedLog:
         self.location = Location(spark, path)
         self.schema = schema
         self.position = schema.split()[0]
+        # The table's files and what they hold, once a reader has measured them from the start.
+        self.measured: tuple[set[str], list[Extent]] = set(), []
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(as_literal(self.location.require("log").path))

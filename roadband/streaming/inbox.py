@@ -97,7 +97,8 @@ class Inbox:
         waiting = sum(file.rows for file in self._files)
         if not waiting:
             return []
-        if waiting <= self._limit and self._allowance == inf:
+        # Rows may share a position, so a live inbox has to rank them to know how much of its allowance is left.
+        if waiting <= min(self._limit, self._allowance) and (self._allowance == inf or not self.live):
             return [_Range(self._files[-1].last, waiting)]
 
         wanted = min(self._limit * BATCHES_AHEAD, self._allowance, waiting)
@@ -126,9 +127,21 @@ class Inbox:
             return []
         self._last_part = parts[-1]
         if isinstance(self.log, ArchivedLog):
-            return self._measure(self.log.read_parts(parts))
+            return self._measure_archive(self.log.read_parts(parts))
         return self._measure_parts(parts)
 
+    def _measure_archive(self, rows: DataFrame) -> list[Extent]:
+        """The first reader measures all files. Later ones scan only those of which they have read some rows."""
+        paths, (known_paths, known) = set(rows.inputFiles()), self.log.measured
+        if paths != known_paths:
+            files = self._measure(rows)
+            if self.is_new:
+                self.log.measured = paths, files
+            return files
+        untouched = [file for file in known if file.first > self._reached]
+        begun = [file for file in known if file.first <= self._reached < file.last]
+        return untouched + (self._measure(self._read(begun)) if begun else [])
+
     def _measure_parts(self, parts: list[int]) -> list[Extent]:
         """A reader that takes all that waits needs no scan while it keeps up with a sender in the same process."""
         newest, takes_all = self.log.last_appended, self._limit == self._allowance == inf
@@ -146,9 +159,10 @@ class Inbox:
         return [file for file in self._files if file.first <= last and file.last > self._reached]
 
     def _read_through(self, last: int) -> DataFrame:
-        paths = (as_literal(file.path) for file in self._overlapping(last))
-        rows = self.log.spark.read.schema(self.log.schema).parquet(*paths)
-        return self._unread(rows).where(F.col(self.log.position) <= last)
+        return self._unread(self._read(self._overlapping(last))).where(F.col(self.log.position) <= last)
+
+    def _read(self, files: list[Extent]) -> DataFrame:
+        return self.log.spark.read.schema(self.log.schema).parquet(*(as_literal(file.path) for file in files))
 
     def _unread(self, rows: DataFrame) -> DataFrame:
         position = F.col(self.log.position)

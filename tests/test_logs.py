@@ -5,6 +5,8 @@ import threading
 from itertools import batched
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -166,3 +168,24 @@ def test_a_reader_beside_its_own_sender_misses_no_part_of_another(spark, tmp_pat
         for seq, sender in senders.items():
             sender.append(small_table(spark, [(seq,)], own.schema))
         assert batches_of(own, None, tmp_path / "reader") == [list(senders)]
+
+
+def test_a_resumed_reader_of_an_archive_scans_only_the_file_it_stopped_in(spark, tmp_path, monkeypatch):
+    def add_file(name, positions):
+        pq.write_table(pa.table({"seq": pa.array(positions, pa.int64())}), tmp_path / "archive" / name)
+
+    (tmp_path / "archive").mkdir()
+    for name, positions in {"a": [1, 2], "b": [5, None, 3, 5], "c": [6, 7], "d": [], "e": [None]}.items():
+        add_file(name, positions)
+    archive = ArchivedLog(spark, tmp_path / "archive", "seq bigint")
+    assert batches_of(archive, 9, tmp_path / "reader", 3) == [[1, 2, 3]]
+
+    frame, scanned = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda table: scanned.extend(table.inputFiles()) or collect(table))
+    assert batches_of(archive, 9, tmp_path / "reader", 4) == [[5, 5, 6, 7]]
+    assert [os.path.basename(path) for path in scanned if "/archive/" in path] == ["b"]
+
+    add_file("f", [8])
+    assert batches_of(archive, 9, tmp_path / "reader") == [[8]]
+    assert batches_of(archive, None, tmp_path / "other") == [[1, 2, 3, 5, 5, 6, 7, 8]]
